@@ -1,0 +1,30 @@
+"""Join helpers.
+
+No join in this package carries a broadcast hint. Spark broadcasts a side only when its measured
+size is under the session's threshold, and otherwise shuffles and splits hot partitions (adaptive
+skew join). It can only split a join whose two sides both come straight from a shuffle, so an
+aggregate that is joined back to rows with hot keys is staged first.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_null_safe(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    non_null_keys: Sequence[str] = (),
+) -> DataFrame:
+    """An equi-join in which null matches null, keeping the left side's key columns.
+
+    ``non_null_keys`` are further keys, compared with the cheaper plain equality.
+    """
+    other = {key: f"_right_{key}" for key in (*non_null_keys, *keys)}
+    equal = [F.col(key) == F.col(other[key]) for key in non_null_keys]
+    equal += [F.col(key).eqNullSafe(F.col(other[key])) for key in keys]
+    return left.join(right.withColumnsRenamed(other), equal, how).drop(*other.values())
