@@ -1,55 +1,57 @@
-"""Iterative fits on two-way tables of exports, all years side by side.
+"""Models of each year's exports with one term per product and one per office or destination."""
 
-Each table is staged once. An iteration joins it to a vector with one value per row or column and
-aggregates, so no year or product has to fit in a task. The vector is staged every few iterations,
-which keeps plans short and limits what a lost executor costs.
-"""
-
-from collections.abc import Iterator
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tariffmill.analytics.alternating import Fit, fit_tables
 from tariffmill.analytics.amounts import sum_by, traded_by
 from tariffmill.analytics.markets import comparative_advantage
 from tariffmill.workspace import stage
 
-# How many join-and-aggregate steps run as one Spark query.
-STEPS_PER_QUERY = 10
+_CELL = ["table", "row", "column"]
 
 
 def fitness_and_complexity(amounts: DataFrame, iterations: int) -> DataFrame:
     """Score offices and headings by each other (Tacchella et al., 2012).
 
-    An office is linked to the headings it is specialised in. Its score is the sum of theirs, while
-    a heading's score is held down by its weakest offices. Each kind averages 1 in every year.
+    An office is linked to the headings it is specialised in. In each iteration an office gets the
+    sum of its headings' last scores, and a heading the reciprocal of the sum of the reciprocals of
+    its offices', so its weakest offices hold it down. Each kind averages 1 in every year.
+
+    In terms of the reciprocal of an office's score this is proportional fitting of the links to
+    totals of 1, two iterations to a sweep. One kind's final scores descend from its own first
+    ones, so each year is fitted twice: with the offices as columns, and with the headings.
+    Scaling one kind only scales the other, which is why it is enough to normalise at the end.
     """
-    office = F.struct(F.lit("office").alias("kind"), F.col("customs").alias("member"))
-    heading = F.struct(F.lit("heading").alias("kind"), F.col("heading").alias("member"))
-    both_ways = F.array(
-        F.struct(office.alias("source"), heading.alias("target")),
-        F.struct(heading.alias("source"), office.alias("target")),
-    )
-    links = comparative_advantage(amounts).where("is_specialised")
-    edges = stage(
-        links.select("period_year", F.inline(both_ways)).select("period_year", "source.*", "target")
+    if iterations % 2:
+        raise ValueError(f"The number of iterations must be even, got {iterations}")
+    kind = F.col("kind")
+    of_offices = kind == "office"
+    links = (
+        comparative_advantage(amounts)
+        .where("is_specialised")
+        .withColumn("kind", F.explode(F.lit(["office", "heading"])))
+        .select(
+            "period_year",
+            kind,
+            F.concat_ws(" ", "period_year", kind).alias("table"),
+            F.when(of_offices, F.col("heading")).otherwise(F.col("customs")).alias("row"),
+            F.when(of_offices, F.col("customs")).otherwise(F.col("heading")).alias("column"),
+            *(F.lit(1.0).alias(name) for name in ("weight", "row_target", "column_target")),
+        )
     )
-    node = ["period_year", "kind", "member"]
-    score = F.col("score")
-    updated = F.when(F.col("kind") == "office", F.sum(score)).otherwise(1 / F.sum(1 / score))
-    n_links = F.count("*").alias("n_links")
-    scores = edges.groupBy(*node).agg(F.lit(1.0).alias("score"), n_links)
-    for steps in _batches(iterations, STEPS_PER_QUERY):
-        for _ in range(steps):
-            neighbours = edges.join(scores, node).select("period_year", "target.*", score)
-            scores = neighbours.groupBy(*node).agg(updated.alias("score"), n_links)
-        # Scaling one kind only scales the other, so it is enough to normalise now and then.
-        scores = stage(scores)
-        means = scores.groupBy("period_year", "kind").agg(F.avg(score).alias("mean"))
-        scores = scores.join(stage(means), ["period_year", "kind"]).select(
-            *node, (score / F.col("mean")).alias("score"), "n_links"
+    value = F.max("column_value")
+    scores = stage(
+        fit_tables(links, _proportional(iterations // 2))
+        .groupBy("period_year", kind, F.col("column").alias("member"))
+        .agg(
+            F.when(of_offices, 1 / value).otherwise(value).alias("score"),
+            F.count("*").alias("n_links"),
         )
-    return scores
+    )
+    means = scores.groupBy("period_year", kind).agg(F.avg("score").alias("mean"))
+    normalised = scores.join(stage(means), ["period_year", "kind"])
+    return normalised.withColumn("score", F.col("score") / F.col("mean")).drop("mean")
 
 
 def balance_to_totals(amounts: DataFrame, iterations: int) -> DataFrame:
@@ -58,73 +60,56 @@ def balance_to_totals(amounts: DataFrame, iterations: int) -> DataFrame:
     ``expected`` is what a cell would be if only the totals had changed. Each iteration fits the
     headings and then the countries, so the countries' totals are met exactly.
     """
-    cell = ["period_year", "heading", "country"]
-    actual = stage(traded_by(amounts.dropna(subset="country"), *cell))
-    cells = actual.withColumn("period_year", F.col("period_year") + 1)
-    for side in ("heading", "country"):
-        totals = sum_by(actual, "period_year", side, name=f"{side}_total")
-        cells = cells.join(stage(totals), ["period_year", side])
-    cells = cells.withColumn("expected", F.col("amount").cast("double")).drop("amount")
-
-    def factors(table: DataFrame, side: str) -> DataFrame:
-        factor = F.max(f"{side}_total") / F.sum("expected")
-        return table.groupBy("period_year", side).agg(factor.alias("factor"))
-
-    def scaled(table: DataFrame, by: DataFrame) -> DataFrame:
-        joined = table.join(by, by.drop("factor").columns)
-        return joined.withColumn("expected", F.col("expected") * F.col("factor")).drop("factor")
-
-    for steps in _batches(iterations, STEPS_PER_QUERY // 2):
-        # Factors can drift apart without bound, so each batch starts from the scaled cells.
-        cells = by_country = stage(cells)
-        for _ in range(steps - 1):
-            by_heading = scaled(cells, factors(by_country, "heading"))
-            by_country = scaled(cells, factors(by_heading, "country"))
-        by_heading = scaled(cells, stage(factors(by_country, "heading")))
-        cells = scaled(by_heading, factors(by_heading, "country"))
-    return cells.join(actual, cell, "left").select(
-        *cell, "expected", F.zeroifnull("amount").alias("actual")
+    actual = _by_destination(amounts, "heading")
+    last_year = actual.select(
+        (F.col("table") + 1).alias("table"), "row", "column", F.col("amount").alias("weight")
+    )
+    cells = _with_totals(last_year, actual).join(actual, _CELL, "left").fillna(0, "amount")
+    expected = F.col("weight") * (F.col("row_value") * F.col("column_value"))
+    return (
+        fit_tables(cells, _proportional(iterations))
+        .select(*_CELL, expected, "amount")
+        .toDF("period_year", "heading", "country", "expected", "actual")
     )
 
 
 def product_and_country_effects(amounts: DataFrame, tolerance: float) -> DataFrame:
     """Fit each year's log amounts as a product effect plus a destination effect.
 
-    The two sets of effects are refitted in turn, which converges to least squares, until no
-    product's or destination's mean ``residual`` is further than ``tolerance`` from zero.
+    Refitting the two in turn converges to least squares. It stops when no product's or
+    destination's mean ``residual`` is further than ``tolerance`` from zero.
     """
     if tolerance < 1e-9:
         raise ValueError(f"A tolerance of {tolerance} is below the precision of the fit")
-    sums = traded_by(amounts.dropna(subset="country"), "period_year", "hs_code", "country")
-    cells = stage(sums.withColumn("log_amount", F.ln("amount")))
-    product, country = ["period_year", "hs_code"], ["period_year", "country"]
-
-    def mean_without(effect: str) -> Column:
-        return F.avg(F.col("log_amount") - F.col(effect))
-
-    def fit_countries(products: DataFrame) -> DataFrame:
-        effect = mean_without("product_effect").alias("country_effect")
-        return cells.join(products, product).groupBy(*country).agg(effect)
-
-    def fit_products(countries: DataFrame) -> DataFrame:
-        effect = mean_without("country_effect").alias("product_effect")
-        return cells.join(countries, country).groupBy(*product).agg(effect)
-
-    residual = F.col("log_amount") - F.col("product_effect") - F.col("country_effect")
-    products = cells.groupBy(*product).agg(F.avg("log_amount").alias("product_effect"))
-    while True:
-        for _ in range(STEPS_PER_QUERY // 2):
-            products = fit_products(fit_countries(products))
-        products = stage(products)
-        fitted = cells.join(products, product).join(stage(fit_countries(products)), country)
-        # The countries were fitted last, so only the products can still be off.
-        errors = fitted.groupBy(*product).agg(F.abs(F.avg(residual)).alias("error"))
-        if errors.where(F.col("error") > tolerance).isEmpty():
-            return fitted.select(
-                *sums.columns, "product_effect", "country_effect", residual.alias("residual")
-            )
-
-
-def _batches(total: int, size: int) -> Iterator[int]:
-    for done in range(0, total, size):
-        yield min(size, total - done)
+    sums = _by_destination(amounts, "hs_code")
+    logarithms = sums.withColumn("amount", F.ln("amount"))
+    cells = _with_totals(sums.withColumn("weight", F.lit(1.0)), logarithms)
+    additive = Fit(lambda target, total, n: (target - total) / n, start=0.0, tolerance=tolerance)
+    residual = F.ln("amount") - F.col("row_value") - F.col("column_value")
+    return fit_tables(cells, additive).select(
+        F.col("table").alias("period_year"),
+        F.col("row").alias("hs_code"),
+        F.col("column").alias("country"),
+        "amount",
+        F.col("row_value").alias("product_effect"),
+        F.col("column_value").alias("country_effect"),
+        residual.alias("residual"),
+    )
+
+
+def _proportional(sweeps: int) -> Fit:
+    return Fit(lambda target, total, _: target / total, start=1.0, sweeps=sweeps)
+
+
+def _by_destination(amounts: DataFrame, product: str) -> DataFrame:
+    """One table per year, of products by named destinations."""
+    sums = traded_by(amounts.dropna(subset="country"), "period_year", product, "country")
+    return stage(sums.toDF(*_CELL, "amount"))
+
+
+def _with_totals(cells: DataFrame, totalled: DataFrame) -> DataFrame:
+    """The cells whose row and column both occur in ``totalled``, with its totals as targets."""
+    for side in ("row", "column"):
+        totals = sum_by(totalled, "table", side, name=f"{side}_target")
+        cells = cells.join(stage(totals), ["table", side])
+    return cells

@@ -22,7 +22,7 @@ def indent_depth(name: Column) -> Column:
 
 def blank_to_null(text: Column) -> Column:
     """Null for ``''``, otherwise the text."""
-    return F.when(text != "", text)
+    return F.nullif(text, F.lit(""))
 
 
 def first_token(label: Column) -> Column:
@@ -47,7 +47,8 @@ def is_true(condition: Column) -> Column:
 
 def names_where(conditions: dict[str, Column]) -> Column:
     """An array of the names whose condition is true, in the order given."""
-    return F.array_compact(F.array(*(F.when(test, name) for name, test in conditions.items())))
+    names = (F.when(test, name).otherwise("") for name, test in conditions.items())
+    return F.array_remove(F.array(*names), "")
 
 
 def ascii_digits(text: Column) -> Column:

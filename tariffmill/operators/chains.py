@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 
 from tariffmill.functions.text import is_true
 from tariffmill.operators.groups import max_group_rows
+from tariffmill.operators.joins import join_null_safe
+from tariffmill.operators.vintages import newest_pulls
 from tariffmill.schemas import DATASET_PERIOD, PULL
 from tariffmill.sources import responses as bodies
+from tariffmill.sources.inputs import spread
 from tariffmill.sources.responses import FIRST_POSITION
 from tariffmill.workspace import stage
 
@@ -45,13 +48,12 @@ class Chains:
 
     def current_pulls(self) -> DataFrame:
         """The newest complete pull of each dataset and period that has one."""
-        complete = self.pulls.where(F.col("pull_status") == COMPLETE)
-        return complete.groupBy(*DATASET_PERIOD).agg(F.max("pull_no").alias("pull_no"))
+        return newest_pulls(self.pages.where(F.col("page_no").isNotNull() & _is_last_page()))
 
     def current_pages(self) -> DataFrame:
         """The visited pages of :meth:`current_pulls`."""
         visited = self.pages.where(F.col("page_no").isNotNull())
-        return visited.join(stage(self.current_pulls()), list(PULL), "left_semi")
+        return join_null_safe(visited, self.current_pulls(), PULL, "left_semi")
 
     def marked_pages(self) -> DataFrame:
         """All pages with their pull's status and whether they are current."""
@@ -60,9 +62,12 @@ class Chains:
         is_current = is_true(F.col("is_current")) & F.col("page_no").isNotNull()
         return self.pages.join(stage(marks), list(PULL)).withColumn("is_current", is_current)
 
-    def failed_pulls(self) -> DataFrame:
-        """The pulls that gave no result or whose chain is broken."""
-        return self.pulls.where(F.col("pull_status") != COMPLETE)
+    def unloaded(self, wanted: DataFrame) -> DataFrame:
+        """The empty and the broken pulls, and the ``wanted`` datasets and periods without any."""
+        unfetched = wanted.join(self.pages, list(DATASET_PERIOD), "left_anti")
+        return self.pulls.where(F.col("pull_status") != COMPLETE).unionByName(
+            unfetched.withColumn("pull_status", F.lit("not fetched")), allowMissingColumns=True
+        )
 
 
 def with_cursors(responses: DataFrame) -> DataFrame:
@@ -80,24 +85,12 @@ def follow_responses(responses: DataFrame) -> Chains:
 
 def follow(cursors: DataFrame) -> Chains:
     """Follow the pulls of stored :func:`with_cursors` rows."""
-    response = F.struct("fetched_at", "response_id", "next_position", "has_data")
-    goes_on = F.col("latest.has_data") & (F.col("latest.next_position") > FIRST_POSITION)
-    links = (
-        cursors.groupBy(*_POSITION)
-        .agg(F.max(response).alias("latest"))
-        .select(
-            *_POSITION,
-            "latest.response_id",
-            F.when(goes_on, F.col("latest.next_position")).alias("target"),
-        )
-    )
-
     limit = min(MAX_GATHERED_PAGES, max_group_rows(cursors.sparkSession))
     long_pulls = cursors.groupBy(*PULL).count().where(F.col("count") > limit)
     if long_pulls.isEmpty():
-        visits = _walk_gathered(links)
+        visits = _walk_gathered(_links(cursors.repartition(*PULL)))
     else:
-        links, long_pulls = stage(links), stage(long_pulls)
+        links, long_pulls = stage(_links(cursors)), stage(long_pulls)
         visits = _walk_gathered(links.join(long_pulls, list(PULL), "left_anti")).unionByName(
             _walk_by_doubling(stage(links.join(long_pulls, list(PULL), "left_semi")))
         )
@@ -105,10 +98,11 @@ def follow(cursors: DataFrame) -> Chains:
     return Chains(pages, _pull_outcomes(pages))
 
 
-def current_rows(responses: DataFrame, chains: Chains) -> DataFrame:
-    """The observations on the current pages. Other bodies are not parsed."""
-    current = stage(chains.current_pages().select("response_id"))
-    return bodies.response_rows(responses.join(current, "response_id", "left_semi"))
+def rows_of(responses: DataFrame, pages: DataFrame) -> DataFrame:
+    """The observations on the given pages, such as the current ones. No other body is parsed."""
+    wanted = stage(pages.select("response_id"))
+    chosen = spread(responses, "response_id").join(wanted, "response_id", "left_semi")
+    return bodies.response_rows(chosen)
 
 
 def reconcile(responses: DataFrame) -> DataFrame:
@@ -154,6 +148,15 @@ def coverage(listed_periods: DataFrame, chains: Chains, observations: DataFrame)
     )
 
 
+def _links(cursors: DataFrame) -> DataFrame:
+    """The response that counts at each position, and the ``target`` a walk goes on to, if any."""
+    response = F.struct("fetched_at", "response_id", "next_position", "has_data")
+    latest = cursors.groupBy(*_POSITION).agg(F.max(response).alias("latest"))
+    goes_on = F.col("latest.has_data") & (F.col("latest.next_position") > FIRST_POSITION)
+    target = F.when(goes_on, F.col("latest.next_position"))
+    return latest.select(*_POSITION, "latest.response_id", target.alias("target"))
+
+
 def _walk_gathered(links: DataFrame) -> DataFrame:
     """``response_id`` and ``page_no`` of the visited pages, walking each pull inside one row."""
     entry = F.struct("start_position", F.struct("response_id", "target"))
@@ -199,6 +202,10 @@ def _walk_by_doubling(links: DataFrame) -> DataFrame:
     return reached.join(links, _POSITION).select("response_id", "page_no")
 
 
+def _is_last_page() -> Column:
+    return F.col("has_data") & (F.col("next_position") <= FIRST_POSITION)
+
+
 def _pull_outcomes(pages: DataFrame) -> DataFrame:
     """How each walk ended, which its last visited page tells."""
     last_page = (
@@ -208,11 +215,12 @@ def _pull_outcomes(pages: DataFrame) -> DataFrame:
     ends = pages.groupBy(*PULL).agg(F.count("page_no").alias("n_pages"), *last_page)
     has_data = F.col("has_data")
     status = (
-        F.when(has_data & (F.col("next_position") <= FIRST_POSITION), COMPLETE)
+        F.when(_is_last_page(), COMPLETE)
         .when(~has_data & (F.col("start_position") == FIRST_POSITION), EMPTY)
         .otherwise(BROKEN)
     )
-    failed = F.coalesce(F.when(has_data, F.col("next_position")), "start_position", F.lit(FIRST_POSITION))
+    wanted = F.when(has_data, F.col("next_position")).otherwise(F.col("start_position"))
+    failed = F.coalesce(wanted, F.lit(FIRST_POSITION))
     return ends.select(
         *PULL,
         status.alias("pull_status"),

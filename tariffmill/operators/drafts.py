@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffmill.functions.codes import chapter_of, is_ascii_code
-from tariffmill.functions.text import blank_to_null
 from tariffmill.operators.joins import join_null_safe
 from tariffmill.schemas import LEVELS, MASTER_COLUMNS
 from tariffmill.workspace import stage
@@ -80,7 +79,7 @@ def review(drafts: DataFrame, masters: DataFrame) -> DataFrame:
 
 def tree_nodes(drafts: DataFrame) -> DataFrame:
     """One row per draft, chapter and path of labels, with the rows, codes and children under it."""
-    labels = F.array_compact(F.array(*(blank_to_null(F.col(level)) for level in LEVELS)))
+    labels = F.array_remove(F.array(*(F.coalesce(level, F.lit("")) for level in LEVELS)), "")
     steps = drafts.withColumn("labels", labels).select(
         "draft_id", "chapter_no", "hs_code", "labels", F.posexplode("labels").alias("step", "label")
     )

@@ -133,15 +133,14 @@ def describe(pairs: DataFrame, lookups: Lookups, from_master: Sequence[str] = ()
     return facts.select(*columns, *pairs.drop(*columns).columns, *from_master)
 
 
-def build_facts(
-    observations: DataFrame,
-    lookups: Lookups,
-    keep: Sequence[str] = (),
-    from_master: Sequence[str] = (),
-) -> DataFrame:
+def product_pairs(observations: DataFrame, lookups: Lookups, keep: Sequence[str] = ()) -> DataFrame:
+    """The pairs that become facts. They are a fraction of the size, so shuffle or stage these."""
+    return pair_measures(product_observations(observations, lookups), keep)
+
+
+def build_facts(observations: DataFrame, lookups: Lookups, keep: Sequence[str] = ()) -> DataFrame:
     """The facts of all periods in one plan. Only the pairing shuffles, before labels are added."""
-    pairs = pair_measures(product_observations(observations, lookups), keep)
-    return describe(pairs, lookups, from_master)
+    return describe(product_pairs(observations, lookups, keep), lookups)
 
 
 def typed(facts: DataFrame) -> DataFrame:

@@ -50,9 +50,14 @@ class Groups:
         return rows.withColumns({name: F.sum(t).over(self._running()) for name, t in terms.items()})
 
     def with_aggregates(self, rows: DataFrame, aggregates: Aggregates) -> DataFrame:
-        """Add named aggregates over subgroups, given by the non-null columns that define them."""
+        """Add named aggregates over subgroups, given by the non-null columns that define them.
+
+        Subgroups whose columns are the first few of the previous one's share its sort.
+        """
         for within, named in aggregates.items():
-            subgroup = Window.partitionBy(*self.keys, *within)
+            subgroup = Window.partitionBy(*self.keys)
+            if within:
+                subgroup = subgroup.orderBy(*within).rangeBetween(Window.currentRow, Window.currentRow)
             rows = rows.withColumns({name: value.over(subgroup) for name, value in named.items()})
         return rows
 
@@ -124,6 +129,12 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some group has more rows than :func:`max_group_rows`."""
+    sizes = rows.groupBy(*keys).count()
+    return not sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).isEmpty()
+
+
 def ordered_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, Groups]:
@@ -131,10 +142,10 @@ def ordered_groups(
 
     This reads ``rows`` more than once, so stage them first if they are costly to compute.
     """
-    limit = max_group_rows(rows.sparkSession)
-    if rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty():
+    if not has_large_group(rows, keys):
         return rows.repartition(*keys), Groups(tuple(keys), tuple(order))
     in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    slice_no = F.call_function("div", F.monotonically_increasing_id(), F.lit(limit))
+    limit = F.lit(max_group_rows(rows.sparkSession))
+    slice_no = F.call_function("div", F.monotonically_increasing_id(), limit)
     # The cuts depend on a sample. Staging fixes them, so every later step sees the same slices.
     return stage(in_order.withColumn(_SLICE, slice_no)), SlicedGroups(tuple(keys), tuple(order))

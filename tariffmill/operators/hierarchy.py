@@ -6,8 +6,6 @@ try one character more, and if that does not single one out the level stays null
 therefore never multiplied.
 """
 
-from collections import defaultdict
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,12 +46,13 @@ def label_levels(repaired: DataFrame, outlines: Groups) -> DataFrame:
     """
     lengths = range(key_length(0), key_length(4) + 1)
     prefixes = {f"_prefix{length}": code_prefix("code", length) for length in lengths}
-    aggregates: dict[tuple[str, ...], dict[str, Column]] = defaultdict(dict)
+    nested = {length: tuple(prefixes)[: index + 1] for index, length in enumerate(lengths)}
+    aggregates = {nested[length]: {} for length in reversed(lengths)}
 
     def only_header(level: int, length: int, applies: Column) -> Column:
         offers = ~F.col("is_leaf") & (F.col("depth") == level) & applies
         count, name = f"_count{level}_{length}", f"_name{level}_{length}"
-        aggregates[(f"_prefix{length}",)] |= {
+        aggregates[nested[length]] |= {
             count: F.count_if(offers),
             name: F.max(F.when(offers, F.col("name"))),
         }

@@ -3,7 +3,8 @@
 No join in this package carries a broadcast hint. Spark broadcasts a side only when its measured
 size is under the session's threshold, and otherwise shuffles and splits hot partitions (adaptive
 skew join). It can only split a join whose two sides both come straight from a shuffle, so an
-aggregate that is joined back to rows with hot keys is staged first.
+aggregate that is joined back to rows with hot keys is staged first. A null-safe join needs no such
+help, because it shuffles both sides anew in any case.
 """
 
 from collections.abc import Sequence

@@ -22,8 +22,8 @@ CAPTION_START = "第"
 DEEP_CHAPTER = "72"
 FLAT_CHAPTER = "80"
 
-# A minor code is handed up from a product to the headers above it, one depth at a time.
-MINOR_FILL_DEPTHS = (4, 3, 2)
+# The depths at which a header without a minor code takes that of its first product.
+MINOR_FILL_DEPTHS = (2, 3, 4)
 
 # The rows of a page come out of one stored value, so they always fit in one task.
 PAGES = Groups(keys=("page_id",), order=("row_no",))
@@ -119,29 +119,41 @@ def repair(outline: DataFrame, outlines: Groups) -> DataFrame:
 
 def _fill_from_below(rows: DataFrame, window: WindowSpec) -> DataFrame:
     """All repairs that look down. A major that must come from above is left null."""
-    major, minor, name, depth = (F.col(column) for column in ("major", "minor", "name", "depth"))
-
-    def following(column: str) -> Column:
-        return F.lead(column, default="").over(window)
-
-    rows = rows.withColumns({"next_name": following("name"), "next_major": following("major")})
+    major, name = F.col("major"), F.col("name")
+    next_major, next_name = F.col("next_major"), F.col("next_name")
     printed_depth = indent_depth(name)
     major_from = (
         F.when((major != "") | (printed_depth == 0), "own")
         .when(is_flat(), F.when(printed_depth == 1, "previous").otherwise("own"))
-        .when((printed_depth == 1) & (indent_depth(F.col("next_name")) > 1), "next")
+        .when((printed_depth == 1) & (indent_depth(next_name) > 1), "next")
         .otherwise("previous")
     )
-    name_slipped = ~is_flat() & (major != "") & (name == "")
     source = F.col("major_from")
-    rows = rows.withColumn("major_from", major_from).withColumns(
-        {
-            "major": F.when(source == "own", major).when(source == "next", F.col("next_major")),
-            "name": F.when(name_slipped, F.col("next_name")).otherwise(name),
-        }
+    name_slipped = ~is_flat() & (major != "") & (name == "")
+    return (
+        rows.withColumn("next_name", F.lead(name, default="").over(window))
+        .withColumn("next_major", F.lead(major, default="").over(window))
+        .withColumn("major_from", major_from)
+        .withColumn("name", F.when(name_slipped, next_name).otherwise(name))
+        .withColumn("major", F.when(source == "own", major).when(source == "next", next_major))
+        .withColumn("depth", indent_depth(name))
+        .withColumn("minor", F.when(is_flat(), F.col("minor")).otherwise(_filled_minor(window)))
+        .drop("next_name", "next_major")
     )
-    rows = rows.withColumn("depth", indent_depth(name)).drop("next_name", "next_major")
-    for header_depth in MINOR_FILL_DEPTHS:
-        lacks_minor = ~is_flat() & (depth == header_depth) & (minor == "")
-        rows = rows.withColumn("minor", F.when(lacks_minor, following("minor")).otherwise(minor))
-    return rows
+
+
+def _filled_minor(window: WindowSpec) -> Column:
+    """The minor code that a row has, or gets from a run of ever deeper headers right below it."""
+
+    def below(column: str, offset: int) -> Column:
+        return F.lead(column, offset).over(window) if offset else F.col(column)
+
+    reach = len(MINOR_FILL_DEPTHS)
+    minor = below("minor", reach)
+    for offset in reversed(range(reach)):
+        depth = below("depth", offset)
+        takes_next = (below("minor", offset) == "") & depth.isin(*MINOR_FILL_DEPTHS)
+        if offset:
+            takes_next &= depth > below("depth", offset - 1)
+        minor = F.when(takes_next, minor).otherwise(below("minor", offset))
+    return F.coalesce(minor, F.lit(""))

@@ -105,29 +105,32 @@ def unmapped_countries(
 
 def subtotal_differences(observations: DataFrame) -> DataFrame:
     """Each heading subtotal beside the sum of the product amounts that it should cover."""
+    key = (*DATASET_PERIOD, "heading")
     context = ("time_code", "customs", "country")
     amounts = observations.where(reports_own_month(AMOUNT) & is_whole_number(F.col("value")))
 
     def with_code_length(length: int) -> DataFrame:
-        rows = amounts.where(F.length("hs_code") == length).select(
+        rows = amounts.where(F.length("hs_code") == length)
+        return rows.withColumn("heading", heading_of("hs_code")).select(
             "obs_id",
-            *DATASET_PERIOD,
+            *key,
             *context,
-            heading_of("hs_code").alias("heading"),
-            F.col("value").cast("bigint"),
+            F.xxhash64(*key, *context).alias("key_hash"),
+            F.col("value").try_cast("bigint").alias("value"),
         )
-        return rows.distinct()
 
-    subtotals = with_code_length(HEADING_LENGTH).withColumnRenamed("value", "subtotal")
-    key = (*DATASET_PERIOD, "heading")
+    subtotals = stage(with_code_length(HEADING_LENGTH).distinct())
+    # Few products have a subtotal. Dropping the others first keeps the later shuffles small.
     details = (
         with_code_length(CODE_LENGTH)
+        .join(subtotals, "key_hash", "left_semi")
+        .distinct()
         .groupBy(*key, *context)
         .agg(F.count("*").alias("n_details"), F.sum("value").alias("detail_sum"))
     )
     return (
         join_null_safe(subtotals, details, context, "left", non_null_keys=key)
         .fillna(0, ["n_details", "detail_sum"])
-        .select("obs_id", "heading", "subtotal", "n_details", "detail_sum")
+        .select("obs_id", "heading", F.col("value").alias("subtotal"), "n_details", "detail_sum")
         .withColumn("difference", F.col("subtotal") - F.col("detail_sum"))
     )

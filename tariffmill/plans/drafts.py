@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tariffmill.operators import audit, drafts, labels
 from tariffmill.schemas import MASTER_COLUMNS
-from tariffmill.sinks.logs import DEFAULT_LOG_PREFIX, write_audit_logs, write_report
+from tariffmill.sinks.logs import DEFAULT_LOG_PREFIX, reporting, write_audit_logs, write_report
 from tariffmill.sources.inputs import Inputs
 from tariffmill.stores.masters import MasterStore
 from tariffmill.workspace import output_folder, stage
@@ -56,9 +56,9 @@ def master_upsert(
     inputs = Inputs(spark, data_dir)
     folder = output_folder(spark, output_dir)
     store = MasterStore(spark, f"{folder}/master_store")
-    store.initialise(inputs.masters())
-    write_report(drafts.malformed_rows(inputs.drafts()), folder, "quarantined_draft_rows")
-    store.merge(inputs.drafts())
+    with reporting(drafts.malformed_rows(inputs.drafts()), folder, "quarantined_draft_rows"):
+        store.initialise(inputs.masters())
+        store.merge(inputs.drafts())
     return store.read().select("edition_year", *MASTER_COLUMNS, "draft_id")
 
 

@@ -5,15 +5,30 @@ from pyspark.sql import functions as F
 
 from tariffmill.functions.measures import whole_number
 from tariffmill.operators import facts
-from tariffmill.operators.facts import Lookups, build_facts
-from tariffmill.schemas import DATASET_PERIOD, FACT_COLUMNS, FACT_SCHEMA, PERIOD
-from tariffmill.sinks.logs import write_report
+from tariffmill.operators.facts import Lookups, product_pairs
+from tariffmill.schemas import (
+    CHAPTER_LABELS,
+    DATASET_PERIOD,
+    FACT_COLUMNS,
+    FACT_SCHEMA,
+    LEVELS,
+    PERIOD,
+)
+from tariffmill.sinks.logs import reporting
 from tariffmill.sinks.published import fact_files
-from tariffmill.sinks.tables import Table, partitions_of
+from tariffmill.sinks.tables import Partition, Table, partitions_of
 from tariffmill.sources.inputs import Inputs
-from tariffmill.stores.facts import FactStore
-from tariffmill.stores.progress import MonthlyLoad
-from tariffmill.workspace import output_folder
+from tariffmill.stores.facts import FactStore, save_facts
+from tariffmill.stores.loads import MonthlyLoad
+from tariffmill.workspace import output_folder, stage
+
+
+def save_landed_facts(inputs: Inputs, table: Table) -> list[Partition]:
+    """Replace every month that has observations by its facts, and return those months."""
+    observations, lookups = inputs.observations(), Lookups.read(inputs)
+    periods = partitions_of(observations, PERIOD)
+    save_facts(table, product_pairs(observations, lookups), lookups, covering=periods)
+    return periods
 
 
 def trade_facts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -21,12 +36,8 @@ def trade_facts(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
     Every month that has observations is replaced.
     """
-    inputs = Inputs(spark, data_dir)
-    observations = inputs.observations()
     table = Table(spark, f"{output_folder(spark, output_dir)}/facts", FACT_SCHEMA, PERIOD)
-    periods = partitions_of(observations, PERIOD)
-    table.replace(build_facts(observations, Lookups.read(inputs)), covering=periods)
-    return table.read(periods)
+    return table.read(save_landed_facts(Inputs(spark, data_dir), table))
 
 
 def backfill_resume(
@@ -43,11 +54,11 @@ def backfill_resume(
     published the month.
     """
     inputs = Inputs(spark, data_dir)
-    rows = build_facts(inputs.observations(), Lookups.read(inputs))
-    load = MonthlyLoad(spark, output_folder(spark, output_dir), months_per_commit)
-    pending = load.pending(rows)
-    load.run(rows, pending[: (len(pending) + 1) // 2])
-    load.run(rows, load.pending(inputs.observations()))
+    observations, lookups = inputs.observations(), Lookups.read(inputs)
+    load = MonthlyLoad(observations, lookups, output_folder(spark, output_dir))
+    if periods := partitions_of(product_pairs(observations, lookups), PERIOD):
+        load.run(months_per_commit, until=periods[(len(periods) - 1) // 2])
+    load.run(months_per_commit)
     return (
         load.read()
         .groupBy(*PERIOD)
@@ -95,17 +106,16 @@ def typed_trade_table(
     A value that is no whole number becomes null and keeps its row; the ``unreadable_values``
     report has its text.
     """
-    inputs = Inputs(spark, data_dir)
     folder = output_folder(spark, output_dir)
-    periods = partitions_of(inputs.observations(), PERIOD)
     files = fact_files(spark, f"{folder}/dataset_facts", with_dataset=True)
-    files.replace(build_facts(inputs.observations(), Lookups.read(inputs)), covering=periods)
+    periods = save_landed_facts(Inputs(spark, data_dir), files)
 
     text = files.read()
-    typed = facts.typed(text)
-    table = Table(spark, f"{folder}/typed_facts", typed.schema, PERIOD)
-    table.replace(typed, covering=periods)
-    write_report(facts.unreadable_values(text), folder, "unreadable_values")
+    table = Table(spark, f"{folder}/typed_facts", facts.typed(text).schema, PERIOD)
+    # Both outputs need the files parsed, and neither needs the labels, which are most of the text.
+    text = stage(text.drop(*CHAPTER_LABELS, *LEVELS))
+    with reporting(facts.unreadable_values(text), folder, "unreadable_values"):
+        table.replace(facts.typed(text), covering=periods)
     return table.read().drop(*PERIOD)
 
 

@@ -7,7 +7,7 @@ from tariffmill.functions.urls import DEFAULT_SITE
 from tariffmill.operators import master
 from tariffmill.operators.audit import audit
 from tariffmill.operators.crawls import pick_pages, rejected_crawls, select_crawls
-from tariffmill.sinks.logs import DEFAULT_LOG_PREFIX, write_audit_logs, write_report
+from tariffmill.sinks.logs import DEFAULT_LOG_PREFIX, reporting, write_audit_logs
 from tariffmill.sinks.published import SCHEDULE_ORDER, crawl_master_files, master_files
 from tariffmill.sources.inputs import Inputs
 from tariffmill.workspace import output_folder, stage
@@ -49,10 +49,12 @@ def hs_master(
     crawls = select_crawls(inputs.crawls(), year, month, first_chapter, last_chapter)
     folder = output_folder(spark, output_dir)
     picks = stage(pick_pages(crawls, inputs.pages(), site))
-    write_report(rejected_crawls(crawls), folder, "rejected_crawls")
-    write_report(picks.where(F.col("page_id").isNull()).drop("page_id"), folder, "missing_pages")
-
-    masters = stage(master.crawl_masters(picks, inputs.pages_to_parse(), inputs.chapters()))
+    missing = picks.where(F.col("page_id").isNull()).drop("page_id")
+    with (
+        reporting(rejected_crawls(crawls), folder, "rejected_crawls"),
+        reporting(missing, folder, "missing_pages"),
+    ):
+        masters = stage(master.crawl_masters(picks, inputs.pages_to_parse(), inputs.chapters()))
     crawl_master_files(spark, f"{folder}/crawl_masters").replace(masters, order=SCHEDULE_ORDER)
     return masters
 

@@ -7,9 +7,10 @@ from tariffmill.analytics.amounts import export_amounts
 from tariffmill.operators import validation
 from tariffmill.operators.catalog import list_problems
 from tariffmill.schemas import PERIOD
+from tariffmill.session import meanwhile
 from tariffmill.sinks.tables import Table, partitions_of
 from tariffmill.sources.inputs import Inputs
-from tariffmill.workspace import output_folder, stage
+from tariffmill.workspace import output_folder
 
 
 def lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,14 +33,14 @@ def observation_quarantine(
     """
     observations = Inputs(spark, data_dir).observations()
     folder = output_folder(spark, output_dir)
-    checked = stage(validation.validate(observations))
-    periods = partitions_of(checked, PERIOD)
+    checked = validation.validate(observations)
+    periods = partitions_of(observations, PERIOD)
     is_sound = F.size("reasons") == 0
     accepted = Table(spark, f"{folder}/accepted_observations", observations.schema, PERIOD)
-    accepted.replace(checked.where(is_sound), covering=periods)
     quarantine = Table(spark, f"{folder}/quarantined_observations", checked.schema, PERIOD)
-    quarantine.replace(checked.where(~is_sound), covering=periods)
-    return checked.where(~is_sound).select("obs_id", "reasons", "n_copies")
+    with meanwhile(spark, lambda: quarantine.replace(checked.where(~is_sound), covering=periods)):
+        accepted.replace(checked.where(is_sound), covering=periods)
+    return quarantine.read(periods).select("obs_id", "reasons", "n_copies")
 
 
 def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:

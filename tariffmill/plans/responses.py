@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tariffmill.operators import catalog, chains
 from tariffmill.operators.catalog import PRODUCT_CATEGORY
-from tariffmill.sinks.logs import write_report
+from tariffmill.sinks.logs import reporting, write_report
 from tariffmill.sources import responses
 from tariffmill.sources.inputs import Inputs
 from tariffmill.workspace import output_folder
@@ -50,10 +50,9 @@ def response_chain(
     """
     followed = chains.follow_responses(Inputs(spark, data_dir).responses())
     broken = followed.pulls.where(F.col("pull_status") == chains.BROKEN)
-    write_report(broken, output_folder(spark, output_dir), "broken_pulls")
-    return followed.marked_pages().select(
-        "response_id", "next_position", "page_no", "pull_status", "is_current"
-    )
+    with reporting(broken, output_folder(spark, output_dir), "broken_pulls"):
+        pages = followed.marked_pages()
+    return pages.select("response_id", "next_position", "page_no", "pull_status", "is_current")
 
 
 def pull_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

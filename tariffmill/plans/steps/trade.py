@@ -9,9 +9,9 @@ from tariffmill.functions.periods import time_code
 from tariffmill.functions.text import blank_to_null
 from tariffmill.operators import catalog, chains, facts
 from tariffmill.operators.catalog import PRODUCT_CATEGORY
-from tariffmill.schemas import DATASET_PERIOD, MASTER_COLUMNS, PERIOD, PULL
+from tariffmill.plans.facts import save_landed_facts
+from tariffmill.schemas import DATASET_PERIOD, MASTER_COLUMNS, PULL
 from tariffmill.sinks.published import fact_files
-from tariffmill.sinks.tables import partitions_of
 from tariffmill.sources import responses
 from tariffmill.sources.inputs import Inputs
 from tariffmill.workspace import output_folder
@@ -54,8 +54,8 @@ def skip_empty_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_response_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put together the rows of all current pages: the observations that facts are built from."""
-    bodies = Inputs(spark, data_dir).responses_to_parse()
-    return chains.current_rows(bodies, chains.follow_responses(bodies))
+    bodies = Inputs(spark, data_dir).responses()
+    return chains.rows_of(bodies, chains.follow_responses(bodies).current_pages())
 
 
 def period_filter(
@@ -123,13 +123,11 @@ def enrich_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the twenty published columns of all facts, without saving them."""
     inputs = Inputs(spark, data_dir)
-    return facts.build_facts(inputs.observations(), facts.Lookups.read(inputs)).drop(*DATASET_PERIOD)
+    rows = facts.build_facts(inputs.observations(), facts.Lookups.read(inputs))
+    return rows.drop(*DATASET_PERIOD)
 
 
 def trade_sink(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Publish the facts of landed observations under ``monthly_facts/``, and read them back."""
-    inputs = Inputs(spark, data_dir)
     files = fact_files(spark, f"{output_folder(spark, output_dir)}/monthly_facts")
-    rows = facts.build_facts(inputs.observations(), facts.Lookups.read(inputs))
-    files.replace(rows, covering=partitions_of(inputs.observations(), PERIOD))
-    return files.read()
+    return files.read(save_landed_facts(Inputs(spark, data_dir), files))

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tariffmill.functions.urls import DEFAULT_SITE
 from tariffmill.operators import chains
 from tariffmill.operators.catalog import MONTHS, PRODUCT_CATEGORY, listed_periods
-from tariffmill.operators.facts import Lookups, build_facts
+from tariffmill.operators.facts import Lookups, describe, product_pairs
 from tariffmill.plans.masters import audit_and_publish, build_yearly_masters
-from tariffmill.schemas import DATASET_PERIOD, FACT_SCHEMA, PERIOD
-from tariffmill.sinks.logs import DEFAULT_LOG_PREFIX, write_report
+from tariffmill.schemas import FACT_SCHEMA, PERIOD
+from tariffmill.sinks.logs import DEFAULT_LOG_PREFIX, reporting
 from tariffmill.sinks.published import fact_files, master_files
 from tariffmill.sinks.tables import Partition, Table, in_partitions, partitions_of
 from tariffmill.sources.inputs import Inputs
+from tariffmill.stores.facts import save_facts
 from tariffmill.stores.progress import FinishedSteps
 from tariffmill.workspace import output_folder, stage
 
@@ -27,23 +28,18 @@ def publish_months(
     Only the pages of each dataset's newest complete pull are read. The ``unloaded_datasets``
     report names the pulls with no result or a broken chain, and listed datasets never fetched.
     """
+    files = fact_files(responses.sparkSession, f"{folder}/monthly_facts")
     in_periods = in_partitions(PERIOD, periods)
     responses = responses.where(in_periods)
     followed = chains.follow_responses(responses)
-
     listed = listed_periods(lookups.catalog, lookups.category).where(in_periods)
-    unfetched = listed.join(followed.pulls, list(DATASET_PERIOD), "left_anti")
-    unloaded = followed.failed_pulls().unionByName(
-        unfetched.withColumn("pull_status", F.lit("not fetched")), allowMissingColumns=True
-    )
-    write_report(unloaded, folder, "unloaded_datasets")
-
-    # Both sides of the pairing read these rows, and parsing is the costly part.
-    rows = stage(chains.current_rows(responses, followed).drop("response_id", "line_no"))
-    # Repeating the filter lets Spark skip the masters of other years.
-    facts = stage(build_facts(rows.where(in_periods), lookups))
-    fact_files(responses.sparkSession, f"{folder}/monthly_facts").replace(facts, covering=periods)
-    return facts
+    with reporting(followed.unloaded(listed), folder, "unloaded_datasets"):
+        # Both sides of the pairing read these rows, and parsing is the costly part.
+        rows = stage(chains.rows_of(responses, followed.current_pages()).drop("line_no"))
+        # Repeating the filter lets Spark skip the masters of other years.
+        pairs = stage(product_pairs(rows, lookups)).where(in_periods)
+        save_facts(files, pairs, lookups, covering=periods)
+    return describe(pairs, lookups)
 
 
 def monthly_trade(
@@ -64,7 +60,7 @@ def monthly_trade(
     inputs = Inputs(spark, data_dir)
     folder = output_folder(spark, output_dir)
     lookups = Lookups.read(inputs, category)
-    return publish_months(inputs.responses_to_parse(), lookups, [(year, month)], folder)
+    return publish_months(inputs.responses(), lookups, [(year, month)], folder)
 
 
 def trade_backfill(
@@ -86,7 +82,7 @@ def trade_backfill(
     folder = output_folder(spark, output_dir)
     lookups = Lookups.read(inputs, category)
     periods = [(year, month) for year in range(first_year, last_year + 1) for month in MONTHS]
-    return publish_months(inputs.responses_to_parse(), lookups, periods, folder)
+    return publish_months(inputs.responses(), lookups, periods, folder)
 
 
 def full_rebuild(
@@ -106,7 +102,7 @@ def full_rebuild(
     inputs = Inputs(spark, data_dir)
     folder = output_folder(spark, output_dir)
     finished = FinishedSteps(spark, f"{folder}/finished_steps")
-    facts = Table(spark, f"{folder}/rebuilt_facts", FACT_SCHEMA, ("period_year",))
+    facts = Table(spark, f"{folder}/rebuilt_facts", FACT_SCHEMA, rebalance=False)
 
     if "masters" not in finished:
         audit_and_publish(build_yearly_masters(inputs, site), folder, log_prefix)
@@ -116,6 +112,6 @@ def full_rebuild(
         masters = stage(master_files(spark, f"{folder}/hs_masters").read())
         lookups = Lookups.read(inputs, category, masters)
         periods = partitions_of(inputs.responses(), PERIOD)
-        facts.replace(publish_months(inputs.responses_to_parse(), lookups, periods, folder))
+        facts.replace(publish_months(inputs.responses(), lookups, periods, folder))
         finished.add("facts")
     return facts.read()

@@ -1,7 +1,11 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and a way to keep it busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results do not depend on these, so any other session works too.
@@ -10,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even when the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The inputs compress very well, so a file of a few megabytes is already worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -23,3 +29,15 @@ def build_session(
     """Get or create a session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("tariffmill").config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], None]) -> Iterator[None]:
+    """Run a Spark action alongside the block, so that a side output leaves no executors idle.
+
+    The block ends only when the action has, and raises if the action failed.
+    """
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+        yield
+        running.result()

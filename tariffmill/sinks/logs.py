@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tariffmill.functions.periods import run_stamp
 from tariffmill.schemas import CSV_HEADERS
+from tariffmill.session import meanwhile
 from tariffmill.sinks.published import CSV_DIALECT
 
 log = logging.getLogger(__name__)
@@ -65,6 +67,17 @@ def write_report(findings: DataFrame, output_dir: str, name: str, by: Sequence[s
     ``by`` divides the report into subfolders. An undivided report without findings is a header.
     """
     folder = f"{output_dir}/reports/{name}/run={datetime.now(UTC):%Y-%m-%d_%H-%M-%S-%f}"
-    writer = findings.hint("rebalance", *by).write.partitionBy(list(by))
-    writer.options(**CSV_DIALECT).csv(folder)
+    if by:
+        # Ranges keep a small subfolder in one file and spread a huge one over several tasks.
+        n_tasks = findings.sparkSession.sparkContext.defaultParallelism
+        order = (*by, *findings.drop(*by).columns)
+        findings = findings.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+    else:
+        findings = findings.hint("rebalance")
+    findings.write.partitionBy(list(by)).options(**CSV_DIALECT).csv(folder)
     log.info("Wrote report %s", folder)
+
+
+def reporting(findings: DataFrame, output_dir: str, name: str) -> AbstractContextManager[None]:
+    """Do :func:`write_report` while a ``with`` block does the job's main work."""
+    return meanwhile(findings.sparkSession, lambda: write_report(findings, output_dir, name))

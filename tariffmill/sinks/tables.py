@@ -1,13 +1,13 @@
 """Partitioned Parquet tables in which a write replaces only the partitions it concerns."""
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tariffmill.workspace import exists
+from tariffmill.workspace import any_file, exists
 
 Partition = tuple[int, ...]
 
@@ -38,7 +38,7 @@ def in_partitions(columns: Sequence[str], partitions: Collection[Partition]) ->
     for value in values:
         below = [partition[1:] for partition in partitions if partition[0] == value]
         condition |= (F.col(first) == value) & in_partitions(rest, below)
-    return condition
+    return F.col(first).isin(values) & condition
 
 
 @dataclass(frozen=True)
@@ -48,12 +48,16 @@ class Table:
     Writes use Spark's dynamic partition overwrite: new files become visible only when the whole
     write has succeeded, so a lost executor leaves no partial output, and a write may read the
     partitions that it replaces. A table must have one writer at a time.
+
+    Rows are shuffled to their partitions first, so that each gets few files. Switch ``rebalance``
+    off where every write fills a single partition.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     partition_by: tuple[str, ...] = ()
+    rebalance: bool = field(default=True, kw_only=True)
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -68,13 +72,12 @@ class Table:
 
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's columns, which the optimizer knows to be empty."""
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._struct())
+        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self._struct())
         return self.spark.range(0).select(*nulls).where(F.lit(False))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and keep all that are there."""
-        writer = self._writer(self._cluster(rows)).partitionBy(*self.partition_by)
-        writer.mode("append").save(self.path)
+        self._save(self._cluster(rows), "append")
 
     def append_values(self, values: Sequence[tuple]) -> None:
         """Add a few bookkeeping rows, given as tuples, in a single file."""
@@ -82,21 +85,25 @@ class Table:
         self.append(self.spark.range(1, numPartitions=1).select(F.inline(rows)))
 
     def replace(
-        self, rows: DataFrame, covering: Collection[Partition] = (), order: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        *,
+        covering: Collection[Partition] = (),
+        order: Sequence[str] = (),
+        widen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others untouched.
 
         Partitions in ``covering`` are replaced even if ``rows`` has nothing for them. With
-        ``order``, each partition becomes one sorted file, so it must be of bounded size.
+        ``order``, each partition becomes one sorted file, so it must be of bounded size. ``widen``
+        adds bulky columns after the rows have been shuffled to their partitions.
         """
-        emptied: Collection[Partition] = ()
-        if covering and self.exists():
-            emptied = set(covering) - set(partitions_of(rows, self.partition_by))
-        writer = self._writer(self._cluster(rows, order)).partitionBy(*self.partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-        for partition in emptied:
-            folder = "/".join([self.path, *map("{}={}".format, self.partition_by, partition)])
-            if exists(self.spark, folder):
+        folders = [self._folder(partition) for partition in covering] if self.exists() else []
+        old_files = {folder: any_file(self.spark, folder) for folder in folders}
+        self._save(widen(self._cluster(rows, order)), "overwrite")
+        for folder, old_file in old_files.items():
+            got_no_rows = old_file is not None and exists(self.spark, old_file)
+            if got_no_rows:
                 self._writer(self.no_rows().drop(*self.partition_by)).save(folder, mode="overwrite")
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
@@ -115,13 +122,19 @@ class Table:
     def _columns(self) -> list[str]:
         return self._struct().fieldNames()
 
+    def _folder(self, partition: Partition) -> str:
+        return "/".join([self.path, *map("{}={}".format, self.partition_by, partition)])
+
     def _cluster(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-        """Bring each partition's rows together, so that it gets few files."""
         if order:
-            rows = rows.repartition(*self.partition_by)
-            return rows.sortWithinPartitions(*self.partition_by, *order).select(*self._columns())
+            together = rows.repartition(*self.partition_by)
+            return together.sortWithinPartitions(*self.partition_by, *order)
         # Unlike a repartition, a rebalance splits a hot partition over several tasks.
-        return rows.select(*self._columns()).hint("rebalance", *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by) if self.rebalance else rows
+
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        writer = self._writer(rows.select(*self._columns())).partitionBy(list(self.partition_by))
+        writer.option("partitionOverwriteMode", "dynamic").save(self.path, mode=mode)
 
     def _scan(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)

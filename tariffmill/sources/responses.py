@@ -16,7 +16,11 @@ TOTAL_LINE = "TOTAL_NUMBER"
 
 FIRST_POSITION = 1
 
-_FIELD_AND_COMMA = r'((?:"[^"]*+")*+[^,]*+),'
+_LINE = r"(?:[^\r\n]++|\r(?!\n))++"
+_LINE_ENDS = r"(?:\r?\n)*+"
+
+# A comma and the field after it, captured without the quotes around it.
+_FIELD = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*+)'
 
 
 def has_marker(body: Column) -> Column:
@@ -36,12 +40,12 @@ def announced_rows(body: Column) -> Column:
 
 def header_line(body: Column) -> Column:
     """The first non-empty line of the CSV part; null if there is none."""
-    return F.get(_csv_lines(body, at_least=1), 0)
+    return blank_to_null(F.regexp_extract(body, f"{DATA_MARKER}{_LINE_ENDS}({_LINE})", 1))
 
 
 def has_data(body: Column) -> Column:
     """Whether the CSV part has a header and at least one more line."""
-    return F.get(_csv_lines(body, at_least=2), 1).isNotNull()
+    return is_true(body.rlike(f"{DATA_MARKER}(?:{_LINE_ENDS}{_LINE}){{2}}"))
 
 
 def row_count(body: Column) -> Column:
@@ -52,7 +56,7 @@ def row_count(body: Column) -> Column:
 
 def header_names(header: Column) -> Column:
     """The column names in a header line."""
-    return F.transform(_raw_fields(header), _unquote)
+    return F.transform(_fields(header), _unescape)
 
 
 def response_rows(responses: DataFrame) -> DataFrame:
@@ -62,15 +66,12 @@ def response_rows(responses: DataFrame) -> DataFrame:
     empty fields give null; everything else stays untrimmed text.
     """
     lines = _data_lines(responses).where(_quotes_balance(F.col("line")))
-    fields = lines.withColumn("fields", _raw_fields(F.col("line")))
-    # A generator is a barrier: later filters cannot make Spark split the line once per column.
-    observation = F.struct(
-        *(
-            blank_to_null(_unquote(F.get("fields", F.col("positions")[index]))).alias(name)
-            for index, name in enumerate(RESPONSE_HEADERS)
-        )
+    columns = (
+        blank_to_null(_unescape(F.get("fields", F.col("positions")[index]))).alias(name)
+        for index, name in enumerate(RESPONSE_HEADERS)
     )
-    return fields.select("response_id", "line_no", *PULL, F.inline(F.array(observation)))
+    split = lines.withColumn("fields", _fields(F.col("line")))
+    return split.select("response_id", "line_no", *PULL, *columns)
 
 
 def malformed_lines(responses: DataFrame) -> DataFrame:
@@ -102,20 +103,21 @@ def header_layouts(responses: DataFrame) -> DataFrame:
 def _data_lines(responses: DataFrame) -> DataFrame:
     """Lines after the header, from 1, with the ``positions`` of the expected columns."""
     keys = ("response_id", *PULL)
-    split = responses.select(*keys, _csv_lines(F.col("body")).alias("lines"))
-    named = split.withColumn("names", header_names(F.get("lines", 0)))
-    positions = [F.array_position("names", name).cast("int") - 1 for name in RESPONSE_HEADERS.values()]
+    places = (F.array_position("names", name).cast("int") - 1 for name in RESPONSE_HEADERS.values())
     return (
-        named.withColumn("positions", F.array(*positions))
+        responses.select(*keys, _csv_lines(F.col("body")).alias("lines"))
+        .withColumn("names", _fields(F.get("lines", 0)))
+        .withColumn("positions", F.array(*places))
+        # For an inner explode Spark would add a filter that splits the body a second time.
         .select(*keys, "positions", F.posexplode_outer("lines").alias("line_no", "line"))
         .where(F.col("line_no") > 0)
     )
 
 
-def _csv_lines(body: Column, at_least: int | None = None) -> Column:
-    """Non-empty lines after the marker. With ``at_least``, later lines may stay joined."""
-    csv = F.get(F.split(body, DATA_MARKER, 2), 1)
-    return F.array_remove(F.split(csv, r"(?:\r?\n)++", at_least + 2 if at_least else -1), "")
+def _csv_lines(body: Column) -> Column:
+    """The non-empty lines after the marker; null without a marker."""
+    csv = F.substr(body, F.nullifzero(F.instr(body, DATA_MARKER)) + len(DATA_MARKER))
+    return F.regexp_extract_all(csv, F.lit(_LINE), 0)
 
 
 def _metadata_number(body: Column, name: str) -> Column:
@@ -127,10 +129,9 @@ def _quotes_balance(line: Column) -> Column:
     return n_quotes % 2 == 0
 
 
-def _raw_fields(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+def _fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+def _unescape(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))

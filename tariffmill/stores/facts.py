@@ -1,8 +1,9 @@
-"""The fact table with revised statistics and corrected labels applied."""
+"""Stored facts: saving them by month, applying revised statistics and correcting labels."""
 
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tariffmill.operators.drafts import YEAR_CODE, winning_rows
@@ -11,25 +12,47 @@ from tariffmill.operators.facts import (
     PRODUCT_KEY,
     Lookups,
     add_hierarchy,
-    build_facts,
+    describe,
+    product_pairs,
 )
 from tariffmill.operators.vintages import as_first_pull, newest_pulls
-from tariffmill.schemas import DATASET_PERIOD, FACT_SCHEMA, INPUT_SCHEMAS, PERIOD, PULL, PULL_SCHEMA
-from tariffmill.sinks.tables import Table, partitions_of
+from tariffmill.schemas import (
+    DATASET_PERIOD,
+    FACT_SCHEMA,
+    INPUT_SCHEMAS,
+    MASTER_COLUMNS,
+    PERIOD,
+    PULL,
+    PULL_SCHEMA,
+)
+from tariffmill.sinks.tables import Partition, Table, partitions_of
 from tariffmill.stores.progress import FinishedSteps
 from tariffmill.workspace import stage
 
+_LABEL_ORIGIN = ("draft_id", "listing_no")
+
+
+def save_facts(
+    table: Table,
+    pairs: DataFrame,
+    lookups: Lookups,
+    covering: Collection[Partition] = (),
+    from_master: Sequence[str] = (),
+) -> None:
+    """Replace months of ``table`` by the facts of ``pairs``, without shuffling any label."""
+    table.replace(pairs, covering=covering, widen=lambda rows: describe(rows, lookups, from_master))
+
 
 class FactStore:
     """Facts by month, with a record of the pulls and the corrections that have been applied.
 
     Besides the fact columns, a row has its ``pull_no``, the ``draft_id`` of its labels, and
-    ``is_echo``, which marks the extra copies of a fact whose code the master lists several times.
+    ``listing_no``, which numbers the copies of a fact whose code the master lists several times.
     An update is recorded before it is carried out, so repeating a stopped one completes it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lookups: Lookups):
-        schema = f"{FACT_SCHEMA}, pull_no int, draft_id bigint, is_echo boolean"
+        schema = f"{FACT_SCHEMA}, pull_no int, draft_id bigint, listing_no int"
         self._facts = Table(spark, f"{folder}/facts", schema, PERIOD)
         self._pulls = Table(spark, f"{folder}/pulls", PULL_SCHEMA)
         self._corrections = Table(spark, f"{folder}/corrections", INPUT_SCHEMAS["master_drafts"])
@@ -39,7 +62,8 @@ class FactStore:
     def initialise(self, observations: DataFrame) -> None:
         """Publish the facts of first-published observations, unless an earlier run has."""
         if "initial load" not in self._finished:
-            self._facts.replace(self._build(as_first_pull(observations)))
+            pairs = product_pairs(as_first_pull(observations), self._lookups, keep=["pull_no"])
+            save_facts(self._facts, pairs, self._corrected_lookups(), from_master=_LABEL_ORIGIN)
             self._finished.add("initial load")
 
     def apply_revisions(self, revisions: DataFrame) -> None:
@@ -50,7 +74,9 @@ class FactStore:
         offered = stage(newest_pulls(revisions))
         self._pulls.append(offered.subtract(self._pulls.read()))
         due = stage(offered.intersect(newest_pulls(self._pulls.read())))
-        revised = stage(self._build(revisions.join(due, list(PULL), "left_semi")))
+        rows = revisions.join(due, list(PULL), "left_semi")
+        pairs = product_pairs(rows, self._lookups, keep=["pull_no"])
+        revised = describe(pairs, self._corrected_lookups(), _LABEL_ORIGIN)
         self._facts.replace_keys(due.select(*DATASET_PERIOD), revised)
 
     def relabel(self, drafts: DataFrame) -> None:
@@ -69,7 +95,8 @@ class FactStore:
         if touched:
             stored = self._facts.read(touched)
             kept = stored.join(wanted, PRODUCT_KEY, "left_anti")
-            unlabelled = stored.where(~F.col("is_echo")).drop(*MASTER_LABELS, "draft_id")
+            originals = stored.where(F.zeroifnull("listing_no") <= 1)
+            unlabelled = originals.drop(*MASTER_LABELS, "draft_id")
             corrected = add_hierarchy(unlabelled, winners, ["draft_id"]).dropna(subset="draft_id")
             self._facts.replace(kept.unionByName(corrected))
 
@@ -77,23 +104,10 @@ class FactStore:
         """All stored facts."""
         return self._facts.read()
 
-    def _build(self, rows: DataFrame) -> DataFrame:
-        """Facts labelled from the masters with all corrections so far."""
+    def _corrected_lookups(self) -> Lookups:
+        """The lookups with all corrections so far, and the origin of each master row."""
         winners = winning_rows(self._corrections.read())
         unedited = self._lookups.masters.join(winners, YEAR_CODE, "left_anti")
         masters = unedited.unionByName(winners, allowMissingColumns=True)
-        lookups = replace(self._lookups, masters=_mark_echoes(masters))
-        facts = build_facts(rows, lookups, keep=["pull_no"], from_master=["draft_id", "is_echo"])
-        return facts.fillna(False, "is_echo")
-
-
-def _mark_echoes(masters: DataFrame) -> DataFrame:
-    """Add ``is_echo``, true in all but one of the rows that list a year and code."""
-    numbered = stage(masters.withColumn("listing", F.monotonically_increasing_id()))
-    repeated = (
-        numbered.groupBy(*YEAR_CODE)
-        .agg(F.min("listing").alias("first_listing"), F.count("*").alias("n_listings"))
-        .where(F.col("n_listings") > 1)
-    )
-    is_echo = F.col("listing") > F.col("first_listing")
-    return stage(numbered.join(stage(repeated), YEAR_CODE, "left").withColumn("is_echo", is_echo))
+        listing_no = F.row_number().over(Window.partitionBy(*YEAR_CODE).orderBy(*MASTER_COLUMNS))
+        return replace(self._lookups, masters=masters.withColumn("listing_no", listing_no))

@@ -1,21 +1,16 @@
-"""Durable records of finished work, from which a stopped job resumes.
+"""A durable record of a job's finished steps, from which a stopped job resumes."""
 
-Work is recorded only after its output is committed. A job that stops in between does that work
-again, and replaces what it had written.
-"""
-
-from collections.abc import Sequence
-from itertools import batched
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tariffmill.schemas import FACT_SCHEMA, PERIOD
-from tariffmill.sinks.tables import Partition, Table, in_partitions, partitions_of
+from tariffmill.sinks.tables import Table
 
 
 class FinishedSteps:
-    """The names of a job's finished steps."""
+    """The names of the steps whose output is committed.
+
+    A job that stops between a step and its record does the step again, and replaces its output.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._steps = Table(spark, path, "step string")
@@ -26,30 +21,3 @@ class FinishedSteps:
     def add(self, step: str) -> None:
         """Record that ``step`` is finished."""
         self._steps.append_values([(step,)])
-
-
-class MonthlyLoad:
-    """A load of ``facts/`` that commits some months at a time, noted in ``finished_months/``."""
-
-    def __init__(self, spark: SparkSession, folder: str, months_per_commit: int):
-        self._months_per_commit = months_per_commit
-        self._facts = Table(spark, f"{folder}/facts", FACT_SCHEMA, PERIOD)
-        self._finished = Table(
-            spark, f"{folder}/finished_months", "period_year int, period_month int, run_no int"
-        )
-
-    def pending(self, rows: DataFrame) -> list[Partition]:
-        """The months of ``rows`` that no run has finished. Finished months are not even read."""
-        finished = partitions_of(self._finished.read(), PERIOD)
-        return partitions_of(rows.where(~in_partitions(PERIOD, finished)), PERIOD)
-
-    def run(self, facts: DataFrame, periods: Sequence[Partition]) -> None:
-        """Publish the ``facts`` of these pending months under the next run number."""
-        run_no = self._finished.read().agg(F.zeroifnull(F.max("run_no"))).first()[0] + 1
-        for commit in batched(periods, self._months_per_commit):
-            self._facts.replace(facts.where(in_partitions(PERIOD, commit)))
-            self._finished.append_values([(*period, run_no) for period in commit])
-
-    def read(self) -> DataFrame:
-        """The facts of finished months only, with the ``run_no`` that published them."""
-        return self._facts.read().join(self._finished.read(), list(PERIOD))

@@ -56,7 +56,7 @@ def stream_pair_measures(
         "obs_id", *key, "measure", "value", "landed_at"
     )
     journal = Journal(spark, f"{folder}/measure_journal", measures.schema, PERIOD)
-    pairs = Table(spark, f"{folder}/pairs", _PAIR_SCHEMA, ("batch_id",))
+    pairs = Table(spark, f"{folder}/pairs", _PAIR_SCHEMA, ("batch_id",), rebalance=False)
 
     def side(rows: DataFrame, measure: str, name: str) -> DataFrame:
         return rows.where(F.col("measure") == measure).select(
@@ -74,10 +74,10 @@ def stream_pair_measures(
     def pair(batch: DataFrame, batch_id: int) -> None:
         earlier = journal.before(batch_id, partitions_of(batch, PERIOD))
         new = batch if earlier.isEmpty() else stage(batch.join(earlier, "obs_id", "left_anti"))
-        journal.record(new, batch_id)
         found = partners(new, new.unionByName(earlier)).unionByName(partners(earlier, new))
         paired_at = F.greatest("amount_landed_at", "quantity_landed_at")
-        pairs.replace(found.withColumns({"paired_at": paired_at, "batch_id": F.lit(batch_id)}))
+        with journal.recording(new, batch_id):
+            pairs.replace(found.withColumns({"paired_at": paired_at, "batch_id": F.lit(batch_id)}))
 
     run(folder, interval, pairs=each_batch(measures, pair, lambda batch: batch.distinct()))
     return pairs.read().drop("batch_id")
@@ -117,10 +117,10 @@ def stream_revised_totals(
     def total(batch: DataFrame, batch_id: int) -> None:
         years = partitions_of(batch, ["period_year"])
         known = batch.unionByName(journal.before(batch_id, years))
-        journal.record(batch, batch_id)
         standing = known.dropna(subset="chapter").join(newest_pulls(known), list(PULL), "left_semi")
         by_chapter = standing.groupBy(*PERIOD, "chapter").agg(*sums, n_revised.alias("n_revised"))
-        totals.replace(by_chapter, covering=years)
+        with journal.recording(batch, batch_id):
+            totals.replace(by_chapter, covering=years)
 
     run(folder, interval, live_totals=each_batch(rows, total, summarise))
     return totals.read()
@@ -151,23 +151,20 @@ def stream_arrivals(
     )
     journal = Journal(spark, f"{folder}/arrival_journal", deliveries.schema, ["landed_month"])
     arrivals = Table(spark, f"{folder}/arrivals", _ARRIVALS_SCHEMA, ("landed_month",))
+    counts = (
+        F.sum("n_copies").alias("n_delivered"),
+        F.count("*").alias("n_distinct"),
+        F.count_if("is_late").alias("n_late"),
+        F.count_if("is_bad").alias("n_bad_values"),
+    )
 
     def fold_copies(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*rows.drop("n_copies").columns).agg(F.sum("n_copies").alias("n_copies"))
 
     def count(batch: DataFrame, batch_id: int) -> None:
         known = batch.unionByName(journal.before(batch_id, partitions_of(batch, ["landed_month"])))
-        journal.record(batch, batch_id)
-        arrivals.replace(
-            fold_copies(known)
-            .groupBy("landed_month", "day")
-            .agg(
-                F.sum("n_copies").alias("n_delivered"),
-                F.count("*").alias("n_distinct"),
-                F.count_if("is_late").alias("n_late"),
-                F.count_if("is_bad").alias("n_bad_values"),
-            )
-        )
+        with journal.recording(batch, batch_id):
+            arrivals.replace(fold_copies(known).groupBy("landed_month", "day").agg(*counts))
 
     run(folder, interval, arrivals=each_batch(deliveries, count, fold_copies))
     return arrivals.read().drop("landed_month")

@@ -80,16 +80,15 @@ def stream_trade_publish(
         def of_these_datasets(rows: DataFrame) -> DataFrame:
             return rows.join(datasets, list(DATASET_PERIOD), "left_semi")
 
-        earlier = of_these_datasets(journal.before(batch_id, periods))
-        journal.record(batch, batch_id)
         known = batch.withColumn("is_new", F.lit(True)).unionByName(
-            earlier.withColumn("is_new", F.lit(False))
+            journal.before(batch_id, periods).withColumn("is_new", F.lit(False))
         )
-        current = stage(chains.follow(known.drop("body")).current_pages())
-        changed = stage(_changed_months(current, of_these_datasets(published.read(periods))))
-        due = current.join(changed, list(DATASET_PERIOD), "left_semi").select("response_id")
-        rows = stage(response_rows(known.join(stage(due), "response_id", "left_semi")))
-        published.replace_keys(changed, build_facts(rows, Lookups.read(inputs), keep=["pull_no"]))
+        with journal.recording(batch, batch_id):
+            current = chains.follow(of_these_datasets(known.drop("body"))).current_pages()
+            changed = stage(_changed_months(current, of_these_datasets(published.read(periods))))
+            due = current.join(changed, list(DATASET_PERIOD), "left_semi")
+            rows = stage(chains.rows_of(known, due))
+            published.replace_keys(changed, build_facts(rows, Lookups.read(inputs), ["pull_no"]))
 
     run(folder, interval, live_facts=each_batch(pages, publish))
     return published.read()

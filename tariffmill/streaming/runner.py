@@ -1,12 +1,14 @@
 """What the streaming jobs share: triggers, checkpoints and batches that are safe to replay."""
 
 from collections.abc import Callable, Collection, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tariffmill.session import meanwhile
 from tariffmill.sinks.tables import Partition, Table
 from tariffmill.workspace import stage, staging_scope
 
@@ -65,6 +67,7 @@ class Journal:
         """The rows that earlier batches recorded in these partitions."""
         return self._table.read(partitions).where(F.col("batch_id") < batch_id).drop("batch_id")
 
-    def record(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of a batch."""
-        self._table.replace(rows.withColumn("batch_id", F.lit(batch_id)))
+    def recording(self, rows: DataFrame, batch_id: int) -> AbstractContextManager[None]:
+        """Store the rows of a batch while a ``with`` block applies them."""
+        numbered = rows.withColumn("batch_id", F.lit(batch_id))
+        return meanwhile(rows.sparkSession, lambda: self._table.replace(numbered))

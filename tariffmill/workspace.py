@@ -82,6 +82,15 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def any_file(spark: SparkSession, folder: str) -> str | None:
+    """The location of one of the files in ``folder``; ``None`` if there is none."""
+    file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        return None
+    files = file_system.listStatus(path)
+    return files[0].getPath().toString() if len(files) else None
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` is a single file."""
     file_system, path = _locate(spark, location)

@@ -62,6 +62,11 @@ def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return in_order(zip(*(column.to_pylist() for column in rows.columns)))
 
 
+def picked(rows: Iterable[dict], columns: Sequence[str]) -> list[tuple]:
+    """Some fields of each dictionary, as tuples."""
+    return [tuple(row[column] for column in columns) for row in rows]
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows sorted by their exact values first, so that rounding cannot change the order."""
 
@@ -113,6 +118,11 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
         assert_same_rows(tuples(actual), tuples(expected))
 
 
+def assert_job_matches_sql(spark: SparkSession, job: Job, data_dir: str) -> None:
+    """A job returns what the statement beside it gives."""
+    assert_matches_sql(job(spark, data_dir), data_dir, statement_of(job))
+
+
 def csv_lines(folder: Path) -> list[list[str]]:
     """The lines of all CSV files under a folder, headers included, in file name order."""
     lines = []
@@ -137,8 +147,8 @@ def _are_identical(one: pa.Table, other: pa.Table) -> bool:
     """A quick exact comparison, which spares large results the one by rows."""
     with duckdb.connect() as connection:
         connection.register("one", one).register("other", other)
-        unmatched = connection.sql("FROM one EXCEPT ALL FROM other").fetchone()
-    return one.num_rows == other.num_rows and unmatched is None
+        unmatched = connection.sql("FROM one EXCEPT ALL FROM other LIMIT 1").fetchall()
+    return one.num_rows == other.num_rows and not unmatched
 
 
 def _is_close(one: object, other: object) -> bool:

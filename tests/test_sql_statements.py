@@ -1,13 +1,25 @@
 """Every job that has a DuckDB statement returns what the statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tariffmill.jobs import all_jobs
-from tests.support import assert_matches_sql, statement_of
+from tests.support import assert_job_matches_sql, statement_of
+
+STATED_JOBS = [job for job in all_jobs().values() if statement_of(job)]
+
 
-STATED_JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
+@pytest.fixture(scope="module")
+def comparisons(request, spark, dirty_dir):
+    """The selected comparisons, run a few at a time because one small job leaves cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        jobs = (item.callspec.params["job"] for item in selected)
+        yield {job: pool.submit(assert_job_matches_sql, spark, job, dirty_dir) for job in jobs}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", STATED_JOBS.values(), ids=STATED_JOBS)
-def test_job_matches_its_statement(spark, dirty_dir, job):
-    assert_matches_sql(job(spark, dirty_dir), dirty_dir, statement_of(job))
+@pytest.mark.parametrize("job", STATED_JOBS)
+def test_job_matches_its_statement(comparisons, job):
+    comparisons[job].result()
