@@ -4,12 +4,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tariffmill.analytics.amounts import sum_by
+from tariffmill.analytics.series import years_after_another
 from tariffmill.workspace import stage
 
 
-def successor_weights(
-    successors: DataFrame, amounts: DataFrame, min_similarity: float
-) -> DataFrame:
+def yearly_trade(amounts: DataFrame) -> DataFrame:
+    """The ``amount`` of each year and code, which both functions below start from."""
+    return stage(sum_by(amounts, "period_year", "hs_code"))
+
+
+def successor_weights(successors: DataFrame, yearly: DataFrame, min_similarity: float) -> DataFrame:
     """The ``weight`` with which each retired code's past trade belongs to each of its successors.
 
     A retired code is linked to its best candidate and to all others of ``min_similarity``. What a
@@ -19,7 +23,6 @@ def successor_weights(
 
     ``carried_amount`` is the share of ``old_amount``, its last year's trade, that moves over.
     """
-    yearly = stage(sum_by(amounts, "period_year", "hs_code"))
     new_trade = yearly.toDF("edition_year", "new_code", "new_amount")
     old_trade = yearly.toDF("edition_year", "old_code", "old_amount").withColumn(
         "edition_year", F.col("edition_year") + 1
@@ -53,3 +56,22 @@ def successor_weights(
             (weight * F.col("old_amount")).alias("carried_amount"),
         )
     )
+
+
+def restated_growth(weights: DataFrame, yearly: DataFrame) -> DataFrame:
+    """Each code's year beside the year before, ``previous``, restated in the later year's codes.
+
+    A retired code's last year moves to its successors by their weights. One without a successor
+    keeps it, so each year's ``previous`` adds up to the total of the year before.
+    """
+    product = ["period_year", "hs_code"]
+    moves = weights.select("edition_year", "old_code", "new_code", "weight")
+    earlier = (
+        yearly.withColumn("period_year", F.col("period_year") + 1)
+        .join(moves.toDF(*product, "new_code", "weight"), product, "left")
+        .groupBy("period_year", F.coalesce("new_code", "hs_code").alias("hs_code"))
+        .agg(F.sum(F.col("amount") * F.coalesce("weight", F.lit(1))).alias("previous"))
+    )
+    compared = yearly.join(earlier, product, "full").fillna(0, ["amount", "previous"])
+    compared = compared.join(years_after_another(yearly), "period_year", "left_semi")
+    return compared.withColumn("growth_factor", F.try_divide("amount", "previous"))

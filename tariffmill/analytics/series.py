@@ -31,6 +31,12 @@ def beside_earlier(sums: DataFrame, time: str, lag: int) -> DataFrame:
     )
 
 
+def years_after_another(sums: DataFrame) -> DataFrame:
+    """The values of ``period_year`` that can be compared: both they and the year before occur."""
+    years = sums.select("period_year").distinct()
+    return years.intersect(years.select(F.col("period_year") + 1))
+
+
 def yearly_growth(amounts: DataFrame) -> DataFrame:
     """Each product's month beside the same month a year before.
 
@@ -100,7 +106,6 @@ def spells(amounts: DataFrame) -> DataFrame:
 def margins(amounts: DataFrame) -> DataFrame:
     """Split each destination's yearly change into continuing, new and lost products."""
     yearly = stage(sum_by(amounts, "period_year", "country", "hs_code"))
-    years = yearly.select("period_year").distinct()
     amount, previous = F.col("amount"), F.col("previous")
     continues = (amount > 0) & (previous > 0)
     return (
@@ -114,7 +119,7 @@ def margins(amounts: DataFrame) -> DataFrame:
             F.count_if(amount == 0).alias("n_lost"),
             _sum_if(amount == 0, previous).alias("lost_amount"),
         )
-        .join(years.intersect(years.select(F.col("period_year") + 1)), "period_year", "left_semi")
+        .join(years_after_another(yearly), "period_year", "left_semi")
     )
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tariffmill.analytics.amounts import FLOW, sum_by, traded_by
 from tariffmill.functions.text import blank_to_null
+from tariffmill.joins import join_null_safe
 from tariffmill.operators.catalog import MONTHS
 from tariffmill.operators.groups import ordered_groups
-from tariffmill.operators.joins import join_null_safe
 from tariffmill.schemas import LEVELS
 from tariffmill.workspace import stage
 

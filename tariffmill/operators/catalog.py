@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffmill.functions.periods import time_code
-from tariffmill.functions.text import WHITE_SPACE, matches, names_where
+from tariffmill.functions.text import WHITE_SPACE, matches
 from tariffmill.schemas import DATASET_PERIOD
 
 # The catalog's category for statistics by product code.
@@ -21,8 +21,7 @@ def catalog_year() -> Column:
 
 def listed_datasets(catalog: DataFrame, category: str = PRODUCT_CATEGORY) -> DataFrame:
     """The distinct ``dataset_id`` and ``period_year`` listed under exactly this category."""
-    listed = catalog.where(F.col("category") == category)
-    return listed.select("dataset_id", catalog_year().alias("period_year")).dropna().distinct()
+    return _listings(catalog, category).distinct()
 
 
 def listed_periods(catalog: DataFrame, category: str = PRODUCT_CATEGORY) -> DataFrame:
@@ -69,7 +68,7 @@ def keep_requested(
     return (
         observations.where(F.col("time_code") == time_code(F.col("period_year")))
         .join(measure_codes(month_codes), ["period_month", "cat02_code"], "left_semi")
-        .join(listed_datasets(catalog, category), ["dataset_id", "period_year"], "left_semi")
+        .join(_listings(catalog, category), ["dataset_id", "period_year"], "left_semi")
     )
 
 
@@ -83,6 +82,11 @@ def list_problems(chapters: DataFrame, catalog: DataFrame, countries: DataFrame)
     )
 
 
+def _listings(catalog: DataFrame, category: str) -> DataFrame:
+    listed = catalog.where(F.col("category") == category)
+    return listed.select("dataset_id", catalog_year().alias("period_year")).dropna()
+
+
 def _problems(rows: DataFrame, list_name: str, key: str, **own_checks: Column) -> DataFrame:
     entry = F.col(key)
     other_nulls = F.array(*(F.col(column).isNull() for column in rows.drop(key).columns))

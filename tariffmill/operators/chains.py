@@ -16,10 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tariffmill.functions.periods import time_code
 from tariffmill.functions.text import is_true
+from tariffmill.joins import join_null_safe
 from tariffmill.operators.groups import max_group_rows
-from tariffmill.operators.joins import join_null_safe
-from tariffmill.operators.vintages import newest_pulls
+from tariffmill.operators.vintages import FIRST_PULL, newest_pulls
 from tariffmill.schemas import DATASET_PERIOD, PULL
 from tariffmill.sources import responses as bodies
 from tariffmill.sources.inputs import spread
@@ -130,7 +131,7 @@ def reconcile(responses: DataFrame) -> DataFrame:
 
 
 def coverage(listed_periods: DataFrame, chains: Chains, observations: DataFrame) -> DataFrame:
-    """Per dataset and period: what the catalog lists, what has landed, and if it must be fetched."""
+    """Per dataset and period: whether it is listed, what has landed, and if it must be fetched."""
     key = list(DATASET_PERIOD)
     landed = observations.groupBy(*key).agg(F.count("*").alias("n_observations"))
     pulled = chains.pulls.groupBy(*key).agg(
@@ -148,6 +149,26 @@ def coverage(listed_periods: DataFrame, chains: Chains, observations: DataFrame)
     )
 
 
+def next_requests(covered: DataFrame, chains: Chains, month_codes: DataFrame) -> DataFrame:
+    """The one request with which to go on for each row of :func:`coverage` that needs a fetch.
+
+    A broken pull is taken up where its chain stopped, so the pages before need not be fetched
+    again. A month that was never pulled starts its first pull at the first position.
+    """
+    wanted = covered.where("needs_fetch").select(*DATASET_PERIOD)
+    latest = chains.pulls.groupBy(*DATASET_PERIOD).agg(
+        F.max("pull_no").alias("pull_no"), F.max_by("stopped_at", "pull_no").alias("start_position")
+    )
+    month = F.col("month_key").try_cast("int").alias("period_month")
+    code = time_code(F.col("period_year")).alias("time_code")
+    return (
+        wanted.join(latest, list(DATASET_PERIOD), "left")
+        .fillna({"pull_no": FIRST_PULL, "start_position": FIRST_POSITION})
+        .join(month_codes.select(month, "measure_codes"), "period_month")
+        .select(*PULL, "start_position", code, "measure_codes")
+    )
+
+
 def _links(cursors: DataFrame) -> DataFrame:
     """The response that counts at each position, and the ``target`` a walk goes on to, if any."""
     response = F.struct("fetched_at", "response_id", "next_position", "has_data")

@@ -1,5 +1,9 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +18,7 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     node's neighbours are ever gathered in one task.
     """
     ends = (F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low"))
-    edges = stage(links.select(*ends).where(F.col("high") != F.col("low")).distinct())
+    edges = stage(_local_stars(links.select(*ends)).distinct())
     while not _only_stars(edges):
         edges = stage(_small_star(stage(_large_star(edges))))
     members = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
@@ -22,6 +26,23 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     return members.unionByName(centres)
 
 
+def _local_stars(edges: DataFrame) -> DataFrame:
+    """Turn each Arrow batch of edges into stars, which often leaves nothing to iterate on."""
+
+    def to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ends, nodes = pd.factorize(pd.concat([batch["high"], batch["low"]]), sort=True)
+            other_ends = np.roll(ends, len(batch))
+            smallest = np.arange(len(nodes))
+            while (smallest[ends] != smallest[other_ends]).any():
+                np.minimum.at(smallest, smallest[ends], smallest[other_ends])
+                smallest = smallest[smallest]
+            stars = pd.DataFrame({"high": nodes, "low": nodes[smallest]})
+            yield stars[stars["high"] != stars["low"]]
+
+    return edges.mapInPandas(to_stars, edges.schema)
+
+
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("smallest"))
 

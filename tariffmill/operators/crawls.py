@@ -44,11 +44,12 @@ def select_crawls(
         if not 1 <= month <= 12:
             raise ValueError(f"The month must be 1 to 12, got {month}")
         crawls = crawls.where(F.col("edition_month") == month)
-    if first_chapter is not None:
-        crawls = crawls.withColumn("first_chapter", F.greatest("first_chapter", F.lit(first_chapter)))
-    if last_chapter is not None:
-        crawls = crawls.withColumn("last_chapter", F.least("last_chapter", F.lit(last_chapter)))
-    return crawls
+    return crawls.withColumns(
+        {
+            "first_chapter": F.greatest("first_chapter", F.lit(first_chapter)),
+            "last_chapter": F.least("last_chapter", F.lit(last_chapter)),
+        }
+    )
 
 
 def expected_pages(crawls: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffmill.functions.codes import chapter_of, is_ascii_code
-from tariffmill.operators.joins import join_null_safe
+from tariffmill.joins import join_null_safe
 from tariffmill.schemas import LEVELS, MASTER_COLUMNS
 from tariffmill.workspace import stage
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffmill.functions.codes import heading_of, is_ascii_code
-from tariffmill.functions.text import blank_to_null, char_grams, is_true, without_indent
+from tariffmill.functions.text import blank_to_null, char_grams, without_indent
 from tariffmill.operators.components import connected_components
 from tariffmill.schemas import LEVELS
 from tariffmill.workspace import stage
@@ -19,7 +19,8 @@ MIN_LINK_SIMILARITY = 0.3
 def listed_codes(masters: DataFrame) -> DataFrame:
     """The year, code, levels and unit of the master rows that have a well-formed code."""
     details = (blank_to_null(F.col(column)).alias(column) for column in (*LEVELS, "unit2"))
-    return masters.where(is_ascii_code(F.col("hs_code"))).select("edition_year", "hs_code", *details)
+    well_formed = masters.where(is_ascii_code(F.col("hs_code")))
+    return well_formed.select("edition_year", "hs_code", *details)
 
 
 def edition_changes(masters: DataFrame) -> DataFrame:
@@ -66,11 +67,13 @@ def validity_ranges(masters: DataFrame) -> DataFrame:
         F.col("unit2").isNull().alias("lacks_unit"),
         "unit2",
     )
-    yearly = listed_codes(masters).groupBy("hs_code", "edition_year").agg(F.min(entry).alias("entry"))
     # Along a run of consecutive years, the year and its rank rise together.
     rank = F.row_number().over(Window.partitionBy("hs_code", "entry").orderBy("edition_year"))
     runs = (
-        yearly.withColumn("run", F.col("edition_year") - rank)
+        listed_codes(masters)
+        .groupBy("hs_code", "edition_year")
+        .agg(F.min(entry).alias("entry"))
+        .withColumn("run", F.col("edition_year") - rank)
         .groupBy("hs_code", "entry", "run")
         .agg(F.min("edition_year").alias("valid_from"), F.max("edition_year").alias("valid_to"))
     )
@@ -139,11 +142,10 @@ def successors(masters: DataFrame) -> DataFrame:
 def families(masters: DataFrame, min_similarity: float = MIN_LINK_SIMILARITY) -> DataFrame:
     """Every code with its ``family``: the smallest code that succession links connect it to."""
     links = successors(masters).where(F.col("similarity") >= min_similarity)
-    linked = connected_components(links, "old_code", "new_code").withColumnRenamed("node", "hs_code")
+    linked = connected_components(links, "old_code", "new_code").toDF("hs_code", "component")
+    family = F.coalesce("component", "hs_code").alias("family")
     codes = listed_codes(masters).select("hs_code").distinct()
-    return codes.join(linked, "hs_code", "left").select(
-        "hs_code", F.coalesce("component", "hs_code").alias("family")
-    )
+    return codes.join(linked, "hs_code", "left").select("hs_code", family)
 
 
 def with_family_sizes(code_families: DataFrame) -> DataFrame:

@@ -22,8 +22,8 @@ from tariffmill.functions.measures import (
 )
 from tariffmill.functions.periods import first_day, month_index
 from tariffmill.functions.text import blank_to_null
+from tariffmill.joins import join_null_safe
 from tariffmill.operators.catalog import PRODUCT_CATEGORY, keep_requested
-from tariffmill.operators.joins import join_null_safe
 from tariffmill.schemas import CHAPTER_LABELS, DATASET_PERIOD, FACT_COLUMNS, LEVELS, PERIOD
 from tariffmill.sources.inputs import Inputs
 
@@ -138,6 +138,18 @@ def product_pairs(observations: DataFrame, lookups: Lookups, keep: Sequence[str]
     return pair_measures(product_observations(observations, lookups), keep)
 
 
+def paired_cells(observations: DataFrame, lookups: Lookups) -> DataFrame:
+    """The period of each cell that gives facts. This shuffles only a hash of each row's cell."""
+    is_amount = F.col("measure") == AMOUNT
+    return (
+        pairable(product_observations(observations, lookups))
+        .groupBy(*PERIOD, F.xxhash64("dataset_id", *PAIRING_KEY, *map(F.isnull, PAIRING_KEY)))
+        .agg((F.bool_or(is_amount) & F.bool_or(~is_amount)).alias("has_both"))
+        .where("has_both")
+        .select(*PERIOD)
+    )
+
+
 def build_facts(observations: DataFrame, lookups: Lookups, keep: Sequence[str] = ()) -> DataFrame:
     """The facts of all periods in one plan. Only the pairing shuffles, before labels are added."""
     return describe(product_pairs(observations, lookups, keep), lookups)

@@ -38,7 +38,7 @@ class Groups:
     def look_ahead(
         self, rows: DataFrame, reach: int, compute: Callable[[DataFrame, WindowSpec], DataFrame]
     ) -> DataFrame:
-        """Apply ``compute(rows, window)``, whose result for a row depends on ``reach`` later ones."""
+        """Apply ``compute(rows, window)``, which looks at most ``reach`` rows ahead."""
         return compute(rows, self._window())
 
     def forward_fill(self, rows: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
@@ -55,15 +55,17 @@ class Groups:
         Subgroups whose columns are the first few of the previous one's share its sort.
         """
         for within, named in aggregates.items():
-            subgroup = Window.partitionBy(*self.keys)
-            if within:
-                subgroup = subgroup.orderBy(*within).rangeBetween(Window.currentRow, Window.currentRow)
+            subgroup = self._peers(within) if within else Window.partitionBy(*self.keys)
             rows = rows.withColumns({name: value.over(subgroup) for name, value in named.items()})
         return rows
 
     def _window(self, within: Sequence[str] = ()) -> WindowSpec:
         return Window.partitionBy(*self.columns, *within).orderBy(*self.order)
 
+    def _peers(self, within: Sequence[str]) -> WindowSpec:
+        by_subgroup = Window.partitionBy(*self.keys).orderBy(*within)
+        return by_subgroup.rangeBetween(Window.currentRow, Window.currentRow)
+
     def _running(self, within: Sequence[str] = ()) -> WindowSpec:
         return self._window(within).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

@@ -131,8 +131,9 @@ def range_headers(repaired: DataFrame, outlines: Groups) -> DataFrame:
         .groupBy(*outlines.keys)
         .agg(F.map_from_entries(F.collect_list(F.struct("prefix", "header"))).alias("headers"))
     )
-    dense = headers.withColumn("prefix", F.explode(F.sequence(F.lit(RANGE_FIRST), F.lit(RANGE_LAST))))
-    return dense.select(*outlines.keys, "prefix", F.try_element_at("headers", "prefix").alias("header"))
+    prefixes = F.explode(F.sequence(F.lit(RANGE_FIRST), F.lit(RANGE_LAST)))
+    header = F.try_element_at("headers", "prefix").alias("header")
+    return headers.withColumn("prefix", prefixes).select(*outlines.keys, "prefix", header)
 
 
 def range_labels(repaired: DataFrame, outlines: Groups) -> DataFrame:
@@ -145,7 +146,8 @@ def range_labels(repaired: DataFrame, outlines: Groups) -> DataFrame:
 def is_in_range() -> Column:
     """Whether a repaired row's code lies in the deep chapter's special range."""
     prefix = code_prefix("code", key_length(4))
-    return is_deep() & prefix.between(str(RANGE_FIRST), str(RANGE_LAST)) & matches(prefix, "[0-9]{8}")
+    is_number = matches(prefix, "[0-9]{8}")
+    return is_deep() & is_number & prefix.between(str(RANGE_FIRST), str(RANGE_LAST))
 
 
 def _range_key() -> Column:

@@ -30,7 +30,7 @@ def search(masters: DataFrame, term: str) -> DataFrame:
 
 
 def near_duplicates(masters: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of different labels that share ``threshold`` or more of their three-character pieces."""
+    """Pairs of labels that share ``threshold`` or more of their three-character pieces."""
     labels = level_labels(masters).select(without_indent(F.col("label")).alias("label")).distinct()
     folded = without_white_space(F.lower(nfkc(F.col("label"))))
     return similar_texts(labels.select(folded.alias("label")), "label", 3, threshold)

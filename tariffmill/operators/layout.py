@@ -1,6 +1,6 @@
 """Pages that stray from the usual layout: finding them, and reading them anyway."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tariffmill.functions.text import (
@@ -16,7 +16,7 @@ from tariffmill.operators.outline import drop_captions, is_body_row, is_past_pre
 from tariffmill.schemas import OUTLINE_CELLS
 from tariffmill.sources.pages import table_rows
 
-UNDECODABLE = "�"
+UNDECODABLE = "\N{REPLACEMENT CHARACTER}"
 
 MAJOR_FORMAT = r"(?:[0-9]{2}|[0-9]{4})\.[0-9]{2}"
 MINOR_FORMAT = "[0-9]{3}"
@@ -28,13 +28,10 @@ OTHER_DASHES = "-‐–—―−"
 
 def check_layout(pages: DataFrame) -> DataFrame:
     """Per page, count the body rows that are short, garbled or have oddly formed codes."""
-    has_usual_codes = matches(F.get("cells", 0), f"|{MAJOR_FORMAT}") & matches(
-        F.get("cells", 1), f"|{MINOR_FORMAT}"
-    )
     faults = {
         "n_short": F.size("cells") < len(OUTLINE_CELLS),
-        "n_garbled": F.array_join("cells", "").contains(UNDECODABLE),
-        "n_odd_codes": ~has_usual_codes,
+        "n_garbled": _is_garbled(),
+        "n_odd_codes": ~_are_usual_codes(F.get("cells", 0), F.get("cells", 1)),
     }
     counts = (
         table_rows(pages.select("page_id", "content"), keep_empty=True)
@@ -56,100 +53,97 @@ def recover_outlines(pages: DataFrame) -> DataFrame:
     layout. Footnote tables inside cells are set aside, undecodable bytes removed, and full-width
     digits and foreign dashes restored. Digits or cells that are lost are not guessed.
 
+    The result is that of :func:`~tariffmill.operators.outline.read_outlines` with two more columns.
     ``faults`` lists what was wrong with a row. ``drifted`` is true throughout a page that has a
     fault, or rows before its end that the usual reading would take by mistake.
     """
-    page = Window.partitionBy("page_id")
-    pages = pages.select("page_id", chapter_from_url(F.col("url")).alias("chapter"), "content")
+    pages = pages.withColumn("chapter", chapter_from_url(F.col("url")))
+    readable = F.when(_is_garbled(), F.transform("cells", _readable)).otherwise(F.col("cells"))
     rows = table_rows(pages, include_nested=False)
-    is_garbled = F.array_join("cells", "").contains(UNDECODABLE)
-    rows = rows.withColumns(
-        {
-            "garbled": is_garbled,
-            "cells": F.when(is_garbled, F.transform("cells", _readable)).otherwise(F.col("cells")),
-        }
-    )
+    rows = _elect_columns(rows.withColumns({"garbled": _is_garbled(), "cells": readable}))
+
+    printed = {role: F.get("cells", F.col(f"{role}_at")) for role in OUTLINE_CELLS}
+    codes = {code: F.coalesce(_ascii_code(printed[code]), F.lit("")) for code in ("major", "minor")}
+    rows = rows.withColumns(printed | codes | {"name": _restore_indent(printed["name"])})
 
-    votes = _column_votes(F.col("cells"))
-    rows = rows.withColumns(
-        {f"{role}_at": F.mode(vote, deterministic=True).over(page) for role, vote in votes.items()}
-    )
-    places = {
-        "major": F.col("major_at"),
-        "minor": F.col("minor_at"),
-        "name": F.col("name_at"),
-        "unit2": F.coalesce("unit2_at", F.col("name_at") + 2),
-    }
-    before_unit2 = places["unit2"] - 1
-    is_taken = is_true(before_unit2.isin(places["major"], places["minor"], places["name"]))
-    places["unit1"] = F.when(~is_taken, before_unit2)
-    rows = rows.withColumns({f"printed_{role}": F.get("cells", at) for role, at in places.items()})
-
-    printed = {role: F.col(f"printed_{role}") for role in OUTLINE_CELLS}
-    rows = rows.withColumns(
-        printed
-        | {
-            "major": F.coalesce(_ascii_code(printed["major"]), F.lit("")),
-            "minor": F.coalesce(_ascii_code(printed["minor"]), F.lit("")),
-            "name": _restore_indent(printed["name"]),
-        }
-    )
     major, minor, name = F.col("major"), F.col("minor"), F.col("name")
-    fits = F.col("major_at").isNotNull() & name.isNotNull() & matches(F.concat(major, minor), "[0-9.]*")
-    has_moved = [places[role] != index for index, role in enumerate(OUTLINE_CELLS)]
-    faults = names_where(
+    places = F.array(*(f"{role}_at" for role in OUTLINE_CELLS))
+    faults = {
+        "moved_columns": places != F.lit(list(range(len(OUTLINE_CELLS)))),
+        "short_preamble": ~is_past_preamble(),
+        "missing_cells": F.col("unit2").isNull(),
+        "undecodable_bytes": F.col("garbled"),
+        "full_width_digits": (major != printed["major"]) | (minor != printed["minor"]),
+        "malformed_code": ~_are_usual_codes(major, minor),
+        "foreign_dashes": name != printed["name"],
+    }
+    has_codes = printed["major"].isNotNull() & matches(F.concat(major, minor), "[0-9.]*")
+    rows = rows.withColumns({"fits": has_codes & name.isNotNull(), "faults": names_where(faults)})
+    body = drop_captions(rows.withColumn("drifted", _has_drifted()).where("fits"))
+    own_columns = pages.drop("content").columns
+    return body.select(*own_columns, "row_no", *OUTLINE_CELLS, "faults", "drifted")
+
+
+def _elect_columns(rows: DataFrame) -> DataFrame:
+    """Add ``<role>_at``: the index at which most of the page's rows have each kind of cell."""
+    kinds = F.col("kinds")
+    major, minor, name = (F.nullifzero(F.array_position(kinds, k)) - 1 for k in OUTLINE_CELLS[:3])
+    votes = {
+        "major": major,
+        "minor": minor,
+        "name": F.when(major.isNotNull(), name),
+        "unit2": F.size(kinds) - F.nullifzero(F.array_position(F.reverse(kinds), "unit")),
+    }
+    elected = rows.withColumn("kinds", F.transform("cells", _kind)).withColumns(
         {
-            "moved_columns": F.array_contains(F.array(*has_moved), True),
-            "short_preamble": ~is_past_preamble(),
-            "missing_cells": F.col("unit2").isNull(),
-            "undecodable_bytes": F.col("garbled"),
-            "full_width_digits": (major != printed["major"]) | (minor != printed["minor"]),
-            "malformed_code": ~matches(major, f"|{MAJOR_FORMAT}") | ~matches(minor, f"|{MINOR_FORMAT}"),
-            "foreign_dashes": name != printed["name"],
+            f"{role}_at": F.mode(vote.cast("int"), deterministic=True).over(_whole_page())
+            for role, vote in votes.items()
         }
     )
-    rows = rows.withColumns({"fits": fits, "faults": faults})
+    unit2 = F.coalesce("unit2_at", F.col("name_at") + 2)
+    is_taken = is_true((unit2 - 1).isin(F.col("major_at"), F.col("minor_at"), F.col("name_at")))
+    return elected.withColumns({"unit1_at": F.when(~is_taken, unit2 - 1), "unit2_at": unit2})
 
-    def row_no_if(condition: Column) -> Column:
-        return F.when(condition, F.col("row_no"))
 
-    is_stray = ~F.col("fits") & is_past_preamble() & (F.size("cells") > 0)
-    has_stray = F.min(row_no_if(is_stray)).over(page) < F.max(row_no_if(F.col("fits"))).over(page)
-    has_fault = F.bool_or(F.col("fits") & (F.size("faults") > 0)).over(page)
-    body = rows.withColumn("drifted", has_fault | is_true(has_stray)).where("fits")
-    return drop_captions(body).select(
-        "page_id", "row_no", "chapter", *OUTLINE_CELLS, "faults", "drifted"
-    )
+def _kind(cell: Column) -> Column:
+    def in_any_width(pattern: str) -> str:
+        return pattern.replace("[0-9]", "[0-9０-９]").replace(r"\.", "[.．]")
 
+    return (
+        F.when(cell == "", "blank")
+        .when(matches(cell, in_any_width(MAJOR_FORMAT)), "major")
+        .when(matches(cell, in_any_width(MINOR_FORMAT)), "minor")
+        .when(matches(cell, UNIT_FORMAT), "unit")
+        .when(cell.rlike(r"\p{L}"), "name")
+    )
 
-def _column_votes(cells: Column) -> dict[str, Column]:
-    """The index at which one row seems to hold each kind of cell; null if it has none."""
 
-    def places(test) -> Column:
-        return F.transform(cells, lambda cell, index: F.when(test(cell), index))
+def _has_drifted() -> Column:
+    fits, row_no, page = F.col("fits"), F.col("row_no"), _whole_page()
+    is_stray = ~fits & is_past_preamble() & (F.size("cells") > 0)
+    has_stray = F.min(F.when(is_stray, row_no)).over(page) < F.max(F.when(fits, row_no)).over(page)
+    return is_true(has_stray) | F.bool_or(fits & (F.size("faults") > 0)).over(page)
 
-    def code_places(pattern: str) -> Column:
-        return places(lambda cell: matches(cell, _any_width(pattern)))
 
-    major, minor = F.array_min(code_places(MAJOR_FORMAT)), F.array_min(code_places(MINOR_FORMAT))
-    is_wording = _any_width(rf"(?s)(?!(?:[0-9]|\.)*\z|{UNIT_FORMAT}\z).*\p{{L}}.*")
-    name = F.array_min(places(lambda cell: matches(cell, is_wording)))
-    unit2 = F.array_max(places(lambda cell: matches(cell, UNIT_FORMAT)))
-    is_coded = major.isNotNull()
-    return {"major": major, "minor": minor, "name": F.when(is_coded, name), "unit2": unit2}
+def _whole_page() -> WindowSpec:
+    return Window.partitionBy("page_id")
 
 
-def _any_width(pattern: str) -> str:
-    return pattern.replace("[0-9]", "[0-9０-９]").replace(r"\.", "[.．]")
+def _are_usual_codes(major: Column, minor: Column) -> Column:
+    return matches(major, f"|{MAJOR_FORMAT}") & matches(minor, f"|{MINOR_FORMAT}")
 
 
-def _ascii_code(cell: Column) -> Column:
-    return F.replace(ascii_digits(cell), F.lit("．"), F.lit("."))
+def _is_garbled() -> Column:
+    return F.array_join("cells", "").contains(UNDECODABLE)
 
 
 def _readable(cell: Column) -> Column:
     return F.regexp_replace(cell, f"{WHITE_SPACE}*{UNDECODABLE}{WHITE_SPACE}*", "")
 
 
+def _ascii_code(cell: Column) -> Column:
+    return F.replace(ascii_digits(cell), F.lit("．"), F.lit("."))
+
+
 def _restore_indent(name: Column) -> Column:
     return F.regexp_replace(name, rf"\G[{OTHER_DASHES}{INDENT}]", INDENT)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tariffmill.functions.codes import chapter_of, is_ascii_code
 from tariffmill.functions.text import blank_to_null
 from tariffmill.operators.hierarchy import products
+from tariffmill.operators.layout import recover_outlines
 from tariffmill.operators.outline import PAGES, attach_chapter_labels, read_outlines, repair
 from tariffmill.schemas import MASTER_COLUMNS
 from tariffmill.workspace import stage
@@ -16,24 +17,28 @@ FIRST_TRIES = 3
 _YEAR_CHAPTER = ["edition_year", "chapter"]
 
 
-def page_masters(pages: DataFrame, chapters: DataFrame) -> DataFrame:
+def page_masters(pages: DataFrame, chapters: DataFrame, recover: bool = False) -> DataFrame:
     """Replace each page's ``content`` by one master row per product on it.
 
     The pages' other columns are kept, followed by ``chapter``, ``row_no`` and the master columns.
-    Malformed and repeated codes stay, for the audit to report.
+    Malformed and repeated codes stay, for the audit to report. With ``recover`` the pages are read
+    by their own layout, and mended where they can be, instead of by the usual one.
     """
-    rows = products(repair(read_outlines(pages), PAGES), PAGES)
+    outlines = recover_outlines(pages) if recover else read_outlines(pages)
+    rows = products(repair(outlines, PAGES), PAGES)
     return attach_chapter_labels(rows, chapters).select(
         *pages.drop("content").columns, "chapter", "row_no", *MASTER_COLUMNS
     )
 
 
-def crawl_masters(picks: DataFrame, pages: DataFrame, chapters: DataFrame) -> DataFrame:
+def crawl_masters(
+    picks: DataFrame, pages: DataFrame, chapters: DataFrame, recover: bool = False
+) -> DataFrame:
     """The master rows of the picked pages, with their ``crawl_id`` and ``edition_year``."""
     picks = picks.select("page_id", "crawl_id", "edition_year")
     picked = pages.select("page_id", "url", "content").join(picks, "page_id", "left_semi")
     return (
-        page_masters(picked, chapters)
+        page_masters(picked, chapters, recover)
         .join(picks, "page_id", "left")
         .select("crawl_id", "edition_year", "chapter", "row_no", *MASTER_COLUMNS)
     )
@@ -52,14 +57,12 @@ def yearly_masters(
             crawls.select("crawl_id", "started_at"), "crawl_id"
         )
     )
-    newest_first = Window.partitionBy(*_YEAR_CHAPTER).orderBy(F.desc("started_at"), F.desc("crawl_id"))
-    newest = candidates.withColumn("age", F.row_number().over(newest_first)).where(
-        F.col("age") <= FIRST_TRIES
-    )
+    chapter = Window.partitionBy(*_YEAR_CHAPTER)
+    age = F.row_number().over(chapter.orderBy(F.desc("started_at"), F.desc("crawl_id")))
+    newest = candidates.withColumn("age", age).where(F.col("age") <= FIRST_TRIES)
     built = stage(crawl_masters(newest, pages, chapters))
-    older = candidates.join(built.select(*_YEAR_CHAPTER).distinct(), _YEAR_CHAPTER, "left_anti").join(
-        newest, "page_id", "left_anti"
-    )
+    unbuilt = candidates.join(built.select(*_YEAR_CHAPTER).distinct(), _YEAR_CHAPTER, "left_anti")
+    older = unbuilt.join(newest, "page_id", "left_anti")
     if not older.isEmpty():
         built = built.unionByName(stage(crawl_masters(older, pages, chapters)))
 

@@ -49,7 +49,7 @@ def within_edit_distance(
 
 
 def similar_texts(texts: DataFrame, column: str, gram_size: int, threshold: float) -> DataFrame:
-    """All pairs of distinct texts whose sets of substrings have a Jaccard index of ``threshold`` up.
+    """All pairs of texts whose sets of substrings have a Jaccard index of ``threshold`` or more.
 
     Returns ``<column>_a``, ``<column>_b``, in code point order, and their ``similarity``.
 
@@ -85,11 +85,16 @@ def similar_texts(texts: DataFrame, column: str, gram_size: int, threshold: floa
     def side(rows: DataFrame, suffix: str, *shared: str) -> DataFrame:
         return rows.withColumnsRenamed({c: f"{c}_{suffix}" for c in rows.drop(*shared).columns})
 
-    overlap_needed = at_least(threshold / (1 + threshold) * (F.col("size_a") + F.col("size_b")))
+    def overlap_needed(one_size: str, other_size: str) -> Column:
+        return at_least(threshold / (1 + threshold) * (F.col(one_size) + F.col(other_size)))
+
+    # The smaller text of a pair needs a larger overlap for its size, so it offers fewer substrings.
+    as_smaller = prefixes.where(F.col("rest") >= overlap_needed("size", "size"))
     candidates = (
-        side(prefixes, "a", "gram")
+        side(as_smaller, "a", "gram")
         .join(side(prefixes, "b", "gram"), "gram")
-        .where((F.col("id_a") < F.col("id_b")) & (F.least("rest_a", "rest_b") >= overlap_needed))
+        .where(F.array("size_a", "id_a") < F.array("size_b", "id_b"))
+        .where(F.least("rest_a", "rest_b") >= overlap_needed("size_a", "size_b"))
         .select("id_a", "id_b")
         .distinct()
     )

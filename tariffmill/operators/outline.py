@@ -90,8 +90,8 @@ def stored_outlines(outline_rows: DataFrame) -> tuple[DataFrame, Groups]:
 def chapter_labels(chapters: DataFrame) -> DataFrame:
     """The labels of each two-digit ``chapter``, from its first line in the hand-kept list."""
     number = chapter_from_label(F.col("chapter_no")).alias("chapter")
-    first = chapters.groupBy(number).agg(F.min_by(F.struct(*CHAPTER_LABELS), "ordinal").alias("line"))
-    return first.select("chapter", "line.*")
+    first_line = F.min_by(F.struct(*CHAPTER_LABELS), "ordinal").alias("line")
+    return chapters.groupBy(number).agg(first_line).select("chapter", "line.*")
 
 
 def attach_chapter_labels(rows: DataFrame, chapters: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ from tariffmill.functions.measures import (
 )
 from tariffmill.functions.periods import time_code
 from tariffmill.functions.text import is_true, names_where, nfkc, without_white_space
+from tariffmill.joins import join_null_safe
 from tariffmill.operators.facts import PAIRING_KEY, pairable
 from tariffmill.operators.hierarchy import HEADING_LENGTH
-from tariffmill.operators.joins import join_null_safe
 from tariffmill.operators.matching import within_edit_distance
 from tariffmill.schemas import DATASET_PERIOD
 from tariffmill.workspace import stage
@@ -77,6 +77,26 @@ def unknown_codes(amounts: DataFrame, masters: DataFrame) -> DataFrame:
     )
 
 
+def unit_mismatches(observations: DataFrame, masters: DataFrame) -> DataFrame:
+    """The units in which second quantities were reported, where the year's master gives another.
+
+    There is one row per year, code, ``reported_unit`` and ``master_unit``. A unit that is missing
+    on either side contradicts nothing.
+    """
+    product = ["period_year", "hs_code"]
+    reported = (
+        observations.where(reports_own_month(SECOND_QUANTITY) & (F.col("unit") != ""))
+        .groupBy(*product, F.col("unit").alias("reported_unit"))
+        .agg(F.count("*").alias("n_rows"))
+    )
+    listed = masters.where(F.col("unit2") != "").select("edition_year", "hs_code", "unit2")
+    return (
+        reported.join(listed.distinct().toDF(*product, "master_unit"), product)
+        .where(F.col("reported_unit") != F.col("master_unit"))
+        .select(*product, "reported_unit", "master_unit", "n_rows")
+    )
+
+
 def unmapped_countries(
     observations: DataFrame, countries: DataFrame, max_distance: int = MAX_TYPOS
 ) -> DataFrame:

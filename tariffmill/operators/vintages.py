@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffmill.functions.measures import whole_number
+from tariffmill.joins import join_null_safe
 from tariffmill.schemas import DATASET_PERIOD, PULL
 from tariffmill.workspace import stage
 
@@ -86,5 +87,5 @@ def figures_at(history: DataFrame, pulls: DataFrame) -> DataFrame:
     """The figures as each of ``pulls`` published them: the inverse of :func:`versions`."""
     pull_no, to_pull = F.col("pull_no"), F.col("to_pull")
     is_valid = (F.col("from_pull") <= pull_no) & (to_pull.isNull() | (pull_no < to_pull))
-    valid = history.join(pulls, list(DATASET_PERIOD)).where(is_valid)
+    valid = join_null_safe(history, pulls, DATASET_PERIOD).where(is_valid)
     return valid.select(*FIGURE, "pull_no", "value")

@@ -65,7 +65,9 @@ judged AS (
         SELECT edition_year, hs_code, list(cells) AS variants FROM stored GROUP BY ALL
     ) USING (edition_year, hs_code)
 ),
-touched AS (SELECT DISTINCT draft_id, edition_year, hs_code[:2] AS chapter FROM drafts WHERE is_valid),
+touched AS (
+    SELECT DISTINCT draft_id, edition_year, hs_code[:2] AS chapter FROM drafts WHERE is_valid
+),
 lacking AS (
     SELECT draft_id, hs_code FROM touched t
     JOIN stored s ON s.edition_year = t.edition_year AND s.hs_code[:2] = t.chapter

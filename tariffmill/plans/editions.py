@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tariffmill.analytics.amounts import export_amounts
-from tariffmill.analytics.concordance import successor_weights
+from tariffmill.analytics.concordance import restated_growth, successor_weights, yearly_trade
 from tariffmill.analytics.totals import by_family
 from tariffmill.operators import editions
 from tariffmill.operators.editions import MIN_LINK_SIMILARITY
@@ -52,5 +52,15 @@ def concordance_weights(
 ) -> DataFrame:
     """Estimate how each retired code's trade divides among its successors, to restate old years."""
     inputs = Inputs(spark, data_dir)
-    successors = editions.successors(inputs.masters())
-    return successor_weights(successors, export_amounts(inputs.observations()), min_similarity)
+    yearly = yearly_trade(export_amounts(inputs.observations()))
+    return successor_weights(editions.successors(inputs.masters()), yearly, min_similarity)
+
+
+def restated_exports(
+    spark: SparkSession, data_dir: str, *, min_similarity: float = MIN_LINK_SIMILARITY
+) -> DataFrame:
+    """Give each code's yearly growth, counting what its predecessors traded the year before."""
+    inputs = Inputs(spark, data_dir)
+    yearly = yearly_trade(export_amounts(inputs.observations()))
+    weights = successor_weights(editions.successors(inputs.masters()), yearly, min_similarity)
+    return restated_growth(weights, yearly)

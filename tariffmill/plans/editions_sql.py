@@ -55,7 +55,8 @@ WITH labelled AS (
 ),
 codes AS (
     SELECT edition_year, hs_code,
-           list_distinct(flatten(list([wording[i:i + 1] FOR i IN range(1, length(wording))]))) AS grams
+           list_distinct(flatten(list([wording[i:i + 1] FOR i IN range(1, length(wording))])))
+               AS grams
     FROM labelled GROUP BY ALL
 ),
 earlier AS (SELECT * REPLACE (edition_year + 1 AS edition_year) FROM codes),
@@ -63,7 +64,8 @@ retired AS (SELECT * FROM earlier ANTI JOIN codes USING (edition_year, hs_code))
 added AS (SELECT * FROM codes ANTI JOIN earlier USING (edition_year, hs_code)),
 scored AS (
     SELECT r.edition_year, r.hs_code AS old_code, a.hs_code AS new_code,
-           len(list_intersect(r.grams, a.grams)) / len(list_distinct(r.grams || a.grams)) AS similarity
+           len(list_intersect(r.grams, a.grams)) / len(list_distinct(r.grams || a.grams))
+               AS similarity
     FROM retired r JOIN added a ON a.edition_year = r.edition_year AND a.hs_code[:4] = r.hs_code[:4]
     WHERE list_has_any(r.grams, a.grams)
 )
@@ -92,8 +94,12 @@ SELECT coalesce(f.family, hs_code) AS family, country, period_year,
 FROM ({AMOUNTS}) LEFT JOIN ({CODE_FAMILIES}) f USING (hs_code) GROUP BY ALL
 """
 
+_YEARLY = f"""
+SELECT period_year, hs_code, sum(amount)::BIGINT AS amount FROM ({AMOUNTS}) GROUP BY ALL
+"""
+
 CONCORDANCE_WEIGHTS = f"""
-WITH yearly AS (SELECT period_year, hs_code, sum(amount)::BIGINT AS amount FROM ({AMOUNTS}) GROUP BY ALL),
+WITH yearly AS ({_YEARLY}),
 links AS (
     SELECT s.*, coalesce(o.amount, 0) AS old_amount, coalesce(n.amount, 0) AS new_amount
     FROM ({CODE_SUCCESSORS}) s
@@ -114,3 +120,20 @@ SELECT edition_year, old_code, new_code, similarity,
        old_amount, weight * old_amount AS carried_amount
 FROM parts WINDOW split AS (PARTITION BY edition_year, old_code)
 """
+
+RESTATED_EXPORTS = f"""
+WITH sums AS ({_YEARLY}),
+moved AS MATERIALIZED ({CONCORDANCE_WEIGHTS}),
+parts AS (
+    SELECT *, 0::DOUBLE AS earlier FROM sums
+    UNION ALL SELECT edition_year, new_code, 0, carried_amount FROM moved
+    SEMI JOIN sums ON period_year + 1 = edition_year AND hs_code = old_code
+    UNION ALL SELECT period_year + 1, hs_code, 0, amount FROM sums
+    ANTI JOIN moved ON period_year + 1 = edition_year AND hs_code = old_code
+)
+SELECT period_year, hs_code, sum(amount)::BIGINT AS amount, sum(earlier) AS previous,
+       sum(amount) / nullif(sum(earlier), 0) AS growth_factor
+FROM parts
+WHERE period_year IN (SELECT period_year FROM sums INTERSECT SELECT period_year + 1 FROM sums)
+GROUP BY ALL
+"""

@@ -1,9 +1,7 @@
 """Jobs that load and maintain the fact table, from statistics that were landed as rows."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tariffmill.functions.measures import whole_number
 from tariffmill.operators import facts
 from tariffmill.operators.facts import Lookups, product_pairs
 from tariffmill.schemas import (
@@ -22,6 +20,9 @@ from tariffmill.stores.facts import FactStore, save_facts
 from tariffmill.stores.loads import MonthlyLoad
 from tariffmill.workspace import output_folder, stage
 
+# Fewer months lose less work in a stop. More mean fewer scans of input not divided by month.
+MONTHS_PER_COMMIT = 48
+
 
 def save_landed_facts(inputs: Inputs, table: Table) -> list[Partition]:
     """Replace every month that has observations by its facts, and return those months."""
@@ -40,35 +41,40 @@ def trade_facts(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     return table.read(save_landed_facts(Inputs(spark, data_dir), table))
 
 
-def backfill_resume(
+def resumable_load(
     spark: SparkSession,
     data_dir: str,
     *,
-    months_per_commit: int = 48,
+    months_per_commit: int = MONTHS_PER_COMMIT,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Load ``facts/`` in two runs, the first stopping half-way, and summarise each month.
+    """Load the months that ``facts/`` does not have yet, and summarise all that it has.
 
-    The second run finds what is left from the record in ``finished_months/``. So does any later
-    call with the same ``output_dir``, wherever a load was cut off. ``run_no`` is the run that
-    published the month.
+    Call it again with the same ``output_dir`` after a stop, or when new months have landed; the
+    record in ``finished_months/`` tells what is left. ``run_no`` is the run that published a month.
     """
     inputs = Inputs(spark, data_dir)
-    observations, lookups = inputs.observations(), Lookups.read(inputs)
-    load = MonthlyLoad(observations, lookups, output_folder(spark, output_dir))
-    if periods := partitions_of(product_pairs(observations, lookups), PERIOD):
-        load.run(months_per_commit, until=periods[(len(periods) - 1) // 2])
+    folder = output_folder(spark, output_dir)
+    load = MonthlyLoad(inputs.observations(), Lookups.read(inputs), folder)
     load.run(months_per_commit)
-    return (
-        load.read()
-        .groupBy(*PERIOD)
-        .agg(
-            F.count("*").alias("n_facts"),
-            F.count_distinct("dataset_id").alias("n_datasets"),
-            F.zeroifnull(F.sum(whole_number(F.col("amount")))).alias("amount_total"),
-            F.max("run_no").alias("run_no"),
-        )
-    )
+    return load.summary()
+
+
+def backfill_resume(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    months_per_commit: int = MONTHS_PER_COMMIT,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Rehearse a restart: stop a load half-way, and let :func:`resumable_load` finish it."""
+    inputs = Inputs(spark, data_dir)
+    folder = output_folder(spark, output_dir)
+    observations, lookups = inputs.observations(), Lookups.read(inputs)
+    if periods := partitions_of(facts.paired_cells(observations, lookups), PERIOD):
+        half_way = periods[(len(periods) - 1) // 2]
+        MonthlyLoad(observations, lookups, folder).run(months_per_commit, until=half_way)
+    return resumable_load(spark, data_dir, months_per_commit=months_per_commit, output_dir=folder)
 
 
 def trade_month_replace(

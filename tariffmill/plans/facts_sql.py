@@ -6,13 +6,17 @@ from tariffmill.plans.shared_sql import blanks_as_null, facts, number
 
 TRADE_FACTS = facts()
 
-BACKFILL_RESUME = f"""
+RESUMABLE_LOAD = f"""
 SELECT period_year, period_month, count(*) AS n_facts, count(DISTINCT dataset_id) AS n_datasets,
-       coalesce(sum({number("amount")}), 0)::BIGINT AS amount_total,
-       ntile(2) OVER (ORDER BY period_year, period_month)::INTEGER AS run_no
+       coalesce(sum({number("amount")}), 0)::BIGINT AS amount_total, 1 AS run_no
 FROM ({TRADE_FACTS}) GROUP BY period_year, period_month
 """
 
+BACKFILL_RESUME = f"""
+SELECT * REPLACE (ntile(2) OVER (ORDER BY period_year, period_month)::INTEGER AS run_no)
+FROM ({RESUMABLE_LOAD})
+"""
+
 TRADE_MONTH_REPLACE = facts(f"({NEWEST_ROWS})", also="a.pull_no")
 
 TRADE_RELABEL = facts(masters=f"({MASTER_UPSERT})", also="m.draft_id")

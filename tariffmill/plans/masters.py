@@ -36,6 +36,7 @@ def hs_master(
     month: int | None = None,
     first_chapter: int | None = None,
     last_chapter: int | None = None,
+    recover: bool = False,
     site: str = DEFAULT_SITE,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -43,7 +44,8 @@ def hs_master(
 
     All crawls are built unless an edition or a chapter range is given. Each master is saved under
     ``crawl_masters/`` in the schedule's order. Invalid crawls and missing pages do not stop the
-    job; they go to the ``rejected_crawls`` and ``missing_pages`` reports.
+    job; they go to the ``rejected_crawls`` and ``missing_pages`` reports. ``recover`` mends pages
+    that stray from the usual layout, as :func:`~tariffmill.plans.pages.drifted_page_recovery` does.
     """
     inputs = Inputs(spark, data_dir)
     crawls = select_crawls(inputs.crawls(), year, month, first_chapter, last_chapter)
@@ -54,7 +56,8 @@ def hs_master(
         reporting(rejected_crawls(crawls), folder, "rejected_crawls"),
         reporting(missing, folder, "missing_pages"),
     ):
-        masters = stage(master.crawl_masters(picks, inputs.pages_to_parse(), inputs.chapters()))
+        built = master.crawl_masters(picks, inputs.pages_to_parse(), inputs.chapters(), recover)
+        masters = stage(built)
     crawl_master_files(spark, f"{folder}/crawl_masters").replace(masters, order=SCHEDULE_ORDER)
     return masters
 

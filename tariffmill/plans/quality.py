@@ -49,6 +49,12 @@ def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.unknown_codes(export_amounts(inputs.observations()), inputs.masters())
 
 
+def unit_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find products whose facts carry a wrong unit, since facts take theirs from the master."""
+    inputs = Inputs(spark, data_dir)
+    return validation.unit_mismatches(inputs.observations(), inputs.masters())
+
+
 def unmapped_countries(
     spark: SparkSession, data_dir: str, *, max_distance: int = validation.MAX_TYPOS
 ) -> DataFrame:

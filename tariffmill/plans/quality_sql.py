@@ -77,6 +77,15 @@ FROM traded LEFT JOIN hs_masters USING (hs_code)
 GROUP BY ALL HAVING count(*) FILTER (edition_year = period_year) = 0
 """
 
+UNIT_MISMATCHES = """
+SELECT period_year, hs_code, unit AS reported_unit, unit2 AS master_unit, count(*) AS n_rows
+FROM observations
+JOIN (SELECT DISTINCT edition_year AS period_year, hs_code, unit2 FROM hs_masters)
+    USING (period_year, hs_code)
+WHERE measure_label = period_month || '月_数量2' AND nullif(unit, '') <> nullif(unit2, '')
+GROUP BY ALL
+"""
+
 SUBTOTAL_RECONCILIATION = f"""
 WITH amounts AS (
     SELECT DISTINCT obs_id, hs_code, {number("value")} AS amount,

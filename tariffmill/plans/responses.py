@@ -70,6 +70,17 @@ def period_coverage(
     return chains.coverage(listed, followed, inputs.observations())
 
 
+def refetch_plan(
+    spark: SparkSession, data_dir: str, *, category: str = PRODUCT_CATEGORY
+) -> DataFrame:
+    """List the requests that a fetcher should send next to fill the months that are missing."""
+    inputs = Inputs(spark, data_dir)
+    listed = catalog.listed_periods(inputs.catalog(), category)
+    followed = chains.follow_responses(inputs.responses())
+    covered = chains.coverage(listed, followed, inputs.observations())
+    return chains.next_requests(covered, followed, inputs.month_codes())
+
+
 def response_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the column layouts that the service has used, to notice when it changes them."""
     return responses.header_layouts(Inputs(spark, data_dir).responses())

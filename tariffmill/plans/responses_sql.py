@@ -99,7 +99,8 @@ SELECT {PULL_LIST}, count(*) AS n_pages, coalesce(sum(n), 0)::BIGINT AS n_rows,
        coalesce(sum(n), 0) IS NOT DISTINCT FROM max(f.n_announced) FILTER (start_position = 1)
            AS balanced
 FROM ({_FOLLOWED}) f
-LEFT JOIN (SELECT response_id, count(*) AS n FROM ({RESPONSE_ROWS}) GROUP BY ALL) USING (response_id)
+LEFT JOIN (SELECT response_id, count(*) AS n FROM ({RESPONSE_ROWS}) GROUP BY ALL)
+    USING (response_id)
 WHERE pull_status = 'complete' AND page_no IS NOT NULL
 GROUP BY {PULL_LIST}
 """
@@ -117,10 +118,25 @@ summary AS (
            arg_max(pull_status, pull_no) AS last_status
     FROM mentions GROUP BY ALL
 )
-SELECT *, listed AND n_observations = 0 AND coalesce(last_status, 'broken') = 'broken' AS needs_fetch
+SELECT *,
+       listed AND n_observations = 0 AND coalesce(last_status, 'broken') = 'broken' AS needs_fetch
 FROM summary
 """
 
+REFETCH_PLAN = f"""
+WITH resumable AS (
+    SELECT {PULL_LIST},
+           arg_max(CASE WHEN has_data THEN next_position ELSE start_position END, page_no) AS stop
+    FROM ({_FOLLOWED}) GROUP BY {PULL_LIST}
+    QUALIFY pull_no = max(pull_no) OVER (PARTITION BY {DATASET_PERIOD_LIST})
+)
+SELECT {DATASET_PERIOD_LIST}, coalesce(pull_no, 1) AS pull_no, coalesce(stop, 1) AS start_position,
+       period_year || '000000' AS time_code, measure_codes
+FROM ({PERIOD_COVERAGE}) LEFT JOIN resumable USING ({DATASET_PERIOD_LIST})
+JOIN month_codes ON month_key::INTEGER = period_month
+WHERE needs_fetch
+"""
+
 _EXPECTED = str(list(RESPONSE_HEADERS.values()))
 
 RESPONSE_HEADER_DRIFT = f"""

@@ -24,7 +24,8 @@ WITH ends AS (
 ),
 compared AS (
     SELECT {_FIGURE}, newest, min(pull_no) AS first_pull, max(pull_no) AS last_pull,
-           min(value) FILTER (pull_no = 1) AS old_value, min(value) FILTER (pull_no > 1) AS new_value
+           min(value) FILTER (pull_no = 1) AS old_value,
+           min(value) FILTER (pull_no > 1) AS new_value
     FROM ends GROUP BY ALL
 )
 SELECT {_FIGURE}, newest AS pull_no,
@@ -46,7 +47,8 @@ marked AS (
     FROM ({_FIGURES}) JOIN pulls USING ({PULL_LIST})
 ),
 runs AS (
-    SELECT *, max(pull_no) FILTER (starts) OVER (PARTITION BY {_FIGURE} ORDER BY pull_no) AS from_pull
+    SELECT *, max(pull_no) FILTER (starts) OVER (PARTITION BY {_FIGURE} ORDER BY pull_no)
+                  AS from_pull
     FROM marked
 )
 SELECT {_FIGURE}, from_pull, next_pull AS to_pull, value FROM runs

@@ -7,7 +7,8 @@ _LABELS = f"section_no, chapter_no, {LEVEL_LIST}"
 
 HIERARCHY_ROLLUP = f"""
 WITH labels AS (
-    SELECT edition_year AS period_year, hs_code, {blanks_as_null("section_no", "chapter_no", *LEVELS)}
+    SELECT edition_year AS period_year, hs_code,
+           {blanks_as_null("section_no", "chapter_no", *LEVELS)}
     FROM hs_masters QUALIFY count(*) OVER (PARTITION BY edition_year, hs_code) = 1
 )
 SELECT period_year, (8 - bit_count(grouping({_LABELS})))::INTEGER AS depth, {_LABELS},

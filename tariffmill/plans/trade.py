@@ -3,7 +3,6 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tariffmill.functions.urls import DEFAULT_SITE
 from tariffmill.operators import chains

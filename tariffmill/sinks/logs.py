@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 DEFAULT_LOG_PREFIX = "hs_check_log"
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def audit_log_name(run_time: Column, prefix: str, year: Column) -> Column:

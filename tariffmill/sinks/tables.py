@@ -3,10 +3,12 @@
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tariffmill.joins import join_null_safe
 from tariffmill.workspace import any_file, exists
 
 Partition = tuple[int, ...]
@@ -81,8 +83,8 @@ class Table:
 
     def append_values(self, values: Sequence[tuple]) -> None:
         """Add a few bookkeeping rows, given as tuples, in a single file."""
-        rows = F.array(*(F.struct(*map(F.lit, row)).cast(self._struct()) for row in values))
-        self.append(self.spark.range(1, numPartitions=1).select(F.inline(rows)))
+        rows = pa.Table.from_pylist([dict(zip(self._columns(), row)) for row in values])
+        self._save(self.spark.createDataFrame(rows, self._struct()).coalesce(1), "append")
 
     def replace(
         self,
@@ -113,7 +115,7 @@ class Table:
         """
         touched = partitions_of(keys, self.partition_by)
         if touched:
-            kept = self.read(touched).join(keys, keys.columns, "left_anti")
+            kept = join_null_safe(self.read(touched), keys, keys.columns, "left_anti")
             self.replace(kept.unionByName(rows.select(*self._columns())), covering=touched)
 
     def _struct(self) -> StructType:

@@ -5,6 +5,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tariffmill.functions.measures import whole_number
 from tariffmill.operators.facts import Lookups, product_pairs
 from tariffmill.schemas import FACT_SCHEMA, PERIOD
 from tariffmill.sinks.tables import Partition, Table, in_partitions, partitions_of
@@ -42,3 +43,13 @@ class MonthlyLoad:
     def read(self) -> DataFrame:
         """The facts of finished months only, with the ``run_no`` that published them."""
         return self._facts.read().join(self._finished.read(), list(PERIOD))
+
+    def summary(self) -> DataFrame:
+        """Each finished month's facts, datasets, total of readable amounts and ``run_no``."""
+        months = self.read().groupBy(*PERIOD)
+        return months.agg(
+            F.count("*").alias("n_facts"),
+            F.count_distinct("dataset_id").alias("n_datasets"),
+            F.zeroifnull(F.sum(whole_number(F.col("amount")))).alias("amount_total"),
+            F.max("run_no").alias("run_no"),
+        )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffmill.functions.text import is_true
+from tariffmill.joins import join_null_safe
 from tariffmill.operators import chains
 from tariffmill.operators.facts import Lookups, build_facts
 from tariffmill.schemas import DATASET_PERIOD, FACT_SCHEMA, PERIOD, PULL
@@ -78,7 +79,7 @@ def stream_trade_publish(
         datasets = batch.select(*DATASET_PERIOD).distinct()
 
         def of_these_datasets(rows: DataFrame) -> DataFrame:
-            return rows.join(datasets, list(DATASET_PERIOD), "left_semi")
+            return join_null_safe(rows, datasets, DATASET_PERIOD, "left_semi")
 
         known = batch.withColumn("is_new", F.lit(True)).unionByName(
             journal.before(batch_id, periods).withColumn("is_new", F.lit(False))

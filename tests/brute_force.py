@@ -117,8 +117,10 @@ def products(outline: list[dict], chapter: str) -> list[dict]:
         if level == 5 or (chapter == "80" and level > 0):
             return None
         found = offers(level, code, level + 4)
-        if level == 0:
-            found = [h for h in found if (h["name"] if chapter == "80" else h["hs_code"] == code[:4])]
+        if level == 0 and chapter == "80":
+            found = [header for header in found if header["name"]]
+        elif level == 0:
+            found = [header for header in found if header["hs_code"] == code[:4]]
         if len(found) > 1 and level in ((1, 2, 3) if chapter == "72" else (2, 3)):
             found = offers(level, code, level + 5)
         if (chapter, level, own_depth) == ("72", 4, 5) and re.match("72149[0-9]{3}|72150000", code):

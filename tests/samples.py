@@ -39,13 +39,14 @@ def page(crawl_id: int, chapter: str, content: bytes | None, year: int = 2022, *
 
 def observation(measure: str, value: str | None, month: int = 1, year: int = 2022, **more) -> dict:
     """One well-formed row of statistics, unless ``more`` says otherwise."""
+    measure_no = {"金額": 3, "数量2": 2}.get(measure, 1)
     return {
         "obs_id": next(_ids),
         "dataset_id": "A",
         "period_year": year,
         "period_month": month,
         "hs_code": "010121000",
-        "cat02_code": f"{month}{ {'金額': 3, '数量2': 2}.get(measure, 1) }",
+        "cat02_code": f"{month}{measure_no}",
         "measure_label": f"{month}月_{measure}",
         "customs": "1_Port",
         "country": "103_Aland",
@@ -69,8 +70,8 @@ def body(
     line_end: str = "\n",
 ) -> str:
     """A page of the statistics service that holds these observations."""
-    lines = [["RESULT"], *([["NEXT_KEY", str(next_key)]] if next_key is not None else []), ["VALUE"]]
-    lines.append([RESPONSE_HEADERS[column] for column in columns])
+    cursor = [] if next_key is None else [["NEXT_KEY", str(next_key)]]
+    lines = [["RESULT"], *cursor, ["VALUE"], [RESPONSE_HEADERS[column] for column in columns]]
     lines += [[(row[column] or "").replace('"', '""') for column in columns] for row in rows]
     return "".join(",".join(f'"{field}"' for field in line) + line_end for line in lines)
 

@@ -77,7 +77,9 @@ def test_quantiles_are_within_one_percent_in_rank(spark, large_dir):
 
 def test_forecast_beats_repeating_last_year(spark, large_dir, tmp_path):
     forecasts = estimates.export_forecast(spark, large_dir, output_dir=str(tmp_path))
-    statement = f"SELECT heading, period_year, period_month, sum(amount) FROM ({AMOUNTS}) GROUP BY ALL"
+    statement = f"""
+    SELECT heading, period_year, period_month, sum(amount)::BIGINT FROM ({AMOUNTS}) GROUP BY ALL
+    """
     sums = {row[:3]: row[3] for row in tuples(run_sql(large_dir, statement))}
     latest = max(year for _, year, _ in sums)
     expected = [
@@ -89,8 +91,8 @@ def test_forecast_beats_repeating_last_year(spark, large_dir, tmp_path):
 
     rows = records(forecasts)
     assert all(0 <= row["forecast"] < math.inf for row in rows)
-    error, naive_error = (sum(abs(r[by] - r["actual"]) for r in rows) for by in ("forecast", "naive"))
-    assert error < 0.95 * naive_error
+    error = sum(abs(row["forecast"] - row["actual"]) for row in rows)
+    assert error < 0.95 * sum(abs(row["naive"] - row["actual"]) for row in rows)
     assert float(report(tmp_path, "forecast_errors")[0]["forecast_error"]) == pytest.approx(error)
 
 
@@ -103,7 +105,7 @@ def test_forecast_does_not_see_the_test_year(spark, tiny_dir, tmp_path):
 
 def test_imputation_halves_the_error_of_one_overall_price(spark, dirty_dir):
     imputed = estimates.quantity_imputation(spark, dirty_dir)
-    cells = run_sql(dirty_dir, f"SELECT * EXCLUDE (unit_value) FROM ({UNIT_VALUES}) WHERE amount > 0")
+    cells = run_sql(dirty_dir, f"FROM ({UNIT_VALUES}) WHERE amount > 0").drop_columns("unit_value")
     assert_same_rows(imputed.select(cells.column_names), tuples(cells))
 
     rows = imputed.toArrow().to_pandas()
@@ -156,8 +158,11 @@ def test_segments_are_a_settled_k_means(spark, large_dir):
 
 
 def test_offices_with_few_profiles_get_one_segment_each(spark, tmp_path):
-    sales = [("a", "01", "5"), ("b", "01", "9"), ("c", "02", "1"), ("d", "03", "0"), (None, "04", "1")]
-    rows = [samples.observation("金額", n, customs=c, hs_code=f"{ch}0000000") for c, ch, n in sales]
+    sales = [("a", 1, "5"), ("b", 1, "9"), ("c", 2, "1"), ("d", 3, "0"), (None, 4, "1")]
+    rows = [
+        samples.observation("金額", amount, customs=office, hs_code=f"0{chapter}0000000")
+        for office, chapter, amount in sales
+    ]
     offices = tuples(estimates.office_segments(spark, land(tmp_path, observations=rows)))
     assert offices == [("a", 5, 1, 0.0), ("b", 9, 1, 0.0), ("c", 1, 0, 0.0)]
 

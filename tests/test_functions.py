@@ -11,7 +11,7 @@ from tests.support import frame, tuples
 CASES = {
     text.indent_depth: {"": 0, "－－a－": 2, "-a": 0, "−a": 0, " －a": 0, None: None},
     text.second_token: {"1_a_b": "a", "1_": "", "_a": "a", "a": None, None: None},
-    text.without_white_space: {" a　b\xa0\n": "ab"},
+    text.without_white_space: {" a\u3000b\xa0\n": "ab"},
     text.nfkc: {"ＬＸ形ｶﾞ": "LX形ガ", None: None},
     codes.is_digit_code: {"０１0121000": True, "010121000\n": False, "01012100": False, None: False},
     codes.is_ascii_code: {"010121000": True, "０１0121000": False, None: False},

@@ -55,7 +55,8 @@ def test_release_publishes_and_audits_the_newest_chapters(spark, dirty_dir, rele
         rows = [row for row in released if row["edition_year"] == year]
         rows.sort(key=lambda row: (row["chapter"], row["row_no"]))
         lines = [[row[column] or "" for column in MASTER_COLUMNS] for row in rows]
-        assert csv_lines(tmp_path / f"out/hs_masters/edition_year={year}") == [MASTER_HEADER, *lines]
+        published = csv_lines(tmp_path / f"out/hs_masters/edition_year={year}")
+        assert published == [MASTER_HEADER, *lines]
         assert len(list(tmp_path.glob(f"out/audit_logs/log=*_hs_check_log_{year}/*.csv"))) == 1
 
 
@@ -102,7 +103,7 @@ def test_one_edition_from_mirrored_files_and_a_csv_list(spark, tmp_path):
     folder.mkdir(parents=True)
     for chapter in ("04", "02", "01"):
         (folder / f"print_j_{chapter}.htm").write_bytes(one_product("馬", chapter))
-    chapters = "﻿類数,類名,部数,部名\n第1類,First,第1部,A\n第1類,Second,第1部,A\n"
+    chapters = "\ufeff類数,類名,部数,部名\n第1類,First,第1部,A\n第1類,Second,第1部,A\n"
     (tmp_path / "chapters.csv").write_text(chapters, encoding="utf-8")
 
     masters.hs_master(spark, data_dir, year=2022, last_chapter=3, output_dir=data_dir)
@@ -116,6 +117,15 @@ def test_one_edition_from_mirrored_files_and_a_csv_list(spark, tmp_path):
     assert picked(report(tmp_path, "rejected_crawls"), ["crawl_id"]) == [("9",)]
 
 
+def test_a_master_can_be_built_from_a_page_with_moved_columns(spark, tmp_path):
+    rows = [("馬", "01.01", "", "", ""), ("-繁殖用", "0101.21", "０００", "", "NO")]
+    fetches = [samples.page(1, "01", samples.html(rows, preamble=1))]
+    crawls = [(1, 2022, 1, 1, 1, at(0))]
+    data_dir = land(tmp_path, crawls=crawls, tariff_pages=fetches, chapters=samples.CHAPTERS)
+    built = masters.hs_master(spark, data_dir, recover=True)
+    assert tuples(built, "hs_code", "level0", "level1") == [("010121000", "馬", "－繁殖用")]
+
+
 @pytest.mark.parametrize("edition", [{"year": 2009}, {"month": 13}])
 def test_an_impossible_edition_is_refused(spark, tiny_dir, edition):
     with pytest.raises(ValueError):
@@ -137,9 +147,10 @@ def test_release_falls_back_to_old_crawls_and_keeps_other_years(spark, tmp_path)
 
 def test_any_text_survives_the_master_files(spark, tmp_path):
     pick = random.Random(0).choices
-    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "　", "#", "NA", "0", "𠮷", "﻿"]
+    pieces = [*'",\\\n\r \t#0𠮷', "\r\n", "NA", "\N{IDEOGRAPHIC SPACE}", "\N{BYTE ORDER MARK}"]
     rows = [
-        (2020 + n % 3, *("".join(pick(pieces, k=(n + k) % 5)) for k in range(12))) for n in range(600)
+        (2020 + n % 3, *("".join(pick(pieces, k=(n + k) % 5)) for k in range(12)))
+        for n in range(600)
     ]
     data_dir = land(tmp_path, hs_masters=[*rows, (2022,), (2022,)])
     assert_job_matches_sql(spark, masters.master_store, data_dir)
@@ -154,7 +165,7 @@ def test_audit_logs_are_ordered_marked_and_kept(spark, tmp_path):
     logs = sorted(path.name for path in tmp_path.glob("log=*"))
     assert logs == [f"log=2026-01-01_00-0{minute}-00_check_2022" for minute in (1, 2)]
     header, *lines = csv_lines(tmp_path / logs[0])
-    assert header == ["﻿列", "チェック項目", "数"]
+    assert header == ["\ufeff列", "チェック項目", "数"]
     assert "".join(n for _, _, n in lines) == "111101101111" + "01000" + "1" + "11000"
     assert lines[13] == ["level2", "-が2つではない", "1"]
 

@@ -6,6 +6,8 @@ import unicodedata
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pytest
+
 from tariffmill.operators.components import connected_components
 from tariffmill.plans import drafts, editions, quality, totals
 from tariffmill.plans.shared_sql import AMOUNTS
@@ -45,9 +47,9 @@ def misspelt(text: str, n_typos: int, chance: random.Random, letters: str) -> st
 
 
 def test_suggestions_are_the_nearest_listed_names(spark, tmp_path):
-    chance, letters = random.Random(0), "abAａｶカ𠮷 　"
+    chance, letters = random.Random(0), "abAａｶカ𠮷 \u3000"
     listed = ["".join(chance.choices(letters, k=chance.randrange(1, 12))) for _ in range(40)]
-    seen = [misspelt(chance.choice(listed), chance.randrange(6), chance, letters) for _ in range(900)]
+    seen = [misspelt(name, chance.randrange(6), chance, letters) for name in listed * 25]
     rows = [samples.observation("金額", "1", country=f"1_{name}") for name in seen]
     rows += [samples.observation("金額", "1", country=label) for label in (None, "no name")]
 
@@ -58,7 +60,8 @@ def test_suggestions_are_the_nearest_listed_names(spark, tmp_path):
     for name, n_rows in Counter(name for name in seen if name not in listed).items():
         distance, best = min((edit_distance(spelling(name), spelling(to)), to) for to in listed)
         expected.append((name, n_rows, *((best, distance) if distance <= 2 else (None, None))))
-    data_dir = land(tmp_path, observations=rows, countries=[(name, "x") for name in [*listed, None]])
+    countries = [(name, "North") for name in [*listed, None]]
+    data_dir = land(tmp_path, observations=rows, countries=countries)
     assert_same_rows(quality.unmapped_countries(spark, data_dir), expected)
 
 
@@ -94,13 +97,17 @@ def test_search_ignores_case_and_width(spark, dirty_dir):
     assert_same_rows(totals.product_search(spark, dirty_dir, term="Ｌx形"), expected)
 
 
-def test_components_follow_long_chains_cycles_and_hubs(spark):
+@pytest.mark.parametrize("edges_per_batch", [2, 10_000])
+def test_components_follow_long_chains_cycles_and_hubs(spark, edges_per_batch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     nodes = random.Random(0).sample(range(1000), k=400)
     chain, cycle, hub = nodes[:200], nodes[200:300], nodes[300:]
     links = [*zip(chain, chain[1:]), *zip(cycle, [*cycle[1:], cycle[0]])]
     links += [(hub[0], node) for node in hub] * 2
     expected = [(node, min(group)) for group in (chain, cycle, hub) for node in group]
-    assert_same_rows(connected_components(frame(spark, "a int, b int", links), "a", "b"), expected)
+    edges = frame(session, "a int, b int", links)
+    assert_same_rows(connected_components(edges, "a", "b"), expected)
 
 
 def test_a_split_and_a_merge_make_one_family(spark, tmp_path):

@@ -8,7 +8,7 @@ import pytest
 from tariffmill.plans import outlines
 from tariffmill.schemas import LEVELS
 from tests import brute_force
-from tests.support import assert_job_matches_sql, assert_same_rows, land, picked, tuples
+from tests.support import assert_job_matches_sql, assert_same_rows, land, picked
 
 # Each line is major, minor, name and unit; "-" stands for the indent mark.
 SCHEDULE = {
@@ -115,12 +115,13 @@ def test_hand_traced_schedule(spark, tmp_path):
 
 def test_random_outlines_match_a_row_by_row_reading(spark, random_dir, either_grouping):
     repaired, products = [], []
-    for (_, chapter), rows in groupby(random_outlines(1), lambda r: (r["outline_id"], r["chapter"])):
+    for _, rows in groupby(random_outlines(seed=1), lambda row: row["outline_id"]):
         outline = list(rows)
-        repaired += brute_force.repaired(outline, chapter)
-        products += brute_force.products(outline, chapter)
+        repaired += brute_force.repaired(outline, outline[0]["chapter"])
+        products += brute_force.products(outline, outline[0]["chapter"])
     cells = ["outline_id", "row_no", "major", "minor", "name"]
-    assert_same_rows(tuples(outlines.outline_repair(spark, random_dir), *cells), picked(repaired, cells))
+    filled = outlines.outline_repair(spark, random_dir).select(cells)
+    assert_same_rows(filled, picked(repaired, cells))
     inherited = outlines.hierarchy_inherit(spark, random_dir)
     assert_same_rows(inherited, picked(products, inherited.columns))
 

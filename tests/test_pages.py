@@ -14,7 +14,7 @@ from tests import brute_force, samples
 from tests.support import assert_job_matches_sql, assert_same_rows, at, land, picked, stored, tuples
 
 TEXTS = st.sampled_from(
-    ["a", " ", "　", "&nbsp;", "&lt;td&gt;", "&#65293;", "1 < 2", "<br>", "<!-- <tr><td>x -->"]
+    ["a", " ", "\u3000", "&nbsp;", "&lt;td&gt;", "&#65293;", "1 < 2", "<br>", "<!-- <tr><td>x -->"]
 )
 
 
@@ -51,7 +51,7 @@ def test_broken_markup(page, rows):
 
 
 def test_decoding_keeps_the_indent_mark_and_marks_bad_bytes():
-    assert markup.decode(b"\x81\x7c\x81 a") == "－� a"
+    assert markup.decode(b"\x81\x7c\x81 a") == "－\ufffd a"
 
 
 def test_decoded_pages(spark, dirty_dir):
@@ -90,7 +90,7 @@ def test_layout_check_of_stored_pages(spark, dirty_dir):
         body = [cells for cells in rows[5:] if len(cells) >= 3]
         faults = (
             sum(len(cells) < 5 for cells in body),
-            sum("�" in "".join(cells) for cells in body),
+            sum("\ufffd" in "".join(cells) for cells in body),
             sum(not usual_codes.fullmatch("/".join(cells[:2])) for cells in body),
         )
         is_healthy = bool(body) and not any(faults)

@@ -32,14 +32,16 @@ def test_any_field_survives_any_column_order_and_line_ending(spark, tmp_path):
 
 def test_ragged_unquoted_and_unbalanced_lines(spark, tmp_path):
     text = '"TOTAL_NUMBER","3"\n"VALUE"\n\nunit,"value",value,"a""b"\n,1,2,3,4\n"cut,5\nKG\n"",7\r'
-    fetched = [samples.response(text), samples.response(None, 2), samples.response("VALUE\na\nb", 3)]
+    bodies = enumerate([text, None, "VALUE\na\nb"], start=1)
+    fetched = [samples.response(body, position) for position, body in bodies]
     data_dir = land(tmp_path, stat_responses=fetched)
     parsed = responses.response_rows(spark, data_dir, output_dir=data_dir)
     rows = tuples(parsed, "line_no", "unit", "value", "hs_code")
     assert rows == [(1, None, "1", None), (3, "KG", None, None), (4, None, "7\r", None)]
     assert picked(report(tmp_path, "quarantined_lines"), ["line_no", "line"]) == [("2", '"cut,5')]
     assert_job_matches_sql(spark, responses.response_header_drift, data_dir)
-    assert tuples(responses.pull_reconciliation(spark, data_dir), "n_rows", "balanced") == [(3, True)]
+    reconciled = responses.pull_reconciliation(spark, data_dir)
+    assert tuples(reconciled, "n_rows", "balanced") == [(3, True)]
 
 
 def walk(pull: list[dict]) -> tuple[list[int], str]:
@@ -75,8 +77,9 @@ def test_random_chains_match_a_walk_page_by_page(spark, tmp_path, either_groupin
     current = dict(key for key, (_, status) in walks.items() if status == "complete")
     expected = []
     for (dataset, pull_no), (visited, status) in walks.items():
+        page_nos = {response_id: number for number, response_id in enumerate(visited, start=1)}
         for page in pulls[dataset, pull_no]:
-            page_no = visited.index(page["response_id"]) + 1 if page["response_id"] in visited else None
+            page_no = page_nos.get(page["response_id"])
             is_current = page_no is not None and current.get(dataset) == pull_no
             expected.append((page["response_id"], page["next"], page_no, status, is_current))
 

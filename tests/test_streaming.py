@@ -46,9 +46,10 @@ def deliver_in_pieces(spark, job, folder: Path, monkeypatch, **tables: list[dict
     run()
     land_piece(1)
     if job is not responses.stream_response_ingest:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the test"):
+        with monkeypatch.context() as patch:
             patch.setattr(f"{job.__module__}.each_batch", apply_then_die)
-            run()
+            with pytest.raises(StreamingQueryException, match="stopped by the test"):
+                run()
     land_piece(2)
     return run()
 
@@ -77,7 +78,8 @@ def test_observations_in_pieces(spark, tmp_path, monkeypatch, job):
 def test_responses_in_pieces(spark, tmp_path, monkeypatch, job):
     fetched = [response(None, pull_no=9), response(body([]) + '"cut', pull_no=8)]
     for seed in range(12):
-        pull = {"dataset_id": "AB"[seed % 2], "period_month": 1 + seed % 4 // 2, "pull_no": seed // 4}
+        month = {"dataset_id": "AB"[seed % 2], "period_month": 1 + seed % 4 // 2}
+        pull = month | {"pull_no": seed // 4}
         rows = samples.unruly_observations(600, seed)
         for position, following in ((1, 2), (2, 3), (3, 4 if seed > 9 else None)):
             fetched.append(response(body(rows[position::3], following), position, **pull))

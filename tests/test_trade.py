@@ -75,8 +75,11 @@ def test_hand_traced_month(spark, tmp_path):
     header, *lines = csv_lines(tmp_path / "monthly_facts/period_year=2022/period_month=1")
     assert header == FACT_HEADER
     assert_same_rows(lines, [[value or "" for value in row[3:]] for row in tuples(result)])
-    unloaded = picked(report(tmp_path, "unloaded_datasets"), ["dataset_id", "pull_status", "stopped_at"])
-    assert sorted(unloaded) == [("A", "broken", "3"), ("B", "not fetched", "")]
+    unloaded = report(tmp_path, "unloaded_datasets")
+    assert sorted(picked(unloaded, ["dataset_id", "pull_status", "stopped_at"])) == [
+        ("A", "broken", "3"),
+        ("B", "not fetched", ""),
+    ]
 
 
 @pytest.mark.parametrize("month", [0, 13, "01"])
@@ -152,7 +155,7 @@ def test_revisions_and_corrections_apply_in_any_order(spark, tmp_path):
         observation("数量1", "gives no facts", month=2, pull_no=3),
         *samples.trade("6", month=3, pull_no=2),
     ]
-    older = [*samples.trade("7", dataset_id="B", pull_no=2), *samples.trade("8", month=2, pull_no=2)]
+    older = samples.trade("7", dataset_id="B", pull_no=2) + samples.trade("8", month=2, pull_no=2)
     edit = {"edition_year": 2022, "row_no": 1, "hs_code": "010121000"}
     edits = [edit | {"draft_id": n, "saved_at": at(-n), "level0": f"Edit {n}"} for n in (1, 2)]
     tables = LOOKUPS | {"hs_masters": LOOKUPS["hs_masters"] * 2, "master_drafts": edits}
@@ -198,7 +201,8 @@ def test_unreadable_values_keep_their_rows_and_are_logged(spark, tmp_path):
 def test_every_observation_is_either_accepted_or_quarantined(spark, tmp_path):
     rows = samples.unruly_observations(500, seed=3)
     data_dir = land(tmp_path, observations=rows)
-    rejected = tuples(quality.observation_quarantine(spark, data_dir, output_dir=data_dir), "obs_id")
+    quarantined = quality.observation_quarantine(spark, data_dir, output_dir=data_dir)
+    rejected = tuples(quarantined, "obs_id")
     accepted = tuples(spark.read.parquet(f"{data_dir}/accepted_observations"), "obs_id")
     assert accepted and rejected
     assert_same_rows(accepted + rejected, {(row["obs_id"],) for row in rows})
