@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tariffmill.operators.groups import has_large_group
+from tariffmill.operators.groups import large_groups
 from tariffmill.workspace import stage
 
 # How many sweeps over large tables run as one Spark query before their result is staged.
@@ -47,8 +47,8 @@ def fit_tables(cells: DataFrame, fit: Fit) -> DataFrame:
     if fit.sweeps < 1:
         raise ValueError(f"A fit needs at least one iteration, got {fit.sweeps}")
     cells = stage(cells)
-    is_large = has_large_group(cells, ["table"])
-    return _fit_by_joins(cells, fit) if is_large else _fit_in_tasks(cells, fit)
+    all_fit = large_groups(cells, ["table"]).isEmpty()
+    return _fit_in_tasks(cells, fit) if all_fit else _fit_by_joins(cells, fit)
 
 
 def _fit_in_tasks(cells: DataFrame, fit: Fit) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tariffmill.analytics.amounts import CELL
 from tariffmill.functions.codes import chapter_of
 from tariffmill.functions.periods import month_index
-from tariffmill.operators.groups import ordered_groups
+from tariffmill.operators.groups import running_sums
 from tariffmill.workspace import stage
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -27,8 +27,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFram
     """
     counts = stage(rows.groupBy(*keys, column).count())
     sizes = stage(counts.groupBy(*keys).agg(F.sum("count").alias("n")))
-    counts, groups = ordered_groups(counts, keys, [column])
-    ranked = groups.running_sums(counts, up_to=F.col("count")).join(sizes, list(keys))
+    ranked = running_sums(counts, keys, [column], up_to=F.col("count")).join(sizes, list(keys))
     up_to, n = F.col("up_to"), F.col("n")
     middle = ranked.where((2 * up_to >= n) & (2 * (up_to - F.col("count")) <= n))
     return middle.groupBy(*keys, "n").agg(F.avg(column).alias("median"))

@@ -10,7 +10,7 @@ from tariffmill.analytics.amounts import FLOW, sum_by, traded_by
 from tariffmill.functions.text import blank_to_null
 from tariffmill.joins import join_null_safe
 from tariffmill.operators.catalog import MONTHS
-from tariffmill.operators.groups import ordered_groups
+from tariffmill.operators.groups import running_sums
 from tariffmill.schemas import LEVELS
 from tariffmill.workspace import stage
 
@@ -102,8 +102,8 @@ def ranked_flows(amounts: DataFrame) -> DataFrame:
     """All flows of each year from the largest down, with the share of the total reached so far."""
     flows = stage(traded_by(amounts, "period_year", *FLOW).withColumn("negated", -F.col("amount")))
     totals = stage(sum_by(flows, "period_year", name="total"))
-    flows, years = ordered_groups(flows, ["period_year"], ["negated", *FLOW])
-    ranked = years.running_sums(flows, rank=F.lit(1), reached=F.col("amount"))
+    order = ["negated", *FLOW]
+    ranked = running_sums(flows, ["period_year"], order, rank=F.lit(1), reached=F.col("amount"))
     share = F.col("reached") / F.col("total")
     return ranked.join(totals, "period_year").select(
         "period_year", *FLOW, "amount", "rank", share.alias("cumulative_share")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tariffmill.functions.periods import time_code
 from tariffmill.functions.text import is_true
 from tariffmill.joins import join_null_safe
-from tariffmill.operators.groups import max_group_rows
+from tariffmill.operators.groups import large_groups, max_group_rows
 from tariffmill.operators.vintages import FIRST_PULL, newest_pulls
 from tariffmill.schemas import DATASET_PERIOD, PULL
 from tariffmill.sources import responses as bodies
@@ -87,7 +87,7 @@ def follow_responses(responses: DataFrame) -> Chains:
 def follow(cursors: DataFrame) -> Chains:
     """Follow the pulls of stored :func:`with_cursors` rows."""
     limit = min(MAX_GATHERED_PAGES, max_group_rows(cursors.sparkSession))
-    long_pulls = cursors.groupBy(*PULL).count().where(F.col("count") > limit)
+    long_pulls = large_groups(cursors, PULL, limit)
     if long_pulls.isEmpty():
         visits = _walk_gathered(_links(cursors.repartition(*PULL)))
     else:

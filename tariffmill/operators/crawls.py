@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tariffmill.functions.codes import two_digits
 from tariffmill.functions.urls import DEFAULT_SITE, chapter_url
-from tariffmill.operators.groups import ordered_groups
+from tariffmill.operators.groups import Groups, over_groups
 from tariffmill.workspace import stage
 
 FIRST_EDITION = 2010
@@ -106,8 +106,10 @@ def page_versions(pages: DataFrame) -> DataFrame:
         F.unhex(F.sha2("content", 256)).alias("digest"),
         F.octet_length("content").cast("bigint").alias("n_bytes"),
     )
-    fetches, urls = ordered_groups(stage(fetches), ["url"], ["fetched_at", "page_id"])
+    return over_groups(stage(fetches), ["url"], ["fetched_at", "page_id"], _runs_of_same_digest)
 
+
+def _runs_of_same_digest(fetches: DataFrame, urls: Groups) -> DataFrame:
     def with_next_digest(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumn("next_digest", F.lead("digest").over(window))
 

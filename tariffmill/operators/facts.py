@@ -12,24 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tariffmill.functions.codes import has_product_length
-from tariffmill.functions.measures import (
-    AMOUNT,
-    SECOND_QUANTITY,
-    country_name,
-    label_measure,
-    label_month,
-    whole_number,
-)
+from tariffmill.functions.measures import AMOUNT, whole_number
 from tariffmill.functions.periods import first_day, month_index
 from tariffmill.functions.text import blank_to_null
 from tariffmill.joins import join_null_safe
 from tariffmill.operators.catalog import PRODUCT_CATEGORY, keep_requested
+from tariffmill.operators.pairing import SHARD, cell_hash, crowded_cells, pair_measures, pairable
 from tariffmill.schemas import CHAPTER_LABELS, DATASET_PERIOD, FACT_COLUMNS, LEVELS, PERIOD
 from tariffmill.sources.inputs import Inputs
 
-# What an amount and a quantity of one dataset and period must share to describe the same trade.
-PAIRING_KEY = ("hs_code", "month", "customs", "country", "year")
-
 # The fact columns that come from the master.
 MASTER_LABELS = (*CHAPTER_LABELS, *LEVELS, "quantity_unit")
 
@@ -55,54 +46,6 @@ class Lookups:
         return cls(inputs.catalog(), inputs.month_codes(), masters, inputs.countries(), category)
 
 
-def split_labels(observations: DataFrame) -> DataFrame:
-    """Add ``month`` and ``measure`` from the measure label, and cut ``country`` to its name."""
-    label = F.col("measure_label")
-    return observations.withColumns(
-        {
-            "month": label_month(label),
-            "measure": label_measure(label),
-            "country": country_name(F.col("country")),
-        }
-    )
-
-
-def pairable(observations: DataFrame) -> DataFrame:
-    """The amounts and second quantities, with their labels split."""
-    return split_labels(observations).where(F.col("measure").isin(AMOUNT, SECOND_QUANTITY))
-
-
-def join_partners(amounts: DataFrame, quantities: DataFrame) -> DataFrame:
-    """Join amounts to the quantities of the same dataset, period and :data:`PAIRING_KEY`.
-
-    Both sides grow with the data, so neither is broadcast. The key is the whole cell, so a busy
-    product or country is spread over all tasks.
-    """
-    return join_null_safe(
-        amounts, quantities.hint("merge"), PAIRING_KEY, non_null_keys=DATASET_PERIOD
-    )
-
-
-def split_measures(
-    observations: DataFrame, keep: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """The amounts, with their unit and the ``keep`` columns, and the second quantities."""
-    rows = split_labels(observations)
-    key = (*DATASET_PERIOD, *PAIRING_KEY)
-    amounts = rows.where(F.col("measure") == AMOUNT).select(
-        *key, *keep, F.col("value").alias("amount"), F.col("unit").alias("amount_unit")
-    )
-    quantities = rows.where(F.col("measure") == SECOND_QUANTITY).select(
-        *key, F.col("value").alias("quantity")
-    )
-    return amounts, quantities
-
-
-def pair_measures(observations: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per amount and matching second quantity. A row without a partner gives nothing."""
-    return join_partners(*split_measures(observations, keep))
-
-
 def product_observations(observations: DataFrame, lookups: Lookups) -> DataFrame:
     """The requested observations that are about a product, not a subtotal."""
     products = observations.where(has_product_length(F.col("hs_code")))
@@ -130,12 +73,13 @@ def describe(pairs: DataFrame, lookups: Lookups, from_master: Sequence[str] = ()
     """
     columns = [*DATASET_PERIOD, *FACT_COLUMNS]
     facts = add_hierarchy(add_region(pairs, lookups.countries), lookups.masters, from_master)
-    return facts.select(*columns, *pairs.drop(*columns).columns, *from_master)
+    return facts.select(*columns, *pairs.drop(*columns, SHARD).columns, *from_master)
 
 
 def product_pairs(observations: DataFrame, lookups: Lookups, keep: Sequence[str] = ()) -> DataFrame:
     """The pairs that become facts. They are a fraction of the size, so shuffle or stage these."""
-    return pair_measures(product_observations(observations, lookups), keep)
+    products = product_observations(observations, lookups)
+    return pair_measures(products, crowded_cells(observations), keep)
 
 
 def paired_cells(observations: DataFrame, lookups: Lookups) -> DataFrame:
@@ -143,7 +87,7 @@ def paired_cells(observations: DataFrame, lookups: Lookups) -> DataFrame:
     is_amount = F.col("measure") == AMOUNT
     return (
         pairable(product_observations(observations, lookups))
-        .groupBy(*PERIOD, F.xxhash64("dataset_id", *PAIRING_KEY, *map(F.isnull, PAIRING_KEY)))
+        .groupBy(*PERIOD, cell_hash())
         .agg((F.bool_or(is_amount) & F.bool_or(~is_amount)).alias("has_both"))
         .where("has_both")
         .select(*PERIOD)

@@ -1,10 +1,10 @@
 """Work on ordered groups of rows that stays exact and parallel when one group is huge.
 
 A window sends each group to one task. That is the fastest plan while groups are small, and
-:class:`Groups` does just that. When a group is larger than ``spark.tariffmill.maxGroupRows``,
-:func:`ordered_groups` cuts the groups into consecutive slices and returns :class:`SlicedGroups`,
-which windows each slice and passes only a short summary from one slice to the next. Both give the
-same results, so an operator is written once, against either.
+:class:`Groups` does just that. A group larger than ``spark.tariffmill.maxGroupRows`` is cut into
+consecutive slices instead, and :class:`SlicedGroups` windows each slice and passes only a short
+summary from one to the next. Both give the same results, so an operator is written once, and
+:func:`over_groups` applies it to each group in the way that suits the group's size.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -126,28 +126,50 @@ class SlicedGroups(Groups):
         return self._slices(within).rowsBetween(Window.unboundedPreceding, -1)
 
 
+GroupOperator = Callable[[DataFrame, Groups], DataFrame]
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task is given."""
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group has more rows than :func:`max_group_rows`."""
-    sizes = rows.groupBy(*keys).count()
-    return not sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).isEmpty()
+def large_groups(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
+    """The keys that have more rows than ``limit``, by default :func:`max_group_rows`."""
+    is_large = F.col("count") > (limit or max_group_rows(rows.sparkSession))
+    return rows.groupBy(*keys).count().where(is_large).drop("count")
 
 
-def ordered_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, Groups]:
-    """Measure the groups, and return the rows laid out for the way of working that suits them.
+def over_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], compute: GroupOperator
+) -> DataFrame:
+    """Apply ``compute(rows, groups)`` to the small groups whole and to the large ones in slices.
 
     This reads ``rows`` more than once, so stage them first if they are costly to compute.
     """
-    if not has_large_group(rows, keys):
-        return rows.repartition(*keys), Groups(tuple(keys), tuple(order))
-    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    keys, order = tuple(keys), tuple(order)
+    large = large_groups(rows, keys)
+    if large.isEmpty():
+        return compute(rows.repartition(*keys), Groups(keys, order))
+
+    large = stage(large)
+    whole = rows.join(large, list(keys), "left_anti").repartition(*keys)
+    sliced = _in_slices(rows.join(large, list(keys), "left_semi"), keys + order)
+    return compute(whole, Groups(keys, order)).unionByName(
+        compute(sliced, SlicedGroups(keys, order)).drop(_SLICE)
+    )
+
+
+def running_sums(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **terms: Column
+) -> DataFrame:
+    """:meth:`Groups.running_sums` over groups of any size."""
+    return over_groups(rows, keys, order, lambda part, groups: groups.running_sums(part, **terms))
+
+
+def _in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     limit = F.lit(max_group_rows(rows.sparkSession))
     slice_no = F.call_function("div", F.monotonically_increasing_id(), limit)
     # The cuts depend on a sample. Staging fixes them, so every later step sees the same slices.
-    return stage(in_order.withColumn(_SLICE, slice_no)), SlicedGroups(tuple(keys), tuple(order))
+    return stage(in_order.withColumn(_SLICE, slice_no))

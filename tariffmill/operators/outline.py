@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tariffmill.functions.codes import assemble_code, chapter_from_label
 from tariffmill.functions.text import indent_depth
 from tariffmill.functions.urls import chapter_from_url
-from tariffmill.operators.groups import Groups, ordered_groups
+from tariffmill.operators.groups import GroupOperator, Groups, over_groups
 from tariffmill.schemas import CHAPTER_LABELS, LEVELS, OUTLINE_CELLS
 from tariffmill.sources.pages import table_rows
 
@@ -82,9 +82,14 @@ def read_outlines(pages: DataFrame) -> DataFrame:
     return drop_captions(name_cells(rows))
 
 
-def stored_outlines(outline_rows: DataFrame) -> tuple[DataFrame, Groups]:
-    """Lay out rows that were stored one by one. Nothing bounds the length of such an outline."""
-    return ordered_groups(outline_rows, ["outline_id"], ["row_no"])
+def over_outlines(outline_rows: DataFrame, compute: GroupOperator) -> DataFrame:
+    """Apply an operator to outlines that were stored row by row, and so can be of any length."""
+    return over_groups(outline_rows, ["outline_id"], ["row_no"], compute)
+
+
+def over_repaired(outline_rows: DataFrame, compute: GroupOperator) -> DataFrame:
+    """:func:`over_outlines` after :func:`repair`, with no shuffle in between."""
+    return over_outlines(outline_rows, lambda rows, groups: compute(repair(rows, groups), groups))
 
 
 def chapter_labels(chapters: DataFrame) -> DataFrame:

@@ -15,9 +15,9 @@ from tariffmill.functions.measures import (
 from tariffmill.functions.periods import time_code
 from tariffmill.functions.text import is_true, names_where, nfkc, without_white_space
 from tariffmill.joins import join_null_safe
-from tariffmill.operators.facts import PAIRING_KEY, pairable
 from tariffmill.operators.hierarchy import HEADING_LENGTH
 from tariffmill.operators.matching import within_edit_distance
+from tariffmill.operators.pairing import PAIRING_KEY, pairable
 from tariffmill.schemas import DATASET_PERIOD
 from tariffmill.workspace import stage
 

@@ -4,35 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffmill.operators import hierarchy, tree
-from tariffmill.operators.groups import Groups
-from tariffmill.operators.outline import repair, stored_outlines
+from tariffmill.operators.outline import over_outlines, over_repaired, repair
 from tariffmill.schemas import LEVELS
 from tariffmill.sources.inputs import Inputs
 
 ROW = ("outline_id", "row_no")
 
 
-def repaired_outlines(inputs: Inputs) -> tuple[DataFrame, Groups]:
-    """All archived outlines after repair, and the groups that later steps work on."""
-    rows, outlines = stored_outlines(inputs.outline_rows())
-    return repair(rows, outlines), outlines
-
-
 def outline_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each outline's blank names and codes from the rows around them."""
-    repaired, _ = repaired_outlines(Inputs(spark, data_dir))
+    repaired = over_outlines(Inputs(spark, data_dir).outline_rows(), repair)
     return repaired.select(*ROW, "major", "minor", "name", "depth", "code", "is_leaf")
 
 
 def hierarchy_inherit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each product of an outline its code and the labels of its six levels."""
-    products = hierarchy.products(*repaired_outlines(Inputs(spark, data_dir)))
+    products = over_repaired(Inputs(spark, data_dir).outline_rows(), hierarchy.products)
     return products.select(*ROW, "hs_code", *LEVELS, "unit2")
 
 
 def ambiguous_header_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the headers that compete for one code prefix, which is why a level can stay null."""
-    headers = hierarchy.header_keys(*repaired_outlines(Inputs(spark, data_dir)))
+    headers = over_repaired(Inputs(spark, data_dir).outline_rows(), hierarchy.header_keys)
     return headers.where(F.col("n_sharing") > 1).select(
         *ROW, "depth", "name", "lookup_key", "n_sharing", "retry_key", "resolved"
     )
@@ -40,9 +33,9 @@ def ambiguous_header_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outline_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each outline as it is indented: every row's parent, path and number of products."""
-    return tree.indentation_tree(*stored_outlines(Inputs(spark, data_dir).outline_rows()))
+    return over_outlines(Inputs(spark, data_dir).outline_rows(), tree.indentation_tree)
 
 
 def inheritance_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the labels that code prefixes assign differently from the page's indentation."""
-    return tree.disagreements(*repaired_outlines(Inputs(spark, data_dir)))
+    return over_repaired(Inputs(spark, data_dir).outline_rows(), tree.disagreements)

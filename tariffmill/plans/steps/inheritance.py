@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from tariffmill.functions import codes
 from tariffmill.operators import hierarchy
-from tariffmill.operators.outline import is_flat
-from tariffmill.plans.outlines import ROW, repaired_outlines
+from tariffmill.operators.outline import is_flat, over_repaired
+from tariffmill.plans.outlines import ROW, outline_repair
 from tariffmill.schemas import LEVELS
 from tariffmill.sources.inputs import Inputs
 
 
 def code_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the key by which each product looks for its header at each level."""
-    repaired, _ = repaired_outlines(Inputs(spark, data_dir))
+    repaired = outline_repair(spark, data_dir)
     keys = (
         codes.code_prefix("code", hierarchy.key_length(level)).alias(f"key{level}")
         for level in hierarchy.INHERITED_LEVELS
@@ -76,12 +76,12 @@ def inherit_level4(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def densify_code_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every prefix of the deep chapter's special range, with its own header if it has one."""
-    return hierarchy.range_headers(*repaired_outlines(Inputs(spark, data_dir)))
+    return over_repaired(Inputs(spark, data_dir).outline_rows(), hierarchy.range_headers)
 
 
 def range_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every prefix of the special range with the nearest header at or below it."""
-    return hierarchy.range_labels(*repaired_outlines(Inputs(spark, data_dir)))
+    return over_repaired(Inputs(spark, data_dir).outline_rows(), hierarchy.range_labels)
 
 
 def asof_level4(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +91,12 @@ def asof_level4(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hierarchy.header_keys(*repaired_outlines(Inputs(spark, data_dir)))
+    return over_repaired(Inputs(spark, data_dir).outline_rows(), hierarchy.header_keys)
 
 
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hierarchy.label_levels(*repaired_outlines(Inputs(spark, data_dir))).where("is_leaf")
+    labelled = over_repaired(Inputs(spark, data_dir).outline_rows(), hierarchy.label_levels)
+    return labelled.where("is_leaf")
 
 
 def _one_level(products: DataFrame, level: int) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tariffmill.functions import codes
 from tariffmill.operators import audit, hierarchy
-from tariffmill.operators.groups import ordered_groups
-from tariffmill.operators.outline import attach_chapter_labels
+from tariffmill.operators.groups import running_sums
+from tariffmill.operators.outline import attach_chapter_labels, over_repaired
 from tariffmill.plans.drafts import quality_report
 from tariffmill.plans.masters import build_yearly_masters
-from tariffmill.plans.outlines import ROW, repaired_outlines
+from tariffmill.plans.outlines import ROW
 from tariffmill.schemas import MASTER_COLUMNS
 from tariffmill.sinks.logs import DEFAULT_LOG_PREFIX, audit_log_name, read_audit_logs
 from tariffmill.sinks.published import SCHEDULE_ORDER, master_files
@@ -22,7 +22,7 @@ _DRAFT = ("draft_id", "edition_year")
 def master_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the twelve master columns for every product of the archived outlines."""
     inputs = Inputs(spark, data_dir)
-    products = hierarchy.products(*repaired_outlines(inputs))
+    products = over_repaired(inputs.outline_rows(), hierarchy.products)
     return attach_chapter_labels(products, inputs.chapters()).select(*ROW, *MASTER_COLUMNS)
 
 
@@ -35,8 +35,7 @@ def union_chapters(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the lines of each year's master as they are published: by chapter, then by row."""
     rows = union_chapters(spark, data_dir).select("edition_year", *SCHEDULE_ORDER, "hs_code")
-    ordered, years = ordered_groups(rows, ["edition_year"], SCHEDULE_ORDER)
-    return years.running_sums(ordered, line_no=F.lit(1)).select(*rows.columns, "line_no")
+    return running_sums(rows, ["edition_year"], SCHEDULE_ORDER, line_no=F.lit(1))
 
 
 def master_sink(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -96,6 +96,6 @@ def level_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _repaired_beside_printed(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, outlines = outline.stored_outlines(Inputs(spark, data_dir).outline_rows())
     printed = {"printed_name": F.col("name"), "printed_minor": F.col("minor")}
-    return outline.repair(rows.withColumns(printed), outlines)
+    rows = Inputs(spark, data_dir).outline_rows().withColumns(printed)
+    return outline.over_outlines(rows, outline.repair)

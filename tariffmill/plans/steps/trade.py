@@ -7,7 +7,7 @@ from tariffmill.functions import measures
 from tariffmill.functions.codes import has_product_length
 from tariffmill.functions.periods import time_code
 from tariffmill.functions.text import blank_to_null
-from tariffmill.operators import catalog, chains, facts
+from tariffmill.operators import catalog, chains, facts, pairing
 from tariffmill.operators.catalog import PRODUCT_CATEGORY
 from tariffmill.plans.facts import save_landed_facts
 from tariffmill.schemas import DATASET_PERIOD, MASTER_COLUMNS, PULL
@@ -82,19 +82,21 @@ def country_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_label_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the month and the measure that are read from each observation's measure label."""
-    rows = facts.split_labels(Inputs(spark, data_dir).observations())
+    rows = pairing.split_labels(Inputs(spark, data_dir).observations())
     return rows.select("obs_id", "measure_label", "month", "measure")
 
 
 def measure_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the two sides of the pairing, one under the other: amounts and second quantities."""
-    amounts, quantities = facts.split_measures(Inputs(spark, data_dir).observations())
+    amounts, quantities = pairing.split_measures(Inputs(spark, data_dir).observations())
     return amounts.unionByName(quantities, allowMissingColumns=True)
 
 
 def pair_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair all amounts with their second quantities, before any filter or label is applied."""
-    return facts.pair_measures(Inputs(spark, data_dir).observations())
+    observations = Inputs(spark, data_dir).observations()
+    pairs = pairing.pair_measures(observations, pairing.crowded_cells(observations))
+    return pairs.drop(pairing.SHARD)
 
 
 def master_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +118,7 @@ def enrich_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the region that each observation gets from the country list."""
     inputs = Inputs(spark, data_dir)
-    placed = facts.add_region(facts.split_labels(inputs.observations()), inputs.countries())
+    placed = facts.add_region(pairing.split_labels(inputs.observations()), inputs.countries())
     return placed.select("obs_id", "country", "region")
 
 

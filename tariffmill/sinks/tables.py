@@ -92,17 +92,20 @@ class Table:
         *,
         covering: Collection[Partition] = (),
         order: Sequence[str] = (),
+        split_by: Sequence[str] = (),
         widen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others untouched.
 
         Partitions in ``covering`` are replaced even if ``rows`` has nothing for them. With
-        ``order``, each partition becomes one sorted file, so it must be of bounded size. ``widen``
-        adds bulky columns after the rows have been shuffled to their partitions.
+        ``order``, each partition becomes one sorted file, so it must be of bounded size. Otherwise
+        rows that differ in ``split_by`` may be written by different tasks. ``widen`` adds bulky
+        columns after the rows have been shuffled to their partitions.
         """
         folders = [self._folder(partition) for partition in covering] if self.exists() else []
         old_files = {folder: any_file(self.spark, folder) for folder in folders}
-        self._save(widen(self._cluster(rows, order)), "overwrite")
+        placed = self._sort(rows, order) if order else self._cluster(rows, split_by)
+        self._save(widen(placed), "overwrite")
         for folder, old_file in old_files.items():
             got_no_rows = old_file is not None and exists(self.spark, old_file)
             if got_no_rows:
@@ -127,12 +130,12 @@ class Table:
     def _folder(self, partition: Partition) -> str:
         return "/".join([self.path, *map("{}={}".format, self.partition_by, partition)])
 
-    def _cluster(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-        if order:
-            together = rows.repartition(*self.partition_by)
-            return together.sortWithinPartitions(*self.partition_by, *order)
+    def _sort(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        return rows.repartition(*self.partition_by).sortWithinPartitions(*self.partition_by, *order)
+
+    def _cluster(self, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         # Unlike a repartition, a rebalance splits a hot partition over several tasks.
-        return rows.hint("rebalance", *self.partition_by) if self.rebalance else rows
+        return rows.hint("rebalance", *self.partition_by, *split_by) if self.rebalance else rows
 
     def _save(self, rows: DataFrame, mode: str) -> None:
         writer = self._writer(rows.select(*self._columns())).partitionBy(list(self.partition_by))

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tariffmill.operators.facts import (
     describe,
     product_pairs,
 )
+from tariffmill.operators.pairing import SHARD
 from tariffmill.operators.vintages import as_first_pull, newest_pulls
 from tariffmill.schemas import (
     DATASET_PERIOD,
@@ -40,7 +42,8 @@ def save_facts(
     from_master: Sequence[str] = (),
 ) -> None:
     """Replace months of ``table`` by the facts of ``pairs``, without shuffling any label."""
-    table.replace(pairs, covering=covering, widen=lambda rows: describe(rows, lookups, from_master))
+    add_labels = partial(describe, lookups=lookups, from_master=from_master)
+    table.replace(pairs, covering=covering, split_by=[SHARD], widen=add_labels)
 
 
 class FactStore:

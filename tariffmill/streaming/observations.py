@@ -8,7 +8,7 @@ from tariffmill.functions.codes import chapter_of
 from tariffmill.functions.measures import AMOUNT, SECOND_QUANTITY, is_whole_number
 from tariffmill.functions.periods import first_day, month_index, utc_day
 from tariffmill.functions.text import is_true
-from tariffmill.operators.facts import PAIRING_KEY, join_partners, pairable
+from tariffmill.operators.pairing import PAIRING_KEY, crowded_cells, join_partners, pairable
 from tariffmill.operators.vintages import FIRST_PULL, as_first_pull, newest_pulls
 from tariffmill.schemas import DATASET_PERIOD, PERIOD, PULL
 from tariffmill.sinks.tables import Table, bucket_of, partitions_of
@@ -66,15 +66,17 @@ def stream_pair_measures(
             F.col("landed_at").alias(f"{name}_landed_at"),
         )
 
-    def partners(amounts: DataFrame, quantities: DataFrame) -> DataFrame:
-        return join_partners(
-            side(amounts, AMOUNT, "amount"), side(quantities, SECOND_QUANTITY, "quantity")
-        )
-
     def pair(batch: DataFrame, batch_id: int) -> None:
         earlier = journal.before(batch_id, partitions_of(batch, PERIOD))
         new = batch if earlier.isEmpty() else stage(batch.join(earlier, "obs_id", "left_anti"))
-        found = partners(new, new.unionByName(earlier)).unionByName(partners(earlier, new))
+        known = new.unionByName(earlier)
+        crowded = crowded_cells(known, are_split=True)
+
+        def partners(amounts: DataFrame, quantities: DataFrame) -> DataFrame:
+            amounts = side(amounts, AMOUNT, "amount")
+            return join_partners(amounts, side(quantities, SECOND_QUANTITY, "quantity"), crowded)
+
+        found = partners(new, known).unionByName(partners(earlier, new))
         paired_at = F.greatest("amount_landed_at", "quantity_landed_at")
         with journal.recording(new, batch_id):
             pairs.replace(found.withColumns({"paired_at": paired_at, "batch_id": F.lit(batch_id)}))

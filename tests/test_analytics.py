@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from tariffmill.analytics.overlap import overlaps
-from tariffmill.operators.groups import MAX_GROUP_ROWS, ordered_groups
+from tariffmill.operators.groups import MAX_GROUP_ROWS, over_groups
 from tariffmill.plans import markets, prices, quality, revisions, series, totals
 from tariffmill.plans.steps import trade as steps
 from tests import samples
@@ -60,8 +60,8 @@ def test_a_hot_group_is_cut_into_bounded_slices_even_when_all_rows_tie(spark):
     session = spark.newSession()
     session.conf.set(MAX_GROUP_ROWS, "50")
     rows = frame(session, "key int, place int", [(0, 0)] * 1000 + [(1, 0)])
-    sliced, groups = ordered_groups(rows, ["key"], ["place"])
-    sizes = [size for (size,) in tuples(sliced.groupBy(*groups.columns).count(), "count")]
+    tasks = over_groups(rows, ["key"], ["place"], lambda r, by: r.groupBy(*by.columns).count())
+    sizes = [size for (size,) in tuples(tasks, "count")]
     assert sum(sizes) == 1001 and max(sizes) <= 50
 
 

@@ -2,7 +2,8 @@
 
 import pytest
 
-from tariffmill.operators.facts import Lookups
+from tariffmill.operators.facts import Lookups, product_pairs
+from tariffmill.operators.pairing import SHARD
 from tariffmill.plans import facts, quality, revisions, trade
 from tariffmill.plans.drafts_sql import MASTER_UPSERT
 from tariffmill.plans.responses_sql import CURRENT_ROWS
@@ -16,6 +17,7 @@ from tests import brute_force, samples
 from tests.samples import LOOKUPS, body, observation, response
 from tests.support import (
     arrow_table,
+    assert_job_matches_sql,
     assert_matches_sql,
     assert_same_rows,
     at,
@@ -82,6 +84,20 @@ def test_hand_traced_month(spark, tmp_path):
     ]
 
 
+def test_crowded_cells_are_paired_in_several_shards_and_stay_whole(spark, tmp_path):
+    rows = [
+        *[observation("金額", "1")] * 20_000,
+        *samples.trade("2", "3") * 2,
+        *[observation("数量2", "4", customs=None)] * 20_000,
+        observation("金額", "5", customs=None),
+        *samples.trade("6", "7", month=2),
+    ]
+    inputs = Inputs(spark, land(tmp_path, observations=rows, **LOOKUPS))
+    shards = product_pairs(inputs.observations(), Lookups.read(inputs)).groupBy(SHARD).count()
+    assert max(tuples(shards, "count")) < (10_000,)
+    assert_job_matches_sql(spark, facts.trade_facts, inputs.data_dir)
+
+
 @pytest.mark.parametrize("month", [0, 13, "01"])
 def test_an_impossible_month_is_refused(spark, tiny_dir, month):
     with pytest.raises(ValueError):
