@@ -1,6 +1,6 @@
 """A year of monthly forecasts per heading, tested on the latest year."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tariffmill.analytics.amounts import sum_by
@@ -8,52 +8,35 @@ from tariffmill.operators.catalog import MONTHS
 from tariffmill.schemas import PERIOD
 from tariffmill.workspace import stage
 
-# The level is taken from this many years, the seasonal pattern from this many.
+# Season and growth are learnt from this many years, and the level from the last few of them.
+HISTORY_YEARS = 6
 LEVEL_YEARS = 2
-SEASON_YEARS = 6
 
-# A seasonal factor is drawn towards 1 as if this many more years had shown no season.
-SEASON_PRIOR_YEARS = 2
+# The yearly log growth that is taken as ordinary. An estimate noisier than this is mostly ignored.
+USUAL_GROWTH = 0.08
 
 
 def forecast_latest_year(amounts: DataFrame) -> DataFrame:
     """Forecast each heading's months of the latest year from the years before it.
 
-    The forecast is a level times a seasonal factor. The factor is the month's mean ratio to its
-    year, shrunk towards 1. The level is the median of the recent months without their season,
-    which minimises absolute error for the many headings that trade only now and then.
+    The forecast is a level times a seasonal factor. The level is the median of the recent months
+    without their season and grown to the present; a median minimises absolute error, also for the
+    many headings that trade only now and then. Season and growth are each shrunk by how much they
+    vary from year to year, so a steady heading keeps both and an erratic one gets neither.
 
     ``actual`` and ``naive``, the same month a year before, are returned for comparison.
     """
-    monthly = stage(sum_by(amounts, "heading", *PERIOD))
-    age, amount, ratio = F.col("age"), F.col("amount"), F.col("ratio")
-    grid = (
-        monthly.withColumn("test_year", monthly.agg(F.max("period_year")).scalar())
-        .where(F.col("period_year") < F.col("test_year"))
-        .select("heading", "test_year")
-        .distinct()
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(SEASON_YEARS))))
-        .withColumn("period_month", F.explode(F.lit(list(MONTHS))))
-        .withColumn("period_year", F.col("test_year") - age)
-        .join(monthly, ["heading", *PERIOD], "left")
-        .fillna(0, "amount")
-        .repartition("heading")
-    )
+    age, amount = F.col("age"), F.col("amount")
+    year_mean = F.when(age > 0, F.nullifzero(F.avg(amount).over(_within("age"))))
+    months = _with_growth(_with_season(_recent_months(amounts).withColumn("year_mean", year_mean)))
 
-    heading = Window.partitionBy("heading")
-    same_year = Window.partitionBy("heading", "age")
-    same_month = Window.partitionBy("heading", "period_month")
-    factor = (F.zeroifnull(F.sum(ratio).over(same_month)) + SEASON_PRIOR_YEARS) / (
-        F.count(ratio).over(same_month) + SEASON_PRIOR_YEARS
-    )
     # An older year without any trade is one in which the heading, or the data, did not exist yet.
-    is_recent = (age == 1) | ((age <= LEVEL_YEARS) & ratio.isNotNull())
-    level = F.median(F.when(is_recent, amount / F.col("factor"))).over(heading)
+    is_recent = (age == 1) | ((age <= LEVEL_YEARS) & F.col("year_mean").isNotNull())
+    as_of_now = F.try_divide(amount, "season") * F.exp(F.col("growth") * age)
+    level = F.zeroifnull(F.median(F.when(is_recent, as_of_now)).over(_within()))
+    naive = F.max(F.when(age == 1, amount)).over(_within("period_month"))
     return (
-        grid.withColumn("year_mean", F.when(age > 0, F.avg(amount).over(same_year)))
-        .withColumn("ratio", F.try_divide(amount, "year_mean"))
-        .withColumns({"factor": factor, "naive": F.max(F.when(age == 1, amount)).over(same_month)})
-        .withColumn("forecast", level * F.col("factor"))
+        months.withColumns({"forecast": level * F.col("season"), "naive": naive})
         .where(age == 0)
         .select("heading", *PERIOD, "forecast", amount.alias("actual"), "naive")
     )
@@ -66,3 +49,50 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
         F.sum(F.abs(F.col("forecast") - F.col("actual"))).alias("forecast_error"),
         F.sum(F.abs(F.col("naive") - F.col("actual"))).alias("naive_error"),
     )
+
+
+def _recent_months(amounts: DataFrame) -> DataFrame:
+    """Every month of the test year, of ``age`` 0, and of the years before, for known headings."""
+    monthly = stage(sum_by(amounts, "heading", *PERIOD))
+    return (
+        monthly.withColumn("test_year", monthly.agg(F.max("period_year")).scalar())
+        .where(F.col("period_year") < F.col("test_year"))
+        .select("heading", "test_year")
+        .distinct()
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(HISTORY_YEARS))))
+        .withColumn("period_month", F.explode(F.lit(list(MONTHS))))
+        .withColumn("period_year", F.col("test_year") - F.col("age"))
+        .join(monthly, ["heading", *PERIOD], "left")
+        .fillna(0, "amount")
+        .repartition("heading")
+    )
+
+
+def _with_season(months: DataFrame) -> DataFrame:
+    """Add ``season``: the month's mean ratio to its year, as far as that is more than noise."""
+    ratio, same_month = F.col("amount") / F.col("year_mean"), _within("period_month")
+    measured = months.withColumns(
+        {"swing": F.avg(ratio).over(same_month) - 1, "noise": _variance_of_mean(ratio, same_month)}
+    )
+    noise, spread = (F.avg(value).over(_within()) for value in ("noise", F.pow("swing", 2)))
+    trust = F.greatest(1 - F.try_divide(noise, spread), F.lit(0))
+    return measured.withColumn("season", 1 + trust * F.zeroifnull("swing"))
+
+
+def _with_growth(months: DataFrame) -> DataFrame:
+    """Add ``growth``: the mean yearly log growth, shrunk towards 0 by its uncertainty."""
+    year_before = F.lead("year_mean").over(_within("period_month").orderBy("age"))
+    once_a_year = F.when(F.col("period_month") == 1, F.ln(F.col("year_mean") / year_before))
+    step = F.col("step")
+    trust = USUAL_GROWTH**2 / (USUAL_GROWTH**2 + _variance_of_mean(step, _within()))
+    growth = F.zeroifnull(trust * F.avg(step).over(_within()))
+    return months.withColumn("step", once_a_year).withColumn("growth", growth)
+
+
+def _variance_of_mean(value: Column, window: WindowSpec) -> Column:
+    return F.try_divide(F.var_samp(value).over(window), F.count(value).over(window))
+
+
+def _within(*keys: str) -> WindowSpec:
+    """A window on part of one heading, which has a fixed number of months."""
+    return Window.partitionBy("heading", *keys)

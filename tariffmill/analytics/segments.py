@@ -1,5 +1,7 @@
 """Customs offices clustered by the mix of chapters they export."""
 
+from itertools import islice
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -10,8 +12,10 @@ from tariffmill.workspace import stage
 
 MAX_ITERATIONS = 100
 
-# K-means can leave a segment empty. It is then started again from other centres.
-MAX_STARTS = 10
+# K-means ends in a local optimum, so the best of a few starts is taken. A start that leaves a
+# segment empty does not count.
+STARTS = 3
+MAX_STARTS = 12
 
 
 def office_profiles(amounts: DataFrame) -> DataFrame:
@@ -64,8 +68,9 @@ def _assign(offices: DataFrame, segments: int, seed: int) -> DataFrame:
 
     points = offices.withColumn("features", array_to_vector(F.col("profile")))
     k_means = KMeans(k=segments, maxIter=MAX_ITERATIONS, tol=1e-6, predictionCol="segment")
-    for start in range(MAX_STARTS):
-        model = k_means.setSeed(seed + start).setInitSteps(2 + start).fit(points)
-        if min(model.summary.clusterSizes) > 0:
-            return stage(model.transform(points).drop("features"))
-    raise RuntimeError(f"K-means left a segment empty in each of {MAX_STARTS} starts")
+    fits = (k_means.setSeed(seed + n).setInitSteps(2 + n).fit(points) for n in range(MAX_STARTS))
+    models = list(islice((model for model in fits if all(model.summary.clusterSizes)), STARTS))
+    if not models:
+        raise RuntimeError(f"K-means left a segment empty in each of {MAX_STARTS} starts")
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return stage(best.transform(points).drop("features"))

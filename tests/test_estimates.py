@@ -96,6 +96,17 @@ def test_forecast_beats_repeating_last_year(spark, large_dir, tmp_path):
     assert float(report(tmp_path, "forecast_errors")[0]["forecast_error"]) == pytest.approx(error)
 
 
+def test_forecast_continues_a_steady_trend_and_season(spark, tmp_path):
+    rows = [
+        samples.observation("金額", str(month * 2**step), month=month, year=2018 + step)
+        for step in range(5)
+        for month in range(1, 12)
+    ]
+    forecasts = estimates.export_forecast(spark, land(tmp_path, observations=rows))
+    for row in records(forecasts):
+        assert row["forecast"] == pytest.approx(row["actual"])
+
+
 def test_forecast_does_not_see_the_test_year(spark, tiny_dir, tmp_path):
     altered = land(tmp_path, observations=with_latest_year_altered(tiny_dir, "金額"))
     first, second = (estimates.export_forecast(spark, folder) for folder in (tiny_dir, altered))
