@@ -33,7 +33,7 @@ def forecast_latest_year(amounts: DataFrame) -> DataFrame:
     # An older year without any trade is one in which the heading, or the data, did not exist yet.
     is_recent = (age == 1) | ((age <= LEVEL_YEARS) & F.col("year_mean").isNotNull())
     as_of_now = F.try_divide(amount, "season") * F.exp(F.col("growth") * age)
-    level = F.zeroifnull(F.median(F.when(is_recent, as_of_now)).over(_within()))
+    level = F.zeroifnull(F.percentile(F.when(is_recent, as_of_now), 0.5).over(_within()))
     naive = F.max(F.when(age == 1, amount)).over(_within("period_month"))
     return (
         months.withColumns({"forecast": level * F.col("season"), "naive": naive})
@@ -81,7 +81,8 @@ def _with_season(months: DataFrame) -> DataFrame:
 
 def _with_growth(months: DataFrame) -> DataFrame:
     """Add ``growth``: the mean yearly log growth, shrunk towards 0 by its uncertainty."""
-    year_before = F.lead("year_mean").over(_within("period_month").orderBy("age"))
+    backwards = Window.partitionBy("heading", "period_month").orderBy("age")
+    year_before = F.lead("year_mean").over(backwards)
     once_a_year = F.when(F.col("period_month") == 1, F.ln(F.col("year_mean") / year_before))
     step = F.col("step")
     trust = USUAL_GROWTH**2 / (USUAL_GROWTH**2 + _variance_of_mean(step, _within()))
@@ -94,5 +95,6 @@ def _variance_of_mean(value: Column, window: WindowSpec) -> Column:
 
 
 def _within(*keys: str) -> WindowSpec:
-    """A window on part of one heading, which has a fixed number of months."""
-    return Window.partitionBy("heading", *keys)
+    """All months of one heading that agree in ``keys``, in a fixed order so that sums repeat."""
+    months = Window.partitionBy("heading", *keys).orderBy("period_month", "age")
+    return months.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -67,9 +67,12 @@ def expected_pages(crawls: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
 
 
 def pick_pages(crawls: DataFrame, pages: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
-    """:func:`expected_pages` with the ``page_id`` of the crawl's last successful fetch, or null."""
+    """:func:`expected_pages` with the crawl's last successful fetch of each, if it has one.
+
+    The fetch is given by its ``page_id`` and a ``digest`` of its content.
+    """
     picks = expected_pages(crawls, site).join(_fetches_by_url(pages), ["crawl_id", "url"], "left")
-    return picks.select("crawl_id", "chapter", "edition_year", "url", "page_id")
+    return picks.select("crawl_id", "chapter", "edition_year", "url", "page_id", "digest")
 
 
 def coverage(crawls: DataFrame, pages: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
@@ -103,7 +106,7 @@ def page_versions(pages: DataFrame) -> DataFrame:
         "url",
         "fetched_at",
         "page_id",
-        F.unhex(F.sha2("content", 256)).alias("digest"),
+        _digest().alias("digest"),
         F.octet_length("content").cast("bigint").alias("n_bytes"),
     )
     return over_groups(stage(fetches), ["url"], ["fetched_at", "page_id"], _runs_of_same_digest)
@@ -126,11 +129,17 @@ def _runs_of_same_digest(fetches: DataFrame, urls: Groups) -> DataFrame:
     )
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2("content", 256))
+
+
 def _fetches_by_url(pages: DataFrame) -> DataFrame:
-    """Retries folded into one row per crawl and URL, so that no content is shuffled."""
-    succeeded = F.col("content").isNotNull()
-    return pages.groupBy("crawl_id", "url").agg(
-        F.max(F.when(succeeded, F.struct("fetched_at", "page_id")))["page_id"].alias("page_id"),
+    """Retries folded into one row per crawl and URL. No content is sorted or shuffled."""
+    success = F.when(F.col("content").isNotNull(), F.struct("fetched_at", "page_id"))
+    fetches = pages.select("crawl_id", "url", success.alias("success"), _digest().alias("digest"))
+    return fetches.groupBy("crawl_id", "url").agg(
+        F.max("success")["page_id"].alias("page_id"),
+        F.max_by("digest", "success").alias("digest"),
         F.count("*").alias("n_fetches"),
-        F.count_if(~succeeded).alias("n_failed"),
+        F.count_if(F.isnull("success")).alias("n_failed"),
     )

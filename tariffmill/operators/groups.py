@@ -41,9 +41,10 @@ class Groups:
         """Apply ``compute(rows, window)``, which looks at most ``reach`` rows ahead."""
         return compute(rows, self._window())
 
-    def forward_fill(self, rows: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
-        """Fill nulls in ``column`` with the nearest earlier value of the group and ``within``."""
-        return rows.withColumn(column, F.last(column, ignorenulls=True).over(self._running(within)))
+    def forward_fill(self, rows: DataFrame, *names: str, within: Sequence[str] = ()) -> DataFrame:
+        """Fill nulls in these columns with the last earlier value of the group and ``within``."""
+        so_far = self._running(within)
+        return rows.withColumns({n: F.last(n, ignorenulls=True).over(so_far) for n in names})
 
     def running_sums(self, rows: DataFrame, **terms: Column) -> DataFrame:
         """Add each term's sum over the group's rows up to and including this one."""
@@ -93,15 +94,16 @@ class SlicedGroups(Groups):
         padded = rows.withColumn("_lent", F.lit(False)).unionByName(lent)
         return compute(padded, self._window()).where(~F.col("_lent")).drop("_lent")
 
-    def forward_fill(self, rows: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
+    def forward_fill(self, rows: DataFrame, *names: str, within: Sequence[str] = ()) -> DataFrame:
         rows = stage(rows)
         by = [*self.columns, *within]
-        place = F.when(F.col(column).isNotNull(), F.struct(*self.order))
-        last = rows.groupBy(*by).agg(F.max_by(column, place).alias("_last"))
-        carried = F.last("_last", ignorenulls=True).over(self._earlier_slices(within))
-        rows = rows.join(last.select(*by, carried.alias("_carried")), by)
-        filled = super().forward_fill(rows, column, within)
-        return filled.withColumn(column, F.coalesce(column, "_carried")).drop("_carried")
+        place = F.struct(*self.order)
+        last = (F.max_by(name, F.when(F.isnotnull(name), place)).alias(name) for name in names)
+        earlier = (F.last(n, True).over(self._earlier_slices(within)).alias(n) for n in names)
+        carried = rows.groupBy(*by).agg(*last).select(*by, F.struct(*earlier).alias("_carried"))
+        filled = super().forward_fill(rows.join(carried, by), *names, within=within)
+        values = {name: F.coalesce(name, F.col("_carried")[name]) for name in names}
+        return filled.withColumns(values).drop("_carried")
 
     def running_sums(self, rows: DataFrame, **terms: Column) -> DataFrame:
         totals = rows.groupBy(*self.columns).agg(*(F.sum(t).alias(n) for n, t in terms.items()))

@@ -1,14 +1,18 @@
 """Product masters built from raw tariff pages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffmill.functions.codes import chapter_of, is_ascii_code
 from tariffmill.functions.text import blank_to_null
+from tariffmill.joins import join_null_safe
 from tariffmill.operators.hierarchy import products
 from tariffmill.operators.layout import recover_outlines
 from tariffmill.operators.outline import PAGES, attach_chapter_labels, read_outlines, repair
 from tariffmill.schemas import MASTER_COLUMNS
+from tariffmill.sources.inputs import spread
 from tariffmill.workspace import stage
 
 # How many of a chapter's newest pages are parsed before its older ones are considered.
@@ -34,45 +38,56 @@ def page_masters(pages: DataFrame, chapters: DataFrame, recover: bool = False) -
 def crawl_masters(
     picks: DataFrame, pages: DataFrame, chapters: DataFrame, recover: bool = False
 ) -> DataFrame:
-    """The master rows of the picked pages, with their ``crawl_id`` and ``edition_year``."""
-    picks = picks.select("page_id", "crawl_id", "edition_year")
-    picked = pages.select("page_id", "url", "content").join(picks, "page_id", "left_semi")
-    return (
-        page_masters(picked, chapters, recover)
-        .join(picks, "page_id", "left")
-        .select("crawl_id", "edition_year", "chapter", "row_no", *MASTER_COLUMNS)
+    """The master rows of all picked pages, with their ``crawl_id`` and ``edition_year``.
+
+    Crawling an edition again mostly brings the same bytes again. Of the picks that agree in
+    ``chapter`` and ``digest`` only one is parsed, and its rows serve for all.
+    """
+    twins = ["chapter", "digest"]
+    originals = stage(picks.groupBy(*twins).agg(F.min("page_id").alias("page_id")))
+    built = _picked_masters(originals, pages, chapters, recover).drop("page_id")
+    return picks.join(built, twins).select(
+        "crawl_id", "edition_year", "chapter", "row_no", *MASTER_COLUMNS
     )
 
 
-def yearly_masters(
-    crawls: DataFrame, picks: DataFrame, pages: DataFrame, chapters: DataFrame
+def newest_masters(
+    picks: DataFrame,
+    keys: list[str],
+    recency: Sequence[str],
+    pages: DataFrame,
+    chapters: DataFrame,
 ) -> DataFrame:
-    """One master per year: each chapter comes from the newest crawl that gives rows for it.
+    """For each key, the last pick by ``recency`` whose page gives master rows, joined to these.
 
-    Editions are crawled again and again, so most pages need not be parsed. The few newest pages
-    of each chapter are built first, and all its older ones only if those gave no rows.
+    Where keys have many picks, the few newest of each are built first, and its older ones only if
+    those gave no rows.
     """
-    candidates = stage(
-        picks.where(F.col("page_id").isNotNull()).join(
-            crawls.select("crawl_id", "started_at"), "crawl_id"
-        )
-    )
-    chapter = Window.partitionBy(*_YEAR_CHAPTER)
-    age = F.row_number().over(chapter.orderBy(F.desc("started_at"), F.desc("crawl_id")))
-    newest = candidates.withColumn("age", age).where(F.col("age") <= FIRST_TRIES)
-    built = stage(crawl_masters(newest, pages, chapters))
-    unbuilt = candidates.join(built.select(*_YEAR_CHAPTER).distinct(), _YEAR_CHAPTER, "left_anti")
-    older = unbuilt.join(newest, "page_id", "left_anti")
-    if not older.isEmpty():
-        built = built.unionByName(stage(crawl_masters(older, pages, chapters)))
-
-    source = [*_YEAR_CHAPTER, "crawl_id"]
-    chosen = (
-        candidates.join(built.select(*source).distinct(), source, "left_semi")
-        .groupBy(*_YEAR_CHAPTER)
-        .agg(F.max(F.struct("started_at", "crawl_id"))["crawl_id"].alias("crawl_id"))
-    )
-    return built.join(stage(chosen), source, "left_semi")
+    picks = stage(picks)
+    n_picks, n_keys = picks.agg(F.count("*"), F.approx_count_distinct(F.struct(*keys))).first()
+    if n_picks <= 2 * FIRST_TRIES * n_keys:
+        built = _picked_masters(picks, pages, chapters)
+    else:
+        age = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, recency)))
+        newest = stage(picks.withColumn("age", age).where(F.col("age") <= FIRST_TRIES).drop("age"))
+        built = _picked_masters(newest, pages, chapters)
+        unbuilt = join_null_safe(picks, built.select(*keys).distinct(), keys, "left_anti")
+        older = stage(unbuilt.join(newest, "page_id", "left_anti"))
+        if not older.isEmpty():
+            built = built.unionByName(_picked_masters(older, pages, chapters))
+
+    with_rows = picks.join(built.select("page_id").distinct(), "page_id", "left_semi")
+    chosen = with_rows.groupBy(*keys).agg(F.max_by("page_id", F.struct(*recency)).alias("page_id"))
+    return built.join(stage(chosen), "page_id", "left_semi")
+
+
+def yearly_masters(
+    crawls: DataFrame, picks: DataFrame, pages: DataFrame, chapters: DataFrame
+) -> DataFrame:
+    """One master per year: each chapter comes from the newest crawl that gives rows for it."""
+    found = picks.select("page_id", "crawl_id", *_YEAR_CHAPTER).dropna(subset="page_id")
+    dated = found.join(crawls.select("crawl_id", "started_at"), "crawl_id")
+    return newest_masters(dated, _YEAR_CHAPTER, ("started_at", "crawl_id"), pages, chapters)
 
 
 def drift(built: DataFrame, stored: DataFrame) -> DataFrame:
@@ -105,3 +120,12 @@ def drift(built: DataFrame, stored: DataFrame) -> DataFrame:
         .select(*key, "n_built", "n_stored", finding.alias("finding"))
         .where(F.col("finding").isNotNull())
     )
+
+
+def _picked_masters(
+    picks: DataFrame, pages: DataFrame, chapters: DataFrame, recover: bool = False
+) -> DataFrame:
+    """Each pick joined to the master rows of its ``page_id``. No other page is parsed."""
+    pages = spread(pages.select("page_id", "url", "content"), "page_id")
+    rows = page_masters(pages.join(picks, "page_id", "left_semi"), chapters, recover)
+    return stage(rows.drop("url").join(picks.drop("chapter"), "page_id", "left"))

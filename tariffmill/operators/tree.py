@@ -68,33 +68,27 @@ def indentation_tree(outline: DataFrame, outlines: Groups) -> DataFrame:
 
 def disagreements(repaired: DataFrame, outlines: Groups) -> DataFrame:
     """One row per product and level whose label by code prefix is not that by indentation."""
-    labelled = label_levels(repaired, outlines).select(
-        *outlines.columns,
-        "row_no",
-        "depth",
-        "name",
-        "code",
-        F.when(F.col("is_leaf"), F.array(*(LEVELS[k] for k in INHERITED_LEVELS))).alias("labels"),
+    # The ancestor of depth k is the last row that is no deeper, provided it has just that depth.
+    depth = F.col("depth")
+    markers = {
+        f"above{k}": F.when(depth <= k, F.struct(F.when(depth == k, F.col("name")).alias("name")))
+        for k in INHERITED_LEVELS
+    }
+    rows = outlines.forward_fill(label_levels(repaired, outlines).withColumns(markers), *markers)
+    levels = (
+        F.struct(
+            F.lit(k).alias("level_no"),
+            F.col("code").alias("hs_code"),
+            F.col(LEVELS[k]).alias("by_prefix"),
+            F.col(f"above{k}.name").alias("by_position"),
+        )
+        for k in INHERITED_LEVELS
     )
     by_prefix, by_position = F.col("by_prefix"), F.col("by_position")
-    kind = (
-        F.when(by_prefix.isNull(), "missing")
-        .when(by_position.isNull(), "extra")
-        .otherwise("different")
-    )
+    kind = F.when(by_prefix.isNull(), "missing").when(by_position.isNull(), "extra")
     return (
-        with_lineage(labelled, outlines)
-        .withColumn("names", F.map_from_arrays("lineage.depth", "lineage.name"))
-        .select("*", F.posexplode("labels").alias("level_no", "by_prefix"))
-        .withColumn("by_position", F.try_element_at("names", "level_no"))
+        rows.where("is_leaf")
+        .select(*outlines.keys, "row_no", F.inline(F.array(*levels)))
         .where(~by_prefix.eqNullSafe(by_position))
-        .select(
-            *outlines.keys,
-            "row_no",
-            "level_no",
-            F.col("code").alias("hs_code"),
-            "by_prefix",
-            "by_position",
-            kind.alias("kind"),
-        )
+        .withColumn("kind", kind.otherwise("different"))
     )

@@ -14,7 +14,7 @@ from tariffmill.schemas import (
 )
 from tariffmill.sinks.logs import reporting
 from tariffmill.sinks.published import fact_files
-from tariffmill.sinks.tables import Partition, Table, partitions_of
+from tariffmill.sinks.tables import Table, partitions_of
 from tariffmill.sources.inputs import Inputs
 from tariffmill.stores.facts import FactStore, save_facts
 from tariffmill.stores.loads import MonthlyLoad
@@ -24,12 +24,11 @@ from tariffmill.workspace import output_folder, stage
 MONTHS_PER_COMMIT = 48
 
 
-def save_landed_facts(inputs: Inputs, table: Table) -> list[Partition]:
-    """Replace every month that has observations by its facts, and return those months."""
+def save_landed_facts(inputs: Inputs, table: Table) -> DataFrame:
+    """Replace every month that has observations by its facts, and return the whole table."""
     observations, lookups = inputs.observations(), Lookups.read(inputs)
-    periods = partitions_of(observations, PERIOD)
-    save_facts(table, product_pairs(observations, lookups), lookups, covering=periods)
-    return periods
+    save_facts(table, product_pairs(observations, lookups), lookups, covering=observations)
+    return table.read()
 
 
 def trade_facts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -38,7 +37,7 @@ def trade_facts(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     Every month that has observations is replaced.
     """
     table = Table(spark, f"{output_folder(spark, output_dir)}/facts", FACT_SCHEMA, PERIOD)
-    return table.read(save_landed_facts(Inputs(spark, data_dir), table))
+    return save_landed_facts(Inputs(spark, data_dir), table)
 
 
 def resumable_load(
@@ -112,16 +111,16 @@ def typed_trade_table(
     A value that is no whole number becomes null and keeps its row; the ``unreadable_values``
     report has its text.
     """
+    inputs = Inputs(spark, data_dir)
     folder = output_folder(spark, output_dir)
     files = fact_files(spark, f"{folder}/dataset_facts", with_dataset=True)
-    periods = save_landed_facts(Inputs(spark, data_dir), files)
-
-    text = files.read()
-    table = Table(spark, f"{folder}/typed_facts", facts.typed(text).schema, PERIOD)
     # Both outputs need the files parsed, and neither needs the labels, which are most of the text.
-    text = stage(text.drop(*CHAPTER_LABELS, *LEVELS))
+    text = stage(save_landed_facts(inputs, files).drop(*CHAPTER_LABELS, *LEVELS))
+
+    typed = facts.typed(text)
+    table = Table(spark, f"{folder}/typed_facts", typed.schema, PERIOD)
     with reporting(facts.unreadable_values(text), folder, "unreadable_values"):
-        table.replace(facts.typed(text), covering=periods)
+        table.replace(typed, covering=inputs.observations())
     return table.read().drop(*PERIOD)
 
 

@@ -16,7 +16,7 @@ from tariffmill.workspace import output_folder, stage
 def build_yearly_masters(inputs: Inputs, site: str = DEFAULT_SITE) -> DataFrame:
     """Each year's master from the newest usable page of every chapter."""
     picks = pick_pages(inputs.crawls(), inputs.pages(), site)
-    return master.yearly_masters(inputs.crawls(), picks, inputs.pages_to_parse(), inputs.chapters())
+    return master.yearly_masters(inputs.crawls(), picks, inputs.pages(), inputs.chapters())
 
 
 def audit_and_publish(masters: DataFrame, folder: str, log_prefix: str) -> DataFrame:
@@ -56,8 +56,7 @@ def hs_master(
         reporting(rejected_crawls(crawls), folder, "rejected_crawls"),
         reporting(missing, folder, "missing_pages"),
     ):
-        built = master.crawl_masters(picks, inputs.pages_to_parse(), inputs.chapters(), recover)
-        masters = stage(built)
+        masters = master.crawl_masters(picks, inputs.pages(), inputs.chapters(), recover)
     crawl_master_files(spark, f"{folder}/crawl_masters").replace(masters, order=SCHEDULE_ORDER)
     return masters
 

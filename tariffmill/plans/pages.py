@@ -22,7 +22,7 @@ def edition_pages(
     inputs = Inputs(spark, data_dir)
     rejected = crawls.rejected_crawls(inputs.crawls())
     write_report(rejected, output_folder(spark, output_dir), "rejected_crawls")
-    return crawls.pick_pages(inputs.crawls(), inputs.pages(), site)
+    return crawls.pick_pages(inputs.crawls(), inputs.pages(), site).drop("digest")
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str, *, site: str = DEFAULT_SITE) -> DataFrame:

@@ -8,7 +8,7 @@ from tariffmill.operators import validation
 from tariffmill.operators.catalog import list_problems
 from tariffmill.schemas import PERIOD
 from tariffmill.session import meanwhile
-from tariffmill.sinks.tables import Table, partitions_of
+from tariffmill.sinks.tables import Table
 from tariffmill.sources.inputs import Inputs
 from tariffmill.workspace import output_folder
 
@@ -34,13 +34,12 @@ def observation_quarantine(
     observations = Inputs(spark, data_dir).observations()
     folder = output_folder(spark, output_dir)
     checked = validation.validate(observations)
-    periods = partitions_of(observations, PERIOD)
-    is_sound = F.size("reasons") == 0
+    sound, rejected = checked.where(F.size("reasons") == 0), checked.where(F.size("reasons") > 0)
     accepted = Table(spark, f"{folder}/accepted_observations", observations.schema, PERIOD)
     quarantine = Table(spark, f"{folder}/quarantined_observations", checked.schema, PERIOD)
-    with meanwhile(spark, lambda: quarantine.replace(checked.where(~is_sound), covering=periods)):
-        accepted.replace(checked.where(is_sound), covering=periods)
-    return quarantine.read(periods).select("obs_id", "reasons", "n_copies")
+    with meanwhile(spark, lambda: quarantine.replace(rejected, covering=observations)):
+        accepted.replace(sound, covering=observations)
+    return quarantine.read().select("obs_id", "reasons", "n_copies")
 
 
 def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:

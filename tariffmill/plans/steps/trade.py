@@ -132,4 +132,4 @@ def trade_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_sink(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Publish the facts of landed observations under ``monthly_facts/``, and read them back."""
     files = fact_files(spark, f"{output_folder(spark, output_dir)}/monthly_facts")
-    return files.read(save_landed_facts(Inputs(spark, data_dir), files))
+    return save_landed_facts(Inputs(spark, data_dir), files)

@@ -16,8 +16,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Split a hot join partition even when the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The inputs compress very well, so a file of a few megabytes is already worth splitting.
+    # The data compresses very well, so a few megabytes are already worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -90,19 +90,19 @@ class Table:
         self,
         rows: DataFrame,
         *,
-        covering: Collection[Partition] = (),
+        covering: Collection[Partition] | DataFrame = (),
         order: Sequence[str] = (),
         split_by: Sequence[str] = (),
         widen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others untouched.
 
-        Partitions in ``covering`` are replaced even if ``rows`` has nothing for them. With
-        ``order``, each partition becomes one sorted file, so it must be of bounded size. Otherwise
-        rows that differ in ``split_by`` may be written by different tasks. ``widen`` adds bulky
-        columns after the rows have been shuffled to their partitions.
+        The partitions in ``covering``, given as such or by rows that lie in them, are replaced even
+        if ``rows`` has nothing for them. With ``order``, each partition becomes one sorted file, so
+        it must be of bounded size. Otherwise rows that differ in ``split_by`` may be written by
+        different tasks. ``widen`` adds bulky columns after the shuffle to the partitions.
         """
-        folders = [self._folder(partition) for partition in covering] if self.exists() else []
+        folders = self._folders(covering) if self.exists() else []
         old_files = {folder: any_file(self.spark, folder) for folder in folders}
         placed = self._sort(rows, order) if order else self._cluster(rows, split_by)
         self._save(widen(placed), "overwrite")
@@ -116,8 +116,9 @@ class Table:
 
         ``keys`` must include the partition columns. Only partitions with a key are rewritten.
         """
-        touched = partitions_of(keys, self.partition_by)
-        if touched:
+        if not self.exists():
+            self.replace(rows)
+        elif touched := partitions_of(keys, self.partition_by):
             kept = join_null_safe(self.read(touched), keys, keys.columns, "left_anti")
             self.replace(kept.unionByName(rows.select(*self._columns())), covering=touched)
 
@@ -127,8 +128,11 @@ class Table:
     def _columns(self) -> list[str]:
         return self._struct().fieldNames()
 
-    def _folder(self, partition: Partition) -> str:
-        return "/".join([self.path, *map("{}={}".format, self.partition_by, partition)])
+    def _folders(self, partitions: Collection[Partition] | DataFrame) -> list[str]:
+        if isinstance(partitions, DataFrame):
+            partitions = partitions_of(partitions, self.partition_by)
+        names = (map("{}={}".format, self.partition_by, partition) for partition in partitions)
+        return ["/".join([self.path, *name]) for name in names]
 
     def _sort(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         return rows.repartition(*self.partition_by).sortWithinPartitions(*self.partition_by, *order)

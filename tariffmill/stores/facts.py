@@ -38,7 +38,7 @@ def save_facts(
     table: Table,
     pairs: DataFrame,
     lookups: Lookups,
-    covering: Collection[Partition] = (),
+    covering: Collection[Partition] | DataFrame = (),
     from_master: Sequence[str] = (),
 ) -> None:
     """Replace months of ``table`` by the facts of ``pairs``, without shuffling any label."""
@@ -113,4 +113,4 @@ class FactStore:
         unedited = self._lookups.masters.join(winners, YEAR_CODE, "left_anti")
         masters = unedited.unionByName(winners, allowMissingColumns=True)
         listing_no = F.row_number().over(Window.partitionBy(*YEAR_CODE).orderBy(*MASTER_COLUMNS))
-        return replace(self._lookups, masters=masters.withColumn("listing_no", listing_no))
+        return replace(self._lookups, masters=stage(masters.withColumn("listing_no", listing_no)))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffmill.operators.master import page_masters
+from tariffmill.operators.master import newest_masters
 from tariffmill.schemas import MASTER_COLUMNS, text_columns
 from tariffmill.sinks.tables import Table, bucket_of, partitions_of
-from tariffmill.sources.inputs import Inputs, spread
+from tariffmill.sources.inputs import Inputs
 from tariffmill.streaming.runner import each_batch, run
 from tariffmill.workspace import output_folder, stage
 
@@ -33,22 +33,18 @@ def stream_master_refresh(
     folder = output_folder(spark, output_dir)
     pages = inputs.stream("tariff_pages", files_per_batch).withColumn("bucket", bucket_of("url"))
     master = Table(spark, f"{folder}/live_master", _MASTER_SCHEMA, ("bucket",))
-    fetch = F.struct("fetched_at", "page_id")
-
-    def newest_fetches(rows: DataFrame) -> DataFrame:
-        return stage(rows.groupBy("bucket", "url").agg(F.max(fetch).alias("newest")))
+    key, recency = ["bucket", "url"], ("fetched_at", "page_id")
 
     def refresh(batch: DataFrame, _: int) -> None:
-        stored = newest_fetches(master.read(partitions_of(batch, ["bucket"])))
+        stored = master.read(partitions_of(batch, ["bucket"]))
+        kept = stage(stored.select(*key, F.struct(*recency).alias("kept")).distinct())
         newer = (
-            spread(batch, "page_id")
-            .join(stored, ["bucket", "url"], "left")
-            .where(F.col("newest").isNull() | (fetch > F.col("newest")))
+            batch.select(*key, *recency)
+            .join(kept, key, "left")
+            .where(F.col("kept").isNull() | (F.struct(*recency) > F.col("kept")))
         )
-        built = stage(page_masters(newer.drop("newest"), inputs.chapters()))
-        winners = newest_fetches(built)
-        rows = built.join(winners.select("newest.page_id"), "page_id", "left_semi")
-        master.replace_keys(winners.drop("newest"), rows)
+        rows = newest_masters(newer.drop("kept"), key, recency, batch, inputs.chapters())
+        master.replace_keys(rows.select(*key).distinct(), rows)
 
     run(folder, interval, live_master=each_batch(pages, refresh))
     return master.read().select("url", "row_no", "page_id", *MASTER_COLUMNS)

@@ -111,7 +111,7 @@ def test_forecast_does_not_see_the_test_year(spark, tiny_dir, tmp_path):
     altered = land(tmp_path, observations=with_latest_year_altered(tiny_dir, "金額"))
     first, second = (estimates.export_forecast(spark, folder) for folder in (tiny_dir, altered))
     assert tuples(first, "actual") != tuples(second, "actual")
-    assert_same_rows(first.drop("actual"), tuples(second.drop("actual")))
+    assert tuples(first.drop("actual")) == tuples(second.drop("actual"))
 
 
 def test_imputation_halves_the_error_of_one_overall_price(spark, dirty_dir):

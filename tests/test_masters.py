@@ -139,7 +139,8 @@ def test_release_falls_back_to_old_crawls_and_keeps_other_years(spark, tmp_path)
         tables = {"crawls": crawls, "tariff_pages": fetches, "chapters": samples.CHAPTERS}
         masters.master_release(spark, land(tmp_path / name, **tables), output_dir=str(tmp_path))
 
-    release("first", 2022, [one_product("oldest"), one_product("old"), *[b"busy"] * FIRST_TRIES])
+    error_pages = [b"busy"] * 3 * FIRST_TRIES
+    release("first", 2022, [one_product("oldest"), one_product("old"), *error_pages])
     release("second", 2023, [one_product("other year")])
     published = Inputs(spark, str(tmp_path)).masters()
     assert tuples(published, "edition_year", "level0") == [(2022, "old"), (2023, "other year")]
