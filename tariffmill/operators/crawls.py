@@ -34,8 +34,11 @@ def select_crawls(
     month: int | None = None,
     first_chapter: int | None = None,
     last_chapter: int | None = None,
+    crawl_id: int | None = None,
 ) -> DataFrame:
-    """The crawls of one edition, narrowed to a range of chapters. ``None`` means any."""
+    """One crawl or those of one edition, narrowed to a range of chapters. ``None`` means any."""
+    if crawl_id is not None:
+        crawls = crawls.where(F.col("crawl_id") == crawl_id)
     if year is not None:
         if year < FIRST_EDITION:
             raise ValueError(f"Editions before {FIRST_EDITION} are not supported, got {year}")

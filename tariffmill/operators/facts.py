@@ -52,13 +52,16 @@ def product_observations(observations: DataFrame, lookups: Lookups) -> DataFrame
     return keep_requested(products, lookups.catalog, lookups.month_codes, lookups.category)
 
 
+def master_labels(masters: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Master rows as facts name them, with ``''`` as null, and their ``keep`` columns."""
+    renamed = masters.withColumnsRenamed({"edition_year": "period_year", "unit2": "quantity_unit"})
+    labels = (blank_to_null(F.col(name)).alias(name) for name in MASTER_LABELS)
+    return renamed.select(*PRODUCT_KEY, *labels, *keep)
+
+
 def add_hierarchy(rows: DataFrame, masters: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Add :data:`MASTER_LABELS`, and the master's ``keep`` columns, from the row's own year."""
-    labels = masters.withColumnsRenamed({"edition_year": "period_year", "unit2": "quantity_unit"})
-    labels = labels.select(
-        *PRODUCT_KEY, *(blank_to_null(F.col(name)).alias(name) for name in MASTER_LABELS), *keep
-    )
-    return rows.join(labels, PRODUCT_KEY, "left")
+    """Add :func:`master_labels` from the master of the row's own year."""
+    return rows.join(master_labels(masters, keep), PRODUCT_KEY, "left")
 
 
 def add_region(rows: DataFrame, countries: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def audit_and_publish(masters: DataFrame, folder: str, log_prefix: str) -> DataF
     findings = stage(audit(masters, by=["edition_year"]))
     write_audit_logs(findings, f"{folder}/audit_logs", log_prefix)
     files = master_files(masters.sparkSession, f"{folder}/hs_masters")
-    files.replace(masters, order=SCHEDULE_ORDER)
+    files.replace_sorted(masters, SCHEDULE_ORDER)
     return findings
 
 
@@ -36,19 +36,20 @@ def hs_master(
     month: int | None = None,
     first_chapter: int | None = None,
     last_chapter: int | None = None,
+    crawl_id: int | None = None,
     recover: bool = False,
     site: str = DEFAULT_SITE,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Build the product master of each crawl from its pages: one row per product, six levels.
 
-    All crawls are built unless an edition or a chapter range is given. Each master is saved under
-    ``crawl_masters/`` in the schedule's order. Invalid crawls and missing pages do not stop the
-    job; they go to the ``rejected_crawls`` and ``missing_pages`` reports. ``recover`` mends pages
-    that stray from the usual layout, as :func:`~tariffmill.plans.pages.drifted_page_recovery` does.
+    All crawls are built unless an edition or a crawl is given, and a chapter range narrows them.
+    Each master is saved under ``crawl_masters/`` in the schedule's order. Invalid crawls and
+    missing pages do not stop the job; they go to the ``rejected_crawls`` and ``missing_pages``
+    reports. ``recover`` mends pages that stray from the usual layout.
     """
     inputs = Inputs(spark, data_dir)
-    crawls = select_crawls(inputs.crawls(), year, month, first_chapter, last_chapter)
+    crawls = select_crawls(inputs.crawls(), year, month, first_chapter, last_chapter, crawl_id)
     folder = output_folder(spark, output_dir)
     picks = stage(pick_pages(crawls, inputs.pages(), site))
     missing = picks.where(F.col("page_id").isNull()).drop("page_id")
@@ -57,7 +58,7 @@ def hs_master(
         reporting(missing, folder, "missing_pages"),
     ):
         masters = master.crawl_masters(picks, inputs.pages(), inputs.chapters(), recover)
-    crawl_master_files(spark, f"{folder}/crawl_masters").replace(masters, order=SCHEDULE_ORDER)
+    crawl_master_files(spark, f"{folder}/crawl_masters").replace_sorted(masters, SCHEDULE_ORDER)
     return masters
 
 

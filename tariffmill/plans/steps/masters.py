@@ -41,7 +41,7 @@ def source_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def master_sink(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Publish the built masters under ``hs_masters/`` without an audit, and read them back."""
     files = master_files(spark, f"{output_folder(spark, output_dir)}/hs_masters")
-    files.replace(union_chapters(spark, data_dir), order=SCHEDULE_ORDER)
+    files.replace_sorted(union_chapters(spark, data_dir), SCHEDULE_ORDER)
     return files.read()
 
 

@@ -101,7 +101,7 @@ def full_rebuild(
     inputs = Inputs(spark, data_dir)
     folder = output_folder(spark, output_dir)
     finished = FinishedSteps(spark, f"{folder}/finished_steps")
-    facts = Table(spark, f"{folder}/rebuilt_facts", FACT_SCHEMA, rebalance=False)
+    facts = Table(spark, f"{folder}/rebuilt_facts", FACT_SCHEMA)
 
     if "masters" not in finished:
         audit_and_publish(build_yearly_masters(inputs, site), folder, log_prefix)
@@ -111,6 +111,6 @@ def full_rebuild(
         masters = stage(master_files(spark, f"{folder}/hs_masters").read())
         lookups = Lookups.read(inputs, category, masters)
         periods = partitions_of(inputs.responses(), PERIOD)
-        facts.replace(publish_months(inputs.responses(), lookups, periods, folder))
+        facts.replace_unshuffled(publish_months(inputs.responses(), lookups, periods, folder))
         finished.add("facts")
     return facts.read()

@@ -1,7 +1,7 @@
 """Partitioned Parquet tables in which a write replaces only the partitions it concerns."""
 
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -13,6 +13,9 @@ from tariffmill.workspace import any_file, exists
 
 Partition = tuple[int, ...]
 
+# Partitions, given as such or by rows that lie in them.
+Covering = Collection[Partition] | DataFrame
+
 # Part of the layout of stored tables: changing it means rebuilding them.
 BUCKETS = 16
 
@@ -50,16 +53,12 @@ class Table:
     Writes use Spark's dynamic partition overwrite: new files become visible only when the whole
     write has succeeded, so a lost executor leaves no partial output, and a write may read the
     partitions that it replaces. A table must have one writer at a time.
-
-    Rows are shuffled to their partitions first, so that each gets few files. Switch ``rebalance``
-    off where every write fills a single partition.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     partition_by: tuple[str, ...] = ()
-    rebalance: bool = field(default=True, kw_only=True)
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -79,48 +78,52 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and keep all that are there."""
-        self._save(self._cluster(rows), "append")
+        self._save(self.cluster(rows), "append")
 
     def append_values(self, values: Sequence[tuple]) -> None:
         """Add a few bookkeeping rows, given as tuples, in a single file."""
         rows = pa.Table.from_pylist([dict(zip(self._columns(), row)) for row in values])
         self._save(self.spark.createDataFrame(rows, self._struct()).coalesce(1), "append")
 
-    def replace(
-        self,
-        rows: DataFrame,
-        *,
-        covering: Collection[Partition] | DataFrame = (),
-        order: Sequence[str] = (),
-        split_by: Sequence[str] = (),
-        widen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> None:
+    def cluster(self, rows: DataFrame, *split_by: str) -> DataFrame:
+        """Shuffle rows to their partitions, and apart by ``split_by``, so that files are few."""
+        # Unlike a repartition, a rebalance splits a hot partition over several tasks.
+        return rows.hint("rebalance", *self.partition_by, *split_by)
+
+    def replace(self, rows: DataFrame, covering: Covering = ()) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others untouched.
 
-        The partitions in ``covering``, given as such or by rows that lie in them, are replaced even
-        if ``rows`` has nothing for them. With ``order``, each partition becomes one sorted file, so
-        it must be of bounded size. Otherwise rows that differ in ``split_by`` may be written by
-        different tasks. ``widen`` adds bulky columns after the shuffle to the partitions.
+        The partitions in ``covering`` are replaced even if ``rows`` has nothing for them.
         """
-        folders = self._folders(covering) if self.exists() else []
-        old_files = {folder: any_file(self.spark, folder) for folder in folders}
-        placed = self._sort(rows, order) if order else self._cluster(rows, split_by)
-        self._save(widen(placed), "overwrite")
-        for folder, old_file in old_files.items():
-            got_no_rows = old_file is not None and exists(self.spark, old_file)
-            if got_no_rows:
-                self._writer(self.no_rows().drop(*self.partition_by)).save(folder, mode="overwrite")
+        self.replace_unshuffled(self.cluster(rows), covering)
+
+    def replace_sorted(self, rows: DataFrame, order: Sequence[str]) -> None:
+        """:meth:`replace` with one sorted file per partition, for partitions of bounded size."""
+        together = rows.repartition(*self.partition_by)
+        self.replace_unshuffled(together.sortWithinPartitions(*self.partition_by, *order))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Replace the stored rows that match a row of ``keys`` by ``rows``.
 
-        ``keys`` must include the partition columns. Only partitions with a key are rewritten.
+        ``keys`` must include the partition columns. Only partitions with a key are rewritten, and
+        the rows that stay in them are not shuffled.
         """
         if not self.exists():
             self.replace(rows)
         elif touched := partitions_of(keys, self.partition_by):
             kept = join_null_safe(self.read(touched), keys, keys.columns, "left_anti")
-            self.replace(kept.unionByName(rows.select(*self._columns())), covering=touched)
+            added = self.cluster(rows.select(*self._columns()))
+            self.replace_unshuffled(kept.unionByName(added), covering=touched)
+
+    def replace_unshuffled(self, rows: DataFrame, covering: Covering = ()) -> None:
+        """:meth:`replace` for rows of which each task already holds only a few partitions."""
+        folders = self._folders(covering) if self.exists() else []
+        old_files = {folder: any_file(self.spark, folder) for folder in folders}
+        self._save(rows, "overwrite")
+        for folder, old_file in old_files.items():
+            got_no_rows = old_file is not None and exists(self.spark, old_file)
+            if got_no_rows:
+                self._writer(self.no_rows().drop(*self.partition_by)).save(folder, mode="overwrite")
 
     def _struct(self) -> StructType:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
@@ -128,19 +131,12 @@ class Table:
     def _columns(self) -> list[str]:
         return self._struct().fieldNames()
 
-    def _folders(self, partitions: Collection[Partition] | DataFrame) -> list[str]:
+    def _folders(self, partitions: Covering) -> list[str]:
         if isinstance(partitions, DataFrame):
             partitions = partitions_of(partitions, self.partition_by)
         names = (map("{}={}".format, self.partition_by, partition) for partition in partitions)
         return ["/".join([self.path, *name]) for name in names]
 
-    def _sort(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        return rows.repartition(*self.partition_by).sortWithinPartitions(*self.partition_by, *order)
-
-    def _cluster(self, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
-        # Unlike a repartition, a rebalance splits a hot partition over several tasks.
-        return rows.hint("rebalance", *self.partition_by, *split_by) if self.rebalance else rows
-
     def _save(self, rows: DataFrame, mode: str) -> None:
         writer = self._writer(rows.select(*self._columns())).partitionBy(list(self.partition_by))
         writer.option("partitionOverwriteMode", "dynamic").save(self.path, mode=mode)

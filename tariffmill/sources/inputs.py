@@ -5,9 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tariffmill.schemas import INPUT_SCHEMAS
-from tariffmill.sinks.published import master_files
+from tariffmill.sources.files import read_master_files, read_page_files, read_response_files
 from tariffmill.sources.lists import read_csv_list, read_month_codes_json
-from tariffmill.sources.pages import read_page_files
 from tariffmill.workspace import exists, is_file
 
 
@@ -44,9 +43,9 @@ class Inputs:
         return self._list("chapters")
 
     def masters(self) -> DataFrame:
-        """The yearly product masters; or published master files in ``hs_masters/``."""
+        """The yearly product masters; or the CSV files in ``hs_masters/``."""
         if folder := self._second_form("hs_masters", ""):
-            return master_files(self.spark, folder).read()
+            return read_master_files(self.spark, folder)
         return self._parquet("hs_masters")
 
     def drafts(self) -> DataFrame:
@@ -68,7 +67,9 @@ class Inputs:
         return self._list("countries")
 
     def responses(self) -> DataFrame:
-        """Pages returned by the statistics service."""
+        """Pages returned by the statistics service; or the files in ``stat_responses/``."""
+        if folder := self._second_form("stat_responses", ""):
+            return read_response_files(self.spark, folder)
         return self._parquet("stat_responses")
 
     def responses_to_parse(self) -> DataFrame:

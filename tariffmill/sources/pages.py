@@ -1,35 +1,16 @@
-"""Stored tariff pages: from files or bytes to table rows."""
+"""Stored tariff pages: from bytes to table rows."""
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffmill.sources import markup
-from tariffmill.workspace import qualified
 
 # The helper travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(markup)
 
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read mirrored files as rows of ``tariff_pages``.
-
-    ``<folder>/<crawl_id>/<host>/<path>`` is that crawl's fetch of ``https://<host>/<path>``, made
-    at the file's modification time. Files outside a numbered folder are not pages.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    relative = F.substr(F.col("path"), F.lit(len(qualified(spark, folder)) + 2))
-    layout = r"\A([0-9]+)/(.+)"
-    return files.select(
-        F.xxhash64(relative).alias("page_id"),
-        F.regexp_extract(relative, layout, 1).try_cast("bigint").alias("crawl_id"),
-        F.concat(F.lit("https://"), F.regexp_extract(relative, layout, 2)).alias("url"),
-        F.col("modificationTime").alias("fetched_at"),
-        "content",
-    ).where(F.col("crawl_id").isNotNull())
-
-
 def page_text(content: Column) -> Column:
     """Page bytes decoded as cp932, whatever the page declares."""
 

@@ -1,8 +1,7 @@
 """Stored facts: saving them by month, applying revised statistics and correcting labels."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,8 +11,8 @@ from tariffmill.operators.facts import (
     MASTER_LABELS,
     PRODUCT_KEY,
     Lookups,
-    add_hierarchy,
     describe,
+    master_labels,
     product_pairs,
 )
 from tariffmill.operators.pairing import SHARD
@@ -27,23 +26,23 @@ from tariffmill.schemas import (
     PULL,
     PULL_SCHEMA,
 )
-from tariffmill.sinks.tables import Partition, Table, partitions_of
+from tariffmill.sinks.tables import Covering, Table, partitions_of
 from tariffmill.stores.progress import FinishedSteps
 from tariffmill.workspace import stage
 
 _LABEL_ORIGIN = ("draft_id", "listing_no")
+_CORRECTED = (*MASTER_LABELS, "draft_id")
 
 
 def save_facts(
     table: Table,
     pairs: DataFrame,
     lookups: Lookups,
-    covering: Collection[Partition] | DataFrame = (),
+    covering: Covering = (),
     from_master: Sequence[str] = (),
 ) -> None:
     """Replace months of ``table`` by the facts of ``pairs``, without shuffling any label."""
-    add_labels = partial(describe, lookups=lookups, from_master=from_master)
-    table.replace(pairs, covering=covering, split_by=[SHARD], widen=add_labels)
+    table.replace_unshuffled(describe(table.cluster(pairs, SHARD), lookups, from_master), covering)
 
 
 class FactStore:
@@ -91,17 +90,20 @@ class FactStore:
         offered = winning_rows(drafts)
         self._corrections.append(offered.join(recorded, ["draft_id", "row_no"], "left_anti"))
         winners = stage(winning_rows(self._corrections.read()))
-        wanted = winners.select(*YEAR_CODE, "draft_id").toDF(*PRODUCT_KEY, "wanted_draft")
-
-        is_outdated = ~F.col("draft_id").eqNullSafe(F.col("wanted_draft"))
-        touched = partitions_of(self.read().join(wanted, PRODUCT_KEY).where(is_outdated), PERIOD)
-        if touched:
-            stored = self._facts.read(touched)
-            kept = stored.join(wanted, PRODUCT_KEY, "left_anti")
-            originals = stored.where(F.zeroifnull("listing_no") <= 1)
-            unlabelled = originals.drop(*MASTER_LABELS, "draft_id")
-            corrected = add_hierarchy(unlabelled, winners, ["draft_id"]).dropna(subset="draft_id")
-            self._facts.replace(kept.unionByName(corrected))
+        labels = master_labels(winners, keep=["draft_id"])
+        corrections = labels.select(*PRODUCT_KEY, F.struct(*_CORRECTED).alias("new"))
+        new = F.col("new")
+
+        is_outdated = ~F.col("draft_id").eqNullSafe(new["draft_id"])
+        outdated = self.read().join(corrections, PRODUCT_KEY).where(is_outdated)
+        if touched := partitions_of(outdated, PERIOD):
+            values = {c: F.when(new.isNull(), F.col(c)).otherwise(new[c]) for c in _CORRECTED}
+            self._facts.replace_unshuffled(
+                self._facts.read(touched)
+                .join(corrections, PRODUCT_KEY, "left")
+                .where(new.isNull() | (F.zeroifnull("listing_no") <= 1))
+                .withColumns(values)
+            )
 
     def read(self) -> DataFrame:
         """All stored facts."""

@@ -56,7 +56,7 @@ def stream_pair_measures(
         "obs_id", *key, "measure", "value", "landed_at"
     )
     journal = Journal(spark, f"{folder}/measure_journal", measures.schema, PERIOD)
-    pairs = Table(spark, f"{folder}/pairs", _PAIR_SCHEMA, ("batch_id",), rebalance=False)
+    pairs = Table(spark, f"{folder}/pairs", _PAIR_SCHEMA, ("batch_id",))
 
     def side(rows: DataFrame, measure: str, name: str) -> DataFrame:
         return rows.where(F.col("measure") == measure).select(
@@ -78,8 +78,9 @@ def stream_pair_measures(
 
         found = partners(new, known).unionByName(partners(earlier, new))
         paired_at = F.greatest("amount_landed_at", "quantity_landed_at")
+        found = found.withColumns({"paired_at": paired_at, "batch_id": F.lit(batch_id)})
         with journal.recording(new, batch_id):
-            pairs.replace(found.withColumns({"paired_at": paired_at, "batch_id": F.lit(batch_id)}))
+            pairs.replace_unshuffled(found)
 
     run(folder, interval, pairs=each_batch(measures, pair, lambda batch: batch.distinct()))
     return pairs.read().drop("batch_id")

@@ -1,6 +1,7 @@
 """Slow, plain restatements of the page and hierarchy rules, one page at a time."""
 
 import re
+from functools import cache
 from html.parser import HTMLParser
 
 from tariffmill.plans.pages_sql import EDITION_PAGES
@@ -37,6 +38,7 @@ def _descendants(element):
             yield from _descendants(child)
 
 
+@cache
 def html_rows(content: bytes | None) -> list[list[str]]:
     """The cell texts of every table row, from a full document tree."""
     tree = _Tree()
@@ -52,6 +54,7 @@ def html_rows(content: bytes | None) -> list[list[str]]:
     return [[text(cell) for cell in elements(row, "td")] for row in elements(tree.open[0], "tr")]
 
 
+@cache
 def depth(name: str) -> int:
     return re.match("－*", name).end()
 
@@ -147,6 +150,7 @@ def page_master(page: dict) -> list[dict]:
     return [page | product for product in products(body_rows(page), page["chapter"])]
 
 
+@cache
 def crawl_masters(data_dir: str) -> list[dict]:
     """The master rows of every crawl."""
     pages = {page["page_id"]: page for page in labelled_pages(data_dir)}

@@ -41,7 +41,9 @@ def land(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     for name, rows in tables.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir())):03d}.parquet")
+        # A running stream must not see the file before it is whole.
+        pq.write_table(arrow_table(name, rows), table / "_landing")
+        (table / "_landing").rename(table / f"{len(list(table.iterdir())):03d}.parquet")
     return str(folder)
 
 

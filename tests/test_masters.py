@@ -171,6 +171,17 @@ def test_audit_logs_are_ordered_marked_and_kept(spark, tmp_path):
     assert lines[13] == ["level2", "-が2つではない", "1"]
 
 
+def test_each_draft_gets_its_own_log_and_list_of_violations(spark, tmp_path):
+    rows = [{"draft_id": n, "edition_year": 2022, "row_no": 1, "hs_code": f"{n}"} for n in (1, 2)]
+    data_dir = land(tmp_path, master_drafts=rows)
+    drafts.quality_report(spark, data_dir, log_dir=f"{data_dir}/logs", log_prefix="check")
+    assert len(list(tmp_path.glob("logs/log=*_check_2022/draft_id=[12]/*.csv"))) == 2
+
+    drafts.master_violations(spark, data_dir, output_dir=data_dir)
+    (second_draft,) = tmp_path.glob("reports/violations/*/draft_id=2")
+    assert csv_lines(second_draft)[1:] == [["1", "hs_code", "bad_code", "2"]]
+
+
 def test_audit_skips_the_checks_of_an_absent_column(spark):
     findings = audit(frame(spark, "hs_masters", [(2022,)]).drop("hs_code"))
     assert len(tuples(findings)) == 21

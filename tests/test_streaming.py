@@ -1,6 +1,8 @@
 """Streams end up with the batch result whatever the order, batching and restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -104,6 +106,23 @@ def test_only_the_newest_complete_pull_is_ever_published(spark, tmp_path):
     assert published_after(response(None, 2, pull_no=2, fetched_at=at(1))) == ["first"]
 
 
+def test_with_an_interval_a_job_keeps_running_until_it_is_stopped(spark, tmp_path):
+    data_dir = land(tmp_path, observations=samples.trade("1"))
+    options = {"output_dir": data_dir, "interval": "1 second"}
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(observations.stream_arrivals, spark, data_dir, **options)
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            land(tmp_path, observations=samples.trade("2"))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(job.result(), "n_delivered") == [(4,)]
+
+
 def test_pages_in_pieces(spark, dirty_dir, tmp_path, monkeypatch):
     land(tmp_path, chapters=stored(dirty_dir, "chapters"))
     fetches = stored(dirty_dir, "tariff_pages")

@@ -84,6 +84,29 @@ def test_hand_traced_month(spark, tmp_path):
     ]
 
 
+def test_a_month_from_loose_files_alone(spark, tmp_path):
+    amount, quantity = samples.trade("500", "5")
+    master_header = ",".join([*FACT_HEADER[5:16], "単位2"])
+    files = {
+        "stat_responses/A/2022/01/1/1.csv": body([amount], next_key=2),
+        "stat_responses/A/2022/01/1/2.csv": body([quantity], line_end="\r\n"),
+        "stat_responses/notes.txt": "not a response",
+        "hs_masters/品目 表_2022.csv": f"{master_header}\r\n,,,,010121000,Horses,,,,,,NO\r\n",
+        "hs_masters/品目 表_2021.csv": f"{master_header}\n,,,,010121000,Old horses,,,,,,NO\n",
+        "hs_masters/sections.csv": "not,a,master\n1,2,3\n",
+        "dataset_catalog.csv": "dataset_id,category,year\nA,HS,2022\n",
+        "countries.csv": "国,地域\nAland,North\n",
+        "month_codes.json": '{"01": "13,12"}',
+    }
+    for name, text in files.items():
+        path = tmp_path / "入 力" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+    result = trade.monthly_trade(spark, str(tmp_path / "入 力"))
+    row = tuples(result, "region", "level0", "amount", "quantity", "quantity_unit")
+    assert row == [("North", "Horses", "500", "5", "NO")]
+
+
 def test_crowded_cells_are_paired_in_several_shards_and_stay_whole(spark, tmp_path):
     rows = [
         *[observation("金額", "1")] * 20_000,
