@@ -5,6 +5,7 @@ The layers, from the bottom up:
 * ``functions``: column expressions for codes, labels, measures and periods.
 * ``sources`` and ``sinks``: readers with declared schemas, and writers.
 * ``operators`` and ``analytics``: transformations from DataFrames to a DataFrame.
+* ``stores``: tables that later runs update.
 * ``plans`` and ``streaming``: whole jobs, called as ``job(spark, data_dir, **options)``.
 """
 

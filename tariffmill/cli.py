@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import re
 import typing
 from collections.abc import Sequence
 
@@ -17,9 +18,12 @@ def build_parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in all_jobs().items():
-        description = inspect.getdoc(job)
+        description = re.sub(":func:|`", "", inspect.getdoc(job))
         command = commands.add_parser(
-            name, help=description.splitlines()[0].replace("%", "%%"), description=description
+            name,
+            help=description.splitlines()[0].replace("%", "%%"),
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--result", help="save the result as Parquet in this new folder")

@@ -101,6 +101,7 @@ def follow(cursors: DataFrame) -> Chains:
 
 def rows_of(responses: DataFrame, pages: DataFrame) -> DataFrame:
     """The observations on the given pages, such as the current ones. No other body is parsed."""
+    # Staged, the ids have a known size, and while that is small no body needs to be shuffled.
     wanted = stage(pages.select("response_id"))
     chosen = spread(responses, "response_id").join(wanted, "response_id", "left_semi")
     return bodies.response_rows(chosen)

@@ -55,6 +55,17 @@ def select_crawls(
     )
 
 
+def implied_crawls(pages: DataFrame, year: int, month: int) -> DataFrame:
+    """Crawls for pages that came without a record of any: each asked for this whole edition."""
+    return pages.groupBy("crawl_id").agg(
+        F.lit(year).alias("edition_year"),
+        F.lit(month).alias("edition_month"),
+        F.lit(FIRST_CHAPTER).alias("first_chapter"),
+        F.lit(LAST_CHAPTER).alias("last_chapter"),
+        F.min("fetched_at").alias("started_at"),
+    )
+
+
 def expected_pages(crawls: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
     """One row per valid crawl and chapter in its range, with the chapter's ``url``."""
     first = F.greatest("first_chapter", F.lit(FIRST_CHAPTER))

@@ -6,17 +6,20 @@ from pyspark.sql import functions as F
 from tariffmill.functions.urls import DEFAULT_SITE
 from tariffmill.operators import master
 from tariffmill.operators.audit import audit
-from tariffmill.operators.crawls import pick_pages, rejected_crawls, select_crawls
+from tariffmill.operators.crawls import implied_crawls, pick_pages, rejected_crawls, select_crawls
 from tariffmill.sinks.logs import DEFAULT_LOG_PREFIX, reporting, write_audit_logs
 from tariffmill.sinks.published import SCHEDULE_ORDER, crawl_master_files, master_files
 from tariffmill.sources.inputs import Inputs
 from tariffmill.workspace import output_folder, stage
 
 
-def build_yearly_masters(inputs: Inputs, site: str = DEFAULT_SITE) -> DataFrame:
-    """Each year's master from the newest usable page of every chapter."""
-    picks = pick_pages(inputs.crawls(), inputs.pages(), site)
-    return master.yearly_masters(inputs.crawls(), picks, inputs.pages(), inputs.chapters())
+def build_yearly_masters(
+    inputs: Inputs, site: str = DEFAULT_SITE, year: int | None = None
+) -> DataFrame:
+    """The master of each year, or of one, from the newest usable page of every chapter."""
+    crawls = select_crawls(inputs.crawls(), year)
+    picks = pick_pages(crawls, inputs.pages(), site)
+    return master.yearly_masters(crawls, picks, inputs.pages(), inputs.chapters())
 
 
 def audit_and_publish(masters: DataFrame, folder: str, log_prefix: str) -> DataFrame:
@@ -44,12 +47,17 @@ def hs_master(
     """Build the product master of each crawl from its pages: one row per product, six levels.
 
     All crawls are built unless an edition or a crawl is given, and a chapter range narrows them.
+    Given both ``year`` and ``month``, the job needs no ``crawls`` table. ``recover`` mends pages
+    that stray from the usual layout.
+
     Each master is saved under ``crawl_masters/`` in the schedule's order. Invalid crawls and
-    missing pages do not stop the job; they go to the ``rejected_crawls`` and ``missing_pages``
-    reports. ``recover`` mends pages that stray from the usual layout.
+    missing pages do not stop the job, but go to the reports ``rejected_crawls`` and
+    ``missing_pages``.
     """
     inputs = Inputs(spark, data_dir)
-    crawls = select_crawls(inputs.crawls(), year, month, first_chapter, last_chapter, crawl_id)
+    is_implied = year is not None and month is not None and not inputs.has("crawls")
+    crawls = implied_crawls(inputs.pages(), year, month) if is_implied else inputs.crawls()
+    crawls = select_crawls(crawls, year, month, first_chapter, last_chapter, crawl_id)
     folder = output_folder(spark, output_dir)
     picks = stage(pick_pages(crawls, inputs.pages(), site))
     missing = picks.where(F.col("page_id").isNull()).drop("page_id")
@@ -66,16 +74,17 @@ def master_release(
     spark: SparkSession,
     data_dir: str,
     *,
+    year: int | None = None,
     site: str = DEFAULT_SITE,
     log_prefix: str = DEFAULT_LOG_PREFIX,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Build one master per year from the newest pages, audit it, publish it and return the audit.
 
-    Only the years that were built are replaced under ``hs_masters/``; each run adds its own logs
-    under ``audit_logs/``.
+    All crawled years are built unless one is given. Only those are replaced under ``hs_masters/``,
+    and each run adds its own logs under ``audit_logs/``.
     """
-    masters = build_yearly_masters(Inputs(spark, data_dir), site)
+    masters = build_yearly_masters(Inputs(spark, data_dir), site, year)
     return audit_and_publish(masters, output_folder(spark, output_dir), log_prefix)
 
 

@@ -20,6 +20,10 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
+    def has(self, table: str) -> bool:
+        """Whether the folder holds this table as Parquet."""
+        return exists(self.spark, self._path(table))
+
     def crawls(self) -> DataFrame:
         """Runs of the page fetcher, each for one edition and a range of chapters."""
         return self._parquet("crawls")
@@ -106,8 +110,7 @@ class Inputs:
 
     def _second_form(self, table: str, suffix: str) -> str | None:
         path = self._path(table, suffix)
-        usable = not exists(self.spark, self._path(table)) and exists(self.spark, path)
-        return path if usable else None
+        return path if not self.has(table) and exists(self.spark, path) else None
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

@@ -6,6 +6,9 @@ from html import unescape
 # Pages declare Shift_JIS but hold cp932. Only cp932 reads bytes 81 7C as the indent mark.
 ENCODING = "cp932"
 
+# By far the most common text that needs unescaping.
+_BLANK_CELL = "&nbsp;"
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+(?:>|\Z)"""
 
 # Matches all that is not text, and captures the name of a tag that gives a table its shape.
@@ -61,7 +64,8 @@ def table_rows(page: str, include_nested: bool = True) -> list[list[str]]:
             case "/table":
                 row, cell = enclosing.pop() if enclosing else (None, None)
         if text:
-            text = unescape(text)
+            if "&" in text:
+                text = "\N{NO-BREAK SPACE}" if text == _BLANK_CELL else unescape(text)
             if cell is not None:
                 cell.append(text)
             for _, outer_cell in around:

@@ -126,6 +126,22 @@ def test_a_master_can_be_built_from_a_page_with_moved_columns(spark, tmp_path):
     assert tuples(built, "hs_code", "level0", "level1") == [("010121000", "馬", "－繁殖用")]
 
 
+def test_one_edition_needs_no_table_of_crawls(spark, tmp_path):
+    fetches = [samples.page(1, "01", one_product(str(year)), year) for year in (2022, 2023)]
+    data_dir = land(tmp_path, tariff_pages=fetches, chapters=samples.CHAPTERS)
+    built = masters.hs_master(spark, data_dir, year=2023, month=1)
+    assert tuples(built, "edition_year", "level0") == [(2023, "2023")]
+
+
+def test_identical_bytes_are_read_by_the_rules_of_each_chapter(spark, tmp_path):
+    content = samples.html([("0101.00", "", "Top", "", ""), ("", "100", "－－Deep", "", "KG")])
+    crawls = [(crawl_id, 2022, 1, 1, 97, at(0)) for crawl_id in (1, 2)]
+    fetches = [samples.page(*place, content) for place in [(1, "01"), (2, "01"), (2, "80")]]
+    data_dir = land(tmp_path, crawls=crawls, tariff_pages=fetches, chapters=samples.CHAPTERS)
+    built = tuples(masters.hs_master(spark, data_dir), "crawl_id", "chapter", "hs_code")
+    assert built == [(1, "01", "010100100"), (2, "01", "010100100"), (2, "80", "100")]
+
+
 @pytest.mark.parametrize("edition", [{"year": 2009}, {"month": 13}])
 def test_an_impossible_edition_is_refused(spark, tiny_dir, edition):
     with pytest.raises(ValueError):
