@@ -50,7 +50,13 @@ def test_unruly_rows(spark, unruly_dir, job):
 
 
 @pytest.mark.parametrize(
-    "job", [totals.flow_pareto, prices.unit_value_outliers, markets.flow_balancing]
+    "job",
+    [
+        totals.flow_pareto,
+        prices.unit_value_outliers,
+        markets.flow_balancing,
+        markets.complexity_scores,
+    ],
 )
 def test_groups_of_any_size(spark, unruly_dir, either_grouping, job):
     assert_job_matches_sql(spark, job, unruly_dir)
