@@ -1,8 +1,8 @@
 """A robust-pruned proximity graph (Subramanya et al., 2019) over the vectors of one shard.
 
-Nearness is the inner product. For building, all vectors are lifted onto a sphere by one more
-coordinate, on which the largest inner product is also the shortest distance. Searches and prunes
-work on many points at once, one matrix row for each.
+Nearness is the inner product, which ranks both a search's beam and a node's proposed neighbours.
+Pruning is about which way an edge leads, so it measures distances between directions and ignores
+lengths. Searches and prunes work on many points at once, one matrix row for each.
 """
 
 from dataclasses import dataclass
@@ -32,7 +32,7 @@ class Building:
 
 
 class Graph(NamedTuple):
-    """Each node's ``points`` row, its ``edges`` padded by :data:`NO_NODE`, and where searches start."""
+    """The nodes' ``points``, their ``edges`` padded by :data:`NO_NODE`, and those to start at."""
 
     points: np.ndarray
     edges: np.ndarray
@@ -75,27 +75,21 @@ def build_graph(vectors: np.ndarray, building: Building) -> Graph:
     order = np.random.default_rng(building.seed).permutation(len(vectors))
     # Spare room lets reverse edges gather, so that a node is not pruned for every single one.
     edges = np.full((len(vectors), building.degree * 3 // 2), NO_NODE, np.int32)
-    lifted = _lifted(vectors)
+    scaled = vectors / np.abs(vectors).max()
     inserted = 1
     while inserted < len(order):
-        graph = Graph(lifted, edges, order[: min(inserted, building.n_entries)])
+        graph = Graph(scaled, edges, order[: min(inserted, building.n_entries)])
         nodes = order[inserted : inserted + min(inserted // 8 + 1, POINTS_AT_ONCE)]
-        _, proposed = graph.search(lifted[nodes], building.beam)
+        _, proposed = graph.search(scaled[nodes], building.beam)
         _prune(graph, nodes, proposed, building)
         _add_reverse_edges(graph, nodes, building)
         inserted += len(nodes)
-    # The longest vectors, which have the least lift, are the likeliest answers to any query.
-    longest = np.argsort(lifted[:, -1], kind="stable")[: building.n_entries]
+    # The longest vectors are the likeliest answers to any query.
+    longest = np.argsort(-np.linalg.norm(scaled, axis=1), kind="stable")[: building.n_entries]
     entries = np.union1d(order[: building.n_entries], longest)
     return Graph(vectors, edges, np.union1d(entries, _unreachable(edges, entries)))
 
 
-def _lifted(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max()
-    scaled /= np.linalg.norm(scaled, axis=1).max()
-    return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
-
-
 def _best(count: int, nearness: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
     """In each row of each matrix, the ``count`` columns with the greatest ``nearness``."""
     columns = np.argpartition(-nearness, count - 1, axis=1)[:, :count]
@@ -106,22 +100,31 @@ def _best(count: int, nearness: np.ndarray, *others: np.ndarray) -> list[np.ndar
 def _prune(graph: Graph, nodes: np.ndarray, candidates: np.ndarray, building: Building) -> None:
     """Replace each node's edges by a diverse few of its candidates, nearest first.
 
-    A candidate's *shadow* is how many times nearer than the node a kept neighbour is to it. Those in
-    no shadow are kept before those within the relaxation, so a dense cluster keeps its ways out.
+    A candidate's *shadow* is how many times nearer than the node a kept neighbour is to it. Those
+    in no shadow are kept before those within the relaxation, so a dense cluster keeps its ways out.
     """
-    points, rows = graph.points[candidates], np.arange(len(nodes))
-    distances = _distances((points @ graph.points[nodes, :, None])[:, :, 0])
-    products = points @ points.transpose(0, 2, 1)
+    nearness = (graph.points[candidates] @ graph.points[nodes, :, None])[:, :, 0]
+    candidates = np.take_along_axis(candidates, np.argsort(-nearness, axis=1), axis=1)
+    directions, rows = _directions(graph.points[candidates]), np.arange(len(nodes))
+    distances = _distances((directions @ _directions(graph.points[nodes])[:, :, None])[:, :, 0])
+    products = directions @ directions.transpose(0, 2, 1)
     shadows = np.where(candidates == NO_NODE, np.inf, 0.0)
     graph.edges[nodes] = NO_NODE
     for slot in range(building.degree):
         is_left = shadows < building.relaxation
-        chosen = np.where(is_left, distances + 2 * (shadows > 1), np.inf).argmin(axis=1)
-        graph.edges[nodes, slot] = np.where(is_left[rows, chosen], candidates[rows, chosen], NO_NODE)
+        chosen = (is_left.astype(np.int8) + (shadows < 1)).argmax(axis=1)
+        graph.edges[nodes, slot] = np.where(
+            is_left[rows, chosen], candidates[rows, chosen], NO_NODE
+        )
         shadows = np.maximum(shadows, distances / _distances(products[rows, chosen]))
         shadows[rows, chosen] = np.inf
 
 
+def _directions(points: np.ndarray) -> np.ndarray:
+    lengths = np.sqrt(np.einsum("...i,...i", points, points))
+    return points / np.maximum(lengths, np.finfo(float).tiny)[..., None]
+
+
 def _distances(products: np.ndarray) -> np.ndarray:
     """Distances on the unit sphere, which are at most 2, and here never quite 0."""
     return np.sqrt(np.maximum(2 - 2 * products, 1e-30))
