@@ -107,41 +107,42 @@ class _Stock:
         others = self._left_beside([largest])
         # No filling with more waste than the best single item leaves can be undominated.
         best_single = ((others | 1) & _up_to(room)).bit_length() - 1
-        sums = 1 << room if best_single == room else self._subset_sums(others, room)
+        gaps = 1 if best_single == room else self._gaps(others, room)
         for waste in range(min(max_waste, room - best_single) + 1):
             if room - waste == best_single:
                 self.steps_left -= 1
                 yield [largest, best_single] if best_single else [largest]
-            elif sums >> (room - waste) & 1:
-                completions = self._completions([largest], others, room - waste, sums)
+            elif gaps >> waste & 1:
+                completions = self._completions(largest, others, room - waste, gaps)
                 yield from (items for items in completions if not self._is_dominated(items, waste))
 
-    def _completions(self, start: Bin, usable: int, missing: int, sums: int) -> Iterator[Bin]:
-        """Every way to add exactly ``missing`` to ``start``, longest items first."""
-        pending = [(start, usable & _up_to(missing), missing)]
+    def _completions(self, largest: int, usable: int, missing: int, gaps: int) -> Iterator[Bin]:
+        """Every way to add exactly ``missing`` to the largest item, longest items first."""
+        room = self.capacity - largest
+        pending = [([largest], usable, missing)]
         while pending and self.steps_left > 0:
             self.steps_left -= 1
             items, usable, missing = pending.pop()
             if not missing:
                 yield items
-            elif usable:
-                length = usable.bit_length() - 1
-                shorter = usable ^ (1 << length)
-                spare = self.counts[length] - start.count(length)
+            # An item can come next only if some others add up to what is then still missing.
+            elif promising := usable & gaps >> (room - missing):
+                length = promising.bit_length() - 1
+                shorter = usable & _up_to(length - 1)
+                spare = self.counts[length] - (length == largest)
                 for copies in range(min(spare, missing // length) + 1):
-                    rest = missing - copies * length
-                    if sums >> rest & 1:
-                        pending.append((items + [length] * copies, shorter & _up_to(rest), rest))
+                    pending.append((items + [length] * copies, shorter, missing - copies * length))
 
-    def _subset_sums(self, usable: int, room: int) -> int:
-        sums, fitting = 1, _up_to(room)
-        usable &= fitting
+    def _gaps(self, usable: int, room: int) -> int:
+        """The set of what may be left of ``room`` once some of the usable items are in it."""
+        gaps = 1 << room
+        usable &= _up_to(room)
         while usable:
             length = usable.bit_length() - 1
             usable ^= 1 << length
             for _ in range(min(self.counts[length], room // length)):
-                sums |= (sums << length) & fitting
-        return sums
+                gaps |= gaps >> length
+        return gaps
 
     def _is_dominated(self, items: Bin, waste: int) -> bool:
         """Whether an item outside the bin fits in place of some inside, and fills no less."""

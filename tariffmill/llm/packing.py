@@ -32,8 +32,9 @@ def cut_documents(
 ) -> DataFrame:
     """Tokenize each document, add ``end_id``, and cut it into pieces of at most ``capacity`` ids.
 
-    All pieces but the first are full. A piece has its ``doc_id``, its number ``piece``, its ``start``
-    in the document, its ``length``, its ``ids`` and their CRC-32 as little-endian 32-bit integers.
+    All pieces but the first are full. A piece has its ``doc_id``, its number ``piece``, its
+    ``start`` in the document, its ``length``, its ``ids`` and their CRC-32 as little-endian 32-bit
+    integers.
 
     A null or empty text is a piece of just ``end_id``. Rows without an id are left out, and rows
     that share one are one document.
@@ -50,9 +51,13 @@ def cut_documents(
 
 
 def pack_pieces(
-    pieces: DataFrame, *, capacity: int = 1024, shard_pieces: int = 50_000, steps_per_piece: int = 40
+    pieces: DataFrame,
+    *,
+    capacity: int = 1024,
+    shard_pieces: int = 50_000,
+    steps_per_piece: int = 10,
 ) -> DataFrame:
-    """Give each piece of :func:`cut_documents` a ``sequence_id`` and an ``offset``, without ``ids``.
+    """Replace the ``ids`` of :func:`cut_documents` by a ``sequence_id`` and an ``offset``.
 
     A sequence holds at most ``capacity`` ids, with no gaps. Every piece is placed. A shard's search
     may take ``steps_per_piece`` for each of its ``shard_pieces``, and then keeps the best packing
