@@ -62,7 +62,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, each to the Parquet that the last one wrote."""
+    """Apply all stages to the folder's ``documents``, each to the Parquet of the one before."""
     docs = read_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))

@@ -52,7 +52,8 @@ def backoff_scores(
     A word's score is the count of the longest known n-gram that ends in it, over the count of that
     n-gram without the word, times ``backoff`` for each longer n-gram that is unknown. For a single
     word it is its count plus one, over all words plus one. Case is ignored. ``log_score`` sums the
-    natural logarithms, and ``n_matched[n]`` counts the words whose longest known n-gram has n words.
+    natural logarithms, and ``n_matched[n]`` counts the words whose longest known n-gram has n
+    words.
 
     Counts come from all of ``reference``. Without one they come from all *other* documents, since
     otherwise every n-gram would vouch for itself.
@@ -84,8 +85,8 @@ def backoff_scores(
     def sum_scores(block: pa.Table, counts: pa.Table) -> pa.Table:
         return _sum_scores(block, counts, order, backoff, is_own_model)
 
-    summed = blocks.groupBy("block").cogroup(joined.groupBy("block")).applyInArrow(sum_scores, SUMMED)
-    summed = stage(summed)
+    answered = blocks.groupBy("block").cogroup(joined.groupBy("block"))
+    summed = stage(answered.applyInArrow(sum_scores, SUMMED))
     if is_own_model:
         n_known = F.lit(summed.agg(F.sum("n_words")).first()[0] or 0) - F.col("n_words")
     else:
@@ -125,11 +126,16 @@ def _gram_starts(n_words: np.ndarray, n: int) -> np.ndarray:
 
 def _explode(block: pa.Table, order: int, n_partitions: int, is_counted: bool) -> Iterator[dict]:
     hashes, n_words = _block_words(block)
-    bounds = np.arange(1, n_partitions, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // n_partitions)
+    width = np.iinfo(np.uint64).max // n_partitions
+    bounds = np.arange(1, n_partitions, dtype=np.uint64) * np.uint64(width)
     for n in range(1, order + 1):
-        grams, counts = np.unique(gram_hashes(hashes, n)[_gram_starts(n_words, n)], return_counts=True)
+        grams, counts = np.unique(
+            gram_hashes(hashes, n)[_gram_starts(n_words, n)], return_counts=True
+        )
         cuts = np.searchsorted(grams, bounds)
-        for partition, (some, times) in enumerate(zip(np.split(grams, cuts), np.split(counts, cuts))):
+        for partition, (some, times) in enumerate(
+            zip(np.split(grams, cuts), np.split(counts, cuts))
+        ):
             if len(some):
                 yield {
                     "block": block["block"][0].as_py(),
@@ -184,7 +190,7 @@ def _sum_scores(
 def _counts_by_word(
     hashes: np.ndarray, n_words: np.ndarray, owners: np.ndarray | None, answers: pa.Table, n: int
 ) -> np.ndarray:
-    """The count of the n-gram that ends in each word, less its document's own if there are ``owners``."""
+    """The count of the n-gram that ends in each word; given ``owners``, in other documents."""
     starts = _gram_starts(n_words, n)
     grams = gram_hashes(hashes, n)
     starts = starts[np.argsort(grams[starts], kind="stable")]

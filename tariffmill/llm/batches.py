@@ -24,7 +24,8 @@ class Words(NamedTuple):
 
     def hashes(self, lower: bool = False) -> np.ndarray:
         """A 64-bit hash of every word, the same in every task."""
-        return hash_strings(pc.utf8_lower(self.vocabulary) if lower else self.vocabulary)[self.codes]
+        spellings = pc.utf8_lower(self.vocabulary) if lower else self.vocabulary
+        return hash_strings(spellings)[self.codes]
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -2,8 +2,8 @@
 
 Each set is stood for by a fixed number of its tokens, sampled by min-hash, so that two sets agree
 on a sample with a chance equal to their similarity. A run starts with all sets in one bucket and
-recursively splits buckets on about ``1 / threshold`` samples each: just enough for a similar pair to
-stay together on some path. Small buckets are compared by brute force on *sketches*, one byte per
+recursively splits buckets on about ``1 / threshold`` samples each: just enough for a similar pair
+to stay together on some path. Small buckets are compared by brute force on *sketches*, one byte per
 sample. Runs are repeated until a pair at the threshold is found with the target recall.
 
 Spark splits buckets that are too large for a task, and tasks split the others. No pairs are listed:
@@ -70,7 +70,8 @@ class PathSearch:
         """The chance that a pair at the threshold agrees on exactly 0, 1, 2... samples."""
         same, other = self.threshold, 1 - self.threshold
         return [
-            math.comb(N_SAMPLES, n) * same**n * other ** (N_SAMPLES - n) for n in range(N_SAMPLES + 1)
+            math.comb(N_SAMPLES, n) * same**n * other ** (N_SAMPLES - n)
+            for n in range(N_SAMPLES + 1)
         ]
 
 
@@ -140,7 +141,7 @@ def _child_paths(search: PathSearch) -> Column:
 
 
 def _alike_buckets(crowded: DataFrame, search: PathSearch) -> DataFrame:
-    """The buckets whose average pair is a candidate, which splitting would multiply and not shrink."""
+    """The buckets whose average pair is a candidate, which splitting would only multiply."""
     signs = (F.col("samples")[i].bitwiseAND(1) * 2 - 1 for i in range(N_SAMPLES // 2))
     biases = F.array(*map(F.avg, signs))
     similarity = F.aggregate(biases, F.lit(0.0), lambda total, x: total + x * x) / F.size(biases)
@@ -164,7 +165,9 @@ def _search_buckets(
             for start, size in zip(*runs_of(paths))
         )
         ends = set_ids[np.array([(0, 0), *buckets.links])].T
-        yield pa.record_batch([*ends, np.full(len(ends[0]), deepest)], ["set_id", "other_id", "depth"])
+        yield pa.record_batch(
+            [*ends, np.full(len(ends[0]), deepest)], ["set_id", "other_id", "depth"]
+        )
 
 
 class _Buckets:

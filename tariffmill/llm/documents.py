@@ -48,7 +48,9 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
         return named
     row = F.col("row")
     preferred = Window.partitionBy(row[key]).orderBy(row[content].desc(), F.md5(F.to_json(row)))
-    ranked = named.select(F.struct("*").alias("row")).withColumn("rank", F.row_number().over(preferred))
+    ranked = named.select(F.struct("*").alias("row")).withColumn(
+        "rank", F.row_number().over(preferred)
+    )
     return ranked.where(F.col("rank") == 1).select("row.*")
 
 

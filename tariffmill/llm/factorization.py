@@ -1,8 +1,8 @@
 """A factorization machine (Rendle, 2010) that classifies bags of hashed terms.
 
 A bag's log-odds are a bias, plus a weight for each term, plus the inner product of the factors of
-each pair of terms, all scaled by the terms' values. The pairs let two terms count together that each
-say nothing alone. Their sum is found in linear time, as half of ``|Σxv|² - Σ|xv|²``.
+each pair of terms, all scaled by the terms' values. The pairs let two terms count together that
+each say nothing alone. Their sum is found in linear time, as half of ``|Σxv|² - Σ|xv|²``.
 """
 
 from dataclasses import dataclass
@@ -10,14 +10,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tariffmill.llm.batches import owners_of, ranges, starts_of
+from tariffmill.llm.batches import ranges, starts_of
 
 # Pairs grow with the square of a bag, so they are scaled down once its squared values exceed this.
 FULL_PAIR_MASS = 32.0
 
 
 class Bags(NamedTuple):
-    """Bags laid end to end: their distinct ``terms``, the terms' ``values``, and each bag's size."""
+    """Bags laid end to end: distinct ``terms``, their ``values``, and each bag's size."""
 
     terms: np.ndarray
     values: np.ndarray
@@ -87,7 +87,9 @@ class FactorizationMachine:
 
     def factor_sums(self, indexed: Bags) -> np.ndarray:
         """``Σxv`` for each factor and bag."""
-        return np.array([indexed.totals(row[indexed.terms] * indexed.values) for row in self.factors])
+        return np.array(
+            [indexed.totals(row[indexed.terms] * indexed.values) for row in self.factors]
+        )
 
 
 def fit(bags: Bags, labels: np.ndarray, training: Training) -> FactorizationMachine:
@@ -145,7 +147,9 @@ def _fit_weights(
         for term in np.append(strongest[pull[strongest] > 1], np.flatnonzero(weights)):
             entries = np.sort(entries_by_term[bounds[term] : bounds[term + 1]])
             rows, values = np.searchsorted(bag_ends, entries, side="right"), indexed.values[entries]
-            step = _newton_step(weights[term], values, log_odds[rows], labels[rows], penalties[term])
+            step = _newton_step(
+                weights[term], values, log_odds[rows], labels[rows], penalties[term]
+            )
             weights[term] += step
             log_odds[rows] += step * values
         step = _newton_step(machine.bias, np.ones(len(labels)), log_odds, labels, penalty=0.0)

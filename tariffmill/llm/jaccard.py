@@ -54,7 +54,8 @@ def similarity_classes(
 
     Two documents are linked if the Jaccard similarity of their shingles, ignoring case, is at least
     ``search.threshold``. A class is all that links connect, named by its smallest ``doc_id``. No
-    link is false, and one at the very threshold is missed with a chance below ``1 - search.recall``.
+    link is false, and one at the very threshold is missed with a chance below
+    ``1 - search.recall``.
 
     A text shorter than a shingle is one shingle. One without words, such as a null text, has no
     links. Rows without an id are left out, and rows that share one are one document.
@@ -116,13 +117,15 @@ def _components(links: DataFrame, name: str) -> DataFrame:
 
 
 def _verified(members: DataFrame, n: int, threshold: float, block_sets: int) -> DataFrame:
-    """Rows that connect the linked sets, and whose ``n_links`` add up to each set's other documents."""
+    """Rows that connect linked sets. A set's ``n_links`` add up to the others' documents."""
     pivots = members.where(F.col("set_id") == F.col("pivot_id"))
     paired = members.join(pivots.select("pivot_id", F.col("text").alias("pivot")), "pivot_id")
     is_core = _similarity(F.col("text"), F.col("pivot"), n) > (1 + threshold) / 2
     load = F.greatest(F.octet_length("text") / BLOCK_BYTES, F.lit(1 / block_sets))
     placed = stage(
-        paired.select("set_id", "pivot_id", "n_copies", is_core.alias("is_core"), load.alias("load"))
+        paired.select(
+            "set_id", "pivot_id", "n_copies", is_core.alias("is_core"), load.alias("load")
+        )
     )
 
     def total(column: str, in_core: bool) -> Column:
@@ -152,7 +155,9 @@ def _similarity(one: Column, other: Column, n: int) -> Column:
     def jaccard(texts: pa.Array, other_texts: pa.Array) -> pa.Array:
         similarities = []
         for rows in text_slices(texts):
-            for own, others in zip(shingle_sets(texts[rows], n), shingle_sets(other_texts[rows], n)):
+            for own, others in zip(
+                shingle_sets(texts[rows], n), shingle_sets(other_texts[rows], n)
+            ):
                 n_common = len(np.intersect1d(own, others, assume_unique=True))
                 similarities.append(n_common / max(len(own) + len(others) - n_common, 1))
         return pa.array(similarities, pa.float64())
@@ -183,7 +188,9 @@ def _compare_tiles(
     """Compare the two sides of each tile. A block paired with itself has side 0."""
     for batch in whole_groups(small_batches(batches), "tile"):
         all_sets = shingle_sets(batch["text"], n)
-        set_ids, n_copies, sides = (batch[name].to_numpy() for name in ("set_id", "n_copies", "side"))
+        set_ids, n_copies, sides = (
+            batch[name].to_numpy() for name in ("set_id", "n_copies", "side")
+        )
         other_ids, n_links = np.zeros((2, len(batch)), np.int64)
         for start, size in zip(*runs_of(batch["tile"].to_numpy())):
             tile = slice(start, start + size)

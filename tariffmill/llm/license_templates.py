@@ -114,7 +114,9 @@ TEMPLATES = (
     Template("MIT", MIT_GRANT),
     Template("MIT", MIT_GRANT + MIT_CONDITIONS),
     Template("MPL-2.0", MPL_HEADER),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
+    Template(
+        "Unlicense", "This is free and unencumbered software released into the public domain."
+    ),
     *(
         Template(identifier, f"{opening} {name}.")
         for identifier, names in NAMES.items()

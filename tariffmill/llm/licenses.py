@@ -32,9 +32,9 @@ def scan_licenses(
     """Add the ``licenses`` that each row's text states, best first, and the best one's fields.
 
     ``licenses`` lists each ``license`` once, with its highest ``dice``. The passages compared are
-    the whole text and each paragraph, line and sentence, ignoring case, punctuation and white space.
-    A passage counts for its nearest template only, if that reaches ``min_dice``. Ties go to the
-    identifier that sorts first.
+    the whole text and each paragraph, line and sentence, ignoring case, punctuation and white
+    space. A passage counts for its nearest template only, if that reaches ``min_dice``. Ties go to
+    the identifier that sorts first.
 
     Every row is scanned alone, so repeated rows and null ids stay. Without a match, as for a null
     or empty text, the list is empty and ``license`` and ``dice`` are null. Input columns named like

@@ -8,7 +8,7 @@ line ``64 * w + i`` stays. Words whose lines all stay are left out, so most bitm
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tariffmill.llm.documents import WHITE_SPACE, let, named_texts, one_row_per_id, whole_text
+from tariffmill.llm.documents import WHITE_SPACE, let, named_texts, one_row_per_id
 from tariffmill.workspace import stage
 
 ALPHABET = "abcdefghijklmnopqrstuvwxyz"
@@ -16,7 +16,9 @@ ALL_KEPT = -1
 BITMAP = "array<struct<word: int, bits: long>>"
 
 
-def keep_bitmaps(docs: DataFrame, *, min_documents: int = 10, keep_first: bool = False) -> DataFrame:
+def keep_bitmaps(
+    docs: DataFrame, *, min_documents: int = 10, keep_first: bool = False
+) -> DataFrame:
     """Decide which lines stay: ``doc_id``, ``n_lines``, ``n_dropped`` and ``keep_bitmap``.
 
     Texts are split at line feeds. A line's key is the line without ASCII white space at its ends

@@ -48,13 +48,13 @@ def mix_sources(
     n_tokens: Column | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """Select documents: a row of ``doc_id``, ``path``, ``n_tokens``, ``epoch`` and ``draw`` per use.
+    """Select documents: ``doc_id``, ``path``, ``n_tokens``, ``epoch`` and ``draw`` per use.
 
-    The budget is ``budget_tokens``, or else ``budget_share`` of all tokens. No document is used more
-    than ``max_epochs`` times. What a node cannot supply goes to its siblings by their weights, and
-    only what they all cannot supply goes to the siblings of its parent. A leaf takes whole
-    documents in the order of ``epoch`` and ``draw``, and so overshoots by less than one document.
-    A larger budget only adds rows. Tokens are words, unless ``n_tokens`` gives another count.
+    The budget is ``budget_tokens``, or else ``budget_share`` of all tokens. No document is used
+    more than ``max_epochs`` times. What a node cannot supply goes to its siblings by their weights,
+    and only what they all cannot supply goes to the siblings of its parent. A leaf takes whole
+    documents in the order of ``epoch`` and ``draw``, and so overshoots by less than one document. A
+    larger budget only adds rows. Tokens are words, unless ``n_tokens`` gives another count.
 
     A document without tokens, such as one with a null text, is never selected. Rows without an id
     are left out, and rows that share one are one document. Equal draws go by ``doc_id``.

@@ -20,7 +20,9 @@ from tariffmill.llm.documents import one_row_per_id
 from tariffmill.llm.pruned_graph import NO_NODE, POINTS_AT_ONCE, Building, Graph, build_graph
 from tariffmill.workspace import stage
 
-INDEX = "shard long, vec_id long, vector array<double>, node int, edges array<int>, is_entry boolean"
+INDEX = (
+    "shard long, vec_id long, vector array<double>, node int, edges array<int>, is_entry boolean"
+)
 HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 Proposer = Callable[[Graph, np.ndarray], np.ndarray]
@@ -130,7 +132,9 @@ def _nearest(
     )
     hits = shards.cogroup(blocks).applyInArrow(search, "query_id long, vec_id long, score double")
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = hits.select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
+    ranked = hits.select(
+        "query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score"
+    )
     return ranked.where(F.col("rank") <= k)
 
 

@@ -135,7 +135,9 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
         return F.struct(*(counts[name].cast("long").alias(name) for name in COUNTS))
 
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(words_of(text), lambda words: let(worded_lines, lambda lines: measured(words, lines)))
+    return let(
+        words_of(text), lambda words: let(worded_lines, lambda lines: measured(words, lines))
+    )
 
 
 def _repeat_words(words: Column) -> Column:

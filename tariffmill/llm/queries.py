@@ -22,7 +22,7 @@ from tariffmill.llm.toxicity import score_toxicity, train_toxicity
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which documents pass the quality rules, with their main counts and the rules they fail."""
+    """Tell which documents pass the quality rules, with their counts and failed rules."""
     judged = judge_quality(read_table(spark, data_dir, "documents"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")

@@ -1,8 +1,9 @@
 """Repeated passages, found with a sparse suffix array over words.
 
-A *window* is ``min_words`` words in a row. Its *minimiser* is the position at which the short run of
-words with the least hash, the *seed*, starts. Equal windows have their minimiser at the same offset,
-so keeping only the suffixes that start at minimisers, about one in sixteen, loses no repeat.
+A *window* is ``min_words`` words in a row. Its *minimiser* is the position at which the short run
+of words with the least hash, the *seed*, starts. Equal windows have their minimiser at the same
+offset, so keeping only the suffixes that start at minimisers, about one in sixteen, loses no
+repeat.
 
 1. Find the minimisers, and retain those whose seed is also another's.
 2. Sort their suffixes across all tasks. Each is cut where the last of its windows ends, and carries
@@ -54,10 +55,10 @@ CLEANED = (
 def remove_repeats(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
     """Cut every passage of ``min_words`` words or more out of all but its first occurrence.
 
-    Gives ``doc_id``, ``n_words``, ``repeated``, ``removed`` and the remaining ``text``. The two lists
-    hold word ranges from ``start`` up to ``stop``: ``repeated`` covers the windows that occur anywhere
-    else, in the same document too, and ``removed`` those that occur earlier, in the order of
-    ``doc_id`` and position. Words compare exactly, and the white space between them is ignored.
+    Gives ``doc_id``, ``n_words``, ``repeated``, ``removed`` and the remaining ``text``. The two
+    lists hold word ranges from ``start`` up to ``stop``: ``repeated`` covers the windows that occur
+    anywhere else, in the same document too, and ``removed`` those that occur earlier, in the order
+    of ``doc_id`` and position. Words compare exactly, and the white space between them is ignored.
 
     Null, empty and short texts have no windows and stay as they are, null as empty. Rows without an
     id are left out, and rows that share one are one document.
@@ -126,7 +127,9 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[tuple]:
         for batch in batches:
             texts = batch["text"].cast(pa.large_binary())
-            for doc_id, text, retained in zip(batch["doc_id"].to_pylist(), texts, batch["retained"]):
+            for doc_id, text, retained in zip(
+                batch["doc_id"].to_pylist(), texts, batch["retained"]
+            ):
                 words = text.as_py().split()
                 for at, n_before, n_after in _as_rows(retained, 3).tolist():
                     # The closing space keeps suffixes with equal first words together in the sort.
@@ -144,7 +147,8 @@ def _matches(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.R
     """
     n_seeds = _seeds_per_window(min_words)
     for batch in filter(len, batches):
-        doc_ids, positions = batch["doc_id"].to_numpy(), batch["position"].to_numpy().astype(np.int64)
+        doc_ids = batch["doc_id"].to_numpy()
+        positions = batch["position"].to_numpy().astype(np.int64)
         after, n_after = _word_matrix(batch["suffix"], min_words)
         before, n_before = _word_matrix(batch["before"], n_seeds)
         agreement = (after[1:] == after[:-1]) & (after[1:] >= 0)
@@ -206,7 +210,9 @@ def _window_digests(
 def _match_rows(
     doc_ids: np.ndarray, starts: np.ndarray, stops: np.ndarray, are_copies: bool, digests: list
 ) -> pa.RecordBatch:
-    columns = [doc_ids, starts, stops, np.full(len(starts), are_copies), pa.array(digests, pa.binary())]
+    columns = [
+        doc_ids, starts, stops, np.full(len(starts), are_copies), pa.array(digests, pa.binary())
+    ]
     return pa.record_batch(columns, ["doc_id", "start", "stop", "is_copy", "digest"])
 
 
