@@ -10,6 +10,7 @@ are integers in which bit ``n`` stands for length ``n``.
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 Bin = list[int]
 
@@ -21,7 +22,7 @@ def best_fit(lengths: Iterable[int], capacity: int) -> list[Bin]:
     rooms = 0
     for length in sorted(lengths, reverse=True):
         if large_enough := rooms >> length:
-            room = length + (large_enough & -large_enough).bit_length() - 1
+            room = length + next(_members(large_enough))
             chosen = by_room[room].pop()
             if not by_room[room]:
                 rooms ^= 1 << room
@@ -99,7 +100,7 @@ class _Stock:
             self.lengths |= 1 << length
 
     def fillings(self, max_waste: int) -> Iterator[Bin]:
-        """The undominated bins around the largest item, least waste first."""
+        """The undominated bins around the largest item, by least waste and then fewest items."""
         if not self.lengths:
             return
         largest = self.lengths.bit_length() - 1
@@ -107,23 +108,40 @@ class _Stock:
         others = self._left_beside([largest])
         # No filling with more waste than the best single item leaves can be undominated.
         best_single = ((others | 1) & _up_to(room)).bit_length() - 1
-        gaps = 1 if best_single == room else self._gaps(others, room)
-        for waste in range(min(max_waste, room - best_single) + 1):
-            if room - waste == best_single:
-                self.steps_left -= 1
-                yield [largest, best_single] if best_single else [largest]
-            elif gaps >> waste & 1:
-                completions = self._completions(largest, others, room - waste, gaps)
-                yield from (items for items in completions if not self._is_dominated(items, waste))
-
-    def _completions(self, largest: int, usable: int, missing: int, gaps: int) -> Iterator[Bin]:
-        """Every way to add exactly ``missing`` to the largest item, longest items first."""
+        gaps = 0 if best_single == room else self._gaps(others, room)
+        for waste in _members(gaps & _up_to(max_waste) & _up_to(room - best_single) >> 1):
+            if self.steps_left <= 0:
+                return
+            self.steps_left -= 1
+            pairs = self._with_pairs(largest, others, room - waste)
+            for items in chain(pairs, self._with_more(largest, others, room - waste, gaps)):
+                if not self._is_dominated(items, waste):
+                    yield items
+        if room - best_single <= max_waste:
+            self.steps_left -= 1
+            yield [largest, best_single] if best_single else [largest]
+
+    def _with_pairs(self, largest: int, usable: int, missing: int) -> Iterator[Bin]:
+        """The ways to add two items of ``missing`` in all. Plentiful lengths are spent first."""
+
+        def n_pairs(short: int) -> int:
+            long = missing - short
+            n_long = self.counts[long] - (long == largest)
+            return n_long * (n_long - 1 if long == short else self.counts[short])
+
+        shorts = (n for n in _members(usable & _up_to(missing // 2)) if usable >> (missing - n) & 1)
+        for short in sorted(filter(n_pairs, shorts), key=n_pairs, reverse=True):
+            self.steps_left -= 1
+            yield [largest, missing - short, short]
+
+    def _with_more(self, largest: int, usable: int, missing: int, gaps: int) -> Iterator[Bin]:
+        """The ways to add three or more items of ``missing`` in all, longest items first."""
         room = self.capacity - largest
         pending = [([largest], usable, missing)]
         while pending and self.steps_left > 0:
             self.steps_left -= 1
             items, usable, missing = pending.pop()
-            if not missing:
+            if not missing and len(items) > 3:
                 yield items
             # An item can come next only if some others add up to what is then still missing.
             elif promising := usable & gaps >> (room - missing):
@@ -136,10 +154,7 @@ class _Stock:
     def _gaps(self, usable: int, room: int) -> int:
         """The set of what may be left of ``room`` once some of the usable items are in it."""
         gaps = 1 << room
-        usable &= _up_to(room)
-        while usable:
-            length = usable.bit_length() - 1
-            usable ^= 1 << length
+        for length in _members(usable & _up_to(room)):
             for _ in range(min(self.counts[length], room // length)):
                 gaps |= gaps >> length
         return gaps
@@ -162,3 +177,11 @@ class _Stock:
 
 def _up_to(length: int) -> int:
     return (2 << length) - 1
+
+
+def _members(lengths: int) -> Iterator[int]:
+    """The lengths in a set, shortest first."""
+    while lengths:
+        lowest = lengths & -lengths
+        yield lowest.bit_length() - 1
+        lengths ^= lowest
