@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tariffmill.operators.groups import large_groups
-from tariffmill.workspace import stage
+from tariffmill.workspace import stage, stage_outcome
 
-# How many sweeps over large tables run as one Spark query before their result is staged.
-SWEEPS_PER_QUERY = 4
+# A table is tested for convergence after every so many sweeps: one Spark query, if it is large.
+SWEEPS_PER_TEST = 4
 
 Numbers = Column | np.ndarray
 
@@ -26,7 +27,8 @@ class Fit:
     Column values begin at ``start``. A sweep refits all rows and then all columns, each to
     ``refit(target, total, n)``: ``total`` is the weighted sum of the other side's values over its
     ``n`` cells. The rule must be plain arithmetic, so that it works on columns and arrays alike.
-    The fit ends after ``sweeps``, or once no column value moves by more than ``tolerance``.
+    A table is done after ``sweeps``, or once a tested sweep moves none of its column values by more
+    than ``tolerance``.
     """
 
     refit: Callable[[Numbers, Numbers, Numbers], Numbers]
@@ -41,14 +43,20 @@ def fit_tables(cells: DataFrame, fit: Fit) -> DataFrame:
     ``cells`` has the non-null keys ``table``, ``row`` and ``column``, and the numbers ``weight``,
     ``row_target`` and ``column_target``.
 
-    Tables measured to fit in a task are each fitted there, which takes one shuffle in all. If one
-    is larger, every half sweep is a join and an aggregation, and nothing is gathered anywhere.
+    Tables measured to fit in a task are each fitted there, which takes one shuffle in all. For a
+    larger one every half sweep is a join and an aggregation, and nothing is gathered anywhere.
+    Either way a table gets the same sweeps, whatever the other tables hold.
     """
     if fit.sweeps < 1:
         raise ValueError(f"A fit needs at least one iteration, got {fit.sweeps}")
     cells = stage(cells)
-    all_fit = large_groups(cells, ["table"]).isEmpty()
-    return _fit_in_tasks(cells, fit) if all_fit else _fit_by_joins(cells, fit)
+    large = large_groups(cells, ["table"])
+    if large.isEmpty():
+        return _fit_in_tasks(cells, fit)
+    large = stage(large)
+    small_cells, large_cells = (cells.join(large, "table", how) for how in ("anti", "semi"))
+    by_joins = stage_outcome(cells.sparkSession, lambda: _fit_by_joins(stage(large_cells), fit))
+    return _fit_in_tasks(small_cells, fit).unionByName(by_joins)
 
 
 def _fit_in_tasks(cells: DataFrame, fit: Fit) -> DataFrame:
@@ -66,7 +74,9 @@ def _fit_in_tasks(cells: DataFrame, fit: Fit) -> DataFrame:
         while done < sweeps and moved > tolerance:
             row_values = refit("row", column_values)
             before, column_values = column_values, refit("column", row_values)
-            moved, done = np.abs(column_values - before).max(), done + 1
+            done += 1
+            if done % SWEEPS_PER_TEST == 0:
+                moved = np.abs(column_values - before).max()
         return table.assign(row_value=row_values, column_value=column_values)
 
     schema = StructType(list(cells.schema)).add("row_value", "double").add("column_value", "double")
@@ -81,15 +91,23 @@ def _fit_by_joins(cells: DataFrame, fit: Fit) -> DataFrame:
         return weighted.groupBy("table", side).agg(value.alias(f"{side}_value"))
 
     columns = cells.select("table", "column", F.lit(fit.start).alias("column_value")).distinct()
-    has_moved, done = True, 0
-    while done < fit.sweeps and has_moved:
-        n_sweeps = int(min(SWEEPS_PER_QUERY, fit.sweeps - done))
+    final_rows, final_columns, done = [], [], 0
+    while done < fit.sweeps:
+        n_sweeps = int(min(SWEEPS_PER_TEST, fit.sweeps - done))
         for _ in range(n_sweeps - 1):
             columns = refit("column", "row", refit("row", "column", columns))
         before = stage(columns)
         rows = stage(refit("row", "column", before))
         columns = stage(refit("column", "row", rows))
+        done += n_sweeps
         steps = columns.join(before.withColumnRenamed("column_value", "was"), ["table", "column"])
-        moved = steps.where(F.abs(F.col("column_value") - F.col("was")) > fit.tolerance)
-        has_moved, done = not moved.isEmpty(), done + n_sweeps
+        moved = F.abs(F.col("column_value") - F.col("was"))
+        goes_on = (moved > fit.tolerance) & (done < fit.sweeps)
+        unfinished = stage(steps.where(goes_on).select("table").distinct())
+        final_rows.append(rows.join(unfinished, "table", "anti"))
+        final_columns.append(columns.join(unfinished, "table", "anti"))
+        if unfinished.isEmpty():
+            break
+        columns = columns.join(unfinished, "table", "semi")
+    rows, columns = (reduce(DataFrame.unionByName, parts) for parts in (final_rows, final_columns))
     return cells.join(rows, ["table", "row"]).join(columns, ["table", "column"])

@@ -8,35 +8,31 @@ from tariffmill.operators.catalog import MONTHS
 from tariffmill.schemas import PERIOD
 from tariffmill.workspace import stage
 
-# Season and growth are learnt from this many years, and the level from the last few of them.
-HISTORY_YEARS = 6
-LEVEL_YEARS = 2
+# In the level, each year counts this much of what the year after it does.
+YEARLY_DECAY = 0.6
 
 # The yearly log growth that is taken as ordinary. An estimate noisier than this is mostly ignored.
 USUAL_GROWTH = 0.08
 
 
 def forecast_latest_year(amounts: DataFrame) -> DataFrame:
-    """Forecast each heading's months of the latest year from the years before it.
+    """Forecast each heading's months of the latest year from all the years before it.
 
-    The forecast is a level times a seasonal factor. The level is the median of the recent months
-    without their season and grown to the present; a median minimises absolute error, also for the
-    many headings that trade only now and then. Season and growth are each shrunk by how much they
-    vary from year to year, so a steady heading keeps both and an erratic one gets neither.
+    The forecast is a level times a seasonal factor. The level is the median of all months, without
+    their season, grown to the present and weighted by age; a median minimises absolute error, also
+    for the many headings that trade only now and then. Season and growth are each shrunk by how
+    much they vary from year to year, so a steady heading keeps both and an erratic one gets
+    neither.
 
     ``actual`` and ``naive``, the same month a year before, are returned for comparison.
     """
     age, amount = F.col("age"), F.col("amount")
     year_mean = F.when(age > 0, F.nullifzero(F.avg(amount).over(_within("age"))))
-    months = _with_growth(_with_season(_recent_months(amounts).withColumn("year_mean", year_mean)))
-
-    # An older year without any trade is one in which the heading, or the data, did not exist yet.
-    is_recent = (age == 1) | ((age <= LEVEL_YEARS) & F.col("year_mean").isNotNull())
-    as_of_now = F.try_divide(amount, "season") * F.exp(F.col("growth") * age)
-    level = F.zeroifnull(F.percentile(F.when(is_recent, as_of_now), 0.5).over(_within()))
+    months = _with_growth(_with_season(_all_months(amounts).withColumn("year_mean", year_mean)))
     naive = F.max(F.when(age == 1, amount)).over(_within("period_month"))
     return (
-        months.withColumns({"forecast": level * F.col("season"), "naive": naive})
+        _with_level(months)
+        .withColumns({"forecast": F.col("level") * F.col("season"), "naive": naive})
         .where(age == 0)
         .select("heading", *PERIOD, "forecast", amount.alias("actual"), "naive")
     )
@@ -51,17 +47,22 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _recent_months(amounts: DataFrame) -> DataFrame:
-    """Every month of the test year, of ``age`` 0, and of the years before, for known headings."""
+def _all_months(amounts: DataFrame) -> DataFrame:
+    """Every month of the test year, of ``age`` 0, and of each year since a heading first traded.
+
+    Years that the data lacks altogether are skipped, except for the last before the test year.
+    """
     monthly = stage(sum_by(amounts, "heading", *PERIOD))
+    year, test_year = F.col("period_year"), F.array_max("years")
     return (
-        monthly.withColumn("test_year", monthly.agg(F.max("period_year")).scalar())
-        .where(F.col("period_year") < F.col("test_year"))
-        .select("heading", "test_year")
-        .distinct()
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(HISTORY_YEARS))))
+        monthly.groupBy("heading")
+        .agg(F.min(year).alias("first_year"))
+        .withColumn("years", monthly.agg(F.collect_set(year)).scalar())
+        .where(F.col("first_year") < test_year)
+        .withColumn("period_year", F.explode(F.array_union("years", F.array(test_year - 1))))
+        .where(year >= F.col("first_year"))
+        .select("heading", year, (test_year - year).alias("age"))
         .withColumn("period_month", F.explode(F.lit(list(MONTHS))))
-        .withColumn("period_year", F.col("test_year") - F.col("age"))
         .join(monthly, ["heading", *PERIOD], "left")
         .fillna(0, "amount")
         .repartition("heading")
@@ -90,6 +91,18 @@ def _with_growth(months: DataFrame) -> DataFrame:
     return months.withColumn("step", once_a_year).withColumn("growth", growth)
 
 
+def _with_level(months: DataFrame) -> DataFrame:
+    """Add ``level``: the weighted median of what the past months would amount to now."""
+    age, as_of_now = F.col("age"), F.col("as_of_now")
+    adjusted = F.when(age > 0, F.try_divide("amount", "season") * F.exp(F.col("growth") * age))
+    weight = F.when(as_of_now.isNotNull(), F.pow(F.lit(YEARLY_DECAY), age))
+    ascending = Window.partitionBy("heading").orderBy(as_of_now, age, "period_month")
+    is_upper_half = 2 * F.sum(weight).over(ascending) >= F.sum(weight).over(_within())
+    halved = months.withColumn("as_of_now", adjusted).withColumn("is_upper_half", is_upper_half)
+    median = F.min(F.when(F.col("is_upper_half"), as_of_now)).over(_within())
+    return halved.withColumn("level", F.zeroifnull(median))
+
+
 def _variance_of_mean(value: Column, window: WindowSpec) -> Column:
     return F.try_divide(F.var_samp(value).over(window), F.count(value).over(window))
 

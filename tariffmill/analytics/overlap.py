@@ -31,9 +31,13 @@ def overlaps(
     sizes = holdings.groupBy("scope").agg(
         F.approx_count_distinct("member").alias("n_members"), F.count("*").alias("n_rows")
     )
-    n_members, n_rows = sizes.agg(F.max("n_members"), F.max("n_rows")).first()
+    extremes = sizes.agg(F.max("n_members"), F.max("n_rows"), F.sum("n_rows"))
+    n_members, n_rows, all_rows = extremes.first()
     n_blocks = max(2, math.ceil((n_members or 0) / tile_members))
-    n_shards = max(1, math.ceil((n_rows or 0) / n_blocks / tile_rows))
+    # The largest scope gets at least its share of the cores, so no task is given all rows.
+    cores = max(2, holdings.sparkSession.sparkContext.defaultParallelism)
+    shard_rows = min(n_blocks * tile_rows, (all_rows or 1) / cores)
+    n_shards = max(1, math.ceil((n_rows or 0) / shard_rows))
 
     def add_up_tile(tile: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         scope, _, low_block, high_block = tile

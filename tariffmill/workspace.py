@@ -10,7 +10,7 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -50,16 +50,14 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
     The files last until the enclosing :func:`staging_scope` ends, or else the application.
     """
-    spark = spark or rows.sparkSession
-    folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
-    scope = _staged_in_scope.get()
-    if scope is None:
-        file_system, path = _locate(spark, folder)
-        file_system.deleteOnExit(path)
-    else:
-        scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stage_in(_staged_in_scope.get(), rows, spark or rows.sparkSession)
+
+
+def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`stage` what ``compute`` returns, and remove the tables that it staged on the way."""
+    outer_scope = _staged_in_scope.get()
+    with staging_scope(spark):
+        return _stage_in(outer_scope, compute(), spark)
 
 
 @contextmanager
@@ -91,6 +89,15 @@ def any_file(spark: SparkSession, folder: str) -> str | None:
     return files[0].getPath().toString() if len(files) else None
 
 
+def matching(spark: SparkSession, folder: str, globs: Iterable[str]) -> list[str]:
+    """The locations below ``folder`` that match any of these globs."""
+    found = []
+    for glob in globs:
+        file_system, pattern = _locate(spark, f"{folder}/{glob}")
+        found += [match.getPath().toString() for match in file_system.globStatus(pattern) or ()]
+    return found
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` is a single file."""
     file_system, path = _locate(spark, location)
@@ -103,6 +110,17 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def _stage_in(scope: list[str] | None, rows: DataFrame, spark: SparkSession) -> DataFrame:
+    folder = new_folder(spark, "stage")
+    rows.write.parquet(folder)
+    if scope is None:
+        file_system, path = _locate(spark, folder)
+        file_system.deleteOnExit(path)
+    else:
+        scope.append(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

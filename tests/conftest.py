@@ -16,8 +16,7 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
-        # Hundreds of small queries spend most of their time compiling; these let them share code.
-        "spark.sql.artifact.isolation.enabled": "false",
+        # Hundreds of small queries spend most of their time compiling and describing plans.
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.ui.explainMode": "simple",
     }

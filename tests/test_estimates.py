@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tariffmill.operators.groups import MAX_GROUP_ROWS
 from tariffmill.plans import estimates, markets, prices
 from tariffmill.plans.prices_sql import PRICED_CELLS, UNIT_VALUES
 from tariffmill.plans.shared_sql import AMOUNTS
@@ -107,6 +108,20 @@ def test_forecast_continues_a_steady_trend_and_season(spark, tmp_path):
         assert row["forecast"] == pytest.approx(row["actual"])
 
 
+def test_the_oldest_year_still_counts_in_a_forecast(spark, tmp_path):
+    def forecast_after(first_value: int) -> list[tuple]:
+        values = {2008: first_value} | {year: 100 + year % 3 for year in range(2009, 2023)}
+        rows = [
+            samples.observation("金額", str(value), month=month, year=year)
+            for year, value in values.items()
+            for month in range(1, 13)
+        ]
+        data_dir = land(tmp_path / str(first_value), observations=rows)
+        return tuples(estimates.export_forecast(spark, data_dir), "forecast")
+
+    assert forecast_after(80) > forecast_after(100)
+
+
 def test_forecast_does_not_see_the_test_year(spark, tiny_dir, tmp_path):
     altered = land(tmp_path, observations=with_latest_year_altered(tiny_dir, "金額"))
     first, second = (estimates.export_forecast(spark, folder) for folder in (tiny_dir, altered))
@@ -215,3 +230,25 @@ def test_effects_leave_no_mean_residual(spark, tmp_path, either_grouping):
     assert np.allclose(fit.product_effect + fit.country_effect + fit.residual, np.log(fit.amount))
     for member in ("hs_code", "country"):
         assert fit.groupby(["period_year", member]).residual.mean().abs().max() <= 0.005
+
+
+def test_effects_depend_neither_on_the_size_of_a_task_nor_on_other_years(spark, tmp_path):
+    # A staircase of cells converges slowly, and the longer it is the more slowly.
+    rows = [
+        samples.observation(
+            "金額",
+            str(1 + 7**n % 500),
+            year=year,
+            hs_code=f"{n // 2:09d}",
+            country=f"1_{(n + 1) // 2}",
+        )
+        for year, n_cells in ((2021, 5), (2022, 7))
+        for n in range(n_cells)
+    ]
+    data_dir = land(tmp_path, observations=rows)
+    fits = []
+    for limit in (100, 6, 1):
+        session = spark.newSession()
+        session.conf.set(MAX_GROUP_ROWS, limit)
+        fits.append([row[3:] for row in tuples(markets.export_potential(session, data_dir))])
+    assert np.abs(np.diff(fits, axis=0)).max() < 1e-9

@@ -8,7 +8,7 @@ import pytest
 
 from tariffmill import cli
 from tariffmill.session import meanwhile
-from tariffmill.workspace import shared_root, stage, staging_scope
+from tariffmill.workspace import shared_root, stage, stage_outcome, staging_scope
 from tests.support import tuples
 
 
@@ -25,6 +25,17 @@ def test_a_scope_removes_only_what_was_staged_inside_it(spark):
     assert tuples(outside) == [(0,), (1,), (2,)]
 
 
+def test_an_outcome_outlives_the_tables_staged_on_the_way(spark):
+    steps = []
+
+    def compute():
+        steps.append(stage(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    assert tuples(stage_outcome(spark, compute)) == [(1,), (2,)]
+    assert not folder_of(steps[0]).exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
