@@ -21,6 +21,13 @@ UNDECODABLE = "\N{REPLACEMENT CHARACTER}"
 MAJOR_FORMAT = r"(?:[0-9]{2}|[0-9]{4})\.[0-9]{2}"
 MINOR_FORMAT = "[0-9]{3}"
 UNIT_FORMAT = "[A-Z][A-Z0-9]{0,2}"
+# What a code may look like once digits are lost or mistyped as letters.
+DAMAGED_CODE = "[A-Za-z.]*[0-9][0-9A-Za-z.]*"
+
+# What a title row calls each column.
+COLUMN_TITLES = {"major": "上位", "minor": "下位", "name": "名称", "unit1": "Ⅰ", "unit2": "Ⅱ"}
+# The units of a page without such a row are looked for in this many columns.
+MAX_COLUMNS = 10
 
 # Dashes that editors and converters put in place of the indent mark.
 OTHER_DASHES = "-‐–—―−"
@@ -48,10 +55,11 @@ def check_layout(pages: DataFrame) -> DataFrame:
 def recover_outlines(pages: DataFrame) -> DataFrame:
     """Read outline rows without assuming where a page's body starts or which column is which.
 
-    Every row votes on the columns that hold the codes, the name and the second unit, by what its
-    cells look like, and the page's majority decides. The body is then the rows that fit this
-    layout. Footnote tables inside cells are set aside, undecodable bytes removed, and full-width
-    digits and foreign dashes restored. Digits or cells that are lost are not guessed.
+    A title row that names all columns decides their order. Otherwise the rows vote on the columns
+    of the codes and the name, by what their cells look like, and the usual order holds unless the
+    majority contradicts it. The body is then the rows that fit. Pages may be in UTF-8. Footnote
+    tables inside cells are set aside, undecodable bytes removed, and full-width digits and foreign
+    dashes restored. Lost digits or cells are not guessed, and their rows stay.
 
     The result is that of :func:`~tariffmill.operators.outline.read_outlines` with two more columns.
     ``faults`` lists what was wrong with a row. ``drifted`` is true throughout a page that has a
@@ -59,7 +67,7 @@ def recover_outlines(pages: DataFrame) -> DataFrame:
     """
     pages = pages.withColumn("chapter", chapter_from_url(F.col("url")))
     readable = F.when(_is_garbled(), F.transform("cells", _readable)).otherwise(F.col("cells"))
-    rows = table_rows(pages, include_nested=False)
+    rows = table_rows(pages, tolerant=True)
     rows = _elect_columns(rows.withColumns({"garbled": _is_garbled(), "cells": readable}))
 
     printed = {role: F.get("cells", F.col(f"{role}_at")) for role in OUTLINE_CELLS}
@@ -77,32 +85,56 @@ def recover_outlines(pages: DataFrame) -> DataFrame:
         "malformed_code": ~_are_usual_codes(major, minor),
         "foreign_dashes": name != printed["name"],
     }
-    has_codes = printed["major"].isNotNull() & matches(F.concat(major, minor), "[0-9.]*")
-    rows = rows.withColumns({"fits": has_codes & name.isNotNull(), "faults": names_where(faults)})
+    has_code = matches(major, DAMAGED_CODE) | matches(minor, DAMAGED_CODE)
+    has_blank_codes = matches(F.concat(printed["major"], printed["minor"]), r"\.*")
+    is_nested_or_product = name.startswith(INDENT) | matches(F.col("unit2"), UNIT_FORMAT)
+    fits = name.isNotNull() & is_true(has_code | has_blank_codes | is_nested_or_product)
+    rows = rows.withColumns({"fits": fits, "faults": names_where(faults)})
     body = drop_captions(rows.withColumn("drifted", _has_drifted()).where("fits"))
     own_columns = pages.drop("content").columns
     return body.select(*own_columns, "row_no", *OUTLINE_CELLS, "faults", "drifted")
 
 
 def _elect_columns(rows: DataFrame) -> DataFrame:
-    """Add ``<role>_at``: the index at which most of the page's rows have each kind of cell."""
-    kinds = F.col("kinds")
-    major, minor, name = (F.nullifzero(F.array_position(kinds, k)) - 1 for k in OUTLINE_CELLS[:3])
-    votes = {
-        "major": major,
-        "minor": minor,
-        "name": F.when(major.isNotNull(), name),
-        "unit2": F.size(kinds) - F.nullifzero(F.array_position(F.reverse(kinds), "unit")),
+    """Add ``<role>_at``: the index at which the page has each kind of cell."""
+
+    def place(items: str, item: str) -> Column:
+        return F.nullifzero(F.array_position(items, item)).cast("int") - 1
+
+    def majority(kind: str, among_rows_with: str) -> Column:
+        vote = F.when(F.array_contains("kinds", among_rows_with), place("kinds", kind))
+        return F.mode(vote, deterministic=True).over(_whole_page())
+
+    def n_units(index: int) -> Column:
+        return F.count_if(F.get("kinds", index) == "unit").over(_whole_page())
+
+    titles = F.array_compact(F.array(*(place("cells", title) for title in COLUMN_TITLES.values())))
+    tallies = {
+        "titled": F.min(F.when(F.size(titles) == len(COLUMN_TITLES), titles)).over(_whole_page()),
+        # In a row that is no product, a line number would pass for the minor code.
+        "voted": F.array(*map(majority, OUTLINE_CELLS[:3], ("major", "unit", "major"))),
+        "n_units": F.array(*map(n_units, range(MAX_COLUMNS))),
     }
-    elected = rows.withColumn("kinds", F.transform("cells", _kind)).withColumns(
-        {
-            f"{role}_at": F.mode(vote.cast("int"), deterministic=True).over(_whole_page())
-            for role, vote in votes.items()
-        }
+    tallied = rows.withColumn("kinds", F.transform("cells", _kind)).withColumns(tallies)
+    usual = F.lit(list(range(len(OUTLINE_CELLS))))
+    is_usual = F.size(F.filter("voted", lambda at, index: at != index)) == 0
+    places = F.coalesce("titled", F.when(is_usual, usual), _with_unit_columns(F.col("voted")))
+    return tallied.withColumn("places", places).withColumns(
+        {f"{role}_at": F.col("places")[index] for index, role in enumerate(OUTLINE_CELLS)}
+    )
+
+
+def _with_unit_columns(voted: Column) -> Column:
+    """The places of the codes and the name, followed by those of the two units.
+
+    Every product has a second unit, so that is the free column with the most units, or the first of
+    several, such as before a column of remarks. The first unit is the free column before it.
+    """
+    free = F.array_except(F.lit(list(range(MAX_COLUMNS))), voted)
+    counts = F.transform(F.slice(free, 2, MAX_COLUMNS), lambda index: F.col("n_units")[index])
+    return F.concat(
+        voted, F.slice(free, F.array_position(counts, F.array_max(counts)).cast("int"), 2)
     )
-    unit2 = F.coalesce("unit2_at", F.col("name_at") + 2)
-    is_taken = is_true((unit2 - 1).isin(F.col("major_at"), F.col("minor_at"), F.col("name_at")))
-    return elected.withColumns({"unit1_at": F.when(~is_taken, unit2 - 1), "unit2_at": unit2})
 
 
 def _kind(cell: Column) -> Column:

@@ -1,13 +1,14 @@
 """Jobs on crawls and their raw tariff pages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tariffmill.functions.urls import DEFAULT_SITE
 from tariffmill.operators import crawls, layout
 from tariffmill.operators.outline import attach_chapter_labels, read_outlines
 from tariffmill.schemas import CHAPTER_LABELS, OUTLINE_CELLS
 from tariffmill.sinks.logs import write_report
-from tariffmill.sources.inputs import Inputs
+from tariffmill.sources.inputs import Inputs, spread
 from tariffmill.sources.pages import table_rows
 from tariffmill.workspace import output_folder
 
@@ -59,7 +60,16 @@ def drifted_page_recovery(
     """Read the outline of pages that the fixed layout misreads, naming each row's faults.
 
     The rows have the outline columns of :func:`page_outline`, so they can go through the same
-    repair. With ``include_sound_pages`` the other pages are returned too.
+    repair. ``source`` is the page's table: ``tariff_pages``, or ``drifted_pages`` if the folder has
+    it. With ``include_sound_pages`` the other pages are returned too.
     """
-    rows = layout.recover_outlines(Inputs(spark, data_dir).pages_to_parse())
+    inputs = Inputs(spark, data_dir)
+
+    def recovered(pages: DataFrame, source: str) -> DataFrame:
+        return layout.recover_outlines(spread(pages, "page_id")).withColumn("source", F.lit(source))
+
+    rows = recovered(inputs.pages(), "tariff_pages")
+    if inputs.has("drifted_pages"):
+        outside_crawls = recovered(inputs.drifted_pages(), "drifted_pages")
+        rows = rows.unionByName(outside_crawls, allowMissingColumns=True)
     return (rows if include_sound_pages else rows.where("drifted")).drop("drifted")

@@ -74,11 +74,11 @@ def text_columns(*names: str) -> str:
     return ", ".join(f"`{name}` string" for name in names)
 
 
-_DATASET_PERIOD = "dataset_id string, period_year int, period_month int"
 _OBSERVED = f"{text_columns(*RESPONSE_HEADERS)}, landed_at timestamp"
 
-PULL_SCHEMA = f"{_DATASET_PERIOD}, pull_no int"
-FACT_SCHEMA = f"{_DATASET_PERIOD}, {text_columns(*FACT_COLUMNS)}"
+DATASET_PERIOD_SCHEMA = "dataset_id string, period_year int, period_month int"
+PULL_SCHEMA = f"{DATASET_PERIOD_SCHEMA}, pull_no int"
+FACT_SCHEMA = f"{DATASET_PERIOD_SCHEMA}, {text_columns(*FACT_COLUMNS)}"
 
 INPUT_SCHEMAS = {
     "crawls": (
@@ -88,6 +88,7 @@ INPUT_SCHEMAS = {
     "tariff_pages": (
         "page_id bigint, crawl_id bigint, url string, fetched_at timestamp, content binary"
     ),
+    "drifted_pages": "page_id bigint, url string, fetched_at timestamp, content binary",
     "outline_rows": (
         "outline_id bigint, edition_year int, chapter string, row_no int, "
         + text_columns(*OUTLINE_CELLS)
@@ -105,6 +106,6 @@ INPUT_SCHEMAS = {
         f"response_id bigint, {PULL_SCHEMA}, "
         "start_position bigint, fetched_at timestamp, body string"
     ),
-    "observations": f"obs_id bigint, {_DATASET_PERIOD}, {_OBSERVED}",
+    "observations": f"obs_id bigint, {DATASET_PERIOD_SCHEMA}, {_OBSERVED}",
     "observation_revisions": f"obs_id bigint, {PULL_SCHEMA}, {_OBSERVED}",
 }

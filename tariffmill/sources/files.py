@@ -1,16 +1,26 @@
 """Folders of loose files as tables. What a file is about is read from its path."""
 
+from collections.abc import Collection, Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffmill.schemas import CSV_HEADERS, MASTER_COLUMNS, text_columns
-from tariffmill.workspace import qualified
+from tariffmill.workspace import matching, qualified
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read ``<crawl_id>/<host>/<path>`` as that crawl's fetch of ``https://<host>/<path>``."""
+def read_page_files(
+    spark: SparkSession, folder: str, crawl_ids: Collection[int] | None = None
+) -> DataFrame:
+    """Read ``<crawl_id>/<host>/<path>`` as that crawl's fetch of ``https://<host>/<path>``.
+
+    Given ``crawl_ids``, the files of other crawls are not even listed.
+    """
     layout = r"\A([0-9]+)/(.+)"
-    return _files(spark, folder, layout).select(
+    parts = [folder] if crawl_ids is None else _numbered(matching(spark, folder, ["*"]), crawl_ids)
+    return _files(spark, folder, parts, layout).select(
         F.xxhash64("name").alias("page_id"),
         _part(layout, 1).try_cast("bigint").alias("crawl_id"),
         F.concat(F.lit("https://"), _part(layout, 2)).alias("url"),
@@ -19,10 +29,17 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read ``<dataset_id>/<year>/<month>/<pull_no>/<start_position>.csv`` as a UTF-8 response."""
+def read_response_files(
+    spark: SparkSession, folder: str, periods: Collection[tuple[int, ...]] | None = None
+) -> DataFrame:
+    """Read ``<dataset_id>/<year>/<month>/<pull_no>/<start_position>.csv`` as a UTF-8 response.
+
+    Given ``periods`` as years and months, the files of other months are not even listed.
+    """
+    globs = {f"*/{year}/{month:0{width}}" for year, month in periods or () for width in (1, 2)}
+    parts = [folder] if periods is None else matching(spark, folder, globs)
     layout = r"\A([^/]+)/([0-9]{4})/(0?[1-9]|1[0-2])/([0-9]+)/([0-9]+)\.csv\z"
-    return _files(spark, folder, layout).select(
+    return _files(spark, folder, parts, layout).select(
         F.xxhash64("name").alias("response_id"),
         _part(layout, 1).alias("dataset_id"),
         _part(layout, 2).try_cast("int").alias("period_year"),
@@ -48,9 +65,15 @@ def read_master_files(spark: SparkSession, folder: str) -> DataFrame:
     return rows.where(year.isNotNull()).select(year, "*").toDF("edition_year", *MASTER_COLUMNS)
 
 
-def _files(spark: SparkSession, folder: str, layout: str) -> DataFrame:
-    """The files whose ``name``, their path below ``folder``, has this layout."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+def _numbered(folders: Iterable[str], numbers: Collection[int]) -> list[str]:
+    names = {folder: folder.rpartition("/")[2] for folder in folders}
+    return [folder for folder, name in names.items() if name.isdecimal() and int(name) in numbers]
+
+
+def _files(spark: SparkSession, folder: str, parts: list[str], layout: str) -> DataFrame:
+    """The files in ``parts`` of a folder whose ``name``, their path below it, has this layout."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(parts) if parts else spark.createDataFrame([], _FILE_SCHEMA).limit(0)
     name = F.substr(F.col("path"), F.lit(len(qualified(spark, folder)) + 2))
     return files.withColumn("name", name).where(F.col("name").rlike(layout))
 

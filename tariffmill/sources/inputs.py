@@ -1,14 +1,20 @@
 """The input tables in a data folder."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tariffmill.schemas import INPUT_SCHEMAS
+from tariffmill.schemas import INPUT_SCHEMAS, PERIOD
+from tariffmill.sinks.tables import Partition, in_partitions
 from tariffmill.sources.files import read_master_files, read_page_files, read_response_files
 from tariffmill.sources.lists import read_csv_list, read_month_codes_json
 from tariffmill.workspace import exists, is_file
 
+# Up to this many crawls are named in the scan of their pages. More are picked out by a join.
+MAX_NAMED_CRAWLS = 10_000
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -34,6 +40,21 @@ class Inputs:
             return read_page_files(self.spark, folder)
         return self._parquet("tariff_pages")
 
+    def pages_of(self, crawls: DataFrame) -> DataFrame:
+        """The :meth:`pages` of some crawls, reading as little as possible of the others."""
+        crawl_ids = {
+            row[0] for row in crawls.select("crawl_id").distinct().take(MAX_NAMED_CRAWLS + 1)
+        }
+        if len(crawl_ids) > MAX_NAMED_CRAWLS:
+            return self.pages().join(crawls, "crawl_id", "left_semi")
+        if folder := self._second_form("tariff_pages", ""):
+            return read_page_files(self.spark, folder, crawl_ids)
+        return self.pages().where(F.col("crawl_id").isin(crawl_ids))
+
+    def drifted_pages(self) -> DataFrame:
+        """Tariff pages that were fetched outside any crawl, after the site changed its layout."""
+        return self._parquet("drifted_pages")
+
     def pages_to_parse(self) -> DataFrame:
         """:meth:`pages`, spread over all cores."""
         return spread(self.pages(), "page_id")
@@ -46,11 +67,11 @@ class Inputs:
         """Section and chapter labels; or ``chapters.csv``."""
         return self._list("chapters")
 
-    def masters(self) -> DataFrame:
-        """The yearly product masters; or the CSV files in ``hs_masters/``."""
-        if folder := self._second_form("hs_masters", ""):
-            return read_master_files(self.spark, folder)
-        return self._parquet("hs_masters")
+    def masters(self, year: int | None = None) -> DataFrame:
+        """The product masters of all years or of one; or the CSV files in ``hs_masters/``."""
+        folder = self._second_form("hs_masters", "")
+        masters = read_master_files(self.spark, folder) if folder else self._parquet("hs_masters")
+        return masters if year is None else masters.where(F.col("edition_year") == year)
 
     def drafts(self) -> DataFrame:
         """Edited masters handed in for audit and merging."""
@@ -70,11 +91,12 @@ class Inputs:
         """The region of each destination; or ``countries.csv``."""
         return self._list("countries")
 
-    def responses(self) -> DataFrame:
-        """Pages returned by the statistics service; or the files in ``stat_responses/``."""
+    def responses(self, periods: Collection[Partition] | None = None) -> DataFrame:
+        """The service's pages, for all months or for some; or the files in ``stat_responses/``."""
         if folder := self._second_form("stat_responses", ""):
-            return read_response_files(self.spark, folder)
-        return self._parquet("stat_responses")
+            return read_response_files(self.spark, folder, periods)
+        responses = self._parquet("stat_responses")
+        return responses if periods is None else responses.where(in_partitions(PERIOD, periods))
 
     def responses_to_parse(self) -> DataFrame:
         """:meth:`responses`, spread over all cores."""

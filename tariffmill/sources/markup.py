@@ -30,6 +30,13 @@ def decode(content: bytes) -> str:
     return content.decode(ENCODING, errors="replace")
 
 
+def decode_either(content: bytes) -> str:
+    """The page as UTF-8 if most of what is not ASCII can be read so, or else :func:`decode`."""
+    text = content.decode("utf-8-sig", errors="replace")
+    n_wide = len(text) - len(text.encode("ascii", errors="ignore"))
+    return text if 4 * text.count("\N{REPLACEMENT CHARACTER}") < n_wide else decode(content)
+
+
 def table_rows(page: str, include_nested: bool = True) -> list[list[str]]:
     """The stripped text of every ``td`` of every ``tr``, both in start-tag order.
 

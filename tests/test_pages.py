@@ -116,13 +116,19 @@ def test_recovery_gives_back_the_outline_that_was_damaged(spark, tmp_path):
         7: samples.html(sound).replace(b"KG", b"KG\x81 "),
         8: samples.html(sound).replace(b"NO", b"NO" + footnote),
         9: samples.html(sound, preamble=0).replace(b"</td>", b"").replace(b"</tr>", b""),
+        10: samples.html(
+            [(u1, major, u2, name, minor, u2 and "ET") for major, minor, name, u1, u2 in sound]
+        ),
+        11: samples.html([("Ⅱ", "Ⅰ", "名称", "下位", "上位"), *(row[::-1] for row in sound)]),
+        12: samples.html(sound, preamble=1).decode("cp932").encode("utf-8-sig"),
     }
     fetches = [samples.page(1, "01", page, page_id=number) for number, page in damaged.items()]
-    fetches.append(samples.page(1, "01", samples.html([("", "", "no codes")]), page_id=10))
+    fetches.append(samples.page(1, "01", samples.html([("", "", "no codes")]), page_id=20))
     recovered = pages.drifted_page_recovery(spark, land(tmp_path, tariff_pages=fetches))
 
     rows = tuples(recovered, "page_id", *OUTLINE_CELLS, "faults")
-    expected = [(number, *row) for number in range(2, 10) for row in sound]
+    expected = [(number, *row) for number in range(2, 13) for row in sound]
+    expected.append((20, "", "", "no codes", None, None))
     assert_same_rows([row[:-1] for row in rows], expected)
     assert {(row[0], fault) for row in rows for fault in row[-1]} == {
         (2, "short_preamble"),
@@ -131,13 +137,51 @@ def test_recovery_gives_back_the_outline_that_was_damaged(spark, tmp_path):
         (6, "foreign_dashes"),
         (7, "undecodable_bytes"),
         (9, "short_preamble"),
+        (10, "moved_columns"),
+        (11, "moved_columns"),
+        (12, "short_preamble"),
+        (20, "missing_cells"),
     }
 
 
+def test_recovery_keeps_all_that_the_usual_reading_finds(spark, tmp_path):
+    remarks = [
+        ("01.01", "", "馬", "", "", ""),
+        ("0101.21", "000", "－繁殖用", "", "NO", "ET"),
+        ("0101.29", "000", "－競走用", "NO", "KG", "ET"),
+        ("0101.90", "000", "－その他", "", "NO", ""),
+    ]
+    lettered = [("02.01", "", "肉", "", ""), ("0201.1O", "000", "－枝肉", "", "KG")]
+    heading_only = [("03.01", "", "魚", "", "")]
+    contents = enumerate([remarks, lettered, heading_only])
+    fetches = [samples.page(1, "01", samples.html(rows), page_id=n) for n, rows in contents]
+    data_dir = land(tmp_path, tariff_pages=fetches, chapters=samples.CHAPTERS)
+    recovered = pages.drifted_page_recovery(spark, data_dir, include_sound_pages=True)
+    columns = ("page_id", "row_no", *OUTLINE_CELLS)
+    assert tuples(recovered, *columns) == tuples(pages.page_outline(spark, data_dir), *columns)
+    faulty = recovered.where("size(faults) > 0")
+    assert tuples(faulty, "major", "faults") == [("0201.1O", ["malformed_code"])]
+
+
+def test_nearly_all_rows_of_changed_pages_come_back_well_formed(spark, large_dir):
+    recovered = pages.drifted_page_recovery(spark, large_dir, include_sound_pages=True)
+    rows = recovered.where("source = 'drifted_pages'").toArrow().to_pandas()
+    products = rows[rows.minor != ""]
+    assert rows.page_id.nunique() > 0.9 * len(stored(large_dir, "drifted_pages"))
+    assert rows.major.str.fullmatch(r"|\d\d(\d\d)?\.\d\d").mean() > 0.98
+    assert products.unit2.str.fullmatch("[A-Z0-9]{1,3}", na=False).mean() > 0.98
+    assert (products.unit2 == "ET").sum() == 0
+
+
 def test_recovery_agrees_with_the_usual_reading_of_sound_pages(spark, dirty_dir):
     columns = ("page_id", "row_no", *OUTLINE_CELLS)
-    drifted = {row[0] for row in tuples(pages.drifted_page_recovery(spark, dirty_dir), "page_id")}
-    tolerant = pages.drifted_page_recovery(spark, dirty_dir, include_sound_pages=True)
+    faulty, tolerant = (
+        pages.drifted_page_recovery(spark, dirty_dir, include_sound_pages=with_sound).where(
+            "source = 'tariff_pages'"
+        )
+        for with_sound in (False, True)
+    )
+    drifted = {row[0] for row in tuples(faulty, "page_id")}
     sound = [row for row in tuples(tolerant, *columns) if row[0] not in drifted]
     usual = tuples(pages.page_outline(spark, dirty_dir), *columns)
     assert drifted and sound
