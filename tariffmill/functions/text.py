@@ -61,6 +61,11 @@ def without_white_space(text: Column) -> Column:
     return F.regexp_replace(text, f"{WHITE_SPACE}+", "")
 
 
+def strip(text: Column) -> Column:
+    """``text`` without Unicode white space at its ends."""
+    return F.regexp_replace(text, rf"\A{WHITE_SPACE}+|{WHITE_SPACE}+\z", "")
+
+
 def char_grams(text: Column, size: int) -> Column:
     """The distinct substrings of ``size`` characters; empty for a shorter text."""
     # Each match consumes one whole character, so surrogate pairs are never cut in two.

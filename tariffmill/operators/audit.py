@@ -34,9 +34,9 @@ class Check(NamedTuple):
         return CHECK_NAMES[self.rule].format(depth=depth)
 
 
-def missing_checks() -> list[Check]:
-    """A master column is null."""
-    return [Check("missing", column, F.col(column).isNull()) for column in MASTER_COLUMNS]
+def missing_checks(columns: Sequence[str] = MASTER_COLUMNS) -> list[Check]:
+    """A column is null."""
+    return [Check("missing", column, F.col(column).isNull()) for column in columns]
 
 
 def depth_checks() -> list[Check]:
@@ -65,12 +65,13 @@ def audit(
 ) -> DataFrame:
     """Count the rows of each master that fail each check, all in one aggregation.
 
-    ``by`` tells the masters apart. The default is all 23 checks, less those on columns that the
-    masters lack. Each result row has ``check_no``, from 1, ``column_name``, ``check_name``, the
-    failing rows ``n`` and the master's ``n_rows``.
+    ``by`` tells the masters apart. By default nulls are counted in every other column, and the
+    other checks are made where the masters have their column. Each result row has ``check_no``,
+    from 1, ``column_name``, ``check_name``, the failing rows ``n`` and the master's ``n_rows``.
     """
     if checks is None:
-        every_check = missing_checks() + depth_checks() + code_checks() + gap_checks()
+        nulls = missing_checks(masters.drop(*by).columns)
+        every_check = nulls + depth_checks() + code_checks() + gap_checks()
         checks = [check for check in every_check if check.column in masters.columns]
     lines = (
         F.struct(
@@ -85,6 +86,11 @@ def audit(
     return counted.select(*by, F.inline("lines"), "n_rows")
 
 
+def audit_masters(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The 23 checks of :func:`audit` on just the twelve master columns of wider rows."""
+    return audit(rows.select(*by, *MASTER_COLUMNS), by)
+
+
 def violations(drafts: DataFrame) -> DataFrame:
     """One row per draft row, column and broken rule, with the column's ``value``.
 

@@ -25,7 +25,7 @@ from tariffmill.schemas import DATASET_PERIOD, PULL
 from tariffmill.sources import responses as bodies
 from tariffmill.sources.inputs import spread
 from tariffmill.sources.responses import FIRST_POSITION
-from tariffmill.workspace import stage
+from tariffmill.workspace import stage, stage_outcome
 
 COMPLETE, EMPTY, BROKEN = "complete", "empty", "broken"
 
@@ -63,6 +63,10 @@ class Chains:
         is_current = is_true(F.col("is_current")) & F.col("page_no").isNotNull()
         return self.pages.join(stage(marks), list(PULL)).withColumn("is_current", is_current)
 
+    def broken_pulls(self) -> DataFrame:
+        """The pulls whose chain is broken."""
+        return self.pulls.where(F.col("pull_status") == BROKEN)
+
     def unloaded(self, wanted: DataFrame) -> DataFrame:
         """The empty and the broken pulls, and the ``wanted`` datasets and periods without any."""
         unfetched = wanted.join(self.pages, list(DATASET_PERIOD), "left_anti")
@@ -81,28 +85,32 @@ def with_cursors(responses: DataFrame) -> DataFrame:
 
 def follow_responses(responses: DataFrame) -> Chains:
     """Follow the pulls of raw responses. Each body is read once and never shuffled."""
-    return follow(stage(with_cursors(responses).drop("body")))
+    return follow(with_cursors(responses).drop("body"))
 
 
 def follow(cursors: DataFrame) -> Chains:
-    """Follow the pulls of stored :func:`with_cursors` rows."""
-    limit = min(MAX_GATHERED_PAGES, max_group_rows(cursors.sparkSession))
-    long_pulls = large_groups(cursors, PULL, limit)
-    if long_pulls.isEmpty():
-        visits = _walk_gathered(_links(cursors.repartition(*PULL)))
-    else:
-        links, long_pulls = stage(_links(cursors)), stage(long_pulls)
-        visits = _walk_gathered(links.join(long_pulls, list(PULL), "left_anti")).unionByName(
-            _walk_by_doubling(stage(links.join(long_pulls, list(PULL), "left_semi")))
-        )
-    pages = stage(cursors.join(visits, "response_id", "left"))
+    """Follow the pulls of :func:`with_cursors` rows."""
+    spark = cursors.sparkSession
+    long_pulls = large_groups(cursors, PULL, min(MAX_GATHERED_PAGES, max_group_rows(spark)))
+
+    def walk_both_ways() -> DataFrame:
+        stored, too_long = stage(cursors), stage(long_pulls)
+        short, long = (stored.join(too_long, list(PULL), how) for how in ("anti", "semi"))
+        visits = _walk_by_doubling(stage(_links(long)))
+        return _walk_gathered(short).unionByName(long.join(visits, "response_id", "left"))
+
+    all_short = long_pulls.isEmpty()
+    pages = stage(_walk_gathered(cursors)) if all_short else stage_outcome(spark, walk_both_ways)
     return Chains(pages, _pull_outcomes(pages))
 
 
 def rows_of(responses: DataFrame, pages: DataFrame) -> DataFrame:
-    """The observations on the given pages, such as the current ones. No other body is parsed."""
-    # Staged, the ids have a known size, and while that is small no body needs to be shuffled.
-    wanted = stage(pages.select("response_id"))
+    """The observations on some :attr:`Chains.pages`, such as the current ones.
+
+    No other body is parsed. The pages are staged and so have a known size, and while that is small
+    no body needs to be shuffled.
+    """
+    wanted = pages.select("response_id")
     chosen = spread(responses, "response_id").join(wanted, "response_id", "left_semi")
     return bodies.response_rows(chosen)
 
@@ -174,33 +182,46 @@ def _links(cursors: DataFrame) -> DataFrame:
     """The response that counts at each position, and the ``target`` a walk goes on to, if any."""
     response = F.struct("fetched_at", "response_id", "next_position", "has_data")
     latest = cursors.groupBy(*_POSITION).agg(F.max(response).alias("latest"))
-    goes_on = F.col("latest.has_data") & (F.col("latest.next_position") > FIRST_POSITION)
-    target = F.when(goes_on, F.col("latest.next_position"))
-    return latest.select(*_POSITION, "latest.response_id", target.alias("target"))
+    return latest.select(*_POSITION, "latest.response_id", _target(F.col("latest")))
 
 
-def _walk_gathered(links: DataFrame) -> DataFrame:
-    """``response_id`` and ``page_no`` of the visited pages, walking each pull inside one row."""
-    entry = F.struct("start_position", F.struct("response_id", "target"))
-    pulls = links.groupBy(*PULL).agg(F.map_from_entries(F.collect_list(entry)).alias("pages"))
+def _target(page: Column) -> Column:
+    goes_on = page["has_data"] & (page["next_position"] > FIRST_POSITION)
+    return F.when(goes_on, page["next_position"]).alias("target")
 
-    def page_at(position: Column) -> Column:
-        return F.try_element_at("pages", position)
 
-    def step(path: Column, _: Column) -> Column:
-        page = page_at(F.try_element_at(path, F.lit(-1))["target"])
-        is_new = page.isNotNull() & ~F.array_contains(path, page)
-        return F.when(is_new, F.array_append(path, page)).otherwise(path)
+def _walk_gathered(cursors: DataFrame) -> DataFrame:
+    """The cursors with their ``page_no``, walking each pull inside one row."""
+    order = ("start_position", "fetched_at", "response_id")
+    response = F.struct(*order, *cursors.drop(*PULL, *order).columns)
+    pulls = cursors.groupBy(*PULL).agg(F.sort_array(F.collect_list(response)).alias("responses"))
 
-    start = F.array(page_at(F.lit(FIRST_POSITION).cast("bigint")))
-    path = F.aggregate(F.map_keys("pages"), start, step)
-    return pulls.select(F.posexplode(F.array_compact(path)).alias("index", "page")).select(
-        "page.response_id", (F.col("index") + 1).alias("page_no")
-    )
+    def is_latest(page: Column, index: Column) -> Column:
+        return ~page["start_position"].eqNullSafe(F.get("responses", index + 1)["start_position"])
+
+    def as_link(page: Column) -> Column:
+        link = F.struct(page["response_id"].alias("response_id"), _target(page))
+        return F.struct(page["start_position"], link)
+
+    def visited(links: Column) -> Column:
+        def step(path: Column, _: Column) -> Column:
+            page = F.try_element_at(links, F.try_element_at(path, F.lit(-1))["target"])
+            is_new = page.isNotNull() & ~F.array_contains(path, page)
+            return F.when(is_new, F.array_append(path, page)).otherwise(path)
+
+        start = F.array(F.try_element_at(links, F.lit(FIRST_POSITION).cast("bigint")))
+        return F.aggregate(F.map_keys(links), start, step)["response_id"]
+
+    links = F.map_from_entries(F.transform(F.filter("responses", is_latest), as_link))
+    # Arrays of one make Spark compute the links and the path once for each pull, not for each page.
+    walked = pulls.withColumn("path", F.explode(F.transform(F.array(links), visited)))
+    page_no = F.nullifzero(F.array_position("path", F.col("response_id"))).cast("int")
+    pages = walked.select(*PULL, "path", F.inline("responses"))
+    return pages.select(*cursors.columns, page_no.alias("page_no"))
 
 
 def _walk_by_doubling(links: DataFrame) -> DataFrame:
-    """The same as :func:`_walk_gathered` for pulls of any length, by pointer jumping.
+    """``response_id`` and ``page_no`` of the visited pages of long pulls, by pointer jumping.
 
     ``jumps`` leads from each position to the one ``stride`` pages on. Applying it to the first
     ``stride`` pages finds the next ``stride``, so ``n`` pages take ``log2(n)`` iterations.

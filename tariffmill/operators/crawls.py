@@ -44,9 +44,7 @@ def select_crawls(
             raise ValueError(f"Editions before {FIRST_EDITION} are not supported, got {year}")
         crawls = crawls.where(F.col("edition_year") == year)
     if month is not None:
-        if not 1 <= month <= 12:
-            raise ValueError(f"The month must be 1 to 12, got {month}")
-        crawls = crawls.where(F.col("edition_month") == month)
+        crawls = crawls.where(F.col("edition_month") == _valid_month(month))
     return crawls.withColumns(
         {
             "first_chapter": F.greatest("first_chapter", F.lit(first_chapter)),
@@ -55,6 +53,15 @@ def select_crawls(
     )
 
 
+def sharing_urls_with(crawls: DataFrame, month: int) -> DataFrame:
+    """The crawls whose pages are those of ``month`` in their year, whichever they asked for."""
+
+    def some_url(edition_month: Column) -> Column:
+        return chapter_url(F.col("edition_year"), edition_month, two_digits(F.lit(FIRST_CHAPTER)))
+
+    return crawls.where(some_url(F.col("edition_month")) == some_url(_valid_month(month)))
+
+
 def implied_crawls(pages: DataFrame, year: int, month: int) -> DataFrame:
     """Crawls for pages that came without a record of any: each asked for this whole edition."""
     return pages.groupBy("crawl_id").agg(
@@ -143,6 +150,12 @@ def _runs_of_same_digest(fetches: DataFrame, urls: Groups) -> DataFrame:
     )
 
 
+def _valid_month(month: int) -> Column:
+    if not 1 <= month <= 12:
+        raise ValueError(f"The month must be 1 to 12, got {month}")
+    return F.lit(month)
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2("content", 256))
 

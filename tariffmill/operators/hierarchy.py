@@ -119,17 +119,15 @@ def header_keys(repaired: DataFrame, outlines: Groups) -> DataFrame:
 
 
 def range_headers(repaired: DataFrame, outlines: Groups) -> DataFrame:
-    """Every ``prefix`` of the deep chapter's special range, with its own ``header`` or null.
-
-    Only outlines that have a depth-4 header in the range appear.
-    """
-    in_range = ~F.col("is_leaf") & (F.col("depth") == 4) & _range_key().isNotNull()
+    """For each deep outline, every ``prefix`` of the special range with its ``header`` or null."""
+    prefix = F.when(~F.col("is_leaf") & (F.col("depth") == 4), _range_key())
+    entry = F.when(F.col("prefix").isNotNull(), F.struct("prefix", "header"))
     headers = (
-        repaired.where(in_range)
-        .groupBy(*outlines.keys, _range_key().alias("prefix"))
+        repaired.where(is_deep())
+        .groupBy(*outlines.keys, prefix.alias("prefix"))
         .agg(F.when(F.count("*") == 1, F.max("name")).alias("header"))
         .groupBy(*outlines.keys)
-        .agg(F.map_from_entries(F.collect_list(F.struct("prefix", "header"))).alias("headers"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("headers"))
     )
     prefixes = F.explode(F.sequence(F.lit(RANGE_FIRST), F.lit(RANGE_LAST)))
     header = F.try_element_at("headers", "prefix").alias("header")

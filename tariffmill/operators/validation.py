@@ -1,6 +1,6 @@
 """Checks on landed observations: rows that are malformed, unpaired, unknown or inconsistent."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffmill.functions.codes import CODE_LENGTH, heading_of, is_ascii_code
@@ -13,7 +13,14 @@ from tariffmill.functions.measures import (
     reports_own_month,
 )
 from tariffmill.functions.periods import time_code
-from tariffmill.functions.text import is_true, names_where, nfkc, without_white_space
+from tariffmill.functions.text import (
+    is_true,
+    matches,
+    names_where,
+    nfkc,
+    strip,
+    without_white_space,
+)
 from tariffmill.joins import join_null_safe
 from tariffmill.operators.hierarchy import HEADING_LENGTH
 from tariffmill.operators.matching import within_edit_distance
@@ -26,6 +33,12 @@ MAX_TYPOS = 2
 
 def validate(observations: DataFrame) -> DataFrame:
     """Each distinct observation with its ``n_copies`` and the ``reasons`` to reject it, if any."""
+    distinct = observations.groupBy(*observations.columns).agg(F.count("*").alias("n_copies"))
+    return distinct.withColumn("reasons", failed_checks())
+
+
+def failed_checks() -> Column:
+    """The names of the checks that an observation fails, in their order."""
     passes = {
         "code": is_ascii_code(F.col("hs_code")),
         "measure": reports_own_month(AMOUNT, FIRST_QUANTITY, SECOND_QUANTITY),
@@ -34,9 +47,32 @@ def validate(observations: DataFrame) -> DataFrame:
         "country": country_name(F.col("country")) != "",
         "value": is_whole_number(F.col("value")),
     }
-    distinct = observations.groupBy(*observations.columns).agg(F.count("*").alias("n_copies"))
-    reasons = names_where({name: ~is_true(test) for name, test in passes.items()})
-    return distinct.withColumn("reasons", reasons)
+    return names_where({name: ~is_true(test) for name, test in passes.items()})
+
+
+def repair_writing(rejected: DataFrame, masters: DataFrame) -> DataFrame:
+    """Mend codes and values that were only badly written, and give the ``reasons`` that remain.
+
+    Both lose their full-width forms and padding, and a value its thousands separators. A code gets
+    back a lost leading zero if its year's master lists the result. ``old_hs_code`` and
+    ``old_value`` keep the original texts.
+    """
+    code, value = F.col("hs_code"), F.col("value")
+    plain = rejected.withColumns({"old_hs_code": code, "old_value": value}).withColumns(
+        {"hs_code": strip(nfkc(code)), "value": strip(nfkc(value))}
+    )
+    without_zero = masters.where(matches(code, "0[0-9]{8}")).select(
+        F.col("edition_year").alias("period_year"),
+        F.substr(code, F.lit(2)).alias("hs_code"),
+        code.alias("listed"),
+    )
+    ungrouped = F.when(matches(value, "[0-9]{1,3}(?:,[0-9]{3})++"), F.replace(value, F.lit(",")))
+    return (
+        plain.join(without_zero.distinct(), ["period_year", "hs_code"], "left")
+        .withColumns({"hs_code": F.coalesce("listed", code), "value": ungrouped.otherwise(value)})
+        .withColumn("reasons", failed_checks())
+        .select(*plain.columns)
+    )
 
 
 def pairing_problems(observations: DataFrame) -> DataFrame:

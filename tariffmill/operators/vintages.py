@@ -1,5 +1,7 @@
 """Revised statistics. Each pull of a dataset and period is a whole new copy of its figures."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,28 @@ def newest_pulls(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*DATASET_PERIOD).agg(F.max("pull_no").alias("pull_no"))
 
 
+def current_rows(revisions: DataFrame, observations: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Each dataset and period from the first feed that has it, which is named in ``source``.
+
+    Of the revisions only the newest pull counts, and a row that was delivered twice counts once.
+    """
+    key = list(DATASET_PERIOD)
+    columns = [*key, "hs_code", "measure_label", "customs", "country", "value"]
+    revised = stage(newest_pulls(revisions))
+    landed = stage(observations.select(key).union(revised.select(key)).distinct())
+
+    def once(rows: DataFrame) -> DataFrame:
+        return rows.select("obs_id", *columns).distinct()
+
+    feeds = {
+        "observation_revisions": once(revisions.join(revised, list(PULL), "left_semi")),
+        "observations": once(observations.join(revised, key, "left_anti")),
+        "stat_responses": fetched.join(landed, key, "left_anti"),
+    }
+    named = (rows.select(*columns, F.lit(name).alias("source")) for name, rows in feeds.items())
+    return reduce(DataFrame.unionByName, named)
+
+
 def figures(rows: DataFrame) -> DataFrame:
     """The ``value`` of each figure in each pull. If it is given twice, the later row counts."""
     return rows.groupBy(*FIGURE, "pull_no").agg(F.max_by("value", "obs_id").alias("value"))

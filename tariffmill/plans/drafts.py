@@ -21,7 +21,7 @@ def quality_report(
 
     Every draft's report is added to ``log_dir`` as a CSV log named by run time, prefix and year.
     """
-    findings = audit.audit(Inputs(spark, data_dir).drafts(), by=["draft_id", "edition_year"])
+    findings = audit.audit_masters(Inputs(spark, data_dir).drafts(), ["draft_id", "edition_year"])
     findings = stage(findings.drop("n_rows"))
     write_audit_logs(findings, output_folder(spark, log_dir), log_prefix, by=["draft_id"])
     return findings
@@ -50,14 +50,14 @@ def master_upsert(
 ) -> DataFrame:
     """Merge the drafts into the masters in ``master_store/``; the latest edit of each code wins.
 
-    The store starts as a copy of the yearly masters. Draft rows with a malformed code go to the
+    New and changed yearly masters are taken in first. Draft rows with a malformed code go to the
     ``quarantined_draft_rows`` report. ``draft_id`` is null in rows that no draft has replaced.
     """
     inputs = Inputs(spark, data_dir)
     folder = output_folder(spark, output_dir)
     store = MasterStore(spark, f"{folder}/master_store")
     with reporting(drafts.malformed_rows(inputs.drafts()), folder, "quarantined_draft_rows"):
-        store.initialise(inputs.masters())
+        store.load(inputs.masters())
         store.merge(inputs.drafts())
     return store.read().select("edition_year", *MASTER_COLUMNS, "draft_id")
 

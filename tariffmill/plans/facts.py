@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tariffmill.operators import facts
+from tariffmill.analytics.amounts import CELL
+from tariffmill.operators import chains, facts, vintages
 from tariffmill.operators.facts import Lookups, product_pairs
 from tariffmill.schemas import (
     CHAPTER_LABELS,
@@ -18,6 +19,7 @@ from tariffmill.sinks.tables import Table, partitions_of
 from tariffmill.sources.inputs import Inputs
 from tariffmill.stores.facts import FactStore, save_facts
 from tariffmill.stores.loads import MonthlyLoad
+from tariffmill.stores.mart import MEMBERS, TradeMart
 from tariffmill.workspace import output_folder, stage
 
 # Fewer months lose less work in a stop. More mean fewer scans of input not divided by month.
@@ -47,9 +49,9 @@ def resumable_load(
     months_per_commit: int = MONTHS_PER_COMMIT,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Load the months that ``facts/`` does not have yet, and summarise all that it has.
+    """Load the months that are new or have changed into ``facts/``, and summarise all that it has.
 
-    Call it again with the same ``output_dir`` after a stop, or when new months have landed; the
+    Call it again with the same ``output_dir`` after a stop, or when more rows have landed; the
     record in ``finished_months/`` tells what is left. ``run_no`` is the run that published a month.
     """
     inputs = Inputs(spark, data_dir)
@@ -81,8 +83,8 @@ def trade_month_replace(
 ) -> DataFrame:
     """Bring ``fact_store/`` up to the newest pull of every revised dataset and month.
 
-    The store starts from the first-published observations. Months without revisions are not
-    rewritten. ``pull_no`` tells which pull each fact came from.
+    First-published observations are pull 1. Only months whose pull, rows or master have changed
+    since the last run are rewritten. ``pull_no`` tells which pull each fact came from.
     """
     inputs = Inputs(spark, data_dir)
     store = _fact_store(inputs, output_dir)
@@ -124,8 +126,25 @@ def typed_trade_table(
     return table.read().drop(*PERIOD)
 
 
+def trade_mart(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Load the current figures of all three feeds into the star schema in ``mart/``.
+
+    A dataset's month comes from its newest revision, or else its first-published observations, or
+    else its current responses. A later load keeps all keys and replaces only what has changed.
+    """
+    inputs = Inputs(spark, data_dir)
+    responses = inputs.responses()
+    fetched = chains.rows_of(responses, chains.follow_responses(responses).current_pages())
+    figures = vintages.current_rows(inputs.revisions(), inputs.observations(), fetched)
+    mart = TradeMart(spark, f"{output_folder(spark, output_dir)}/mart")
+    mart.load(figures, inputs.masters(), inputs.countries())
+    keys = (f"{name}_key" for name in MEMBERS)
+    labels = ("region", "chapter_name", "level0", "quantity_unit")
+    return mart.read().select(*CELL, "source", *keys, *labels, "amount", "quantity")
+
+
 def _fact_store(inputs: Inputs, output_dir: str | None) -> FactStore:
     folder = output_folder(inputs.spark, output_dir)
     store = FactStore(inputs.spark, f"{folder}/fact_store", Lookups.read(inputs))
-    store.initialise(inputs.observations())
+    store.load(inputs.observations())
     return store

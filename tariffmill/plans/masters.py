@@ -3,10 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tariffmill.functions.codes import two_digits
 from tariffmill.functions.urls import DEFAULT_SITE
 from tariffmill.operators import master
-from tariffmill.operators.audit import audit
-from tariffmill.operators.crawls import implied_crawls, pick_pages, rejected_crawls, select_crawls
+from tariffmill.operators.audit import audit_masters
+from tariffmill.operators.crawls import (
+    FIRST_CHAPTER,
+    LAST_CHAPTER,
+    RESERVED_CHAPTER,
+    implied_crawls,
+    pick_pages,
+    rejected_crawls,
+    select_crawls,
+    sharing_urls_with,
+)
 from tariffmill.sinks.logs import DEFAULT_LOG_PREFIX, reporting, write_audit_logs
 from tariffmill.sinks.published import SCHEDULE_ORDER, crawl_master_files, master_files
 from tariffmill.sources.inputs import Inputs
@@ -14,17 +24,27 @@ from tariffmill.workspace import output_folder, stage
 
 
 def build_yearly_masters(
-    inputs: Inputs, site: str = DEFAULT_SITE, year: int | None = None
+    inputs: Inputs,
+    site: str = DEFAULT_SITE,
+    year: int | None = None,
+    month: int | None = None,
+    first_chapter: int | None = None,
+    last_chapter: int | None = None,
 ) -> DataFrame:
-    """The master of each year, or of one, from the newest usable page of every chapter."""
-    crawls = select_crawls(inputs.crawls(), year)
-    picks = pick_pages(crawls, inputs.pages(), site)
-    return master.yearly_masters(crawls, picks, inputs.pages(), inputs.chapters())
+    """The master of each year, or of one, from the newest usable page of every chapter.
+
+    With a ``month`` only the pages of that month's edition count, however new the others are.
+    """
+    crawls = select_crawls(_crawls(inputs, year, month), year, None, first_chapter, last_chapter)
+    if month is not None:
+        crawls = sharing_urls_with(crawls, month)
+    pages = inputs.pages() if year is None and month is None else inputs.pages_of(crawls)
+    return master.yearly_masters(crawls, pick_pages(crawls, pages, site), pages, inputs.chapters())
 
 
 def audit_and_publish(masters: DataFrame, folder: str, log_prefix: str) -> DataFrame:
     """Log the audit of each year's master, then publish the master whatever it found."""
-    findings = stage(audit(masters, by=["edition_year"]))
+    findings = stage(audit_masters(masters, by=["edition_year"]))
     write_audit_logs(findings, f"{folder}/audit_logs", log_prefix)
     files = master_files(masters.sparkSession, f"{folder}/hs_masters")
     files.replace_sorted(masters, SCHEDULE_ORDER)
@@ -50,23 +70,25 @@ def hs_master(
     Given both ``year`` and ``month``, the job needs no ``crawls`` table. ``recover`` mends pages
     that stray from the usual layout.
 
-    Each master is saved under ``crawl_masters/`` in the schedule's order. Invalid crawls and
-    missing pages do not stop the job, but go to the reports ``rejected_crawls`` and
-    ``missing_pages``.
+    Each master is saved under ``crawl_masters/`` in the schedule's order, in place of all that its
+    crawl had there, even if a chapter range leaves fewer rows or none. Invalid crawls and missing
+    pages do not stop the job, but go to the reports ``rejected_crawls`` and ``missing_pages``.
     """
     inputs = Inputs(spark, data_dir)
-    is_implied = year is not None and month is not None and not inputs.has("crawls")
-    crawls = implied_crawls(inputs.pages(), year, month) if is_implied else inputs.crawls()
-    crawls = select_crawls(crawls, year, month, first_chapter, last_chapter, crawl_id)
+    known = _crawls(inputs, year, month)
+    crawls = select_crawls(known, year, month, first_chapter, last_chapter, crawl_id)
+    are_all = year is None and month is None and crawl_id is None
+    pages = inputs.pages() if are_all else inputs.pages_of(crawls)
     folder = output_folder(spark, output_dir)
-    picks = stage(pick_pages(crawls, inputs.pages(), site))
+    picks = stage(pick_pages(crawls, pages, site))
     missing = picks.where(F.col("page_id").isNull()).drop("page_id")
     with (
         reporting(rejected_crawls(crawls), folder, "rejected_crawls"),
         reporting(missing, folder, "missing_pages"),
     ):
-        masters = master.crawl_masters(picks, inputs.pages(), inputs.chapters(), recover)
-    crawl_master_files(spark, f"{folder}/crawl_masters").replace_sorted(masters, SCHEDULE_ORDER)
+        masters = master.crawl_masters(picks, pages, inputs.chapters(), recover)
+    files = crawl_master_files(spark, f"{folder}/crawl_masters")
+    files.replace_sorted(masters, SCHEDULE_ORDER, covering=crawls)
     return masters
 
 
@@ -75,34 +97,78 @@ def master_release(
     data_dir: str,
     *,
     year: int | None = None,
+    month: int | None = None,
+    first_chapter: int | None = None,
+    last_chapter: int | None = None,
     site: str = DEFAULT_SITE,
     log_prefix: str = DEFAULT_LOG_PREFIX,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Build one master per year from the newest pages, audit it, publish it and return the audit.
 
-    All crawled years are built unless one is given. Only those are replaced under ``hs_masters/``,
-    and each run adds its own logs under ``audit_logs/``.
+    All crawled years are built unless one is given; a month picks the edition, and a chapter range
+    narrows it. Only the years that give rows are replaced under ``hs_masters/``, and each run adds
+    its own logs under ``audit_logs/``.
     """
-    masters = build_yearly_masters(Inputs(spark, data_dir), site, year)
+    inputs = Inputs(spark, data_dir)
+    masters = build_yearly_masters(inputs, site, year, month, first_chapter, last_chapter)
     return audit_and_publish(masters, output_folder(spark, output_dir), log_prefix)
 
 
+def edition_release(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = 2022,
+    month: int = 1,
+    first_chapter: int = FIRST_CHAPTER,
+    last_chapter: int = LAST_CHAPTER,
+    site: str = DEFAULT_SITE,
+    log_prefix: str = DEFAULT_LOG_PREFIX,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Make one edition its year's master: build it, log its audit, save it and load it back.
+
+    Whatever the audit finds, the rows replace the year's whole master under ``hs_masters/``, even
+    if there are none. Chapters that gave no rows go to the ``empty_chapters`` report.
+    """
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    built = build_yearly_masters(inputs, site, year, month, first_chapter, last_chapter)
+    numbers = spark.range(max(first_chapter, FIRST_CHAPTER), min(last_chapter, LAST_CHAPTER) + 1)
+    wanted = numbers.where(F.col("id") != RESERVED_CHAPTER).select(two_digits(F.col("id")))
+    files = master_files(spark, f"{folder}/hs_masters")
+    with reporting(wanted.toDF("chapter").join(built, "chapter", "anti"), folder, "empty_chapters"):
+        findings = audit_masters(built).withColumn("edition_year", F.lit(year))
+        write_audit_logs(findings, f"{folder}/audit_logs", log_prefix)
+        files.replace_sorted(built, SCHEDULE_ORDER, covering=[(year,)])
+    return files.read([(year,)])
+
+
 def master_drift(spark: SparkSession, data_dir: str, *, site: str = DEFAULT_SITE) -> DataFrame:
     """Show which codes a release would add to, drop from or alter in the stored masters."""
     inputs = Inputs(spark, data_dir)
     return master.drift(build_yearly_masters(inputs, site), inputs.masters())
 
 
-def master_store(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def master_store(
+    spark: SparkSession, data_dir: str, *, year: int | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Export the stored masters as yearly CSV under ``hs_masters/`` and return what loads back.
 
-    The latest year, the one still being edited, is then saved again on its own, which replaces it
-    and no other.
+    All years are exported unless one is given. The latest, the one still being edited, is then
+    saved again on its own, which replaces it and no other.
     """
-    masters = Inputs(spark, data_dir).masters()
+    masters = Inputs(spark, data_dir).masters(year)
     files = master_files(spark, f"{output_folder(spark, output_dir)}/hs_masters")
     files.replace(masters)
+    if year is not None:
+        return files.read([(year,)])
     latest_year = masters.agg(F.max("edition_year")).scalar()
     files.replace(masters.where(F.col("edition_year") == latest_year))
     return files.read()
+
+
+def _crawls(inputs: Inputs, year: int | None, month: int | None) -> DataFrame:
+    """The recorded crawls. Without a record, all pages are taken to be of the given edition."""
+    is_implied = year is not None and month is not None and not inputs.has("crawls")
+    return implied_crawls(inputs.pages(), year, month) if is_implied else inputs.crawls()

@@ -1,15 +1,12 @@
 """Jobs that check landed statistics and the lists they are joined with."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tariffmill.analytics.amounts import export_amounts
 from tariffmill.operators import validation
 from tariffmill.operators.catalog import list_problems
-from tariffmill.schemas import PERIOD
-from tariffmill.session import meanwhile
-from tariffmill.sinks.tables import Table
 from tariffmill.sources.inputs import Inputs
+from tariffmill.stores.quarantine import QuarantineStore
 from tariffmill.workspace import output_folder
 
 
@@ -31,15 +28,25 @@ def observation_quarantine(
 
     The tables are ``accepted_observations/`` and ``quarantined_observations/``, both by month.
     """
-    observations = Inputs(spark, data_dir).observations()
-    folder = output_folder(spark, output_dir)
-    checked = validation.validate(observations)
-    sound, rejected = checked.where(F.size("reasons") == 0), checked.where(F.size("reasons") > 0)
-    accepted = Table(spark, f"{folder}/accepted_observations", observations.schema, PERIOD)
-    quarantine = Table(spark, f"{folder}/quarantined_observations", checked.schema, PERIOD)
-    with meanwhile(spark, lambda: quarantine.replace(rejected, covering=observations)):
-        accepted.replace(sound, covering=observations)
-    return quarantine.read().select("obs_id", "reasons", "n_copies")
+    store = QuarantineStore(spark, output_folder(spark, output_dir))
+    store.sort_out(Inputs(spark, data_dir).observations())
+    return store.quarantine.read().select("obs_id", "reasons", "n_copies")
+
+
+def quarantine_replay(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Readmit the quarantined observations whose code or value was only badly written.
+
+    The observations are first stored as by :func:`observation_quarantine`. ``observation_repairs/``
+    and the result have each quarantined row's texts before and after, and the checks it still
+    fails.
+    """
+    inputs = Inputs(spark, data_dir)
+    store = QuarantineStore(spark, output_folder(spark, output_dir))
+    store.sort_out(inputs.observations())
+    store.replay(inputs.masters())
+    return store.repairs.read().drop(*store.repairs.partition_by)
 
 
 def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,13 @@
 """Jobs on requests to the statistics service and the pages it returned."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tariffmill.operators import catalog, chains
 from tariffmill.operators.catalog import PRODUCT_CATEGORY
 from tariffmill.sinks.logs import reporting, write_report
 from tariffmill.sources import responses
 from tariffmill.sources.inputs import Inputs
-from tariffmill.workspace import output_folder
+from tariffmill.workspace import output_folder, stage
 
 
 def request_grid(
@@ -35,10 +34,10 @@ def response_rows(
 
     Lines with unbalanced quotes go to the ``quarantined_lines`` report instead.
     """
-    bodies = Inputs(spark, data_dir).responses_to_parse()
+    parsed = stage(responses.parsed_lines(Inputs(spark, data_dir).responses_to_parse()))
     folder = output_folder(spark, output_dir)
-    write_report(responses.malformed_lines(bodies), folder, "quarantined_lines")
-    return responses.response_rows(bodies)
+    write_report(responses.malformed_lines(parsed), folder, "quarantined_lines")
+    return responses.sound_rows(parsed)
 
 
 def response_chain(
@@ -49,8 +48,7 @@ def response_chain(
     The ``broken_pulls`` report says at which position each broken chain stopped.
     """
     followed = chains.follow_responses(Inputs(spark, data_dir).responses())
-    broken = followed.pulls.where(F.col("pull_status") == chains.BROKEN)
-    with reporting(broken, output_folder(spark, output_dir), "broken_pulls"):
+    with reporting(followed.broken_pulls(), output_folder(spark, output_dir), "broken_pulls"):
         pages = followed.marked_pages()
     return pages.select("response_id", "next_position", "page_no", "pull_status", "is_current")
 

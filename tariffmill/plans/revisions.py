@@ -19,7 +19,7 @@ def observation_history(
 ) -> DataFrame:
     """Keep each value that a figure has had, and the pulls it held for, in ``history_store/``.
 
-    The store starts from the first-published observations; pulls it has not seen are merged in.
+    First-published observations are pull 1. Pulls that are new or have late rows are merged in.
     """
     inputs = Inputs(spark, data_dir)
     store = HistoryStore(spark, f"{output_folder(spark, output_dir)}/history_store")

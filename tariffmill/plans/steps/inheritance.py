@@ -1,11 +1,11 @@
 """The steps by which products inherit labels from headers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffmill.functions import codes
 from tariffmill.operators import hierarchy
-from tariffmill.operators.outline import is_flat, over_repaired
+from tariffmill.operators.outline import is_deep, is_flat, over_repaired
 from tariffmill.plans.outlines import ROW, outline_repair
 from tariffmill.schemas import LEVELS
 from tariffmill.sources.inputs import Inputs
@@ -51,7 +51,7 @@ def inherit_level0(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inherit_level0_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the flat chapter's top labels, which come from any named header of the heading."""
-    return _one_level(_products(spark, data_dir).where(is_flat()), 0)
+    return _one_level(_products(spark, data_dir, is_flat()), 0)
 
 
 def inherit_level1(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,27 +76,31 @@ def inherit_level4(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def densify_code_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every prefix of the deep chapter's special range, with its own header if it has one."""
-    return over_repaired(Inputs(spark, data_dir).outline_rows(), hierarchy.range_headers)
+    return over_repaired(_rows(spark, data_dir, is_deep()), hierarchy.range_headers)
 
 
 def range_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every prefix of the special range with the nearest header at or below it."""
-    return over_repaired(Inputs(spark, data_dir).outline_rows(), hierarchy.range_labels)
+    return over_repaired(_rows(spark, data_dir, is_deep()), hierarchy.range_labels)
 
 
 def asof_level4(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the level 4 that each depth-5 product in the special range ends up with."""
-    in_range = _products(spark, data_dir).where(hierarchy.is_in_range() & (F.col("depth") == 5))
-    return _one_level(in_range, 4)
+    deep = _products(spark, data_dir, is_deep())
+    return _one_level(deep.where(hierarchy.is_in_range() & (F.col("depth") == 5)), 4)
+
+
+def _rows(spark: SparkSession, data_dir: str, chapter: Column | None = None) -> DataFrame:
+    rows = Inputs(spark, data_dir).outline_rows()
+    return rows if chapter is None else rows.where(chapter)
 
 
 def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return over_repaired(Inputs(spark, data_dir).outline_rows(), hierarchy.header_keys)
+    return over_repaired(_rows(spark, data_dir), hierarchy.header_keys)
 
 
-def _products(spark: SparkSession, data_dir: str) -> DataFrame:
-    labelled = over_repaired(Inputs(spark, data_dir).outline_rows(), hierarchy.label_levels)
-    return labelled.where("is_leaf")
+def _products(spark: SparkSession, data_dir: str, chapter: Column | None = None) -> DataFrame:
+    return over_repaired(_rows(spark, data_dir, chapter), hierarchy.label_levels).where("is_leaf")
 
 
 def _one_level(products: DataFrame, level: int) -> DataFrame:

@@ -42,7 +42,7 @@ WITH given AS (
 ),
 prefixes AS (
     SELECT outline_id, unnest(generate_series(72149000, 72150000))::INTEGER AS prefix
-    FROM given GROUP BY outline_id
+    FROM outline_rows WHERE chapter = '72' GROUP BY outline_id
 )
 SELECT * FROM prefixes LEFT JOIN given USING (outline_id, prefix)
 """

@@ -79,7 +79,7 @@ def hierarchy_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stack_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack all checks into one report per year, over all of that year's drafts together."""
-    return audit.audit(Inputs(spark, data_dir).drafts(), by=["edition_year"])
+    return audit.audit_masters(Inputs(spark, data_dir).drafts(), by=["edition_year"])
 
 
 def run_stamp(

@@ -70,8 +70,9 @@ def major_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def major_fill_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows of the flat chapter that took their major code from the row above."""
-    rows = _repaired_beside_printed(spark, data_dir).where(F.col("major_from") == "previous")
-    return rows.where(outline.is_flat()).select(*ROW, "major", "name")
+    flat = Inputs(spark, data_dir).outline_rows().where(outline.is_flat())
+    rows = outline.over_outlines(flat, outline.repair)
+    return rows.where(F.col("major_from") == "previous").select(*ROW, "major", "name")
 
 
 def minor_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from tariffmill.operators import catalog, chains, facts, pairing
 from tariffmill.operators.catalog import PRODUCT_CATEGORY
 from tariffmill.plans.facts import save_landed_facts
 from tariffmill.schemas import DATASET_PERIOD, MASTER_COLUMNS, PULL
+from tariffmill.sinks.logs import write_report
 from tariffmill.sinks.published import fact_files
 from tariffmill.sources import responses
 from tariffmill.sources.inputs import Inputs
@@ -52,10 +53,17 @@ def skip_empty_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_data.select("response_id", *PULL, "start_position")
 
 
-def union_response_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put together the rows of all current pages: the observations that facts are built from."""
+def union_response_pages(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Put together the rows of all current pages: the observations that facts are built from.
+
+    The pulls that are left out because their chain is broken go to the ``broken_pulls`` report.
+    """
     bodies = Inputs(spark, data_dir).responses()
-    return chains.rows_of(bodies, chains.follow_responses(bodies).current_pages())
+    followed = chains.follow_responses(bodies)
+    write_report(followed.broken_pulls(), output_folder(spark, output_dir), "broken_pulls")
+    return chains.rows_of(bodies, followed.current_pages())
 
 
 def period_filter(
@@ -99,13 +107,10 @@ def pair_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.drop(pairing.SHARD)
 
 
-def master_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the masters of the years that have observations, as facts see them: ``''`` is null."""
-    inputs = Inputs(spark, data_dir)
-    years = inputs.observations().select(F.col("period_year").alias("edition_year")).distinct()
+def master_scan(spark: SparkSession, data_dir: str, *, year: int | None = None) -> DataFrame:
+    """Load the master of one year, or those of all, as facts see them: ``''`` is null."""
     columns = (blank_to_null(F.col(column)).alias(column) for column in MASTER_COLUMNS)
-    masters = inputs.masters().join(years, "edition_year", "left_semi")
-    return masters.select("edition_year", *columns)
+    return Inputs(spark, data_dir).masters(year).select("edition_year", *columns)
 
 
 def enrich_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ SELECT a.dataset_id, a.period_year, a.period_month, a.hs_code, a.month, a.custom
 FROM ({_SPLIT}) a JOIN ({_SPLIT}) q ON {ARE_PARTNERS}
 """
 
-MASTER_SCAN = f"{MASTER_STORE} WHERE edition_year IN (SELECT period_year FROM observations)"
+MASTER_SCAN = MASTER_STORE
 
 ENRICH_HIERARCHY = f"""
 SELECT obs_id, period_year, o.hs_code, {blanks_as_null(*CHAPTER_LABELS, *LEVELS)},

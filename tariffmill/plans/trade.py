@@ -3,40 +3,44 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tariffmill.functions.urls import DEFAULT_SITE
 from tariffmill.operators import chains
 from tariffmill.operators.catalog import MONTHS, PRODUCT_CATEGORY, listed_periods
-from tariffmill.operators.facts import Lookups, describe, product_pairs
-from tariffmill.plans.masters import audit_and_publish, build_yearly_masters
+from tariffmill.operators.crawls import FIRST_CHAPTER, LAST_CHAPTER
+from tariffmill.operators.facts import Lookups, describe, product_observations
+from tariffmill.operators.pairing import crowded_cells, pair_measures
+from tariffmill.plans.masters import audit_and_publish, build_yearly_masters, edition_release
 from tariffmill.schemas import FACT_SCHEMA, PERIOD
 from tariffmill.sinks.logs import DEFAULT_LOG_PREFIX, reporting
 from tariffmill.sinks.published import fact_files, master_files
 from tariffmill.sinks.tables import Partition, Table, in_partitions, partitions_of
 from tariffmill.sources.inputs import Inputs
 from tariffmill.stores.facts import save_facts
-from tariffmill.stores.progress import FinishedSteps
-from tariffmill.workspace import output_folder, stage
+from tariffmill.stores.progress import Ledger, fingerprints, month_fingerprints
+from tariffmill.workspace import exists, output_folder, stage
 
 
 def publish_months(
-    responses: DataFrame, lookups: Lookups, periods: Collection[Partition], folder: str
+    inputs: Inputs, lookups: Lookups, periods: Collection[Partition], folder: str
 ) -> DataFrame:
     """Build the facts of ``periods`` in one plan and replace those months in ``monthly_facts/``.
 
     Only the pages of each dataset's newest complete pull are read. The ``unloaded_datasets``
     report names the pulls with no result or a broken chain, and listed datasets never fetched.
     """
-    files = fact_files(responses.sparkSession, f"{folder}/monthly_facts")
+    files = fact_files(inputs.spark, f"{folder}/monthly_facts")
+    responses = inputs.responses(periods)
     in_periods = in_partitions(PERIOD, periods)
-    responses = responses.where(in_periods)
-    followed = chains.follow_responses(responses)
     listed = listed_periods(lookups.catalog, lookups.category).where(in_periods)
+    followed = chains.follow_responses(responses)
     with reporting(followed.unloaded(listed), folder, "unloaded_datasets"):
-        # Both sides of the pairing read these rows, and parsing is the costly part.
-        rows = stage(chains.rows_of(responses, followed.current_pages()).drop("line_no"))
-        # Repeating the filter lets Spark skip the masters of other years.
-        pairs = stage(product_pairs(rows, lookups)).where(in_periods)
+        rows = chains.rows_of(responses, followed.current_pages()).drop("response_id", "line_no")
+        # Both sides of the pairing read these rows, and parsing is the costly part. Repeating the
+        # filter lets Spark skip the masters of other years.
+        products = stage(product_observations(rows, lookups)).where(in_periods)
+        pairs = pair_measures(products, crowded_cells(products))
         save_facts(files, pairs, lookups, covering=periods)
     return describe(pairs, lookups)
 
@@ -48,18 +52,47 @@ def monthly_trade(
     category: str = PRODUCT_CATEGORY,
     year: int = 2022,
     month: int = 1,
+    masters_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Turn one month's responses into export facts by product, destination and customs office.
 
-    The month is replaced under ``monthly_facts/``, and no other month is touched.
+    The month is replaced under ``monthly_facts/``, and no other month is touched. ``masters_dir``
+    is a folder of released masters to use in place of those in the data folder.
     """
-    if month not in MONTHS:
-        raise ValueError(f"The month must be 1 to 12, got {month!r}")
+    _check_month(month)
     inputs = Inputs(spark, data_dir)
+    lookups = _lookups(inputs, category, masters_dir, [year])
+    return publish_months(inputs, lookups, [(year, month)], output_folder(spark, output_dir))
+
+
+def edition_trade(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    category: str = PRODUCT_CATEGORY,
+    year: int = 2022,
+    edition_month: int = 1,
+    first_chapter: int = FIRST_CHAPTER,
+    last_chapter: int = LAST_CHAPTER,
+    trade_month: int = 1,
+    site: str = DEFAULT_SITE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Release one edition as its year's master, then build a month's facts against what was saved.
+
+    This is :func:`edition_release` followed by :func:`monthly_trade`, in one ``output_dir``.
+    """
+    _check_month(trade_month)
     folder = output_folder(spark, output_dir)
-    lookups = Lookups.read(inputs, category)
-    return publish_months(inputs.responses(), lookups, [(year, month)], folder)
+    chapters = {"first_chapter": first_chapter, "last_chapter": last_chapter}
+    edition_release(
+        spark, data_dir, year=year, month=edition_month, **chapters, site=site, output_dir=folder
+    )
+    folders = {"masters_dir": f"{folder}/hs_masters", "output_dir": folder}
+    return monthly_trade(
+        spark, data_dir, category=category, year=year, month=trade_month, **folders
+    )
 
 
 def trade_backfill(
@@ -69,19 +102,21 @@ def trade_backfill(
     category: str = PRODUCT_CATEGORY,
     first_year: int = 2017,
     last_year: int = 2022,
+    masters_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Build every month of a range of years at once, each against its own year's master.
 
-    These months are replaced under ``monthly_facts/``, and no others are touched.
+    These months are replaced under ``monthly_facts/``, and no others are touched. ``masters_dir``
+    is a folder of released masters to use in place of those in the data folder.
     """
     if first_year > last_year:
         raise ValueError(f"The years {first_year} to {last_year} are in the wrong order")
     inputs = Inputs(spark, data_dir)
-    folder = output_folder(spark, output_dir)
-    lookups = Lookups.read(inputs, category)
-    periods = [(year, month) for year in range(first_year, last_year + 1) for month in MONTHS]
-    return publish_months(inputs.responses(), lookups, periods, folder)
+    years = range(first_year, last_year + 1)
+    periods = [(year, month) for year in years for month in MONTHS]
+    lookups = _lookups(inputs, category, masters_dir, years)
+    return publish_months(inputs, lookups, periods, output_folder(spark, output_dir))
 
 
 def full_rebuild(
@@ -95,22 +130,45 @@ def full_rebuild(
 ) -> DataFrame:
     """Rebuild masters, audits and the facts of all months from raw pages and responses alone.
 
-    The facts use the masters that this job has just published. Finished steps are recorded in
-    ``output_dir``: run the job there again to resume it, or in a new folder to start over.
+    The facts use the masters that this job has just published. ``output_dir`` records the input
+    that the masters and each month were built from. Run the job there again to resume it, or to
+    take in what has landed since; what is finished and unchanged is left alone.
     """
     inputs = Inputs(spark, data_dir)
     folder = output_folder(spark, output_dir)
-    finished = FinishedSteps(spark, f"{folder}/finished_steps")
-    facts = Table(spark, f"{folder}/rebuilt_facts", FACT_SCHEMA)
-
-    if "masters" not in finished:
+    built_masters = Ledger(spark, f"{folder}/built_masters", "output string")
+    built_months = Ledger(spark, f"{folder}/built_months", "period_year int, period_month int")
+    facts = Table(spark, f"{folder}/rebuilt_facts", FACT_SCHEMA, PERIOD)
+
+    # A fetch never changes once it is stored, so its id and time stand for its content.
+    sources = (inputs.crawls(), inputs.pages().drop("content"), inputs.chapters())
+    fingerprint = F.xxhash64(F.lit(site), *(fingerprints(table).scalar() for table in sources))
+    offered = spark.range(1).select(F.lit("masters"), fingerprint).toDF("output", "fingerprint")
+    if not (changed := built_masters.changed(offered)).isEmpty():
         audit_and_publish(build_yearly_masters(inputs, site), folder, log_prefix)
-        finished.add("masters")
-    if "facts" not in finished:
-        # As Parquet the masters are a fraction of the size, which may let Spark broadcast them.
-        masters = stage(master_files(spark, f"{folder}/hs_masters").read())
-        lookups = Lookups.read(inputs, category, masters)
-        periods = partitions_of(inputs.responses(), PERIOD)
-        facts.replace_unshuffled(publish_months(inputs.responses(), lookups, periods, folder))
-        finished.add("facts")
+        built_masters.record(changed)
+
+    # As Parquet the masters are a fraction of the size, which may let Spark broadcast them.
+    masters = stage(master_files(spark, f"{folder}/hs_masters").read())
+    lookups = Lookups.read(inputs, category, masters)
+    changed = built_months.changed(month_fingerprints(inputs.responses().drop("body"), lookups))
+    if periods := partitions_of(changed, PERIOD):
+        facts.replace(publish_months(inputs, lookups, periods, folder), covering=periods)
+        built_months.record(changed)
     return facts.read()
+
+
+def _check_month(month: int) -> None:
+    if month not in MONTHS:
+        raise ValueError(f"The month must be 1 to 12, got {month!r}")
+
+
+def _lookups(
+    inputs: Inputs, category: str, masters_dir: str | None, years: Collection[int]
+) -> Lookups:
+    if masters_dir is None:
+        return Lookups.read(inputs, category)
+    if not exists(inputs.spark, masters_dir):
+        raise FileNotFoundError(f"There are no released masters at {masters_dir}")
+    released = master_files(inputs.spark, masters_dir).read([(year,) for year in years])
+    return Lookups.read(inputs, category, released)

@@ -16,14 +16,6 @@ Partition = tuple[int, ...]
 # Partitions, given as such or by rows that lie in them.
 Covering = Collection[Partition] | DataFrame
 
-# Part of the layout of stored tables: changing it means rebuilding them.
-BUCKETS = 16
-
-
-def bucket_of(*keys: str) -> Column:
-    """A partition number for tables that have no period to be divided by."""
-    return F.pmod(F.hash(*keys), BUCKETS)
-
 
 def partitions_of(rows: DataFrame, columns: Sequence[str]) -> list[Partition]:
     """The distinct values of partition columns, in order: one per folder, such as a month."""
@@ -97,10 +89,12 @@ class Table:
         """
         self.replace_unshuffled(self.cluster(rows), covering)
 
-    def replace_sorted(self, rows: DataFrame, order: Sequence[str]) -> None:
+    def replace_sorted(
+        self, rows: DataFrame, order: Sequence[str], covering: Covering = ()
+    ) -> None:
         """:meth:`replace` with one sorted file per partition, for partitions of bounded size."""
         together = rows.repartition(*self.partition_by)
-        self.replace_unshuffled(together.sortWithinPartitions(*self.partition_by, *order))
+        self.replace_unshuffled(together.sortWithinPartitions(*self.partition_by, *order), covering)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Replace the stored rows that match a row of ``keys`` by ``rows``.

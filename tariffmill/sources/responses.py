@@ -19,8 +19,8 @@ FIRST_POSITION = 1
 _LINE = r"(?:[^\r\n]++|\r(?!\n))++"
 _LINE_ENDS = r"(?:\r?\n)*+"
 
-# A comma and the field after it, captured without the quotes around it.
-_FIELD = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*+)'
+# A comma and the field after it, captured without the quote that closes it.
+_FIELD = r',("(?:[^"]++|"")*+|[^,]*+)'
 
 
 def has_marker(body: Column) -> Column:
@@ -59,25 +59,30 @@ def header_names(header: Column) -> Column:
     return F.transform(_fields(header), _unescape)
 
 
-def response_rows(responses: DataFrame) -> DataFrame:
-    """One observation per well-formed data line, with ``response_id``, ``line_no`` and its pull.
+def parsed_lines(responses: DataFrame) -> DataFrame:
+    """One observation per data line, with ``response_id``, ``line_no`` and its pull.
 
     Columns are found by each response's own header, so their order may vary. Absent columns and
-    empty fields give null; everything else stays untrimmed text.
+    empty fields give null; everything else stays untrimmed text. A line whose quotes do not balance
+    cannot be trusted, and has its text in ``line``, which is null for all others.
     """
-    lines = _data_lines(responses).where(_quotes_balance(F.col("line")))
-    columns = (
-        blank_to_null(_unescape(F.get("fields", F.col("positions")[index]))).alias(name)
-        for index, name in enumerate(RESPONSE_HEADERS)
-    )
-    split = lines.withColumn("fields", _fields(F.col("line")))
-    return split.select("response_id", "line_no", *PULL, *columns)
+    line = F.col("line")
+    return _parsed(_data_lines(responses)).withColumn("line", F.when(~_quotes_balance(line), line))
+
+
+def sound_rows(parsed: DataFrame) -> DataFrame:
+    """The observations among stored :func:`parsed_lines`."""
+    return parsed.where(F.col("line").isNull()).drop("line")
+
 
+def malformed_lines(parsed: DataFrame) -> DataFrame:
+    """The stored :func:`parsed_lines` whose quotes do not balance."""
+    return parsed.where(F.col("line").isNotNull()).select("response_id", "line_no", *PULL, "line")
 
-def malformed_lines(responses: DataFrame) -> DataFrame:
-    """The data lines that :func:`response_rows` leaves out because their quotes do not balance."""
-    lines = _data_lines(responses).where(~_quotes_balance(F.col("line")))
-    return lines.select("response_id", "line_no", *PULL, "line")
+
+def response_rows(responses: DataFrame) -> DataFrame:
+    """The :func:`sound_rows` of responses, for jobs that have no use for the other lines."""
+    return _parsed(_data_lines(responses).where(_quotes_balance(F.col("line")))).drop("line")
 
 
 def header_layouts(responses: DataFrame) -> DataFrame:
@@ -100,13 +105,22 @@ def header_layouts(responses: DataFrame) -> DataFrame:
     )
 
 
+def _parsed(lines: DataFrame) -> DataFrame:
+    columns = (
+        blank_to_null(_unescape(F.get("fields", F.col("positions")[index]))).alias(name)
+        for index, name in enumerate(RESPONSE_HEADERS)
+    )
+    split = lines.withColumn("fields", _fields(F.col("line")))
+    return split.select("response_id", "line_no", *PULL, *columns, "line")
+
+
 def _data_lines(responses: DataFrame) -> DataFrame:
     """Lines after the header, from 1, with the ``positions`` of the expected columns."""
     keys = ("response_id", *PULL)
     places = (F.array_position("names", name).cast("int") - 1 for name in RESPONSE_HEADERS.values())
     return (
         responses.select(*keys, _csv_lines(F.col("body")).alias("lines"))
-        .withColumn("names", _fields(F.get("lines", 0)))
+        .withColumn("names", header_names(F.get("lines", 0)))
         .withColumn("positions", F.array(*places))
         # For an inner explode Spark would add a filter that splits the body a second time.
         .select(*keys, "positions", F.posexplode_outer("lines").alias("line_no", "line"))
@@ -134,4 +148,5 @@ def _fields(line: Column) -> Column:
 
 
 def _unescape(field: Column) -> Column:
-    return F.replace(field, F.lit('""'), F.lit('"'))
+    unquoted = F.replace(F.substr(field, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unquoted).otherwise(field)

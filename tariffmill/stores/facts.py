@@ -27,7 +27,7 @@ from tariffmill.schemas import (
     PULL_SCHEMA,
 )
 from tariffmill.sinks.tables import Covering, Table, partitions_of
-from tariffmill.stores.progress import FinishedSteps
+from tariffmill.stores.progress import Ledger, fact_fingerprints
 from tariffmill.workspace import stage
 
 _LABEL_ORIGIN = ("draft_id", "listing_no")
@@ -50,36 +50,39 @@ class FactStore:
 
     Besides the fact columns, a row has its ``pull_no``, the ``draft_id`` of its labels, and
     ``listing_no``, which numbers the copies of a fact whose code the master lists several times.
-    An update is recorded before it is carried out, so repeating a stopped one completes it.
+    Repeating an update that was stopped completes it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lookups: Lookups):
         schema = f"{FACT_SCHEMA}, pull_no int, draft_id bigint, listing_no int"
         self._facts = Table(spark, f"{folder}/facts", schema, PERIOD)
-        self._pulls = Table(spark, f"{folder}/pulls", PULL_SCHEMA)
+        self._pulls = Ledger(spark, f"{folder}/loaded_pulls", PULL_SCHEMA)
         self._corrections = Table(spark, f"{folder}/corrections", INPUT_SCHEMAS["master_drafts"])
-        self._finished = FinishedSteps(spark, f"{folder}/finished_steps")
         self._lookups = lookups
 
-    def initialise(self, observations: DataFrame) -> None:
-        """Publish the facts of first-published observations, unless an earlier run has."""
-        if "initial load" not in self._finished:
-            pairs = product_pairs(as_first_pull(observations), self._lookups, keep=["pull_no"])
-            save_facts(self._facts, pairs, self._corrected_lookups(), from_master=_LABEL_ORIGIN)
-            self._finished.add("initial load")
+    def load(self, observations: DataFrame) -> None:
+        """:meth:`apply_revisions` for first-published observations."""
+        self.apply_revisions(as_first_pull(observations))
 
     def apply_revisions(self, revisions: DataFrame) -> None:
-        """Replace each revised dataset and month by its newest pull, even if that has no facts.
+        """Replace each dataset and month by its newest pull, even if that has no facts.
 
-        A pull older than one that was applied before is ignored.
+        A pull older than one that was applied before is ignored. The same pull is applied again if
+        its rows have changed, as when late ones landed, or the master or lists have.
         """
-        offered = stage(newest_pulls(revisions))
-        self._pulls.append(offered.subtract(self._pulls.read()))
-        due = stage(offered.intersect(newest_pulls(self._pulls.read())))
+        offered = stage(fact_fingerprints(revisions, self._lookups, PULL))
+        newest = newest_pulls(offered.select(*PULL).unionByName(self._pulls.keys()))
+        due = self._pulls.changed(offered.join(newest, list(PULL), "left_semi"))
+        if due.isEmpty():
+            return
         rows = revisions.join(due, list(PULL), "left_semi")
         pairs = product_pairs(rows, self._lookups, keep=["pull_no"])
-        revised = describe(pairs, self._corrected_lookups(), _LABEL_ORIGIN)
-        self._facts.replace_keys(due.select(*DATASET_PERIOD), revised)
+        if self._facts.exists():
+            revised = describe(pairs, self._corrected_lookups(), _LABEL_ORIGIN)
+            self._facts.replace_keys(due.select(*DATASET_PERIOD), revised)
+        else:
+            save_facts(self._facts, pairs, self._corrected_lookups(), from_master=_LABEL_ORIGIN)
+        self._pulls.record(due)
 
     def relabel(self, drafts: DataFrame) -> None:
         """Give stored facts the labels of the latest draft row for their year and code.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tariffmill.operators import vintages
 from tariffmill.schemas import DATASET_PERIOD, PERIOD, PULL, PULL_SCHEMA
 from tariffmill.sinks.tables import Table, partitions_of
+from tariffmill.stores.progress import Ledger, fingerprints
 from tariffmill.workspace import stage
 
 _HISTORY_SCHEMA = (
@@ -19,19 +20,20 @@ class HistoryStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._history = Table(spark, f"{folder}/history", _HISTORY_SCHEMA, PERIOD)
-        self._pulls = Table(spark, f"{folder}/pulls", PULL_SCHEMA)
+        self._pulls = Ledger(spark, f"{folder}/merged_pulls", PULL_SCHEMA)
 
     def merge(self, rows: DataFrame) -> None:
-        """Close and open versions for the whole pulls in ``rows`` that have not been merged yet.
+        """Close and open versions for the whole pulls in ``rows`` that are new or have changed.
 
         The versions of a revised dataset and month are unfolded into its known pulls and folded
         again with the new ones, so a pull that lands late still takes its place in between.
         """
-        new = stage(rows.select(*PULL).distinct().subtract(self._pulls.read()))
-        if new.isEmpty():
+        changed = self._pulls.changed(fingerprints(rows, PULL))
+        if changed.isEmpty():
             return
+        new = changed.select(*PULL)
         revised = new.select(*DATASET_PERIOD).distinct()
-        known = self._pulls.read().join(revised, list(DATASET_PERIOD), "left_semi")
+        known = self._pulls.keys().subtract(new).join(revised, list(DATASET_PERIOD), "left_semi")
         pulls = known.unionByName(new)
         figures = vintages.figures(rows.join(new, list(PULL), "left_semi"))
         if pulls.groupBy(*DATASET_PERIOD).count().where(F.col("count") > 1).isEmpty():
@@ -40,7 +42,7 @@ class HistoryStore:
             earlier = vintages.figures_at(self._history.read(partitions_of(new, PERIOD)), known)
             versions = stage(vintages.versions(earlier.unionByName(figures), pulls))
         self._history.replace_keys(revised, versions)
-        self._pulls.append(new)
+        self._pulls.record(changed)
 
     def read(self) -> DataFrame:
         """All versions. Those with a null ``to_pull`` are the figures as they stand."""

@@ -10,6 +10,9 @@ from tariffmill.operators.facts import Lookups, product_pairs
 from tariffmill.schemas import FACT_SCHEMA, PERIOD
 from tariffmill.sinks.tables import Partition, Table, in_partitions, partitions_of
 from tariffmill.stores.facts import save_facts
+from tariffmill.stores.progress import month_fingerprints
+
+_FINISHED_SCHEMA = "period_year int, period_month int, fingerprint bigint, run_no int"
 
 
 class MonthlyLoad:
@@ -24,25 +27,27 @@ class MonthlyLoad:
         self._observations = observations
         self._lookups = lookups
         self._facts = Table(spark, f"{folder}/facts", FACT_SCHEMA, PERIOD)
-        self._finished = Table(
-            spark, f"{folder}/finished_months", "period_year int, period_month int, run_no int"
-        )
+        self._finished = Table(spark, f"{folder}/finished_months", _FINISHED_SCHEMA)
 
     def run(self, months_per_commit: int, until: Partition | None = None) -> None:
-        """Publish the unfinished months in order, all or those up to ``until``, as the next run."""
-        record = partitions_of(self._finished.read(), [*PERIOD, "run_no"])
-        run_no = max((run for _, _, run in record), default=0) + 1
-        is_finished = in_partitions(PERIOD, [(year, month) for year, month, _ in record])
-        pending = partitions_of(self._observations.where(~is_finished), PERIOD)
-        due = [period for period in pending if until is None or period <= until]
-        for periods in batched(due, months_per_commit):
+        """Publish the unfinished months in order, all or those up to ``until``, as the next run.
+
+        A month is unfinished again once its input has changed, as when late rows landed.
+        """
+        finished = self._latest()
+        run_no = (finished.agg(F.max("run_no")).first()[0] or 0) + 1
+        offered = month_fingerprints(self._observations, self._lookups)
+        pending = partitions_of(offered.join(finished, offered.columns, "anti"), offered.columns)
+        due = [month for month in pending if until is None or month[:2] <= until]
+        for months in batched(due, months_per_commit):
+            periods = [month[:2] for month in months]
             rows = self._observations.where(in_partitions(PERIOD, periods))
             save_facts(self._facts, product_pairs(rows, self._lookups), self._lookups, periods)
-            self._finished.append_values([(*period, run_no) for period in periods])
+            self._finished.append_values([(*month, run_no) for month in months])
 
     def read(self) -> DataFrame:
         """The facts of finished months only, with the ``run_no`` that published them."""
-        return self._facts.read().join(self._finished.read(), list(PERIOD))
+        return self._facts.read().join(self._latest().drop("fingerprint"), list(PERIOD))
 
     def summary(self) -> DataFrame:
         """Each finished month's facts, datasets, total of readable amounts and ``run_no``."""
@@ -53,3 +58,9 @@ class MonthlyLoad:
             F.zeroifnull(F.sum(whole_number(F.col("amount")))).alias("amount_total"),
             F.max("run_no").alias("run_no"),
         )
+
+    def _latest(self) -> DataFrame:
+        months = self._finished.read().groupBy(*PERIOD)
+        return months.agg(
+            F.max_by("fingerprint", "run_no").alias("fingerprint"), F.max("run_no").alias("run_no")
+        )

@@ -5,25 +5,29 @@ from pyspark.sql import functions as F
 
 from tariffmill.operators.drafts import PRECEDENCE, YEAR_CODE, winning_rows
 from tariffmill.schemas import INPUT_SCHEMAS
-from tariffmill.sinks.tables import Table
-from tariffmill.stores.progress import FinishedSteps
+from tariffmill.sinks.tables import Table, in_partitions, partitions_of
+from tariffmill.stores.progress import Ledger, fingerprints
 from tariffmill.workspace import stage
 
+_YEAR = ("edition_year",)
+
 
 class MasterStore:
     """A table by year in which each merged row remembers the draft row it came from."""
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = INPUT_SCHEMAS["master_drafts"]
-        self._masters = Table(spark, f"{folder}/masters", schema, ("edition_year",))
-        self._finished = FinishedSteps(spark, f"{folder}/finished_steps")
-
-    def initialise(self, masters: DataFrame) -> None:
-        """Fill the store with unedited masters, unless an earlier run has."""
-        if "initial load" not in self._finished:
-            all_columns = self._masters.no_rows()
-            self._masters.replace(masters.unionByName(all_columns, allowMissingColumns=True))
-            self._finished.add("initial load")
+        self._masters = Table(spark, f"{folder}/masters", schema, _YEAR)
+        self._years = Ledger(spark, f"{folder}/loaded_years", "edition_year int")
+
+    def load(self, masters: DataFrame) -> None:
+        """Take in the years of unedited masters that are new or have changed. Merged rows stay."""
+        changed = self._years.changed(fingerprints(masters, _YEAR))
+        if years := partitions_of(changed, _YEAR):
+            merged = self._masters.read(years).where(F.col("draft_id").isNotNull())
+            unedited = masters.where(in_partitions(_YEAR, years)).join(merged, YEAR_CODE, "anti")
+            self._masters.replace(unedited.unionByName(merged, allowMissingColumns=True))
+            self._years.record(changed)
 
     def merge(self, drafts: DataFrame) -> None:
         """Let the latest draft row of each year and code replace all stored rows of that code.

@@ -1,23 +1,75 @@
-"""A durable record of a job's finished steps, from which a stopped job resumes."""
+"""Durable records of the input from which each part of a store was built.
 
-from pyspark.sql import SparkSession
+A later run compares fingerprints, and rebuilds just the parts whose input is new or has changed.
+Inputs are taken to be cumulative: what they hold for a part is all that there is of it.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tariffmill.operators.catalog import listed_datasets
+from tariffmill.operators.facts import Lookups
+from tariffmill.schemas import DATASET_PERIOD, PERIOD
 from tariffmill.sinks.tables import Table
+from tariffmill.workspace import stage
+
 
+def fingerprints(rows: DataFrame, keys: Sequence[str] = (), name: str = "fingerprint") -> DataFrame:
+    """A number for each key that changes when any of its rows does, but not with their order."""
+    row = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    summary = F.xxhash64(F.count("*"), F.bit_xor("row"), F.sum(F.shiftright("row", 40)))
+    return rows.select(*keys, row.alias("row")).groupBy(*keys).agg(summary.alias(name))
 
-class FinishedSteps:
-    """The names of the steps whose output is committed.
 
-    A job that stops between a step and its record does the step again, and replaces its output.
+def fact_fingerprints(rows: DataFrame, lookups: Lookups, keys: Sequence[str]) -> DataFrame:
+    """:func:`fingerprints` of statistics, and of those lookups that their facts depend on.
+
+    ``keys`` must include the dataset and the period.
     """
+    masters = lookups.masters.withColumnRenamed("edition_year", "period_year")
+    listed = listed_datasets(lookups.catalog, lookups.category).withColumn("listed", F.lit(True))
+    lists = (fingerprints(table).scalar() for table in (lookups.countries, lookups.month_codes))
+    return (
+        fingerprints(rows, keys, "own")
+        .join(fingerprints(masters, ["period_year"], "master"), "period_year", "left")
+        .join(listed, ["dataset_id", "period_year"], "left")
+        .select(*keys, F.xxhash64("own", "master", "listed", *lists).alias("fingerprint"))
+    )
+
+
+def month_fingerprints(rows: DataFrame, lookups: Lookups) -> DataFrame:
+    """:func:`fact_fingerprints` of whole months."""
+    return fingerprints(fact_fingerprints(rows, lookups, DATASET_PERIOD), PERIOD)
+
+
+class Ledger:
+    """The ``fingerprint`` with which each key was last built. Entries are only ever added.
+
+    A job that stops between building and recording builds those keys again, and replaces them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key_schema: str):
+        self._keys = StructType.fromDDL(key_schema).fieldNames()
+        self._entries = Table(spark, path, f"{key_schema}, fingerprint bigint, build_no int")
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._steps = Table(spark, path, "step string")
+    def keys(self) -> DataFrame:
+        """The keys that have been built."""
+        return self._entries.read().select(self._keys).distinct()
 
-    def __contains__(self, step: str) -> bool:
-        return not self._steps.read().where(F.col("step") == step).isEmpty()
+    def changed(self, offered: DataFrame) -> DataFrame:
+        """The offered keys whose fingerprint is not the recorded one, as entries to record."""
+        latest = self._entries.read().groupBy(self._keys)
+        recorded = latest.agg(
+            F.max_by("fingerprint", "build_no").alias("recorded"), F.max("build_no").alias("builds")
+        )
+        differs = ~F.col("fingerprint").eqNullSafe(F.col("recorded"))
+        build_no = (F.zeroifnull("builds") + 1).alias("build_no")
+        due = offered.join(recorded, self._keys, "left").where(differs)
+        return stage(due.select(*self._keys, "fingerprint", build_no))
 
-    def add(self, step: str) -> None:
-        """Record that ``step`` is finished."""
-        self._steps.append_values([(step,)])
+    def record(self, entries: DataFrame) -> None:
+        """Note that the keys from :meth:`changed` are built."""
+        self._entries.append(entries)

@@ -11,9 +11,10 @@ from tariffmill.functions.text import is_true
 from tariffmill.operators.pairing import PAIRING_KEY, crowded_cells, join_partners, pairable
 from tariffmill.operators.vintages import FIRST_PULL, as_first_pull, newest_pulls
 from tariffmill.schemas import DATASET_PERIOD, PERIOD, PULL
-from tariffmill.sinks.tables import Table, bucket_of, partitions_of
+from tariffmill.sinks.tables import Table, partitions_of
 from tariffmill.sources.inputs import Inputs
-from tariffmill.streaming.runner import Journal, each_batch, run
+from tariffmill.streaming.journal import Journal, register
+from tariffmill.streaming.runner import each_batch, run
 from tariffmill.workspace import output_folder, stage
 
 # A row is late from the first day of this many months after its period.
@@ -32,9 +33,8 @@ _ARRIVALS_SCHEMA = (
     "day date, n_delivered bigint, n_distinct bigint, n_late bigint, n_bad_values bigint, "
     "landed_month int"
 )
-_MARKETS_SCHEMA = (
-    "hs_code string, country string, months array<int>, first_amount bigint, bucket int"
-)
+_MARKETS_SCHEMA = "hs_code string, country string, months array<int>, first_amount bigint"
+_MARKET = ("hs_code", "country")
 
 
 def stream_pair_measures(
@@ -55,7 +55,7 @@ def stream_pair_measures(
     measures = pairable(Inputs(spark, data_dir).stream("observations", files_per_batch)).select(
         "obs_id", *key, "measure", "value", "landed_at"
     )
-    journal = Journal(spark, f"{folder}/measure_journal", measures.schema, PERIOD)
+    journal = Journal(spark, f"{folder}/measure_journal", measures.schema, key)
     pairs = Table(spark, f"{folder}/pairs", _PAIR_SCHEMA, ("batch_id",))
 
     def side(rows: DataFrame, measure: str, name: str) -> DataFrame:
@@ -67,7 +67,7 @@ def stream_pair_measures(
         )
 
     def pair(batch: DataFrame, batch_id: int) -> None:
-        earlier = journal.before(batch_id, partitions_of(batch, PERIOD))
+        earlier = stage(journal.before(batch_id, batch))
         new = batch if earlier.isEmpty() else stage(batch.join(earlier, "obs_id", "left_anti"))
         known = new.unionByName(earlier)
         crowded = crowded_cells(known, are_split=True)
@@ -109,7 +109,6 @@ def stream_revised_totals(
         F.when(is_readable(AMOUNT), F.col("value").try_cast("bigint")).alias("amount"),
         F.lit(1).cast("bigint").alias("n_rows"),
     )
-    journal = Journal(spark, f"{folder}/pull_journal", rows.schema, ["period_year"])
     totals = Table(spark, f"{folder}/live_totals", _TOTALS_SCHEMA, ("period_year",))
     sums = (F.sum("amount").alias("amount"), F.sum("n_rows").alias("n_rows"))
     n_revised = F.sum(F.when(F.col("pull_no") > FIRST_PULL, F.col("n_rows")).otherwise(0))
@@ -117,9 +116,11 @@ def stream_revised_totals(
     def summarise(batch: DataFrame) -> DataFrame:
         return batch.groupBy(*PULL, "chapter").agg(*sums)
 
+    journal = Journal(spark, f"{folder}/pull_journal", rows.schema, ["period_year"], summarise)
+
     def total(batch: DataFrame, batch_id: int) -> None:
         years = partitions_of(batch, ["period_year"])
-        known = batch.unionByName(journal.before(batch_id, years))
+        known = batch.unionByName(journal.before(batch_id, batch))
         standing = known.dropna(subset="chapter").join(newest_pulls(known), list(PULL), "left_semi")
         by_chapter = standing.groupBy(*PERIOD, "chapter").agg(*sums, n_revised.alias("n_revised"))
         with journal.recording(batch, batch_id):
@@ -139,7 +140,8 @@ def stream_arrivals(
 ) -> DataFrame:
     """Count each UTC day's deliveries, distinct rows, late rows and bad values in ``arrivals/``.
 
-    Copies of a row share its landing time, so ``arrival_journal/`` has them all in one month.
+    ``arrival_journal/`` tells which rows have been seen. What a batch adds to each day's counts
+    goes to ``count_journal/``, from which the months that it touches are summed.
     """
     folder = output_folder(spark, output_dir)
     observations = Inputs(spark, data_dir).stream("observations", files_per_batch)
@@ -150,24 +152,30 @@ def stream_arrivals(
         (F.year(day) * 100 + F.month(day)).alias("landed_month"),
         (day >= first_day(month_index() + LATE_AFTER_MONTHS)).alias("is_late"),
         (~is_true(is_whole_number(F.col("value")))).alias("is_bad"),
-        F.lit(1).cast("bigint").alias("n_copies"),
     )
-    journal = Journal(spark, f"{folder}/arrival_journal", deliveries.schema, ["landed_month"])
-    arrivals = Table(spark, f"{folder}/arrivals", _ARRIVALS_SCHEMA, ("landed_month",))
-    counts = (
-        F.sum("n_copies").alias("n_delivered"),
-        F.count("*").alias("n_distinct"),
-        F.count_if("is_late").alias("n_late"),
-        F.count_if("is_bad").alias("n_bad_values"),
+    day_key, counts = ("landed_month", "day"), (
+        "n_delivered", "n_distinct", "n_late", "n_bad_values"
     )
 
     def fold_copies(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*rows.drop("n_copies").columns).agg(F.sum("n_copies").alias("n_copies"))
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_delivered"))
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*day_key).agg(*(F.sum(name).alias(name) for name in counts))
+
+    seen = Journal(spark, f"{folder}/arrival_journal", "day date, obs_id bigint", ("day", "obs_id"))
+    added = Journal(spark, f"{folder}/count_journal", _ARRIVALS_SCHEMA, ("landed_month",), by_day)
+    arrivals = Table(spark, f"{folder}/arrivals", _ARRIVALS_SCHEMA, ("landed_month",))
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        known = batch.unionByName(journal.before(batch_id, partitions_of(batch, ["landed_month"])))
-        with journal.recording(batch, batch_id):
-            arrivals.replace(fold_copies(known).groupBy("landed_month", "day").agg(*counts))
+        earlier = seen.before(batch_id, batch).select("obs_id", F.lit(True).alias("was_seen"))
+        marked = stage(batch.join(earlier, "obs_id", "left"))
+        is_new = F.col("was_seen").isNull()
+        tests = (is_new, is_new & F.col("is_late"), is_new & F.col("is_bad"))
+        ones = {name: test.cast("bigint") for name, test in zip(counts[1:], tests)}
+        increments = stage(by_day(marked.withColumns(ones)))
+        with seen.recording(marked.where(is_new), batch_id), added.recording(increments, batch_id):
+            arrivals.replace(by_day(increments.unionByName(added.before(batch_id, increments))))
 
     run(folder, interval, arrivals=each_batch(deliveries, count, fold_copies))
     return arrivals.read().drop("landed_month")
@@ -183,34 +191,34 @@ def stream_new_markets(
 ) -> DataFrame:
     """Keep in ``markets/`` when each product first and last reached each destination.
 
-    Spark's state store holds the sum for each product, destination and month. A batch emits the
-    sums that changed, whole and not as increments, so merging them twice does no harm.
+    A batch looks up the entries that it changes and appends their new versions, so Spark keeps no
+    state and the other entries are not rewritten.
     """
     folder = output_folder(spark, output_dir)
     amounts = export_amounts(Inputs(spark, data_dir).stream("observations", files_per_batch))
     sales = amounts.where((F.col("amount") > 0) & F.col("country").isNotNull())
-    changes = sum_by(sales, "hs_code", "country", "month").select(
-        "hs_code",
-        "country",
-        F.array("month").alias("months"),
-        F.col("amount").alias("first_amount"),
-        bucket_of("hs_code", "country").alias("bucket"),
-    )
-    register = Table(spark, f"{folder}/markets", _MARKETS_SCHEMA, ("bucket",))
-    # A month's sum only grows, so of two sums for the first month the larger is the newer.
-    earliest = F.struct(-F.array_min("months"), "first_amount")
-
-    def upsert(batch: DataFrame, _: int) -> None:
-        entries = batch.unionByName(register.read(partitions_of(batch, ["bucket"])))
-        register.replace(
-            entries.groupBy("bucket", "hs_code", "country").agg(
-                F.array_distinct(F.flatten(F.collect_list("months"))).alias("months"),
-                F.max(earliest)["first_amount"].alias("first_amount"),
-            )
+    markets = register(spark, f"{folder}/markets", _MARKETS_SCHEMA, _MARKET)
+
+    def as_entries(batch: DataFrame) -> DataFrame:
+        return sum_by(batch, *_MARKET, "month").groupBy(*_MARKET).agg(
+            F.collect_list("month").alias("months"),
+            F.min_by("amount", "month").alias("first_amount"),
+        )
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        entries = batch.unionByName(markets.before(batch_id, batch).drop("batch_id"))
+        start = F.array_min("months")
+        # A market has at most two entries here, the stored one and the batch's.
+        first_amount = F.when(F.min(start) == F.max(start), F.sum("first_amount"))
+        changed = entries.groupBy(*_MARKET).agg(
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("months")))).alias("months"),
+            first_amount.otherwise(F.min_by("first_amount", start)).alias("first_amount"),
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
+        markets.record(changed, batch_id)
 
-    run(folder, interval, markets=each_batch(changes, upsert).outputMode("update"))
-    return register.read().select(
+    run(folder, interval, markets=each_batch(sales, upsert, as_entries))
+    return markets.read().select(
         "hs_code",
         "country",
         first_day(F.array_min("months")).alias("first_month"),

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tariffmill.operators.master import newest_masters
 from tariffmill.schemas import MASTER_COLUMNS, text_columns
-from tariffmill.sinks.tables import Table, bucket_of, partitions_of
 from tariffmill.sources.inputs import Inputs
+from tariffmill.streaming.journal import register
 from tariffmill.streaming.runner import each_batch, run
 from tariffmill.workspace import output_folder, stage
 
 _MASTER_SCHEMA = (
-    "bucket int, url string, fetched_at timestamp, page_id bigint, row_no int, "
+    "url string, fetched_at timestamp, page_id bigint, row_no int, "
     + text_columns(*MASTER_COLUMNS)
 )
 
@@ -27,16 +27,16 @@ def stream_master_refresh(
     """Keep ``live_master/`` at the products of each URL's newest page that has any.
 
     A failed fetch therefore never erases a master, and a page older than the stored one is not
-    even parsed.
+    even parsed. A batch appends the rows of the URLs that it changes, which supersede their others.
     """
     inputs = Inputs(spark, data_dir)
     folder = output_folder(spark, output_dir)
-    pages = inputs.stream("tariff_pages", files_per_batch).withColumn("bucket", bucket_of("url"))
-    master = Table(spark, f"{folder}/live_master", _MASTER_SCHEMA, ("bucket",))
-    key, recency = ["bucket", "url"], ("fetched_at", "page_id")
+    pages = inputs.stream("tariff_pages", files_per_batch)
+    key, recency = ["url"], ("fetched_at", "page_id")
+    master = register(spark, f"{folder}/live_master", _MASTER_SCHEMA, key)
 
-    def refresh(batch: DataFrame, _: int) -> None:
-        stored = master.read(partitions_of(batch, ["bucket"]))
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        stored = master.before(batch_id, batch)
         kept = stage(stored.select(*key, F.struct(*recency).alias("kept")).distinct())
         newer = (
             batch.select(*key, *recency)
@@ -44,7 +44,7 @@ def stream_master_refresh(
             .where(F.col("kept").isNull() | (F.struct(*recency) > F.col("kept")))
         )
         rows = newest_masters(newer.drop("kept"), key, recency, batch, inputs.chapters())
-        master.replace_keys(rows.select(*key).distinct(), rows)
+        master.record(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     run(folder, interval, live_master=each_batch(pages, refresh))
     return master.read().select("url", "row_no", "page_id", *MASTER_COLUMNS)

@@ -10,8 +10,9 @@ from tariffmill.operators.facts import Lookups, build_facts
 from tariffmill.schemas import DATASET_PERIOD, FACT_SCHEMA, PERIOD, PULL
 from tariffmill.sinks.tables import Table, partitions_of
 from tariffmill.sources.inputs import Inputs
-from tariffmill.sources.responses import has_marker, malformed_lines, response_rows
-from tariffmill.streaming.runner import Journal, each_batch, run
+from tariffmill.sources.responses import has_marker, malformed_lines, parsed_lines, sound_rows
+from tariffmill.streaming.journal import Journal
+from tariffmill.streaming.runner import each_batch, run
 from tariffmill.workspace import output_folder, stage
 
 
@@ -26,25 +27,34 @@ def stream_response_ingest(
     """Append the rows of arriving responses to ``response_rows/``, and return counts per pull.
 
     Lines with unbalanced quotes go to ``quarantined_lines/``, and ``receipts/`` notes every
-    response. All three are file sinks, whose commit logs make each row appear exactly once.
+    response. All three are divided by batch, so a replayed batch replaces its own rows.
     """
     folder = output_folder(spark, output_dir)
     responses = Inputs(spark, data_dir).stream("stat_responses", files_per_batch)
-    lacks_marker = ~has_marker(F.col("body"))
-    outputs = {
-        "response_rows": response_rows(responses),
-        "quarantined_lines": malformed_lines(responses),
-        "receipts": responses.select("response_id", *PULL, lacks_marker.alias("lacks_marker")),
+    lacks_marker = (~has_marker(F.col("body"))).alias("lacks_marker")
+
+    def outputs(bodies: DataFrame, parsed: DataFrame, batch_id: int = 0) -> dict[str, DataFrame]:
+        named = {
+            "response_rows": sound_rows(parsed),
+            "quarantined_lines": malformed_lines(parsed),
+            "receipts": bodies.select("response_id", *PULL, lacks_marker),
+        }
+        return {name: rows.withColumn("batch_id", F.lit(batch_id)) for name, rows in named.items()}
+
+    layouts = {"response_rows": (*PERIOD, "batch_id")}
+    tables = {
+        name: Table(spark, f"{folder}/{name}", rows.schema, layouts.get(name, ("batch_id",)))
+        for name, rows in outputs(responses, parsed_lines(responses)).items()
     }
-    writers = {
-        name: rows.writeStream.format("parquet").option("path", f"{folder}/{name}")
-        for name, rows in outputs.items()
-    }
-    writers["response_rows"].partitionBy(*PERIOD)
-    run(folder, interval, **writers)
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        for name, rows in outputs(batch, stage(parsed_lines(batch)), batch_id).items():
+            tables[name].replace(rows)
+
+    run(folder, interval, ingest=each_batch(responses, ingest))
 
     def per_pull(name: str, **counts: Column) -> DataFrame:
-        stored = Table(spark, f"{folder}/{name}", outputs[name].schema).read()
+        stored = tables[name].read()
         return stored.groupBy(*PULL).agg(*(count.alias(alias) for alias, count in counts.items()))
 
     return (
@@ -71,22 +81,19 @@ def stream_trade_publish(
     inputs = Inputs(spark, data_dir)
     folder = output_folder(spark, output_dir)
     pages = chains.with_cursors(inputs.stream("stat_responses", files_per_batch))
-    journal = Journal(spark, f"{folder}/page_journal", pages.schema, PERIOD)
+    journal = Journal(spark, f"{folder}/page_journal", pages.schema, DATASET_PERIOD)
     published = Table(spark, f"{folder}/live_facts", f"{FACT_SCHEMA}, pull_no int", PERIOD)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        periods = partitions_of(batch, PERIOD)
         datasets = batch.select(*DATASET_PERIOD).distinct()
-
-        def of_these_datasets(rows: DataFrame) -> DataFrame:
-            return join_null_safe(rows, datasets, DATASET_PERIOD, "left_semi")
-
+        in_months = published.read(partitions_of(batch, PERIOD))
+        standing = join_null_safe(in_months, datasets, DATASET_PERIOD, "left_semi")
         known = batch.withColumn("is_new", F.lit(True)).unionByName(
-            journal.before(batch_id, periods).withColumn("is_new", F.lit(False))
+            journal.before(batch_id, batch).withColumn("is_new", F.lit(False))
         )
         with journal.recording(batch, batch_id):
-            current = chains.follow(of_these_datasets(known.drop("body"))).current_pages()
-            changed = stage(_changed_months(current, of_these_datasets(published.read(periods))))
+            current = chains.follow(known.drop("body")).current_pages()
+            changed = stage(_changed_months(current, standing))
             due = current.join(changed, list(DATASET_PERIOD), "left_semi")
             rows = stage(chains.rows_of(known, due))
             published.replace_keys(changed, build_facts(rows, Lookups.read(inputs), ["pull_no"]))

@@ -112,9 +112,10 @@ def statement_of(job: Job) -> str | None:
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    """A result has the columns and rows that the statement gives."""
+    """A result has the columns and rows that the statement gives, and that is at least one row."""
     expected = run_sql(data_dir, statement)
     actual = result.toArrow()
+    assert expected.num_rows, "the input gives the statement nothing to find"
     assert actual.column_names == expected.column_names
     if not _are_identical(actual, expected):
         assert_same_rows(tuples(actual), tuples(expected))

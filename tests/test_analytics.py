@@ -9,9 +9,10 @@ import pytest
 from tariffmill.analytics.overlap import overlaps
 from tariffmill.operators.groups import MAX_GROUP_ROWS, over_groups
 from tariffmill.plans import markets, prices, quality, revisions, series, totals
+from tariffmill.plans.shared_sql import AMOUNTS
 from tariffmill.plans.steps import trade as steps
 from tests import samples
-from tests.support import assert_job_matches_sql, assert_same_rows, frame, land, tuples
+from tests.support import assert_job_matches_sql, assert_same_rows, frame, land, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +63,55 @@ def test_groups_of_any_size(spark, unruly_dir, either_grouping, job):
     assert_job_matches_sql(spark, job, unruly_dir)
 
 
+@pytest.mark.parametrize(
+    ("job", "law"),
+    [
+        (
+            series.trailing_totals,
+            "SELECT year_to_date = trailing_12 FROM result WHERE period_month = 12",
+        ),
+        (
+            series.export_spells,
+            """SELECT first_month > lag(last_month) OVER (
+                PARTITION BY hs_code, customs, country ORDER BY first_month) + INTERVAL 1 MONTH
+            FROM result""",
+        ),
+        (
+            series.growth_margins,
+            """SELECT continuing_change + new_amount - lost_amount = (
+                SELECT sum(amount * (2 * (a.period_year - r.period_year) + 1)) FROM amounts a
+                WHERE a.country = r.country AND r.period_year - a.period_year IN (0, 1))
+            FROM result r""",
+        ),
+        (
+            totals.region_customs_cube,
+            "SELECT sum(amount) = (SELECT sum(amount) FROM amounts) FROM result GROUP BY rolled",
+        ),
+        (
+            totals.flow_pareto,
+            """SELECT abs(max_by(cumulative_share, rank) - 1) < 1e-9
+            FROM result GROUP BY period_year""",
+        ),
+        (
+            markets.destination_concentration,
+            "SELECT hhi BETWEEN 1 / n_countries - 1e-9 AND 1 FROM result",
+        ),
+        (markets.market_similarity, "SELECT similarity > 0 AND similarity <= 1 FROM result"),
+        (
+            markets.flow_balancing,
+            """SELECT abs(sum(expected) / (
+                SELECT sum(amount) FROM amounts a
+                WHERE a.country = r.country AND a.period_year = r.period_year) - 1) < 1e-9
+            FROM result r GROUP BY period_year, country""",
+        ),
+    ],
+    ids=lambda value: getattr(value, "__name__", "law"),
+)
+def test_results_obey_their_laws(spark, unruly_dir, job, law):
+    tables = {"result": job(spark, unruly_dir).toArrow(), "amounts": run_sql(unruly_dir, AMOUNTS)}
+    assert set(tuples(run_sql(unruly_dir, law, **tables))) - {(None,)} == {(True,)}
+
+
 def test_a_hot_group_is_cut_into_bounded_slices_even_when_all_rows_tie(spark):
     session = spark.newSession()
     session.conf.set(MAX_GROUP_ROWS, "50")

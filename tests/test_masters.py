@@ -12,7 +12,7 @@ from tariffmill.plans import drafts, masters
 from tariffmill.plans.drafts_sql import MASTER_UPSERT
 from tariffmill.plans.steps import masters as steps
 from tariffmill.plans.steps.masters_sql import STACK_CHECKS
-from tariffmill.schemas import MASTER_COLUMNS
+from tariffmill.schemas import MASTER_COLUMNS, text_columns
 from tariffmill.sinks.logs import write_audit_logs
 from tariffmill.sources.inputs import Inputs
 from tests import brute_force, samples
@@ -199,10 +199,15 @@ def test_each_draft_gets_its_own_log_and_list_of_violations(spark, tmp_path):
 
 
 def test_audit_skips_the_checks_of_an_absent_column(spark):
-    findings = audit(frame(spark, "hs_masters", [(2022,)]).drop("hs_code"))
+    findings = audit(frame(spark, "hs_masters", [(2022,)]).drop("hs_code"), by=["edition_year"])
     assert len(tuples(findings)) == 21
 
 
+def test_audit_counts_nulls_in_every_column(spark):
+    master = frame(spark, f"{text_columns(*MASTER_COLUMNS)}, remark string", [{}])
+    assert ("remark", "欠損値", 1) in tuples(audit(master), "column_name", "check_name", "n")
+
+
 def test_drafts_merge_in_any_order_and_only_once(spark, tmp_path):
     def draft(draft_id: int, minute: int, code: str | None, year: int = 2022) -> dict:
         row = {"draft_id": draft_id, "edition_year": year, "saved_at": at(minute), "row_no": 1}

@@ -6,6 +6,7 @@ from itertools import groupby
 import pytest
 
 from tariffmill.plans import outlines
+from tariffmill.plans.steps import inheritance as steps
 from tariffmill.schemas import LEVELS
 from tests import brute_force
 from tests.support import assert_job_matches_sql, assert_same_rows, land, picked
@@ -132,3 +133,11 @@ def test_random_outlines_match_a_row_by_row_reading(spark, random_dir, either_gr
 )
 def test_random_outlines_match_sql(spark, random_dir, either_grouping, job):
     assert_job_matches_sql(spark, job, random_dir)
+
+
+def test_the_special_range_is_listed_even_without_a_header_in_it(spark, tmp_path):
+    rows = [
+        (n, 2022, chapter, 1, "", "", "Heading", "", "") for n, chapter in enumerate(["72", "73"])
+    ]
+    filled = steps.range_forward_fill(spark, land(tmp_path, outline_rows=rows))
+    assert_same_rows(filled, [(0, prefix, None, None) for prefix in range(72149000, 72150001)])

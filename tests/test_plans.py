@@ -6,8 +6,10 @@ import pytest
 
 from tariffmill.operators.master import page_masters
 from tariffmill.plans import markets, outlines, responses, totals
+from tariffmill.plans.steps import inheritance, repairs
 from tariffmill.plans.steps import trade as steps
 from tariffmill.sources.inputs import Inputs
+from tests.support import frame
 
 
 @pytest.fixture
@@ -56,3 +58,48 @@ def test_analytics_read_only_the_rows_and_columns_they_need(spark, tiny_dir, pla
 
 def test_a_ranking_is_cut_before_its_shuffle(spark, tiny_dir, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(totals.top_products(spark, tiny_dir)))
+
+
+@pytest.mark.parametrize(
+    ("job", "chapter"),
+    [
+        (inheritance.densify_code_range, 72),
+        (inheritance.range_forward_fill, 72),
+        (inheritance.asof_level4, 72),
+        (inheritance.inherit_level0_flat, 80),
+        (repairs.major_fill_flat, 80),
+    ],
+)
+def test_a_step_for_one_chapter_scans_only_that(spark, tiny_dir, plan_of, job, chapter):
+    assert re.search(
+        rf"PushedFilters: .*EqualTo\(chapter,{chapter}\)", plan_of(job(spark, tiny_dir))
+    )
+
+
+def test_one_master_is_scanned_by_its_year(spark, tiny_dir, plan_of):
+    plan = plan_of(steps.master_scan(spark, tiny_dir, year=2022))
+    assert "EqualTo(edition_year,2022)" in plan and "observations" not in plan
+
+
+def test_pages_are_scanned_by_their_crawls(spark, tiny_dir, plan_of):
+    pages = Inputs(spark, tiny_dir).pages_of(frame(spark, "crawls", [(7,), (8,)]))
+    assert re.search(r"PushedFilters: .*In\(crawl_id, \[7,8\]", plan_of(pages))
+
+
+def test_loose_files_of_other_months_and_crawls_are_not_listed(spark, tmp_path):
+    wanted = [
+        "stat_responses/A/2022/01/1/1.csv", "stat_responses/B/2022/1/1/1.csv", "tariff_pages/7/h/p"
+    ]
+    others = [
+        "stat_responses/A/2022/11/1/1.csv",
+        "stat_responses/A/2021/01/1/1.csv",
+        "tariff_pages/77/h/p",
+    ]
+    for name in wanted + others:
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_text("content")
+    inputs = Inputs(spark, str(tmp_path))
+    scans = (inputs.responses([(2022, 1)]), inputs.pages_of(frame(spark, "crawls", [(7,)])))
+    files = sorted(file.split(f"{tmp_path}/")[1] for scan in scans for file in scan.inputFiles())
+    assert files == wanted
+    assert inputs.responses([(1999, 1)]).isEmpty()

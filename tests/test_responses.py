@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 from tariffmill.plans import responses
+from tariffmill.plans.steps import trade as steps
 from tariffmill.schemas import RESPONSE_HEADERS
 from tests import samples
 from tests.support import assert_job_matches_sql, assert_same_rows, at, land, picked, report, tuples
@@ -101,3 +102,18 @@ def test_requests_from_a_csv_catalog_and_json_month_codes(spark, tmp_path):
     assert_same_rows(grid, [("001", 2022, month, code, "2022000000") for month, code in codes])
     unusable = picked(report(tmp_path, "unusable_catalog_rows"), ["dataset_id", "reason"])
     assert_same_rows(unusable, [("003", "unreadable year"), ("", "no id")])
+
+
+def test_only_quoted_fields_lose_their_doubled_quotes(spark, tmp_path):
+    fetched = [samples.response('"VALUE"\nunit,value\na""b,"a""b"\n')]
+    rows = responses.response_rows(spark, land(tmp_path, stat_responses=fetched))
+    assert tuples(rows, "unit", "value") == [('a""b', 'a"b')]
+
+
+def test_pages_are_put_together_and_broken_pulls_reported(spark, tmp_path):
+    whole = samples.response(samples.body(samples.trade("5")))
+    cut_off = samples.response(samples.body(samples.trade("6"), next_key=3), dataset_id="B")
+    data_dir = land(tmp_path, stat_responses=[whole, cut_off])
+    rows = steps.union_response_pages(spark, data_dir, output_dir=data_dir)
+    assert tuples(rows, "dataset_id", "value") == [("A", "1"), ("A", "5")]
+    assert picked(report(tmp_path, "broken_pulls"), ["dataset_id", "stopped_at"]) == [("B", "3")]

@@ -3,6 +3,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tariffmill.schemas import MASTER_COLUMNS
 from tariffmill.streaming import observations, pages, responses, runner
+from tariffmill.streaming.journal import Journal
 from tests import brute_force, samples
 from tests.samples import LOOKUPS, body, response
 from tests.support import (
@@ -47,11 +49,10 @@ def deliver_in_pieces(spark, job, folder: Path, monkeypatch, **tables: list[dict
     land_piece(0)
     run()
     land_piece(1)
-    if job is not responses.stream_response_ingest:
-        with monkeypatch.context() as patch:
-            patch.setattr(f"{job.__module__}.each_batch", apply_then_die)
-            with pytest.raises(StreamingQueryException, match="stopped by the test"):
-                run()
+    with monkeypatch.context() as patch:
+        patch.setattr(f"{job.__module__}.each_batch", apply_then_die)
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            run()
     land_piece(2)
     return run()
 
@@ -106,6 +107,29 @@ def test_only_the_newest_complete_pull_is_ever_published(spark, tmp_path):
     assert published_after(response(None, 2, pull_no=2, fetched_at=at(1))) == ["first"]
 
 
+def test_twenty_small_batches_keep_few_files_and_leave_most_alone(spark, tmp_path, monkeypatch):
+    rows = [
+        samples.observation("金額", str(1 + n), month=1 + n % 5, hs_code=f"{n % 70:09d}")
+        for n in range(200)
+    ]
+    for start in range(0, len(rows), 10):
+        data_dir = land(tmp_path, observations=rows[start : start + 10])
+    listings, record = [], Journal.record
+
+    def record_and_list(journal, batch, batch_id):
+        record(journal, batch, batch_id)
+        listings.append(data_files(Path(journal.path)))
+
+    monkeypatch.setattr(Journal, "record", record_and_list)
+    job = observations.stream_new_markets
+    result = job(spark, data_dir, output_dir=str(tmp_path / "out"), files_per_batch=1)
+
+    assert_matches_sql(result, data_dir, statement_of(job))
+    assert len(listings) == 20 and max(map(len, listings)) == 5 + 2
+    # A batch writes one level and its count.
+    assert all(len(after - before) == 2 for before, after in pairwise(listings))
+
+
 def test_with_an_interval_a_job_keeps_running_until_it_is_stopped(spark, tmp_path):
     data_dir = land(tmp_path, observations=samples.trade("1"))
     options = {"output_dir": data_dir, "interval": "1 second"}

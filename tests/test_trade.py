@@ -202,7 +202,7 @@ def test_revisions_and_corrections_apply_in_any_order(spark, tmp_path):
     inputs = Inputs(spark, data_dir)
 
     store = FactStore(spark, f"{data_dir}/store", Lookups.read(inputs))
-    store.initialise(inputs.observations())
+    store.load(inputs.observations())
     other_year = data_files(tmp_path / "store/facts/period_year=2021")
     store.relabel(frame(spark, "master_drafts", edits[:1]))
     store.apply_revisions(frame(spark, "observation_revisions", newer))
