@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tariffmill.llm.batches import (
     gram_hashes,
-    hash_strings,
     matrix_rows,
     owners_of,
     ranges,
@@ -57,8 +56,8 @@ def similarity_classes(
     link is false, and one at the very threshold is missed with a chance below
     ``1 - search.recall``.
 
-    A text shorter than a shingle is one shingle. One without words, such as a null text, has no
-    links. Rows without an id are left out, and rows that share one are one document.
+    A text shorter than a shingle is one shingle, so those without words, such as null texts, are
+    copies of each other. Rows without an id are left out, and rows that share one are one document.
     """
     texts = named_texts(docs)
     signed = stage(texts.mapInArrow(partial(_signed, n=shingle_words, seed=search.seed), SIGNED))
@@ -89,17 +88,14 @@ def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     spaced = np.zeros(len(words.codes) + n * len(texts), np.uint64)
     spaced[ranges(starts, words.counts)] = words.hashes(lower=True)
     shingles = gram_hashes(spaced, n)
-    counts = np.maximum(words.counts - n + 1, words.counts > 0)
+    counts = np.maximum(words.counts - n + 1, 1)
     ordered = (np.sort(shingles[start : start + size]) for start, size in zip(starts, counts))
     return [np.append(own[:1], own[1:][own[1:] != own[:-1]]) for own in ordered]
 
 
 def _signed(batches: Iterator[pa.RecordBatch], n: int, seed: int) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        # A text without words gets a token that no other has.
-        own_tokens = ~hash_strings(batch["doc_id"].cast(pa.string()))[:, None]
-        shingles = shingle_sets(batch["text"], n)
-        sets = [tokens if len(tokens) else own for tokens, own in zip(shingles, own_tokens)]
+        sets = shingle_sets(batch["text"], n)
         samples = sample_tokens(np.concatenate(sets), np.fromiter(map(len, sets), np.int64), seed)
         yield pa.record_batch(
             {
@@ -159,7 +155,7 @@ def _similarity(one: Column, other: Column, n: int) -> Column:
                 shingle_sets(texts[rows], n), shingle_sets(other_texts[rows], n)
             ):
                 n_common = len(np.intersect1d(own, others, assume_unique=True))
-                similarities.append(n_common / max(len(own) + len(others) - n_common, 1))
+                similarities.append(n_common / (len(own) + len(others) - n_common))
         return pa.array(similarities, pa.float64())
 
     return jaccard(one, other)
@@ -222,7 +218,7 @@ def _similarities(sets: list[np.ndarray]) -> np.ndarray:
         holdings = np.zeros((len(some), len(sets)), np.float32)
         holdings[owners_of(n_holders[some]), holders[ranges(starts[some], n_holders[some])]] = 1
         common += holdings.T @ holdings
-    return np.divide(common, np.maximum(sizes[:, None] + sizes - common, 1), out=common)
+    return np.divide(common, sizes[:, None] + sizes - common, out=common)
 
 
 def _first_connected(is_link: np.ndarray) -> np.ndarray:

@@ -25,7 +25,7 @@ def by_all_pairs(texts: dict[int, str | None]) -> list[tuple]:
     sizes, holders = {}, defaultdict(list)
     for doc_id, text in sorted(texts.items()):
         found = [word.lower() for word in words(text)]
-        shingles = {tuple(found[i : i + 5]) for i in range(max(len(found) - 4, bool(found)))}
+        shingles = {tuple(found[i : i + 5]) for i in range(max(len(found) - 4, 1))}
         sizes[doc_id] = len(shingles)
         for shingle in shingles:
             holders[shingle].append(doc_id)
