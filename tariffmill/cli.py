@@ -5,19 +5,19 @@ import inspect
 import logging
 import re
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from tariffmill.jobs import Job, all_jobs
 from tariffmill.session import build_session
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's keyword parameters."""
     parser = argparse.ArgumentParser(
         prog="tariffmill", description="Tariff schedules and export statistics on Spark."
     )
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = re.sub(":func:|`", "", inspect.getdoc(job))
         command = commands.add_parser(
             name,
@@ -32,9 +32,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of ``jobs``, by default all, and save its result or show the first rows."""
+    options = vars(build_parser(jobs or all_jobs()).parse_args(argv))
     job, data_dir, result_dir = options.pop("job"), options.pop("data_dir"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tariffmill").setLevel(logging.INFO)

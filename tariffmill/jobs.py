@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,12 +18,19 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(found.name)).items():
-                if not name.startswith("_") and _is_job(member) and member.__module__ == found.name:
-                    jobs[name] = member
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module defines, by name."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if not name.startswith("_") and _is_job(member) and member.__module__ == module.__name__
+    }
+
+
 def _is_job(member: object) -> bool:
     if not inspect.isfunction(member):
         return False
