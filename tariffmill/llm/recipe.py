@@ -8,10 +8,10 @@ LEVEL_NAMES = ("domain", "lang", "source")
 # The sources of each curated domain. All others belong to the web.
 DOMAIN_SOURCES = {
     "books": ("src1", "src2", "src3", "src4"),
-    "reference": ("src5", "src6"),
+    "wikis": ("src5", "src6"),
     "forums": ("src7", "src8", "src9", "src10", "src11"),
 }
-DOMAIN_WEIGHTS = {"web": 0.5, "books": 0.2, "reference": 0.15, "forums": 0.15}
+DOMAIN_WEIGHTS = {"web": 0.5, "books": 0.2, "wikis": 0.15, "forums": 0.15}
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.15, "es": 0.15}
 OTHER_LANGUAGE_WEIGHT = 0.05
 

@@ -82,5 +82,5 @@ def test_odd_rows(spark):
 def test_the_query_spends_the_corpus_by_the_recipe(spark, large_dir):
     total = sum(len(words(row["text"])) for row in stored(large_dir, "documents"))
     spent = source_mixture(spark, large_dir).groupBy("domain").agg(F.sum("n_tokens") / total)
-    weights = {"web": 0.5, "books": 0.2, "reference": 0.15, "forums": 0.15}
+    weights = {"web": 0.5, "books": 0.2, "wikis": 0.15, "forums": 0.15}
     assert dict(tuples(spent)) == pytest.approx(weights, abs=0.01)

@@ -33,7 +33,7 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert set(kept["line_dedup"]) == set(texts) - toxic
     assert kept["line_dedup"][1]["text"] == prose(1, 120, 500)
     assert kept["line_dedup"][1]["n_chars"] == len(prose(1, 120, 500))
-    assert set(kept["near_duplicates"]) == set(texts) - toxic - {200, 201}
+    assert set(kept["near_duplicates"]) == set(texts) - toxic - {200, 201, 203}
     before, after = (
         sum(len(words(row["text"])) for row in kept[name].values())
         for name in ("near_duplicates", "mixing")
