@@ -25,6 +25,8 @@ PLACES = (
 )
 # More text at a time means fewer words to tokenize anew.
 ENCODED_BYTES = 16 << 20
+# Full pieces need no search, but they pass through the shards too, to be numbered.
+MAX_SHARD_ROWS = 1_000_000
 
 
 def cut_documents(
@@ -65,10 +67,10 @@ def pack_pieces(
     """
     sized = stage(pieces.select("doc_id", "piece", "start", "length", "ids_crc32"))
     is_short = F.col("length") < capacity
-    n_short, longest = sized.agg(F.count_if(is_short), F.max("length")).first()
+    n_short, n_all, longest = sized.agg(F.count_if(is_short), F.count("*"), F.max("length")).first()
     if (longest or 0) > capacity:
         raise ValueError(f"A piece of {longest} ids does not fit a sequence of {capacity}")
-    n_shards = max(1, -(-n_short // shard_pieces))
+    n_shards = max(1, -(-n_short // shard_pieces), -(-n_all // MAX_SHARD_ROWS))
 
     def pack(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
         ordered = shard.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
