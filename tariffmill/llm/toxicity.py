@@ -1,11 +1,12 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-The machine is fitted on a bounded sample of the labelled documents and has a bounded size, so
+One task fits the machine to a bounded sample of the labelled documents. It has a bounded size, so
 scoring is one scan of the texts with no shuffle. A text's terms are its runs of letters and digits
 in lower case, and their first few characters, which stand in for the stems of inflected words.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from tariffmill.llm.batches import (
 )
 from tariffmill.llm.documents import named_texts, whole_text
 from tariffmill.llm.factorization import Bags, FactorizationMachine, Training, fit
-from tariffmill.workspace import stage
+from tariffmill.workspace import stage, staging_scope
 
 THRESHOLD = 0.7
 STEM_LENGTHS = (4, 6)
@@ -35,6 +36,7 @@ BETWEEN_TERMS = r"[^\pL\pM\pN]+"
 FULL_VALUE_WORDS = 100
 MAX_VALUE = 8.0
 EXAMPLES = "draw long, label int, n_terms int, terms array<int>, values array<float>"
+MACHINE = "vocabulary array<int>, bias double, weights array<double>, factors array<float>"
 
 
 def train_toxicity(
@@ -48,7 +50,8 @@ def train_toxicity(
     """Fit a machine to the documents that ``labels`` marks as ``toxic`` 0 or 1.
 
     They are taken in seeded random order, whole, until there are ``max_examples`` of them or they
-    hold ``max_entries`` distinct terms each summed. Only their texts and labels are learned from.
+    hold ``max_entries`` terms, each counted once per text. Only their texts and labels are learned
+    from.
 
     Null labels are ignored, and a document labelled both ways is toxic. With no labelled document
     at all, the machine gives every text 0.5.
@@ -58,17 +61,14 @@ def train_toxicity(
     marked = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
     known = marked.agg(F.max(F.col("toxic").cast("int")).alias("label"))
     labelled = texts.select("doc_id").join(known, "doc_id")
-    sample = stage(labelled.orderBy(draw, "doc_id").limit(max_examples))
-    # Texts drawn after the last of the sample need not reach the join.
-    early = texts.where(draw <= F.lit(sample.agg(F.max(draw)).first()[0]))
-    chosen = early.join(sample, "doc_id").select(draw.alias("draw"), "label", "text")
-    examples = _within(stage(chosen.mapInArrow(_examples, EXAMPLES)), max_entries)
-    bags = Bags(
-        pc.list_flatten(examples["terms"]).to_numpy(),
-        pc.list_flatten(examples["values"]).to_numpy(),
-        examples["n_terms"].to_numpy(),
-    )
-    return fit(bags, examples["label"].to_numpy(), training)
+    with staging_scope(docs.sparkSession):
+        sample = stage(labelled.orderBy(draw, "doc_id").limit(max_examples))
+        # Texts drawn after the last of the sample need not reach the join.
+        early = texts.where(draw <= F.lit(sample.agg(F.max(draw)).first()[0]))
+        chosen = early.join(sample, "doc_id").select(draw.alias("draw"), "label", "text")
+        examples = _within(stage(chosen.mapInArrow(_examples, EXAMPLES)), max_entries)
+        fitted = examples.coalesce(1).mapInArrow(partial(_fitted, training=training), MACHINE)
+        return _as_machine(fitted.toArrow(), training.n_factors)
 
 
 def toxicity_score(machine: FactorizationMachine, text: Column | str = "text") -> Column:
@@ -136,10 +136,27 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _within(examples: DataFrame, max_entries: int) -> pa.Table:
-    """The examples in the order of their draws, as far as they fit ``max_entries``."""
+def _within(examples: DataFrame, max_entries: int) -> DataFrame:
+    """The examples with the earliest draws that together fit ``max_entries``."""
     fitting = examples.where(F.col("n_terms") <= max_entries)
     sizes = fitting.select("draw", "n_terms").toArrow().sort_by("draw")
     draws = sizes["draw"].to_numpy()[np.cumsum(sizes["n_terms"].to_numpy()) <= max_entries]
-    last_draw = F.lit(int(draws[-1]) if len(draws) else None)
-    return fitting.where(F.col("draw") <= last_draw).toArrow().sort_by("draw")
+    return fitting.where(F.col("draw") <= F.lit(int(draws[-1]) if len(draws) else None))
+
+
+def _fitted(batches: Iterator[pa.RecordBatch], training: Training) -> Iterator[pa.RecordBatch]:
+    """The machine for all examples as one row, unless there are none."""
+    if parts := list(batches):
+        examples = pa.Table.from_batches(parts).sort_by("draw")
+        terms, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("terms", "values"))
+        bags = Bags(terms, values, examples["n_terms"].to_numpy())
+        machine = fit(bags, examples["label"].to_numpy(), training)
+        yield pa.RecordBatch.from_pylist([vars(machine) | {"factors": machine.factors.ravel()}])
+
+
+def _as_machine(fitted: pa.Table, n_factors: int) -> FactorizationMachine:
+    vocabulary, weights, factors = (
+        pc.list_flatten(fitted[name]).to_numpy() for name in ("vocabulary", "weights", "factors")
+    )
+    bias = sum(fitted["bias"].to_pylist(), 0.0)
+    return FactorizationMachine(vocabulary, bias, weights, factors.reshape(n_factors, len(weights)))
