@@ -28,20 +28,22 @@ from tariffmill.llm.batches import (
     small_batches,
     split_words,
     starts_of,
+    text_slices,
 )
 from tariffmill.llm.documents import named_texts, words_of
 from tariffmill.workspace import stage
 
+COMPRESSED = "doc_id long, text binary"
 EXPLODED = "block long, n long, partition long, grams binary, counts binary"
 JOINED = "block long, n long, partition long, counts binary"
 SUMMED = "doc_id long, n_words long, log_score double, n_matched array<long>"
 # The block of n-grams that are counted but need no answer.
-REFERENCE_BLOCK = -1
+TRAINING_BLOCK = -1
 
 
 def backoff_scores(
     docs: DataFrame,
-    reference: DataFrame | None = None,
+    training: DataFrame | None = None,
     *,
     order: int = 3,
     backoff: float = 0.4,
@@ -55,7 +57,7 @@ def backoff_scores(
     natural logarithms, and ``n_matched[n]`` counts the words whose longest known n-gram has n
     words.
 
-    Counts come from all of ``reference``. Without one they come from all *other* documents, since
+    Counts come from all of ``training``. Without it they come from all *other* documents, since
     otherwise every n-gram would vouch for itself.
 
     A text without words, such as a null one, has a ``log_score`` of 0 and a null ``perplexity``.
@@ -63,12 +65,12 @@ def backoff_scores(
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("The order must be at least 1, and the backoff in (0, 1]")
-    is_own_model = reference is None
+    is_own_model = training is None
     blocks, n_blocks = _blocks(docs, block_bytes)
     n_partitions = n_blocks
     if not is_own_model:
-        reference_blocks, n_reference_blocks = _blocks(reference, block_bytes)
-        n_partitions += n_reference_blocks
+        training_blocks, n_training_blocks = _blocks(training, block_bytes)
+        n_partitions += n_training_blocks
 
     def exploded(texts: DataFrame, is_counted: bool) -> DataFrame:
         def explode(block: pa.Table) -> pa.Table:
@@ -78,8 +80,8 @@ def backoff_scores(
 
     grams = exploded(blocks, is_own_model)
     if not is_own_model:
-        counted = exploded(reference_blocks, True)
-        grams = grams.unionByName(counted.withColumn("block", F.lit(REFERENCE_BLOCK).cast("long")))
+        counted = exploded(training_blocks, True)
+        grams = grams.unionByName(counted.withColumn("block", F.lit(TRAINING_BLOCK).cast("long")))
     joined = grams.groupBy("n", "partition").applyInArrow(_join_counts, JOINED)
 
     def sum_scores(block: pa.Table, counts: pa.Table) -> pa.Table:
@@ -90,7 +92,7 @@ def backoff_scores(
     if is_own_model:
         n_known = F.lit(summed.agg(F.sum("n_words")).first()[0] or 0) - F.col("n_words")
     else:
-        n_known = F.lit(_n_words(reference_blocks))
+        n_known = F.lit(_n_words(named_texts(training)))
     n_single = F.col("n_matched")[0] + F.col("n_matched")[1]
     scored = summed.withColumn("log_score", F.col("log_score") - n_single * F.log(n_known + 1))
     perplexity = F.exp(-F.try_divide("log_score", "n_words")).alias("perplexity")
@@ -98,12 +100,21 @@ def backoff_scores(
 
 
 def _blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """The texts with their ``block``, which depends on nothing that a retry could change."""
+    """The compressed texts with their ``block``, which no retry of a task can change."""
     texts = named_texts(docs)
     # A row weighs something even when its text is empty.
     n_bytes = texts.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
     n_blocks = n_bytes // block_bytes + 1
-    return texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))), n_blocks
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))
+    return texts.mapInArrow(_compressed, COMPRESSED).withColumn("block", block), n_blocks
+
+
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts wait on disk until their counts come back, so shrink them beyond the usual."""
+    compress = zstandard.ZstdCompressor().compress
+    for batch in small_batches(batches):
+        texts = batch["text"].cast(pa.binary()).to_pylist()
+        yield pa.record_batch({"doc_id": batch["doc_id"], "text": list(map(compress, texts))})
 
 
 def _n_words(texts: DataFrame) -> int:
@@ -113,8 +124,10 @@ def _n_words(texts: DataFrame) -> int:
 def _block_words(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words of a block in a row, and how many each document has."""
     hashes, counts = [], []
-    for batch in small_batches(block.to_batches()):
-        words = split_words(batch["text"])
+    decompress = zstandard.ZstdDecompressor().decompress
+    texts = pa.array((decompress(text.as_py()) for text in block["text"]), pa.large_string())
+    for rows in text_slices(texts):
+        words = split_words(texts[rows])
         hashes.append(words.hashes(lower=True))
         counts.append(words.counts)
     return np.concatenate(hashes), np.concatenate(counts)
@@ -126,24 +139,19 @@ def _gram_starts(n_words: np.ndarray, n: int) -> np.ndarray:
 
 def _explode(block: pa.Table, order: int, n_partitions: int, is_counted: bool) -> Iterator[dict]:
     hashes, n_words = _block_words(block)
-    width = np.iinfo(np.uint64).max // n_partitions
-    bounds = np.arange(1, n_partitions, dtype=np.uint64) * np.uint64(width)
+    width = np.uint64(np.iinfo(np.uint64).max // n_partitions)
     for n in range(1, order + 1):
-        grams, counts = np.unique(
-            gram_hashes(hashes, n)[_gram_starts(n_words, n)], return_counts=True
-        )
-        cuts = np.searchsorted(grams, bounds)
-        for partition, (some, times) in enumerate(
-            zip(np.split(grams, cuts), np.split(counts, cuts))
-        ):
-            if len(some):
-                yield {
-                    "block": block["block"][0].as_py(),
-                    "n": n,
-                    "partition": partition,
-                    "grams": _packed(np.diff(some, prepend=np.uint64(0))),
-                    "counts": _packed(times * is_counted),
-                }
+        found = gram_hashes(hashes, n)[_gram_starts(n_words, n)]
+        grams, counts = np.unique(found, return_counts=True)
+        for start, size in zip(*runs_of(grams // width)):
+            some = slice(start, start + size)
+            yield {
+                "block": block["block"][0].as_py(),
+                "n": n,
+                "partition": int(grams[start] // width),
+                "grams": _packed(np.diff(grams[some], prepend=np.uint64(0))),
+                "counts": _packed(counts[some] * is_counted),
+            }
 
 
 def _join_counts(partition: pa.Table) -> pa.Table:
@@ -154,7 +162,7 @@ def _join_counts(partition: pa.Table) -> pa.Table:
     answers = np.split(count_table[table_rows], np.cumsum(list(map(len, asked)))[:-1])
     joined = partition.select(["block", "n", "partition"])
     joined = joined.append_column("counts", pa.array(map(_packed, answers), pa.binary()))
-    return joined.filter(partition["block"].to_numpy() != REFERENCE_BLOCK)
+    return joined.filter(partition["block"].to_numpy() != TRAINING_BLOCK)
 
 
 def _sum_scores(

@@ -21,9 +21,9 @@ def counts_of(text: str | None, order: int) -> Counter:
     return counts
 
 
-def by_recursion(texts: dict, reference: list | None = None, order: int = 3) -> list[tuple]:
+def by_recursion(texts: dict, training: list | None = None, order: int = 3) -> list[tuple]:
     table = Counter()
-    for text in texts.values() if reference is None else reference:
+    for text in texts.values() if training is None else training:
         table.update(counts_of(text, order))
 
     def score(gram: tuple, own: Counter) -> tuple[float, int]:
@@ -37,7 +37,7 @@ def by_recursion(texts: dict, reference: list | None = None, order: int = 3) ->
 
     rows = []
     for doc_id, text in texts.items():
-        own = counts_of(text, order) if reference is None else Counter()
+        own = counts_of(text, order) if training is None else Counter()
         found = tuple(word.lower() for word in words(text))
         scores = [score(found[max(end - order, 0) : end], own) for end in range(1, len(found) + 1)]
         matched = Counter(n for _, n in scores)
@@ -47,8 +47,8 @@ def by_recursion(texts: dict, reference: list | None = None, order: int = 3) ->
 
 
 def test_a_case_worked_by_hand(spark):
-    reference = documents(spark, ["a b c a b d"])
-    scored = backoff_scores(documents(spark, ["A b d c z"]), reference).first()
+    training = documents(spark, ["a b c a b d"])
+    scored = backoff_scores(documents(spark, ["A b d c z"]), training).first()
     # a alone; a b; a b d; c after two backoffs; the unknown z after two backoffs.
     expected = 3 / 7 * (2 / 2) * (1 / 2) * (0.16 * 2 / 7) * (0.16 * 1 / 7)
     assert scored["log_score"] == pytest.approx(math.log(expected))
@@ -63,12 +63,12 @@ def test_each_document_is_scored_by_all_the_others(spark, order, block_bytes):
     assert_same_rows(scores.select(*SCORED), by_recursion(dict(enumerate(texts)), order=order))
 
 
-@pytest.mark.parametrize("n_reference", [0, 60])
-def test_a_reference_corpus_gives_all_the_counts(spark, n_reference):
+@pytest.mark.parametrize("n_training", [0, 60])
+def test_a_training_corpus_gives_all_the_counts(spark, n_training):
     texts = [prose(seed, 30, 12) for seed in range(40)]
-    reference = [prose(seed, 30, 8) for seed in range(n_reference)]
-    scores = backoff_scores(documents(spark, texts), documents(spark, reference), block_bytes=2000)
-    assert_same_rows(scores.select(*SCORED), by_recursion(dict(enumerate(texts)), reference))
+    training = [prose(seed, 30, 8) for seed in range(n_training)]
+    scores = backoff_scores(documents(spark, texts), documents(spark, training), block_bytes=2000)
+    assert_same_rows(scores.select(*SCORED), by_recursion(dict(enumerate(texts)), training))
 
 
 def test_odd_rows(spark):
