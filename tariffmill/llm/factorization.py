@@ -5,15 +5,18 @@ each pair of terms, all scaled by the terms' values. The pairs let two terms cou
 each say nothing alone. Their sum is found in linear time, as half of ``|Σxv|² - Σ|xv|²``.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from tariffmill.llm.batches import ranges, starts_of
+from tariffmill.llm.batches import ranges, runs_of, starts_of
 
 # Pairs grow with the square of a bag, so they are scaled down once its squared values exceed this.
 FULL_PAIR_MASS = 32.0
+# Passes over all bags take about this many terms at a time, which bounds their scratch arrays.
+PART_ENTRIES = 1 << 18
 
 
 class Bags(NamedTuple):
@@ -23,6 +26,19 @@ class Bags(NamedTuple):
     values: np.ndarray
     sizes: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Iterable["Bags"]) -> "Bags":
+        """One or more parts as one."""
+        return cls(*map(np.concatenate, zip(*parts)))
+
+    def parts(self) -> Iterator[tuple[slice, "Bags"]]:
+        """Consecutive runs of bags, each with its rows."""
+        starts = starts_of(self.sizes)
+        for first, n_bags in zip(*runs_of(starts // PART_ENTRIES)):
+            rows = slice(first, first + n_bags)
+            entries = slice(starts[first], starts[first] + self.sizes[rows].sum())
+            yield rows, Bags(self.terms[entries], self.values[entries], self.sizes[rows])
+
     def indexed_by(self, vocabulary: np.ndarray) -> "Bags":
         """The bags as indices into a sorted vocabulary, without the terms that it lacks."""
         places = np.searchsorted(vocabulary, self.terms)
@@ -45,7 +61,10 @@ class Bags(NamedTuple):
 
     def by_term(self, amounts: np.ndarray, n_terms: int) -> np.ndarray:
         """Sum one amount per bag, times the term's value there, for each indexed term."""
-        return np.bincount(self.terms, np.repeat(amounts, self.sizes) * self.values, n_terms)
+        return sum(
+            np.bincount(part.terms, np.repeat(amounts[rows], part.sizes) * part.values, n_terms)
+            for rows, part in self.parts()
+        )
 
 
 @dataclass(frozen=True)
@@ -98,9 +117,7 @@ def fit(bags: Bags, labels: np.ndarray, training: Training) -> FactorizationMach
     The weights go first, so the factors learn only what adding up single terms cannot explain.
     The machine knows the ``max_terms`` most widespread terms among those in two bags or more.
     """
-    terms, n_bags = np.unique(bags.terms, return_counts=True)
-    widespread = np.argsort(-n_bags, kind="stable")[: training.max_terms]
-    vocabulary = np.sort(terms[widespread[n_bags[widespread] > 1]])
+    vocabulary = _widespread_terms(bags, training.max_terms)
     rate = (labels.sum() + 1) / (len(labels) + 2)
     random = np.random.default_rng(training.seed)
     machine = FactorizationMachine(
@@ -110,7 +127,7 @@ def fit(bags: Bags, labels: np.ndarray, training: Training) -> FactorizationMach
         factors=random.normal(0, 0.01, (training.n_factors, len(vocabulary))).astype(np.float32),
     )
     if len(vocabulary):
-        indexed = bags.indexed_by(vocabulary)
+        indexed = Bags.joined(part.indexed_by(vocabulary) for _, part in bags.parts())
         penalties = training.weight_penalty / _leanings(indexed, labels, rate, len(vocabulary)) ** 2
         _fit_weights(machine, indexed, labels, penalties, training)
         for _ in range(training.alternations):
@@ -119,6 +136,12 @@ def fit(bags: Bags, labels: np.ndarray, training: Training) -> FactorizationMach
     return machine
 
 
+def _widespread_terms(bags: Bags, max_terms: int) -> np.ndarray:
+    terms, n_bags = np.unique(bags.terms, return_counts=True)
+    widespread = np.argsort(-n_bags, kind="stable")[:max_terms]
+    return np.sort(terms[widespread[n_bags[widespread] > 1]])
+
+
 def _leanings(indexed: Bags, labels: np.ndarray, rate: float, n_terms: int) -> np.ndarray:
     """How far each term alone raises the log-odds; next to nothing if it lowers them."""
     ones, zeros = indexed.by_term(labels, n_terms), indexed.by_term(1 - labels, n_terms)
@@ -137,9 +160,9 @@ def _fit_weights(
     So a long text cannot add up to a verdict by noise, nor hide one behind harmless words.
     """
     weights = machine.weights
-    log_odds = machine.log_odds(indexed)
-    entries_by_term = np.argsort(indexed.terms).astype(np.int32)
+    log_odds = np.concatenate([machine.log_odds(part) for _, part in indexed.parts()])
     bounds = np.append(0, np.cumsum(np.bincount(indexed.terms)))
+    entries_by_term = np.argsort(indexed.terms)
     bag_ends = np.cumsum(indexed.sizes)
     for _ in range(training.weight_sweeps):
         pull = np.abs(indexed.by_term(_sigmoid(log_odds) - labels, len(weights))) / penalties

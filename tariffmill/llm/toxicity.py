@@ -67,7 +67,8 @@ def train_toxicity(
         early = texts.where(draw <= F.lit(sample.agg(F.max(draw)).first()[0]))
         chosen = early.join(sample, "doc_id").select(draw.alias("draw"), "label", "text")
         examples = _within(stage(chosen.mapInArrow(_examples, EXAMPLES)), max_entries)
-        fitted = examples.coalesce(1).mapInArrow(partial(_fitted, training=training), MACHINE)
+        in_order = examples.coalesce(1).sortWithinPartitions("draw")
+        fitted = in_order.mapInArrow(partial(_fitted, training=training), MACHINE)
         return _as_machine(fitted.toArrow(), training.n_factors)
 
 
@@ -147,13 +148,20 @@ def _within(examples: DataFrame, max_entries: int) -> DataFrame:
 def _fitted(batches: Iterator[pa.RecordBatch], training: Training) -> Iterator[pa.RecordBatch]:
     """The machine for all examples as one row, unless there are none."""
     if parts := list(batches):
-        examples = pa.Table.from_batches(parts).sort_by("draw")
-        terms, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("terms", "values"))
-        bags = Bags(terms, values, examples["n_terms"].to_numpy())
-        machine = fit(bags, examples["label"].to_numpy(), training)
+        labels = np.concatenate([part["label"].to_numpy() for part in parts])
+        bags = Bags.joined(map(_bags_of, parts))
+        # Give the batches' memory back before the fit needs its own.
+        parts.clear()
+        pa.default_memory_pool().release_unused()
+        machine = fit(bags, labels, training)
         yield pa.RecordBatch.from_pylist([vars(machine) | {"factors": machine.factors.ravel()}])
 
 
+def _bags_of(examples: pa.RecordBatch) -> Bags:
+    terms, values = (examples[name].flatten().to_numpy() for name in ("terms", "values"))
+    return Bags(terms, values, examples["n_terms"].to_numpy())
+
+
 def _as_machine(fitted: pa.Table, n_factors: int) -> FactorizationMachine:
     vocabulary, weights, factors = (
         pc.list_flatten(fitted[name]).to_numpy() for name in ("vocabulary", "weights", "factors")
