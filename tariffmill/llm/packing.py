@@ -24,7 +24,7 @@ PLACES = (
     "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 )
 # More text at a time means fewer words to tokenize anew.
-ENCODED_BYTES = 16 << 20
+ENCODED_BYTES = 8 << 20
 # Full pieces need no search, but they pass through the shards too, to be numbered.
 MAX_SHARD_ROWS = 1_000_000
 
