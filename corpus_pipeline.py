@@ -44,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that bring domains, languages and sources to the recipe's weights."""
     chosen = mix_sources(docs, mixture_levels(), budget_share=MIXTURE_SHARE)
-    return one_row_per_id(docs).join(chosen, "doc_id", "left_semi")
+    return one_row_per_id(docs).join(chosen.hint("merge"), "doc_id", "left_semi")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
