@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffmill.llm.batches import runs_of, starts_of, whole_groups
+from tariffmill.llm.documents import stage_growing
 from tariffmill.workspace import stage
 
 N_SAMPLES = 128
@@ -109,15 +110,16 @@ def _run(sets: DataFrame, runs: range, search: PathSearch) -> DataFrame:
     unsplit = samples.withColumn("path", F.explode(roots))
     small, links = [], []
     for depth in count(1):
-        members = stage(unsplit.select("set_id", F.explode(_child_paths(search)).alias("path")))
-        sizes = stage(members.groupBy("path").count().where(F.col("count") > 1))
+        children = F.explode(_child_paths(search)).alias("path")
+        members = stage_growing(unsplit.select("set_id", children))
+        sizes = stage_growing(members.groupBy("path").count().where(F.col("count") > 1))
         fits = F.col("count") <= search.task_sets
         members = members.withColumn("depth", F.lit(depth).cast("long"))
         small.append(members.join(sizes.where(fits), "path", "left_semi"))
         if sizes.where(~fits).isEmpty():
             break
         crowded = members.join(sizes.where(~fits), "path", "left_semi").join(samples, "set_id")
-        alike = stage(_alike_buckets(crowded, search))
+        alike = stage_growing(_alike_buckets(crowded, search))
         links.append(members.join(alike, "path").select("set_id", "other_id", "depth"))
         unsplit = crowded.join(alike, "path", "left_anti")
 

@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tariffmill.workspace import stage
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -37,6 +39,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def stage_growing(rows: DataFrame) -> DataFrame:
+    """Stage rows that grow with the corpus, and have Spark join them by a shuffle at every size."""
+    return stage(rows).hint("merge")
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows with a null id, and keep one of the rows that share an id.
 

@@ -30,9 +30,9 @@ from tariffmill.llm.batches import (
     whole_groups,
 )
 from tariffmill.llm.chosen_path import PathSearch, candidate_links, sample_tokens
-from tariffmill.llm.documents import named_texts
+from tariffmill.llm.documents import named_texts, stage_growing
 from tariffmill.operators.components import connected_components
-from tariffmill.workspace import stage
+from tariffmill.workspace import stage_outcome
 
 SIGNED = "doc_id long, digest binary, samples array<int>, sketch binary"
 VERIFIED = "set_id long, other_id long, n_links long"
@@ -59,21 +59,32 @@ def similarity_classes(
     A text shorter than a shingle is one shingle, so those without words, such as null texts, are
     copies of each other. Rows without an id are left out, and rows that share one are one document.
     """
-    texts = named_texts(docs)
-    signed = stage(texts.mapInArrow(partial(_signed, n=shingle_words, seed=search.seed), SIGNED))
-    copies = signed.groupBy("digest").agg(
-        F.min("doc_id").alias("set_id"), F.count("*").alias("n_copies")
+    classes = partial(_classes, named_texts(docs), shingle_words, search, block_sets)
+    return stage_outcome(docs.sparkSession, classes).hint("merge")
+
+
+def _classes(
+    texts: DataFrame, shingle_words: int, search: PathSearch, block_sets: int
+) -> DataFrame:
+    sign = partial(_signed, n=shingle_words, seed=search.seed)
+    signed = stage_growing(texts.mapInArrow(sign, SIGNED))
+    sets = stage_growing(
+        signed.groupBy("digest").agg(
+            F.min("doc_id").alias("set_id"),
+            F.count("*").alias("n_copies"),
+            *(F.any_value(same).alias(same) for same in ("samples", "sketch")),
+        )
     )
-    owners = stage(signed.join(stage(copies), "digest").select("doc_id", "set_id", "n_copies"))
-    firsts = owners.where(F.col("doc_id") == F.col("set_id"))
-    sets = signed.join(firsts, "doc_id").select("set_id", "samples", "sketch")
+    copies = sets.select("digest", "set_id", "n_copies")
 
     neighbourhoods = _components(candidate_links(sets, search), "pivot_id")
-    members = stage(texts.join(stage(firsts.join(neighbourhoods, "set_id")), "doc_id"))
-    verified = stage(_verified(members, shingle_words, search.threshold, block_sets))
-    classes = _components(verified, "class_id")
+    members = copies.drop("digest").join(neighbourhoods, "set_id")
+    members = stage_growing(members.join(texts.withColumnRenamed("doc_id", "set_id"), "set_id"))
+    verified = stage_growing(_verified(members, shingle_words, search.threshold, block_sets))
     counts = verified.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-    return owners.join(stage(counts.join(classes, "set_id", "left")), "set_id", "left").select(
+    classes = _components(verified, "class_id")
+    decided = copies.join(counts, "set_id", "left").join(classes, "set_id", "left")
+    return signed.join(stage_growing(decided), "digest").select(
         "doc_id",
         F.coalesce("class_id", "set_id").alias("class_id"),
         (F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1).alias("n_links"),
@@ -118,7 +129,7 @@ def _verified(members: DataFrame, n: int, threshold: float, block_sets: int) ->
     paired = members.join(pivots.select("pivot_id", F.col("text").alias("pivot")), "pivot_id")
     is_core = _similarity(F.col("text"), F.col("pivot"), n) > (1 + threshold) / 2
     load = F.greatest(F.octet_length("text") / BLOCK_BYTES, F.lit(1 / block_sets))
-    placed = stage(
+    placed = stage_growing(
         paired.select(
             "set_id", "pivot_id", "n_copies", is_core.alias("is_core"), load.alias("load")
         )
@@ -132,7 +143,7 @@ def _verified(members: DataFrame, n: int, threshold: float, block_sets: int) ->
         F.ceil(total("load", True)).alias("core_blocks"),
         F.ceil(total("load", False)).alias("fringe_blocks"),
     )
-    placed = placed.join(stage(extents), "pivot_id")
+    placed = placed.join(stage_growing(extents), "pivot_id")
     in_core = placed.where("is_core").select(
         "set_id",
         F.col("pivot_id").alias("other_id"),
