@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tariffmill.llm.batches import runs_of, starts_of, whole_groups
 from tariffmill.llm.documents import stage_growing
-from tariffmill.workspace import stage
+from tariffmill.workspace import stage_outcome
 
 N_SAMPLES = 128
 # The first runs are planned for paths this deep. Deeper ones call for more runs.
@@ -97,38 +97,53 @@ def candidate_links(sets: DataFrame, search: PathSearch) -> DataFrame:
     """
     found, n_runs, depth = [], 0, USUAL_DEPTH
     while n_runs < (needed := search.runs_needed(depth)):
-        found.append(stage(_run(sets, range(n_runs, needed), search)))
+        follow = partial(_run, sets, range(n_runs, needed), search)
+        found.append(stage_outcome(sets.sparkSession, follow))
         n_runs, depth = needed, max(depth, found[-1].agg(F.max("depth")).first()[0] or 0)
     links = reduce(DataFrame.unionByName, found).select("set_id", "other_id")
     return links.where(F.col("set_id") != F.col("other_id")).distinct()
 
 
 def _run(sets: DataFrame, runs: range, search: PathSearch) -> DataFrame:
-    """Follow several runs at once, one level after the other, while any bucket outgrows a task."""
+    """Follow several runs at once, one level after the other, while any bucket outgrows a task.
+
+    A set's samples are shuffled once per level, however many paths it is on, and no more once all
+    its buckets fit. Shuffles by path carry only ids and hashes until the buckets are searched.
+    """
     roots = F.array(*(F.xxhash64(F.lit(search.seed), F.lit(run)) for run in runs))
-    samples, sketches = sets.select("set_id", "samples"), sets.select("set_id", "sketch")
-    unsplit = samples.withColumn("path", F.explode(roots))
+    splitting = sets.select("set_id", "samples", roots.alias("paths"))
+    children = _child_paths(search).alias("children")
+    parents = stage_growing(_on_each_path(splitting).select("set_id", children))
+    fits, is_linked = F.col("count") <= search.task_sets, F.col("other_id").isNotNull()
     small, links = [], []
-    for depth in count(1):
-        children = F.explode(_child_paths(search)).alias("path")
-        members = stage_growing(unsplit.select("set_id", children))
+    for level in count(1):
+        depth = F.lit(level).cast("long").alias("depth")
+        members = parents.select("set_id", F.explode("children").alias("path"))
         sizes = stage_growing(members.groupBy("path").count().where(F.col("count") > 1))
-        fits = F.col("count") <= search.task_sets
-        members = members.withColumn("depth", F.lit(depth).cast("long"))
-        small.append(members.join(sizes.where(fits), "path", "left_semi"))
+        members = stage_growing(members.join(sizes, "path"))
+        small.append(members.where(fits).select("set_id", "path", depth))
         if sizes.where(~fits).isEmpty():
             break
-        crowded = members.join(sizes.where(~fits), "path", "left_semi").join(samples, "set_id")
+        paths = members.where(~fits).groupBy("set_id").agg(F.collect_list("path").alias("paths"))
+        splitting = stage_growing(splitting.drop("paths").join(paths, "set_id"))
+        crowded = _on_each_path(splitting)
         alike = stage_growing(_alike_buckets(crowded, search))
-        links.append(members.join(alike, "path").select("set_id", "other_id", "depth"))
-        unsplit = crowded.join(alike, "path", "left_anti")
+        judged = stage_growing(
+            crowded.select("set_id", "path", children).join(alike, "path", "left")
+        )
+        links.append(judged.where(is_linked).select("set_id", "other_id", depth))
+        parents = judged.where(~is_linked)
 
-    buckets = reduce(DataFrame.unionByName, small).join(sketches, "set_id")
+    buckets = reduce(DataFrame.unionByName, small).join(sets.select("set_id", "sketch"), "set_id")
     ordered = buckets.repartition("path").sortWithinPartitions("path", "set_id")
     searched = ordered.mapInArrow(partial(_search_buckets, search=search), LINKS)
     return reduce(DataFrame.unionByName, links, searched)
 
 
+def _on_each_path(sets: DataFrame) -> DataFrame:
+    return sets.select("set_id", "samples", F.explode("paths").alias("path"))
+
+
 def _child_paths(search: PathSearch) -> Column:
     """Extend a set's path by its token at each of the samples that the path chooses."""
     extra, n_splits = math.modf(1 / search.threshold)

@@ -66,6 +66,23 @@ def similarity_classes(
 def _classes(
     texts: DataFrame, shingle_words: int, search: PathSearch, block_sets: int
 ) -> DataFrame:
+    # Staging the outcome frees the samples before any text is shuffled.
+    find = partial(_neighbourhoods, texts, shingle_words, search)
+    placed = stage_outcome(texts.sparkSession, find).hint("merge")
+    firsts = placed.where(F.col("doc_id") == F.col("set_id")).dropna(subset="pivot_id")
+    members = stage_growing(firsts.join(texts, "doc_id").drop("doc_id"))
+    verified = stage_growing(_verified(members, shingle_words, search.threshold, block_sets))
+    counts = verified.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
+    decided = stage_growing(counts.join(_components(verified, "class_id"), "set_id", "left"))
+    return placed.join(decided, "set_id", "left").select(
+        "doc_id",
+        F.coalesce("class_id", "set_id").alias("class_id"),
+        (F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1).alias("n_links"),
+    )
+
+
+def _neighbourhoods(texts: DataFrame, shingle_words: int, search: PathSearch) -> DataFrame:
+    """Each document's ``set_id`` and ``n_copies``, and a ``pivot_id`` if its set has candidates."""
     sign = partial(_signed, n=shingle_words, seed=search.seed)
     signed = stage_growing(texts.mapInArrow(sign, SIGNED))
     sets = stage_growing(
@@ -75,20 +92,9 @@ def _classes(
             *(F.any_value(same).alias(same) for same in ("samples", "sketch")),
         )
     )
-    copies = sets.select("digest", "set_id", "n_copies")
-
-    neighbourhoods = _components(candidate_links(sets, search), "pivot_id")
-    members = copies.drop("digest").join(neighbourhoods, "set_id")
-    members = stage_growing(members.join(texts.withColumnRenamed("doc_id", "set_id"), "set_id"))
-    verified = stage_growing(_verified(members, shingle_words, search.threshold, block_sets))
-    counts = verified.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-    classes = _components(verified, "class_id")
-    decided = copies.join(counts, "set_id", "left").join(classes, "set_id", "left")
-    return signed.join(stage_growing(decided), "digest").select(
-        "doc_id",
-        F.coalesce("class_id", "set_id").alias("class_id"),
-        (F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1).alias("n_links"),
-    )
+    pivots = _components(candidate_links(sets, search), "pivot_id")
+    placed = sets.select("digest", "set_id", "n_copies").join(pivots, "set_id", "left")
+    return signed.select("doc_id", "digest").join(stage_growing(placed), "digest").drop("digest")
 
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
