@@ -26,7 +26,7 @@ from tariffmill.llm.documents import stage_growing
 from tariffmill.workspace import stage_outcome
 
 N_SAMPLES = 128
-# The first runs are planned for paths this deep. Deeper ones call for more runs.
+# Runs are planned for paths this deep. Deeper ones call for repeats in a task, or for more runs.
 USUAL_DEPTH = 6
 # How many members of a bucket are used to tell which members are like most others.
 N_WITNESSES = 16
@@ -55,17 +55,25 @@ class PathSearch:
         at_most = accumulate(self._agreement_chances())
         return sum(chance <= (1 - self.recall) / 10 for chance in at_most)
 
-    def runs_needed(self, depth: int) -> int:
-        """How many runs reach the recall for a pair at the threshold, if paths are this deep."""
+    def runs_needed(self, depth: int, further: int = 0, repeats: int = 1) -> int:
+        """How many runs reach the recall for a pair at the threshold, if paths are this deep.
+
+        From there, each run may follow them ``repeats`` times through some ``further`` levels.
+        """
         extra, n_splits = math.modf(1 / self.threshold)
         enough = slice(self.min_agreement(), None)
         similarities = (np.arange(N_SAMPLES + 1) / N_SAMPLES)[enough]
-        together = np.ones(len(similarities))
-        for _ in range(depth):
-            parted = 1 - similarities * together
-            together = 1 - parted**n_splits * (1 - extra + extra * parted)
+
+        def found_from_above(found: np.ndarray, n_levels: int) -> np.ndarray:
+            for _ in range(n_levels):
+                parted = 1 - similarities * found
+                found = 1 - parted**n_splits * (1 - extra + extra * parted)
+            return found
+
+        per_repeat = found_from_above(np.ones(len(similarities)), further)
+        per_run = found_from_above(1 - (1 - per_repeat) ** repeats, depth)
         chances = np.array(self._agreement_chances())[enough]
-        return next(n for n in count(1) if chances @ (1 - (1 - together) ** n) >= self.recall)
+        return next(n for n in count(1) if chances @ (1 - (1 - per_run) ** n) >= self.recall)
 
     def _agreement_chances(self) -> list[float]:
         """The chance that a pair at the threshold agrees on exactly 0, 1, 2... samples."""
@@ -93,7 +101,7 @@ def candidate_links(sets: DataFrame, search: PathSearch) -> DataFrame:
     """Links of ``set_id`` and ``other_id`` that connect each similar pair, at the target recall.
 
     ``sets`` has a ``set_id``, the ``samples`` of :func:`sample_tokens`, and their low bytes as
-    ``sketch``. Links may also connect sets that are not similar enough.
+    ``sketch``. Links may repeat, and may also connect sets that are not similar enough.
     """
     found, n_runs, depth = [], 0, USUAL_DEPTH
     while n_runs < (needed := search.runs_needed(depth)):
@@ -101,7 +109,7 @@ def candidate_links(sets: DataFrame, search: PathSearch) -> DataFrame:
         found.append(stage_outcome(sets.sparkSession, follow))
         n_runs, depth = needed, max(depth, found[-1].agg(F.max("depth")).first()[0] or 0)
     links = reduce(DataFrame.unionByName, found).select("set_id", "other_id")
-    return links.where(F.col("set_id") != F.col("other_id")).distinct()
+    return links.where(F.col("set_id") != F.col("other_id"))
 
 
 def _run(sets: DataFrame, runs: range, search: PathSearch) -> DataFrame:
@@ -171,14 +179,14 @@ def _alike_buckets(crowded: DataFrame, search: PathSearch) -> DataFrame:
 def _search_buckets(
     batches: Iterator[pa.RecordBatch], search: PathSearch
 ) -> Iterator[pa.RecordBatch]:
-    """Each batch's links. One of a set to itself only reports the deepest level reached."""
+    """Each batch's links. One of a set to itself only reports the depth to plan runs for."""
     min_agreement = search.min_agreement()
     for batch in whole_groups(batches, "path"):
         set_ids, paths, depths = (batch[name].to_numpy() for name in ("set_id", "path", "depth"))
         sketches = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint8)
         buckets = _Buckets(sketches.reshape(-1, N_SAMPLES), min_agreement, search)
         deepest = max(
-            depths[start] + buckets.search(np.arange(start, start + size), int(paths[start]))
+            buckets.search(np.arange(start, start + size), int(paths[start]), int(depths[start]))
             for start, size in zip(*runs_of(paths))
         )
         ends = set_ids[np.array([(0, 0), *buckets.links])].T
@@ -196,8 +204,24 @@ class _Buckets:
         self._search = search
         self.links: set[tuple[int, int]] = set()
 
-    def search(self, members: np.ndarray, path: int) -> int:
-        """Link a bucket's candidates, and tell how many levels below it the deepest path ends."""
+    def search(self, members: np.ndarray, path: int, depth: int) -> int:
+        """Link the candidates of a bucket at this depth, and tell the depth to plan runs for.
+
+        Deep paths lose more pairs. Searching just this bucket again makes up for that, where more
+        runs would go over the whole corpus.
+        """
+        runs_needed = self._search.runs_needed
+        planned = max(USUAL_DEPTH, depth + 1)
+        further, repeats = self._descend(members, path), 1
+        if depth + further <= planned:
+            return depth + further
+        while runs_needed(depth, further, repeats) > runs_needed(planned):
+            further = max(further, self._descend(members, path + repeats))
+            repeats += 1
+        return planned
+
+    def _descend(self, members: np.ndarray, path: int) -> int:
+        """Search a bucket once, and tell how many levels below it the deepest path ends."""
         if len(members) <= self._search.leaf_sets:
             self._brute_force(members, members)
             return 0
@@ -210,7 +234,7 @@ class _Buckets:
             tokens = self._sketches[members, random.integers(N_SAMPLES)]
             for token in np.unique(tokens):
                 child = members[tokens == token]
-                depth = max(depth, 1 + self.search(child, int(random.integers(1 << 63))))
+                depth = max(depth, 1 + self._descend(child, int(random.integers(1 << 63))))
         return depth
 
     def _brute_force(self, chosen: np.ndarray, members: np.ndarray) -> np.ndarray:

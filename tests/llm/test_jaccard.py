@@ -85,6 +85,20 @@ def test_deeper_paths_and_a_higher_recall_take_more_runs():
         PathSearch(recall=1)
 
 
+def test_repeating_the_deep_levels_makes_up_for_runs():
+    search = PathSearch()
+    assert search.runs_needed(1, further=19) == search.runs_needed(20)
+    assert search.runs_needed(1) <= search.runs_needed(1, 19, repeats=20) <= search.runs_needed(6)
+
+
+def test_pairs_at_the_threshold_are_found_in_buckets_that_boilerplate_makes_deep(spark):
+    boilerplate = prose(0, 64)
+    wholes = [f"{boilerplate} {prose(seed, 40)}".split() for seed in range(1, 151)]
+    texts = [" ".join(whole[:length]) for whole in wholes for length in (104, 84)]
+    classes = similarity_classes(documents(spark, texts), search=PathSearch(leaf_sets=2))
+    assert_same_rows(classes, by_all_pairs(dict(enumerate(texts))))
+
+
 def test_odd_rows(spark):
     book = prose(5, 100_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", book, edited(book, 0, 900), edited(book, 1, 4000)]
