@@ -8,6 +8,7 @@ built-in expressions with no join or shuffle.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import regex
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,9 @@ SPELLINGS = {"licenc": "licens", "https:": "http:"}
 # What separates paragraphs (a line without a letter or digit), lines and sentences.
 PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s")
 MATCHES = "array<struct<license: string, dice: double>>"
+# Places count terms. A run's bigrams are ``known`` if some template has them, or else ``other``.
+RUNS = "array<struct<start: int, known: array<string>, other: array<string>>>"
+RUN_HITS = "array<struct<loss: double, license: string, length: int, start: int>>"
 # Keeps rounding in the size bound from ruling out a coefficient exactly at the threshold.
 ROUNDING = 1e-9
 
@@ -36,6 +40,10 @@ def scan_licenses(
     space. A passage counts for its nearest template only, if that reaches ``min_dice``. Ties go to
     the identifier that sorts first.
 
+    Every run of consecutive lines or sentences, and so of paragraphs, is compared too, which finds
+    a license anywhere in a longer text. Part of one license can resemble another, so a run does
+    not count if it only restates runs that match better.
+
     Every row is scanned alone, so repeated rows and null ids stay. Without a match, as for a null
     or empty text, the list is empty and ``license`` and ``dice`` are null. Input columns named like
     an added one are replaced.
@@ -63,7 +71,7 @@ def _matches(text: Column, templates: Sequence[Template], min_dice: float) -> Co
 
         return F.filter(table, has_overlap)
 
-    def best_by_license(candidates: Column) -> Column:
+    def best_by_license(known: Column, candidates: Column) -> Column:
         def nearest(passage: Column) -> Column:
             bigrams = F.array_distinct(_bigrams(passage))
             return let(bigrams, lambda own: _nearest(own, candidates, ratio))
@@ -72,11 +80,127 @@ def _matches(text: Column, templates: Sequence[Template], min_dice: float) -> Co
         hits = F.filter(
             F.transform(F.array_distinct(passages), nearest), lambda hit: -hit["loss"] >= min_dice
         )
-        matches = let(F.sort_array(hits), _first_of_each_license)
+        runs = _without_echoes(_run_hits(text, known, candidates, min_dice, ratio), ratio)
+        run_hits = F.transform(runs, lambda hit: hit.dropFields("length", "start"))
+        matches = let(F.sort_array(F.concat(hits, run_hits)), _first_of_each_license)
         return F.when(F.size(candidates) > 0, matches).otherwise(F.array().cast(MATCHES))
 
+    def matches_among(known: Column) -> Column:
+        return let(within_reach(known), partial(best_by_license, known))
+
     known = F.array_distinct(F.filter(_bigrams(text), lambda bigram: bigram.isin(known_bigrams)))
-    return let(let(known, within_reach), best_by_license)
+    return let(known, matches_among)
+
+
+def _run_hits(
+    text: Column, known: Column, candidates: Column, min_dice: float, ratio: float
+) -> Column:
+    """The runs of pieces that reach ``min_dice``, from one pass that extends all open runs."""
+
+    def as_run(start: Column, bigrams: Column) -> Column:
+        return _run(start, F.array_intersect(bigrams, known), F.array_except(bigrams, known))
+
+    def extended(runs: Column, more: Column) -> Column:
+        def joined(run: Column) -> Column:
+            sets = (F.array_union(run[kind], more[kind]) for kind in ("known", "other"))
+            return _run(run["start"], *sets)
+
+        return F.transform(runs, joined)
+
+    def scored(end: Column, run: Column) -> Column:
+        def placed(hit: Column) -> Column:
+            return hit.withField("length", end - run["start"]).withField("start", run["start"])
+
+        nearest = _nearest(F.concat(run["known"], run["other"]), candidates, ratio)
+        return F.when(F.size(run["known"]) >= _run_size(run) * ratio, let(nearest, placed))
+
+    def advance(most: Column, state: Column, piece: Column) -> Column:
+        def with_hits(runs: Column) -> Column:
+            scores = F.transform(runs, lambda run: scored(piece["end"], run))
+            hits = F.filter(scores, lambda hit: -hit["loss"] >= min_dice)
+            return F.struct(runs.alias("runs"), F.concat(state["hits"], hits).alias("hits"))
+
+        older = let(as_run(piece["start"], piece["linked"]), partial(extended, state["runs"]))
+        runs = F.concat(older, F.array(as_run(piece["start"], piece["own"])))
+        return let(let(runs, lambda runs: _still_open(runs, most, ratio)), with_hits)
+
+    def sweep(most: Column) -> Column:
+        empty = F.struct(F.array().cast(RUNS).alias("runs"), F.array().cast(RUN_HITS).alias("hits"))
+        return F.aggregate(_pieces(text), empty, partial(advance, most))["hits"]
+
+    largest = F.array_max(F.transform(candidates, lambda template: F.size(template["bigrams"])))
+    return let(largest / ratio, sweep)
+
+
+def _run(start: Column, known: Column, other: Column) -> Column:
+    return F.struct(start.alias("start"), known.alias("known"), other.alias("other"))
+
+
+def _run_size(run: Column) -> Column:
+    return F.array_size(run["known"]) + F.array_size(run["other"])
+
+
+def _still_open(runs: Column, most: Column, ratio: float) -> Column:
+    """The runs that can still match, given that a match has at ``most`` so many bigrams.
+
+    Each run holds the next. If both have one size they have the same bigrams, and the shorter
+    stands for both, so the open runs stay few even in a text that repeats itself.
+    """
+
+    def is_open(run: Column, i: Column) -> Column:
+        has_room = (_run_size(run) <= most) & (F.size(run["other"]) <= most * (1 - ratio))
+        return has_room & ~_run_size(run).eqNullSafe(_run_size(F.get(runs, i + 1)))
+
+    return F.filter(runs, is_open)
+
+
+def _without_echoes(hits: Column, ratio: float) -> Column:
+    """The runs, best first, less those that restate the ones kept before them.
+
+    Such a run overlaps one of its own license, or has ``ratio`` of its terms in kept runs, which
+    is enough to explain its match. Two BSD-3-Clause texts in a row hold all of BSD-2-Clause so.
+    """
+
+    def keep_if_new(kept: Column, hit: Column) -> Column:
+        def shared(better: Column) -> Column:
+            end = F.least(hit["start"] + hit["length"], better["start"] + better["length"])
+            return F.greatest(end - F.greatest(hit["start"], better["start"]), F.lit(0))
+
+        repeats = F.exists(kept, lambda run: (run["license"] == hit["license"]) & (shared(run) > 0))
+        covered = F.aggregate(kept, F.lit(0), lambda total, run: total + shared(run))
+        is_echo = repeats | (covered >= hit["length"] * ratio)
+        return F.when(is_echo, kept).otherwise(F.concat(kept, F.array(hit)))
+
+    return F.aggregate(F.sort_array(hits), F.array().cast(RUN_HITS), keep_if_new)
+
+
+def _pieces(text: Column) -> Column:
+    """The terms between one break of any kind and the next, from ``start`` up to ``end``.
+
+    A piece has its ``own`` bigrams, and in ``linked`` also the one that ties it to the one before.
+    """
+
+    def cuts_at(gaps: Column) -> Column:
+        def is_cut(place: Column) -> Column:
+            is_edge = (place == 0) | (place == F.size(gaps) - 1)
+            return is_edge | gaps[place].rlike("|".join(PASSAGE_BREAKS))
+
+        return F.filter(F.sequence(F.lit(0), F.size(gaps) - 1), is_cut)
+
+    def between(cuts: Column, bigrams: Column) -> Column:
+        def piece(end: Column, i: Column) -> Column:
+            start, before = cuts[i], F.greatest(cuts[i] - 1, F.lit(0))
+            return F.struct(
+                start.alias("start"),
+                end.alias("end"),
+                F.slice(bigrams, start + 1, end - start - 1).alias("own"),
+                F.slice(bigrams, before + 1, end - before - 1).alias("linked"),
+            )
+
+        return F.transform(F.slice(cuts, 2, F.size(cuts)), piece)
+
+    cuts = let(F.split(_normal(text), TERM), cuts_at)
+    return let(cuts, lambda cuts: let(_bigrams(text), partial(between, cuts)))
 
 
 def _nearest(bigrams: Column, candidates: Column, ratio: float) -> Column:
@@ -102,16 +226,19 @@ def _first_of_each_license(hits: Column) -> Column:
     return F.transform(F.array_distinct(hits["license"]), first)
 
 
-def _bigrams(text: Column) -> Column:
+def _normal(text: Column) -> Column:
     normal = F.lower(text)
     for variant, usual in SPELLINGS.items():
         normal = F.replace(normal, F.lit(variant), F.lit(usual))
+    return normal
 
+
+def _bigrams(text: Column) -> Column:
     def paired(terms: Column) -> Column:
         later = F.slice(terms, 2, F.size(terms))
         return F.transform(later, lambda term, i: F.concat(terms[i], F.lit(" "), term))
 
-    return let(F.regexp_extract_all(normal, F.lit(TERM), 0), paired)
+    return let(F.regexp_extract_all(_normal(text), F.lit(TERM), 0), paired)
 
 
 def _template_table(templates: Sequence[Template]) -> tuple[Column, list[str]]:

@@ -1,6 +1,7 @@
 """License scans against comparing every passage with every template."""
 
 import random
+from itertools import combinations
 
 import pytest
 import regex
@@ -25,14 +26,37 @@ def bigrams(text: str) -> set[tuple]:
     return set(zip(terms, terms[1:]))
 
 
+def nearest(passage: str, templates: list[Template]) -> tuple[float, str]:
+    own = bigrams(passage)
+    return min(
+        (-2 * len(own & bigrams(stated)) / (len(own) + len(bigrams(stated))), name)
+        for name, stated in templates
+    )
+
+
+def runs_that_count(text: str, templates: list[Template], min_dice: float) -> list[str]:
+    parts = regex.split("|".join(PASSAGE_BREAKS), text)
+    pieces = [terms for part in parts if (terms := regex.findall(r"[\p{L}\p{N}]+", part))]
+    runs = []
+    for first, end in combinations(range(len(pieces) + 1), 2):
+        terms, rest = sum(pieces[first:end], []), sum(pieces[first + 1 : end], [])
+        run, start = " ".join(terms), sum(map(len, pieces[:first]))
+        if bigrams(run) != bigrams(" ".join(rest)):
+            runs.append((*nearest(run, templates), len(terms), start, run))
+    kept = []
+    for _, name, length, start, run in sorted(runs):
+        places = set(range(start, start + length))
+        owners = [owner for owner, taken, _ in kept for _ in places & taken]
+        if name not in owners and 2 * len(owners) / (len(owners) + length) < min_dice:
+            kept.append((name, places, run))
+    return [run for _, _, run in kept]
+
+
 def without_pruning(text: str, templates: list[Template], min_dice: float) -> list[dict]:
     best = {}
-    for passage in [text, *(part for gap in PASSAGE_BREAKS for part in regex.split(gap, text))]:
-        own = bigrams(passage)
-        loss, name = min(
-            (-2 * len(own & bigrams(stated)) / (len(own) + len(bigrams(stated))), name)
-            for name, stated in templates
-        )
+    parts = [part for gap in PASSAGE_BREAKS for part in regex.split(gap, text)]
+    for passage in [text, *parts, *runs_that_count(text, templates, min_dice)]:
+        loss, name = nearest(passage, templates)
         if -loss >= min_dice:
             best[name] = max(best.get(name, 0), -loss)
     ranked = sorted(best.items(), key=lambda match: (-match[1], match[0]))
@@ -75,6 +99,27 @@ def test_licenses_are_found_however_they_are_laid_out(spark):
     assert dict(tuples(scanned, "text", "licenses.license")) == cases
 
 
+def test_a_license_of_several_paragraphs_is_found_inside_a_long_text(spark):
+    clauses = regex.sub(r"\n(?=\d\.)", "\n\n", wording.BSD_TWO_CLAUSES)
+    two = clauses + wording.BSD_DISCLAIMER
+    three = clauses + wording.BSD_THIRD_CLAUSE + wording.BSD_DISCLAIMER
+    cases = {
+        two: ["BSD-2-Clause"],
+        three: ["BSD-3-Clause"],
+        three.replace("\n", "\r\n# "): ["BSD-3-Clause"],
+        three.replace("\n", " "): ["BSD-3-Clause"],
+        three + three: ["BSD-3-Clause"],
+        two + three + two: ["BSD-2-Clause", "BSD-3-Clause"],
+        wording.GPL_HEADER.format(version=3).replace(" ", "\n\n"): ["GPL-3.0"],
+        "again and again\n" * 5000 + two: ["BSD-2-Clause"],
+    }
+    texts = [f"{prose(0, 1000)}. {stated} {prose(1, 1000)}" for stated in cases]
+    scanned = dict(tuples(scan_licenses(documents(spark, texts)), "text", "licenses"))
+    assert [scanned[text] for text in texts] == [
+        [{"license": name, "dice": 1.0} for name in names] for names in cases.values()
+    ]
+
+
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, "Released under the ISC License."]
     scanned = scan_licenses(with_clashes(with_odd_ids(documents(spark, texts))))
