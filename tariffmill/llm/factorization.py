@@ -72,7 +72,6 @@ class Training:
     """How a machine is fitted. The penalties are in nats for the whole training set."""
 
     n_factors: int = 4
-    max_terms: int = 1 << 17
     weight_penalty: float = 0.1
     factor_penalty: float = 5.0
     alternations: int = 2
@@ -115,9 +114,9 @@ def fit(bags: Bags, labels: np.ndarray, training: Training) -> FactorizationMach
     """Minimise the logistic loss by turns over the weights and over the factors.
 
     The weights go first, so the factors learn only what adding up single terms cannot explain.
-    The machine knows the ``max_terms`` most widespread terms among those in two bags or more.
+    The machine knows every term that is in two bags or more.
     """
-    vocabulary = _widespread_terms(bags, training.max_terms)
+    vocabulary = _shared_terms(bags)
     rate = (labels.sum() + 1) / (len(labels) + 2)
     random = np.random.default_rng(training.seed)
     machine = FactorizationMachine(
@@ -136,10 +135,9 @@ def fit(bags: Bags, labels: np.ndarray, training: Training) -> FactorizationMach
     return machine
 
 
-def _widespread_terms(bags: Bags, max_terms: int) -> np.ndarray:
+def _shared_terms(bags: Bags) -> np.ndarray:
     terms, n_bags = np.unique(bags.terms, return_counts=True)
-    widespread = np.argsort(-n_bags, kind="stable")[:max_terms]
-    return np.sort(terms[widespread[n_bags[widespread] > 1]])
+    return terms[n_bags > 1]
 
 
 def _leanings(indexed: Bags, labels: np.ndarray, rate: float, n_terms: int) -> np.ndarray:

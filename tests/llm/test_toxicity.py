@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tariffmill.llm.documents import read_table
 from tariffmill.llm.factorization import Bags, FactorizationMachine, Training, fit
 from tariffmill.llm.queries import toxicity_scores
-from tariffmill.llm.toxicity import score_toxicity, term_bags, train_toxicity
+from tariffmill.llm.toxicity import THRESHOLD, score_toxicity, term_bags, train_toxicity
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, with_odd_ids
 from tests.support import frame, records, tuples
 
@@ -53,6 +53,22 @@ def test_pairs_learn_what_single_terms_cannot():
     assert accuracy() < 0.6
 
 
+def test_a_rare_insult_is_learned_among_many_commoner_terms():
+    # Each of 150,000 harmless terms is in seven bags, and the insult is in six.
+    insult = 150_000
+    harmless = np.arange(insult).reshape(-1, 500)
+    rows = [*np.tile(harmless, (7, 1)), *(np.append(terms, insult) for terms in harmless[:6])]
+
+    def bags_of(rows: list[np.ndarray]) -> Bags:
+        terms = np.concatenate(rows)
+        return Bags(terms, np.ones(len(terms), np.float32), np.array([len(row) for row in rows]))
+
+    machine = fit(bags_of(rows), np.array([int(insult in row) for row in rows]), Training())
+    rude, polite = machine.probabilities(bags_of([np.append(harmless[-1], insult), harmless[-1]]))
+    assert rude >= THRESHOLD > polite
+    assert len(machine.vocabulary) == insult + 1
+
+
 def test_held_out_documents_are_told_apart(spark, large_dir):
     scores = toxicity_scores(spark, large_dir)
     rows = records(scores.join(read_table(spark, large_dir, "labels"), "doc_id", "left"))
