@@ -74,6 +74,18 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(path, True)
 
 
+def scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder that readers of ``parent`` ignore. It lasts as long as a staged table.
+
+    Files that are written there can be renamed into ``parent``, since that is the same file system.
+    """
+    folder = f"{parent}/_pending-{uuid.uuid4().hex}"
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    _remove_later(_staged_in_scope.get(), spark, folder)
+    return folder
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``, on any file system Spark can read."""
     file_system, path = _locate(spark, location)
@@ -113,12 +125,16 @@ def qualified(spark: SparkSession, location: str) -> str:
 def _stage_in(scope: list[str] | None, rows: DataFrame, spark: SparkSession) -> DataFrame:
     folder = new_folder(spark, "stage")
     rows.write.parquet(folder)
+    _remove_later(scope, spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _remove_later(scope: list[str] | None, spark: SparkSession, folder: str) -> None:
     if scope is None:
         file_system, path = _locate(spark, folder)
         file_system.deleteOnExit(path)
     else:
         scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def _locate(spark: SparkSession, location: str):

@@ -93,11 +93,10 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
 def run_sql(data_dir: str, statement: str, **extra_tables: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:
-        for table in INPUT_SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(table)
+                connection.read_parquet(str(files)).create_view(path.stem)
         for name, rows in extra_tables.items():
             connection.register(name, rows)
         return connection.sql(statement).to_arrow_table()
