@@ -1,13 +1,15 @@
 """The operators applied, with their usual settings, to the tables of a data folder.
 
 The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels`` (``doc_id``,
-``toxic``) and ``embeddings`` (``vec_id``, ``embedding``) as Parquet.
+``toxic``), ``embeddings`` (``vec_id``, ``embedding``), ``pages`` (``page_id``, ``url``, ``html``)
+and ``benchmark`` (``item_id``, ``text``) as Parquet.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffmill.llm.backoff import backoff_scores
+from tariffmill.llm.collocations import collocations, count_phrases
 from tariffmill.llm.documents import named_texts, read_table
 from tariffmill.llm.jaccard import similarity_classes
 from tariffmill.llm.licenses import scan_licenses
@@ -17,8 +19,11 @@ from tariffmill.llm.neighbours import build_index, search_index
 from tariffmill.llm.packing import cut_documents, pack_pieces
 from tariffmill.llm.quality import judge_quality
 from tariffmill.llm.recipe import LEVEL_NAMES, mixture_levels
+from tariffmill.llm.search import search_documents
 from tariffmill.llm.suffixes import remove_repeats
 from tariffmill.llm.toxicity import score_toxicity, train_toxicity
+from tariffmill.llm.warc import read_archives, write_archives
+from tariffmill.workspace import output_folder
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +101,24 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document by a trigram model of all the others."""
     return backoff_scores(read_table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2,000 most tightly bound phrases of two to four words."""
+    return collocations(count_phrases(read_table(spark, data_dir, "documents")))
+
+
+def archived_pages(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Write all pages as WARC files under ``warc/``, and describe the records that are read back."""
+    folder = f"{output_folder(spark, output_dir)}/warc"
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    described = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return read_archives(spark, folder).select(*described, "file", "offset")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the 20 documents that best match the words of each benchmark item."""
+    docs, items = (read_table(spark, data_dir, table) for table in ("documents", "benchmark"))
+    return search_documents(docs, items, k=20)
