@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tariffmill.functions.periods import time_code
 from tariffmill.functions.text import is_true
 from tariffmill.joins import join_null_safe
+from tariffmill.operators.bloom import probably_among
 from tariffmill.operators.groups import large_groups, max_group_rows
 from tariffmill.operators.vintages import FIRST_PULL, newest_pulls
 from tariffmill.schemas import DATASET_PERIOD, PULL
@@ -107,12 +108,11 @@ def follow(cursors: DataFrame) -> Chains:
 def rows_of(responses: DataFrame, pages: DataFrame) -> DataFrame:
     """The observations on some :attr:`Chains.pages`, such as the current ones.
 
-    No other body is parsed. The pages are staged and so have a known size, and while that is small
-    no body needs to be shuffled.
+    Bodies are parsed where they are stored, and hardly any but those of the pages.
     """
     wanted = pages.select("response_id")
-    chosen = spread(responses, "response_id").join(wanted, "response_id", "left_semi")
-    return bodies.response_rows(chosen)
+    likely = spread(probably_among(responses, wanted, "response_id"), "response_id")
+    return bodies.response_rows(likely).join(wanted, "response_id")
 
 
 def reconcile(responses: DataFrame) -> DataFrame:

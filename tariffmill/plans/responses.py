@@ -7,6 +7,7 @@ from tariffmill.operators.catalog import PRODUCT_CATEGORY
 from tariffmill.sinks.logs import reporting, write_report
 from tariffmill.sources import responses
 from tariffmill.sources.inputs import Inputs
+from tariffmill.stores.cursors import CursorIndex
 from tariffmill.workspace import output_folder, stage
 
 
@@ -53,6 +54,17 @@ def response_chain(
     return pages.select("response_id", "next_position", "page_no", "pull_status", "is_current")
 
 
+def response_index(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Enter newly landed responses in ``page_cursors/``, and return the cursors of all.
+
+    Run it after each fetch. The trade jobs that use the same ``output_dir`` then know the current
+    pages beforehand, and parse no superseded one.
+    """
+    return CursorIndex(Inputs(spark, data_dir), output_folder(spark, output_dir)).update()
+
+
 def pull_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each complete pull's rows against the total that the service announced."""
     return chains.reconcile(Inputs(spark, data_dir).responses_to_parse())

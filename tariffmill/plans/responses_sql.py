@@ -150,3 +150,9 @@ SELECT * EXCLUDE (headings),
        [heading FOR heading IN headings IF NOT list_contains({_EXPECTED}, heading)] AS extra
 FROM (SELECT *, {_fields("header")} AS headings FROM layouts)
 """
+
+RESPONSE_INDEX = f"""
+SELECT response_id, {PULL_LIST}, start_position, fetched_at, next_position,
+       len(lines) >= 2 AS has_data
+FROM ({SPLIT_RESPONSES})
+"""

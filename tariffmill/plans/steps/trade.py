@@ -15,6 +15,7 @@ from tariffmill.sinks.logs import write_report
 from tariffmill.sinks.published import fact_files
 from tariffmill.sources import responses
 from tariffmill.sources.inputs import Inputs
+from tariffmill.stores.cursors import CursorIndex
 from tariffmill.workspace import output_folder
 
 
@@ -60,10 +61,10 @@ def union_response_pages(
 
     The pulls that are left out because their chain is broken go to the ``broken_pulls`` report.
     """
-    bodies = Inputs(spark, data_dir).responses()
-    followed = chains.follow_responses(bodies)
-    write_report(followed.broken_pulls(), output_folder(spark, output_dir), "broken_pulls")
-    return chains.rows_of(bodies, followed.current_pages())
+    folder = output_folder(spark, output_dir)
+    followed, rows = CursorIndex(Inputs(spark, data_dir), folder).read()
+    write_report(followed.broken_pulls(), folder, "broken_pulls")
+    return rows
 
 
 def period_filter(

@@ -16,6 +16,8 @@ TOTAL_LINE = "TOTAL_NUMBER"
 
 FIRST_POSITION = 1
 
+ROW_COLUMNS = ["response_id", "line_no", *PULL, *RESPONSE_HEADERS]
+
 _LINE = r"(?:[^\r\n]++|\r(?!\n))++"
 _LINE_ENDS = r"(?:\r?\n)*+"
 
@@ -67,7 +69,8 @@ def parsed_lines(responses: DataFrame) -> DataFrame:
     cannot be trusted, and has its text in ``line``, which is null for all others.
     """
     line = F.col("line")
-    return _parsed(_data_lines(responses)).withColumn("line", F.when(~_quotes_balance(line), line))
+    parsed = _parsed(_lines(responses).where(~is_receipt()))
+    return parsed.select(*ROW_COLUMNS, F.when(~_quotes_balance(line), line).alias("line"))
 
 
 def sound_rows(parsed: DataFrame) -> DataFrame:
@@ -82,7 +85,21 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
 
 def response_rows(responses: DataFrame) -> DataFrame:
     """The :func:`sound_rows` of responses, for jobs that have no use for the other lines."""
-    return _parsed(_data_lines(responses).where(_quotes_balance(F.col("line")))).drop("line")
+    return rows_with_receipts(responses).where(~is_receipt()).select(ROW_COLUMNS)
+
+
+def rows_with_receipts(responses: DataFrame) -> DataFrame:
+    """:func:`response_rows` with all columns but ``body``, and one more row for every response.
+
+    So a single pass over the bodies tells about each of them, even one that has no rows.
+    """
+    lines = _lines(responses).where(is_receipt() | _quotes_balance(F.col("line")))
+    return _parsed(lines).drop("line")
+
+
+def is_receipt() -> Column:
+    """Whether one of :func:`rows_with_receipts` only stands for its response."""
+    return F.zeroifnull("line_no") == 0
 
 
 def header_layouts(responses: DataFrame) -> DataFrame:
@@ -106,25 +123,23 @@ def header_layouts(responses: DataFrame) -> DataFrame:
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    columns = (
-        blank_to_null(_unescape(F.get("fields", F.col("positions")[index]))).alias(name)
+    columns = {
+        name: blank_to_null(_unescape(F.get("fields", F.col("positions")[index])))
         for index, name in enumerate(RESPONSE_HEADERS)
-    )
+    }
     split = lines.withColumn("fields", _fields(F.col("line")))
-    return split.select("response_id", "line_no", *PULL, *columns, "line")
+    return split.withColumns(columns).drop("fields", "positions")
 
 
-def _data_lines(responses: DataFrame) -> DataFrame:
-    """Lines after the header, from 1, with the ``positions`` of the expected columns."""
-    keys = ("response_id", *PULL)
+def _lines(responses: DataFrame) -> DataFrame:
+    """The CSV lines, from 0 for the header, with the ``positions`` of the expected columns."""
+    kept = [column for column in responses.columns if column != "body"]
     places = (F.array_position("names", name).cast("int") - 1 for name in RESPONSE_HEADERS.values())
     return (
-        responses.select(*keys, _csv_lines(F.col("body")).alias("lines"))
+        responses.select(*kept, _csv_lines(F.col("body")).alias("lines"))
         .withColumn("names", header_names(F.get("lines", 0)))
         .withColumn("positions", F.array(*places))
-        # For an inner explode Spark would add a filter that splits the body a second time.
-        .select(*keys, "positions", F.posexplode_outer("lines").alias("line_no", "line"))
-        .where(F.col("line_no") > 0)
+        .select(*kept, "positions", F.posexplode_outer("lines").alias("line_no", "line"))
     )
 
 
