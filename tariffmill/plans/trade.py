@@ -1,46 +1,52 @@
 """Jobs that build monthly trade facts from raw responses and publish them as CSV."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffmill.functions.urls import DEFAULT_SITE
-from tariffmill.operators import chains
 from tariffmill.operators.catalog import MONTHS, PRODUCT_CATEGORY, listed_periods
 from tariffmill.operators.crawls import FIRST_CHAPTER, LAST_CHAPTER
-from tariffmill.operators.facts import Lookups, describe, product_observations
-from tariffmill.operators.pairing import crowded_cells, pair_measures
+from tariffmill.operators.facts import Lookups, describe, product_pairs
+from tariffmill.operators.pairing import SHARD
 from tariffmill.plans.masters import audit_and_publish, build_yearly_masters, edition_release
 from tariffmill.schemas import FACT_SCHEMA, PERIOD
+from tariffmill.sinks.delivery import Delivery
 from tariffmill.sinks.logs import DEFAULT_LOG_PREFIX, reporting
 from tariffmill.sinks.published import fact_files, master_files
 from tariffmill.sinks.tables import Partition, Table, in_partitions, partitions_of
 from tariffmill.sources.inputs import Inputs
+from tariffmill.stores.cursors import CursorIndex
 from tariffmill.stores.facts import save_facts
 from tariffmill.stores.progress import Ledger, fingerprints, month_fingerprints
 from tariffmill.workspace import exists, output_folder, stage
 
 
-def publish_months(
+@contextmanager
+def current_pairs(
     inputs: Inputs, lookups: Lookups, periods: Collection[Partition], folder: str
-) -> DataFrame:
-    """Build the facts of ``periods`` in one plan and replace those months in ``monthly_facts/``.
+) -> Iterator[DataFrame]:
+    """The stored pairs of each dataset's newest complete pull of ``periods``.
 
-    Only the pages of each dataset's newest complete pull are read. The ``unloaded_datasets``
-    report names the pulls with no result or a broken chain, and listed datasets never fetched.
+    The index in ``page_cursors/`` is brought up to date. While the block runs, the pulls with no
+    result or a broken chain, and listed datasets never fetched, go to ``unloaded_datasets``.
     """
-    files = fact_files(inputs.spark, f"{folder}/monthly_facts")
-    responses = inputs.responses(periods)
     in_periods = in_partitions(PERIOD, periods)
     listed = listed_periods(lookups.catalog, lookups.category).where(in_periods)
-    followed = chains.follow_responses(responses)
+    followed, rows = CursorIndex(inputs, folder).read(periods)
     with reporting(followed.unloaded(listed), folder, "unloaded_datasets"):
-        rows = chains.rows_of(responses, followed.current_pages()).drop("response_id", "line_no")
-        # Both sides of the pairing read these rows, and parsing is the costly part. Repeating the
-        # filter lets Spark skip the masters of other years.
-        products = stage(product_observations(rows, lookups)).where(in_periods)
-        pairs = pair_measures(products, crowded_cells(products))
+        # Repeating the filter lets Spark skip the masters of other years.
+        yield stage(product_pairs(rows, lookups)).where(in_periods)
+
+
+def publish_months(
+    inputs: Inputs, lookups: Lookups, periods: Collection[Partition], folder: str
+) -> DataFrame:
+    """Build the facts of ``periods`` in one plan and replace those months in ``monthly_facts/``."""
+    with current_pairs(inputs, lookups, periods, folder) as pairs:
+        files = fact_files(inputs.spark, f"{folder}/monthly_facts")
         save_facts(files, pairs, lookups, covering=periods)
     return describe(pairs, lookups)
 
@@ -110,15 +116,35 @@ def trade_backfill(
     These months are replaced under ``monthly_facts/``, and no others are touched. ``masters_dir``
     is a folder of released masters to use in place of those in the data folder.
     """
-    if first_year > last_year:
-        raise ValueError(f"The years {first_year} to {last_year} are in the wrong order")
-    inputs = Inputs(spark, data_dir)
-    years = range(first_year, last_year + 1)
-    periods = [(year, month) for year in years for month in MONTHS]
-    lookups = _lookups(inputs, category, masters_dir, years)
+    inputs, periods = Inputs(spark, data_dir), _months_of(first_year, last_year)
+    lookups = _lookups(inputs, category, masters_dir, range(first_year, last_year + 1))
     return publish_months(inputs, lookups, periods, output_folder(spark, output_dir))
 
 
+def trade_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    category: str = PRODUCT_CATEGORY,
+    first_year: int = 2017,
+    last_year: int = 2022,
+    masters_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Hand over the facts of a range of years as one named CSV file per month, in ``delivery/``.
+
+    The result, saved there as ``manifest.csv``, has each file's rows, total amount, size and
+    SHA-256. Delivering again replaces these years and no others. The file of a month that no
+    longer has facts is moved to ``withdrawn/``.
+    """
+    inputs, periods = Inputs(spark, data_dir), _months_of(first_year, last_year)
+    lookups = _lookups(inputs, category, masters_dir, range(first_year, last_year + 1))
+    folder = output_folder(spark, output_dir)
+    with current_pairs(inputs, lookups, periods, folder) as pairs:
+        facts = describe(pairs.hint("rebalance", *PERIOD, SHARD), lookups)
+        return Delivery(spark, folder).deliver(facts, periods)
+
+
 def full_rebuild(
     spark: SparkSession,
     data_dir: str,
@@ -158,6 +184,12 @@ def full_rebuild(
     return facts.read()
 
 
+def _months_of(first_year: int, last_year: int) -> list[Partition]:
+    if first_year > last_year:
+        raise ValueError(f"The years {first_year} to {last_year} are in the wrong order")
+    return [(year, month) for year in range(first_year, last_year + 1) for month in MONTHS]
+
+
 def _check_month(month: int) -> None:
     if month not in MONTHS:
         raise ValueError(f"The month must be 1 to 12, got {month!r}")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -32,14 +32,10 @@ class Folder:
         file_system, path = self._locate(name)
         return file_system.open_output_stream(path, compression=None, buffer_size=CHUNK_BYTES)
 
-    def open(self, name: str) -> pa.NativeFile:
-        """A file to read from."""
-        file_system, path = self._locate(name)
-        return file_system.open_input_stream(path, compression=None)
-
     def chunks(self, name: str) -> Iterator[bytes]:
         """The content of a file, a bounded part at a time."""
-        with self.open(name) as file:
+        file_system, path = self._locate(name)
+        with file_system.open_input_stream(path, compression=None) as file:
             while chunk := file.read(CHUNK_BYTES):
                 yield chunk
 
@@ -48,20 +44,29 @@ class Folder:
         file_system, path = self._locate(name)
         return file_system.get_file_info(path).type == FileType.File
 
+    def parts(self, subfolder: str) -> list[str]:
+        """The names of the files that Spark wrote to a subfolder, in order."""
+        file_system, path = self._locate(subfolder)
+        names = sorted(file.base_name for file in file_system.get_file_info(FileSelector(path)))
+        return [f"{subfolder}/{name}" for name in names if name.startswith("part-")]
+
+    def move(self, name: str, target: "Folder", new_name: str) -> None:
+        """Rename a file into a folder of the same file system, in place of any of that name."""
+        file_system, path = target._locate(new_name)
+        file_system.create_dir(path.rpartition("/")[0])
+        file_system.move(self._locate(name)[1], path)
+
     def hand_over(self, names: DataFrame, target: "Folder") -> None:
-        """Move files to a folder of the same file system, in place of any of their new names.
+        """Have tasks :meth:`move` many files, whose old and new names are the two columns.
 
-        The two columns of ``names`` are a file's name here and there. A task that is run again
-        passes over what it has moved.
+        A task that is run again passes over what it has moved.
         """
 
         def move(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                file_system, target_path = target._locate("")
-                file_system.create_dir(target_path)
                 for old, new in zip(*(column.to_pylist() for column in batch.columns)):
                     if self.has(old) or not target.has(new):
-                        file_system.move(self._locate(old)[1], target._locate(new)[1])
+                        self.move(old, target, new)
                 yield batch
 
         moves = names.toDF("old", "new")
