@@ -88,12 +88,9 @@ def expected_pages(crawls: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
 
 
 def pick_pages(crawls: DataFrame, pages: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
-    """:func:`expected_pages` with the crawl's last successful fetch of each, if it has one.
-
-    The fetch is given by its ``page_id`` and a ``digest`` of its content.
-    """
+    """:func:`expected_pages` with the ``page_id`` of the last successful fetch, if there is one."""
     picks = expected_pages(crawls, site).join(_fetches_by_url(pages), ["crawl_id", "url"], "left")
-    return picks.select("crawl_id", "chapter", "edition_year", "url", "page_id", "digest")
+    return picks.select("crawl_id", "chapter", "edition_year", "url", "page_id")
 
 
 def coverage(crawls: DataFrame, pages: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
@@ -127,7 +124,7 @@ def page_versions(pages: DataFrame) -> DataFrame:
         "url",
         "fetched_at",
         "page_id",
-        _digest().alias("digest"),
+        F.unhex(F.sha2("content", 256)).alias("digest"),
         F.octet_length("content").cast("bigint").alias("n_bytes"),
     )
     return over_groups(stage(fetches), ["url"], ["fetched_at", "page_id"], _runs_of_same_digest)
@@ -156,17 +153,12 @@ def _valid_month(month: int) -> Column:
     return F.lit(month)
 
 
-def _digest() -> Column:
-    return F.unhex(F.sha2("content", 256))
-
-
 def _fetches_by_url(pages: DataFrame) -> DataFrame:
     """Retries folded into one row per crawl and URL. No content is sorted or shuffled."""
     success = F.when(F.col("content").isNotNull(), F.struct("fetched_at", "page_id"))
-    fetches = pages.select("crawl_id", "url", success.alias("success"), _digest().alias("digest"))
+    fetches = pages.select("crawl_id", "url", success.alias("success"))
     return fetches.groupBy("crawl_id", "url").agg(
         F.max("success")["page_id"].alias("page_id"),
-        F.max_by("digest", "success").alias("digest"),
         F.count("*").alias("n_fetches"),
         F.count_if(F.isnull("success")).alias("n_failed"),
     )

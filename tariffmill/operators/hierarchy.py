@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from tariffmill.functions.codes import code_prefix
 from tariffmill.functions.text import matches
 from tariffmill.operators.groups import Groups
-from tariffmill.operators.outline import is_deep, is_flat
+from tariffmill.operators.outline import Cell, is_deep, is_flat
 from tariffmill.schemas import LEVELS
 
 HEADING_LENGTH = 4
-INHERITED_LEVELS = range(5)
+# The lengths of the prefixes by which each level's header is looked for, one after the other.
+KEY_LENGTHS = {0: (4,), 1: (5, 6), 2: (6, 7), 3: (7, 8), 4: (8,)}
+INHERITED_LEVELS = range(len(KEY_LENGTHS))
 
 # The eight-digit prefixes of the deep chapter in which one depth-4 header covers several.
 RANGE_FIRST = 72149000
@@ -33,9 +35,22 @@ def retries(level: Column) -> Column:
     return level.isin(2, 3) | (is_deep() & (level == 1))
 
 
-def own_levels() -> dict[str, Column]:
+def offers(level: int, length: int, cell: Cell = F.col) -> Column:
+    """Whether a repaired row is a header that products find at this level by such a prefix."""
+    if level == 0:
+        # Outside the flat chapter only a header whose whole code is the heading labels level 0.
+        applies = F.when(is_flat(), cell("name") != "").otherwise(F.length(cell("code")) <= length)
+    elif length == key_length(level):
+        applies = ~is_flat()
+    else:
+        applies = ~is_flat() & retries(F.lit(level))
+    return (cell("depth") == level) & ~cell("is_leaf") & applies
+
+
+def own_levels(cell: Cell = F.col) -> dict[str, Column]:
     """The level columns with only the row's own name, indent marks kept, at its depth."""
-    return {level: F.when(F.col("depth") == k, F.col("name")) for k, level in enumerate(LEVELS)}
+    depth, name = cell("depth"), cell("name")
+    return {level: F.when(depth == k, name) for k, level in enumerate(LEVELS)}
 
 
 def label_levels(repaired: DataFrame, outlines: Groups) -> DataFrame:
@@ -49,24 +64,19 @@ def label_levels(repaired: DataFrame, outlines: Groups) -> DataFrame:
     nested = {length: tuple(prefixes)[: index + 1] for index, length in enumerate(lengths)}
     aggregates = {nested[length]: {} for length in reversed(lengths)}
 
-    def only_header(level: int, length: int, applies: Column) -> Column:
-        offers = ~F.col("is_leaf") & (F.col("depth") == level) & applies
+    def only_header(level: int, length: int) -> Column:
+        is_offered = offers(level, length)
         count, name = f"_count{level}_{length}", f"_name{level}_{length}"
         aggregates[nested[length]] |= {
-            count: F.count_if(offers),
-            name: F.max(F.when(offers, F.col("name"))),
+            count: F.count_if(is_offered),
+            name: F.max(F.when(is_offered, F.col("name"))),
         }
         return F.when(F.col(count) == 1, F.col(name))
 
-    # Outside the flat chapter only a header whose whole code is the heading labels level 0.
-    is_heading = F.when(is_flat(), F.col("name") != "").otherwise(F.length("code") <= key_length(0))
-    inherited = {0: only_header(0, key_length(0), is_heading)}
-    for level in (1, 2, 3):
-        inherited[level] = F.coalesce(
-            only_header(level, key_length(level), ~is_flat()),
-            only_header(level, key_length(level) + 1, ~is_flat() & retries(F.lit(level))),
-        )
-    inherited[4] = only_header(4, key_length(4), ~is_flat())
+    inherited = {
+        level: F.coalesce(*(only_header(level, length) for length in tried))
+        for level, tried in KEY_LENGTHS.items()
+    }
     rows = outlines.with_aggregates(repaired.withColumns(prefixes), aggregates)
 
     # The set has at most one entry for each prefix in the range.
@@ -141,9 +151,9 @@ def range_labels(repaired: DataFrame, outlines: Groups) -> DataFrame:
     return range_headers(repaired, outlines).withColumn("label", label)
 
 
-def is_in_range() -> Column:
+def is_in_range(cell: Cell = F.col) -> Column:
     """Whether a repaired row's code lies in the deep chapter's special range."""
-    prefix = code_prefix("code", key_length(4))
+    prefix = code_prefix(cell("code"), key_length(4))
     is_number = matches(prefix, "[0-9]{8}")
     return is_deep() & is_number & prefix.between(str(RANGE_FIRST), str(RANGE_LAST))
 

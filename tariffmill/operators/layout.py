@@ -12,9 +12,15 @@ from tariffmill.functions.text import (
     names_where,
 )
 from tariffmill.functions.urls import chapter_from_url
-from tariffmill.operators.outline import drop_captions, is_body_row, is_past_preamble
+from tariffmill.operators.outline import (
+    MIN_CELLS,
+    drop_captions,
+    is_body_row,
+    is_caption,
+    is_past_preamble,
+)
 from tariffmill.schemas import OUTLINE_CELLS
-from tariffmill.sources.pages import table_rows
+from tariffmill.sources.pages import page_cells, table_rows
 
 UNDECODABLE = "\N{REPLACEMENT CHARACTER}"
 
@@ -26,8 +32,6 @@ DAMAGED_CODE = "[A-Za-z.]*[0-9][0-9A-Za-z.]*"
 
 # What a title row calls each column.
 COLUMN_TITLES = {"major": "上位", "minor": "下位", "name": "名称", "unit1": "Ⅰ", "unit2": "Ⅱ"}
-# The units of a page without such a row are looked for in this many columns.
-MAX_COLUMNS = 10
 
 # Dashes that editors and converters put in place of the indent mark.
 OTHER_DASHES = "-‐–—―−"
@@ -52,28 +56,31 @@ def check_layout(pages: DataFrame) -> DataFrame:
     return counts.withColumn("healthy", (F.col("n_body") > 0) & (F.greatest(*faults) == 0))
 
 
-def recover_outlines(pages: DataFrame) -> DataFrame:
-    """Read outline rows without assuming where a page's body starts or which column is which.
+def find_outlines(pages: DataFrame) -> DataFrame:
+    """Replace ``content`` by outline rows, wherever the body starts and whichever column is which.
 
     A title row that names all columns decides their order. Otherwise the rows vote on the columns
     of the codes and the name, by what their cells look like, and the usual order holds unless the
-    majority contradicts it. The body is then the rows that fit. Pages may be in UTF-8. Footnote
-    tables inside cells are set aside, undecodable bytes removed, and full-width digits and foreign
-    dashes restored. Lost digits or cells are not guessed, and their rows stay.
+    majority contradicts it. The body is then the rows that fit. Pages may be in UTF-8 and have any
+    number of further columns. Cells stay as they are printed, and those that a row lacks are null.
+    """
+    rows = _located_rows(pages, nested=True).where(_fits() & (F.size("cells") >= MIN_CELLS))
+    body = rows.withColumns(_by_role("printed")).where(~is_true(is_caption()))
+    return body.select(*pages.drop("content").columns, "row_no", *OUTLINE_CELLS)
+
+
+def recover_outlines(pages: DataFrame) -> DataFrame:
+    """:func:`find_outlines` with the cells mended, so that a master can be built from them.
+
+    Footnote tables inside cells are set aside, undecodable bytes removed, and full-width digits and
+    foreign dashes restored. Lost digits or cells are not guessed, and their rows stay.
 
     The result is that of :func:`~tariffmill.operators.outline.read_outlines` with two more columns.
     ``faults`` lists what was wrong with a row. ``drifted`` is true throughout a page that has a
     fault, or rows before its end that the usual reading would take by mistake.
     """
     pages = pages.withColumn("chapter", chapter_from_url(F.col("url")))
-    readable = F.when(_is_garbled(), F.transform("cells", _readable)).otherwise(F.col("cells"))
-    rows = table_rows(pages, tolerant=True)
-    rows = _elect_columns(rows.withColumns({"garbled": _is_garbled(), "cells": readable}))
-
-    printed = {role: F.get("cells", F.col(f"{role}_at")) for role in OUTLINE_CELLS}
-    codes = {code: F.coalesce(_ascii_code(printed[code]), F.lit("")) for code in ("major", "minor")}
-    rows = rows.withColumns(printed | codes | {"name": _restore_indent(printed["name"])})
-
+    rows, printed = _located_rows(pages, nested=False), _by_role("cells")
     major, minor, name = F.col("major"), F.col("minor"), F.col("name")
     places = F.array(*(f"{role}_at" for role in OUTLINE_CELLS))
     faults = {
@@ -85,16 +92,52 @@ def recover_outlines(pages: DataFrame) -> DataFrame:
         "malformed_code": ~_are_usual_codes(major, minor),
         "foreign_dashes": name != printed["name"],
     }
-    has_code = matches(major, DAMAGED_CODE) | matches(minor, DAMAGED_CODE)
-    has_blank_codes = matches(F.concat(printed["major"], printed["minor"]), r"\.*")
-    is_nested_or_product = name.startswith(INDENT) | matches(F.col("unit2"), UNIT_FORMAT)
-    fits = name.isNotNull() & is_true(has_code | has_blank_codes | is_nested_or_product)
-    rows = rows.withColumns({"fits": fits, "faults": names_where(faults)})
+    rows = rows.withColumns({"fits": _fits(), "faults": names_where(faults)})
     body = drop_captions(rows.withColumn("drifted", _has_drifted()).where("fits"))
     own_columns = pages.drop("content").columns
     return body.select(*own_columns, "row_no", *OUTLINE_CELLS, "faults", "drifted")
 
 
+def _located_rows(pages: DataFrame, nested: bool) -> DataFrame:
+    """All table rows with their ``printed`` and their readable ``cells``, and the five mended."""
+    table = page_cells(F.col("content"), any_encoding=True, nested=nested)
+    rows = (
+        pages.withColumn("table", table)
+        .withColumn("n_units", _units_by_column(F.col("table")))
+        .select("*", F.posexplode_outer("table").alias("row_no", "cells"))
+        .drop("content", "table")
+    )
+    readable = F.when(_is_garbled(), F.transform("cells", _readable)).otherwise(F.col("cells"))
+    versions = {"printed": F.col("cells"), "garbled": _is_garbled(), "cells": readable}
+    cells = _by_role("cells")
+    codes = {code: F.coalesce(_ascii_code(cells[code]), F.lit("")) for code in ("major", "minor")}
+    mended = cells | codes | {"name": _restore_indent(cells["name"])}
+    return _elect_columns(rows.withColumns(versions)).withColumns(mended)
+
+
+def _by_role(cells: str) -> dict[str, Column]:
+    return {role: F.get(cells, F.col(f"{role}_at")) for role in OUTLINE_CELLS}
+
+
+def _fits() -> Column:
+    """Whether a located row looks like one of an outline."""
+    name, cells = F.col("name"), _by_role("cells")
+    has_code = matches(F.col("major"), DAMAGED_CODE) | matches(F.col("minor"), DAMAGED_CODE)
+    has_blank_codes = matches(F.concat(cells["major"], cells["minor"]), r"\.*")
+    is_nested_or_product = name.startswith(INDENT) | matches(F.col("unit2"), UNIT_FORMAT)
+    return name.isNotNull() & is_true(has_code | has_blank_codes | is_nested_or_product)
+
+
+def _units_by_column(table: Column) -> Column:
+    """How many units each column of a page holds, for as many columns as its widest row has."""
+
+    def counted(n_units: Column, cell: Column) -> Column:
+        return F.zeroifnull(n_units) + is_true(matches(_readable(cell), UNIT_FORMAT)).cast("int")
+
+    none = F.array_repeat(F.lit(0), len(OUTLINE_CELLS))
+    return F.aggregate(table, none, lambda counts, cells: F.zip_with(counts, cells, counted))
+
+
 def _elect_columns(rows: DataFrame) -> DataFrame:
     """Add ``<role>_at``: the index at which the page has each kind of cell."""
 
@@ -105,15 +148,11 @@ def _elect_columns(rows: DataFrame) -> DataFrame:
         vote = F.when(F.array_contains("kinds", among_rows_with), place("kinds", kind))
         return F.mode(vote, deterministic=True).over(_whole_page())
 
-    def n_units(index: int) -> Column:
-        return F.count_if(F.get("kinds", index) == "unit").over(_whole_page())
-
     titles = F.array_compact(F.array(*(place("cells", title) for title in COLUMN_TITLES.values())))
     tallies = {
         "titled": F.min(F.when(F.size(titles) == len(COLUMN_TITLES), titles)).over(_whole_page()),
         # In a row that is no product, a line number would pass for the minor code.
         "voted": F.array(*map(majority, OUTLINE_CELLS[:3], ("major", "unit", "major"))),
-        "n_units": F.array(*map(n_units, range(MAX_COLUMNS))),
     }
     tallied = rows.withColumn("kinds", F.transform("cells", _kind)).withColumns(tallies)
     usual = F.lit(list(range(len(OUTLINE_CELLS))))
@@ -130,8 +169,8 @@ def _with_unit_columns(voted: Column) -> Column:
     Every product has a second unit, so that is the free column with the most units, or the first of
     several, such as before a column of remarks. The first unit is the free column before it.
     """
-    free = F.array_except(F.lit(list(range(MAX_COLUMNS))), voted)
-    counts = F.transform(F.slice(free, 2, MAX_COLUMNS), lambda index: F.col("n_units")[index])
+    free = F.array_except(F.sequence(F.lit(0), F.size("n_units") - 1), voted)
+    counts = F.transform(F.slice(free, 2, F.size(free)), lambda index: F.col("n_units")[index])
     return F.concat(
         voted, F.slice(free, F.array_position(counts, F.array_max(counts)).cast("int"), 2)
     )

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from tariffmill.functions.codes import chapter_of, is_ascii_code
 from tariffmill.functions.text import blank_to_null
+from tariffmill.functions.urls import chapter_from_url
 from tariffmill.joins import join_null_safe
+from tariffmill.operators.bloom import probably_among
 from tariffmill.operators.hierarchy import products
 from tariffmill.operators.layout import recover_outlines
-from tariffmill.operators.outline import PAGES, attach_chapter_labels, read_outlines, repair
+from tariffmill.operators.outline import PAGES, attach_chapter_labels, repair
+from tariffmill.operators.whole_pages import page_products
 from tariffmill.schemas import MASTER_COLUMNS
 from tariffmill.sources.inputs import spread
+from tariffmill.sources.pages import page_cells
 from tariffmill.workspace import stage
 
 # How many of a chapter's newest pages are parsed before its older ones are considered.
@@ -28,8 +32,11 @@ def page_masters(pages: DataFrame, chapters: DataFrame, recover: bool = False) -
     Malformed and repeated codes stay, for the audit to report. With ``recover`` the pages are read
     by their own layout, and mended where they can be, instead of by the usual one.
     """
-    outlines = recover_outlines(pages) if recover else read_outlines(pages)
-    rows = products(repair(outlines, PAGES), PAGES)
+    if recover:
+        rows = products(repair(recover_outlines(pages), PAGES), PAGES)
+    else:
+        in_chapters = pages.withColumn("chapter", chapter_from_url(F.col("url")))
+        rows = page_products(in_chapters, page_cells(F.col("content")))
     return attach_chapter_labels(rows, chapters).select(
         *pages.drop("content").columns, "chapter", "row_no", *MASTER_COLUMNS
     )
@@ -38,17 +45,9 @@ def page_masters(pages: DataFrame, chapters: DataFrame, recover: bool = False) -
 def crawl_masters(
     picks: DataFrame, pages: DataFrame, chapters: DataFrame, recover: bool = False
 ) -> DataFrame:
-    """The master rows of all picked pages, with their ``crawl_id`` and ``edition_year``.
-
-    Crawling an edition again mostly brings the same bytes again. Of the picks that agree in
-    ``chapter`` and ``digest`` only one is parsed, and its rows serve for all.
-    """
-    twins = ["chapter", "digest"]
-    originals = stage(picks.groupBy(*twins).agg(F.min("page_id").alias("page_id")))
-    built = _picked_masters(originals, pages, chapters, recover).drop("page_id")
-    return picks.join(built, twins).select(
-        "crawl_id", "edition_year", "chapter", "row_no", *MASTER_COLUMNS
-    )
+    """The master rows of all picked pages, with their ``crawl_id`` and ``edition_year``."""
+    built = _picked_masters(picks.drop("url"), pages, chapters, recover)
+    return built.select("crawl_id", "edition_year", "chapter", "row_no", *MASTER_COLUMNS)
 
 
 def newest_masters(
@@ -125,7 +124,7 @@ def drift(built: DataFrame, stored: DataFrame) -> DataFrame:
 def _picked_masters(
     picks: DataFrame, pages: DataFrame, chapters: DataFrame, recover: bool = False
 ) -> DataFrame:
-    """Each pick joined to the master rows of its ``page_id``. No other page is parsed."""
-    pages = spread(pages.select("page_id", "url", "content"), "page_id")
-    rows = page_masters(pages.join(picks, "page_id", "left_semi"), chapters, recover)
-    return stage(rows.drop("url").join(picks.drop("chapter"), "page_id", "left"))
+    """Each pick joined to the master rows of its ``page_id``. Hardly any other page is parsed."""
+    likely = probably_among(pages.select("page_id", "url", "content"), picks, "page_id")
+    rows = page_masters(spread(likely, "page_id"), chapters, recover)
+    return stage(rows.drop("url").join(picks.drop("chapter"), "page_id"))

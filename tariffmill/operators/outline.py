@@ -4,6 +4,8 @@ A schedule prints a code only where it changes and shows nesting by leading inde
 cells are ``''``; null means that the row had no such cell.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ MINOR_FILL_DEPTHS = (2, 3, 4)
 # The rows of a page come out of one stored value, so they always fit in one task.
 PAGES = Groups(keys=("page_id",), order=("row_no",))
 
+# Gives a row's cell by name, be the row one of a DataFrame or an item of an array.
+Cell = Callable[[str], Column]
+
 
 def is_deep() -> Column:
     """Whether a row's chapter follows the rules for the deeply nested chapter."""
@@ -44,9 +49,19 @@ def profile() -> Column:
     return F.when(is_deep(), "deep").when(is_flat(), "flat").otherwise("standard")
 
 
-def is_product() -> Column:
+def is_product(cell: Cell = F.col) -> Column:
     """Whether a row is a product, a leaf of the hierarchy. Only headers have a blank ``unit2``."""
-    return ~F.col("unit2").eqNullSafe("")
+    return ~cell("unit2").eqNullSafe("")
+
+
+def is_caption(cell: Cell = F.col) -> Column:
+    """Whether a row is a sub-chapter caption, which has no code and is not part of the hierarchy."""
+    return (cell("major") == "") & (cell("minor") == "") & cell("name").startswith(CAPTION_START)
+
+
+def is_too_deep(cell: Cell = F.col) -> Column:
+    """Whether a row is of the deep chapter and below the last level of a master."""
+    return is_deep() & (indent_depth(cell("name")) >= len(LEVELS))
 
 
 def is_past_preamble() -> Column:
@@ -66,14 +81,13 @@ def name_cells(rows: DataFrame) -> DataFrame:
 
 
 def drop_captions(outline: DataFrame) -> DataFrame:
-    """Remove sub-chapter captions, which have no code and are not part of the hierarchy."""
-    has_no_code = (F.col("major") == "") & (F.col("minor") == "")
-    return outline.where(~(has_no_code & F.col("name").startswith(CAPTION_START)))
+    """Remove sub-chapter captions."""
+    return outline.where(~is_caption())
 
 
 def drop_too_deep(outline: DataFrame) -> DataFrame:
     """Remove the deep chapter's rows below the last level of a master."""
-    return outline.where(~(is_deep() & (indent_depth(F.col("name")) >= len(LEVELS))))
+    return outline.where(~is_too_deep())
 
 
 def read_outlines(pages: DataFrame) -> DataFrame:
@@ -122,43 +136,57 @@ def repair(outline: DataFrame, outlines: Groups) -> DataFrame:
     return rows.withColumns({"code": code, "is_leaf": is_product()})
 
 
-def _fill_from_below(rows: DataFrame, window: WindowSpec) -> DataFrame:
-    """All repairs that look down. A major that must come from above is left null."""
-    major, name = F.col("major"), F.col("name")
-    next_major, next_name = F.col("next_major"), F.col("next_name")
-    printed_depth = indent_depth(name)
-    major_from = (
-        F.when((major != "") | (printed_depth == 0), "own")
-        .when(is_flat(), F.when(printed_depth == 1, "previous").otherwise("own"))
-        .when((printed_depth == 1) & (indent_depth(next_name) > 1), "next")
-        .otherwise("previous")
-    )
-    source = F.col("major_from")
-    name_slipped = ~is_flat() & (major != "") & (name == "")
+def major_source(major: Column, name: Column, next_name: Column) -> Column:
+    """Whose major code a row gets, by what was printed: its ``own``, the ``next`` or ``previous``."""
+    depth = indent_depth(name)
     return (
-        rows.withColumn("next_name", F.lead(name, default="").over(window))
-        .withColumn("next_major", F.lead(major, default="").over(window))
-        .withColumn("major_from", major_from)
-        .withColumn("name", F.when(name_slipped, next_name).otherwise(name))
-        .withColumn("major", F.when(source == "own", major).when(source == "next", next_major))
-        .withColumn("depth", indent_depth(name))
-        .withColumn("minor", F.when(is_flat(), F.col("minor")).otherwise(_filled_minor(window)))
-        .drop("next_name", "next_major")
+        F.when((major != "") | (depth == 0), "own")
+        .when(is_flat(), F.when(depth == 1, "previous").otherwise("own"))
+        .when((depth == 1) & (indent_depth(next_name) > 1), "next")
+        .otherwise("previous")
     )
 
 
-def _filled_minor(window: WindowSpec) -> Column:
-    """The minor code that a row has, or gets from a run of ever deeper headers right below it."""
+def major_so_far(source: Column, major: Column, next_major: Column) -> Column:
+    """The major code from a :func:`major_source`; null if it has yet to come from above."""
+    return F.when(source == "own", major).when(source == "next", next_major)
 
-    def below(column: str, offset: int) -> Column:
-        return F.lead(column, offset).over(window) if offset else F.col(column)
 
+def filled_name(major: Column, name: Column, next_name: Column) -> Column:
+    """A row's name, or the next row's if it slipped there."""
+    return F.when(~is_flat() & (major != "") & (name == ""), next_name).otherwise(name)
+
+
+def filled_minor(below: Callable[[str, int], Column]) -> Column:
+    """The minor code that a row has, or gets from a run of ever deeper headers right below it.
+
+    ``below`` gives the cell of a name in the row that is so many rows further down.
+    """
     reach = len(MINOR_FILL_DEPTHS)
-    minor = below("minor", reach)
+    minors = [below("minor", offset) for offset in range(reach + 1)]
+    depths = [below("depth", offset) for offset in range(reach)]
+    minor = minors[reach]
     for offset in reversed(range(reach)):
-        depth = below("depth", offset)
-        takes_next = (below("minor", offset) == "") & depth.isin(*MINOR_FILL_DEPTHS)
-        if offset:
-            takes_next &= depth > below("depth", offset - 1)
-        minor = F.when(takes_next, minor).otherwise(below("minor", offset))
+        takes_next = (minors[offset] == "") & depths[offset].isin(*MINOR_FILL_DEPTHS)
+        takes_next &= depths[offset] > depths[offset - 1] if offset else ~is_flat()
+        minor = F.when(takes_next, minor).otherwise(minors[offset])
     return F.coalesce(minor, F.lit(""))
+
+
+def _fill_from_below(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    """All repairs that look down. A major that must come from above is left null."""
+
+    def below(column: str, offset: int) -> Column:
+        return F.lead(column, offset).over(window) if offset else F.col(column)
+
+    major, name, next_name = F.col("major"), F.col("name"), F.col("next_name")
+    return (
+        rows.withColumn("next_name", F.lead(name, default="").over(window))
+        .withColumn("next_major", F.lead(major, default="").over(window))
+        .withColumn("major_from", major_source(major, name, next_name))
+        .withColumn("name", filled_name(major, name, next_name))
+        .withColumn("major", major_so_far(F.col("major_from"), major, F.col("next_major")))
+        .withColumn("depth", indent_depth(name))
+        .withColumn("minor", filled_minor(below))
+        .drop("next_name", "next_major")
+    )

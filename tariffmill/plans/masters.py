@@ -88,7 +88,9 @@ def hs_master(
     ):
         masters = master.crawl_masters(picks, pages, inputs.chapters(), recover)
     files = crawl_master_files(spark, f"{folder}/crawl_masters")
-    files.replace_sorted(masters, SCHEDULE_ORDER, covering=crawls)
+    if files.exists():
+        files.clear(crawls.join(masters.select("crawl_id").distinct(), "crawl_id", "left_anti"))
+    files.replace_sorted(masters, SCHEDULE_ORDER)
     return masters
 
 

@@ -1,5 +1,7 @@
 """Jobs on crawls and their raw tariff pages."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def edition_pages(
     inputs = Inputs(spark, data_dir)
     rejected = crawls.rejected_crawls(inputs.crawls())
     write_report(rejected, output_folder(spark, output_dir), "rejected_crawls")
-    return crawls.pick_pages(inputs.crawls(), inputs.pages(), site).drop("digest")
+    return crawls.pick_pages(inputs.crawls(), inputs.pages(), site)
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str, *, site: str = DEFAULT_SITE) -> DataFrame:
@@ -54,22 +56,34 @@ def page_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.check_layout(Inputs(spark, data_dir).pages_to_parse())
 
 
-def drifted_page_recovery(
+def drifted_page_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the outline rows of every page, whatever its layout or encoding, as they are printed.
+
+    ``source`` is the page's table: ``tariff_pages``, or ``drifted_pages`` if the folder has it.
+    """
+    rows = _from_all_pages(Inputs(spark, data_dir), layout.find_outlines)
+    return rows.select("source", "page_id", "row_no", *OUTLINE_CELLS)
+
+
+def mended_outlines(
     spark: SparkSession, data_dir: str, *, include_sound_pages: bool = False
 ) -> DataFrame:
-    """Read the outline of pages that the fixed layout misreads, naming each row's faults.
+    """Mend the outline of pages that the fixed layout misreads, naming each row's faults.
 
-    The rows have the outline columns of :func:`page_outline`, so they can go through the same
-    repair. ``source`` is the page's table: ``tariff_pages``, or ``drifted_pages`` if the folder has
-    it. With ``include_sound_pages`` the other pages are returned too.
+    These are the rows that ``hs_master`` builds from when it is told to recover, with the
+    ``source`` of :func:`drifted_page_recovery`. With ``include_sound_pages`` the other pages are
+    returned too.
     """
-    inputs = Inputs(spark, data_dir)
+    rows = _from_all_pages(Inputs(spark, data_dir), layout.recover_outlines)
+    return (rows if include_sound_pages else rows.where("drifted")).drop("drifted")
 
-    def recovered(pages: DataFrame, source: str) -> DataFrame:
-        return layout.recover_outlines(spread(pages, "page_id")).withColumn("source", F.lit(source))
 
-    rows = recovered(inputs.pages(), "tariff_pages")
+def _from_all_pages(inputs: Inputs, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def rows_of(pages: DataFrame, source: str) -> DataFrame:
+        return read(spread(pages, "page_id")).withColumn("source", F.lit(source))
+
+    rows = rows_of(inputs.pages(), "tariff_pages")
     if inputs.has("drifted_pages"):
-        outside_crawls = recovered(inputs.drifted_pages(), "drifted_pages")
+        outside_crawls = rows_of(inputs.drifted_pages(), "drifted_pages")
         rows = rows.unionByName(outside_crawls, allowMissingColumns=True)
-    return (rows if include_sound_pages else rows.where("drifted")).drop("drifted")
+    return rows

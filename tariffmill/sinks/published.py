@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tariffmill.schemas import CSV_HEADERS, FACT_COLUMNS, MASTER_COLUMNS, PERIOD, text_columns
@@ -34,6 +35,14 @@ class CsvTable(Table):
 
     headers: Mapping[str, str] = field(default_factory=dict)
 
+    def clear(self, partitions: DataFrame) -> None:
+        """Leave just a header in each of some partitions, with one write however many they are."""
+        columns = [name for name in self._columns() if name not in self.partition_by]
+        header = {name: F.lit(self.headers.get(name, name)) for name in columns}
+        lines = partitions.select(*self.partition_by).distinct().withColumns(header)
+        writer = self._writer(lines).options(header=False, partitionOverwriteMode="dynamic")
+        writer.partitionBy(*self.partition_by).save(self.path, mode="overwrite")
+
     def _scan(self) -> DataFrame:
         headers = {name: self.headers.get(name, name) for name in self._columns()}
         schema = StructType([StructField(headers[f.name], f.dataType) for f in self._struct()])

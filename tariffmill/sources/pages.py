@@ -22,27 +22,28 @@ def page_text(content: Column) -> Column:
     return decode_pages(content)
 
 
-def page_cells(content: Column, tolerant: bool = False) -> Column:
+def page_cells(content: Column, *, any_encoding: bool = False, nested: bool = True) -> Column:
     """A page's table rows, each an array of cell texts. Null content has no rows.
 
-    A ``tolerant`` reading also takes UTF-8, and keeps nested tables out of the cells around them.
+    With ``any_encoding`` a page may be in UTF-8 too. Without ``nested``, a table inside a cell is
+    kept out of the cells around it.
     """
-    decode = markup.decode_either if tolerant else markup.decode
+    decode = markup.decode_either if any_encoding else markup.decode
 
     @F.arrow_udf("array<array<string>>")
     def parse_pages(contents: pa.Array) -> pa.Array:
         texts = (decode(page.as_py() or b"") for page in contents)
-        tables = (markup.table_rows(text, include_nested=not tolerant) for text in texts)
+        tables = (markup.table_rows(text, include_nested=nested) for text in texts)
         return pa.array(tables, pa.list_(pa.list_(pa.string())), size=len(contents))
 
     return parse_pages(content)
 
 
-def table_rows(pages: DataFrame, *, tolerant: bool = False, keep_empty: bool = False) -> DataFrame:
+def table_rows(pages: DataFrame, *, keep_empty: bool = False) -> DataFrame:
     """Replace ``content`` by one row per ``tr``: its ``row_no``, from 0, and its ``cells``.
 
     With ``keep_empty``, a page without table rows gives one row in which both are null.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    rows = explode(page_cells(F.col("content"), tolerant)).alias("row_no", "cells")
+    rows = explode(page_cells(F.col("content"))).alias("row_no", "cells")
     return pages.select("*", rows).drop("content")

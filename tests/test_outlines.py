@@ -5,11 +5,12 @@ from itertools import groupby
 
 import pytest
 
+from tariffmill.operators.master import page_masters
 from tariffmill.plans import outlines
 from tariffmill.plans.steps import inheritance as steps
 from tariffmill.schemas import LEVELS
-from tests import brute_force
-from tests.support import assert_job_matches_sql, assert_same_rows, land, picked
+from tests import brute_force, samples
+from tests.support import assert_job_matches_sql, assert_same_rows, frame, land, picked
 
 # Each line is major, minor, name and unit; "-" stands for the indent mark.
 SCHEDULE = {
@@ -127,6 +128,33 @@ def test_random_outlines_match_a_row_by_row_reading(spark, random_dir, either_gr
     assert_same_rows(inherited, picked(products, inherited.columns))
 
 
+def test_random_pages_are_built_in_place_as_by_a_row_by_row_reading(spark):
+    fetches = []
+    for _, group in groupby([*random_outlines(1), *random_outlines(3)], lambda r: r["outline_id"]):
+        outline = list(group)
+        rows = [
+            (row["major"], row["minor"], row["name"], *(() if unit is None else ("", unit)))
+            for row, unit in ((row, row["unit2"]) for row in outline)
+        ]
+        chapter = outline[0]["chapter"]
+        fetches.append(samples.page(1, chapter, samples.html(rows)) | {"chapter": chapter})
+    built = page_masters(frame(spark, "tariff_pages", fetches), frame(spark, "chapters", []))
+    columns = ["page_id", "row_no", "hs_code", *LEVELS, "unit2"]
+    expected = [row for fetch in fetches for row in brute_force.page_master(fetch)]
+    assert_same_rows(built.select(columns), picked(expected, columns))
+
+
+def test_a_page_of_sixty_thousand_rows_is_built_in_place(spark):
+    rows = []
+    for heading in range(1000, 4000):
+        rows += [(f"{heading // 100}.{heading % 100:02d}", "", f"h{heading}", "", "")]
+        rows += [(f"{heading}.10", "", "－group", "", "")]
+        rows += [("", f"{minor:03d}", "－－item", "", "KG") for minor in range(18)]
+    fetch = frame(spark, "tariff_pages", [samples.page(1, "01", samples.html(rows))])
+    built = page_masters(fetch, frame(spark, "chapters", []))
+    assert built.where("level0 = 'h' || left(hs_code, 4) and level1 = '－group'").count() == 54_000
+
+
 @pytest.mark.parametrize(
     "job",
     [outlines.ambiguous_header_keys, outlines.outline_tree, outlines.inheritance_disagreements],

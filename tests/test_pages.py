@@ -124,7 +124,7 @@ def test_recovery_gives_back_the_outline_that_was_damaged(spark, tmp_path):
     }
     fetches = [samples.page(1, "01", page, page_id=number) for number, page in damaged.items()]
     fetches.append(samples.page(1, "01", samples.html([("", "", "no codes")]), page_id=20))
-    recovered = pages.drifted_page_recovery(spark, land(tmp_path, tariff_pages=fetches))
+    recovered = pages.mended_outlines(spark, land(tmp_path, tariff_pages=fetches))
 
     rows = tuples(recovered, "page_id", *OUTLINE_CELLS, "faults")
     expected = [(number, *row) for number in range(2, 13) for row in sound]
@@ -144,6 +144,40 @@ def test_recovery_gives_back_the_outline_that_was_damaged(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("n_extra", [0, 7, 40])
+def test_rows_come_back_as_printed_however_wide_the_page(spark, tmp_path, n_extra):
+    printed = [
+        ("01.01", "", "馬", "", ""),
+        ("0101.21", "０００", "-繁殖用", "", "NO"),
+        *[("0101.29", "100", "－－その他", "NO", "KG")] * 2,
+    ]
+    caption = ("", "", "第1節 馬", "", "")
+    moved = [(*["*"] * n_extra, name, *codes, u1, u2) for *codes, name, u1, u2 in [caption, *printed]]
+    content = samples.html(moved, preamble=3)
+    data_dir = land(
+        tmp_path,
+        tariff_pages=[samples.page(1, "01", samples.html(printed)), samples.page(1, "01", None)],
+        drifted_pages=[
+            samples.page(1, "01", page) for page in (content, content.decode("cp932").encode())
+        ],
+    )
+    sources = ("tariff_pages", "drifted_pages", "drifted_pages")
+    assert_same_rows(
+        pages.drifted_page_recovery(spark, data_dir).drop("page_id", "row_no"),
+        [(source, *row) for source in sources for row in printed],
+    )
+
+
+def test_recovery_finds_the_usual_rows_of_crawled_pages_and_few_others(spark, dirty_dir):
+    columns = ("page_id", "row_no", *OUTLINE_CELLS)
+    crawled = pages.drifted_page_recovery(spark, dirty_dir).where("source = 'tariff_pages'")
+    found = set(tuples(crawled, *columns))
+    usual = pages.page_outline(spark, dirty_dir)
+    coded = set(tuples(usual.where("major rlike '^[0-9.]{5,7}$' or name like '－%'"), *columns))
+    assert len(coded - found) < 0.001 * len(coded)
+    assert len(found - set(tuples(usual, *columns))) < 0.001 * len(found)
+
+
 def test_recovery_keeps_all_that_the_usual_reading_finds(spark, tmp_path):
     remarks = [
         ("01.01", "", "馬", "", "", ""),
@@ -156,7 +190,7 @@ def test_recovery_keeps_all_that_the_usual_reading_finds(spark, tmp_path):
     contents = enumerate([remarks, lettered, heading_only])
     fetches = [samples.page(1, "01", samples.html(rows), page_id=n) for n, rows in contents]
     data_dir = land(tmp_path, tariff_pages=fetches, chapters=samples.CHAPTERS)
-    recovered = pages.drifted_page_recovery(spark, data_dir, include_sound_pages=True)
+    recovered = pages.mended_outlines(spark, data_dir, include_sound_pages=True)
     columns = ("page_id", "row_no", *OUTLINE_CELLS)
     assert tuples(recovered, *columns) == tuples(pages.page_outline(spark, data_dir), *columns)
     faulty = recovered.where("size(faults) > 0")
@@ -164,7 +198,7 @@ def test_recovery_keeps_all_that_the_usual_reading_finds(spark, tmp_path):
 
 
 def test_nearly_all_rows_of_changed_pages_come_back_well_formed(spark, large_dir):
-    recovered = pages.drifted_page_recovery(spark, large_dir, include_sound_pages=True)
+    recovered = pages.mended_outlines(spark, large_dir, include_sound_pages=True)
     rows = recovered.where("source = 'drifted_pages'").toArrow().to_pandas()
     products = rows[rows.minor != ""]
     assert rows.page_id.nunique() > 0.9 * len(stored(large_dir, "drifted_pages"))
@@ -176,7 +210,7 @@ def test_nearly_all_rows_of_changed_pages_come_back_well_formed(spark, large_dir
 def test_recovery_agrees_with_the_usual_reading_of_sound_pages(spark, dirty_dir):
     columns = ("page_id", "row_no", *OUTLINE_CELLS)
     faulty, tolerant = (
-        pages.drifted_page_recovery(spark, dirty_dir, include_sound_pages=with_sound).where(
+        pages.mended_outlines(spark, dirty_dir, include_sound_pages=with_sound).where(
             "source = 'tariff_pages'"
         )
         for with_sound in (False, True)

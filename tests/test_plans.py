@@ -1,11 +1,12 @@
 """The physical plans keep the properties that the jobs rely on at scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from tariffmill.operators.master import page_masters
-from tariffmill.plans import markets, outlines, responses, totals
+from tariffmill.plans import markets, masters, outlines, responses, totals, trade
 from tariffmill.plans.steps import inheritance, repairs
 from tariffmill.plans.steps import trade as steps
 from tariffmill.sources.inputs import Inputs
@@ -25,11 +26,50 @@ def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-def test_a_page_is_parsed_once_and_its_rows_are_shuffled_once(spark, tiny_dir, plan_of):
+def test_a_page_is_parsed_once_and_labelled_without_a_shuffle(spark, tiny_dir, plan_of):
     inputs = Inputs(spark, tiny_dir)
     plan = plan_of(page_masters(inputs.pages(), inputs.chapters()))
     assert operators(plan).count("ArrowEvalPython") == 1
-    assert plan.count("hashpartitioning(page_id") == 1
+    assert "Window" not in operators(plan) and "hashpartitioning(page_id" not in plan
+    assert plan.count("sort_array(") == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "heavy", "n_scans", "n_pairings"),
+    [
+        (trade.trade_backfill, "body", 1, 1),
+        (steps.union_response_pages, "body", 1, 0),
+        (masters.hs_master, "content", 2, 0),
+    ],
+)
+def test_without_broadcasts_no_page_is_shuffled(
+    spark, tiny_dir, tmp_path, monkeypatch, job, heavy, n_scans, n_pairings
+):
+    session, plans = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Like a large table, the pages then have more splits than there are cores.
+    n_bytes = Path(tiny_dir, "tariff_pages.parquet").stat().st_size
+    split = n_bytes // (2 * spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.files.maxPartitionBytes", split)
+    frame_type = type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def explain_and_write(rows):
+        explain = spark._jvm.PythonSQLUtils.explainString
+        plans.append(explain(rows._jdf.queryExecution(), "formatted"))
+        return writer_of(rows)
+
+    def steps_of_a_run() -> list[str]:
+        plans.clear()
+        explain_and_write(job(session, tiny_dir, output_dir=str(tmp_path)))
+        return [step for plan in plans for step in re.split(r"\n\(\d+\) ", plan)[1:]]
+
+    monkeypatch.setattr(frame_type, "write", property(explain_and_write))
+    first, second = steps_of_a_run(), steps_of_a_run()
+    for run in (first, second):
+        with_pages = [step.split()[0] for step in run if f"{heavy}#" in step]
+        assert "Exchange" not in with_pages and with_pages.count("Scan") == n_scans
+        assert sum("Join" in step.split()[0] and "customs#" in step for step in run) == n_pairings
 
 
 def test_repair_and_inheritance_share_one_shuffle_and_need_no_join(spark, tiny_dir, plan_of):
