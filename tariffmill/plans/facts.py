@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tariffmill.analytics.amounts import CELL
-from tariffmill.operators import chains, facts, vintages
+from tariffmill.operators import facts, funnel, vintages
 from tariffmill.operators.facts import Lookups, product_pairs
 from tariffmill.schemas import (
     CHAPTER_LABELS,
@@ -13,10 +13,11 @@ from tariffmill.schemas import (
     LEVELS,
     PERIOD,
 )
-from tariffmill.sinks.logs import reporting
+from tariffmill.sinks.logs import reporting, write_report
 from tariffmill.sinks.published import fact_files
-from tariffmill.sinks.tables import Table, partitions_of
+from tariffmill.sinks.tables import Table, in_partitions, partitions_of
 from tariffmill.sources.inputs import Inputs
+from tariffmill.stores.cursors import CursorIndex
 from tariffmill.stores.facts import FactStore, save_facts
 from tariffmill.stores.loads import MonthlyLoad
 from tariffmill.stores.mart import MEMBERS, TradeMart
@@ -42,6 +43,25 @@ def trade_facts(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     return save_landed_facts(Inputs(spark, data_dir), table)
 
 
+def trade_reconciliation(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Publish :func:`trade_facts`, and show the rows and value that each rule dropped or added.
+
+    Each dataset and month is traced through eight stages, which go to the ``reconciliation``
+    report. The job fails if the stored facts differ from the last stage.
+    """
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    observations = inputs.observations()
+    published = trade_facts(spark, data_dir, output_dir=folder)
+    traced = stage(funnel.trace_amounts(observations, Lookups.read(inputs)))
+    write_report(traced, folder, "reconciliation")
+    replaced = published.where(in_partitions(PERIOD, partitions_of(observations, PERIOD)))
+    if difference := funnel.discrepancies(traced, replaced).first():
+        raise ValueError(f"The stored facts are not those of the landed amounts: {difference}")
+    return traced
+
+
 def resumable_load(
     spark: SparkSession,
     data_dir: str,
@@ -130,13 +150,13 @@ def trade_mart(spark: SparkSession, data_dir: str, *, output_dir: str | None = N
     """Load the current figures of all three feeds into the star schema in ``mart/``.
 
     A dataset's month comes from its newest revision, or else its first-published observations, or
-    else its current responses. A later load keeps all keys and replaces only what has changed.
+    else its current responses. A later load keeps all keys, replaces only the months that have
+    changed, takes out those that were withdrawn, and finishes what a failed load began.
     """
-    inputs = Inputs(spark, data_dir)
-    responses = inputs.responses()
-    fetched = chains.rows_of(responses, chains.follow_responses(responses).current_pages())
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    fetched = CursorIndex(inputs, folder).read().rows
     figures = vintages.current_rows(inputs.revisions(), inputs.observations(), fetched)
-    mart = TradeMart(spark, f"{output_folder(spark, output_dir)}/mart")
+    mart = TradeMart(spark, f"{folder}/mart")
     mart.load(figures, inputs.masters(), inputs.countries())
     keys = (f"{name}_key" for name in MEMBERS)
     labels = ("region", "chapter_name", "level0", "quantity_unit")

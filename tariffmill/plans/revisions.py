@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tariffmill.analytics.triangle import totals_by_vintage
 from tariffmill.operators import vintages
 from tariffmill.sources.inputs import Inputs
 from tariffmill.stores.history import HistoryStore
@@ -26,3 +27,13 @@ def observation_history(
     store.merge(vintages.as_first_pull(inputs.observations()))
     store.merge(inputs.revisions())
     return store.read()
+
+
+def revision_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each month's totals by chapter as they were known at the end of every later month.
+
+    This tells how long late rows and revisions take to settle a figure.
+    """
+    inputs = Inputs(spark, data_dir)
+    first_pulls = vintages.as_first_pull(inputs.observations())
+    return totals_by_vintage(first_pulls.unionByName(inputs.revisions()))

@@ -54,3 +54,32 @@ runs AS (
 SELECT {_FIGURE}, from_pull, next_pull AS to_pull, value FROM runs
 QUALIFY pull_no = max(pull_no) OVER (PARTITION BY {_FIGURE}, from_pull)
 """
+
+REVISION_TRIANGLE = f"""
+WITH landed AS (
+    SELECT *, date_trunc('month', make_timestamp(epoch_us(landed_at)))::DATE AS landing
+    FROM ({ALL_PULLS})
+), vintages AS (
+    SELECT DISTINCT period_year, period_month, landing AS vintage FROM landed
+), known AS (
+    SELECT * FROM landed JOIN vintages USING (period_year, period_month) WHERE landing <= vintage
+    QUALIFY pull_no = max(pull_no) OVER (PARTITION BY {DATASET_PERIOD_LIST}, vintage)
+), totals AS (
+    SELECT period_year, period_month, hs_code[:2] AS chapter, vintage,
+           sum({number("value")})::BIGINT AS total, count(*) AS n
+    FROM known
+    WHERE measure_label = period_month || '月_金額' AND length(hs_code) = 9
+      AND {number("value")} IS NOT NULL
+    GROUP BY ALL
+)
+SELECT *, amount - lag(amount) OVER (series ORDER BY vintage) AS change,
+       amount / nullif(arg_max(amount, vintage) OVER series, 0) AS share_of_latest
+FROM (
+    SELECT period_year, period_month, chapter, vintage,
+           coalesce(total, 0) AS amount, coalesce(n, 0) AS n_rows
+    FROM (SELECT DISTINCT period_year, period_month, chapter FROM totals)
+    JOIN vintages USING (period_year, period_month)
+    LEFT JOIN totals USING (period_year, period_month, chapter, vintage)
+)
+WINDOW series AS (PARTITION BY period_year, period_month, chapter)
+"""

@@ -1,7 +1,11 @@
 """A star schema of trade cells, with dimensions for product, destination and customs office.
 
 A member's key is a hash of what identifies it. So keys never change from load to load, and facts
-get theirs without a join. Each load checks that no two members share one.
+get theirs without a join.
+
+A load may fail at any point. Dimensions only gain members, and get them as a new version before any
+fact needs them. Months are noted as unfinished before they are touched. So the next load always
+ends with the rows of a fresh one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +15,8 @@ from tariffmill.analytics.amounts import trade_cells
 from tariffmill.joins import join_null_safe
 from tariffmill.operators.facts import MASTER_LABELS, PRODUCT_KEY, master_labels
 from tariffmill.schemas import DATASET_PERIOD, DATASET_PERIOD_SCHEMA, PERIOD, text_columns
-from tariffmill.sinks.tables import Table
+from tariffmill.sinks.tables import Table, in_partitions, partitions_of
+from tariffmill.sinks.versions import VersionedTable
 from tariffmill.stores.progress import Ledger, fingerprints
 from tariffmill.workspace import stage
 
@@ -36,20 +41,21 @@ class TradeMart:
         self._facts = Table(spark, f"{folder}/facts", _FACT_SCHEMA, PERIOD)
         self._loaded = Ledger(spark, f"{folder}/loaded_months", DATASET_PERIOD_SCHEMA)
         self._dimensions = {
-            name: Table(spark, f"{folder}/{name}", f"{name}_key bigint, {schema}")
+            name: VersionedTable(spark, f"{folder}/{name}", f"{name}_key bigint, {schema}")
             for name, schema in _DIMENSION_SCHEMAS.items()
         }
 
     def load(self, figures: DataFrame, masters: DataFrame, countries: DataFrame) -> None:
-        """Replace each dataset's months whose ``figures`` have changed, and refresh all labels.
+        """Rebuild the months in which a dataset's ``figures`` changed or went, and all labels.
 
-        ``figures`` are distinct observations with their ``source``. A code that its year's master
-        lists several times gets no labels, and a country in several regions the first by code
-        point.
+        ``figures`` are all current observations, distinct and with their ``source``. A code that
+        its year's master lists several times gets no labels, and a country in several regions the
+        first by code point.
         """
         figures, month = stage(figures), list(DATASET_PERIOD)
-        changed = self._loaded.changed(fingerprints(figures, month))
-        due = figures.join(changed, month, "left_semi")
+        outdated = self._loaded.outdated(fingerprints(figures, month), together=PERIOD)
+        periods = partitions_of(outdated, PERIOD)
+        due = figures.where(in_partitions(PERIOD, periods))
         cells = trade_cells(due).join(due.select(*month, "source").distinct(), month)
         cells = stage(cells.withColumns({f"{name}_key": _key(name) for name in MEMBERS}))
 
@@ -60,9 +66,20 @@ class TradeMart:
         }
         for name in MEMBERS:
             self._add_members(name, cells, labels.get(name))
-        if not changed.isEmpty():
-            self._facts.replace_keys(changed.select(month), cells)
-            self._loaded.record(changed)
+        if periods:
+            with self._loaded.rebuilding(outdated):
+                self._facts.replace(cells, covering=periods)
+        self.validate()
+
+    def validate(self) -> None:
+        """Fail unless every stored fact finds exactly one member of each stored dimension."""
+        keys = [f"{name}_key" for name in MEMBERS]
+        rows = self._facts.read().unpivot([], keys, "column", "key").select("*", F.lit(0))
+        for column, dimension in zip(keys, self._dimensions.values()):
+            rows = rows.union(dimension.read().select(F.lit(column), column, F.lit(1)))
+        counted = rows.toDF("column", "key", "n").groupBy("column", "key").agg(F.sum("n").alias("n"))
+        if stray := counted.where(F.col("n") != 1).first():
+            raise ValueError(f"{stray['n']} members have the {stray['column']} {stray['key']}")
 
     def read(self) -> DataFrame:
         """The stored facts with the columns of their three members."""
@@ -72,18 +89,15 @@ class TradeMart:
         return facts
 
     def _add_members(self, name: str, cells: DataFrame, labels: DataFrame | None) -> None:
-        """Store a dimension, but only if each of the cells finds exactly one member in it."""
-        dimension, key = self._dimensions[name], f"{name}_key"
-        identity = [key, *MEMBERS[name]]
-        needed = cells.select(identity).distinct()
-        members = needed.union(dimension.read().select(identity)).distinct()
+        """Store a new version of a dimension, unless its members and labels are unchanged."""
+        dimension, identity = self._dimensions[name], [f"{name}_key", *MEMBERS[name]]
+        stored = dimension.read()
+        members = cells.select(identity).union(stored.select(identity)).distinct()
         if labels is not None:
             members = join_null_safe(members, labels, MEMBERS[name], "left")
-        members = stage(members)
-        single = members.groupBy(key).count().where(F.col("count") == 1)
-        if strays := needed.join(single, key, "left_anti").take(1):
-            raise ValueError(f"Not exactly one {name} has the key of {strays[0]}")
-        dimension.replace(members)
+        members = stage(members.select(stored.columns))
+        if not members.subtract(stored).isEmpty():
+            dimension.replace(members)
 
 
 def _key(dimension: str) -> Column:

@@ -4,7 +4,8 @@ A later run compares fingerprints, and rebuilds just the parts whose input is ne
 Inputs are taken to be cumulative: what they hold for a part is all that there is of it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from tariffmill.schemas import DATASET_PERIOD, PERIOD
 from tariffmill.sinks.tables import Table
 from tariffmill.workspace import stage
 
+# The fingerprint of a key that is being rebuilt, which no input has.
+UNFINISHED = 0
+
 
 def fingerprints(rows: DataFrame, keys: Sequence[str] = (), name: str = "fingerprint") -> DataFrame:
     """A number for each key that changes when any of its rows does, but not with their order."""
@@ -48,7 +52,8 @@ def month_fingerprints(rows: DataFrame, lookups: Lookups) -> DataFrame:
 class Ledger:
     """The ``fingerprint`` with which each key was last built. Entries are only ever added.
 
-    A job that stops between building and recording builds those keys again, and replaces them.
+    A job that stops between building and recording builds those keys again, and replaces them. A
+    null fingerprint is a *tombstone*: the key's input has gone, and its rows were taken out.
     """
 
     def __init__(self, spark: SparkSession, path: str, key_schema: str):
@@ -61,15 +66,38 @@ class Ledger:
 
     def changed(self, offered: DataFrame) -> DataFrame:
         """The offered keys whose fingerprint is not the recorded one, as entries to record."""
+        return stage(self._compared(offered, "left").where("differs").drop("differs"))
+
+    def outdated(self, offered: DataFrame, together: Sequence[str]) -> DataFrame:
+        """:meth:`changed` if these are all keys that there are, with tombstones for the others.
+
+        Keys that agree in the columns ``together`` are stored together, and so rebuilt together.
+        """
+        compared = stage(self._compared(offered, "full"))
+        touched = compared.where("differs").select(*together).distinct()
+        return stage(compared.join(touched, list(together), "left_semi").drop("differs"))
+
+    def record(self, entries: DataFrame) -> None:
+        """Note that the keys from :meth:`changed` are built."""
+        self._entries.append(entries)
+
+    @contextmanager
+    def rebuilding(self, entries: DataFrame) -> Iterator[None]:
+        """Note keys as unfinished while a block rebuilds them, and then :meth:`record` them.
+
+        If the block fails they are due again, even if their input goes back to what it was.
+        """
+        self.record(entries.withColumn("fingerprint", F.lit(UNFINISHED).cast("bigint")))
+        yield
+        self.record(entries.withColumn("build_no", F.col("build_no") + 1))
+
+    def _compared(self, offered: DataFrame, how: str) -> DataFrame:
         latest = self._entries.read().groupBy(self._keys)
         recorded = latest.agg(
             F.max_by("fingerprint", "build_no").alias("recorded"), F.max("build_no").alias("builds")
         )
         differs = ~F.col("fingerprint").eqNullSafe(F.col("recorded"))
         build_no = (F.zeroifnull("builds") + 1).alias("build_no")
-        due = offered.join(recorded, self._keys, "left").where(differs)
-        return stage(due.select(*self._keys, "fingerprint", build_no))
-
-    def record(self, entries: DataFrame) -> None:
-        """Note that the keys from :meth:`changed` are built."""
-        self._entries.append(entries)
+        return offered.join(recorded, self._keys, how).select(
+            *self._keys, "fingerprint", build_no, differs.alias("differs")
+        )
