@@ -1,10 +1,13 @@
 """Jobs on edited masters: audit, review and merge."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tariffmill.operators import audit, drafts, labels
-from tariffmill.schemas import MASTER_COLUMNS
+from tariffmill.operators.mending import MENDED_COLUMNS, mend_drafts
+from tariffmill.schemas import INPUT_SCHEMAS, MASTER_COLUMNS
 from tariffmill.sinks.logs import DEFAULT_LOG_PREFIX, reporting, write_audit_logs, write_report
+from tariffmill.sinks.tables import Table
 from tariffmill.sources.inputs import Inputs
 from tariffmill.stores.masters import MasterStore
 from tariffmill.workspace import output_folder, stage
@@ -21,10 +24,31 @@ def quality_report(
 
     Every draft's report is added to ``log_dir`` as a CSV log named by run time, prefix and year.
     """
-    findings = audit.audit_masters(Inputs(spark, data_dir).drafts(), ["draft_id", "edition_year"])
-    findings = stage(findings.drop("n_rows"))
-    write_audit_logs(findings, output_folder(spark, log_dir), log_prefix, by=["draft_id"])
-    return findings
+    return _log_audit(Inputs(spark, data_dir).drafts(), output_folder(spark, log_dir), log_prefix)
+
+
+def master_repair(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    log_prefix: str = DEFAULT_LOG_PREFIX,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Mend the drafts' malformed codes, wrong indents and gaps, and name the ``repaired`` columns.
+
+    The drafts are saved under ``repaired_drafts/`` whatever faults remain. ``audit_logs/`` gets each
+    one's audit from before and after, and the ``repairs`` report every changed cell's old text.
+    """
+    submitted, folder = Inputs(spark, data_dir).drafts(), output_folder(spark, output_dir)
+    mended = stage(mend_drafts(submitted))
+    schema = INPUT_SCHEMAS["master_drafts"]
+    with reporting(mended.select("draft_id", "row_no", F.inline("repairs")), folder, "repairs"):
+        _log_audit(submitted, f"{folder}/audit_logs", f"{log_prefix}_before")
+        _log_audit(mended, f"{folder}/audit_logs", f"{log_prefix}_after")
+        table = Table(spark, f"{folder}/repaired_drafts", schema, ("edition_year",))
+        table.replace_keys(mended.select("edition_year", "draft_id").distinct(), mended)
+    repaired = F.col("repairs")["column_name"].alias("repaired")
+    return mended.select("draft_id", "row_no", *MENDED_COLUMNS, repaired)
 
 
 def master_violations(
@@ -70,3 +94,9 @@ def hierarchy_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_labels(spark: SparkSession, data_dir: str, *, threshold: float = 0.8) -> DataFrame:
     """Find all pairs of labels in the drafts that are so alike that one is probably a typo."""
     return labels.near_duplicates(Inputs(spark, data_dir).drafts(), threshold)
+
+
+def _log_audit(rows: DataFrame, log_dir: str, prefix: str) -> DataFrame:
+    findings = stage(audit.audit_masters(rows, ["draft_id", "edition_year"]).drop("n_rows"))
+    write_audit_logs(findings, log_dir, prefix, by=["draft_id"])
+    return findings
