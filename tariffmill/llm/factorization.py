@@ -1,8 +1,11 @@
-"""A factorization machine (Rendle, 2010) that classifies bags of hashed terms.
+"""A factorization machine (Rendle, 2010) that classifies texts by their bags of hashed terms.
 
 A bag's log-odds are a bias, plus a weight for each term, plus the inner product of the factors of
 each pair of terms, all scaled by the terms' values. The pairs let two terms count together that
 each say nothing alone. Their sum is found in linear time, as half of ``|Σxv|² - Σ|xv|²``.
+
+A text has one bag for each of its windows, and the highest of them is its *witness*, which alone
+gives its score. Most weights and factors are exactly zero, so many windows add little noise.
 """
 
 from collections.abc import Iterable, Iterator
@@ -11,12 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tariffmill.llm.batches import ranges, runs_of, starts_of
+from tariffmill.llm.batches import owners_of, runs_of, starts_of
 
-# Pairs grow with the square of a bag, so they are scaled down once its squared values exceed this.
-FULL_PAIR_MASS = 32.0
 # Passes over all bags take about this many terms at a time, which bounds their scratch arrays.
 PART_ENTRIES = 1 << 18
+ROWS_PER_PRODUCT = 2048
 
 
 class Bags(NamedTuple):
@@ -31,13 +33,13 @@ class Bags(NamedTuple):
         """One or more parts as one."""
         return cls(*map(np.concatenate, zip(*parts)))
 
-    def parts(self) -> Iterator[tuple[slice, "Bags"]]:
-        """Consecutive runs of bags, each with its rows."""
+    def parts(self) -> Iterator["Bags"]:
+        """Consecutive runs of bags."""
         starts = starts_of(self.sizes)
         for first, n_bags in zip(*runs_of(starts // PART_ENTRIES)):
-            rows = slice(first, first + n_bags)
-            entries = slice(starts[first], starts[first] + self.sizes[rows].sum())
-            yield rows, Bags(self.terms[entries], self.values[entries], self.sizes[rows])
+            sizes = self.sizes[first : first + n_bags]
+            entries = slice(starts[first], starts[first] + sizes.sum())
+            yield Bags(self.terms[entries], self.values[entries], sizes)
 
     def indexed_by(self, vocabulary: np.ndarray) -> "Bags":
         """The bags as indices into a sorted vocabulary, without the terms that it lacks."""
@@ -47,11 +49,6 @@ class Bags(NamedTuple):
         sizes = self.totals(is_known.astype(np.int32))
         return Bags(places[is_known].astype(np.int32), self.values[is_known], sizes)
 
-    def take(self, rows: np.ndarray) -> "Bags":
-        """Some of the bags."""
-        entries = ranges(starts_of(self.sizes)[rows], self.sizes[rows])
-        return Bags(self.terms[entries], self.values[entries], self.sizes[rows])
-
     def totals(self, amounts: np.ndarray) -> np.ndarray:
         """Sum one amount per term over each bag."""
         sums = np.zeros(len(self.sizes), amounts.dtype)
@@ -59,27 +56,36 @@ class Bags(NamedTuple):
         sums[has_terms] = np.add.reduceat(amounts, starts_of(self.sizes)[has_terms])
         return sums
 
-    def by_term(self, amounts: np.ndarray, n_terms: int) -> np.ndarray:
-        """Sum one amount per bag, times the term's value there, for each indexed term."""
-        return sum(
-            np.bincount(part.terms, np.repeat(amounts[rows], part.sizes) * part.values, n_terms)
-            for rows, part in self.parts()
-        )
+    def inverted(self) -> tuple[np.ndarray, "Bags"]:
+        """All terms in order, and for each a bag of the numbers of the bags that hold it."""
+        order = np.argsort(self.terms, kind="stable").astype(np.int32)
+        firsts, n_holders = runs_of(self.terms[order])
+        holders = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)[order]
+        return self.terms[order[firsts]], Bags(holders, self.values[order], n_holders)
+
+
+class Windows(NamedTuple):
+    """The ``bags`` of all windows of some texts, and the ``counts`` that the texts have, from 1."""
+
+    bags: Bags
+    counts: np.ndarray
 
 
 @dataclass(frozen=True)
 class Training:
-    """How a machine is fitted. The penalties are in nats for the whole training set."""
+    """How a machine is fitted. The penalties are in nats for the whole training set.
 
-    n_factors: int = 4
-    weight_penalty: float = 0.1
+    The loss has settled when an epoch lowers it by less than the share ``tolerance``. A factor
+    starts from the best pair among ``seed_terms`` terms, and any other term may then join it. The
+    fitted odds are multiplied by ``miss_cost``: how many false alarms are as bad as one miss.
+    """
+
+    n_factors: int = 8
+    weight_penalty: float = 0.3
     factor_penalty: float = 5.0
-    alternations: int = 2
-    weight_sweeps: int = 24
-    new_terms_per_sweep: int = 30
-    factor_steps: int = 200
-    batch_size: int = 64
-    learning_rate: float = 0.2
+    miss_cost: float = 3.0
+    tolerance: float = 0.002
+    seed_terms: int = 1024
     seed: int = 0
 
 
@@ -92,130 +98,186 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, bags: Bags) -> np.ndarray:
-        """How likely each bag of hashed terms is to have label 1."""
-        return _sigmoid(self.log_odds(bags.indexed_by(self.vocabulary)))
+    def probabilities(self, texts: Windows) -> np.ndarray:
+        """How likely each text is to have label 1."""
+        log_odds = self.log_odds(texts.bags.indexed_by(self.vocabulary))
+        return _sigmoid(np.maximum.reduceat(log_odds, starts_of(texts.counts)))
 
     def log_odds(self, indexed: Bags) -> np.ndarray:
         """The log-odds of bags that are indexed by the vocabulary."""
-        own_squares = (self.factors**2).sum(axis=0)[indexed.terms] * indexed.values**2
-        pairs = (self.factor_sums(indexed) ** 2).sum(axis=0) - indexed.totals(own_squares)
-        singles = indexed.totals(self.weights[indexed.terms] * indexed.values)
-        return self.bias + singles + _pair_scales(indexed) * pairs / 2
-
-    def factor_sums(self, indexed: Bags) -> np.ndarray:
-        """``Σxv`` for each factor and bag."""
-        return np.array(
-            [indexed.totals(row[indexed.terms] * indexed.values) for row in self.factors]
+        log_odds = self.bias + indexed.totals(self.weights[indexed.terms] * indexed.values)
+        for row in self.factors:
+            scaled = row[indexed.terms] * indexed.values
+            log_odds += (indexed.totals(scaled) ** 2 - indexed.totals(scaled**2)) / 2
+        return log_odds
+
+    def pruned(self) -> "FactorizationMachine":
+        """The same machine without the terms that have no effect."""
+        used = (self.weights != 0) | self.factors.any(axis=0)
+        return FactorizationMachine(
+            self.vocabulary[used], self.bias, self.weights[used], self.factors[:, used]
         )
 
 
-def fit(bags: Bags, labels: np.ndarray, training: Training) -> FactorizationMachine:
-    """Minimise the logistic loss by turns over the weights and over the factors.
+def fit(texts: Windows, labels: np.ndarray, training: Training) -> FactorizationMachine:
+    """Minimise the logistic loss of the texts' witnesses, by whole epochs until it settles.
 
-    The weights go first, so the factors learn only what adding up single terms cannot explain.
-    The machine knows every term that is in two bags or more.
+    The weights go first. Factors are then added one by one while some pair of terms explains the
+    errors better than chance would. Any term that is in two texts or more can be learned.
     """
-    vocabulary = _shared_terms(bags)
     rate = (labels.sum() + 1) / (len(labels) + 2)
-    random = np.random.default_rng(training.seed)
-    machine = FactorizationMachine(
-        vocabulary,
-        bias=float(np.log(rate / (1 - rate))),
-        weights=np.zeros(len(vocabulary)),
-        factors=random.normal(0, 0.01, (training.n_factors, len(vocabulary))).astype(np.float32),
-    )
+    vocabulary, holders = texts.bags.inverted()
+    factors = np.zeros((0, len(vocabulary)))
+    bias = float(np.log(rate / (1 - rate)))
+    machine = FactorizationMachine(vocabulary, bias, np.zeros(len(vocabulary)), factors)
     if len(vocabulary):
-        indexed = Bags.joined(part.indexed_by(vocabulary) for _, part in bags.parts())
-        penalties = training.weight_penalty / _leanings(indexed, labels, rate, len(vocabulary)) ** 2
-        _fit_weights(machine, indexed, labels, penalties, training)
-        for _ in range(training.alternations):
-            _fit_factors(machine, indexed, labels, training, random)
-            _fit_weights(machine, indexed, labels, penalties, training)
+        descent = _Descent(machine, holders, texts.counts, labels, training)
+        descent.settle()
+        while len(machine.factors) < training.n_factors and descent.add_factor():
+            descent.settle()
+    machine.bias += float(np.log(training.miss_cost))
     return machine
 
 
-def _shared_terms(bags: Bags) -> np.ndarray:
-    terms, n_bags = np.unique(bags.terms, return_counts=True)
-    return terms[n_bags > 1]
-
-
-def _leanings(indexed: Bags, labels: np.ndarray, rate: float, n_terms: int) -> np.ndarray:
-    """How far each term alone raises the log-odds; next to nothing if it lowers them."""
-    ones, zeros = indexed.by_term(labels, n_terms), indexed.by_term(1 - labels, n_terms)
-    return np.maximum(np.log((ones / rate + 1) / (zeros / (1 - rate) + 1)), 1e-3)
+class _Descent:
+    """Coordinate descent under an elastic net. A bag's log-odds are linear in any one parameter.
 
-
-def _fit_weights(
-    machine: FactorizationMachine,
-    indexed: Bags,
-    labels: np.ndarray,
-    penalties: np.ndarray,
-    training: Training,
-) -> None:
-    """Coordinate descent under an adaptive elastic net, which leaves most weights at exactly zero.
-
-    So a long text cannot add up to a verdict by noise, nor hide one behind harmless words.
+    A weight's penalty falls with how far its term leans towards label 1.
     """
-    weights = machine.weights
-    log_odds = np.concatenate([machine.log_odds(part) for _, part in indexed.parts()])
-    bounds = np.append(0, np.cumsum(np.bincount(indexed.terms)))
-    entries_by_term = np.argsort(indexed.terms)
-    bag_ends = np.cumsum(indexed.sizes)
-    for _ in range(training.weight_sweeps):
-        pull = np.abs(indexed.by_term(_sigmoid(log_odds) - labels, len(weights))) / penalties
-        strongest = np.argsort(-pull)[: training.new_terms_per_sweep]
-        for term in np.append(strongest[pull[strongest] > 1], np.flatnonzero(weights)):
-            entries = np.sort(entries_by_term[bounds[term] : bounds[term + 1]])
-            rows, values = np.searchsorted(bag_ends, entries, side="right"), indexed.values[entries]
-            step = _newton_step(
-                weights[term], values, log_odds[rows], labels[rows], penalties[term]
-            )
-            weights[term] += step
-            log_odds[rows] += step * values
-        step = _newton_step(machine.bias, np.ones(len(labels)), log_odds, labels, penalty=0.0)
-        machine.bias += step
-        log_odds += step
-
-
-def _newton_step(
-    weight: float, values: np.ndarray, log_odds: np.ndarray, labels: np.ndarray, penalty: float
-) -> float:
-    chances = _sigmoid(log_odds)
-    curvature = (chances * (1 - chances)) @ values**2 + 1e-3
-    aim = weight * curvature - (chances - labels) @ values
-    best = np.sign(aim) * max(abs(aim) - penalty, 0) / (curvature + penalty)
-    return float(np.clip(best - weight, -1, 1))
-
-
-def _fit_factors(
-    machine: FactorizationMachine,
-    indexed: Bags,
-    labels: np.ndarray,
-    training: Training,
-    random: np.random.Generator,
-) -> None:
-    """AdaGrad on small batches. A term pays its share of the penalty each time that it is seen."""
-    n_bags = np.bincount(indexed.terms)
-    squared_gradients = np.ones(len(n_bags))
-    for _ in range(training.factor_steps):
-        rows = random.integers(len(labels), size=training.batch_size)
-        batch = indexed.take(rows)
-        errors = (_sigmoid(machine.log_odds(batch)) - labels[rows]) * _pair_scales(batch)
-        seen, places, times = np.unique(batch.terms, return_inverse=True, return_counts=True)
-        local = batch._replace(terms=places)
-        factors = machine.factors[:, seen]
-        with_all = [local.by_term(errors * sums, len(seen)) for sums in machine.factor_sums(batch)]
-        with_itself = local._replace(values=batch.values**2).by_term(errors, len(seen)) * factors
-        gradients = np.reshape(with_all, factors.shape) - with_itself
-        squared_gradients[seen] += (gradients**2).sum(axis=0)
-        rates = training.learning_rate / np.sqrt(squared_gradients[seen])
-        decay = 1 + rates * training.factor_penalty * times / n_bags[seen]
-        machine.factors[:, seen] = (factors - rates * gradients) / decay
-
-
-def _pair_scales(bags: Bags) -> np.ndarray:
-    return FULL_PAIR_MASS / np.maximum(bags.totals(bags.values**2), FULL_PAIR_MASS)
+
+    def __init__(
+        self,
+        machine: FactorizationMachine,
+        holders: Bags,
+        n_windows: np.ndarray,
+        labels: np.ndarray,
+        training: Training,
+    ):
+        self._machine, self._holders, self._training = machine, holders, training
+        self._bounds = np.append(0, np.cumsum(holders.sizes))
+        self._texts, self._last_windows = owners_of(n_windows), np.cumsum(n_windows) - 1
+        self._labels = labels[self._texts]
+        self._log_odds = np.full(len(self._texts), machine.bias)
+        self._factor_sums: list[np.ndarray] = []
+        # Among windows with equal log-odds, the witness is the one whose terms lean the most.
+        self._suspicion = np.zeros(len(self._texts))
+        leanings = np.concatenate([self._leanings(part) for part in holders.parts()])
+        self._is_shared = leanings > 0
+        self._weight_penalties = training.weight_penalty / np.maximum(leanings, 1e-3) ** 2
+        self._choose_witnesses()
+
+    def settle(self) -> None:
+        """Improve all parameters in turn until the loss no longer falls."""
+        machine, before, after = self._machine, np.inf, self._loss()
+        factor_penalties = np.broadcast_to(self._training.factor_penalty, machine.weights.shape)
+        while after < before * (1 - self._training.tolerance):
+            for row, sums in zip(machine.factors, self._factor_sums):
+                self._sweep(row, factor_penalties, sums)
+            self._sweep(machine.weights, self._weight_penalties)
+            everywhere = np.arange(len(self._texts))
+            machine.bias += self._step(machine.bias, everywhere, np.ones(len(everywhere)), 0.0)
+            self._choose_witnesses()
+            before, after = after, self._loss()
+
+    def add_factor(self) -> bool:
+        """Start a factor from the pair that is most often in missed texts, unless that is chance."""
+        missed = -self._errors()
+        promise = self._by_term(np.maximum(missed, 0)) * self._is_shared
+        promise[self._machine.weights != 0] += promise.max()
+        terms = np.argsort(-promise, kind="stable")[: self._training.seed_terms]
+        holds = np.zeros((len(terms), len(self._last_windows)), bool)
+        for row, term in zip(holds, terms):
+            windows = self._column(term)[0]
+            row[self._texts[windows[self._is_witness[windows]]]] = True
+
+        total, variance = np.zeros((2, len(terms), len(terms)), np.float32)
+        missed = missed[self._is_witness].astype(np.float32)
+        for first in range(0, len(missed), ROWS_PER_PRODUCT):
+            texts = slice(first, first + ROWS_PER_PRODUCT)
+            weighed = holds[:, texts] * missed[texts]
+            total += weighed @ holds[:, texts].T.astype(np.float32)
+            variance += weighed @ weighed.T
+        surprise = np.triu(total / np.sqrt(variance + 1), 1)
+        if surprise.max() <= 2 * np.sqrt(np.log(len(terms))):
+            return False
+
+        row, sums = np.zeros(len(self._machine.weights)), np.zeros(len(self._texts))
+        for term in terms[list(np.unravel_index(surprise.argmax(), surprise.shape))]:
+            windows, values = self._column(term)
+            row[term] = 1
+            self._log_odds[windows] += values * sums[windows]
+            sums[windows] += values
+        self._machine.factors = np.vstack([self._machine.factors, row])
+        self._factor_sums.append(sums)
+        self._choose_witnesses()
+        return True
+
+    def _leanings(self, holders: Bags) -> np.ndarray:
+        """How far each of some terms alone raises the log-odds; 0 for one in a single text."""
+        terms = owners_of(holders.sizes)
+        firsts, _ = runs_of(terms, self._texts[holders.terms])
+        peaks, labels = np.maximum.reduceat(holders.values, firsts), self._labels[holders.terms]
+        rate = _sigmoid(self._machine.bias)
+        ones, zeros = (np.bincount(terms[firsts], peaks * (labels[firsts] == y)) for y in (1, 0))
+        leanings = np.maximum(np.log((ones + rate) / rate * (1 - rate) / (zeros + 1 - rate)), 1e-3)
+        leanings *= np.bincount(terms[firsts]) > 1
+        self._suspicion += np.bincount(holders.terms, leanings[terms] ** 4, len(self._texts))
+        return leanings
+
+    def _choose_witnesses(self) -> None:
+        order = np.lexsort((self._suspicion, self._log_odds, self._texts))
+        self._is_witness = np.zeros(len(order), bool)
+        self._is_witness[order[self._last_windows]] = True
+
+    def _sweep(self, row: np.ndarray, penalties: np.ndarray, sums: np.ndarray | None = None) -> None:
+        """Improve the weights, or one factor given its ``sums``, for all terms that are in use.
+
+        As many others are tried, those first on which the errors pull hardest.
+        """
+        errors, used = self._errors(), np.flatnonzero(row)
+        pull = np.abs(self._by_term(errors if sums is None else errors * sums)) / penalties
+        pulled = np.flatnonzero((pull > 1) & self._is_shared & (row == 0))
+        strongest = pulled[np.argsort(-pull[pulled], kind="stable")][: len(used) // 2 + 4]
+        for term in np.append(strongest, used):
+            windows, values = self._column(term)
+            slopes = values if sums is None else values * (sums[windows] - row[term] * values)
+            step = self._step(row[term], windows, slopes, penalties[term])
+            row[term] += step
+            if sums is not None:
+                sums[windows] += step * values
+
+    def _step(self, value: float, windows: np.ndarray, slopes: np.ndarray, penalty: float) -> float:
+        """A Newton step for a parameter that moves these windows, applied to their log-odds."""
+        chances, counted = _sigmoid(self._log_odds[windows]), slopes * self._is_witness[windows]
+        curvature = (chances * (1 - chances)) @ counted**2 + 1e-3
+        aim = value * curvature - (chances - self._labels[windows]) @ counted
+        best = np.sign(aim) * max(abs(aim) - penalty, 0) / (curvature + penalty)
+        step = float(np.clip(best - value, -1, 1))
+        self._log_odds[windows] += step * slopes
+        return step
+
+    def _loss(self) -> float:
+        """The penalised loss plus one nat, so that even a perfect fit settles."""
+
+        def size(values: np.ndarray) -> np.ndarray:
+            return np.abs(values) + values**2 / 2
+
+        margins = (self._log_odds * (2 * self._labels - 1))[self._is_witness]
+        penalty = self._weight_penalties @ size(self._machine.weights)
+        penalty += self._training.factor_penalty * size(self._machine.factors).sum()
+        return 1 + np.logaddexp(0, -margins).sum() + penalty
+
+    def _errors(self) -> np.ndarray:
+        return (_sigmoid(self._log_odds) - self._labels) * self._is_witness
+
+    def _column(self, term: int) -> tuple[np.ndarray, np.ndarray]:
+        entries = slice(*self._bounds[term : term + 2])
+        return self._holders.terms[entries], self._holders.values[entries].astype(float)
+
+    def _by_term(self, amounts: np.ndarray) -> np.ndarray:
+        """For each term, the sum of one amount per window times the term's value there."""
+        parts = self._holders.parts()
+        return np.concatenate([part.totals(amounts[part.terms] * part.values) for part in parts])
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

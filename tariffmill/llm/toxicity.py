@@ -3,6 +3,9 @@
 One task fits the machine to a bounded sample of the labelled documents. It has a bounded size, so
 scoring is one scan of the texts with no shuffle. A text's terms are its runs of letters and digits
 in lower case, and their first few characters, which stand in for the stems of inflected words.
+
+Every text is covered by overlapping windows and scores as its most toxic one, so no amount of
+harmless text around a passage changes the verdict on it.
 """
 
 from collections.abc import Iterator
@@ -26,17 +29,21 @@ from tariffmill.llm.batches import (
     text_slices,
 )
 from tariffmill.llm.documents import named_texts, whole_text
-from tariffmill.llm.factorization import Bags, FactorizationMachine, Training, fit
+from tariffmill.llm.factorization import Bags, FactorizationMachine, Training, Windows, fit
 from tariffmill.workspace import stage, staging_scope
 
 THRESHOLD = 0.7
 STEM_LENGTHS = (4, 6)
 BETWEEN_TERMS = r"[^\pL\pM\pN]+"
-# A term's value is its count, damped by the root of the length in texts longer than this.
-FULL_VALUE_WORDS = 100
-MAX_VALUE = 8.0
-EXAMPLES = "draw long, label int, n_terms int, terms array<int>, values array<float>"
-MACHINE = "vocabulary array<int>, bias double, weights array<double>, factors array<float>"
+# A window starts after this many words and has twice as many, so words this near always share one.
+WINDOW_STEP = 256
+EXAMPLES = (
+    "draw long, label int, n_terms int, sizes array<int>, terms array<int>, values array<float>"
+)
+MACHINE = (
+    "vocabulary array<int>, bias double, weights array<double>, n_factors long, "
+    "factors array<double>"
+)
 
 
 def train_toxicity(
@@ -50,8 +57,8 @@ def train_toxicity(
     """Fit a machine to the documents that ``labels`` marks as ``toxic`` 0 or 1.
 
     They are taken in seeded random order, whole, until there are ``max_examples`` of them or they
-    hold ``max_entries`` terms, each counted once per text. Only their texts and labels are learned
-    from.
+    hold ``max_entries`` terms, each counted once per window. Only their texts and labels are
+    learned from.
 
     Null labels are ignored, and a document labelled both ways is toxic. With no labelled document
     at all, the machine gives every text 0.5.
@@ -69,7 +76,7 @@ def train_toxicity(
         examples = _within(stage(chosen.mapInArrow(_examples, EXAMPLES)), max_entries)
         in_order = examples.coalesce(1).sortWithinPartitions("draw")
         fitted = in_order.mapInArrow(partial(_fitted, training=training), MACHINE)
-        return _as_machine(fitted.toArrow(), training.n_factors)
+        return _as_machine(fitted.toArrow())
 
 
 def toxicity_score(machine: FactorizationMachine, text: Column | str = "text") -> Column:
@@ -77,8 +84,8 @@ def toxicity_score(machine: FactorizationMachine, text: Column | str = "text") -
 
     @F.arrow_udf("double")
     def score_texts(texts: pa.Array) -> pa.Array:
-        scores = [machine.probabilities(term_bags(texts[rows])) for rows in text_slices(texts)]
-        return pa.array(np.concatenate([np.zeros(0), *scores]))
+        windows = (term_windows(texts[rows], machine.vocabulary) for rows in text_slices(texts))
+        return pa.array(np.concatenate([np.zeros(0), *map(machine.probabilities, windows)]))
 
     return score_texts(whole_text(text))
 
@@ -89,27 +96,42 @@ def score_toxicity(
     """Add each row's ``score``, and ``predicted``: 1 if that reaches ``threshold``, or else 0.
 
     Every row is scored alone, so repeated rows and null ids stay. A null or empty text gets the
-    machine's bias. Input columns named like an added one are replaced.
+    machine's bias, a long one the score of its worst window, and an empty table no rows. Input
+    columns named like an added one are replaced.
     """
     scored = docs.withColumn("score", toxicity_score(machine))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def term_bags(texts: pa.Array) -> Bags:
-    """The terms of each text as 32-bit hashes, with their values."""
+def term_windows(texts: pa.Array, vocabulary: np.ndarray | None = None) -> Windows:
+    """Each window's terms as 32-bit hashes, or just those of a vocabulary.
+
+    A term's value is the root of its count, so that one word does not outweigh several.
+    """
     words = split_words(texts)
-    terms, counts = _terms_of_words(words.vocabulary)
-    n_terms = counts[words.codes]
-    found = terms[ranges(starts_of(counts)[words.codes], n_terms)]
-    entries = np.sort(np.repeat(owners_of(words.counts), n_terms) << 32 | found)
+    terms, counts = _terms_of_words(words.vocabulary, vocabulary)
+    n_windows = np.maximum((words.counts - 1) // WINDOW_STEP, 1)
+    places = np.flatnonzero(counts[words.codes])
+    n_terms = counts[words.codes[places]]
+    found = terms[ranges(starts_of(counts)[words.codes[places]], n_terms)]
+
+    owners = np.searchsorted(np.cumsum(words.counts), places, side="right")
+    steps = (places - starts_of(words.counts)[owners]) // WINDOW_STEP
+    entries = []
+    for window in (steps - 1, steps):
+        exists = np.repeat((window >= 0) & (window < n_windows[owners]), n_terms)
+        numbers = np.repeat(starts_of(n_windows)[owners] + window, n_terms)
+        entries.append((numbers << 32 | found)[exists])
+    entries = np.sort(np.concatenate(entries))
     firsts, times = runs_of(entries)
-    owners = entries[firsts] >> 32
-    damping = np.sqrt(FULL_VALUE_WORDS / np.maximum(words.counts, FULL_VALUE_WORDS))
-    values = np.minimum(times * damping[owners], MAX_VALUE).astype(np.float32)
-    return Bags(entries[firsts].astype(np.int32), values, np.bincount(owners, minlength=len(texts)))
+    sizes = np.bincount(entries[firsts] >> 32, minlength=n_windows.sum())
+    values = np.sqrt(times).astype(np.float32)
+    return Windows(Bags(entries[firsts].astype(np.int32), values, sizes), n_windows)
 
 
-def _terms_of_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _terms_of_words(
+    words: pa.Array, vocabulary: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray]:
     """The hashed terms of all words in a row, and how many each word has."""
     parts = pc.split_pattern_regex(pc.utf8_lower(words), BETWEEN_TERMS)
     runs = parts.flatten()
@@ -118,21 +140,25 @@ def _terms_of_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         stems = pc.utf8_slice_codeunits(runs, 0, length).dictionary_encode()
         hashes.append(~hash_strings(stems.dictionary)[stems.indices.to_numpy()])
     is_term = pc.utf8_length(runs).to_numpy()[:, None] > (0, *STEM_LENGTHS)
+    terms = (np.stack(hashes, axis=1) >> np.uint64(32)).astype(np.int64)
+    if vocabulary is not None:
+        is_term &= np.isin(terms.astype(np.int32), vocabulary)
     counts = np.bincount(pc.list_parent_indices(parts).to_numpy(), is_term.sum(axis=1), len(words))
-    terms = np.stack(hashes, axis=1)[is_term] >> np.uint64(32)
-    return terms.astype(np.int64), counts.astype(np.int64)
+    return terms[is_term], counts.astype(np.int64)
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        bags = term_bags(batch["text"])
+        bags, n_windows = term_windows(batch["text"])
+        n_terms = np.add.reduceat(bags.sizes, starts_of(n_windows))
         yield pa.record_batch(
             {
                 "draw": batch["draw"],
                 "label": batch["label"],
-                "n_terms": bags.sizes.astype(np.int32),
-                "terms": list_array(bags.terms, bags.sizes),
-                "values": list_array(bags.values, bags.sizes),
+                "n_terms": n_terms.astype(np.int32),
+                "sizes": list_array(bags.sizes.astype(np.int32), n_windows),
+                "terms": list_array(bags.terms, n_terms),
+                "values": list_array(bags.values, n_terms),
             }
         )
 
@@ -149,22 +175,24 @@ def _fitted(batches: Iterator[pa.RecordBatch], training: Training) -> Iterator[p
     """The machine for all examples as one row, unless there are none."""
     if parts := list(batches):
         labels = np.concatenate([part["label"].to_numpy() for part in parts])
-        bags = Bags.joined(map(_bags_of, parts))
+        n_windows = np.concatenate([pc.list_value_length(part["sizes"]) for part in parts])
+        texts = Windows(Bags.joined(map(_bags_of, parts)), n_windows)
         # Give the batches' memory back before the fit needs its own.
         parts.clear()
         pa.default_memory_pool().release_unused()
-        machine = fit(bags, labels, training)
-        yield pa.RecordBatch.from_pylist([vars(machine) | {"factors": machine.factors.ravel()}])
+        machine = fit(texts, labels, training).pruned()
+        flat = {"n_factors": len(machine.factors), "factors": machine.factors.ravel()}
+        fields = {name: getattr(machine, name) for name in ("vocabulary", "bias", "weights")}
+        yield pa.RecordBatch.from_pylist([fields | flat])
 
 
 def _bags_of(examples: pa.RecordBatch) -> Bags:
-    terms, values = (examples[name].flatten().to_numpy() for name in ("terms", "values"))
-    return Bags(terms, values, examples["n_terms"].to_numpy())
+    return Bags(*(examples[name].flatten().to_numpy() for name in Bags._fields))
 
 
-def _as_machine(fitted: pa.Table, n_factors: int) -> FactorizationMachine:
+def _as_machine(fitted: pa.Table) -> FactorizationMachine:
     vocabulary, weights, factors = (
         pc.list_flatten(fitted[name]).to_numpy() for name in ("vocabulary", "weights", "factors")
     )
-    bias = sum(fitted["bias"].to_pylist(), 0.0)
+    bias, n_factors = (sum(fitted[name].to_pylist()) for name in ("bias", "n_factors"))
     return FactorizationMachine(vocabulary, bias, weights, factors.reshape(n_factors, len(weights)))

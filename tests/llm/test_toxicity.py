@@ -1,18 +1,24 @@
 """Toxicity scores, measured on held-out texts. The insults here are made up for the tests."""
 
+import math
 import random
 import zlib
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
+import regex
+import xxhash
 from pyspark.sql import functions as F
 
 from tariffmill.llm.documents import read_table
-from tariffmill.llm.factorization import Bags, FactorizationMachine, Training, fit
+from tariffmill.llm.factorization import Bags, FactorizationMachine, Training, Windows, fit
 from tariffmill.llm.queries import toxicity_scores
-from tariffmill.llm.toxicity import THRESHOLD, score_toxicity, term_bags, train_toxicity
-from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, with_odd_ids
-from tests.support import frame, records, tuples
+from tariffmill.llm.toxicity import THRESHOLD, score_toxicity, term_windows, train_toxicity
+from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, with_odd_ids, words
+from tests.support import frame, records, stored, tuples
 
 LABELS = "doc_id long, toxic int"
 
@@ -33,35 +39,85 @@ def test_the_log_odds_are_those_of_summing_every_pair():
     assert np.allclose(machine.log_odds(Bags(terms, values, np.array([0, 4]))), [0.3, expected])
 
 
-def test_pairs_learn_what_single_terms_cannot():
+@pytest.mark.parametrize("n_between", [20, 200])
+def test_pairs_learn_what_single_terms_cannot(n_between):
     # Each word is an insult for one group and plain talk for the other, so alone it says nothing.
     chance = random.Random(0)
     pairs = [(chance.randrange(2), chance.randrange(2)) for _ in range(2000)]
     texts = [
-        f"{('elves', 'robots')[group]} {prose(i, 20, 400)} {('rusty', 'leafy')[word]}"
+        f"{('elves', 'robots')[group]} {prose(i, n_between, 400)} {('rusty', 'leafy')[word]}"
         for i, (group, word) in enumerate(pairs)
     ]
     labels = np.array([int(group == word) for group, word in pairs])
-    machine = fit(term_bags(pa.array(texts[:1500])), labels[:1500], Training())
-    held_out = term_bags(pa.array(texts[1500:]))
+    machine = fit(term_windows(pa.array(texts[:1500])), labels[:1500], Training())
+    buried = [f"{prose(i, i, 400)} {text} {prose(i, 900, 400)}" for i, text in enumerate(texts[1500:])]
+    held_out = term_windows(pa.array(texts[1500:] + buried))
 
     def accuracy() -> float:
-        return np.mean((machine.probabilities(held_out) > 0.5) == labels[1500:])
+        return np.mean((machine.probabilities(held_out) >= THRESHOLD) == np.tile(labels[1500:], 2))
 
     assert accuracy() > 0.97
     machine.factors[:] = 0
     assert accuracy() < 0.6
 
 
+def plain_score(text: str | None, machine: FactorizationMachine) -> float:
+    places = {term % 2**32: place for place, term in enumerate(machine.vocabulary.tolist())}
+
+    def terms(word: str) -> list[int]:
+        runs = regex.findall(r"[\p{L}\p{M}\p{N}]+", word.lower())
+        stems = [run[:length] for run in runs for length in (4, 6) if len(run) > length]
+        hashes = [xxhash.xxh3_64_intdigest(term.encode()) >> 32 for term in runs + stems]
+        return hashes[: len(runs)] + [2**32 - 1 - stem for stem in hashes[len(runs) :]]
+
+    def log_odds(window: list[str]) -> float:
+        counts = Counter(places[term] for word in window for term in terms(word) if term in places)
+        x, v = {i: math.sqrt(count) for i, count in counts.items()}, machine.factors.T
+        pairs = sum(x[i] * x[j] * v[i] @ v[j] for i, j in combinations(x, 2))
+        return machine.bias + sum(machine.weights[i] * x[i] for i in x) + pairs
+
+    found = words(text)
+    windows = (found[start : start + 512] for start in range(0, max(len(found) - 256, 1), 256))
+    return 1 / (1 + math.exp(-max(map(log_odds, windows))))
+
+
+def test_scores_are_those_of_a_plain_reading_of_every_window(spark):
+    mentions = ["", "Elves", "rusty-looking!", "Elves, so rusty-looking!"]
+    texts = [f"{prose(i, 3 * i, 300)} {mentions[i % 4]} {prose(-i, i, 300)}" for i in range(400)]
+    labels = frame(spark, LABELS, [(i, int(i % 4 == 3)) for i in range(400)])
+    docs = documents(spark, [*texts, *ODD_TEXTS])
+    machine = train_toxicity(docs, labels)
+    machine.factors = np.random.default_rng(0).normal(0, 0.1, (2, len(machine.weights)))
+    for text, score in tuples(score_toxicity(docs, machine), "text", "score"):
+        assert score == pytest.approx(plain_score(text, machine), abs=1e-5)
+
+
+def test_clean_words_around_a_text_do_not_hide_it(large_dir):
+    labels = {row["doc_id"]: row["toxic"] for row in stored(large_dir, "labels")}
+    rows = [row for row in stored(large_dir, "documents") if labels.get(row["doc_id"]) is not None]
+    texts, is_toxic = [r["text"] for r in rows], np.array([labels[r["doc_id"]] for r in rows])
+    machine = fit(term_windows(pa.array(texts[1000:])), is_toxic[1000:], Training()).pruned()
+    clean = words(" ".join(text for text, y in zip(texts[1000:], is_toxic[1000:]) if not y))
+
+    def verdicts(n_words: int) -> np.ndarray:
+        padded = [" ".join([*clean[99 * i : 99 * i + n_words], texts[i]]) for i in range(1000)]
+        return machine.probabilities(term_windows(pa.array(padded), machine.vocabulary)) >= THRESHOLD
+
+    alone, padded, is_due = verdicts(0), verdicts(5000), is_toxic[:1000] == 1
+    assert padded[is_due].mean() > alone[is_due].mean() - 0.02 > 0.85
+    assert padded[~is_due].mean() < 0.005
+
+
 def test_a_rare_insult_is_learned_among_many_commoner_terms():
     # Each of 150,000 harmless terms is in seven bags, and the insult is in six.
     insult = 150_000
     harmless = np.arange(insult).reshape(-1, 500)
     rows = [*np.tile(harmless, (7, 1)), *(np.append(terms, insult) for terms in harmless[:6])]
 
-    def bags_of(rows: list[np.ndarray]) -> Bags:
+    def bags_of(rows: list[np.ndarray]) -> Windows:
         terms = np.concatenate(rows)
-        return Bags(terms, np.ones(len(terms), np.float32), np.array([len(row) for row in rows]))
+        bags = Bags(terms, np.ones(len(terms), np.float32), np.array([len(row) for row in rows]))
+        return Windows(bags, np.ones(len(rows), int))
 
     machine = fit(bags_of(rows), np.array([int(insult in row) for row in rows]), Training())
     rude, polite = machine.probabilities(bags_of([np.append(harmless[-1], insult), harmless[-1]]))
@@ -96,7 +152,7 @@ def test_odd_rows_are_learned_from_and_scored(spark):
     docs, labels = rude_corpus(spark)
     odd_labels = frame(spark, LABELS, [(0, 0), (1, None), (2, 7), (None, 1), (999, 1)])
     machine = train_toxicity(with_clashes(with_odd_ids(docs)), labels.union(odd_labels))
-    at_the_very_end = prose(1, 100_000, 300) + " DOLT ninny" * 400
+    at_the_very_end = prose(1, 100_000, 300) + " you DOLT, you ninny"
     texts = [*ODD_TEXTS, prose(1, 100_000, 300), at_the_very_end]
     scored = score_toxicity(with_clashes(with_odd_ids(documents(spark, texts))), machine)
     verdicts = tuples(scored, "text", "predicted")
