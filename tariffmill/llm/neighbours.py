@@ -1,92 +1,217 @@
 """Approximate nearest neighbours by inner product, from one pruned graph per shard.
 
-Vectors are dealt into shards by the hash of their id, so shards are even however the vectors
-cluster. Queries go to every shard in blocks, and a task holds one shard and one block.
+Vectors are clustered into *cells*, and a cell too large for one shard is dealt into several by id.
+A query goes only to the shards of its nearest cells. How many those must be, and how wide the beam,
+is measured on a sample of the queries against their exact answers. So the work is about linear
+where vectors cluster, and where they do not the recall still holds. A task has one shard and one
+block of queries.
 
 A vector takes no part if it is null, empty or zero, or has a null or non-finite component. Rows
 without a ``vec_id`` take no part either, and rows that share one are one vector. Only vectors with
-equally many components are compared. Other columns are ignored.
+equally many components are compared. Other columns are ignored, and no vectors give no rows.
 """
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tariffmill.llm.batches import as_matrix, matrix_rows, owners_of, ranges, runs_of
-from tariffmill.llm.documents import one_row_per_id
+from tariffmill.llm.cells import Cells, centre_of
+from tariffmill.llm.documents import one_row_per_id, stage_growing
 from tariffmill.llm.pruned_graph import NO_NODE, POINTS_AT_ONCE, Building, Graph, build_graph
 from tariffmill.workspace import stage
 
 INDEX = (
-    "shard long, vec_id long, vector array<double>, node int, edges array<int>, is_entry boolean"
+    "width int, cell int, shard long, vec_id long, vector array<double>, "
+    "node int, edges array<int>, is_entry boolean, centre array<double>"
 )
-HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+HITS = pa.schema(
+    {"first_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "cell": pa.int32()}
+)
+# The least and the most vectors that are sampled for each cell.
+SAMPLED_PER_CELL = (8, 512)
+MAX_TASKS = 1 << 20
+
+_CELL = ["width", "cell"]
 
 Proposer = Callable[[Graph, np.ndarray], np.ndarray]
 
 
 def build_index(
-    embeddings: DataFrame, *, shard_rows: int = 8192, building: Building = Building()
+    embeddings: DataFrame,
+    *,
+    shard_rows: int = 8192,
+    max_sampled_values: int = 1 << 24,
+    building: Building = Building(),
 ) -> DataFrame:
     """Index every ``vec_id`` and ``embedding``, as a table that can be saved and searched again.
 
-    It has one row per vector, with its ``shard``, its ``node`` there and that node's ``edges``.
-    Equal vectors of a shard share a node, so copies cannot crowd out a node's other neighbours.
+    It has one row per vector, with its ``cell``, its ``shard`` of that, its ``node`` there and that
+    node's ``edges``. One row of each shard has its ``centre``. Equal vectors of a shard share a
+    node, so copies cannot crowd out a node's other neighbours.
+
+    The cells are fitted on the driver, to a sample of at most ``max_sampled_values`` components.
     """
     vectors = _usable(embeddings)
-    n_shards = max(1, -(-vectors.count() // shard_rows))
+    n_vectors, width = vectors.agg(F.count("*"), F.max("width")).first()
+    affordable = max_sampled_values // (width or 1) + 1
+    n_cells = min(n_vectors // (shard_rows * 7 // 8), affordable // SAMPLED_PER_CELL[0]) + 1
+    sample = _sample(vectors, min(n_cells * SAMPLED_PER_CELL[1], affordable), n_vectors)
+    nearest = Cells.fit(sample.toArrow()["vector"], n_cells).nearest_to("vector", 1)
+    placed = stage(vectors.withColumn("cell", F.coalesce(F.get(nearest, 0), F.lit(0))))
+    sizes = stage(placed.groupBy(_CELL).agg(F.ceil(F.count("*") / shard_rows).alias("n_shards")))
 
     def build(shard: pa.Table) -> pa.Table:
         points, nodes = np.unique(as_matrix(shard["vector"]), axis=0, return_inverse=True)
-        graph = build_graph(points, building)
-        indexed = shard.select(["shard", "vec_id", "vector"])
-        indexed = indexed.append_column("node", pa.array(nodes.ravel(), pa.int32()))
-        indexed = indexed.append_column("edges", matrix_rows(graph.edges[nodes.ravel()]))
-        return indexed.append_column("is_entry", pa.array(np.isin(nodes.ravel(), graph.entries)))
+        graph, nodes = build_graph(points, building), nodes.ravel()
+        columns = {name: shard[name] for name in (*_CELL, "shard", "vec_id", "vector")} | {
+            "node": nodes.astype(np.int32),
+            "edges": matrix_rows(graph.edges[nodes]),
+            "is_entry": np.isin(nodes, graph.entries),
+            "centre": pa.array([centre_of(points), *[None] * (len(nodes) - 1)]),
+        }
+        return pa.table(columns)
 
-    keys = {"shard": _dealt(n_shards), "width": F.size("vector")}
-    sharded = vectors.withColumns(keys).repartition(_tasks_for(n_shards), *keys)
-    return stage(sharded.groupBy(*keys).applyInArrow(build, INDEX))
+    sharded = placed.join(sizes, _CELL).withColumn("shard", _dealt("n_shards"))
+    spread = sharded.repartition(_tasks_for(sizes, F.col("n_shards")), *_CELL, "shard")
+    return stage(spread.groupBy(*_CELL, "shard").applyInArrow(build, INDEX))
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, *, k: int = 20, beam: int = 64, block_rows: int = 8192
+    index: DataFrame,
+    queries: DataFrame,
+    *,
+    k: int = 20,
+    min_recall: float = 0.9,
+    beam: int = 64,
+    n_sampled: int = 200,
+    block_rows: int = 8192,
 ) -> DataFrame:
     """Each query's ``k`` nearest by beam search: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     ``queries`` has ``vec_id`` and ``embedding``, and a query never finds its own id. The score is
     the inner product in double precision, and ties go to the smaller ``vec_id``.
-    """
 
-    def propose(graph: Graph, targets: np.ndarray) -> np.ndarray:
-        return graph.search(targets, max(beam, k + 1))[0]
-
-    return _nearest(index, queries, propose, k, block_rows)
+    ``n_sampled`` queries are answered exactly. Every query then visits ``n_probes`` cells, enough
+    that leaving out the rest costs a third of the allowed misses. The ``beam`` is doubled until
+    ``sampled_recall`` is two standard errors above ``min_recall``. Both are result columns.
+    """
+    search = _Search(index, k, block_rows)
+    asked = _with_first_ids(_usable(queries))
+    distinct = asked.where(F.col("vec_id") == F.col("first_id"))
+    sample = stage(_sample(distinct, n_sampled, distinct.count()))
+    exact = stage(search.scan(sample))
+    n_probes = search.probes_needed(sample.toArrow(), exact.toArrow(), (1 - min_recall) / 3)
+    while True:
+        found = stage(search.by_beam(asked, n_probes, beam))
+        mean, error = _recall_and_error(found, exact)
+        if mean - 2 * error >= min_recall or beam >= search.most_nodes:
+            break
+        beam *= 2
+    figures = {"n_probes": F.lit(n_probes), "sampled_recall": F.lit(mean)}
+    return found.drop("cell").withColumns(figures)
 
 
 def scan_index(
     index: DataFrame, queries: DataFrame, *, k: int = 20, block_rows: int = 8192
 ) -> DataFrame:
     """The exact answer that :func:`search_index` approximates, from every vector of every shard."""
+    return _Search(index, k, block_rows).scan(_with_first_ids(_usable(queries))).drop("cell")
 
-    def propose(graph: Graph, targets: np.ndarray) -> np.ndarray:
-        products = targets @ graph.points.T
-        least = np.sort(products, axis=1)[:, -min(k + 1, len(graph.points)), None]
-        is_near = (products >= least) | np.isclose(products, least, rtol=1e-12, atol=0)
-        return np.where(is_near, np.arange(len(graph.points)), NO_NODE)
 
-    return _nearest(index, queries, propose, k, block_rows)
+def recall(found: DataFrame, exact: DataFrame) -> float:
+    """The mean share of a query's exact neighbours that were found; 1 if there are none."""
+    return _recall_and_error(found, exact)[0]
+
+
+class _Search:
+    """Answers queries that have a ``first_id``: the least id of the queries with their vector."""
+
+    def __init__(self, index: DataFrame, k: int, block_rows: int):
+        self._index, self._k, self._block_rows = index.drop("centre"), k, block_rows
+        cells = stage(
+            index.groupBy(_CELL).agg(
+                F.min_by("centre", F.when(F.isnotnull("centre"), F.col("shard"))).alias("centre"),
+                (F.max("shard") + 1).alias("n_shards"),
+                (F.max("node") + 1).alias("n_nodes"),
+                F.count("*").alias("n_vectors"),
+            )
+        )
+        self._sizes = cells.select(*_CELL, "n_shards")
+        listed = cells.toArrow().sort_by("cell")
+        self._cells = Cells.of(listed["cell"].to_numpy(), listed["centre"])
+        self._cell_sizes = np.sort(listed["n_vectors"].to_numpy())
+        self.most_nodes = listed["n_nodes"].to_numpy().max(initial=0)
+
+    def scan(self, queries: DataFrame) -> DataFrame:
+        """The exact answers."""
+        n_wanted = self._k + 1
+
+        def propose(graph: Graph, targets: np.ndarray) -> np.ndarray:
+            products = targets @ graph.points.T
+            least = np.sort(products, axis=1)[:, -min(n_wanted, len(graph.points)), None]
+            is_near = (products >= least) | np.isclose(products, least, rtol=1e-12, atol=0)
+            return np.where(is_near, np.arange(len(graph.points)), NO_NODE)
+
+        return self._answers(queries, len(self._cell_sizes), propose)
+
+    def by_beam(self, queries: DataFrame, n_probes: int, beam: int) -> DataFrame:
+        """The answers that a beam finds in each query's nearest cells."""
+        width = max(beam, self._k + 1)
+        return self._answers(queries, n_probes, lambda graph, some: graph.search(some, width)[0])
+
+    def probes_needed(self, queries: pa.Table, exact: pa.Table, missed_share: float) -> int:
+        """How many cells hold all but a share of the exact answers, and surely enough vectors."""
+        routes = self._cells.nearest(queries["vector"], len(self._cell_sizes))
+        route_of = dict(zip(queries["vec_id"].to_pylist(), routes))
+        hits = zip(exact["query_id"].to_pylist(), exact["cell"].to_pylist())
+        places = [np.argmax(route_of[query_id] == cell) for query_id, cell in hits]
+        for_recall = np.quantile(places or [0], 1 - missed_share, method="higher")
+        return int(max(for_recall, np.searchsorted(np.cumsum(self._cell_sizes), self._k + 1))) + 1
+
+    def _answers(self, queries: DataFrame, n_probes: int, propose: Proposer) -> DataFrame:
+        """Equal queries are searched once, for one more hit than each of them needs."""
+        distinct = queries.where(F.col("vec_id") == F.col("first_id"))
+        nearest_first = Window.partitionBy("first_id").orderBy(F.desc("score"), "vec_id")
+        hit = F.struct("rank", "vec_id", "score", "cell")
+        best = (
+            self._hits(distinct, n_probes, propose)
+            .withColumn("rank", F.row_number().over(nearest_first))
+            .where(F.col("rank") <= self._k + 1)
+            .groupBy("first_id")
+            .agg(F.sort_array(F.collect_list(hit)).alias("hits"))
+        )
+        others = F.slice(F.filter("hits", lambda one: one["vec_id"] != F.col("vec_id")), 1, self._k)
+        return (
+            queries.select("vec_id", "first_id")
+            .join(stage_growing(best), "first_id")
+            .select(F.col("vec_id").alias("query_id"), F.posexplode(others))
+            .selectExpr("query_id", "pos + 1 as rank", "col.vec_id", "col.score", "col.cell")
+        )
 
+    def _hits(self, queries: DataFrame, n_probes: int, propose: Proposer) -> DataFrame:
+        n_wanted, keys = self._k + 1, (*_CELL, "shard", "block")
+        routes = stage(queries.withColumn("cell", self._cells.nearest_to("vector", n_probes)))
+        routed = routes.withColumn("cell", F.explode("cell"))
+        n_blocks = F.ceil(F.count("*") / self._block_rows).alias("n_blocks")
+        sizes = stage(routed.groupBy(_CELL).agg(n_blocks).join(self._sizes, _CELL))
+        n_tasks = _tasks_for(sizes, F.col("n_shards") * F.col("n_blocks"))
 
-def recall(found: DataFrame, exact: DataFrame) -> float:
-    """The share of the exact neighbours that were found; 1 if there are none."""
-    keys = ["query_id", "vec_id"]
-    marked = exact.select(keys).join(found.select(*keys, "rank"), keys, "left")
-    n_found, n_exact = marked.agg(F.count("rank"), F.count("*")).first()
-    return n_found / n_exact if n_exact else 1.0
+        def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+            is_idle = not len(shard) or not len(block)
+            return HITS.empty_table() if is_idle else _shard_hits(shard, block, propose, n_wanted)
+
+        def in_groups(rows: DataFrame, **places: Column) -> GroupedData:
+            placed = rows.join(sizes, _CELL).withColumns(places).drop("n_shards", "n_blocks")
+            return placed.repartition(n_tasks, *keys).groupBy(*keys)
+
+        shards = in_groups(self._index, block=_each("n_blocks"))
+        blocks = in_groups(routed, block=_dealt("n_blocks"), shard=_each("n_shards"))
+        columns = "first_id long, vec_id long, score double, cell int"
+        return shards.cogroup(blocks).applyInArrow(search, columns)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -94,52 +219,43 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     is_finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     usable = embeddings.where(is_finite & F.exists(vector, lambda value: value != 0))
     named = usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
-    return one_row_per_id(named, "vec_id", "vector")
+    return one_row_per_id(named, "vec_id", "vector").withColumn("width", F.size("vector"))
 
 
-def _dealt(n_groups: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(n_groups))
+def _with_first_ids(queries: DataFrame) -> DataFrame:
+    firsts = queries.groupBy("vector").agg(F.min("vec_id").alias("first_id"))
+    return stage(queries.join(stage_growing(firsts), "vector"))
 
 
-def _each(n_groups: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_groups - 1)))
+def _sample(vectors: DataFrame, size: int, n_vectors: int) -> DataFrame:
+    """At most ``size`` of so many vectors, in an order that depends only on their ids."""
+    draw = F.xxhash64("vec_id", F.lit("sample")) / 2.0**64 + 0.5
+    return vectors.where(draw * n_vectors <= 2 * size).orderBy(draw).limit(size)
 
 
-def _tasks_for(n_groups: int) -> int:
-    """A group is little data but much work, so leave room for each to get a task of its own."""
-    return 4 * n_groups
+def _recall_and_error(found: DataFrame, exact: DataFrame) -> tuple[float, float]:
+    keys = ["query_id", "vec_id"]
+    marked = exact.select(keys).join(found.select(*keys, "rank"), keys, "left")
+    shares = marked.groupBy("query_id").agg((F.count("rank") / F.count("*")).alias("share"))
+    mean, spread, n = shares.agg(F.avg("share"), F.stddev_pop("share"), F.count("*")).first()
+    return (mean, spread / n**0.5) if n else (1.0, 0.0)
 
 
-def _nearest(
-    index: DataFrame, queries: DataFrame, propose: Proposer, k: int, block_rows: int
-) -> DataFrame:
-    targets = _usable(queries)
-    n_blocks = max(1, -(-targets.count() // block_rows))
-    n_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _hits(shard, block, propose, k) if len(shard) and len(block) else HITS.empty_table()
-
-    keys = ("shard", "block", "width")
-    shards, blocks = (
-        side.withColumn("width", F.size("vector"))
-        .repartition(_tasks_for(n_shards * n_blocks), *keys)
-        .groupBy(*keys)
-        for side in (
-            index.withColumn("block", _each(n_blocks)),
-            targets.withColumn("block", _dealt(n_blocks)).withColumn("shard", _each(n_shards)),
-        )
-    )
-    hits = shards.cogroup(blocks).applyInArrow(search, "query_id long, vec_id long, score double")
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = hits.select(
-        "query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score"
-    )
-    return ranked.where(F.col("rank") <= k)
+def _dealt(n_groups: str) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), n_groups)
+
+
+def _each(n_groups: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n_groups) - 1))
+
+
+def _tasks_for(cells: DataFrame, n_groups: Column) -> int:
+    """A group is little data but much work, so leave room for each to get a task of its own."""
+    return min(4 * (cells.agg(F.sum(n_groups)).first()[0] or 1), MAX_TASKS)
 
 
-def _hits(shard: pa.Table, block: pa.Table, propose: Proposer, k: int) -> pa.Table:
-    """The ``k`` best vectors of one shard for each query of a block."""
+def _shard_hits(shard: pa.Table, block: pa.Table, propose: Proposer, count: int) -> pa.Table:
+    """The ``count`` best vectors of one shard for each query of a block."""
     shard = shard.sort_by([("node", "ascending"), ("vec_id", "ascending")])
     firsts, n_copies = runs_of(shard["node"].to_numpy())
     nodes = shard.take(firsts)
@@ -152,14 +268,14 @@ def _hits(shard: pa.Table, block: pa.Table, propose: Proposer, k: int) -> pa.Tab
         proposed = propose(graph, targets)
         rows, slots = np.nonzero(proposed != NO_NODE)
         found = proposed[rows, slots]
-        # Equal vectors tie, so those beyond a node's first k and the query itself cannot rank.
-        n_ranking = np.minimum(n_copies[found], k + 1)
+        # Equal vectors tie, so those beyond a node's first few cannot rank.
+        n_ranking = np.minimum(n_copies[found], count)
         owners = owners_of(n_ranking)
         scores = (targets[rows] * graph.points[found]).sum(axis=1)[owners]
         query_ids = some["vec_id"].to_numpy()[rows[owners]]
         vec_ids = all_ids[ranges(firsts[found], n_ranking)]
         order = np.lexsort((vec_ids, -scores, query_ids))
-        order = order[query_ids[order] != vec_ids[order]]
-        best = order[ranges(0, runs_of(query_ids[order])[1]) < k]
-        hits.append(pa.table([query_ids[best], vec_ids[best], scores[best]], schema=HITS))
+        best = order[ranges(0, runs_of(query_ids[order])[1]) < count]
+        cells = pa.repeat(shard["cell"][0], len(best))
+        hits.append(pa.table([query_ids[best], vec_ids[best], scores[best], cells], schema=HITS))
     return pa.concat_tables(hits)

@@ -10,6 +10,7 @@ from tests.llm.corpora import with_clashes
 from tests.support import assert_same_rows, frame, stored, tuples
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
+RANKED = ("query_id", "rank", "vec_id", "score")
 
 
 def brute_force(vectors: dict[int, list[float]], query_ids, k: int) -> list[tuple]:
@@ -56,6 +57,32 @@ def test_shards_and_blocks_give_the_exact_answer_when_scanned(spark):
     assert recall(search_index(index, queries, block_rows=20), exact) >= 0.9
 
 
+def true_recall(found, vectors: dict, query_ids) -> float:
+    pairs = set(tuples(found, "query_id", "vec_id"))
+    exact = brute_force(vectors, query_ids, 20)
+    assert len(pairs) == len(exact)
+    return np.mean([(query_id, vec_id) in pairs for query_id, _, vec_id, _ in exact])
+
+
+def test_queries_among_clustered_vectors_visit_few_of_many_cells(spark):
+    vectors = dict(enumerate(shaped("clusters", 3000).tolist()))
+    embeddings = frame(spark, EMBEDDINGS, vectors.items())
+    index = build_index(embeddings, shard_rows=160)
+    found = search_index(index, embeddings.where("vec_id % 5 = 0"), n_sampled=100)
+    assert found.first()["n_probes"] <= 2 and index.select("cell").distinct().count() >= 20
+    assert true_recall(found, vectors, range(0, 3000, 5)) >= 0.9
+
+
+def test_the_beam_widens_until_vectors_without_structure_reach_the_recall(spark):
+    points = np.random.default_rng(0).normal(size=(3000, 384))
+    vectors = dict(enumerate((points / np.linalg.norm(points, axis=1)[:, None]).tolist()))
+    embeddings = frame(spark, EMBEDDINGS, vectors.items())
+    index, queries = build_index(embeddings), embeddings.where("vec_id % 10 = 0")
+    narrow, wide = (search_index(index, queries, beam=32, min_recall=aim) for aim in (0, 0.9))
+    query_ids = range(0, 3000, 10)
+    assert true_recall(narrow, vectors, query_ids) < 0.9 <= true_recall(wide, vectors, query_ids)
+
+
 def test_copies_tie_and_go_by_id(spark):
     vectors = dict(enumerate(shaped("even", 300).tolist()))
     vectors |= {vec_id: vectors[0] for vec_id in range(0, 300, 3)}
@@ -63,7 +90,7 @@ def test_copies_tie_and_go_by_id(spark):
     found = search_index(
         build_index(embeddings, shard_rows=200), embeddings.where("vec_id in (0, 99)")
     )
-    assert_same_rows(found, brute_force(vectors, (0, 99), 20))
+    assert_same_rows(found.select(*RANKED), brute_force(vectors, (0, 99), 20))
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
@@ -73,9 +100,8 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
         *sound.items(), *enumerate(broken, 4), (1, sound[1]), (None, [9.0, 9.0]), (20, [1.0] * 3)
     ]
     embeddings = with_clashes(frame(spark, EMBEDDINGS, rows))
-    assert_same_rows(
-        search_index(build_index(embeddings), embeddings), brute_force(sound, sound, 20)
-    )
+    found = search_index(build_index(embeddings), embeddings)
+    assert_same_rows(found.select(*RANKED), brute_force(sound, sound, 20))
 
 
 def test_no_vectors_give_no_neighbours(spark):
