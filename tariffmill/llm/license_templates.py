@@ -10,32 +10,46 @@ class Template(NamedTuple):
     text: str
 
 
+# What a bare copyright phrase is reported as. It grants nothing.
+RESERVED = "LicenseRef-All-Rights-Reserved"
+
+# The conditions of the Creative Commons licenses, their combinations, and each version's reach.
+CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+COMBINATIONS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+EDITIONS = {
+    "3.0": ("Unported", CONDITIONS | {"ND": "NoDerivs"}),
+    "4.0": ("International", CONDITIONS),
+}
+
+# The name, version and date of each GNU license.
+GNU = {
+    "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
+    "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
+    "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
+}
+
 # The names by which one-line notices refer to each license.
 NAMES = {
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
     "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": (
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0",),
-    "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0",),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0",),
-    "CC-BY-SA-4.0": (
-        "CC BY-SA 4.0",
-        "a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ),
     "CC0-1.0": ("CC0 1.0 Universal",),
-    "GPL-2.0": ("the GNU General Public License, version 2",),
-    "GPL-3.0": ("the GNU General Public License, version 3",),
     "ISC": ("the ISC License",),
-    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
     "MIT": ("the MIT License",),
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
+    **{gnu: (f"the {name}, version {version}",) for gnu, (name, version, _) in GNU.items()},
+    **{
+        f"CC-{codes}-{version}": (
+            f"CC {codes} {version}",
+            f"a Creative Commons {'-'.join(map(words.get, codes.split('-')))} {version} {reach}"
+            " License",
+        )
+        for codes in COMBINATIONS
+        for version, (reach, words) in EDITIONS.items()
+    },
 }
 # The openings of one-line notices.
 OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
@@ -49,9 +63,9 @@ distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, e
 implied. See the License for the specific language governing permissions and limitations under the
 License.
 """
-GPL_HEADER = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version {version} of the
+GNU_HEADER = """
+This {work} is free software: you can redistribute it and/or modify it under the terms of the
+{name} as published by the Free Software Foundation, either version {version} of the
 License, or (at your option) any later version.
 """
 MPL_HEADER = """
@@ -103,14 +117,31 @@ IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISI
 THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
+# The opening lines by which the whole texts of long licenses are known.
+TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+    "MPL-2.0": "Mozilla Public License Version 2.0 1. Definitions",
+    **{gnu: f"{name} Version {version}, {date}" for gnu, (name, version, date) in GNU.items()},
+}
+
 TEMPLATES = (
+    *(Template(identifier, title) for identifier, title in TITLES.items()),
+    *(
+        Template(identifier, GNU_HEADER.format(work=work, name=name, version=version))
+        for identifier, (name, version, _) in GNU.items()
+        for work in ("program", "library")
+    ),
+    *(
+        Template(identifier, f"SPDX-License-Identifier: {identifier}{suffix}")
+        for identifier in (*NAMES, "Unlicense")
+        for suffix in (("", "-only", "-or-later") if identifier in GNU else ("",))
+    ),
     Template("Apache-2.0", APACHE_HEADER),
     Template("BSD-2-Clause", BSD_TWO_CLAUSES + BSD_DISCLAIMER),
     Template("BSD-3-Clause", BSD_TWO_CLAUSES + BSD_THIRD_CLAUSE + BSD_DISCLAIMER),
-    Template("GPL-2.0", GPL_HEADER.format(version=2)),
-    Template("GPL-3.0", GPL_HEADER.format(version=3)),
     Template("ISC", ISC_GRANT),
-    Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    Template(RESERVED, "All rights reserved."),
     Template("MIT", MIT_GRANT),
     Template("MIT", MIT_GRANT + MIT_CONDITIONS),
     Template("MPL-2.0", MPL_HEADER),

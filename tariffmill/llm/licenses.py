@@ -4,18 +4,20 @@ For sets A and B the coefficient is 2|A∩B| / (|A| + |B|). It can reach t only
 and the overlap too, has at least t / (2 - t) times the size of the larger. That bound rules out
 templates without losing a match: first for a whole document, which is the end for most, and then
 for each of its passages. The templates are a constant in the plan, so the job is a single scan of
-built-in expressions with no join or shuffle.
+built-in expressions with no join or shuffle. A text is swept once from start to end, with a state
+whose size depends on the templates alone, so time is linear in its length.
 """
 
 from collections.abc import Sequence
 from functools import partial
 
 import regex
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffmill.llm.documents import let, whole_text
-from tariffmill.llm.license_templates import TEMPLATES, Template
+from tariffmill.llm.license_templates import RESERVED, TEMPLATES, Template
 
 TERM = r"[\p{L}\p{N}]+"
 # Variant spellings, each with the form in which it is compared.
@@ -24,8 +26,13 @@ SPELLINGS = {"licenc": "licens", "https:": "http:"}
 PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s")
 MATCHES = "array<struct<license: string, dice: double>>"
 # Places count terms. A run's bigrams are ``known`` if some template has them, or else ``other``.
-RUNS = "array<struct<start: int, known: array<string>, other: array<string>>>"
+RUNS = "array<struct<start: int, known: array<bigint>, other: array<bigint>>>"
+HITS = "array<struct<loss: double, license: string>>"
 RUN_HITS = "array<struct<loss: double, license: string, length: int, start: int>>"
+# A run with more terms than this for each distinct bigram only repeats itself, and states nothing.
+MAX_TERMS_PER_BIGRAM = 3
+# The seed of Spark's ``xxhash64``.
+HASH_SEED = 42
 # Keeps rounding in the size bound from ruling out a coefficient exactly at the threshold.
 ROUNDING = 1e-9
 
@@ -38,7 +45,7 @@ def scan_licenses(
     ``licenses`` lists each ``license`` once, with its highest ``dice``. The passages compared are
     the whole text and each paragraph, line and sentence, ignoring case, punctuation and white
     space. A passage counts for its nearest template only, if that reaches ``min_dice``. Ties go to
-    the identifier that sorts first.
+    the identifier that sorts first, and "all rights reserved" comes after any license.
 
     Every run of consecutive lines or sentences, and so of paragraphs, is compared too, which finds
     a license anywhere in a longer text. Part of one license can resemble another, so a run does
@@ -46,7 +53,7 @@ def scan_licenses(
 
     Every row is scanned alone, so repeated rows and null ids stay. Without a match, as for a null
     or empty text, the list is empty and ``license`` and ``dice`` are null. Input columns named like
-    an added one are replaced.
+    an added one are replaced, and an empty table gives no rows.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
@@ -80,9 +87,8 @@ def _matches(text: Column, templates: Sequence[Template], min_dice: float) -> Co
         hits = F.filter(
             F.transform(F.array_distinct(passages), nearest), lambda hit: -hit["loss"] >= min_dice
         )
-        runs = _without_echoes(_run_hits(text, known, candidates, min_dice, ratio), ratio)
-        run_hits = F.transform(runs, lambda hit: hit.dropFields("length", "start"))
-        matches = let(F.sort_array(F.concat(hits, run_hits)), _first_of_each_license)
+        run_hits = _run_hits(text, known, candidates, min_dice, ratio)
+        matches = _ranked(_best_of_each_license(F.concat(hits, run_hits)))
         return F.when(F.size(candidates) > 0, matches).otherwise(F.array().cast(MATCHES))
 
     def matches_among(known: Column) -> Column:
@@ -95,7 +101,11 @@ def _matches(text: Column, templates: Sequence[Template], min_dice: float) -> Co
 def _run_hits(
     text: Column, known: Column, candidates: Column, min_dice: float, ratio: float
 ) -> Column:
-    """The runs of pieces that reach ``min_dice``, from one pass that extends all open runs."""
+    """The hits of runs of pieces, from one sweep that extends all open runs.
+
+    The runs that end with a piece compete with the ``kept`` ones around them. Once no later run can
+    reach a kept one, it is ``settled``, and only the best of its license is remembered.
+    """
 
     def as_run(start: Column, bigrams: Column) -> Column:
         return _run(start, F.array_intersect(bigrams, known), F.array_except(bigrams, known))
@@ -112,26 +122,56 @@ def _run_hits(
             return hit.withField("length", end - run["start"]).withField("start", run["start"])
 
         nearest = _nearest(F.concat(run["known"], run["other"]), candidates, ratio)
-        return F.when(F.size(run["known"]) >= _run_size(run) * ratio, let(nearest, placed))
+        is_varied = end - run["start"] <= MAX_TERMS_PER_BIGRAM * _run_size(run)
+        is_known_enough = F.size(run["known"]) >= _run_size(run) * ratio
+        return F.when(is_varied & is_known_enough, let(nearest, placed))
 
     def advance(most: Column, state: Column, piece: Column) -> Column:
-        def with_hits(runs: Column) -> Column:
+        reach = MAX_TERMS_PER_BIGRAM * most
+
+        def is_live(hit: Column) -> Column:
+            return _end(hit) >= piece["start"] - 2 * reach
+
+        def with_hits(runs: Column, hits: Column) -> Column:
+            done = F.transform(F.filter(state["kept"], lambda hit: ~is_live(hit)), _unplaced)
+            kept = let(F.filter(state["kept"], is_live), lambda live: _admit(live, hits, ratio))
+            changed = _state(runs, kept, _best_of_each_license(F.concat(state["settled"], done)))
+            unchanged = _state(runs, state["kept"], state["settled"])
+            return F.when(F.size(hits) > 0, changed).otherwise(unchanged)
+
+        def with_runs(runs: Column) -> Column:
             scores = F.transform(runs, lambda run: scored(piece["end"], run))
             hits = F.filter(scores, lambda hit: -hit["loss"] >= min_dice)
-            return F.struct(runs.alias("runs"), F.concat(state["hits"], hits).alias("hits"))
+            return let(hits, partial(with_hits, runs))
 
-        older = let(as_run(piece["start"], piece["linked"]), partial(extended, state["runs"]))
+        in_reach = F.filter(state["runs"], lambda run: piece["end"] - run["start"] <= reach)
+        older = let(as_run(piece["start"], piece["linked"]), partial(extended, in_reach))
         runs = F.concat(older, F.array(as_run(piece["start"], piece["own"])))
-        return let(let(runs, lambda runs: _still_open(runs, most, ratio)), with_hits)
+        return let(let(runs, lambda runs: _still_open(runs, most, ratio)), with_runs)
+
+    def all_hits(state: Column) -> Column:
+        return F.concat(state["settled"], F.transform(state["kept"], _unplaced))
 
     def sweep(most: Column) -> Column:
-        empty = F.struct(F.array().cast(RUNS).alias("runs"), F.array().cast(RUN_HITS).alias("hits"))
-        return F.aggregate(_pieces(text), empty, partial(advance, most))["hits"]
+        empty = _state(*(F.array().cast(kind) for kind in (RUNS, RUN_HITS, HITS)))
+        return F.aggregate(_pieces(text), empty, partial(advance, most), all_hits)
 
     largest = F.array_max(F.transform(candidates, lambda template: F.size(template["bigrams"])))
     return let(largest / ratio, sweep)
 
 
+def _state(runs: Column, kept: Column, settled: Column) -> Column:
+    return F.struct(runs.alias("runs"), kept.alias("kept"), settled.alias("settled"))
+
+
+def _end(hit: Column) -> Column:
+    return hit["start"] + hit["length"]
+
+
+def _unplaced(hit: Column) -> Column:
+    return hit.dropFields("length", "start")
+
+
 def _run(start: Column, known: Column, other: Column) -> Column:
     return F.struct(start.alias("start"), known.alias("known"), other.alias("other"))
 
@@ -154,6 +194,24 @@ def _still_open(runs: Column, most: Column, ratio: float) -> Column:
     return F.filter(runs, is_open)
 
 
+def _admit(kept: Column, new: Column, ratio: float) -> Column:
+    """:func:`_without_echoes` of kept and new hits, looking only at those that can matter.
+
+    These are the kept hits that overlap a new one, and those that overlap them in turn.
+    """
+
+    def further_back(place: Column) -> Column:
+        overlapping = F.filter(kept, lambda hit: _end(hit) > place)
+        return F.least(place, F.array_min(overlapping["start"]))
+
+    def rejudged_from(place: Column) -> Column:
+        near = F.concat(F.filter(kept, lambda hit: _end(hit) > place), new)
+        far = F.filter(kept, lambda hit: _end(hit) <= place)
+        return F.concat(far, _without_echoes(near, ratio))
+
+    return let(let(F.array_min(new["start"]), further_back), rejudged_from)
+
+
 def _without_echoes(hits: Column, ratio: float) -> Column:
     """The runs, best first, less those that restate the ones kept before them.
 
@@ -163,7 +221,7 @@ def _without_echoes(hits: Column, ratio: float) -> Column:
 
     def keep_if_new(kept: Column, hit: Column) -> Column:
         def shared(better: Column) -> Column:
-            end = F.least(hit["start"] + hit["length"], better["start"] + better["length"])
+            end = F.least(_end(hit), _end(better))
             return F.greatest(end - F.greatest(hit["start"], better["start"]), F.lit(0))
 
         repeats = F.exists(kept, lambda run: (run["license"] == hit["license"]) & (shared(run) > 0))
@@ -218,12 +276,23 @@ def _nearest(bigrams: Column, candidates: Column, ratio: float) -> Column:
     return F.array_min(F.transform(F.filter(candidates, fits), scored))
 
 
-def _first_of_each_license(hits: Column) -> Column:
-    def first(name: Column) -> Column:
-        hit = F.get(hits, F.array_position(hits["license"], name).cast("int") - 1)
-        return F.struct(name.alias("license"), (-hit["loss"]).alias("dice"))
+def _best_of_each_license(hits: Column) -> Column:
+    def firsts(ordered: Column) -> Column:
+        def first(name: Column) -> Column:
+            return F.get(ordered, F.array_position(ordered["license"], name).cast("int") - 1)
+
+        return F.transform(F.array_distinct(ordered["license"]), first)
 
-    return F.transform(F.array_distinct(hits["license"]), first)
+    return let(F.sort_array(hits), firsts)
+
+
+def _ranked(hits: Column) -> Column:
+    def as_match(entry: Column) -> Column:
+        hit = entry["hit"]
+        return F.struct(hit["license"].alias("license"), (-hit["loss"]).alias("dice"))
+
+    keyed = F.transform(hits, lambda hit: F.struct(hit["license"] == RESERVED, hit.alias("hit")))
+    return F.transform(F.sort_array(keyed), as_match)
 
 
 def _normal(text: Column) -> Column:
@@ -236,29 +305,33 @@ def _normal(text: Column) -> Column:
 def _bigrams(text: Column) -> Column:
     def paired(terms: Column) -> Column:
         later = F.slice(terms, 2, F.size(terms))
-        return F.transform(later, lambda term, i: F.concat(terms[i], F.lit(" "), term))
+        return F.transform(later, lambda term, i: F.xxhash64(terms[i], term))
 
     return let(F.regexp_extract_all(_normal(text), F.lit(TERM), 0), paired)
 
 
-def _template_table(templates: Sequence[Template]) -> tuple[Column, list[str]]:
+def _template_table(templates: Sequence[Template]) -> tuple[Column, list[int]]:
     """The templates as a constant array of ``(license, bigrams)``, and all of their bigrams."""
     sets = [_template_bigrams(template.text) for template in templates]
     if not sets or not all(sets):
         raise ValueError("There must be templates, each of two words or more")
     rows = (
-        F.struct(
-            F.lit(template.license).alias("license"),
-            F.split(F.lit(",".join(sorted(bigrams))), ",").alias("bigrams"),
-        )
+        f"named_struct('license', string(X'{template.license.encode().hex()}'), "
+        f"'bigrams', array({', '.join(f'{bigram}L' for bigram in sorted(bigrams))}))"
         for template, bigrams in zip(templates, sets)
     )
-    return F.array(*rows), sorted(set().union(*sets))
+    return F.expr(f"array({', '.join(rows)})"), sorted(set().union(*sets))
+
+
+def _template_bigrams(text: str) -> set[int]:
+    """The hashes that :func:`_bigrams` gives for a text."""
 
+    def hashed(first: str, second: str) -> int:
+        seed = xxhash.xxh64_intdigest(first.encode(), HASH_SEED)
+        return int.from_bytes(xxhash.xxh64_digest(second.encode(), seed), signed=True)
 
-def _template_bigrams(text: str) -> set[str]:
     normal = text.lower()
     for variant, usual in SPELLINGS.items():
         normal = normal.replace(variant, usual)
     terms = regex.findall(TERM, normal)
-    return {f"{first} {second}" for first, second in zip(terms, terms[1:])}
+    return set(map(hashed, terms, terms[1:]))

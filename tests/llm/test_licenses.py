@@ -1,14 +1,14 @@
 """License scans against comparing every passage with every template."""
 
 import random
-from itertools import combinations
+import time
 
 import pytest
 import regex
 
 from tariffmill.llm import license_templates as wording
 from tariffmill.llm.license_templates import Template
-from tariffmill.llm.licenses import PASSAGE_BREAKS, scan_licenses
+from tariffmill.llm.licenses import MAX_TERMS_PER_BIGRAM, PASSAGE_BREAKS, scan_licenses
 from tariffmill.llm.queries import license_findings
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -21,6 +21,10 @@ from tests.llm.corpora import (
 from tests.support import stored, tuples
 
 
+def gnu_header(kind: str, version: str, work: str = "program") -> str:
+    return wording.GNU_HEADER.format(work=work, name=f"GNU {kind} Public License", version=version)
+
+
 def bigrams(text: str) -> set[tuple]:
     terms = regex.findall(r"[\p{L}\p{N}]+", text.lower())
     return set(zip(terms, terms[1:]))
@@ -37,19 +41,27 @@ def nearest(passage: str, templates: list[Template]) -> tuple[float, str]:
 def runs_that_count(text: str, templates: list[Template], min_dice: float) -> list[str]:
     parts = regex.split("|".join(PASSAGE_BREAKS), text)
     pieces = [terms for part in parts if (terms := regex.findall(r"[\p{L}\p{N}]+", part))]
-    runs = []
-    for first, end in combinations(range(len(pieces) + 1), 2):
-        terms, rest = sum(pieces[first:end], []), sum(pieces[first + 1 : end], [])
-        run, start = " ".join(terms), sum(map(len, pieces[:first]))
-        if bigrams(run) != bigrams(" ".join(rest)):
-            runs.append((*nearest(run, templates), len(terms), start, run))
     kept = []
-    for _, name, length, start, run in sorted(runs):
+    for end in range(1, len(pieces) + 1):
+        for first in range(end):
+            terms, rest = sum(pieces[first:end], []), sum(pieces[first + 1 : end], [])
+            run, start = " ".join(terms), sum(map(len, pieces[:first]))
+            is_varied = len(terms) <= MAX_TERMS_PER_BIGRAM * len(bigrams(run))
+            if is_varied and bigrams(run) != bigrams(" ".join(rest)):
+                kept.append((*nearest(run, templates), len(terms), start, run))
+        kept = without_echoes(kept, min_dice)
+    return [run for *_, run in kept]
+
+
+def without_echoes(runs: list[tuple], min_dice: float) -> list[tuple]:
+    kept = {}
+    for run in sorted(runs):
+        _, name, length, start, _ = run
         places = set(range(start, start + length))
-        owners = [owner for owner, taken, _ in kept for _ in places & taken]
+        owners = [better[1] for better, taken in kept.items() for _ in places & taken]
         if name not in owners and 2 * len(owners) / (len(owners) + length) < min_dice:
-            kept.append((name, places, run))
-    return [run for _, _, run in kept]
+            kept[run] = places
+    return list(kept)
 
 
 def without_pruning(text: str, templates: list[Template], min_dice: float) -> list[dict]:
@@ -90,8 +102,8 @@ def test_licenses_are_found_however_they_are_laid_out(spark):
         wording.BSD_TWO_CLAUSES + wording.BSD_DISCLAIMER: ["BSD-2-Clause"],
         f"{prose(1, 100_000)}\nLicenced under CC BY-NC 4.0": ["CC-BY-NC-4.0"],
         "By Example Org. All rights reserved. Released under the MIT license!": [
-            "LicenseRef-All-Rights-Reserved",
             "MIT",
+            "LicenseRef-All-Rights-Reserved",
         ],
         "She studied at MIT and holds a license to drive under the bridge.": [],
     }
@@ -110,7 +122,7 @@ def test_a_license_of_several_paragraphs_is_found_inside_a_long_text(spark):
         three.replace("\n", " "): ["BSD-3-Clause"],
         three + three: ["BSD-3-Clause"],
         two + three + two: ["BSD-2-Clause", "BSD-3-Clause"],
-        wording.GPL_HEADER.format(version=3).replace(" ", "\n\n"): ["GPL-3.0"],
+        gnu_header("General", "3").replace(" ", "\n\n"): ["GPL-3.0"],
         "again and again\n" * 5000 + two: ["BSD-2-Clause"],
     }
     texts = [f"{prose(0, 1000)}. {stated} {prose(1, 1000)}" for stated in cases]
@@ -120,6 +132,40 @@ def test_a_license_of_several_paragraphs_is_found_inside_a_long_text(spark):
     ]
 
 
+def test_licenses_that_differ_in_a_word_are_told_apart(spark):
+    notice = "This work is licensed under a Creative Commons {} License."
+    cases = {
+        notice.format("Attribution 4.0 International"): "CC-BY-4.0",
+        notice.format("Attribution-NoDerivatives 4.0 International"): "CC-BY-ND-4.0",
+        notice.format("Attribution-NonCommercial-ShareAlike 4.0 International"): "CC-BY-NC-SA-4.0",
+        notice.format("Attribution-NonCommercial-NoDerivs 3.0 Unported"): "CC-BY-NC-ND-3.0",
+        gnu_header("Affero General", "3"): "AGPL-3.0",
+        gnu_header("Lesser General", "3", work="tool"): "LGPL-3.0",
+        gnu_header("Lesser General", "2.1", work="library"): "LGPL-2.1",
+        f"  GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n{prose(0, 900)}": "LGPL-3.0",
+        f"Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n{prose(0, 900)}": "CC0-1.0",
+        "// SPDX-License-Identifier: MIT\nint main;": "MIT",
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "# SPDX-License-Identifier: Zlib": None,
+        "All rights reserved." + wording.BSD_TWO_CLAUSES + wording.BSD_DISCLAIMER[:-9]: "BSD-2-Clause",
+        "All rights reserved." + wording.MIT_GRANT: "MIT",
+        "All rights reserved.": wording.RESERVED,
+    }
+    assert dict(tuples(scan_licenses(documents(spark, list(cases))), "text", "license")) == cases
+
+
+def test_time_is_linear_in_the_notices_of_one_text(spark):
+    def seconds(n_texts: int, n_notices: int) -> float:
+        text = "".join(f"Part {n}.\nReleased under the MIT License.\n" for n in range(n_notices))
+        scanned = scan_licenses(documents(spark, [text] * n_texts, partitions=1))
+        start = time.perf_counter()
+        assert tuples(scanned, "license") == [("MIT",)] * n_texts
+        return time.perf_counter() - start
+
+    in_many_texts = seconds(200, 40)
+    assert seconds(1, 8000) < 5 * in_many_texts
+
+
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, "Released under the ISC License."]
     scanned = scan_licenses(with_clashes(with_odd_ids(documents(spark, texts))))
