@@ -6,9 +6,13 @@ the sets into *neighbourhoods*, and every link inside those is decided on the wh
 A neighbourhood's *core* is the sets within half the allowed distance of its first one. By the
 triangle inequality they are all linked, which takes no comparing however many they are. The other
 sets are compared in tiles of bounded size. Links are counted where they are found, never listed.
+
+The candidates that a bucket connects form a *star*, and only sets that share a star need comparing.
+That keeps a long chain linear. Where the stars overlap so much that comparing the whole
+neighbourhood once moves less text, that is done instead.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -82,7 +86,7 @@ def _classes(
 
 
 def _neighbourhoods(texts: DataFrame, shingle_words: int, search: PathSearch) -> DataFrame:
-    """Each document's ``set_id`` and ``n_copies``, and a ``pivot_id`` if its set has candidates."""
+    """Each document's ``set_id`` and ``n_copies``; with candidates, its ``pivot_id`` and ``stars``."""
     sign = partial(_signed, n=shingle_words, seed=search.seed)
     signed = stage_growing(texts.mapInArrow(sign, SIGNED))
     sets = stage_growing(
@@ -92,7 +96,14 @@ def _neighbourhoods(texts: DataFrame, shingle_words: int, search: PathSearch) ->
             *(F.any_value(same).alias(same) for same in ("samples", "sketch")),
         )
     )
-    pivots = _components(candidate_links(sets, search), "pivot_id")
+    links = candidate_links(sets, search)
+    in_stars = links.select(F.explode(F.array("set_id", "other_id")).alias("set_id"), "other_id")
+    pivots = (
+        _components(links, "pivot_id")
+        .unionByName(in_stars, allowMissingColumns=True)
+        .groupBy("set_id")
+        .agg(F.max("pivot_id").alias("pivot_id"), F.collect_set("other_id").alias("stars"))
+    )
     placed = sets.select("digest", "set_id", "n_copies").join(pivots, "set_id", "left")
     return signed.select("doc_id", "digest").join(stage_growing(placed), "digest").drop("digest")
 
@@ -135,27 +146,29 @@ def _verified(members: DataFrame, n: int, threshold: float, block_sets: int) ->
     paired = members.join(pivots.select("pivot_id", F.col("text").alias("pivot")), "pivot_id")
     is_core = _similarity(F.col("text"), F.col("pivot"), n) > (1 + threshold) / 2
     load = F.greatest(F.octet_length("text") / BLOCK_BYTES, F.lit(1 / block_sets))
-    placed = stage_growing(
-        paired.select(
-            "set_id", "pivot_id", "n_copies", is_core.alias("is_core"), load.alias("load")
-        )
-    )
-
-    def total(column: str, in_core: bool) -> Column:
-        return F.sum(F.when(F.col("is_core") == in_core, F.col(column)).otherwise(0))
-
-    extents = placed.groupBy("pivot_id").agg(
-        total("n_copies", True).alias("core_copies"),
-        F.ceil(total("load", True)).alias("core_blocks"),
-        F.ceil(total("load", False)).alias("fringe_blocks"),
+    placed = paired.withColumns({"is_core": is_core, "load": load})
+    placed = stage_growing(placed.drop("text", "pivot"))
+
+    # A group is a star, or with a null for that a whole neighbourhood.
+    whole = F.array(F.lit(None).cast("long"))
+    group_id = F.xxhash64("pivot_id", "star").alias("group_id")
+    groups = stage_growing(_extents(placed.withColumn("star", F.explode(F.concat(whole, "stars")))))
+    extra_load = F.when(F.isnull("star"), -F.col("tiled_load")).otherwise(F.col("tiled_load"))
+    neighbourhoods = groups.groupBy("pivot_id").agg(
+        F.max("core_copies").alias("core_copies"), (F.sum(extra_load) < 0).alias("by_stars")
     )
-    placed = placed.join(stage_growing(extents), "pivot_id")
+    placed = stage_growing(placed.join(stage_growing(neighbourhoods), "pivot_id"))
     in_core = placed.where("is_core").select(
         "set_id",
         F.col("pivot_id").alias("other_id"),
         (F.col("core_copies") - F.col("n_copies")).alias("n_links"),
     )
-    compared = placed.where(F.col("fringe_blocks") > 0)
+    compared = (
+        placed.withColumn("star", F.explode_outer(F.when(F.col("by_stars"), F.col("stars"))))
+        .select("*", group_id)
+        .join(groups.select(group_id, "core_blocks", "fringe_blocks"), "group_id")
+        .where(F.col("fringe_blocks") > 0)
+    )
     tiles = _tiles(compared.join(members.select("set_id", "text"), "set_id"))
     by_tile = tiles.repartition("tile").sortWithinPartitions("tile", "set_id")
     return in_core.unionByName(
@@ -163,6 +176,21 @@ def _verified(members: DataFrame, n: int, threshold: float, block_sets: int) ->
     )
 
 
+def _extents(members: DataFrame) -> DataFrame:
+    """Each group's blocks, and the load of all the texts that its tiles would hold."""
+
+    def total(column: str, in_core: bool) -> Column:
+        return F.sum(F.when(F.col("is_core") == in_core, F.col(column)).otherwise(0))
+
+    core, fringe = total("load", True), total("load", False)
+    return members.groupBy("pivot_id", "star").agg(
+        total("n_copies", True).alias("core_copies"),
+        F.ceil(core).alias("core_blocks"),
+        F.ceil(fringe).alias("fringe_blocks"),
+        (fringe * (F.ceil(fringe) + F.ceil(core)) + core * F.ceil(fringe)).alias("tiled_load"),
+    )
+
+
 def _similarity(one: Column, other: Column, n: int) -> Column:
     @F.arrow_udf("double")
     def jaccard(texts: pa.Array, other_texts: pa.Array) -> pa.Array:
@@ -187,7 +215,8 @@ def _tiles(members: DataFrame) -> DataFrame:
     partnered = members.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
     blocks = F.sort_array(F.array(block, "partner"))
     return partnered.select(
-        F.xxhash64("pivot_id", blocks).alias("tile"),
+        F.xxhash64("group_id", blocks).alias("tile"),
+        F.filter("stars", lambda star: star < F.col("star")).alias("earlier_stars"),
         F.signum(block - F.col("partner")).alias("side"),
         "set_id",
         "n_copies",
@@ -198,17 +227,23 @@ def _tiles(members: DataFrame) -> DataFrame:
 def _compare_tiles(
     batches: Iterator[pa.RecordBatch], n: int, threshold: float
 ) -> Iterator[pa.RecordBatch]:
-    """Compare the two sides of each tile. A block paired with itself has side 0."""
+    """Compare the two sides of each tile. A block paired with itself has side 0.
+
+    A pair that shares several stars counts only in the first of them.
+    """
     for batch in whole_groups(small_batches(batches), "tile"):
         all_sets = shingle_sets(batch["text"], n)
         set_ids, n_copies, sides = (
             batch[name].to_numpy() for name in ("set_id", "n_copies", "side")
         )
+        earlier_stars = batch["earlier_stars"].to_numpy(zero_copy_only=False)
         other_ids, n_links = np.zeros((2, len(batch)), np.int64)
         for start, size in zip(*runs_of(batch["tile"].to_numpy())):
             tile = slice(start, start + size)
             is_link = _similarities(all_sets[tile]) >= threshold
             is_link &= (sides[tile, None] == -sides[tile]) & ~np.eye(size, dtype=bool)
+            if sum(map(len, earlier_stars[tile])) > 1:
+                is_link &= _overlaps(earlier_stars[tile]) == 0
             n_links[tile] = is_link @ n_copies[tile]
             other_ids[tile] = set_ids[tile][_first_connected(is_link)]
         linked = pa.record_batch({"set_id": set_ids, "other_id": other_ids, "n_links": n_links})
@@ -217,10 +252,15 @@ def _compare_tiles(
 
 def _similarities(sets: list[np.ndarray]) -> np.ndarray:
     """The matrix of Jaccard similarities between different sets."""
-    sizes = np.fromiter(map(len, sets), np.int64)
+    sizes, common = np.fromiter(map(len, sets), np.int64), _overlaps(sets)
+    return np.divide(common, sizes[:, None] + sizes - common, out=common)
+
+
+def _overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """The matrix of the numbers of tokens that different sets share."""
     tokens = np.concatenate(sets)
     order = np.argsort(tokens)
-    holders = owners_of(sizes)[order]
+    holders = owners_of(np.fromiter(map(len, sets), np.int64))[order]
     starts, n_holders = runs_of(tokens[order])
 
     common = np.zeros((len(sets), len(sets)))
@@ -235,7 +275,7 @@ def _similarities(sets: list[np.ndarray]) -> np.ndarray:
         holdings = np.zeros((len(some), len(sets)), np.float32)
         holdings[owners_of(n_holders[some]), holders[ranges(starts[some], n_holders[some])]] = 1
         common += holdings.T @ holdings
-    return np.divide(common, sizes[:, None] + sizes - common, out=common)
+    return common
 
 
 def _first_connected(is_link: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from tariffmill.llm import jaccard
 from tariffmill.llm.chosen_path import PathSearch
 from tariffmill.llm.jaccard import similarity_classes
 from tariffmill.llm.queries import near_duplicate_classes
@@ -64,6 +65,24 @@ def test_copies_crowds_boilerplate_and_chains(spark, options):
     assert_same_rows(classes, by_all_pairs(dict(enumerate(texts))))
 
 
+def test_a_chain_twice_as_long_puts_twice_the_texts_in_tiles(spark, monkeypatch):
+    n_tiled, tiles = [], jaccard._tiles
+
+    def count_tiles_too(members):
+        n_tiled.extend(tiles(members).where(ids).count() for ids in ("set_id < 700", "set_id >= 700"))
+        return tiles(members)
+
+    def chain(n_texts: int) -> list[str]:
+        whole = prose(n_texts, 5 * n_texts + 104).split()
+        return [" ".join(whole[start : start + 104]) for start in range(0, 5 * n_texts, 5)]
+
+    monkeypatch.setattr(jaccard, "_tiles", count_tiles_too)
+    texts = chain(700) + chain(1400)
+    classes = similarity_classes(documents(spark, texts), block_sets=32)
+    assert_same_rows(classes, by_all_pairs(dict(enumerate(texts))))
+    assert n_tiled[1] < 2.3 * n_tiled[0]
+
+
 def test_pairs_exactly_at_the_threshold_link_and_those_just_below_do_not(spark):
     texts, expected = [], []
     for seed in range(200):
