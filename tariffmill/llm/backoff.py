@@ -8,15 +8,21 @@
 There are several n-grams for every word, so they travel in columns and not in rows of their own.
 Documents are dealt into *blocks* by id, and a row holds a block's distinct n-grams of one order and
 partition. That also sums them before the shuffle: the commonest n-gram has one entry per block.
+
+A block is never cut into more than a fixed number of rows. Where there are more partitions than
+that, n-grams reach them through *relays*, each of which merges the rows of some blocks for a span of
+partitions and asks on in their place. So the rows grow in proportion to the corpus, and every
+group holds about one block's n-grams. :mod:`ngram_tables` has the form with one row per n-gram.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tariffmill.llm.batches import (
@@ -37,8 +43,30 @@ COMPRESSED = "doc_id long, text binary"
 EXPLODED = "block long, n long, partition long, grams binary, counts binary"
 JOINED = "block long, n long, partition long, counts binary"
 SUMMED = "doc_id long, n_words long, log_score double, n_matched array<long>"
-# The block of n-grams that are counted but need no answer.
-TRAINING_BLOCK = -1
+# Hashing deals groups unevenly, so there are spare tasks to keep several from meeting in one.
+TASKS_PER_BLOCK = 2
+
+
+class _Routing(NamedTuple):
+    """A step on the way to ``n_partitions`` hash ranges, at which a row is for a ``span`` of them."""
+
+    n_partitions: int
+    fan: int
+    span: int = 1
+
+    def rows(self, block: int, n: int, grams: np.ndarray, counts: np.ndarray) -> Iterator[dict]:
+        """Cut sorted n-grams and their counts into one row for each span."""
+        width = np.uint64(np.iinfo(np.uint64).max // self.n_partitions)
+        spans = grams // width // np.uint64(self.span)
+        for start, size in zip(*runs_of(spans)):
+            some = slice(start, start + size)
+            yield {
+                "block": block,
+                "n": n,
+                "partition": int(spans[start]),
+                "grams": _packed(np.diff(grams[some], prepend=np.uint64(0))),
+                "counts": _packed(counts[some]),
+            }
 
 
 def backoff_scores(
@@ -48,6 +76,7 @@ def backoff_scores(
     order: int = 3,
     backoff: float = 0.4,
     block_bytes: int = 12 << 20,
+    fan: int = 256,
 ) -> DataFrame:
     """Score each document: ``doc_id``, ``n_words``, ``log_score``, ``perplexity``, ``n_matched``.
 
@@ -61,33 +90,39 @@ def backoff_scores(
     otherwise every n-gram would vouch for itself.
 
     A text without words, such as a null one, has a ``log_score`` of 0 and a null ``perplexity``.
-    Rows without an id are left out, and rows that share one are one document.
+    Rows without an id are left out, rows that share one are one document, and an empty table gives
+    no rows. ``block_bytes`` and ``fan``, the most rows that a block is cut into for each order,
+    only divide the work.
     """
-    if order < 1 or not 0 < backoff <= 1:
-        raise ValueError("The order must be at least 1, and the backoff in (0, 1]")
+    if order < 1 or not 0 < backoff <= 1 or fan < 2:
+        raise ValueError("The order must be at least 1, the fan 2, and the backoff in (0, 1]")
     is_own_model = training is None
     blocks, n_blocks = _blocks(docs, block_bytes)
     n_partitions = n_blocks
     if not is_own_model:
         training_blocks, n_training_blocks = _blocks(training, block_bytes)
         n_partitions += n_training_blocks
+    routing = _Routing(n_partitions, fan)
+    while routing.span * fan < n_partitions:
+        routing = routing._replace(span=routing.span * fan)
 
     def exploded(texts: DataFrame, is_counted: bool) -> DataFrame:
         def explode(block: pa.Table) -> pa.Table:
-            return pa.Table.from_pylist(list(_explode(block, order, n_partitions, is_counted)))
+            return pa.Table.from_pylist(list(_explode(block, order, routing, is_counted)))
 
         return texts.groupBy("block").applyInArrow(explode, EXPLODED)
 
     grams = exploded(blocks, is_own_model)
     if not is_own_model:
         counted = exploded(training_blocks, True)
-        grams = grams.unionByName(counted.withColumn("block", F.lit(TRAINING_BLOCK).cast("long")))
-    joined = grams.groupBy("n", "partition").applyInArrow(_join_counts, JOINED)
+        grams = grams.unionByName(counted.withColumn("block", F.col("block") + n_blocks))
+    joined = _with_counts(grams, routing).where(F.col("block") < n_blocks)
 
     def sum_scores(block: pa.Table, counts: pa.Table) -> pa.Table:
         return _sum_scores(block, counts, order, backoff, is_own_model)
 
-    answered = blocks.groupBy("block").cogroup(joined.groupBy("block"))
+    returned = joined.repartition(TASKS_PER_BLOCK * n_blocks, "block")
+    answered = blocks.groupBy("block").cogroup(returned.groupBy("block"))
     summed = stage(answered.applyInArrow(sum_scores, SUMMED))
     if is_own_model:
         n_known = F.lit(summed.agg(F.sum("n_words")).first()[0] or 0) - F.col("n_words")
@@ -106,7 +141,8 @@ def _blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     n_bytes = texts.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
     n_blocks = n_bytes // block_bytes + 1
     block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))
-    return texts.mapInArrow(_compressed, COMPRESSED).withColumn("block", block), n_blocks
+    dealt = texts.mapInArrow(_compressed, COMPRESSED).withColumn("block", block)
+    return dealt.repartition(TASKS_PER_BLOCK * n_blocks, "block"), n_blocks
 
 
 def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,32 +173,55 @@ def _gram_starts(n_words: np.ndarray, n: int) -> np.ndarray:
     return ranges(starts_of(n_words), np.maximum(n_words - n + 1, 0))
 
 
-def _explode(block: pa.Table, order: int, n_partitions: int, is_counted: bool) -> Iterator[dict]:
+def _explode(block: pa.Table, order: int, routing: _Routing, is_counted: bool) -> Iterator[dict]:
     hashes, n_words = _block_words(block)
-    width = np.uint64(np.iinfo(np.uint64).max // n_partitions)
     for n in range(1, order + 1):
         found = gram_hashes(hashes, n)[_gram_starts(n_words, n)]
         grams, counts = np.unique(found, return_counts=True)
-        for start, size in zip(*runs_of(grams // width)):
-            some = slice(start, start + size)
-            yield {
-                "block": block["block"][0].as_py(),
-                "n": n,
-                "partition": int(grams[start] // width),
-                "grams": _packed(np.diff(grams[some], prepend=np.uint64(0))),
-                "counts": _packed(counts[some] * is_counted),
-            }
+        yield from routing.rows(block["block"][0].as_py(), n, grams, counts * is_counted)
+
+
+def _with_counts(grams: DataFrame, routing: _Routing) -> DataFrame:
+    """Answer each row with the total counts of its n-grams, in their order."""
+
+    def in_relays(rows: DataFrame, relay: Column) -> GroupedData:
+        keys, n_tasks = ("n", "partition", "relay"), TASKS_PER_BLOCK * routing.n_partitions
+        return rows.withColumn("relay", relay).repartition(n_tasks, *keys).groupBy(*keys)
+
+    def join_counts(asked: pa.Table) -> pa.Table:
+        _, counts, places = _merged(asked)
+        return _answered(asked, counts, places)
+
+    relays = in_relays(grams, F.col("block") % routing.span)
+    if routing.span == 1:
+        return relays.applyInArrow(join_counts, JOINED)
+    onward = routing._replace(span=routing.span // routing.fan)
+
+    def ask_on(asked: pa.Table) -> pa.Table:
+        relay, n = (asked[key][0].as_py() for key in ("relay", "n"))
+        return pa.Table.from_pylist(list(onward.rows(relay, n, *_merged(asked)[:2])))
+
+    def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        counts = np.concatenate(list(map(_unpacked, answers.sort_by("onward")["counts"])))
+        return _answered(asked, counts, _merged(asked)[2])
+
+    answers = _with_counts(relays.applyInArrow(ask_on, EXPLODED), onward)
+    wider = F.call_function("div", F.col("partition"), F.lit(routing.fan))
+    returned = answers.withColumns({"onward": F.col("partition"), "partition": wider})
+    return relays.cogroup(in_relays(returned, F.col("block"))).applyInArrow(pass_back, JOINED)
+
+
+def _merged(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The count table of some rows, as n-grams and counts, and where each row's n-grams are in it."""
+    asked = [np.cumsum(_unpacked(grams)) for grams in rows["grams"]]
+    grams, places = np.unique(np.concatenate(asked), return_inverse=True)
+    counts = np.bincount(places, np.concatenate(list(map(_unpacked, rows["counts"]))))
+    return grams, counts, np.split(places, np.cumsum(list(map(len, asked)))[:-1])
 
 
-def _join_counts(partition: pa.Table) -> pa.Table:
-    """Build one partition of the count table, and answer each block in the order that it asked."""
-    asked = [np.cumsum(_unpacked(grams)) for grams in partition["grams"]]
-    _, table_rows = np.unique(np.concatenate(asked), return_inverse=True)
-    count_table = np.bincount(table_rows, np.concatenate(list(map(_unpacked, partition["counts"]))))
-    answers = np.split(count_table[table_rows], np.cumsum(list(map(len, asked)))[:-1])
-    joined = partition.select(["block", "n", "partition"])
-    joined = joined.append_column("counts", pa.array(map(_packed, answers), pa.binary()))
-    return joined.filter(partition["block"].to_numpy() != TRAINING_BLOCK)
+def _answered(rows: pa.Table, counts: np.ndarray, places: list[np.ndarray]) -> pa.Table:
+    answers = pa.array((_packed(counts[own]) for own in places), pa.binary())
+    return rows.select(["block", "n", "partition"]).append_column("counts", answers)
 
 
 def _sum_scores(

@@ -5,7 +5,9 @@ from collections import Counter
 
 import pytest
 
+from tariffmill.llm import backoff
 from tariffmill.llm.backoff import backoff_scores
+from tariffmill.llm.ngram_tables import count_table, table_scores
 from tariffmill.llm.queries import language_model_scores
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, with_odd_ids, words
 from tests.support import assert_same_rows, stored
@@ -71,6 +73,33 @@ def test_a_training_corpus_gives_all_the_counts(spark, n_training):
     assert_same_rows(scores.select(*SCORED), by_recursion(dict(enumerate(texts)), training))
 
 
+@pytest.mark.parametrize("training", [None, [prose(seed, 30, 8) for seed in range(30)]])
+def test_relays_give_the_same_scores_and_bound_every_cut(spark, monkeypatch, training):
+    n_rows, with_counts = [], backoff._with_counts
+
+    def count_rows_too(grams, routing):
+        n_rows.append(grams.groupBy("block", "n").count().agg({"count": "max"}).first()[0])
+        return with_counts(grams, routing)
+
+    monkeypatch.setattr(backoff, "_with_counts", count_rows_too)
+    texts = [prose(seed, seed % 50, 4 + seed % 9) for seed in range(70)]
+    counted = training and documents(spark, training)
+    scores = backoff_scores(documents(spark, texts), counted, block_bytes=1000, fan=3)
+    assert_same_rows(scores.select(*SCORED), by_recursion(dict(enumerate(texts)), training))
+    assert len(n_rows) == (3 if training else 2) and n_rows[0] <= 3
+
+
+@pytest.mark.parametrize(("order", "n_training"), [(1, 60), (4, 60), (3, 0)])
+def test_a_saved_count_table_scores_other_documents(spark, tmp_path, order, n_training):
+    texts = [*ODD_TEXTS, *(prose(seed, 30, 12).upper() for seed in range(40)), prose(0, 20_000, 9)]
+    training = [prose(seed, 30, 8) for seed in range(n_training)]
+    count_table(documents(spark, training), order=order).write.parquet(str(tmp_path / "model"))
+    docs = with_clashes(with_odd_ids(documents(spark, texts)))
+    scores = table_scores(docs, spark.read.parquet(str(tmp_path / "model")), order=order)
+    expected = by_recursion(dict(enumerate(texts)), training, order)
+    assert_same_rows(scores.drop("perplexity"), [(i, n, total) for i, n, _, total in expected])
+
+
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, prose(0, 100_000, 50), prose(1, 500, 50)]
     scores = backoff_scores(with_clashes(with_odd_ids(documents(spark, texts))), block_bytes=20_000)
