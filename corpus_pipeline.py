@@ -1,34 +1,38 @@
 """From raw documents to packed training sequences, with the operators of ``tariffmill.llm``.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All but
-the last return the columns that they were given. Rows without a ``doc_id`` go at line
-deduplication, where rows that share one also become one; documents without words go at mixing.
+the last return the columns that they were given. In every stage a text is read whole however long
+it is, a null text counts as an empty one, an empty table gives an empty one, and further columns
+have no effect whatever they are called.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tariffmill.llm.documents import one_row_per_id, read_table
 from tariffmill.llm.jaccard import similarity_classes
 from tariffmill.llm.lines import apply_bitmaps, keep_bitmaps
 from tariffmill.llm.mixing import mix_sources
-from tariffmill.llm.packing import cut_documents, pack_pieces
+from tariffmill.llm.packing import build_sequences, cut_documents, pack_pieces
 from tariffmill.llm.recipe import mixture_levels
 from tariffmill.llm.toxicity import THRESHOLD, toxicity_score, train_toxicity
 from tariffmill.workspace import stage
 
-# The share of the cleaned corpus's words that the mixture takes, each document at most once.
-MIXTURE_SHARE = 0.8
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the folder's ``labels``, and keep the documents that score below it."""
+    """Learn toxicity from the folder's ``labels``, and keep the documents that score below it.
+
+    Each row is judged alone, by its worst passage, so repeated rows and null ids stay.
+    """
     machine = train_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(toxicity_score(machine) < THRESHOLD)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take the lines that many documents share out of all of them, and recount ``n_chars``."""
+    """Take the lines that many documents share out of all of them, and recount ``n_chars``.
+
+    Rows without a ``doc_id`` go, and rows that share one become one.
+    """
     cleaned = apply_bitmaps(docs, keep_bitmaps(docs))
     if "n_chars" not in docs.columns:
         return cleaned
@@ -36,20 +40,43 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies."""
+    """Keep the document with the smallest id of each class of near copies.
+
+    Texts without words are one class. Ids are treated as in :func:`drop_common_lines`.
+    """
     firsts = similarity_classes(docs).where(F.col("doc_id") == F.col("class_id"))
     return one_row_per_id(docs).join(firsts, "doc_id", "left_semi")
 
 
-def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that bring domains, languages and sources to the recipe's weights."""
-    chosen = mix_sources(docs, mixture_levels(), budget_share=MIXTURE_SHARE)
-    return one_row_per_id(docs).join(chosen.hint("merge"), "doc_id", "left_semi")
+def mix_to_weights(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    *,
+    budget_words: int | None = None,
+    max_epochs: int = 4,
+) -> DataFrame:
+    """Give one row for each use of a document in a mixture with the recipe's weights.
+
+    The mixture has ``budget_words``, by default as many as ``docs``. A document of a scarce source
+    is used up to ``max_epochs`` times, and one without words never. Ids are treated as in
+    :func:`drop_common_lines`.
+    """
+    uses = mix_sources(docs, mixture_levels(), budget_tokens=budget_words, max_epochs=max_epochs)
+    rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
+    return rows.join(uses.select("doc_id").hint("merge"), "doc_id").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a training sequence."""
-    return pack_pieces(cut_documents(docs))
+    """Tokenize the documents and give each piece its place in a training sequence.
+
+    Rows that share a ``doc_id`` are uses of one document, which is tokenized once and placed once
+    for each ``epoch``. Rows without an id go, and an empty text is a piece of one id.
+    """
+    pieces = stage(cut_documents(docs).drop("ids"))
+    places = pack_pieces(pieces.join(docs.select("doc_id").hint("merge"), "doc_id"))
+    uses = Window.partitionBy("doc_id", "piece").orderBy("sequence_id", "offset")
+    return places.withColumn("epoch", F.row_number().over(uses) - 1)
 
 
 STAGES = [
@@ -61,9 +88,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, each to the Parquet of the one before."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, **mixture: int) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, each to the Parquet of the one before.
+
+    ``mixture`` may set the options of :func:`mix_to_weights`.
+    """
+    return _outputs(spark, sf_dir, mixture)["packing"]
+
+
+def training_sequences(spark: SparkSession, sf_dir: str, **mixture: int) -> DataFrame:
+    """:func:`run`, and return what a trainer reads: each sequence's token ``ids``."""
+    outputs = _outputs(spark, sf_dir, mixture)
+    return build_sequences(cut_documents(outputs["mixing"]), outputs["packing"])
+
+
+def _outputs(spark: SparkSession, sf_dir: str, mixture: dict[str, int]) -> dict[str, DataFrame]:
+    outputs, docs = {}, read_table(spark, sf_dir, "documents")
+    for name, apply in STAGES:
+        options = mixture if apply is mix_to_weights else {}
+        outputs[name] = docs = stage(apply(spark, docs, sf_dir, **options))
+    return outputs
