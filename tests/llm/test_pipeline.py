@@ -1,12 +1,19 @@
 """The stages together, on a corpus with one planted case for each."""
 
+import os
+from collections import Counter
+
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tariffmill.llm.documents import one_row_per_id
+from tariffmill.llm.recipe import DOMAIN_SOURCES, DOMAIN_WEIGHTS
 from tariffmill.workspace import stage
 from tests.llm.corpora import DOCUMENTS, edited, prose, with_clashes, with_odd_ids, words
-from tests.support import arrow_table, frame, records, tuples
+from tests.support import arrow_table, assert_same_rows, frame, records, tuples
 
 SIZED_DOCUMENTS = f"{DOCUMENTS}, n_chars long"
 LABELS = "doc_id long, toxic int"
@@ -18,30 +25,61 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     # The insults are made up for the test.
     texts |= {doc_id: f"you dolt you ninny {texts[doc_id]}" for doc_id in toxic}
     texts |= {200: texts[1], 201: edited(prose(2, 120, 500), 0, 1), 202: None, 203: ""}
+    texts |= {204: prose(204, 50_000, 500), 205: f"{prose(205, 50_000, 500)} you dolt you ninny"}
+    toxic.add(205)
     labels = [(doc_id, int(doc_id in toxic)) for doc_id in range(150)]
     pq.write_table(arrow_table(LABELS, labels), tmp_path / "labels.parquet")
     rows = [(i, text, ("en", "de", None)[i % 3], f"src{i % 7}", 0) for i, text in texts.items()]
     docs = with_clashes(with_odd_ids(frame(spark, SIZED_DOCUMENTS, rows)))
 
-    kept, columns = {}, docs.dtypes
+    kept, n_words, columns = {}, {}, docs.dtypes
     for name, apply in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
         docs = stage(apply(spark, docs, str(tmp_path)))
-        kept[name] = {row["doc_id"]: row for row in records(docs)}
+        rows = records(docs)
+        kept[name] = {row["doc_id"]: row for row in rows}
+        n_words[name] = sum(len(words(row.get("text"))) for row in rows)
 
     assert set(kept["toxicity"]) == {None, *texts} - toxic
     assert set(kept["line_dedup"]) == set(texts) - toxic
     assert kept["line_dedup"][1]["text"] == prose(1, 120, 500)
     assert kept["line_dedup"][1]["n_chars"] == len(prose(1, 120, 500))
     assert set(kept["near_duplicates"]) == set(texts) - toxic - {200, 201, 203}
-    before, after = (
-        sum(len(words(row["text"])) for row in kept[name].values())
-        for name in ("near_duplicates", "mixing")
-    )
-    assert set(kept["mixing"]) < set(kept["near_duplicates"]) and 0.8 <= after / before < 0.9
+    assert set(kept["mixing"]) < set(kept["near_duplicates"])
+    assert n_words["near_duplicates"] <= n_words["mixing"] < n_words["near_duplicates"] + 53_000
     assert set(kept["packing"]) == set(kept["mixing"])
 
 
+def test_stored_tables_become_sequences_in_the_weights_of_the_recipe(spark, large_dir, monkeypatch):
+    staged = []
+
+    def stage_and_note(rows):
+        staged.append(stage(rows))
+        return staged[-1]
+
+    monkeypatch.setattr(corpus_pipeline, "stage", stage_and_note)
+    sequences = corpus_pipeline.training_sequences(spark, large_dir).toArrow()
+    distinct, mixed = map(records, staged[2:4])
+    domains = {source: domain for domain, names in DOMAIN_SOURCES.items() for source in names}
+    n_words = Counter()
+    for row in mixed:
+        n_words[domains.get(row["source"], "web")] += len(words(row["text"]))
+    budget = sum(len(words(row["text"])) for row in distinct)
+    assert n_words.total() == pytest.approx(budget, rel=0.05)
+    shares = {domain: n / n_words.total() for domain, n in n_words.items()}
+    assert shares == pytest.approx(DOMAIN_WEIGHTS, abs=0.01)
+
+    uses = Counter(row["doc_id"] for row in mixed)
+    epochs = [(doc_id, epoch) for doc_id, n in uses.items() for epoch in range(n)]
+    assert_same_rows(staged[-1].where("piece = 0").select("doc_id", "epoch"), epochs)
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    expected = Counter({2: len(mixed)})
+    for text in tokenizer.encode_batch_fast([r["text"] for r in mixed], add_special_tokens=False):
+        expected.update(text.ids)
+    assert Counter(pc.list_flatten(sequences["ids"]).to_numpy().tolist()) == expected
+    assert pc.max(pc.list_value_length(sequences["ids"])).as_py() == 1024
+
+
 def test_an_empty_folder_of_tables_gives_no_pieces(spark, tmp_path):
     pq.write_table(arrow_table(SIZED_DOCUMENTS, []), tmp_path / "documents.parquet")
     pq.write_table(arrow_table(LABELS, []), tmp_path / "labels.parquet")
