@@ -6,7 +6,7 @@ and a fixed number of passes. Each pass is a projection that reads the last one'
 places, which keeps Spark from merging them and computing that array again for every item.
 """
 
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +27,21 @@ def page_products(pages: DataFrame, table: Column) -> DataFrame:
     Pages need their ``chapter``. Their columns are followed by ``row_no``, ``hs_code``, the six
     levels and ``unit2``.
     """
-    return _products(_repaired(pages.withColumn(_ROWS, _outline(table))), pages.columns)
+    passes, products = _plan()
+    worked = pages.withColumn(_ROWS, table)
+    for columns in passes:
+        worked = worked.withColumns(columns)
+    return worked.select(*pages.columns, F.inline(products))
 
 
-def _outline(table: Column) -> Column:
+@cache
+def _plan() -> tuple[list[dict[str, Column]], Column]:
+    """The passes and their outcome. They take thousands of calls to build, and never differ."""
+    repairs = [{_ROWS: rows} for rows in (_outline(), _filled_from_below(), _sorted_by_code())]
+    return [*repairs, _headers_found()], _products()
+
+
+def _outline() -> Column:
     """The body rows that take part in the hierarchy, with their cells named."""
 
     def named(cells: Column, row_no: Column) -> Column:
@@ -42,13 +53,13 @@ def _outline(table: Column) -> Column:
         is_left_out = outline.is_caption(row.getField) | outline.is_too_deep(row.getField)
         return row.isNotNull() & ~is_left_out
 
-    return F.filter(F.transform(table, named), takes_part)
+    return F.filter(F.transform(_ROWS, named), takes_part)
 
 
-def _repaired(pages: DataFrame) -> DataFrame:
-    """Fill each page's blanks, and sort its rows by their codes."""
+def _filled_from_below() -> Column:
+    """The rows with their names repaired. A major that must come from above is left null."""
 
-    def filled_from_below(row: Column, index: Column) -> Column:
+    def filled(row: Column, index: Column) -> Column:
         below = F.get(_ROWS, index + 1)
         next_major, next_name = (F.coalesce(below[cell], F.lit("")) for cell in ("major", "name"))
         source = outline.major_source(row["major"], row["name"], next_name)
@@ -60,6 +71,12 @@ def _repaired(pages: DataFrame) -> DataFrame:
             *(row[cell].alias(cell) for cell in ("row_no", "minor", "unit2")),
         )
 
+    return F.transform(_ROWS, filled)
+
+
+def _sorted_by_code() -> Column:
+    """The rows with their whole codes, in the order of these."""
+
     def coded(major: Column, index: Column) -> Column:
         def cell(name: str, offset: int = 0) -> Column:
             return F.get(_ROWS, index + offset)[name]
@@ -68,13 +85,11 @@ def _repaired(pages: DataFrame) -> DataFrame:
         kept = (cell(name).alias(name) for name in ("row_no", "depth", "name", "unit2"))
         return F.struct(code.alias("code"), *kept, outline.is_product(cell).alias("is_leaf"))
 
-    rows = F.transform(forward_fill(F.col(_ROWS)["major"]), coded)
-    half_filled = pages.withColumn(_ROWS, F.transform(_ROWS, filled_from_below))
-    return half_filled.withColumn(_ROWS, F.sort_array(rows))
+    return F.sort_array(F.transform(forward_fill(F.col(_ROWS)["major"]), coded))
 
 
-def _products(pages: DataFrame, columns: list[str]) -> DataFrame:
-    """Label and list the products. In the order of codes, rows with one prefix are neighbours."""
+def _headers_found() -> dict[str, Column]:
+    """For each prefix length, the headers that each row finds among its neighbours by code."""
     rows = F.col(_ROWS)
 
     def only_headers(length: int, run: Column) -> Column:
@@ -88,6 +103,16 @@ def _products(pages: DataFrame, columns: list[str]) -> DataFrame:
         own, before = (code_prefix(F.get(rows, at)["code"], length) for at in (index, index - 1))
         return own != before
 
+    return {
+        f"_found{n}": over_runs(rows, partial(has_new_prefix, n), partial(only_headers, n))
+        for n in sorted(set().union(*KEY_LENGTHS.values()))
+    }
+
+
+def _products() -> Column:
+    """The products, each with its own name and those that it inherits."""
+    rows = F.col(_ROWS)
+
     def inherited(level: int, index: Column) -> Column:
         found = (F.col(f"_found{length}")[index] for length in KEY_LENGTHS[level])
         return F.coalesce(*(headers[LEVELS[level]] for headers in found))
@@ -106,9 +131,4 @@ def _products(pages: DataFrame, columns: list[str]) -> DataFrame:
         product = F.struct(*(value.alias(name) for name, value in fields.items()))
         return F.when(cell("is_leaf"), product)
 
-    found = {
-        f"_found{n}": over_runs(rows, partial(has_new_prefix, n), partial(only_headers, n))
-        for n in sorted(set().union(*KEY_LENGTHS.values()))
-    }
-    products = F.transform(forward_fill(F.transform(rows, range_header)), labelled)
-    return pages.withColumns(found).select(*columns, F.inline(F.array_compact(products)))
+    return F.array_compact(F.transform(forward_fill(F.transform(rows, range_header)), labelled))

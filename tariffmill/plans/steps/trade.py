@@ -62,9 +62,9 @@ def union_response_pages(
     The pulls that are left out because their chain is broken go to the ``broken_pulls`` report.
     """
     folder = output_folder(spark, output_dir)
-    followed, rows = CursorIndex(Inputs(spark, data_dir), folder).read()
-    write_report(followed.broken_pulls(), folder, "broken_pulls")
-    return rows
+    reading = CursorIndex(Inputs(spark, data_dir), folder).read()
+    write_report(reading.followed.broken_pulls(), folder, "broken_pulls")
+    return reading.rows
 
 
 def period_filter(

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tariffmill.functions.urls import DEFAULT_SITE
 from tariffmill.operators.catalog import MONTHS, PRODUCT_CATEGORY, listed_periods
 from tariffmill.operators.crawls import FIRST_CHAPTER, LAST_CHAPTER
-from tariffmill.operators.facts import Lookups, describe, product_pairs
-from tariffmill.operators.pairing import SHARD
+from tariffmill.operators.facts import Lookups, describe, product_observations
+from tariffmill.operators.pairing import SHARD, crowded_cells, pair_measures
 from tariffmill.plans.masters import audit_and_publish, build_yearly_masters, edition_release
 from tariffmill.schemas import FACT_SCHEMA, PERIOD
 from tariffmill.sinks.delivery import Delivery
@@ -35,10 +35,11 @@ def current_pairs(
     """
     in_periods = in_partitions(PERIOD, periods)
     listed = listed_periods(lookups.catalog, lookups.category).where(in_periods)
-    followed, rows = CursorIndex(inputs, folder).read(periods)
+    followed, rows, parsed = CursorIndex(inputs, folder).read(periods)
     with reporting(followed.unloaded(listed), folder, "unloaded_datasets"):
+        pairs = pair_measures(product_observations(rows, lookups), crowded_cells(parsed))
         # Repeating the filter lets Spark skip the masters of other years.
-        yield stage(product_pairs(rows, lookups)).where(in_periods)
+        yield stage(pairs).where(in_periods)
 
 
 def publish_months(

@@ -1,7 +1,10 @@
 """Partitioned Parquet tables in which a write replaces only the partitions it concerns."""
 
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -31,11 +34,12 @@ def in_partitions(columns: Sequence[str], partitions: Collection[Partition]) ->
     values = sorted({partition[0] for partition in partitions})
     if all(len(partition) == 1 for partition in partitions):
         return F.col(first).isin(values)
-    condition = F.lit(False)
+    alike = defaultdict(list)
     for value in values:
-        below = [partition[1:] for partition in partitions if partition[0] == value]
-        condition |= (F.col(first) == value) & in_partitions(rest, below)
-    return F.col(first).isin(values) & condition
+        below = frozenset(partition[1:] for partition in partitions if partition[0] == value)
+        alike[below].append(value)
+    cases = [F.col(first).isin(some) & in_partitions(rest, below) for below, some in alike.items()]
+    return cases[0] if len(cases) == 1 else F.col(first).isin(values) & reduce(or_, cases)
 
 
 @dataclass(frozen=True)

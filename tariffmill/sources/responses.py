@@ -3,6 +3,8 @@
 Everything here is a built-in expression, so bodies are parsed in the JVM without a shuffle.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -123,26 +125,35 @@ def header_layouts(responses: DataFrame) -> DataFrame:
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    columns = {
-        name: blank_to_null(_unescape(F.get("fields", F.col("positions")[index])))
-        for index, name in enumerate(RESPONSE_HEADERS)
-    }
     split = lines.withColumn("fields", _fields(F.col("line")))
-    return split.withColumns(columns).drop("fields", "positions")
+    return split.withColumns(_picked_fields()).drop("fields", "positions")
 
 
 def _lines(responses: DataFrame) -> DataFrame:
     """The CSV lines, from 0 for the header, with the ``positions`` of the expected columns."""
     kept = [column for column in responses.columns if column != "body"]
-    places = (F.array_position("names", name).cast("int") - 1 for name in RESPONSE_HEADERS.values())
     return (
-        responses.select(*kept, _csv_lines(F.col("body")).alias("lines"))
+        responses.withColumn("lines", _csv_lines(F.col("body")))
         .withColumn("names", header_names(F.get("lines", 0)))
-        .withColumn("positions", F.array(*places))
+        .withColumn("positions", _positions())
         .select(*kept, "positions", F.posexplode_outer("lines").alias("line_no", "line"))
     )
 
 
+@cache
+def _positions() -> Column:
+    places = (F.array_position("names", name) for name in RESPONSE_HEADERS.values())
+    return F.array(*(place.cast("int") - 1 for place in places))
+
+
+@cache
+def _picked_fields() -> dict[str, Column]:
+    return {
+        name: blank_to_null(_unescape(F.get("fields", F.col("positions")[index])))
+        for index, name in enumerate(RESPONSE_HEADERS)
+    }
+
+
 def _csv_lines(body: Column) -> Column:
     """The non-empty lines after the marker; null without a marker."""
     csv = F.substr(body, F.nullifzero(F.instr(body, DATA_MARKER)) + len(DATA_MARKER))

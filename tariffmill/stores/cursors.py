@@ -24,10 +24,14 @@ _SCHEMA = (
 
 
 class Reading(NamedTuple):
-    """How the pulls were ``followed``, and the ``rows`` of their current pages."""
+    """How the pulls were ``followed``, and the ``rows`` of their current pages.
+
+    ``parsed`` has these and the rows of other new pages, and is cheaper to sample.
+    """
 
     followed: chains.Chains
     rows: DataFrame
+    parsed: DataFrame
 
 
 class CursorIndex:
@@ -69,12 +73,11 @@ class CursorIndex:
         with meanwhile(self._inputs.spark, lambda: self._add(new)):
             followed = chains.follow(new if known is None else new.unionByName(known))
         current = followed.current_pages().select("response_id")
-        rows = lines.where(~bodies.is_receipt()).select(bodies.ROW_COLUMNS)
-        rows = rows.join(current, "response_id", "left_semi")
+        parsed = lines.where(~bodies.is_receipt()).select(bodies.ROW_COLUMNS)
         if known is not None:
             read_before = stage(current.join(known, "response_id", "left_semi"))
-            rows = rows.unionByName(stage(chains.rows_of(responses, read_before)))
-        return Reading(followed, rows)
+            parsed = parsed.unionByName(stage(chains.rows_of(responses, read_before)))
+        return Reading(followed, parsed.join(current, "response_id", "left_semi"), parsed)
 
     def _look_up(
         self, responses: DataFrame, periods: Collection[Partition] | None
