@@ -10,8 +10,8 @@ Documents are dealt into *blocks* by id, and a row holds a block's distinct n-gr
 partition. That also sums them before the shuffle: the commonest n-gram has one entry per block.
 
 A block is never cut into more than a fixed number of rows. Where there are more partitions than
-that, n-grams reach them through *relays*, each of which merges the rows of some blocks for a span of
-partitions and asks on in their place. So the rows grow in proportion to the corpus, and every
+that, n-grams reach them through *relays*, each of which merges the rows of some blocks for a span
+of partitions and asks on in their place. So the rows grow in proportion to the corpus, and every
 group holds about one block's n-grams. :mod:`ngram_tables` has the form with one row per n-gram.
 """
 
@@ -48,7 +48,7 @@ TASKS_PER_BLOCK = 2
 
 
 class _Routing(NamedTuple):
-    """A step on the way to ``n_partitions`` hash ranges, at which a row is for a ``span`` of them."""
+    """A step towards ``n_partitions`` hash ranges, at which a row is for a ``span`` of them."""
 
     n_partitions: int
     fan: int
@@ -212,7 +212,7 @@ def _with_counts(grams: DataFrame, routing: _Routing) -> DataFrame:
 
 
 def _merged(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The count table of some rows, as n-grams and counts, and where each row's n-grams are in it."""
+    """The n-grams of some rows, their summed counts, and where each row's own are among them."""
     asked = [np.cumsum(_unpacked(grams)) for grams in rows["grams"]]
     grams, places = np.unique(np.concatenate(asked), return_inverse=True)
     counts = np.bincount(places, np.concatenate(list(map(_unpacked, rows["counts"]))))

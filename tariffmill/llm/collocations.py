@@ -53,7 +53,7 @@ class Sharding(NamedTuple):
 
 
 class PhraseCounts(NamedTuple):
-    """``phrases`` has ``lang``, ``words`` and ``count``; ``totals`` has ``lang`` and its words ``n``."""
+    """By ``lang``: the ``words`` and ``count`` of ``phrases``; all ``n`` words in ``totals``."""
 
     phrases: DataFrame
     totals: DataFrame

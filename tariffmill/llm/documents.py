@@ -8,8 +8,6 @@
 * Other columns never affect a result, whatever they are called.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,11 +32,6 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even if ``body`` uses it for each element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def stage_growing(rows: DataFrame) -> DataFrame:
     """Stage rows that grow with the corpus, and have Spark join them by a shuffle at every size."""
     return stage(rows).hint("merge")

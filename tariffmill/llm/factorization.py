@@ -173,14 +173,14 @@ class _Descent:
         while after < before * (1 - self._training.tolerance):
             for row, sums in zip(machine.factors, self._factor_sums):
                 self._sweep(row, factor_penalties, sums)
-            self._sweep(machine.weights, self._weight_penalties)
+            self._sweep(machine.weights, self._weight_penalties, sums=None)
             everywhere = np.arange(len(self._texts))
             machine.bias += self._step(machine.bias, everywhere, np.ones(len(everywhere)), 0.0)
             self._choose_witnesses()
             before, after = after, self._loss()
 
     def add_factor(self) -> bool:
-        """Start a factor from the pair that is most often in missed texts, unless that is chance."""
+        """Start a factor from the pair found most in missed texts, unless that is chance."""
         missed = -self._errors()
         promise = self._by_term(np.maximum(missed, 0)) * self._is_shared
         promise[self._machine.weights != 0] += promise.max()
@@ -229,7 +229,7 @@ class _Descent:
         self._is_witness = np.zeros(len(order), bool)
         self._is_witness[order[self._last_windows]] = True
 
-    def _sweep(self, row: np.ndarray, penalties: np.ndarray, sums: np.ndarray | None = None) -> None:
+    def _sweep(self, row: np.ndarray, penalties: np.ndarray, sums: np.ndarray | None) -> None:
         """Improve the weights, or one factor given its ``sums``, for all terms that are in use.
 
         As many others are tried, those first on which the errors pull hardest.

@@ -86,7 +86,7 @@ def _classes(
 
 
 def _neighbourhoods(texts: DataFrame, shingle_words: int, search: PathSearch) -> DataFrame:
-    """Each document's ``set_id`` and ``n_copies``; with candidates, its ``pivot_id`` and ``stars``."""
+    """Each document's ``set_id`` and ``n_copies``, and any ``pivot_id`` and ``stars``."""
     sign = partial(_signed, n=shingle_words, seed=search.seed)
     signed = stage_growing(texts.mapInArrow(sign, SIGNED))
     sets = stage_growing(

@@ -16,7 +16,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tariffmill.llm.documents import let, whole_text
+from tariffmill.functions.arrays import let
+from tariffmill.llm.documents import whole_text
 from tariffmill.llm.license_templates import RESERVED, TEMPLATES, Template
 
 TERM = r"[\p{L}\p{N}]+"

@@ -8,7 +8,8 @@ line ``64 * w + i`` stays. Words whose lines all stay are left out, so most bitm
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tariffmill.llm.documents import WHITE_SPACE, let, named_texts, one_row_per_id
+from tariffmill.functions.arrays import let
+from tariffmill.llm.documents import WHITE_SPACE, named_texts, one_row_per_id
 from tariffmill.workspace import stage
 
 ALPHABET = "abcdefghijklmnopqrstuvwxyz"

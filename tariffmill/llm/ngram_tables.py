@@ -42,7 +42,7 @@ def count_table(docs: DataFrame, *, order: int = 3) -> DataFrame:
 def table_scores(
     docs: DataFrame, table: DataFrame, *, order: int = 3, backoff: float = 0.4
 ) -> DataFrame:
-    """Each document's ``n_words``, ``log_score`` and ``perplexity`` by a stored :func:`count_table`.
+    """Each document's ``n_words``, ``log_score`` and ``perplexity`` by a :func:`count_table`.
 
     Scores and odd rows are as in :func:`~tariffmill.llm.backoff.backoff_scores` with ``training``.
     """

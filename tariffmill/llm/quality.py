@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tariffmill.llm.documents import WORD, let, whole_text, words_of
+from tariffmill.functions.arrays import let
+from tariffmill.llm.documents import WORD, whole_text, words_of
 
 
 class Rule(NamedTuple):

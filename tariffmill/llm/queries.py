@@ -111,7 +111,7 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Write all pages as WARC files under ``warc/``, and describe the records that are read back."""
+    """Write all pages as WARC files under ``warc/``, and describe the records read back."""
     folder = f"{output_folder(spark, output_dir)}/warc"
     write_archives(read_table(spark, data_dir, "pages"), folder)
     described = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -66,9 +66,9 @@ def search_documents(
     scoring: Scoring = Scoring(),
     block_bytes: int = 8 << 20,
 ) -> DataFrame:
-    """The ``k`` best documents for each item's ``text``: ``item_id``, ``rank``, ``doc_id``, ``score``.
+    """Each item's ``k`` best documents: ``item_id``, ``rank``, ``doc_id``, ``score``.
 
-    The result is exact. A term counts as often as the item has it, only scores above 0 rank, and
+    The result is exact. A term counts as often as an item has it, only scores above 0 rank, and
     ties go to the smaller ``doc_id``. Texts are read whole. One that is null or has no terms finds
     nothing, is not found and is not counted, and an empty table gives no rows. In both tables, rows
     without an id are left out, rows that share one are one row, and other columns are ignored.
@@ -120,7 +120,7 @@ def _impact_vectors(bags: DataFrame, scoring: Scoring, n_docs: int, all_terms: i
 
 
 def _count_terms(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, Vector, np.ndarray]:
-    """How many terms each text has; how often it has those of a vocabulary, and how many of them."""
+    """Each text's number of terms, its counts of those in a vocabulary, and how many these are."""
     terms, _ = split_terms(texts, BETWEEN_TERMS)
     known = pc.index_in(terms.vocabulary, vocabulary).fill_null(-1).to_numpy()[terms.codes]
     cells = np.sort((owners_of(terms.counts) << 32 | known)[known >= 0])

@@ -42,7 +42,7 @@ class Capture(NamedTuple):
 
 
 class Record(NamedTuple):
-    """A page's record as it was read. A revisit has no ``payload``, but tells its size and digest."""
+    """A page's record as read. A revisit has no ``payload``, but tells its size and digest."""
 
     record_type: str
     page_id: int

@@ -69,7 +69,7 @@ def test_a_chain_twice_as_long_puts_twice_the_texts_in_tiles(spark, monkeypatch)
     n_tiled, tiles = [], jaccard._tiles
 
     def count_tiles_too(members):
-        n_tiled.extend(tiles(members).where(ids).count() for ids in ("set_id < 700", "set_id >= 700"))
+        n_tiled.extend(tiles(members).where(f"set_id {side} 700").count() for side in ("<", ">="))
         return tiles(members)
 
     def chain(n_texts: int) -> list[str]:

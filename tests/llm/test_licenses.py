@@ -134,6 +134,7 @@ def test_a_license_of_several_paragraphs_is_found_inside_a_long_text(spark):
 
 def test_licenses_that_differ_in_a_word_are_told_apart(spark):
     notice = "This work is licensed under a Creative Commons {} License."
+    terms, cut_short = prose(0, 900), wording.BSD_TWO_CLAUSES + wording.BSD_DISCLAIMER[:-9]
     cases = {
         notice.format("Attribution 4.0 International"): "CC-BY-4.0",
         notice.format("Attribution-NoDerivatives 4.0 International"): "CC-BY-ND-4.0",
@@ -142,12 +143,12 @@ def test_licenses_that_differ_in_a_word_are_told_apart(spark):
         gnu_header("Affero General", "3"): "AGPL-3.0",
         gnu_header("Lesser General", "3", work="tool"): "LGPL-3.0",
         gnu_header("Lesser General", "2.1", work="library"): "LGPL-2.1",
-        f"  GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n{prose(0, 900)}": "LGPL-3.0",
-        f"Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n{prose(0, 900)}": "CC0-1.0",
+        f"  GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n{terms}": "LGPL-3.0",
+        f"Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n{terms}": "CC0-1.0",
         "// SPDX-License-Identifier: MIT\nint main;": "MIT",
         "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
         "# SPDX-License-Identifier: Zlib": None,
-        "All rights reserved." + wording.BSD_TWO_CLAUSES + wording.BSD_DISCLAIMER[:-9]: "BSD-2-Clause",
+        "All rights reserved." + cut_short: "BSD-2-Clause",
         "All rights reserved." + wording.MIT_GRANT: "MIT",
         "All rights reserved.": wording.RESERVED,
     }

@@ -2,9 +2,11 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import accumulate
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tariffmill.llm.mixing import Level, mix_sources
@@ -69,6 +71,48 @@ def test_a_leaf_takes_the_shortest_prefix_of_its_seeded_order_that_meets_the_bud
     assert order(docs, budget_tokens=11_000, seed=1) != everything[:n_needed]
 
 
+def plain_mixture(rows: list[tuple], weights: list[dict], budget: int, max_epochs: int) -> list:
+    """The uses of documents, by filling one node after the other in exact fractions."""
+
+    def draw(epoch: int, doc_id: int) -> int:
+        digest = 42
+        for number, n_bytes in ((0, 4), (epoch, 4), (doc_id, 8)):
+            digest = xxhash.xxh64_intdigest(number.to_bytes(n_bytes, "little"), digest)
+        return digest ^ 1 << 63
+
+    def from_leaf(docs: list[tuple], left: int):
+        for epoch in range(max_epochs):
+            for doc_id, text, *_ in sorted(docs, key=lambda doc: draw(epoch, doc[0])):
+                if left > 0:
+                    yield doc_id, epoch
+                left -= len(words(text))
+
+    def from_node(docs: list[tuple], depth: int, left: Fraction):
+        if depth == len(weights):
+            yield from from_leaf(docs, int(left + Fraction(1, 2)))
+            return
+        children = {name: [d for d in docs if d[2 + depth] == name] for name in weights[depth]}
+        supply = {name: sum(len(words(d[1])) for d in own) for name, own in children.items()}
+        waiting = dict(weights[depth])
+        for name in sorted(children, key=lambda name: supply[name] / waiting[name]):
+            share = min(supply[name] * max_epochs, left * waiting[name] / sum(waiting.values()))
+            yield from from_node(children[name], depth + 1, Fraction(share))
+            left -= share
+            del waiting[name]
+
+    return sorted(from_node(rows, 0, Fraction(budget)))
+
+
+@pytest.mark.parametrize("budget", [1501, 9001])
+def test_the_selection_is_that_of_filling_the_tree_node_by_node(spark, budget):
+    pick = random.Random(0).choice
+    rows = [(i, prose(i, 1 + i % 37), pick("eeeeeedf"), pick("aaaaabbc")) for i in range(300)]
+    weights = [{"e": 3, "d": 7, "f": 1}, {"a": 1, "b": 2, "c": 4}]
+    docs = frame(spark, DOCUMENTS, rows)
+    uses = mix_sources(docs, levels(*weights), budget_tokens=budget, max_epochs=3)
+    assert sorted(tuples(uses, "doc_id", "epoch")) == plain_mixture(rows, weights, budget, 3)
+
+
 def test_odd_rows(spark):
     rows = [(0, None, "en", "a"), (1, "", "en", "a"), (2, "a b", None, None), (3, prose(0, 10**5))]
     docs = with_clashes(with_odd_ids(frame(spark, DOCUMENTS, rows)))

@@ -72,7 +72,8 @@ def test_odd_rows_and_ties_rank_as_by_the_definition(spark, block_bytes):
 
 
 def test_a_term_that_all_of_many_documents_hold_finds_nothing(spark):
-    assert search_documents(documents(spark, ["a"] * 600), frame(spark, ITEMS, [(1, "a")])).isEmpty()
+    docs = documents(spark, ["a"] * 600)
+    assert search_documents(docs, frame(spark, ITEMS, [(1, "a")])).isEmpty()
 
 
 @pytest.mark.parametrize(("texts", "items"), [([], ["a"]), (["a"], []), (["a"], [None, "?"])])

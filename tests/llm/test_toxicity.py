@@ -50,7 +50,7 @@ def test_pairs_learn_what_single_terms_cannot(n_between):
     ]
     labels = np.array([int(group == word) for group, word in pairs])
     machine = fit(term_windows(pa.array(texts[:1500])), labels[:1500], Training())
-    buried = [f"{prose(i, i, 400)} {text} {prose(i, 900, 400)}" for i, text in enumerate(texts[1500:])]
+    buried = [f"{prose(i, i, 400)} {texts[1500 + i]} {prose(i, 900, 400)}" for i in range(500)]
     held_out = term_windows(pa.array(texts[1500:] + buried))
 
     def accuracy() -> float:
@@ -101,7 +101,8 @@ def test_clean_words_around_a_text_do_not_hide_it(large_dir):
 
     def verdicts(n_words: int) -> np.ndarray:
         padded = [" ".join([*clean[99 * i : 99 * i + n_words], texts[i]]) for i in range(1000)]
-        return machine.probabilities(term_windows(pa.array(padded), machine.vocabulary)) >= THRESHOLD
+        windows = term_windows(pa.array(padded), machine.vocabulary)
+        return machine.probabilities(windows) >= THRESHOLD
 
     alone, padded, is_due = verdicts(0), verdicts(5000), is_toxic[:1000] == 1
     assert padded[is_due].mean() > alone[is_due].mean() - 0.02 > 0.85
