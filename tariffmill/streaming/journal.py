@@ -30,7 +30,8 @@ MAX_NAMED_VALUES = 2000
 class Journal:
     """Rows sorted by ``keys``, so that Parquet can skip those that a batch is not about.
 
-    ``condense`` may shrink rows from several batches, but only among those with equal keys.
+    ``condense`` may shrink rows from several batches, but only among those with equal keys. Each
+    level is divided into folders by ``partition_by``, which must be the first of the keys.
     """
 
     spark: SparkSession
@@ -38,6 +39,7 @@ class Journal:
     schema: StructType | str
     keys: Sequence[str]
     condense: Callable[[DataFrame], DataFrame] | None = None
+    partition_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """The rows of all recorded batches."""
@@ -63,7 +65,8 @@ class Journal:
         )
         # The hash lets the ranges cut through a key that has very many rows.
         ranged = merged.repartitionByRange(*self.keys, F.xxhash64(*merged.columns))
-        ranged.sortWithinPartitions(*self.keys).write.parquet(level.path, mode="overwrite")
+        writer = ranged.sortWithinPartitions(*self.keys).write.partitionBy(list(self.partition_by))
+        writer.option("partitionOverwriteMode", "static").parquet(level.path, mode="overwrite")
         count = self.spark.range(n_batches, n_batches + 1, numPartitions=1)
         count.write.parquet(self._count(n_batches).path, mode="overwrite")
 

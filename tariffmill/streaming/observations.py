@@ -23,7 +23,7 @@ LATE_AFTER_MONTHS = 3
 _PAIR_SCHEMA = (
     "amount_id bigint, quantity_id bigint, dataset_id string, period_year int, period_month int, "
     "hs_code string, customs string, country string, amount string, quantity string, "
-    "paired_at timestamp, batch_id bigint"
+    "paired_at timestamp"
 )
 _TOTALS_SCHEMA = (
     "period_year int, period_month int, chapter string, "
@@ -48,7 +48,8 @@ def stream_pair_measures(
     """Append each amount and its second quantity to ``pairs/`` as soon as both have landed.
 
     Rows wait in ``measure_journal/`` for as long as it takes, and a row delivered again is
-    ignored. A pair belongs to the batch that brought the later of its two rows.
+    ignored. A pair belongs to the batch that brought the later of its two rows. Both folders are
+    journals, and so are compacted as they grow.
     """
     folder = output_folder(spark, output_dir)
     key = (*DATASET_PERIOD, *PAIRING_KEY)
@@ -56,7 +57,7 @@ def stream_pair_measures(
         "obs_id", *key, "measure", "value", "landed_at"
     )
     journal = Journal(spark, f"{folder}/measure_journal", measures.schema, key)
-    pairs = Table(spark, f"{folder}/pairs", _PAIR_SCHEMA, ("batch_id",))
+    pairs = Journal(spark, f"{folder}/pairs", _PAIR_SCHEMA, PERIOD)
 
     def side(rows: DataFrame, measure: str, name: str) -> DataFrame:
         return rows.where(F.col("measure") == measure).select(
@@ -78,12 +79,11 @@ def stream_pair_measures(
 
         found = partners(new, known).unionByName(partners(earlier, new))
         paired_at = F.greatest("amount_landed_at", "quantity_landed_at")
-        found = found.withColumns({"paired_at": paired_at, "batch_id": F.lit(batch_id)})
         with journal.recording(new, batch_id):
-            pairs.replace_unshuffled(found)
+            pairs.record(stage(found.withColumn("paired_at", paired_at)), batch_id)
 
     run(folder, interval, pairs=each_batch(measures, pair, lambda batch: batch.distinct()))
-    return pairs.read().drop("batch_id")
+    return pairs.read()
 
 
 def stream_revised_totals(

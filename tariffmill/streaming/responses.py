@@ -7,7 +7,15 @@ from tariffmill.functions.text import is_true
 from tariffmill.joins import join_null_safe
 from tariffmill.operators import chains
 from tariffmill.operators.facts import Lookups, build_facts
-from tariffmill.schemas import DATASET_PERIOD, FACT_SCHEMA, PERIOD, PULL
+from tariffmill.schemas import (
+    DATASET_PERIOD,
+    FACT_SCHEMA,
+    PERIOD,
+    PULL,
+    PULL_SCHEMA,
+    RESPONSE_HEADERS,
+    text_columns,
+)
 from tariffmill.sinks.tables import Table, partitions_of
 from tariffmill.sources.inputs import Inputs
 from tariffmill.sources.responses import has_marker, malformed_lines, parsed_lines, sound_rows
@@ -15,6 +23,25 @@ from tariffmill.streaming.journal import Journal
 from tariffmill.streaming.runner import each_batch, run
 from tariffmill.workspace import output_folder, stage
 
+# A month's published facts are divided by dataset into so many folders, each rewritten on its own.
+DATASET_BUCKETS = 8
+
+_RECEIPT = f"response_id bigint, {PULL_SCHEMA}, lacks_marker boolean"
+_LINE = f"response_id bigint, line_no int, {PULL_SCHEMA}"
+
+
+def ingest_journals(spark: SparkSession, folder: str) -> dict[str, Journal]:
+    """What :func:`stream_response_ingest` keeps in a folder. The rows are divided by month."""
+    layouts = {
+        "response_rows": (f"{_LINE}, {text_columns(*RESPONSE_HEADERS)}", PERIOD),
+        "quarantined_lines": (f"{_LINE}, line string", ()),
+        "receipts": (_RECEIPT, ()),
+    }
+    return {
+        name: Journal(spark, f"{folder}/{name}", schema, PERIOD, partition_by=folders)
+        for name, (schema, folders) in layouts.items()
+    }
+
 
 def stream_response_ingest(
     spark: SparkSession,
@@ -27,29 +54,21 @@ def stream_response_ingest(
     """Append the rows of arriving responses to ``response_rows/``, and return counts per pull.
 
     Lines with unbalanced quotes go to ``quarantined_lines/``, and ``receipts/`` notes every
-    response. All three are divided by batch, so a replayed batch replaces its own rows.
+    response. All three are journals, which are compacted as they grow and are safe to replay. Read
+    them through :func:`ingest_journals`.
     """
     folder = output_folder(spark, output_dir)
     responses = Inputs(spark, data_dir).stream("stat_responses", files_per_batch)
-    lacks_marker = (~has_marker(F.col("body"))).alias("lacks_marker")
-
-    def outputs(bodies: DataFrame, parsed: DataFrame, batch_id: int = 0) -> dict[str, DataFrame]:
-        named = {
-            "response_rows": sound_rows(parsed),
-            "quarantined_lines": malformed_lines(parsed),
-            "receipts": bodies.select("response_id", *PULL, lacks_marker),
-        }
-        return {name: rows.withColumn("batch_id", F.lit(batch_id)) for name, rows in named.items()}
-
-    layouts = {"response_rows": (*PERIOD, "batch_id")}
-    tables = {
-        name: Table(spark, f"{folder}/{name}", rows.schema, layouts.get(name, ("batch_id",)))
-        for name, rows in outputs(responses, parsed_lines(responses)).items()
-    }
+    tables = ingest_journals(spark, folder)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        for name, rows in outputs(batch, stage(parsed_lines(batch)), batch_id).items():
-            tables[name].replace(rows)
+        parsed = stage(parsed_lines(batch))
+        receipts = batch.withColumn("lacks_marker", ~has_marker(F.col("body")))
+        with (
+            tables["receipts"].recording(receipts, batch_id),
+            tables["quarantined_lines"].recording(malformed_lines(parsed), batch_id),
+        ):
+            tables["response_rows"].record(sound_rows(parsed), batch_id)
 
     run(folder, interval, ingest=each_batch(responses, ingest))
 
@@ -82,7 +101,9 @@ def stream_trade_publish(
     folder = output_folder(spark, output_dir)
     pages = chains.with_cursors(inputs.stream("stat_responses", files_per_batch))
     journal = Journal(spark, f"{folder}/page_journal", pages.schema, DATASET_PERIOD)
-    published = Table(spark, f"{folder}/live_facts", f"{FACT_SCHEMA}, pull_no int", PERIOD)
+    schema = f"{FACT_SCHEMA}, pull_no int, bucket int"
+    published = Table(spark, f"{folder}/live_facts", schema, (*PERIOD, "bucket"))
+    bucket = F.pmod(F.xxhash64("dataset_id"), F.lit(DATASET_BUCKETS)).cast("int")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         datasets = batch.select(*DATASET_PERIOD).distinct()
@@ -94,12 +115,14 @@ def stream_trade_publish(
         with journal.recording(batch, batch_id):
             current = chains.follow(known.drop("body")).current_pages()
             changed = stage(_changed_months(current, standing))
-            due = current.join(changed, list(DATASET_PERIOD), "left_semi")
+            due = stage(current.join(changed, list(DATASET_PERIOD), "left_semi"))
             rows = stage(chains.rows_of(known, due))
-            published.replace_keys(changed, build_facts(rows, Lookups.read(inputs), ["pull_no"]))
+            facts = build_facts(rows, Lookups.read(inputs), ["pull_no"])
+            keys, facts = (part.withColumn("bucket", bucket) for part in (changed, facts))
+            published.replace_keys(keys, facts)
 
     run(folder, interval, live_facts=each_batch(pages, publish))
-    return published.read()
+    return published.read().drop("bucket")
 
 
 def _changed_months(current_pages: DataFrame, published: DataFrame) -> DataFrame:

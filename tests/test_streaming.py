@@ -107,6 +107,28 @@ def test_only_the_newest_complete_pull_is_ever_published(spark, tmp_path):
     assert published_after(response(None, 2, pull_no=2, fetched_at=at(1))) == ["first"]
 
 
+def test_a_revision_leaves_the_files_of_another_dataset_alone(spark, tmp_path):
+    def files_after(*arrived: dict) -> set[Path]:
+        data_dir = land(tmp_path, stat_responses=arrived)
+        assert responses.stream_trade_publish(spark, data_dir, output_dir=data_dir).count() == 2
+        return data_files(tmp_path / "live_facts")
+
+    land(tmp_path, **LOOKUPS)
+    before = files_after(*(response(body(samples.trade("1")), dataset_id=name) for name in "AB"))
+    after = files_after(response(body(samples.trade("2")), pull_no=2))
+    assert len(before) == len(after) == 2 and len(before & after) == 1
+
+
+def test_ingested_batches_are_merged_into_few_folders(spark, tmp_path):
+    for pull_no in range(7):
+        arrived = response(body(samples.trade("1")), pull_no=pull_no)
+        data_dir = land(tmp_path, stat_responses=[arrived])
+    output = tmp_path / "out"
+    responses.stream_response_ingest(spark, data_dir, output_dir=str(output), files_per_batch=1)
+    assert responses.ingest_journals(spark, str(output))["response_rows"].read().count() == 14
+    assert len(list(output.glob("response_rows/*/period_year=2022/period_month=1"))) == 3
+
+
 def test_twenty_small_batches_keep_few_files_and_leave_most_alone(spark, tmp_path, monkeypatch):
     rows = [
         samples.observation("金額", str(1 + n), month=1 + n % 5, hs_code=f"{n % 70:09d}")
