@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tariffmill.functions.codes import has_product_length
 from tariffmill.functions.measures import AMOUNT, whole_number
 from tariffmill.functions.periods import time_code
-from tariffmill.functions.text import is_true
 from tariffmill.joins import join_null_safe
 from tariffmill.operators.catalog import listed_datasets, measure_codes
 from tariffmill.operators.facts import PRODUCT_KEY, Lookups, master_labels
@@ -46,12 +45,12 @@ def trace_amounts(observations: DataFrame, lookups: Lookups) -> DataFrame:
 
 def discrepancies(traced: DataFrame, facts: DataFrame) -> DataFrame:
     """The datasets and months whose ``facts`` are not what :func:`trace_amounts` ends with."""
-    expected = traced.where(F.col("stage") == LAST_STAGE).select(*DATASET_PERIOD, "n_rows", "amount")
+    last = traced.where(F.col("stage") == LAST_STAGE).select(*DATASET_PERIOD, "n_rows", "amount")
     stored = facts.groupBy(*DATASET_PERIOD).agg(
         F.count("*").alias("stored_rows"),
         F.sum(whole_number(F.col("amount"))).alias("stored_amount"),
     )
-    compared = expected.join(stored, list(DATASET_PERIOD), "full").fillna(0)
+    compared = last.join(stored, list(DATASET_PERIOD), "full").fillna(0)
     return compared.where("n_rows != stored_rows or amount != stored_amount")
 
 
@@ -77,7 +76,7 @@ def _stages(measure: str) -> dict[str, Column]:
 def _cells(observations: DataFrame, lookups: Lookups) -> DataFrame:
     """Each cell that has an amount, with its counts and sums and how often the lists name it."""
     codes = measure_codes(lookups.month_codes).distinct().withColumn("is_asked", F.lit(True))
-    is_in_period = is_true(F.col("is_asked") & (F.col("time_code") == time_code(F.col("period_year"))))
+    is_in_period = F.col("is_asked") & (F.col("time_code") == time_code(F.col("period_year")))
     is_amount, value = F.col("measure") == AMOUNT, whole_number(F.col("value"))
     cells = (
         pairable(observations)

@@ -7,7 +7,7 @@ Mending a mended draft changes nothing.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tariffmill.functions.codes import CODE_LENGTH, is_ascii_code
+from tariffmill.functions.codes import CODE_LENGTH, code_prefix, is_ascii_code
 from tariffmill.functions.text import INDENT, WHITE_SPACE, matches, nfkc
 from tariffmill.operators.audit import gap_checks
 from tariffmill.operators.hierarchy import HEADING_LENGTH
@@ -28,7 +28,8 @@ def mend_drafts(drafts: DataFrame) -> DataFrame:
     These name a ``column_name`` with its ``original`` and its ``mended`` text.
     """
     labels = {level: _indented(F.col(level), k) for k, level in enumerate(LEVELS[1:], start=1)}
-    rows = drafts.withColumns({"_before": F.struct(*MENDED_COLUMNS), "_code": nfkc(F.col("hs_code"))})
+    before = F.struct(*MENDED_COLUMNS)
+    rows = drafts.withColumns({"_before": before, "_code": nfkc(F.col("hs_code"))})
     rows = _with_gaps_filled(stage(rows.withColumns({"hs_code": _mended_code(), **labels})))
 
     def repair(column: str) -> Column:
@@ -41,9 +42,9 @@ def mend_drafts(drafts: DataFrame) -> DataFrame:
 
 
 def _mended_code() -> Column:
-    """The code without dots and spaces, and with the zero that a spreadsheet took from its front."""
+    """The code without dots and spaces, and with the leading zero that a spreadsheet took."""
     digits = F.regexp_replace("_code", rf"[.{WHITE_SPACE}]", "")
-    is_of_chapter = F.col("chapter_no") == F.concat(F.lit("第"), F.left(digits, F.lit(1)), F.lit("類"))
+    is_of_chapter = F.col("chapter_no") == F.format_string("第%s類", code_prefix(digits, 1))
     lost_zero = matches(digits, f"[0-9]{{{CODE_LENGTH - 1}}}") & is_of_chapter
     return (
         F.when(is_ascii_code(digits), digits)

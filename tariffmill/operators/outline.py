@@ -55,7 +55,7 @@ def is_product(cell: Cell = F.col) -> Column:
 
 
 def is_caption(cell: Cell = F.col) -> Column:
-    """Whether a row is a sub-chapter caption, which has no code and is not part of the hierarchy."""
+    """Whether a row is a sub-chapter caption, which has no code and no place in the hierarchy."""
     return (cell("major") == "") & (cell("minor") == "") & cell("name").startswith(CAPTION_START)
 
 
@@ -137,7 +137,7 @@ def repair(outline: DataFrame, outlines: Groups) -> DataFrame:
 
 
 def major_source(major: Column, name: Column, next_name: Column) -> Column:
-    """Whose major code a row gets, by what was printed: its ``own``, the ``next`` or ``previous``."""
+    """Whose major code a row gets, by what was printed: ``own``, ``next`` or ``previous``."""
     depth = indent_depth(name)
     return (
         F.when((major != "") | (depth == 0), "own")

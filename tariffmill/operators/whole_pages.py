@@ -127,7 +127,7 @@ def _products() -> Column:
             levels[LEVELS[level]] = F.coalesce(levels[LEVELS[level]], inherited(level, index))
         looks_in_range = (cell("depth") == 5) & hierarchy.is_in_range(cell)
         levels["level4"] = F.coalesce(levels["level4"], F.when(looks_in_range, nearest_in_range))
-        fields = {"row_no": cell("row_no"), "hs_code": cell("code"), **levels, "unit2": cell("unit2")}
+        fields = dict(row_no=cell("row_no"), hs_code=cell("code"), **levels, unit2=cell("unit2"))
         product = F.struct(*(value.alias(name) for name, value in fields.items()))
         return F.when(cell("is_leaf"), product)
 

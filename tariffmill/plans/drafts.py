@@ -36,8 +36,8 @@ def master_repair(
 ) -> DataFrame:
     """Mend the drafts' malformed codes, wrong indents and gaps, and name the ``repaired`` columns.
 
-    The drafts are saved under ``repaired_drafts/`` whatever faults remain. ``audit_logs/`` gets each
-    one's audit from before and after, and the ``repairs`` report every changed cell's old text.
+    The drafts are saved under ``repaired_drafts/`` whatever faults remain. ``audit_logs/`` gets
+    each one's audit from before and after, and the ``repairs`` report each changed cell's old text.
     """
     submitted, folder = Inputs(spark, data_dir).drafts(), output_folder(spark, output_dir)
     mended = stage(mend_drafts(submitted))

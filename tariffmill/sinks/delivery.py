@@ -10,6 +10,8 @@ import io
 import uuid
 from collections.abc import Collection, Iterable, Iterator
 from datetime import UTC, datetime
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -108,7 +110,7 @@ class Delivery:
 def _field(column: str) -> Column:
     text = F.coalesce(column, F.lit(""))
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    needs_quotes = text.contains(",") | text.contains('"') | text.contains("\r") | text.contains("\n")
+    needs_quotes = reduce(or_, map(text.contains, ',"\r\n'))
     return F.when(needs_quotes, quoted).otherwise(text)
 
 
@@ -140,5 +142,5 @@ def _join_parts(months: DataFrame, pending: Folder) -> DataFrame:
             names = batch.column_names + files.column_names
             yield pa.record_batch(batch.columns + files.columns, names)
 
-    own = ", ".join(" ".join(column) for column in months.dtypes)
-    return months.mapInArrow(join_months, f"{own}, pending_name string, n_bytes long, sha256 string")
+    added = "pending_name string, n_bytes long, sha256 string"
+    return months.mapInArrow(join_months, f"{months.schema.toDDL()}, {added}")

@@ -73,4 +73,5 @@ class Folder:
         moves.mapInArrow(move, moves.schema).write.format("noop").mode("append").save()
 
     def _locate(self, name: str) -> tuple[FileSystem, str]:
-        return FileSystem.from_uri(quote(f"{self.location}/{name}".rstrip("/"), safe=":/@"))
+        uri = f"{self.location}/{name}".rstrip("/").replace("s3a://", "s3://", 1)
+        return FileSystem.from_uri(quote(uri, safe=":/@"))

@@ -30,7 +30,8 @@ class VersionedTable:
 
     def _last(self, holding: str = "") -> int:
         found = matching(self.spark, self.path, [f"version=*{holding}"])
-        return max((int(name.removesuffix(holding).rpartition("=")[2]) for name in found), default=0)
+        numbers = (int(name.removesuffix(holding).rpartition("=")[2]) for name in found)
+        return max(numbers, default=0)
 
     def _version(self, number: int) -> Table:
         return Table(self.spark, f"{self.path}/version={number}", self.schema)

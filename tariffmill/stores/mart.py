@@ -74,10 +74,10 @@ class TradeMart:
     def validate(self) -> None:
         """Fail unless every stored fact finds exactly one member of each stored dimension."""
         keys = [f"{name}_key" for name in MEMBERS]
-        rows = self._facts.read().unpivot([], keys, "column", "key").select("*", F.lit(0))
+        rows = self._facts.read().unpivot([], keys, "column", "key").withColumn("n", F.lit(0))
         for column, dimension in zip(keys, self._dimensions.values()):
             rows = rows.union(dimension.read().select(F.lit(column), column, F.lit(1)))
-        counted = rows.toDF("column", "key", "n").groupBy("column", "key").agg(F.sum("n").alias("n"))
+        counted = rows.groupBy("column", "key").agg(F.sum("n").alias("n"))
         if stray := counted.where(F.col("n") != 1).first():
             raise ValueError(f"{stray['n']} members have the {stray['column']} {stray['key']}")
 

@@ -18,6 +18,7 @@ from tests.samples import LOOKUPS, body, response, trade
 from tests.support import assert_same_rows, at, frame, land, records, run_sql
 
 HEADER = [CSV_HEADERS[column] for column in FACT_COLUMNS]
+WHOLE_NUMBER = re.compile("[0-9]{1,12}")
 
 
 def delivered(output: Path) -> dict[str, bytes]:
@@ -42,7 +43,7 @@ def test_the_files_hold_the_backfill_and_the_manifest_describes_them(spark, dirt
         header, *facts = lines_of(content)
         amounts = (fact[FACT_COLUMNS.index("amount")] for fact in facts)
         assert header == HEADER and line["n_rows"] == len(facts) and line["n_bytes"] == len(content)
-        assert line["amount_total"] == sum(int(a) for a in amounts if re.fullmatch("[0-9]{1,12}", a))
+        assert line["amount_total"] == sum(map(int, filter(WHOLE_NUMBER.fullmatch, amounts)))
         assert line["sha256"] == hashlib.sha256(content).hexdigest()
         rows += [(line["period_year"], line["period_month"], *fact) for fact in facts]
     expected = run_sql(dirty_dir, TRADE_BACKFILL).select([*PERIOD, *FACT_COLUMNS]).to_pylist()

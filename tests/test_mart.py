@@ -46,7 +46,8 @@ def test_a_failed_dimension_write_leaves_the_last_version(spark, tmp_path, monke
     before, append = load(spark, tmp_path, JANUARY), Table.append
 
     def fail_in_a_task(table, rows):
-        append(table, rows.where("raise_error('disk full') is null") if "office" in table.path else rows)
+        failing = rows.where("raise_error('disk full') is null")
+        append(table, failing if "office" in table.path else rows)
 
     with monkeypatch.context() as patched, pytest.raises(Exception, match="disk full"):
         patched.setattr(Table, "append", fail_in_a_task)

@@ -151,8 +151,8 @@ def test_rows_come_back_as_printed_however_wide_the_page(spark, tmp_path, n_extr
         ("0101.21", "０００", "-繁殖用", "", "NO"),
         *[("0101.29", "100", "－－その他", "NO", "KG")] * 2,
     ]
-    caption = ("", "", "第1節 馬", "", "")
-    moved = [(*["*"] * n_extra, name, *codes, u1, u2) for *codes, name, u1, u2 in [caption, *printed]]
+    captioned = [("", "", "第1節 馬", "", ""), *printed]
+    moved = [(*["*"] * n_extra, name, *codes, u1, u2) for *codes, name, u1, u2 in captioned]
     content = samples.html(moved, preamble=3)
     data_dir = land(
         tmp_path,
