@@ -24,6 +24,7 @@ EDITIONS = {
 # The name, version and date of each GNU license.
 GNU = {
     "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
+    "GPL-1.0": ("GNU General Public License", "1", "February 1989"),
     "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
     "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
     "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
@@ -121,6 +122,9 @@ THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 TITLES = {
     "Apache-2.0": "Apache License Version 2.0, January 2004",
     "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "MPL-1.1": "Mozilla Public License Version 1.1 1. Definitions",
     "MPL-2.0": "Mozilla Public License Version 2.0 1. Definitions",
     **{gnu: f"{name} Version {version}, {date}" for gnu, (name, version, date) in GNU.items()},
 }

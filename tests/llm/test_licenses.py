@@ -140,6 +140,7 @@ def test_licenses_that_differ_in_a_word_are_told_apart(spark):
         notice.format("Attribution-NoDerivatives 4.0 International"): "CC-BY-ND-4.0",
         notice.format("Attribution-NonCommercial-ShareAlike 4.0 International"): "CC-BY-NC-SA-4.0",
         notice.format("Attribution-NonCommercial-NoDerivs 3.0 Unported"): "CC-BY-NC-ND-3.0",
+        gnu_header("General", "1"): "GPL-1.0",
         gnu_header("Affero General", "3"): "AGPL-3.0",
         gnu_header("Lesser General", "3", work="tool"): "LGPL-3.0",
         gnu_header("Lesser General", "2.1", work="library"): "LGPL-2.1",
