@@ -31,8 +31,10 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(other), equal, how).drop(*other.values())
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, key: str, *, salt_by: str) -> DataFrame:
-    """An inner join to a ``lookup`` with one row per ``key``, where one key may have most ``rows``.
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, salt_by: str
+) -> DataFrame:
+    """An inner or left join to a ``lookup`` of unique keys, where one key may have most ``rows``.
 
     Each key's rows are dealt over all shuffle partitions by ``salt_by``, such as their id, and its
     row of the lookup is copied only to the parts that got any. Unlike Spark's skew join, this does
@@ -41,4 +43,4 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: str, *, salt_by: str) -
     n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(n_salts)))
     copies = salted.select(key, "_salt").distinct().join(lookup.hint("merge"), key)
-    return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
+    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")

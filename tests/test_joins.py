@@ -1,18 +1,20 @@
 """A salted join gives the rows of a plain one, and spreads a hot key over many tasks."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tariffmill.joins import join_salted
 from tests.support import assert_same_rows, frame, tuples
 
 
-def test_a_salted_join_equals_a_plain_one(spark):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one(spark, how):
     keys = [None, 1, 1, 1, 2, 3]
     rows = frame(spark, "id long, key long", [(n // 2 or None, keys[n % 6]) for n in range(300)])
     lookup = frame(spark, "key long, name string", [(1, "a"), (2, None), (4, "d"), (None, "e")])
-    joined = join_salted(rows, lookup, "key", salt_by="id")
+    joined = join_salted(rows, lookup, "key", how, salt_by="id")
     assert joined.columns == ["key", "id", "name"]
-    assert_same_rows(joined, tuples(rows.join(lookup, "key")))
+    assert_same_rows(joined, tuples(rows.join(lookup, "key", how)))
     assert join_salted(rows.limit(0), lookup, "key", salt_by="id").isEmpty()
 
 
