@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tariffmill.functions.measures import AMOUNT, SECOND_QUANTITY, label_measure
 from tariffmill.functions.text import is_true
 from tariffmill.joins import join_null_safe
 from tariffmill.operators import chains
@@ -17,8 +18,16 @@ from tariffmill.schemas import (
     text_columns,
 )
 from tariffmill.sinks.tables import Table, partitions_of
-from tariffmill.sources.inputs import Inputs
-from tariffmill.sources.responses import has_marker, malformed_lines, parsed_lines, sound_rows
+from tariffmill.sources.inputs import Inputs, spread
+from tariffmill.sources.responses import (
+    ROW_COLUMNS,
+    has_marker,
+    is_receipt,
+    malformed_lines,
+    parsed_lines,
+    rows_with_receipts,
+    sound_rows,
+)
 from tariffmill.streaming.journal import Journal
 from tariffmill.streaming.runner import each_batch, run
 from tariffmill.workspace import output_folder, stage
@@ -28,6 +37,10 @@ DATASET_BUCKETS = 8
 
 _RECEIPT = f"response_id bigint, {PULL_SCHEMA}, lacks_marker boolean"
 _LINE = f"response_id bigint, line_no int, {PULL_SCHEMA}"
+_HELD_LINE = (
+    f"{_LINE}, start_position bigint, fetched_at timestamp, next_position bigint, "
+    f"has_data boolean, {text_columns(*RESPONSE_HEADERS)}"
+)
 
 
 def ingest_journals(spark: SparkSession, folder: str) -> dict[str, Journal]:
@@ -84,6 +97,11 @@ def stream_response_ingest(
     )
 
 
+def held_pages(spark: SparkSession, folder: str) -> Journal:
+    """What :func:`stream_trade_publish` keeps of each response: a receipt, and its useful rows."""
+    return Journal(spark, f"{folder}/held_pages", _HELD_LINE, DATASET_PERIOD, _without_replaced)
+
+
 def stream_trade_publish(
     spark: SparkSession,
     data_dir: str,
@@ -94,13 +112,15 @@ def stream_trade_publish(
 ) -> DataFrame:
     """Keep ``live_facts/`` at the newest complete pull of each dataset and month.
 
-    Pages wait in ``page_journal/`` until their chain is complete. A dataset's month is rewritten
-    only when its current pages change, which includes a late retry that breaks their chain.
+    A body is parsed once, when it arrives, and is not kept. Its cursor and the rows that can give
+    facts wait in ``held_pages/`` until their chain is complete. A dataset's month is rewritten only
+    when its current pages change. That includes a late retry that breaks their chain, so older
+    pulls stay held; a page that a retry has replaced goes when the journal is next compacted.
     """
     inputs = Inputs(spark, data_dir)
     folder = output_folder(spark, output_dir)
-    pages = chains.with_cursors(inputs.stream("stat_responses", files_per_batch))
-    journal = Journal(spark, f"{folder}/page_journal", pages.schema, DATASET_PERIOD)
+    responses = inputs.stream("stat_responses", files_per_batch)
+    journal = held_pages(spark, folder)
     schema = f"{FACT_SCHEMA}, pull_no int, bucket int"
     published = Table(spark, f"{folder}/live_facts", schema, (*PERIOD, "bucket"))
     bucket = F.pmod(F.xxhash64("dataset_id"), F.lit(DATASET_BUCKETS)).cast("int")
@@ -109,22 +129,40 @@ def stream_trade_publish(
         datasets = batch.select(*DATASET_PERIOD).distinct()
         in_months = published.read(partitions_of(batch, PERIOD))
         standing = join_null_safe(in_months, datasets, DATASET_PERIOD, "left_semi")
-        known = batch.withColumn("is_new", F.lit(True)).unionByName(
+        arrived = stage(_lines_to_hold(batch))
+        known = arrived.withColumn("is_new", F.lit(True)).unionByName(
             journal.before(batch_id, batch).withColumn("is_new", F.lit(False))
         )
-        with journal.recording(batch, batch_id):
-            current = chains.follow(known.drop("body")).current_pages()
+        with journal.recording(arrived, batch_id):
+            cursors = known.where(is_receipt()).drop("line_no", *RESPONSE_HEADERS)
+            current = chains.follow(cursors).current_pages()
             changed = stage(_changed_months(current, standing))
             due = stage(current.join(changed, list(DATASET_PERIOD), "left_semi"))
-            rows = stage(chains.rows_of(known, due))
+            held_rows = known.where(~is_receipt()).select(ROW_COLUMNS)
+            rows = stage(held_rows.join(due, "response_id", "left_semi"))
             facts = build_facts(rows, Lookups.read(inputs), ["pull_no"])
             keys, facts = (part.withColumn("bucket", bucket) for part in (changed, facts))
             published.replace_keys(keys, facts)
 
-    run(folder, interval, live_facts=each_batch(pages, publish))
+    run(folder, interval, live_facts=each_batch(responses, publish))
     return published.read().drop("bucket")
 
 
+def _lines_to_hold(responses: DataFrame) -> DataFrame:
+    """Each response's receipt, amounts and second quantities, which no lookup's edit can change."""
+    lines = rows_with_receipts(chains.with_cursors(spread(responses, "response_id")))
+    is_paired = label_measure(F.col("measure_label")).isin(AMOUNT, SECOND_QUANTITY)
+    # Behind ``inline`` a line is split once. A filter would split it again to test it.
+    return lines.select(F.inline(F.when(is_receipt() | is_paired, F.array(F.struct("*")))))
+
+
+def _without_replaced(lines: DataFrame) -> DataFrame:
+    """The lines of the latest response at each position. No other can ever be current again."""
+    positions = lines.where(is_receipt()).groupBy(*PULL, "start_position")
+    latest = positions.agg(F.max(F.struct("fetched_at", "response_id")).alias("latest"))
+    return lines.join(latest.select("latest.response_id"), "response_id", "left_semi")
+
+
 def _changed_months(current_pages: DataFrame, published: DataFrame) -> DataFrame:
     """The datasets and periods whose published facts are not those of their current pages."""
     wanted = current_pages.groupBy(*PULL).agg(F.bool_or("is_new").alias("has_new_page"))

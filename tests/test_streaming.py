@@ -107,6 +107,22 @@ def test_only_the_newest_complete_pull_is_ever_published(spark, tmp_path):
     assert published_after(response(None, 2, pull_no=2, fetched_at=at(1))) == ["first"]
 
 
+def test_held_pages_keep_no_body_no_unused_measure_and_no_replaced_page(spark, tmp_path):
+    def published_after(*arrived: dict) -> list[tuple]:
+        data_dir = land(tmp_path, stat_responses=arrived)
+        result = responses.stream_trade_publish(spark, data_dir, output_dir=data_dir)
+        return tuples(result, "amount")
+
+    land(tmp_path, **LOOKUPS)
+    retried = [*samples.trade("retried", "2"), samples.observation("数量1", "unused")]
+    assert published_after(response(body(samples.trade("first")), fetched_at=at(1))) == [("first",)]
+    assert published_after(response(body(retried), fetched_at=at(2))) == [("retried",)]
+    held = responses.held_pages(spark, str(tmp_path)).read()
+    assert "body" not in held.columns
+    assert_same_rows(held.where("line_no > 0").select("value"), [("retried",), ("2",)])
+    assert published_after(response(body(samples.trade("oldest")))) == [("retried",)]
+
+
 def test_a_revision_leaves_the_files_of_another_dataset_alone(spark, tmp_path):
     def files_after(*arrived: dict) -> set[Path]:
         data_dir = land(tmp_path, stat_responses=arrived)
