@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tariffmill.joins import join_salted
 from tariffmill.llm.batches import (
     gram_hashes,
     matrix_rows,
@@ -74,11 +75,11 @@ def _classes(
     find = partial(_neighbourhoods, texts, shingle_words, search)
     placed = stage_outcome(texts.sparkSession, find).hint("merge")
     firsts = placed.where(F.col("doc_id") == F.col("set_id")).dropna(subset="pivot_id")
-    members = stage_growing(firsts.join(texts, "doc_id").drop("doc_id"))
+    members = stage_growing(_sliced(firsts, block_sets).join(texts, "doc_id").drop("doc_id"))
     verified = stage_growing(_verified(members, shingle_words, search.threshold, block_sets))
     counts = verified.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-    decided = stage_growing(counts.join(_components(verified, "class_id"), "set_id", "left"))
-    return placed.join(decided, "set_id", "left").select(
+    decided = counts.join(_components(verified, "class_id"), "set_id", "left")
+    return join_salted(placed, decided, "set_id", "left", salt_by="doc_id").select(
         "doc_id",
         F.coalesce("class_id", "set_id").alias("class_id"),
         (F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1).alias("n_links"),
@@ -105,7 +106,8 @@ def _neighbourhoods(texts: DataFrame, shingle_words: int, search: PathSearch) ->
         .agg(F.max("pivot_id").alias("pivot_id"), F.collect_set("other_id").alias("stars"))
     )
     placed = sets.select("digest", "set_id", "n_copies").join(pivots, "set_id", "left")
-    return signed.select("doc_id", "digest").join(stage_growing(placed), "digest").drop("digest")
+    digests = signed.select("doc_id", "digest")
+    return join_salted(digests, placed, "digest", salt_by="doc_id").drop("digest")
 
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -140,13 +142,26 @@ def _components(links: DataFrame, name: str) -> DataFrame:
     return components.select(F.col("node").alias("set_id"), F.col("component").alias(name))
 
 
+def _sliced(members: DataFrame, block_sets: int) -> DataFrame:
+    """Deal each neighbourhood into ``n_slices`` of about ``block_sets``, before any text joins."""
+    sizes = members.groupBy("pivot_id").agg(F.ceil(F.count("*") / block_sets).alias("n_slices"))
+    sized = join_salted(members, sizes, "pivot_id", salt_by="set_id")
+    return sized.withColumn("slice", F.pmod(F.xxhash64("set_id"), "n_slices"))
+
+
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """Add the text of each member's ``pivot``, of which every slice gets a copy of its own."""
+    each_slice = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_slices") - 1)).alias("slice")
+    pivots = members.where(F.col("set_id") == F.col("pivot_id"))
+    copies = pivots.select("pivot_id", each_slice, F.col("text").alias("pivot"))
+    return members.join(copies, ["pivot_id", "slice"]).drop("slice", "n_slices")
+
+
 def _verified(members: DataFrame, n: int, threshold: float, block_sets: int) -> DataFrame:
     """Rows that connect linked sets. A set's ``n_links`` add up to the others' documents."""
-    pivots = members.where(F.col("set_id") == F.col("pivot_id"))
-    paired = members.join(pivots.select("pivot_id", F.col("text").alias("pivot")), "pivot_id")
     is_core = _similarity(F.col("text"), F.col("pivot"), n) > (1 + threshold) / 2
     load = F.greatest(F.octet_length("text") / BLOCK_BYTES, F.lit(1 / block_sets))
-    placed = paired.withColumns({"is_core": is_core, "load": load})
+    placed = _with_pivots(members).withColumns({"is_core": is_core, "load": load})
     placed = stage_growing(placed.drop("text", "pivot"))
 
     # A group is a star, or with a null for that a whole neighbourhood.
@@ -157,18 +172,15 @@ def _verified(members: DataFrame, n: int, threshold: float, block_sets: int) ->
     neighbourhoods = groups.groupBy("pivot_id").agg(
         F.max("core_copies").alias("core_copies"), (F.sum(extra_load) < 0).alias("by_stars")
     )
-    placed = stage_growing(placed.join(stage_growing(neighbourhoods), "pivot_id"))
+    placed = stage_growing(join_salted(placed, neighbourhoods, "pivot_id", salt_by="set_id"))
     in_core = placed.where("is_core").select(
         "set_id",
         F.col("pivot_id").alias("other_id"),
         (F.col("core_copies") - F.col("n_copies")).alias("n_links"),
     )
-    compared = (
-        placed.withColumn("star", F.explode_outer(F.when(F.col("by_stars"), F.col("stars"))))
-        .select("*", group_id)
-        .join(groups.select(group_id, "core_blocks", "fringe_blocks"), "group_id")
-        .where(F.col("fringe_blocks") > 0)
-    )
+    starred = placed.withColumn("star", F.explode_outer(F.when(F.col("by_stars"), F.col("stars"))))
+    fringed = groups.where("fringe_blocks > 0").select(group_id, "core_blocks", "fringe_blocks")
+    compared = join_salted(starred.select("*", group_id), fringed, "group_id", salt_by="set_id")
     tiles = _tiles(compared.join(members.select("set_id", "text"), "set_id"))
     by_tile = tiles.repartition("tile").sortWithinPartitions("tile", "set_id")
     return in_core.unionByName(
@@ -196,9 +208,11 @@ def _similarity(one: Column, other: Column, n: int) -> Column:
     def jaccard(texts: pa.Array, other_texts: pa.Array) -> pa.Array:
         similarities = []
         for rows in text_slices(texts):
-            for own, others in zip(
-                shingle_sets(texts[rows], n), shingle_sets(other_texts[rows], n)
-            ):
+            # The members of a slice come together, so their pivot is shingled once for all.
+            both = pa.concat_arrays([texts[rows], other_texts[rows]]).dictionary_encode()
+            sets = shingle_sets(both.dictionary, n)
+            for own_no, other_no in both.indices.to_numpy().reshape(2, -1).T:
+                own, others = sets[own_no], sets[other_no]
                 n_common = len(np.intersect1d(own, others, assume_unique=True))
                 similarities.append(n_common / (len(own) + len(others) - n_common))
         return pa.array(similarities, pa.float64())
