@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tariffmill.joins import join_salted
 from tariffmill.llm.batches import SLICE_BYTES, small_batches
 from tariffmill.llm.documents import one_row_per_id, stage_growing
 from tariffmill.llm.warc_records import Capture, Recorder, members, parse
+from tariffmill.operators.bloom import probably_among
 from tariffmill.sinks.folders import Folder
 from tariffmill.workspace import exists, qualified, scratch_folder, stage, staging_scope
 
@@ -114,6 +116,22 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return files.repartitionByRange(max(files.count(), 1), "file").mapInArrow(read, RECORDS)
 
 
+def restore_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every archived page's ``page_id``, ``url`` and ``html``; a revisit gets its response's.
+
+    The files are read once, and hardly any payload is shuffled but those revisited. A page comes
+    back as it was recorded: null ``html`` as empty, and its URL percent-encoded or made from its
+    id. An archive without files gives no rows.
+    """
+    records = stage_growing(read_archives(spark, folder))
+    responses = records.where(F.isnull("refers_to"))
+    revisits = records.where(F.isnotnull("refers_to")).drop("payload")
+    revisited = probably_among(responses, revisits.selectExpr("refers_to as page_id"), "page_id")
+    payloads = revisited.select(F.col("page_id").alias("refers_to"), "payload")
+    pages = responses.unionByName(join_salted(revisits, payloads, "refers_to", salt_by="page_id"))
+    return pages.select("page_id", "url", F.col("payload").cast("string").alias("html"))
+
+
 def _is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{MANIFEST}/_SUCCESS")
 
@@ -147,7 +165,7 @@ def _repeats(captures: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n_copies"))
         .where(F.col("n_copies") > 1)
     )
-    copies = captures.join(stage_growing(originals), "identity")
+    copies = join_salted(captures, stage_growing(originals), "identity", salt_by="page_id")
     return copies.where(F.col("page_id") != F.col("original.page_id"))
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from tariffmill.llm.queries import archived_pages
-from tariffmill.llm.warc import read_archives, read_manifest, write_archives
+from tariffmill.llm.warc import read_archives, read_manifest, restore_pages, write_archives
 from tariffmill.llm.warc_records import Recorder, members, parse
 from tariffmill.sinks.folders import Folder
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashes
@@ -81,6 +81,17 @@ def test_every_page_comes_back_byte_for_byte(spark, archive):
         assert parse(alone).page_id == page_id
 
 
+def test_restored_pages_have_their_html_even_if_they_were_revisits(spark, archive):
+    restored = restore_pages(spark, str(archive)).select("page_id", "html")
+    assert_same_rows(restored, [(page_id, html or "") for page_id, _, html in unruly_pages()])
+
+
+@pytest.mark.parametrize("pages", [[], [(1, "http://a.example/", "one")]])
+def test_an_archive_without_revisits_is_restored(spark, tmp_path, pages):
+    write_archives(frame(spark, PAGES, pages), str(tmp_path))
+    assert tuples(restore_pages(spark, str(tmp_path))) == pages
+
+
 def test_files_follow_the_standard_and_the_manifest(spark, archive):
     files = files_of(archive)
     manifest = sorted(records(read_manifest(spark, str(archive))), key=lambda line: line["file"])
