@@ -2,14 +2,17 @@
 
 For sets A and B the coefficient is 2|A∩B| / (|A| + |B|). It can reach t only if the smaller set,
 and the overlap too, has at least t / (2 - t) times the size of the larger. That bound rules out
-templates without losing a match: first for a whole document, which is the end for most, and then
-for each of its passages. The templates are a constant in the plan, so the job is a single scan of
-built-in expressions with no join or shuffle. A text is swept once from start to end, with a state
-whose size depends on the templates alone, so time is linear in its length.
+templates without losing a match: first by families of like size for a whole document, which is the
+end for most, then one by one, and then for each of its passages. The templates are a constant in
+the plan, so the job is a single scan of built-in expressions with no join or shuffle.
+
+A text is split once and swept once from start to end. The sweep keeps running counts in place of
+sets, and its state has a size that depends on the templates alone.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
+from itertools import groupby
 
 import regex
 import xxhash
@@ -26,12 +29,16 @@ SPELLINGS = {"licenc": "licens", "https:": "http:"}
 # What separates paragraphs (a line without a letter or digit), lines and sentences.
 PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s")
 MATCHES = "array<struct<license: string, dice: double>>"
-# Places count terms. A run's bigrams are ``known`` if some template has them, or else ``other``.
-RUNS = "array<struct<start: int, known: array<bigint>, other: array<bigint>>>"
+# Places count terms. A run's ``counts`` are of its distinct bigrams: of all, of those that some
+# template has, and then of those that each candidate template has.
+RUNS = "array<struct<start: int, counts: array<int>>>"
+ALL, KNOWN, FIRST_CANDIDATE = range(3)
 HITS = "array<struct<loss: double, license: string>>"
 RUN_HITS = "array<struct<loss: double, license: string, length: int, start: int>>"
 # A run with more terms than this for each distinct bigram only repeats itself, and states nothing.
 MAX_TERMS_PER_BIGRAM = 3
+# A template's bigrams are also dealt into buckets of about so many, in which one is quickly found.
+BIGRAMS_PER_BUCKET = 8
 # The seed of Spark's ``xxhash64``.
 HASH_SEED = 42
 # Keeps rounding in the size bound from ruling out a coefficient exactly at the threshold.
@@ -58,7 +65,7 @@ def scan_licenses(
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
-    found = let(whole_text(), lambda text: _matches(text, templates, min_dice))
+    found = let(_normal(whole_text()), lambda text: _matches(text, templates, min_dice))
     # Behind ``explode`` the text is scanned once, even if a later filter asks about the result.
     scanned = docs.drop("license", "dice", "licenses").select(
         "*", F.explode(F.array(found)).alias("licenses")
@@ -68,39 +75,67 @@ def scan_licenses(
 
 
 def _matches(text: Column, templates: Sequence[Template], min_dice: float) -> Column:
-    table, known_bigrams = _template_table(templates)
+    families, known_bigrams = _template_families(templates)
     ratio = min_dice / (2 - min_dice) - ROUNDING
 
-    def within_reach(known: Column) -> Column:
+    def best_by_license(bigrams: Column, known: Column, candidates: Column) -> Column:
+        def hits_between(cuts: Column) -> Column:
+            entries = _entries(bigrams, known, candidates)
+            runs = let(entries, lambda bound: _run_hits(cuts, bound, candidates, min_dice, ratio))
+            return F.concat(_passage_hits(cuts, bigrams, candidates, min_dice, ratio), runs)
+
+        matches = _ranked(_best_of_each_license(let(_cuts(text), hits_between)))
+        return F.when(F.size(candidates) > 0, matches).otherwise(F.array().cast(MATCHES))
+
+    def matches_among(bigrams: Column, known: Column) -> Column:
+        distinct = F.array_distinct(F.array_compact(known))
+        candidates = let(distinct, lambda own: _within_reach(own, families, ratio))
+        return let(candidates, partial(best_by_license, bigrams, known))
+
+    def matches_of(bigrams: Column) -> Column:
+        known = F.transform(bigrams, lambda bigram: F.when(bigram.isin(known_bigrams), bigram))
+        return let(known, partial(matches_among, bigrams))
+
+    return let(_bigrams(text), matches_of)
+
+
+def _within_reach(known: Column, families: Column, ratio: float) -> Column:
+    """The templates of which a text's ``known`` bigrams hold enough for a match."""
+
+    def among(templates: Column, shared: Column) -> Column:
         def has_overlap(template: Column) -> Column:
             needed = F.size(template["bigrams"]) * ratio
-            overlap = F.size(F.array_intersect(template["bigrams"], known))
-            return (F.size(known) >= needed) & (overlap >= needed)
+            overlap = F.size(F.array_intersect(template["bigrams"], shared))
+            return (F.size(shared) >= needed) & (overlap >= needed)
 
-        return F.filter(table, has_overlap)
+        return F.filter(templates, has_overlap)
 
-    def best_by_license(known: Column, candidates: Column) -> Column:
-        def nearest(passage: Column) -> Column:
-            bigrams = F.array_distinct(_bigrams(passage))
-            return let(bigrams, lambda own: _nearest(own, candidates, ratio))
+    def in_family(family: Column) -> Column:
+        return let(F.array_intersect(family["bigrams"], known), partial(among, family["templates"]))
 
-        passages = F.concat(F.array(text), *(F.split(text, gap) for gap in PASSAGE_BREAKS))
-        hits = F.filter(
-            F.transform(F.array_distinct(passages), nearest), lambda hit: -hit["loss"] >= min_dice
-        )
-        run_hits = _run_hits(text, known, candidates, min_dice, ratio)
-        matches = _ranked(_best_of_each_license(F.concat(hits, run_hits)))
-        return F.when(F.size(candidates) > 0, matches).otherwise(F.array().cast(MATCHES))
+    small_enough = F.filter(families, lambda family: F.size(known) >= family["least"] * ratio)
+    return F.flatten(F.transform(small_enough, in_family))
+
+
+def _passage_hits(
+    cuts: Column, bigrams: Column, candidates: Column, min_dice: float, ratio: float
+) -> Column:
+    """The hits of the whole text and of its single paragraphs, lines and sentences."""
+
+    def cut_at(kind: int) -> Column:
+        return let(F.filter(cuts, lambda cut: cut["breaks"][kind])["place"], _spans)
 
-    def matches_among(known: Column) -> Column:
-        return let(within_reach(known), partial(best_by_license, known))
+    def nearest(span: Column) -> Column:
+        own = _stretch(bigrams, span["start"], span["end"] - 1)
+        return let(F.array_distinct(own), lambda distinct: _nearest(distinct, candidates, ratio))
 
-    known = F.array_distinct(F.filter(_bigrams(text), lambda bigram: bigram.isin(known_bigrams)))
-    return let(known, matches_among)
+    whole = _spans(F.array(F.lit(0), F.size(bigrams) + 1))
+    passages = F.concat(whole, *map(cut_at, range(len(PASSAGE_BREAKS))))
+    return F.filter(F.transform(passages, nearest), lambda hit: -hit["loss"] >= min_dice)
 
 
 def _run_hits(
-    text: Column, known: Column, candidates: Column, min_dice: float, ratio: float
+    cuts: Column, entries: Column, candidates: Column, min_dice: float, ratio: float
 ) -> Column:
     """The hits of runs of pieces, from one sweep that extends all open runs.
 
@@ -108,26 +143,22 @@ def _run_hits(
     reach a kept one, it is ``settled``, and only the best of its license is remembered.
     """
 
-    def as_run(start: Column, bigrams: Column) -> Column:
-        return _run(start, F.array_intersect(bigrams, known), F.array_except(bigrams, known))
-
-    def extended(runs: Column, more: Column) -> Column:
-        def joined(run: Column) -> Column:
-            sets = (F.array_union(run[kind], more[kind]) for kind in ("known", "other"))
-            return _run(run["start"], *sets)
-
-        return F.transform(runs, joined)
-
-    def scored(end: Column, run: Column) -> Column:
-        def placed(hit: Column) -> Column:
-            return hit.withField("length", end - run["start"]).withField("start", run["start"])
+    def scored(end: Column, least: Column, run: Column) -> Column:
+        def hit(template: Column, i: Column) -> Column:
+            overlap = F.zeroifnull(F.get(run["counts"], i + FIRST_CANDIDATE))
+            return F.struct(
+                _loss(overlap, _run_size(run), template),
+                template["license"].alias("license"),
+                (end - run["start"]).alias("length"),
+                run["start"].alias("start"),
+            )
 
-        nearest = _nearest(F.concat(run["known"], run["other"]), candidates, ratio)
         is_varied = end - run["start"] <= MAX_TERMS_PER_BIGRAM * _run_size(run)
-        is_known_enough = F.size(run["known"]) >= _run_size(run) * ratio
-        return F.when(is_varied & is_known_enough, let(nearest, placed))
+        is_known_enough = run["counts"][KNOWN] >= F.greatest(_run_size(run), least) * ratio
+        return F.when(is_known_enough & is_varied, F.array_min(F.transform(candidates, hit)))
 
-    def advance(most: Column, state: Column, piece: Column) -> Column:
+    def advance(sizes: Column, state: Column, piece: Column) -> Column:
+        most = sizes["largest"] / ratio
         reach = MAX_TERMS_PER_BIGRAM * most
 
         def is_live(hit: Column) -> Column:
@@ -141,24 +172,62 @@ def _run_hits(
             return F.when(F.size(hits) > 0, changed).otherwise(unchanged)
 
         def with_runs(runs: Column) -> Column:
-            scores = F.transform(runs, lambda run: scored(piece["end"], run))
+            scores = F.transform(runs, lambda run: scored(piece["end"], sizes["least"], run))
             hits = F.filter(scores, lambda hit: -hit["loss"] >= min_dice)
             return let(hits, partial(with_hits, runs))
 
         in_reach = F.filter(state["runs"], lambda run: piece["end"] - run["start"] <= reach)
-        older = let(as_run(piece["start"], piece["linked"]), partial(extended, in_reach))
-        runs = F.concat(older, F.array(as_run(piece["start"], piece["own"])))
+        opened = F.concat(in_reach, F.array(_run(piece["start"], F.lit([0, 0]))))
+        runs = let(opened, lambda bound: _extended(bound, piece, entries))
         return let(let(runs, lambda runs: _still_open(runs, most, ratio)), with_runs)
 
     def all_hits(state: Column) -> Column:
         return F.concat(state["settled"], F.transform(state["kept"], _unplaced))
 
-    def sweep(most: Column) -> Column:
+    def sweep(sizes: Column) -> Column:
         empty = _state(*(F.array().cast(kind) for kind in (RUNS, RUN_HITS, HITS)))
-        return F.aggregate(_pieces(text), empty, partial(advance, most), all_hits)
+        return F.aggregate(let(cuts["place"], _spans), empty, partial(advance, sizes), all_hits)
+
+    each = F.transform(candidates, lambda template: F.size(template["bigrams"]))
+    sizes = F.struct(F.array_min(each).alias("least"), F.array_max(each).alias("largest"))
+    return let(sizes, sweep)
+
+
+def _extended(runs: Column, piece: Column, entries: Column) -> Column:
+    """The runs, longest first, with a piece and the bigram that ties it to the one before.
+
+    A run counts a bigram where it first has it. Most are new to every run, and are summed once.
+    """
+
+    def is_new_to(start: Column, entry: Column) -> Column:
+        return (entry["prior"] < start) & (start <= entry["place"])
+
+    def is_new_to_all(entry: Column) -> Column:
+        return (entry["prior"] < runs[0]["start"]) & (piece["start"] <= entry["place"])
+
+    def with_gains(common: Column, others: Column) -> Column:
+        def extended(run: Column) -> Column:
+            new = F.filter(others, lambda entry: is_new_to(run["start"], entry))
+            return _run(run["start"], _sum(new, _plus(run["counts"], common)))
+
+        return F.transform(runs, extended)
+
+    def with_entries(own: Column) -> Column:
+        common = _sum(F.filter(own, is_new_to_all), F.lit([0, 0]).cast("array<int>"))
+        others = F.filter(own, lambda entry: ~is_new_to_all(entry))
+        return let(common, lambda bound: let(others, partial(with_gains, bound)))
 
-    largest = F.array_max(F.transform(candidates, lambda template: F.size(template["bigrams"])))
-    return let(largest / ratio, sweep)
+    linked = _stretch(entries, F.greatest(piece["start"] - 1, F.lit(0)), piece["end"] - 1)
+    return let(F.filter(linked, lambda entry: entry["prior"] < piece["start"]), with_entries)
+
+
+def _sum(entries: Column, counts: Column) -> Column:
+    return F.aggregate(entries, counts, lambda total, entry: _plus(total, entry["counts"]))
+
+
+def _plus(counts: Column, more: Column) -> Column:
+    """The sum of two arrays of counts, either of which may leave out zeros at its end."""
+    return F.zip_with(counts, more, lambda one, other: F.zeroifnull(one) + F.zeroifnull(other))
 
 
 def _state(runs: Column, kept: Column, settled: Column) -> Column:
@@ -173,12 +242,12 @@ def _unplaced(hit: Column) -> Column:
     return hit.dropFields("length", "start")
 
 
-def _run(start: Column, known: Column, other: Column) -> Column:
-    return F.struct(start.alias("start"), known.alias("known"), other.alias("other"))
+def _run(start: Column, counts: Column) -> Column:
+    return F.struct(start.alias("start"), counts.alias("counts"))
 
 
 def _run_size(run: Column) -> Column:
-    return F.array_size(run["known"]) + F.array_size(run["other"])
+    return run["counts"][ALL]
 
 
 def _still_open(runs: Column, most: Column, ratio: float) -> Column:
@@ -189,7 +258,8 @@ def _still_open(runs: Column, most: Column, ratio: float) -> Column:
     """
 
     def is_open(run: Column, i: Column) -> Column:
-        has_room = (_run_size(run) <= most) & (F.size(run["other"]) <= most * (1 - ratio))
+        n_unknown = _run_size(run) - run["counts"][KNOWN]
+        has_room = (_run_size(run) <= most) & (n_unknown <= most * (1 - ratio))
         return has_room & ~_run_size(run).eqNullSafe(_run_size(F.get(runs, i + 1)))
 
     return F.filter(runs, is_open)
@@ -233,33 +303,58 @@ def _without_echoes(hits: Column, ratio: float) -> Column:
     return F.aggregate(F.sort_array(hits), F.array().cast(RUN_HITS), keep_if_new)
 
 
-def _pieces(text: Column) -> Column:
-    """The terms between one break of any kind and the next, from ``start`` up to ``end``.
-
-    A piece has its ``own`` bigrams, and in ``linked`` also the one that ties it to the one before.
-    """
+def _cuts(text: Column) -> Column:
+    """Each ``place`` where a piece starts or ends, and which kinds of passage it ``breaks``."""
 
     def cuts_at(gaps: Column) -> Column:
-        def is_cut(place: Column) -> Column:
+        def cut(gap: Column, place: Column) -> Column:
             is_edge = (place == 0) | (place == F.size(gaps) - 1)
-            return is_edge | gaps[place].rlike("|".join(PASSAGE_BREAKS))
+            breaks = F.array(*(is_edge | gap.rlike(kind) for kind in PASSAGE_BREAKS))
+            found = F.struct(place.alias("place"), breaks.alias("breaks"))
+            return F.when(is_edge | (gap != " "), found)
 
-        return F.filter(F.sequence(F.lit(0), F.size(gaps) - 1), is_cut)
+        return F.filter(F.transform(gaps, cut), lambda one: F.array_contains(one["breaks"], True))
+
+    return let(F.split(text, TERM), cuts_at)
+
+
+def _spans(places: Column) -> Column:
+    """The ``start`` and ``end`` of the terms between each place and the next."""
+
+    def span(end: Column, i: Column) -> Column:
+        return F.struct(places[i].alias("start"), end.alias("end"))
+
+    return F.transform(F.slice(places, 2, F.size(places)), span)
+
+
+def _stretch(items: Column, start: Column, end: Column) -> Column:
+    """The items from ``start`` up to ``end``. Inside a lambda, ``slice`` would first copy all."""
+    return F.transform(F.array_repeat(start, end - start), lambda first, i: items[first + i])
 
-    def between(cuts: Column, bigrams: Column) -> Column:
-        def piece(end: Column, i: Column) -> Column:
-            start, before = cuts[i], F.greatest(cuts[i] - 1, F.lit(0))
-            return F.struct(
-                start.alias("start"),
-                end.alias("end"),
-                F.slice(bigrams, start + 1, end - start - 1).alias("own"),
-                F.slice(bigrams, before + 1, end - before - 1).alias("linked"),
-            )
 
-        return F.transform(F.slice(cuts, 2, F.size(cuts)), piece)
+def _entries(bigrams: Column, known: Column, candidates: Column) -> Column:
+    """Each bigram's ``place``, its ``prior`` place or else -1, and what it adds to ``counts``."""
 
-    cuts = let(F.split(_normal(text), TERM), cuts_at)
-    return let(cuts, lambda cuts: let(_bigrams(text), partial(between, cuts)))
+    def with_priors(ordered: Column) -> Column:
+        def linked(item: Column, i: Column) -> Column:
+            before = F.get(ordered, i - 1)
+            prior = F.when(before["bigram"] == item["bigram"], before["place"]).otherwise(-1)
+            return F.struct(item["place"].alias("place"), prior.alias("prior"))
+
+        return F.sort_array(F.transform(ordered, linked))
+
+    def entry(item: Column, bigram: Column) -> Column:
+        def is_held(template: Column) -> Column:
+            bucket_no = F.pmod(bigram, F.size(template["buckets"])).cast("int")
+            return F.array_contains(template["buckets"][bucket_no], bigram).cast("int")
+
+        counts = F.concat(F.lit([1, 1]), F.transform(candidates, is_held))
+        return item.withField("counts", F.when(bigram.isNull(), F.lit([1, 0])).otherwise(counts))
+
+    def placed(bigram: Column, place: Column) -> Column:
+        return F.struct(bigram.alias("bigram"), place.alias("place"))
+
+    return F.zip_with(let(F.sort_array(F.transform(bigrams, placed)), with_priors), known, entry)
 
 
 def _nearest(bigrams: Column, candidates: Column, ratio: float) -> Column:
@@ -271,12 +366,15 @@ def _nearest(bigrams: Column, candidates: Column, ratio: float) -> Column:
 
     def scored(template: Column) -> Column:
         overlap = F.size(F.array_intersect(bigrams, template["bigrams"]))
-        dice = 2 * overlap / (size + F.size(template["bigrams"]))
-        return F.struct((-dice).alias("loss"), template["license"].alias("license"))
+        return F.struct(_loss(overlap, size, template), template["license"].alias("license"))
 
     return F.array_min(F.transform(F.filter(candidates, fits), scored))
 
 
+def _loss(overlap: Column, size: Column, template: Column) -> Column:
+    return (-(2 * overlap / (size + F.size(template["bigrams"])))).alias("loss")
+
+
 def _best_of_each_license(hits: Column) -> Column:
     def firsts(ordered: Column) -> Column:
         def first(name: Column) -> Column:
@@ -308,20 +406,37 @@ def _bigrams(text: Column) -> Column:
         later = F.slice(terms, 2, F.size(terms))
         return F.transform(later, lambda term, i: F.xxhash64(terms[i], term))
 
-    return let(F.regexp_extract_all(_normal(text), F.lit(TERM), 0), paired)
+    return let(F.regexp_extract_all(text, F.lit(TERM), 0), paired)
+
 
+def _template_families(templates: Sequence[Template]) -> tuple[Column, list[int]]:
+    """The templates as a constant array of families, and all of their bigrams.
 
-def _template_table(templates: Sequence[Template]) -> tuple[Column, list[int]]:
-    """The templates as a constant array of ``(license, bigrams)``, and all of their bigrams."""
+    A family has ``templates`` of less than twice its ``least`` size, and all their ``bigrams``.
+    """
     sets = [_template_bigrams(template.text) for template in templates]
     if not sets or not all(sets):
         raise ValueError("There must be templates, each of two words or more")
-    rows = (
-        f"named_struct('license', string(X'{template.license.encode().hex()}'), "
-        f"'bigrams', array({', '.join(f'{bigram}L' for bigram in sorted(bigrams))}))"
-        for template, bigrams in zip(templates, sets)
-    )
-    return F.expr(f"array({', '.join(rows)})"), sorted(set().union(*sets))
+
+    def listed(bigrams: Iterable[int]) -> str:
+        return f"array({', '.join(f'{bigram}L' for bigram in sorted(bigrams))})"
+
+    def row(bigrams: set[int], template: Template) -> str:
+        n = len(bigrams) // BIGRAMS_PER_BUCKET + 1
+        buckets = (listed(one for one in bigrams if one % n == number) for number in range(n))
+        return (
+            f"named_struct('license', string(X'{template.license.encode().hex()}'), "
+            f"'bigrams', {listed(bigrams)}, 'buckets', array({', '.join(buckets)}))"
+        )
+
+    def family(members: Sequence[set[int]], named: Sequence[Template]) -> str:
+        shared = f"'least', {len(members[0])}, 'bigrams', {listed(set().union(*members))}"
+        return f"named_struct({shared}, 'templates', array({', '.join(map(row, members, named))}))"
+
+    by_size = sorted(zip(sets, templates), key=lambda pair: len(pair[0]))
+    alike = groupby(by_size, lambda pair: len(pair[0]).bit_length())
+    families = (family(*zip(*pairs)) for _, pairs in alike)
+    return F.expr(f"array({', '.join(families)})"), sorted(set().union(*sets))
 
 
 def _template_bigrams(text: str) -> set[int]:
