@@ -5,7 +5,9 @@ Pruning is about which way an edge leads, so it measures distances between direc
 lengths. Searches and prunes work on many points at once, one matrix row for each.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -48,19 +50,20 @@ class Graph(NamedTuple):
         nearness = np.where(starts != NO_NODE, targets @ self.points[starts[0]].T, -np.inf)
         nearness, nodes = _best(beam, nearness, starts)
         is_open = nodes != NO_NODE
-        # The extra last column is that of NO_NODE.
+        # The extra first column is that of NO_NODE.
         is_seen = np.zeros((len(targets), len(self.points) + 1), bool)
-        is_seen[:, np.append(self.entries, NO_NODE)] = True
+        is_seen[:, np.append(self.entries, NO_NODE) + 1] = True
         expanded = []
         while len(rows := np.flatnonzero(is_open.any(axis=1))):
             chosen = np.where(is_open[rows], nearness[rows], -np.inf).argmax(axis=1)
             is_open[rows, chosen] = False
             expanded.append(np.full(len(targets), NO_NODE))
             expanded[-1][rows] = nodes[rows, chosen]
-            reached = self.edges[nodes[rows, chosen]]
-            is_new = ~is_seen[rows[:, None], reached]
-            is_seen[rows[:, None], reached] = True
-            products = (self.points[reached] @ targets[rows, :, None])[:, :, 0]
+            reached = self.edges.take(nodes[rows, chosen], axis=0)
+            cells = reached + (rows[:, None] * is_seen.shape[1] + 1)
+            is_new = ~is_seen.take(cells)
+            is_seen.ravel()[cells] = True
+            products = (self.points.take(reached, axis=0) @ targets[rows, :, None])[:, :, 0]
             nearness[rows], nodes[rows], is_open[rows] = _best(
                 beam,
                 np.hstack([nearness[rows], np.where(is_new, products, -np.inf)]),
@@ -76,13 +79,16 @@ def build_graph(vectors: np.ndarray, building: Building) -> Graph:
     # Spare room lets reverse edges gather, so that a node is not pruned for every single one.
     edges = np.full((len(vectors), building.degree * 3 // 2), NO_NODE, np.int32)
     scaled = vectors / np.abs(vectors).max()
+    # Edges only steer a search, so single precision is enough to choose them.
+    points, directions = scaled.astype(np.float32), _directions(scaled).astype(np.float32)
     inserted = 1
     while inserted < len(order):
-        graph = Graph(scaled, edges, order[: min(inserted, building.n_entries)])
+        graph = Graph(points, edges, order[: min(inserted, building.n_entries)])
         nodes = order[inserted : inserted + min(inserted // 8 + 1, POINTS_AT_ONCE)]
-        _, proposed = graph.search(scaled[nodes], building.beam)
-        _prune(graph, nodes, proposed, building)
-        _add_reverse_edges(graph, nodes, building)
+        _, proposed = graph.search(points[nodes], building.beam)
+        prune = partial(_prune, graph, directions, building)
+        prune(nodes, proposed)
+        _add_reverse_edges(graph, nodes, prune)
         inserted += len(nodes)
     # The longest vectors are the likeliest answers to any query.
     longest = np.argsort(-np.linalg.norm(scaled, axis=1), kind="stable")[: building.n_entries]
@@ -97,18 +103,24 @@ def _best(count: int, nearness: np.ndarray, *others: np.ndarray) -> list[np.ndar
     return [matrix.ravel()[cells] for matrix in (nearness, *others)]
 
 
-def _prune(graph: Graph, nodes: np.ndarray, candidates: np.ndarray, building: Building) -> None:
+def _prune(
+    graph: Graph,
+    directions: np.ndarray,
+    building: Building,
+    nodes: np.ndarray,
+    candidates: np.ndarray,
+) -> None:
     """Replace each node's edges by a diverse few of its candidates, nearest first.
 
     A candidate's *shadow* is how many times nearer than the node a kept neighbour is to it. Those
     in no shadow are kept before those within the relaxation, so a dense cluster keeps its ways out.
     """
-    nearness = (graph.points[candidates] @ graph.points[nodes, :, None])[:, :, 0]
+    nearness = (graph.points.take(candidates, axis=0) @ graph.points[nodes, :, None])[:, :, 0]
     candidates = np.take_along_axis(candidates, np.argsort(-nearness, axis=1), axis=1)
-    directions, rows = _directions(graph.points[candidates]), np.arange(len(nodes))
-    distances = _distances((directions @ _directions(graph.points[nodes])[:, :, None])[:, :, 0])
-    products = directions @ directions.transpose(0, 2, 1)
-    shadows = np.where(candidates == NO_NODE, np.inf, 0.0)
+    ways, rows = directions.take(candidates, axis=0), np.arange(len(nodes))
+    distances = _distances((ways @ directions[nodes, :, None])[:, :, 0])
+    products = ways @ ways.transpose(0, 2, 1).copy()
+    shadows = np.where(candidates == NO_NODE, np.inf, 0.0).astype(np.float32)
     graph.edges[nodes] = NO_NODE
     for slot in range(building.degree):
         is_left = shadows < building.relaxation
@@ -130,7 +142,9 @@ def _distances(products: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * products, 1e-30))
 
 
-def _add_reverse_edges(graph: Graph, nodes: np.ndarray, building: Building) -> None:
+def _add_reverse_edges(
+    graph: Graph, nodes: np.ndarray, prune: Callable[[np.ndarray, np.ndarray], None]
+) -> None:
     """Point the new nodes' neighbours back at them, and prune those that run out of room."""
     rows, slots = np.nonzero(graph.edges[nodes] != NO_NODE)
     sources, ends = nodes[rows], graph.edges[nodes[rows], slots]
@@ -145,7 +159,7 @@ def _add_reverse_edges(graph: Graph, nodes: np.ndarray, building: Building) -> N
     overfull = np.flatnonzero(degrees + counts > room)
     for start in range(0, len(overfull), POINTS_AT_ONCE):
         some = overfull[start : start + POINTS_AT_ONCE]
-        _prune(graph, neighbours[some], widened[some], building)
+        prune(neighbours[some], widened[some])
 
 
 def _unreachable(edges: np.ndarray, entries: np.ndarray) -> np.ndarray:
