@@ -48,6 +48,10 @@ class Chains:
     pages: DataFrame
     pulls: DataFrame
 
+    def union(self, other: "Chains") -> "Chains":
+        """These chains and those of other datasets and periods."""
+        return Chains(self.pages.unionByName(other.pages), self.pulls.unionByName(other.pulls))
+
     def current_pulls(self) -> DataFrame:
         """The newest complete pull of each dataset and period that has one."""
         return newest_pulls(self.pages.where(F.col("page_no").isNotNull() & _is_last_page()))

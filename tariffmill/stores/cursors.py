@@ -1,6 +1,8 @@
 """A stored index of the responses' cursors, with which chains are followed without any body."""
 
 from collections.abc import Collection
+from contextlib import AbstractContextManager
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tariffmill.operators import chains
 from tariffmill.operators.bloom import probably_among
-from tariffmill.schemas import PERIOD, PULL, PULL_SCHEMA
+from tariffmill.schemas import DATASET_PERIOD, PERIOD, PULL, PULL_SCHEMA
 from tariffmill.session import meanwhile
 from tariffmill.sinks.tables import Partition, Table, in_partitions
 from tariffmill.sources import responses as bodies
@@ -51,45 +53,60 @@ class CursorIndex:
         responses = self._inputs.responses(periods)
         known, unknown = self._look_up(responses, periods)
         landed = chains.with_cursors(probably_among(responses, unknown, "response_id"))
-        new = stage(landed.select(_ENTRY).join(unknown, "response_id"))
+        new = stage(landed.select(_ENTRY).join(unknown, "response_id", "semi"))
         self._add(new)
         return known.unionByName(new)
 
     def read(self, periods: Collection[Partition] | None = None) -> Reading:
         """Follow the pulls of some months or of all, and parse their current pages.
 
-        No body is parsed twice or shuffled for a join. A new one gives its rows along with its
-        entry, before it is known to be current. Any other is parsed only if it is current.
+        Bodies are scanned once, and none is parsed twice or shuffled for a join. For a dataset and
+        month without a new page the index tells which pages are current, and hardly any others are
+        parsed. A new page can complete or break a pull, so its dataset's month is parsed whole.
         """
         responses = self._inputs.responses(periods)
-        known, landed = None, responses
-        if self._entries.exists():
-            known, unknown = self._look_up(responses, periods)
-            landed = probably_among(responses, unknown, "response_id")
-        lines = bodies.rows_with_receipts(chains.with_cursors(spread(landed, "response_id")))
-        lines = stage(lines if known is None else lines.join(unknown, "response_id"))
-
-        new = lines.where(bodies.is_receipt()).select(_ENTRY)
-        with meanwhile(self._inputs.spark, lambda: self._add(new)):
-            followed = chains.follow(new if known is None else new.unionByName(known))
-        current = followed.current_pages().select("response_id")
-        parsed = lines.where(~bodies.is_receipt()).select(bodies.ROW_COLUMNS)
-        if known is not None:
-            read_before = stage(current.join(known, "response_id", "left_semi"))
-            parsed = parsed.unionByName(stage(chains.rows_of(responses, read_before)))
-        return Reading(followed, parsed.join(current, "response_id", "left_semi"), parsed)
+        if not self._entries.exists():
+            lines = _stored_lines(responses)
+            new = lines.where(bodies.is_receipt()).select(_ENTRY)
+            with self._adding(new):
+                return _reading(chains.follow(new), lines)
+
+        known, unknown = self._look_up(responses, periods)
+        touched = unknown.select(*DATASET_PERIOD).distinct()
+        reopened, closed = (known.join(touched, touched.columns, how) for how in ("semi", "anti"))
+        settled = chains.follow(closed)
+        needed = (unknown, reopened.where("has_data"), settled.current_pages())
+        ids = reduce(DataFrame.unionByName, (pages.select("response_id") for pages in needed))
+        lines = _stored_lines(probably_among(responses, ids, "response_id"))
+        new = lines.where(bodies.is_receipt()).select(_ENTRY).join(unknown, "response_id", "semi")
+        with self._adding(new):
+            return _reading(settled.union(chains.follow(new.unionByName(reopened))), lines)
 
     def _look_up(
         self, responses: DataFrame, periods: Collection[Partition] | None
     ) -> tuple[DataFrame, DataFrame]:
-        """The entries of some responses, and the ids of those that have none."""
+        """The entries of some responses, and the fetches of those that have none."""
         entries = self._entries.read()
         if periods is not None:
             entries = entries.where(in_partitions(PERIOD, periods))
         listed = stage(responses.select(_FETCH).join(entries.distinct(), _FETCH, "left"))
         is_new = F.col("has_data").isNull()
-        return listed.where(~is_new), listed.where(is_new).select("response_id")
+        return listed.where(~is_new), listed.where(is_new).select(_FETCH)
 
     def _add(self, entries: DataFrame) -> None:
         if not entries.isEmpty():
             self._entries.append(entries)
+
+    def _adding(self, entries: DataFrame) -> AbstractContextManager[None]:
+        return meanwhile(self._inputs.spark, lambda: self._add(entries))
+
+
+def _stored_lines(responses: DataFrame) -> DataFrame:
+    """Each response's rows, and a receipt with its cursor."""
+    return stage(bodies.rows_with_receipts(chains.with_cursors(spread(responses, "response_id"))))
+
+
+def _reading(followed: chains.Chains, lines: DataFrame) -> Reading:
+    parsed = lines.where(~bodies.is_receipt()).select(bodies.ROW_COLUMNS)
+    current = followed.current_pages().select("response_id")
+    return Reading(followed, parsed.join(current, "response_id", "left_semi"), parsed)

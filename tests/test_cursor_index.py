@@ -1,11 +1,15 @@
 """The index of cursors and the Bloom filter spare work, and never change a result."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tariffmill.operators.bloom import MAX_WORDS, probably_among
 from tariffmill.plans.responses import response_index
 from tariffmill.plans.steps.trade import union_response_pages
+from tariffmill.sources.inputs import Inputs
+from tariffmill.stores.cursors import CursorIndex
 from tests.samples import body, observation, response
 from tests.support import at, data_files, frame, land, tuples
 
@@ -44,6 +48,31 @@ def test_an_index_that_lags_or_is_stale_gives_the_current_rows(spark, tmp_path):
     assert current("replaced", first, anew) == ["c"]
 
 
+def test_a_rerun_scans_bodies_once_and_skips_what_is_settled(spark, tmp_path, monkeypatch):
+    def read_after(*responses: dict):
+        data_dir = land(tmp_path, stat_responses=responses)
+        return CursorIndex(Inputs(spark, data_dir), data_dir).read()
+
+    superseded = page("superseded", dataset_id="B")
+    settled = page("settled", dataset_id="B", pull_no=2)
+    read_after(superseded, settled, page("a"), page("b1", next_key=2, pull_no=2))
+
+    frame_type, plans = type(spark.range(0)), []
+    writer_of = frame_type.write.fget
+
+    def explain_and_write(rows):
+        explain = spark._jvm.PythonSQLUtils.explainString
+        plans.append(explain(rows._jdf.queryExecution(), "formatted"))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(explain_and_write))
+    followed, rows, parsed = read_after(page("b2", 2, pull_no=2))
+    assert len(re.findall(r"^ReadSchema:.*\bbody:", "\n".join(plans), re.MULTILINE)) == 1
+    assert tuples(rows, "value") == [("b1",), ("b2",), ("settled",)]
+    assert ("superseded",) not in tuples(parsed, "value")
+    assert tuples(followed.pulls, "pull_status") == [("complete",)] * 4
+
+
 def test_a_body_is_read_for_its_cursor_only_once(spark, tmp_path):
     def cursors(name: str, *responses: dict) -> list[tuple]:
         data_dir = land(tmp_path / name, stat_responses=responses)
