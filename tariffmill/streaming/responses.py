@@ -32,8 +32,8 @@ from tariffmill.streaming.journal import Journal
 from tariffmill.streaming.runner import each_batch, run
 from tariffmill.workspace import output_folder, stage
 
-# A month's published facts are divided by dataset into so many folders, each rewritten on its own.
-DATASET_BUCKETS = 8
+# A month's facts are divided by dataset into at least so many folders, each rewritten on its own.
+MIN_BUCKETS = 8
 
 _RECEIPT = f"response_id bigint, {PULL_SCHEMA}, lacks_marker boolean"
 _LINE = f"response_id bigint, line_no int, {PULL_SCHEMA}"
@@ -109,6 +109,7 @@ def stream_trade_publish(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    bucket_rows: int = 1_000_000,
 ) -> DataFrame:
     """Keep ``live_facts/`` at the newest complete pull of each dataset and month.
 
@@ -116,6 +117,10 @@ def stream_trade_publish(
     facts wait in ``held_pages/`` until their chain is complete. A dataset's month is rewritten only
     when its current pages change. That includes a late retry that breaks their chain, so older
     pulls stay held; a page that a retry has replaced goes when the journal is next compacted.
+
+    A month gets more folders as it grows, about one for every ``bucket_rows`` facts. A revision
+    rewrites only the folder that its dataset was in and the one that it goes to, so its cost does
+    not follow the size of the month. ``bucket_rows`` may differ from one run to the next.
     """
     inputs = Inputs(spark, data_dir)
     folder = output_folder(spark, output_dir)
@@ -123,12 +128,12 @@ def stream_trade_publish(
     journal = held_pages(spark, folder)
     schema = f"{FACT_SCHEMA}, pull_no int, bucket int"
     published = Table(spark, f"{folder}/live_facts", schema, (*PERIOD, "bucket"))
-    bucket = F.pmod(F.xxhash64("dataset_id"), F.lit(DATASET_BUCKETS)).cast("int")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         datasets = batch.select(*DATASET_PERIOD).distinct()
         in_months = published.read(partitions_of(batch, PERIOD))
-        standing = join_null_safe(in_months, datasets, DATASET_PERIOD, "left_semi")
+        places = in_months.select(*PULL, "bucket").distinct()
+        standing = stage(join_null_safe(places, datasets, DATASET_PERIOD, "left_semi"))
         arrived = stage(_lines_to_hold(batch))
         known = arrived.withColumn("is_new", F.lit(True)).unionByName(
             journal.before(batch_id, batch).withColumn("is_new", F.lit(False))
@@ -141,13 +146,32 @@ def stream_trade_publish(
             held_rows = known.where(~is_receipt()).select(ROW_COLUMNS)
             rows = stage(held_rows.join(due, "response_id", "left_semi"))
             facts = build_facts(rows, Lookups.read(inputs), ["pull_no"])
-            keys, facts = (part.withColumn("bucket", bucket) for part in (changed, facts))
-            published.replace_keys(keys, facts)
+            counts = stage(_bucket_counts(in_months, rows, bucket_rows))
+            left = standing.join(changed, list(DATASET_PERIOD), "left_semi").drop("pull_no")
+            keys = left.unionByName(_with_buckets(changed, counts))
+            published.replace_keys(keys, _with_buckets(facts, counts))
 
     run(folder, interval, live_facts=each_batch(responses, publish))
     return published.read().drop("bucket")
 
 
+def _bucket_counts(published: DataFrame, rows: DataFrame, bucket_rows: int) -> DataFrame:
+    """Each month's ``n_buckets`` once its new ``rows`` are paired, of which two make a fact.
+
+    It is a power of two, so a dataset moves only if its month has doubled since it was written.
+    """
+    stored = published.select(*PERIOD, F.lit(1.0).alias("n_facts"))
+    coming = rows.select(*PERIOD, F.lit(0.5).alias("n_facts"))
+    needed = F.greatest(F.sum("n_facts") / bucket_rows, F.lit(MIN_BUCKETS))
+    n_buckets = F.pow(2, F.ceil(F.log2(needed))).cast("int").alias("n_buckets")
+    return stored.unionByName(coming).groupBy(*PERIOD).agg(n_buckets)
+
+
+def _with_buckets(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    bucket = F.pmod(F.xxhash64("dataset_id"), "n_buckets").cast("int")
+    return rows.join(counts, list(PERIOD)).withColumn("bucket", bucket).drop("n_buckets")
+
+
 def _lines_to_hold(responses: DataFrame) -> DataFrame:
     """Each response's receipt, amounts and second quantities, which no lookup's edit can change."""
     lines = rows_with_receipts(chains.with_cursors(spread(responses, "response_id")))

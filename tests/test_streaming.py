@@ -135,6 +135,29 @@ def test_a_revision_leaves_the_files_of_another_dataset_alone(spark, tmp_path):
     assert len(before) == len(after) == 2 and len(before & after) == 1
 
 
+def test_a_growing_month_gets_more_folders_and_a_revision_rewrites_at_most_two(spark, tmp_path):
+    names = [f"D{number:02d}" for number in range(48)]
+    land(tmp_path, **LOOKUPS | {"dataset_catalog": [(name, "HS", "2022") for name in names]})
+    expected = {}
+
+    def files_after(arrived: list[str], pull_no: int, bucket_rows: int) -> set[Path]:
+        content = body(samples.trade(str(pull_no)))
+        fetched = [response(content, dataset_id=name, pull_no=pull_no) for name in arrived]
+        data_dir = land(tmp_path, stat_responses=fetched)
+        options = {"output_dir": data_dir, "bucket_rows": bucket_rows}
+        result = responses.stream_trade_publish(spark, data_dir, **options)
+        expected.update(dict.fromkeys(arrived, str(pull_no)))
+        assert_same_rows(result.select("dataset_id", "amount"), list(expected.items()))
+        return data_files(tmp_path / "live_facts")
+
+    assert len(files_after(names[:6], 1, bucket_rows=1)) <= responses.MIN_BUCKETS
+    grown = files_after(names[6:], 1, bucket_rows=1)
+    assert len(grown) > 3 * responses.MIN_BUCKETS
+    assert 1 <= len(grown - files_after(names[:1], 2, bucket_rows=1)) <= 2
+    # With fewer folders again most datasets move, and leave no facts behind.
+    files_after(names[::4], 3, bucket_rows=1000)
+
+
 def test_ingested_batches_are_merged_into_few_folders(spark, tmp_path):
     for pull_no in range(7):
         arrived = response(body(samples.trade("1")), pull_no=pull_no)
