@@ -63,6 +63,7 @@ def similarity_classes(
 
     A text shorter than a shingle is one shingle, so those without words, such as null texts, are
     copies of each other. Rows without an id are left out, and rows that share one are one document.
+    A long text is read whole, other columns are ignored, and an empty table gives no rows.
     """
     classes = partial(_classes, named_texts(docs), shingle_words, search, block_sets)
     return stage_outcome(docs.sparkSession, classes).hint("merge")

@@ -27,7 +27,8 @@ def keep_bitmaps(
     lines, or with ``keep_first`` all but the first in the order of document and position.
 
     Blank lines always stay, and a null or empty text is one blank line. Rows without an id are left
-    out, and rows that share one are one document.
+    out, and rows that share one are one document. A long text is read whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     texts = named_texts(docs)
     lines = texts.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("position", "line"))

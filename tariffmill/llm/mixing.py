@@ -57,7 +57,8 @@ def mix_sources(
     larger budget only adds rows. Tokens are words, unless ``n_tokens`` gives another count.
 
     A document without tokens, such as one with a null text, is never selected. Rows without an id
-    are left out, and rows that share one are one document. Equal draws go by ``doc_id``.
+    are left out, and rows that share one are one document. Equal draws go by ``doc_id``. A long
+    text is counted whole, other columns are ignored, and an empty table gives no rows.
     """
     if not levels or max_epochs < 1 or budget_share < 0 or (budget_tokens or 0) < 0:
         raise ValueError("Mixing needs a level, an epoch and a budget that is not negative")

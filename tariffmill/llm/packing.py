@@ -39,7 +39,7 @@ def cut_documents(
     integers.
 
     A null or empty text is a piece of just ``end_id``. Rows without an id are left out, and rows
-    that share one are one document.
+    that share one are one document. Other columns are ignored, and an empty table gives no rows.
     """
     definition = read_tokenizer(tokenizer_file)
 

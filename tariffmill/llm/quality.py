@@ -85,7 +85,8 @@ def judge_quality(
     and ``n_repeat_words`` the words inside any three in a row that the text has twice or more.
 
     Every row is judged alone, so repeated rows and null ids stay. A null or empty text has counts
-    and ratios of 0, and fails. Input columns named like an added one are replaced.
+    and ratios of 0, and fails. A long one is counted whole. Input columns named like an added one
+    are replaced, and an empty table gives no rows.
     """
     unknown = {rule.measure for rule in rules} - {*COUNTS, *RATIOS}
     if unknown:

@@ -61,7 +61,8 @@ def remove_repeats(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
     of ``doc_id`` and position. Words compare exactly, and the white space between them is ignored.
 
     Null, empty and short texts have no windows and stay as they are, null as empty. Rows without an
-    id are left out, and rows that share one are one document.
+    id are left out, and rows that share one are one document. A long text is read whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
