@@ -79,14 +79,17 @@ class Bucket:
 class Leaders:
     """For each query, the ``ids`` and ``scores`` of its best ``k`` so far, ties to the smaller id.
 
+    ``floors`` are scores that ``k`` vectors elsewhere are known to reach. None below are kept.
+
     ``work`` counts the pairs of a query and a vector that were ``offered``, that were ``bounded``
     because their bucket was long enough, and that were ``scored``.
     """
 
-    def __init__(self, queries: list[Vector], k: int):
+    def __init__(self, queries: list[Vector], k: int, floors: np.ndarray | int = 1):
         self._queries, self._k = queries, k
         self._lengths = np.array([np.linalg.norm(query.values.astype(float)) for query in queries])
-        self._bars = np.full(len(queries), 1 - MARGIN)
+        self._floors = np.broadcast_to(floors, len(queries))
+        self._bars = self._floors * (1 - MARGIN)
         self.ids = [np.zeros(0, np.int64)] * len(queries)
         self.scores = [np.zeros(0, np.int64)] * len(queries)
         self.work = Counter()
@@ -104,8 +107,9 @@ class Leaders:
         return len(in_reach) > 0
 
     def _admit(self, number: int, ids: np.ndarray, scores: np.ndarray) -> None:
-        ids = np.append(self.ids[number], ids[scores > 0])
-        scores = np.append(self.scores[number], scores[scores > 0])
+        may_rank = scores >= self._floors[number]
+        ids = np.append(self.ids[number], ids[may_rank])
+        scores = np.append(self.scores[number], scores[may_rank])
         best = np.lexsort((ids, -scores))[: self._k]
         self.ids[number], self.scores[number] = ids[best], scores[best]
         if len(best) == self._k:

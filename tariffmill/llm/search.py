@@ -3,7 +3,12 @@
 A score is the inner product of an item's term weights with a document's term *impacts*. Items are
 taken in blocks of bounded size. For each block the texts are split once, and keep just the terms
 that the block asks for. Each task then orders its own impact vectors by length and searches them
-by :mod:`norm_buckets`. Only counts and each task's best hits are shuffled.
+by :mod:`norm_buckets`.
+
+The vectors are searched in *waves*, each many times as large as all before it. An item's worst
+leading score so far is the floor at which every task of the next wave starts. So a wave gives about
+``WAVE_GROWTH * k`` hits for an item, besides ties, however many tasks it has. Only those, the
+counts and the vectors of the early waves are shuffled.
 
 A *term* is a run of ASCII letters, digits and characters beyond ASCII, with A-Z in lower case.
 """
@@ -27,9 +32,11 @@ from tariffmill.operators.groups import running_sums
 from tariffmill.workspace import stage, stage_outcome
 
 BETWEEN_TERMS = "".join(mark for mark in map(chr, range(128)) if not mark.isalnum())
-# A task's first bucket sets the first bars and is scored whole, so buckets start small and double.
+# The very first bucket sets the first bars and is scored whole, so buckets start small and double.
 FIRST_BUCKET_ROWS = 128
 MAX_BUCKET_ENTRIES = 1 << 20
+# After a wave, this many times as many vectors have been searched as before it.
+WAVE_GROWTH = 16
 
 _BAGS = "doc_id long, n_terms long, terms array<int>, times array<int>"
 _HITS = "item_id long, doc_id long, score long"
@@ -65,6 +72,7 @@ def search_documents(
     k: int = 20,
     scoring: Scoring = Scoring(),
     block_bytes: int = 8 << 20,
+    first_wave_rows: int = 512,
 ) -> DataFrame:
     """Each item's ``k`` best documents: ``item_id``, ``rank``, ``doc_id``, ``score``.
 
@@ -74,6 +82,7 @@ def search_documents(
     without an id are left out, rows that share one are one row, and other columns are ignored.
 
     A block of items passes through the driver. It has less than ``block_bytes`` besides its last.
+    Like ``first_wave_rows``, the least that the first wave is planned for, this only divides work.
     """
     spark, texts = docs.sparkSession, named_texts(docs)
     named = one_row_per_id(items.select(F.col("item_id").cast("long"), "text"), "item_id")
@@ -85,7 +94,7 @@ def search_documents(
 
     def search_block(number: int) -> DataFrame:
         some = blocks.where(F.col("block") == number).select("item_id", "text").toArrow()
-        return _search(texts, some, k, scoring)
+        return _search(texts, some.sort_by("item_id"), k, scoring, first_wave_rows)
 
     numbers = blocks.select("block").distinct().toArrow()["block"].to_pylist()
     found = (stage_outcome(spark, partial(search_block, number)) for number in numbers)
@@ -93,7 +102,10 @@ def search_documents(
     return reduce(DataFrame.unionByName, found, nothing)
 
 
-def _search(texts: DataFrame, items: pa.Table, k: int, scoring: Scoring) -> DataFrame:
+def _search(
+    texts: DataFrame, items: pa.Table, k: int, scoring: Scoring, first_wave_rows: int
+) -> DataFrame:
+    """The ranked hits of a block of items, which come in the order of their ids."""
     item_texts = items["text"].combine_chunks()
     vocabulary = split_terms(item_texts, BETWEEN_TERMS)[0].vocabulary
     bags = stage(texts.mapInArrow(partial(_bags, vocabulary=vocabulary), _BAGS))
@@ -106,9 +118,38 @@ def _search(texts: DataFrame, items: pa.Table, k: int, scoring: Scoring) -> Data
     weighed = Vector(entries.coordinates, entries.values * weights[entries.coordinates])
     item_ids = items["item_id"].to_numpy()
     search = partial(_best_hits, item_ids=item_ids, entries=weighed, sizes=sizes, k=k)
-    vectors = _impact_vectors(bags, scoring, n_docs, all_terms or 1)
-    hits = vectors.sortWithinPartitions(F.desc("length")).mapInArrow(search, _HITS)
-    return top_rows(hits, "item_id", [F.desc("score"), "doc_id"], k)
+    leading = None
+    for wave, n_before in _waves(bags, n_docs, first_wave_rows):
+        vectors = _impact_vectors(wave, scoring, n_docs, all_terms or 1)
+        from_floors = partial(search, floors=_floors(leading, item_ids, k), n_before=n_before)
+        hits = vectors.sortWithinPartitions(F.desc("length")).mapInArrow(from_floors, _HITS)
+        if leading is not None:
+            hits = hits.unionByName(leading.drop("rank"))
+        leading = stage(top_rows(hits, "item_id", [F.desc("score"), "doc_id"], k))
+    return leading
+
+
+def _waves(bags: DataFrame, n_docs: int, first_rows: int) -> Iterator[tuple[DataFrame, int]]:
+    """Deal all bags into waves by their ids. Each comes with about how many were before it."""
+    stride = 1
+    while n_docs // (stride * WAVE_GROWTH) >= max(first_rows, 1):
+        stride *= WAVE_GROWTH
+    is_searched, n_before = F.lit(False), 0
+    while stride > 1:
+        is_due = F.xxhash64("doc_id") % stride == 0
+        # An early wave is a few rows of every file, which are gathered into full tasks.
+        yield bags.where(is_due & ~is_searched).hint("rebalance", "doc_id"), n_before
+        is_searched, n_before, stride = is_due, n_docs // stride, stride // WAVE_GROWTH
+    yield bags.where(~is_searched), n_before
+
+
+def _floors(leading: DataFrame | None, item_ids: np.ndarray, k: int) -> np.ndarray:
+    """The least score with which a further document can rank for each item."""
+    floors = np.ones(len(item_ids), np.int64)
+    if leading is not None:
+        last = leading.where(F.col("rank") == k).select("item_id", "score").toArrow()
+        floors[np.searchsorted(item_ids, last["item_id"].to_numpy())] = last["score"].to_numpy()
+    return floors
 
 
 def _impact_vectors(bags: DataFrame, scoring: Scoring, n_docs: int, all_terms: int) -> DataFrame:
@@ -148,11 +189,13 @@ def _best_hits(
     entries: Vector,
     sizes: np.ndarray,
     k: int,
+    floors: np.ndarray,
+    n_before: int,
 ) -> Iterator[pa.RecordBatch]:
     """Each item's best ``k`` of the vectors of one task, which come longest first."""
     parts = (np.split(column, np.cumsum(sizes)[:-1]) for column in entries)
-    leaders = Leaders([Vector(terms[ws > 0], ws[ws > 0]) for terms, ws in zip(*parts)], k)
-    for bucket in _buckets(batches):
+    leaders = Leaders([Vector(terms[ws > 0], ws[ws > 0]) for terms, ws in zip(*parts)], k, floors)
+    for bucket in _buckets(batches, n_before):
         if not leaders.offer(bucket):
             break
     yield pa.record_batch(
@@ -164,8 +207,7 @@ def _best_hits(
     )
 
 
-def _buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[Bucket]:
-    n_seen = 0
+def _buckets(batches: Iterable[pa.RecordBatch], n_seen: int) -> Iterator[Bucket]:
     for batch in batches:
         while len(batch):
             sizes = pc.list_value_length(batch["terms"]).to_numpy()

@@ -7,8 +7,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tariffmill.llm import search
 from tariffmill.llm.norm_buckets import Bucket, Leaders, Vector
 from tariffmill.llm.queries import benchmark_matches
+from tariffmill.llm.ranking import top_rows
 from tariffmill.llm.search import search_documents
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, with_odd_ids
 from tests.support import assert_job_matches_sql, assert_same_rows, frame
@@ -60,14 +62,41 @@ def test_buckets_and_coordinates_spare_most_products_and_lose_none():
     assert leaders.work["offered"] > 3 * leaders.work["bounded"] > 9 * leaders.work["scored"]
 
 
-@pytest.mark.parametrize("block_bytes", [8 << 20, 400])
-def test_odd_rows_and_ties_rank_as_by_the_definition(spark, block_bytes):
+def test_a_floor_rules_out_lower_scores_and_keeps_ties():
+    values = np.array([9, 7, 7, 6, 2])
+    entries = Vector(np.zeros(5, np.int32), values)
+    query = Vector(np.array([0]), np.array([10]))
+    leaders = Leaders([query] * 3, k=4, floors=np.array([1, 70, 91]))
+    leaders.offer(Bucket(np.arange(5), values.astype(float), np.ones(5, int), entries))
+    assert [ids.tolist() for ids in leaders.ids] == [[0, 1, 2, 3], [0, 1, 2], []]
+    assert leaders.work["scored"] == 5 + 3
+
+
+def test_hits_do_not_grow_with_the_number_of_tasks(spark, monkeypatch):
+    texts, items = [prose(i, 20 + i % 50, 300) for i in range(3000)], [prose(-1, 40, 300)] * 2
+    n_hits = []
+
+    def count_and_rank(hits, *ranking):
+        n_hits.append(hits.count())
+        return top_rows(hits, *ranking)
+
+    monkeypatch.setattr(search, "top_rows", count_and_rank)
+    monkeypatch.setattr(search, "WAVE_GROWTH", 2)
+    docs, asked = documents(spark, texts, partitions=8), frame(spark, ITEMS, enumerate(items))
+    found = search_documents(docs, asked, first_wave_rows=700)
+    assert_same_rows(found, brute_force(texts, items, 20))
+    # The leaders so far, and about as many from a wave that doubles what was searched.
+    assert len(n_hits) == 3 and max(n_hits[1:]) < 3 * 20 * len(items)
+
+
+@pytest.mark.parametrize("division", [{}, {"block_bytes": 400}, {"first_wave_rows": 4}])
+def test_odd_rows_and_ties_rank_as_by_the_definition(spark, division):
     texts = [prose(i, 5 + 7 * (i % 40), 400) for i in range(700)] + ["w1, W2_w3!"] * 400
     texts = [f"the {text}" for text in texts] + [*ODD_TEXTS, prose(1, 100_000) + " Needle"]
     items = [*ODD_TEXTS, "w3 w2 w1 w1", "the", "NEEDLE absent", prose(2, 30, 400), prose(3, 9000)]
     docs = with_clashes(with_odd_ids(documents(spark, texts)))
     asked = with_clashes(frame(spark, ITEMS, [*enumerate(items), (8, items[8]), (None, "w5")]))
-    found = search_documents(docs, asked, block_bytes=block_bytes)
+    found = search_documents(docs, asked, **division)
     assert_same_rows(found, brute_force(texts, items, 20))
 
 
