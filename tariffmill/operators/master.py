@@ -16,7 +16,7 @@ from tariffmill.operators.outline import PAGES, attach_chapter_labels, repair
 from tariffmill.operators.whole_pages import page_products
 from tariffmill.schemas import MASTER_COLUMNS
 from tariffmill.sources.inputs import spread
-from tariffmill.sources.pages import page_cells
+from tariffmill.sources.pages import limit_batches, page_cells
 from tariffmill.workspace import stage
 
 # How many of a chapter's newest pages are parsed before its older ones are considered.
@@ -35,6 +35,7 @@ def page_masters(pages: DataFrame, chapters: DataFrame, recover: bool = False) -
     if recover:
         rows = products(repair(recover_outlines(pages), PAGES), PAGES)
     else:
+        limit_batches(pages.sparkSession)
         in_chapters = pages.withColumn("chapter", chapter_from_url(F.col("url")))
         rows = page_products(in_chapters, page_cells(F.col("content")))
     return attach_chapter_labels(rows, chapters).select(

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs, and a way to keep it busy."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -37,6 +38,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def limit_size(spark: SparkSession, setting: str, n_bytes: int) -> None:
+    """Lower a setting that is a size, such as ``64m``, to ``n_bytes``. A smaller one is kept."""
+    size = spark.conf.get(setting).strip().lower()
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size).groups()
+    if int(number) << 10 * " kmgtp".index(unit or " ") > n_bytes:
+        spark.conf.set(setting, n_bytes)
+
+
 @contextmanager
 def meanwhile(spark: SparkSession, action: Callable[[], None]) -> Iterator[None]:
     """Run a Spark action alongside the block, so that a side output leaves no executors idle.

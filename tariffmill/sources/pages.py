@@ -2,14 +2,27 @@
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tariffmill.session import limit_size
 from tariffmill.sources import markup
 
 # The helper travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(markup)
 
+BATCH_BYTES = 2 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand pages to :func:`page_text` and :func:`page_cells` a few at a time.
+
+    A worker needs many times the size of a batch, and Spark's usual one has thousands of pages.
+    A page larger than :data:`BATCH_BYTES` is still read whole. The setting stays, because Spark
+    looks at it only when the query runs.
+    """
+    limit_size(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 def page_text(content: Column) -> Column:
     """Page bytes decoded as cp932, whatever the page declares."""
@@ -44,6 +57,7 @@ def table_rows(pages: DataFrame, *, keep_empty: bool = False) -> DataFrame:
 
     With ``keep_empty``, a page without table rows gives one row in which both are null.
     """
+    limit_batches(pages.sparkSession)
     explode = F.posexplode_outer if keep_empty else F.posexplode
     rows = explode(page_cells(F.col("content"))).alias("row_no", "cells")
     return pages.select("*", rows).drop("content")
