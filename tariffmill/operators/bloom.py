@@ -21,27 +21,37 @@ BITS_PER_ID = 5
 def probably_among(
     rows: DataFrame, wanted: DataFrame, key: str, max_words: int = MAX_WORDS
 ) -> DataFrame:
-    """All ``rows`` whose integer ``key`` occurs in ``wanted``, and a few others, with no shuffle.
+    """All ``rows`` whose integer ``key`` is in ``wanted``, and a few others, with no shuffle."""
+    return rows.where(may_be_among(F.col(key), wanted.select(key), max_words))
+
+
+def may_be_among(value: Column, ids: DataFrame, max_words: int = MAX_WORDS) -> Column:
+    """True for every integer ``value`` that occurs in the one column of ``ids``, and a few others.
 
     An id sets some bits in one of at most ``max_words`` words, which must be a power of two. The
     range of the ids is tested too, since Parquet can skip whole row groups by that.
     """
-    digest = F.xxhash64(F.col(key).cast("bigint"))
-    places = (F.shiftrightunsigned(digest, 58 - 6 * n).bitwiseAND(63) for n in range(BITS_PER_ID))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
-    mask = reduce(lambda both, bit: both.bitwiseOR(bit), bits)
-
-    def word_no(n_words: int) -> Column:
-        return digest.bitwiseAND(n_words - 1).cast("int")
-
-    summary = (F.bit_or(mask).alias("bits"), F.min(key).alias("first"), F.max(key).alias("last"))
-    used = wanted.dropna(subset=key).groupBy(word_no(max_words).alias("no")).agg(*summary).toArrow()
+    key = F.col("id")
+    bits = F.bit_or(_mask(key)).alias("bits")
+    by_word = ids.toDF("id").dropna().groupBy(_word_no(key, max_words).alias("no"))
+    used = by_word.agg(bits, F.min(key).alias("first"), F.max(key).alias("last")).toArrow()
     if not len(used):
-        return rows.limit(0)
+        return F.lit(False)
     # Folding the filter gives few ids a small one, without a pass to count them first.
     words = np.zeros(min(1 << len(used).bit_length(), max_words), np.int64)
     np.bitwise_or.at(words, used["no"].to_numpy() % len(words), used["bits"].to_numpy())
     table = pa.table({"words": pa.ListArray.from_arrays([0, len(words)], words)})
-    word = rows.sparkSession.createDataFrame(table).scalar()[word_no(len(words))]
-    in_range = F.col(key).between(pc.min(used["first"]).as_py(), pc.max(used["last"]).as_py())
-    return rows.where(in_range & (word.bitwiseAND(mask) == mask))
+    word = ids.sparkSession.createDataFrame(table).scalar()[_word_no(value, len(words))]
+    in_range = value.between(pc.min(used["first"]).as_py(), pc.max(used["last"]).as_py())
+    return in_range & (word.bitwiseAND(_mask(value)) == _mask(value))
+
+
+def _word_no(value: Column, n_words: int) -> Column:
+    return F.xxhash64(value.cast("bigint")).bitwiseAND(n_words - 1).cast("int")
+
+
+def _mask(value: Column) -> Column:
+    digest = F.xxhash64(value.cast("bigint"))
+    places = (F.shiftrightunsigned(digest, 58 - 6 * n).bitwiseAND(63) for n in range(BITS_PER_ID))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    return reduce(lambda both, bit: both.bitwiseOR(bit), bits)

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs, and a way to keep it busy."""
 
+import math
 import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -7,7 +8,7 @@ from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Any other session works too. Only the time stamps of audit logs depend on one of these, the zone.
 SETTINGS = {
@@ -29,6 +30,17 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Statistics take some thirty times more room in a task than in Parquet, so tasks of Spark's usual
+# sizes would spill nearly all that they sort or group.
+TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 8 << 20,
+    "spark.sql.files.openCostInBytes": 512 << 10,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
+}
+PARTITION_ROWS = 250_000
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -46,6 +58,28 @@ def limit_size(spark: SparkSession, setting: str, n_bytes: int) -> None:
         spark.conf.set(setting, n_bytes)
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession, *tables: DataFrame) -> Iterator[None]:
+    """Give the actions of a block more tasks, instead of larger ones, as their ``tables`` grow.
+
+    The tables are counted, so they should be plain scans. Settings that are already finer are
+    kept, and all are restored when the block ends.
+    """
+    n_partitions = math.ceil(sum(table.count() for table in tables) / PARTITION_ROWS)
+    before = {setting: spark.conf.get(setting, None) for setting in (*TASK_BYTES, _PARTITIONS)}
+    try:
+        for setting, n_bytes in TASK_BYTES.items():
+            limit_size(spark, setting, n_bytes)
+        spark.conf.set(_PARTITIONS, max(n_partitions, int(spark.conf.get(_PARTITIONS))))
+        yield
+    finally:
+        for setting, value in before.items():
+            if value is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, value)
+
+
 @contextmanager
 def meanwhile(spark: SparkSession, action: Callable[[], None]) -> Iterator[None]:
     """Run a Spark action alongside the block, so that a side output leaves no executors idle.

@@ -32,6 +32,9 @@ class Journal:
 
     ``condense`` may shrink rows from several batches, but only among those with equal keys. Each
     level is divided into folders by ``partition_by``, which must be the first of the keys.
+
+    Without ``shuffle_batches``, a level of a single batch is only sorted file by file. Its rows are
+    dealt out by key when it is merged.
     """
 
     spark: SparkSession
@@ -40,6 +43,7 @@ class Journal:
     keys: Sequence[str]
     condense: Callable[[DataFrame], DataFrame] | None = None
     partition_by: Sequence[str] = ()
+    shuffle_batches: bool = True
 
     def read(self) -> DataFrame:
         """The rows of all recorded batches."""
@@ -63,9 +67,10 @@ class Journal:
         merged = self._merged(
             [rows.select(level.no_rows().columns), *self._levels(batch_id)[:number]]
         )
-        # The hash lets the ranges cut through a key that has very many rows.
-        ranged = merged.repartitionByRange(*self.keys, F.xxhash64(*merged.columns))
-        writer = ranged.sortWithinPartitions(*self.keys).write.partitionBy(list(self.partition_by))
+        if number or self.shuffle_batches:
+            # The hash lets the ranges cut through a key that has very many rows.
+            merged = merged.repartitionByRange(*self.keys, F.xxhash64(*merged.columns))
+        writer = merged.sortWithinPartitions(*self.keys).write.partitionBy(list(self.partition_by))
         writer.option("partitionOverwriteMode", "static").parquet(level.path, mode="overwrite")
         count = self.spark.range(n_batches, n_batches + 1, numPartitions=1)
         count.write.parquet(self._count(n_batches).path, mode="overwrite")

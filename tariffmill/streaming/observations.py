@@ -9,8 +9,10 @@ from tariffmill.functions.measures import AMOUNT, SECOND_QUANTITY, is_whole_numb
 from tariffmill.functions.periods import first_day, month_index, utc_day
 from tariffmill.functions.text import is_true
 from tariffmill.operators.pairing import PAIRING_KEY, crowded_cells, join_partners, pairable
+from tariffmill.operators.repeats import without_copies
 from tariffmill.operators.vintages import FIRST_PULL, as_first_pull, newest_pulls
 from tariffmill.schemas import DATASET_PERIOD, PERIOD, PULL
+from tariffmill.session import bounded_tasks
 from tariffmill.sinks.tables import Table, partitions_of
 from tariffmill.sources.inputs import Inputs
 from tariffmill.streaming.journal import Journal, register
@@ -56,8 +58,10 @@ def stream_pair_measures(
     measures = pairable(Inputs(spark, data_dir).stream("observations", files_per_batch)).select(
         "obs_id", *key, "measure", "value", "landed_at"
     )
-    journal = Journal(spark, f"{folder}/measure_journal", measures.schema, key)
-    pairs = Journal(spark, f"{folder}/pairs", _PAIR_SCHEMA, PERIOD)
+    journal = Journal(
+        spark, f"{folder}/measure_journal", measures.schema, key, shuffle_batches=False
+    )
+    pairs = Journal(spark, f"{folder}/pairs", _PAIR_SCHEMA, PERIOD, shuffle_batches=False)
 
     def side(rows: DataFrame, measure: str, name: str) -> DataFrame:
         return rows.where(F.col("measure") == measure).select(
@@ -69,20 +73,30 @@ def stream_pair_measures(
 
     def pair(batch: DataFrame, batch_id: int) -> None:
         earlier = stage(journal.before(batch_id, batch))
-        new = batch if earlier.isEmpty() else stage(batch.join(earlier, "obs_id", "left_anti"))
-        known = new.unionByName(earlier)
+        new = known = without_copies(batch, "obs_id")
+        if has_earlier := not earlier.isEmpty():
+            new = stage(new.join(earlier, "obs_id", "left_anti"))
+            known = new.unionByName(earlier)
         crowded = crowded_cells(known, are_split=True)
 
         def partners(amounts: DataFrame, quantities: DataFrame) -> DataFrame:
             amounts = side(amounts, AMOUNT, "amount")
             return join_partners(amounts, side(quantities, SECOND_QUANTITY, "quantity"), crowded)
 
-        found = partners(new, known).unionByName(partners(earlier, new))
+        found = partners(new, known)
+        if has_earlier:
+            found = found.unionByName(partners(earlier, new))
         paired_at = F.greatest("amount_landed_at", "quantity_landed_at")
         with journal.recording(new, batch_id):
             pairs.record(stage(found.withColumn("paired_at", paired_at)), batch_id)
 
-    run(folder, interval, pairs=each_batch(measures, pair, lambda batch: batch.distinct()))
+    def pair_in_bounded_tasks(batch: DataFrame, batch_id: int) -> None:
+        with bounded_tasks(spark, batch):
+            pair(batch, batch_id)
+
+    # A stream splits its files by the settings with which it was started.
+    with bounded_tasks(spark):
+        run(folder, interval, pairs=each_batch(measures, pair_in_bounded_tasks))
     return pairs.read()
 
 
