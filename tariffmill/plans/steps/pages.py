@@ -7,11 +7,12 @@ from tariffmill.functions import urls
 from tariffmill.operators.outline import is_past_preamble, name_cells
 from tariffmill.plans.pages import html_table_rows
 from tariffmill.sources.inputs import Inputs
-from tariffmill.sources.pages import page_text
+from tariffmill.sources.pages import limit_batches, page_text
 
 
 def page_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each page's HTML as text; null for a failed fetch."""
+    limit_batches(spark)
     pages = Inputs(spark, data_dir).pages_to_parse()
     return pages.select("page_id", page_text(F.col("content")).alias("html"))
 

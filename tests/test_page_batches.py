@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tariffmill.plans import pages
+from tariffmill.plans.steps import pages as steps
 from tests.support import at, land, tuples
 
 # Made up for the test: one product, and a comment that brings the page to 128 kB.
@@ -38,3 +39,7 @@ def on_each_page(spark, tmp_path, monkeypatch):
 
 def test_layouts_are_checked_in_small_batches(on_each_page):
     assert on_each_page(pages.page_layout_check, "healthy") == {True}
+
+
+def test_pages_are_decoded_in_small_batches(on_each_page):
+    assert on_each_page(steps.page_decode, "html") == {PAGE.decode()}
