@@ -20,7 +20,7 @@ from tariffmill.operators.outline import (
     is_past_preamble,
 )
 from tariffmill.schemas import OUTLINE_CELLS
-from tariffmill.sources.pages import page_cells, table_rows
+from tariffmill.sources.pages import limit_batches, page_cells, table_rows
 
 UNDECODABLE = "\N{REPLACEMENT CHARACTER}"
 
@@ -100,6 +100,7 @@ def recover_outlines(pages: DataFrame) -> DataFrame:
 
 def _located_rows(pages: DataFrame, nested: bool) -> DataFrame:
     """All table rows with their ``printed`` and their readable ``cells``, and the five mended."""
+    limit_batches(pages.sparkSession)
     table = page_cells(F.col("content"), any_encoding=True, nested=nested)
     rows = (
         pages.withColumn("table", table)

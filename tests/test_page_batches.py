@@ -43,3 +43,7 @@ def test_layouts_are_checked_in_small_batches(on_each_page):
 
 def test_pages_are_decoded_in_small_batches(on_each_page):
     assert on_each_page(steps.page_decode, "html") == {PAGE.decode()}
+
+
+def test_outlines_are_recovered_in_small_batches(on_each_page):
+    assert on_each_page(pages.drifted_page_recovery, "name") == {"Horses"}
