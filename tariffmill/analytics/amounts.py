@@ -4,6 +4,8 @@ Both keep rows with a nine-character code and a value of 1 to 12 ASCII digits th
 own month. Repeated rows count each time, and a null country or office is a value of its own.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,11 +62,12 @@ def traded_by(amounts: DataFrame, *keys: str) -> DataFrame:
     return sum_by(amounts, *keys).where(F.col("amount") > 0)
 
 
-def trade_cells(observations: DataFrame) -> DataFrame:
+def trade_cells(observations: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell that has an amount, with its second ``quantity`` and ``unit_value``.
 
     Summing both measures, instead of pairing rows, neither multiplies nor drops an amount.
-    ``unit_value`` is null unless both sums are positive.
+    ``unit_value`` is null unless both sums are positive. The ``keep`` columns must be the same
+    throughout a cell.
     """
     rows = observations.where(is_readable(AMOUNT, SECOND_QUANTITY))
     is_amount = F.col("measure_label").endswith(AMOUNT)
@@ -72,7 +75,7 @@ def trade_cells(observations: DataFrame) -> DataFrame:
     amount, quantity = F.col("amount"), F.col("quantity")
     return (
         rows.withColumn("country", country_name(F.col("country")))
-        .groupBy(*CELL)
+        .groupBy(*CELL, *keep)
         .agg(
             F.sum(F.when(is_amount, value)).alias("amount"),
             F.sum(F.when(~is_amount, value)).alias("quantity"),

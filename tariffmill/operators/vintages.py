@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tariffmill.functions.measures import whole_number
 from tariffmill.joins import join_null_safe
+from tariffmill.operators.repeats import without_copies
 from tariffmill.schemas import DATASET_PERIOD, PULL
 from tariffmill.workspace import stage
 
@@ -36,12 +37,12 @@ def current_rows(revisions: DataFrame, observations: DataFrame, fetched: DataFra
     revised = stage(newest_pulls(revisions))
     landed = stage(observations.select(key).union(revised.select(key)).distinct())
 
-    def once(rows: DataFrame) -> DataFrame:
-        return rows.select("obs_id", *columns).distinct()
+    def once(rows: DataFrame, *more: str) -> DataFrame:
+        return without_copies(rows.select("obs_id", *columns, *more), "obs_id")
 
     feeds = {
-        "observation_revisions": once(revisions.join(revised, list(PULL), "left_semi")),
-        "observations": once(observations.join(revised, key, "left_anti")),
+        "observation_revisions": once(revisions, "pull_no").join(revised, list(PULL), "left_semi"),
+        "observations": once(observations).join(revised, key, "left_anti"),
         "stat_responses": fetched.join(landed, key, "left_anti"),
     }
     named = (rows.select(*columns, F.lit(name).alias("source")) for name, rows in feeds.items())

@@ -13,6 +13,7 @@ from tariffmill.schemas import (
     LEVELS,
     PERIOD,
 )
+from tariffmill.session import bounded_tasks
 from tariffmill.sinks.logs import reporting, write_report
 from tariffmill.sinks.published import fact_files
 from tariffmill.sinks.tables import Table, in_partitions, partitions_of
@@ -154,10 +155,13 @@ def trade_mart(spark: SparkSession, data_dir: str, *, output_dir: str | None = N
     changed, takes out those that were withdrawn, and finishes what a failed load began.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    fetched = CursorIndex(inputs, folder).read().rows
-    figures = vintages.current_rows(inputs.revisions(), inputs.observations(), fetched)
+    revisions, observations = inputs.revisions(), inputs.observations()
     mart = TradeMart(spark, f"{folder}/mart")
-    mart.load(figures, inputs.masters(), inputs.countries())
+    with bounded_tasks(spark):
+        fetched = CursorIndex(inputs, folder).read()
+    with bounded_tasks(spark, revisions, observations, fetched.parsed):
+        figures = vintages.current_rows(revisions, observations, fetched.rows)
+        mart.load(figures, inputs.masters(), inputs.countries())
     keys = (f"{name}_key" for name in MEMBERS)
     labels = ("region", "chapter_name", "level0", "quantity_unit")
     return mart.read().select(*CELL, "source", *keys, *labels, "amount", "quantity")

@@ -56,7 +56,7 @@ class TradeMart:
         outdated = self._loaded.outdated(fingerprints(figures, month), together=PERIOD)
         periods = partitions_of(outdated, PERIOD)
         due = figures.where(in_partitions(PERIOD, periods))
-        cells = trade_cells(due).join(due.select(*month, "source").distinct(), month)
+        cells = trade_cells(due.dropna(subset=month), keep=["source"])
         cells = stage(cells.withColumns({f"{name}_key": _key(name) for name in MEMBERS}))
 
         only = (F.when(F.count("*") == 1, F.max(label)).alias(label) for label in MASTER_LABELS)
