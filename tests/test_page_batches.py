@@ -47,3 +47,7 @@ def test_pages_are_decoded_in_small_batches(on_each_page):
 
 def test_outlines_are_recovered_in_small_batches(on_each_page):
     assert on_each_page(pages.drifted_page_recovery, "name") == {"Horses"}
+
+
+def test_outlines_are_mended_in_small_batches(on_each_page):
+    assert on_each_page(pages.mended_outlines, "name", include_sound_pages=True) == {"Horses"}
