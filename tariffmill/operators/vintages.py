@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tariffmill.functions.measures import whole_number
 from tariffmill.joins import join_null_safe
-from tariffmill.operators.repeats import without_copies
+from tariffmill.operators.repeats import split_repeats, without_copies
 from tariffmill.schemas import DATASET_PERIOD, PULL
 from tariffmill.workspace import stage
 
@@ -51,7 +51,12 @@ def current_rows(revisions: DataFrame, observations: DataFrame, fetched: DataFra
 
 def figures(rows: DataFrame) -> DataFrame:
     """The ``value`` of each figure in each pull. If it is given twice, the later row counts."""
-    return rows.groupBy(*FIGURE, "pull_no").agg(F.max_by("value", "obs_id").alias("value"))
+    key = (*FIGURE, "pull_no")
+    single, others = split_repeats(rows, F.xxhash64(*key))
+    latest = others.groupBy(*key).agg(F.max_by("value", "obs_id").alias("value"))
+    # As among repeated rows, one without an id gives no value.
+    value = F.when(F.isnotnull("obs_id"), F.col("value"))
+    return single.select(*key, value.alias("value")).unionByName(latest)
 
 
 def differences(observations: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tariffmill.operators import vintages
 from tariffmill.schemas import DATASET_PERIOD, PERIOD, PULL, PULL_SCHEMA
+from tariffmill.session import bounded_tasks
 from tariffmill.sinks.tables import Table, partitions_of
-from tariffmill.stores.progress import Ledger, fingerprints
+from tariffmill.stores.progress import Ledger, fingerprints, rows_due
 from tariffmill.workspace import stage
 
 _HISTORY_SCHEMA = (
@@ -28,14 +29,23 @@ class HistoryStore:
         The versions of a revised dataset and month are unfolded into its known pulls and folded
         again with the new ones, so a pull that lands late still takes its place in between.
         """
-        changed = self._pulls.changed(fingerprints(rows, PULL))
+        with bounded_tasks(rows.sparkSession, rows):
+            self._merge(rows)
+
+    def read(self) -> DataFrame:
+        """All versions. Those with a null ``to_pull`` are the figures as they stand."""
+        return self._history.read()
+
+    def _merge(self, rows: DataFrame) -> None:
+        offered = stage(fingerprints(rows, PULL))
+        changed = self._pulls.changed(offered)
         if changed.isEmpty():
             return
         new = changed.select(*PULL)
         revised = new.select(*DATASET_PERIOD).distinct()
         known = self._pulls.keys().subtract(new).join(revised, list(DATASET_PERIOD), "left_semi")
         pulls = known.unionByName(new)
-        figures = vintages.figures(rows.join(new, list(PULL), "left_semi"))
+        figures = vintages.figures(rows_due(rows, new, offered, PULL))
         if pulls.groupBy(*DATASET_PERIOD).count().where(F.col("count") > 1).isEmpty():
             versions = vintages.first_versions(figures)
         else:
@@ -43,7 +53,3 @@ class HistoryStore:
             versions = stage(vintages.versions(earlier.unionByName(figures), pulls))
         self._history.replace_keys(revised, versions)
         self._pulls.record(changed)
-
-    def read(self) -> DataFrame:
-        """All versions. Those with a null ``to_pull`` are the figures as they stand."""
-        return self._history.read()

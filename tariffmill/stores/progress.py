@@ -49,6 +49,16 @@ def month_fingerprints(rows: DataFrame, lookups: Lookups) -> DataFrame:
     return fingerprints(fact_fingerprints(rows, lookups, DATASET_PERIOD), PERIOD)
 
 
+def rows_due(rows: DataFrame, due: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of the ``due`` keys, which are some or all of those that the rows ``offered``.
+
+    A first load wants them all, and is spared a join that may have to shuffle every row.
+    """
+    if due.count() == offered.count():
+        return rows.dropna(subset=list(keys))
+    return rows.join(due, list(keys), "left_semi")
+
+
 class Ledger:
     """The ``fingerprint`` with which each key was last built. Entries are only ever added.
 

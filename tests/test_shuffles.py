@@ -6,7 +6,7 @@ import pytest
 
 from tariffmill import session
 from tariffmill.operators.repeats import without_copies
-from tariffmill.plans import facts
+from tariffmill.plans import facts, revisions
 from tariffmill.streaming.observations import stream_pair_measures
 from tests.samples import LOOKUPS, trade
 from tests.support import assert_same_rows, frame, land
@@ -97,3 +97,8 @@ def test_a_batch_of_measures_is_shuffled_only_to_be_paired(shuffles_of):
 def test_the_mart_shuffles_cells_and_not_their_rows(shuffles_of):
     shuffles = shuffles_of(facts.trade_mart, N_CELLS)
     assert moves_per_row(shuffles) < 0.6 and fewest_partitions(shuffles) >= N_PARTITIONS
+
+
+def test_first_versions_are_shuffled_only_to_their_months(shuffles_of):
+    shuffles = shuffles_of(revisions.observation_history, N_ROWS)
+    assert moves_per_row(shuffles) < 1.1 and fewest_partitions(shuffles) >= N_PARTITIONS
