@@ -1,16 +1,28 @@
 """How much any two members have in common, computed as a tiled product of sparse matrices."""
 
 import math
+import sys
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tariffmill.workspace import stage
 
+# The helpers travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TILE_MEMBERS = 1500
 TILE_ROWS = 1_000_000
+PAIRS_PER_BATCH = 50_000
+
+# Stands for a null scope in the workers, where NaN would not equal itself. No int has this value.
+_NULL_SCOPE = 1 << 32
+_TILE = ["scope", "shard", "low_block", "high_block"]
 
 
 def overlaps(
@@ -25,7 +37,8 @@ def overlaps(
     A self-join on the item would produce a row for every item and pair of its members. Instead,
     members are hashed into blocks and items into shards. A task takes one shard of two blocks,
     adds its items up in a matrix of bounded size, and emits each pair at most once. An item that
-    very many members hold is thereby split over many tasks.
+    very many members hold is thereby split over many tasks. Rows come and pairs go in batches, so
+    the matrix is all that a worker keeps.
     """
     holdings = stage(holdings.select("scope", "item", "member", F.col("weight").cast("double")))
     sizes = holdings.groupBy("scope").agg(
@@ -39,48 +52,86 @@ def overlaps(
     shard_rows = min(n_blocks * tile_rows, (all_rows or 1) / cores)
     n_shards = max(1, math.ceil((n_rows or 0) / shard_rows))
 
-    def add_up_tile(tile: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        scope, _, low_block, high_block = tile
-        member, names = pd.factorize(rows["member"], sort=True)
+    tiles = (
+        holdings.withColumn("block", F.pmod(F.xxhash64("member"), n_blocks))
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .select(
+            F.coalesce("scope", F.lit(_NULL_SCOPE)).alias("scope"),
+            *holdings.drop("scope").columns,
+            "block",
+            F.pmod(F.xxhash64("item"), n_shards).alias("shard"),
+            F.least("block", "other_block").alias("low_block"),
+            F.greatest("block", "other_block").alias("high_block"),
+        )
+    )
+    n_tasks = max(cores, math.ceil((all_rows or 0) * n_blocks / TILE_ROWS))
+    in_order = tiles.repartition(n_tasks, *_TILE).sortWithinPartitions(
+        *_TILE, "item", "block", "member"
+    )
+    schema = "scope bigint, one string, other string, n_common bigint, overlap double"
+    scope = F.nullif("scope", F.lit(_NULL_SCOPE)).cast("int")
+    member_a, member_b = F.least("one", "other"), F.greatest("one", "other")
+    return (
+        in_order.mapInPandas(add_up_tiles, schema)
+        .groupBy(scope.alias("scope"), member_a.alias("member_a"), member_b.alias("member_b"))
+        .agg(F.sum("n_common").alias("n_common"), F.sum("overlap").alias("overlap"))
+    )
+
+
+def add_up_tiles(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The pairs of each tile, from rows that are sorted by tile, item, block and member."""
+    for tile, pieces in groupby(_whole_items(batches), key=lambda piece: piece[0]):
+        yield from _add_up_tile(tile, (rows for _, rows in pieces))
+
+
+def _whole_items(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    """Each batch by tile. Its last item waits for the next batch, which may have more of it."""
+    waiting = None
+    for batch in batches:
+        rows = pd.concat([waiting, batch], ignore_index=True)
+        items = rows[[*_TILE, "item"]]
+        is_last = (items == items.iloc[-1]).all(axis="columns")
+        waiting = rows[is_last]
+        yield from rows[~is_last].groupby(_TILE, sort=False)
+    if waiting is not None:
+        yield from waiting.groupby(_TILE, sort=False)
+
+
+def _add_up_tile(tile: tuple, pieces: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sum in a matrix with a row per member of the low block, and a column for each of the high."""
+    scope, _, low_block, high_block = tile
+    names = {number: np.empty(0, dtype=object) for number in (low_block, high_block)}
+    n_common, overlap = np.zeros((0, 0), dtype=np.int64), np.zeros((0, 0))
+    for rows in pieces:
         item, _ = pd.factorize(rows["item"])
-        order = np.lexsort((member, item))
-        member, item = member[order], item[order]
-        block, weight = rows["block"].to_numpy()[order], rows["weight"].to_numpy()[order]
-        n_common = np.zeros(len(names) ** 2, dtype=np.int64)
-        overlap = np.zeros(len(names) ** 2)
+        block, weight = rows["block"].to_numpy(), rows["weight"].to_numpy()
+        member = np.empty(len(rows), dtype=np.int64)
+        for number, known in names.items():
+            held = rows["member"].to_numpy()[block == number]
+            places, names[number] = pd.factorize(np.concatenate([known, held]))
+            member[block == number] = places[len(known) :]
+        height, width = len(names[low_block]), len(names[high_block])
+        if (height, width) != overlap.shape:
+            more = [(0, height - overlap.shape[0]), (0, width - overlap.shape[1])]
+            n_common, overlap = np.pad(n_common, more), np.pad(overlap, more)
         # Each pass meets every row with the one ``gap`` places after it in the same item.
         left = np.arange(len(item))
         rows_after = np.searchsorted(item, item, side="right") - left - 1
         for gap in range(1, rows_after.max() + 1):
             left = left[rows_after[left] >= gap]
             own = left if low_block == high_block else left[block[left] != block[left + gap]]
-            cells = member[own] * len(names) + member[own + gap]
-            np.add.at(n_common, cells, 1)
-            np.add.at(overlap, cells, np.minimum(weight[own], weight[own + gap]))
-        cells = np.flatnonzero(n_common)
-        return pd.DataFrame(
+            cells = member[own] * width + member[own + gap]
+            np.add.at(n_common.reshape(-1), cells, 1)
+            np.add.at(overlap.reshape(-1), cells, np.minimum(weight[own], weight[own + gap]))
+    cells = np.flatnonzero(n_common)
+    for start in range(0, len(cells), PAIRS_PER_BATCH):
+        one, other = np.unravel_index(cells[start : start + PAIRS_PER_BATCH], n_common.shape)
+        yield pd.DataFrame(
             {
                 "scope": scope,
-                "member_a": names[cells // len(names)],
-                "member_b": names[cells % len(names)],
-                "n_common": n_common[cells],
-                "overlap": overlap[cells],
+                "one": names[low_block][one],
+                "other": names[high_block][other],
+                "n_common": n_common[one, other],
+                "overlap": overlap[one, other],
             }
         )
-
-    tiles = (
-        holdings.withColumn("block", F.pmod(F.xxhash64("member"), n_blocks))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        .groupBy(
-            "scope",
-            F.pmod(F.xxhash64("item"), n_shards),
-            F.least("block", "other_block"),
-            F.greatest("block", "other_block"),
-        )
-    )
-    schema = "scope int, member_a string, member_b string, n_common bigint, overlap double"
-    return (
-        tiles.applyInPandas(add_up_tile, schema)
-        .groupBy("scope", "member_a", "member_b")
-        .agg(F.sum("n_common").alias("n_common"), F.sum("overlap").alias("overlap"))
-    )
