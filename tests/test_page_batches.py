@@ -51,3 +51,11 @@ def test_outlines_are_recovered_in_small_batches(on_each_page):
 
 def test_outlines_are_mended_in_small_batches(on_each_page):
     assert on_each_page(pages.mended_outlines, "name", include_sound_pages=True) == {"Horses"}
+
+
+def test_table_rows_are_read_in_small_batches(on_each_page):
+    def last_rows(spark, data_dir):
+        rows = pages.html_table_rows(spark, data_dir).where("row_no = 5")
+        return rows.withColumn("cells", F.array_join("cells", "|"))
+
+    assert on_each_page(last_rows, "cells") == {"0101.21|000|Horses||NO"}
