@@ -25,6 +25,7 @@ from tariffmill.joins import join_null_safe
 from tariffmill.operators.hierarchy import HEADING_LENGTH
 from tariffmill.operators.matching import within_edit_distance
 from tariffmill.operators.pairing import PAIRING_KEY, pairable
+from tariffmill.operators.repeats import split_repeats
 from tariffmill.schemas import DATASET_PERIOD
 from tariffmill.workspace import stage
 
@@ -33,7 +34,9 @@ MAX_TYPOS = 2
 
 def validate(observations: DataFrame) -> DataFrame:
     """Each distinct observation with its ``n_copies`` and the ``reasons`` to reject it, if any."""
-    distinct = observations.groupBy(*observations.columns).agg(F.count("*").alias("n_copies"))
+    single, others = split_repeats(observations, F.col("obs_id"))
+    counted = others.groupBy(*others.columns).agg(F.count("*").alias("n_copies"))
+    distinct = single.withColumn("n_copies", F.lit(1).cast("bigint")).unionByName(counted)
     return distinct.withColumn("reasons", failed_checks())
 
 

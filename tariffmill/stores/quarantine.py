@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffmill.operators import validation
+from tariffmill.operators.bloom import probably_among
 from tariffmill.schemas import INPUT_SCHEMAS, PERIOD, text_columns
-from tariffmill.session import meanwhile
+from tariffmill.session import bounded_tasks, meanwhile
 from tariffmill.sinks.tables import Table
 from tariffmill.workspace import stage
 
@@ -29,13 +30,13 @@ class QuarantineStore:
 
     def sort_out(self, observations: DataFrame) -> None:
         """Replace the months of these observations in both tables."""
-        checked = validation.validate(observations)
-        sound = checked.where(F.size("reasons") == 0)
-        rejected = checked.where(F.size("reasons") > 0)
-        with meanwhile(
-            self.accepted.spark, lambda: self.quarantine.replace(rejected, observations)
-        ):
-            self.accepted.replace(sound, covering=observations)
+        spark = observations.sparkSession
+        with bounded_tasks(spark, observations):
+            checked = validation.validate(observations)
+            sound = checked.where(F.size("reasons") == 0)
+            rejected = checked.where(F.size("reasons") > 0)
+            with meanwhile(spark, lambda: self.quarantine.replace(rejected, observations)):
+                self.accepted.replace(sound, covering=observations)
 
     def replay(self, masters: DataFrame) -> None:
         """Repair the quarantined rows, record each attempt, and move those that now pass.
@@ -43,13 +44,14 @@ class QuarantineStore:
         Rows that still fail keep their original text. The quarantine is written last, so a replay
         that was stopped can simply be repeated.
         """
-        repaired = validation.repair_writing(self.quarantine.read(), masters)
-        repaired = stage(repaired.withColumn("readmitted", F.size("reasons") == 0))
-        row_key = [*PERIOD, "obs_id"]
-        self.repairs.replace_keys(repaired.select(row_key), repaired)
-        self.accepted.append(
-            repaired.where("readmitted").join(self.accepted.read(), row_key, "anti")
-        )
-        as_landed = {"hs_code": F.col("old_hs_code"), "value": F.col("old_value")}
-        still_failing = repaired.where(~F.col("readmitted")).withColumns(as_landed)
-        self.quarantine.replace(still_failing, covering=repaired)
+        with bounded_tasks(self.accepted.spark, self.accepted.read(), self.quarantine.read()):
+            repaired = validation.repair_writing(self.quarantine.read(), masters)
+            repaired = stage(repaired.withColumn("readmitted", F.size("reasons") == 0))
+            row_key = [*PERIOD, "obs_id"]
+            self.repairs.replace_keys(repaired.select(row_key), repaired)
+            readmitted = repaired.where("readmitted")
+            stored = probably_among(self.accepted.read(), readmitted, "obs_id")
+            self.accepted.append(readmitted.join(stored, row_key, "anti"))
+            as_landed = {"hs_code": F.col("old_hs_code"), "value": F.col("old_value")}
+            still_failing = repaired.where(~F.col("readmitted")).withColumns(as_landed)
+            self.quarantine.replace(still_failing, covering=repaired)

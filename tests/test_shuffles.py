@@ -6,7 +6,7 @@ import pytest
 
 from tariffmill import session
 from tariffmill.operators.repeats import without_copies
-from tariffmill.plans import facts, revisions
+from tariffmill.plans import facts, quality, revisions
 from tariffmill.streaming.observations import stream_pair_measures
 from tests.samples import LOOKUPS, trade
 from tests.support import assert_same_rows, frame, land
@@ -102,3 +102,8 @@ def test_the_mart_shuffles_cells_and_not_their_rows(shuffles_of):
 def test_first_versions_are_shuffled_only_to_their_months(shuffles_of):
     shuffles = shuffles_of(revisions.observation_history, N_ROWS)
     assert moves_per_row(shuffles) < 1.1 and fewest_partitions(shuffles) >= N_PARTITIONS
+
+
+def test_a_replay_moves_accepted_rows_once(shuffles_of):
+    shuffles = shuffles_of(quality.quarantine_replay, 0)
+    assert moves_per_row(shuffles) < 1.1 and fewest_partitions(shuffles) >= N_PARTITIONS
