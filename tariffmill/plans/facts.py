@@ -31,7 +31,8 @@ MONTHS_PER_COMMIT = 48
 def save_landed_facts(inputs: Inputs, table: Table) -> DataFrame:
     """Replace every month that has observations by its facts, and return the whole table."""
     observations, lookups = inputs.observations(), Lookups.read(inputs)
-    save_facts(table, product_pairs(observations, lookups), lookups, covering=observations)
+    with bounded_tasks(inputs.spark, observations):
+        save_facts(table, product_pairs(observations, lookups), lookups, covering=observations)
     return table.read()
 
 
@@ -132,18 +133,21 @@ def typed_trade_table(
     """Export the facts as monthly CSV, and load all those files into ``typed_facts/``.
 
     A value that is no whole number becomes null and keeps its row; the ``unreadable_values``
-    report has its text.
+    report has its text. The files in ``dataset_facts/`` are gzipped, since they repeat a product's
+    labels on every line.
     """
     inputs = Inputs(spark, data_dir)
     folder = output_folder(spark, output_dir)
-    files = fact_files(spark, f"{folder}/dataset_facts", with_dataset=True)
-    # Both outputs need the files parsed, and neither needs the labels, which are most of the text.
-    text = stage(save_landed_facts(inputs, files).drop(*CHAPTER_LABELS, *LEVELS))
-
-    typed = facts.typed(text)
-    table = Table(spark, f"{folder}/typed_facts", typed.schema, PERIOD)
-    with reporting(facts.unreadable_values(text), folder, "unreadable_values"):
-        table.replace(typed, covering=inputs.observations())
+    files = fact_files(spark, f"{folder}/dataset_facts", with_dataset=True, compression="gzip")
+    saved = save_landed_facts(inputs, files)
+    with bounded_tasks(spark):
+        # Both outputs need the files parsed, and neither needs the labels, which are most of them.
+        text = stage(saved.drop(*CHAPTER_LABELS, *LEVELS))
+        typed = facts.typed(text)
+        table = Table(spark, f"{folder}/typed_facts", typed.schema, PERIOD)
+        with reporting(facts.unreadable_values(text), folder, "unreadable_values"):
+            # The rows come from monthly files, so they already lie together.
+            table.replace_unshuffled(typed, covering=inputs.observations())
     return table.read().drop(*PERIOD)
 
 

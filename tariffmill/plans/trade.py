@@ -13,6 +13,7 @@ from tariffmill.operators.facts import Lookups, describe, product_observations
 from tariffmill.operators.pairing import SHARD, crowded_cells, pair_measures
 from tariffmill.plans.masters import audit_and_publish, build_yearly_masters, edition_release
 from tariffmill.schemas import FACT_SCHEMA, PERIOD
+from tariffmill.session import bounded_tasks
 from tariffmill.sinks.delivery import Delivery
 from tariffmill.sinks.logs import DEFAULT_LOG_PREFIX, reporting
 from tariffmill.sinks.published import fact_files, master_files
@@ -48,7 +49,8 @@ def publish_months(
     """Build the facts of ``periods`` in one plan and replace those months in ``monthly_facts/``."""
     with current_pairs(inputs, lookups, periods, folder) as pairs:
         files = fact_files(inputs.spark, f"{folder}/monthly_facts")
-        save_facts(files, pairs, lookups, covering=periods)
+        with bounded_tasks(inputs.spark, pairs):
+            save_facts(files, pairs, lookups, covering=periods)
     return describe(pairs, lookups)
 
 

@@ -30,10 +30,12 @@ SCHEDULE_ORDER = ("chapter", "row_no")
 class CsvTable(Table):
     """A :class:`Table` of CSV files. ``''`` comes back as null; all other text is unchanged.
 
-    ``headers`` gives the header of each column that is not headed by its own name.
+    ``headers`` gives the header of each column that is not headed by its own name. Files are
+    written with ``compression``, such as ``gzip``, and read by whichever their names show.
     """
 
     headers: Mapping[str, str] = field(default_factory=dict)
+    compression: str = "none"
 
     def clear(self, partitions: DataFrame) -> None:
         """Leave just a header in each of some partitions, with one write however many they are."""
@@ -52,7 +54,8 @@ class CsvTable(Table):
         return rows.withColumnsRenamed({header: name for name, header in headers.items()})
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.withColumnsRenamed(self.headers).write.format("csv").options(**CSV_DIALECT)
+        writer = rows.withColumnsRenamed(self.headers).write.format("csv")
+        return writer.options(**CSV_DIALECT, compression=self.compression)
 
 
 def master_files(spark: SparkSession, folder: str) -> CsvTable:
@@ -67,8 +70,10 @@ def crawl_master_files(spark: SparkSession, folder: str) -> CsvTable:
     return CsvTable(spark, folder, schema, ("crawl_id",), CSV_HEADERS)
 
 
-def fact_files(spark: SparkSession, folder: str, with_dataset: bool = False) -> CsvTable:
+def fact_files(
+    spark: SparkSession, folder: str, with_dataset: bool = False, compression: str = "none"
+) -> CsvTable:
     """The twenty fact columns, and ``dataset_id`` after them if asked, one output per month."""
     columns = (*FACT_COLUMNS, "dataset_id") if with_dataset else FACT_COLUMNS
     schema = f"period_year int, period_month int, {text_columns(*columns)}"
-    return CsvTable(spark, folder, schema, PERIOD, CSV_HEADERS)
+    return CsvTable(spark, folder, schema, PERIOD, CSV_HEADERS, compression)

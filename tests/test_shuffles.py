@@ -9,7 +9,7 @@ from tariffmill.operators.repeats import without_copies
 from tariffmill.plans import facts, quality, revisions
 from tariffmill.streaming.observations import stream_pair_measures
 from tests.samples import LOOKUPS, trade
-from tests.support import assert_same_rows, frame, land
+from tests.support import assert_same_rows, data_files, frame, land
 
 N_CELLS = 200
 N_ROWS = 2 * N_CELLS
@@ -107,3 +107,9 @@ def test_first_versions_are_shuffled_only_to_their_months(shuffles_of):
 def test_a_replay_moves_accepted_rows_once(shuffles_of):
     shuffles = shuffles_of(quality.quarantine_replay, 0)
     assert moves_per_row(shuffles) < 1.1 and fewest_partitions(shuffles) >= N_PARTITIONS
+
+
+def test_typed_facts_come_from_gzipped_files_without_another_shuffle(shuffles_of, tmp_path):
+    shuffles = shuffles_of(facts.typed_trade_table, N_CELLS + 1)
+    assert moves_per_row(shuffles) < 1.6 and fewest_partitions(shuffles) >= N_PARTITIONS
+    assert {path.suffix for path in data_files(tmp_path / "out" / "dataset_facts")} == {".gz"}
