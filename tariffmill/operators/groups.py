@@ -7,6 +7,7 @@ summary from one to the next. Both give the same results, so an operator is writ
 :func:`over_groups` applies it to each group in the way that suits the group's size.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,9 @@ from tariffmill.workspace import stage
 MAX_GROUP_ROWS = "spark.tariffmill.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
+# Whole groups are dealt out so that a task gets about this many rows.
+TASK_ROWS = 100_000
+
 _SLICE = "_slice"
 
 Aggregates = Mapping[tuple[str, ...], Mapping[str, Column]]
@@ -150,12 +154,13 @@ def over_groups(
     This reads ``rows`` more than once, so stage them first if they are costly to compute.
     """
     keys, order = tuple(keys), tuple(order)
-    large = large_groups(rows, keys)
-    if large.isEmpty():
-        return compute(rows.repartition(*keys), Groups(keys, order))
+    sizes = rows.groupBy(*keys).count()
+    n_rows, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    if largest <= max_group_rows(rows.sparkSession):
+        return compute(_in_tasks(rows, keys, n_rows), Groups(keys, order))
 
-    large = stage(large)
-    whole = rows.join(large, list(keys), "left_anti").repartition(*keys)
+    large = stage(large_groups(rows, keys))
+    whole = _in_tasks(rows.join(large, list(keys), "left_anti"), keys, n_rows)
     sliced = _in_slices(rows.join(large, list(keys), "left_semi"), keys + order)
     return compute(whole, Groups(keys, order)).unionByName(
         compute(sliced, SlicedGroups(keys, order)).drop(_SLICE)
@@ -169,6 +174,14 @@ def running_sums(
     return over_groups(rows, keys, order, lambda part, groups: groups.running_sums(part, **terms))
 
 
+def _in_tasks(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    # Spark would size the tasks by compressed bytes, which say little about what windows need.
+    n_tasks = math.ceil(n_rows / TASK_ROWS)
+    if n_tasks > rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(n_tasks, *keys)
+    return rows.repartition(*keys)
+
+
 def _in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     limit = F.lit(max_group_rows(rows.sparkSession))
