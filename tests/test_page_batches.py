@@ -59,3 +59,7 @@ def test_table_rows_are_read_in_small_batches(on_each_page):
         return rows.withColumn("cells", F.array_join("cells", "|"))
 
     assert on_each_page(last_rows, "cells") == {"0101.21|000|Horses||NO"}
+
+
+def test_outlines_are_read_in_small_batches(on_each_page):
+    assert on_each_page(pages.page_outline, "name") == {"Horses"}
