@@ -26,8 +26,9 @@ from tariffmill.schemas import (
     PULL,
     PULL_SCHEMA,
 )
+from tariffmill.session import bounded_tasks
 from tariffmill.sinks.tables import Covering, Table, partitions_of
-from tariffmill.stores.progress import Ledger, fact_fingerprints
+from tariffmill.stores.progress import Ledger, fact_fingerprints, rows_due
 from tariffmill.workspace import stage
 
 _LABEL_ORIGIN = ("draft_id", "listing_no")
@@ -75,13 +76,14 @@ class FactStore:
         due = self._pulls.changed(offered.join(newest, list(PULL), "left_semi"))
         if due.isEmpty():
             return
-        rows = revisions.join(due, list(PULL), "left_semi")
-        pairs = product_pairs(rows, self._lookups, keep=["pull_no"])
-        if self._facts.exists():
-            revised = describe(pairs, self._corrected_lookups(), _LABEL_ORIGIN)
-            self._facts.replace_keys(due.select(*DATASET_PERIOD), revised)
-        else:
-            save_facts(self._facts, pairs, self._corrected_lookups(), from_master=_LABEL_ORIGIN)
+        rows, lookups = rows_due(revisions, due, offered, PULL), self._corrected_lookups()
+        with bounded_tasks(revisions.sparkSession, revisions):
+            pairs = product_pairs(rows, self._lookups, keep=["pull_no"])
+            if self._facts.exists():
+                revised = describe(pairs, lookups, _LABEL_ORIGIN)
+                self._facts.replace_keys(due.select(*DATASET_PERIOD), revised)
+            else:
+                save_facts(self._facts, pairs, lookups, from_master=_LABEL_ORIGIN)
         self._pulls.record(due)
 
     def relabel(self, drafts: DataFrame) -> None:

@@ -118,3 +118,8 @@ def test_typed_facts_come_from_gzipped_files_without_another_shuffle(shuffles_of
 def test_accepted_rows_are_shuffled_only_to_their_months(shuffles_of):
     shuffles = shuffles_of(quality.observation_quarantine, 0)
     assert moves_per_row(shuffles) < 1.1 and fewest_partitions(shuffles) >= N_PARTITIONS
+
+
+def test_the_fact_store_is_loaded_in_tasks_of_bounded_size(shuffles_of):
+    shuffles = shuffles_of(facts.trade_month_replace, N_CELLS + 1)
+    assert moves_per_row(shuffles) < 1.6 and fewest_partitions(shuffles) >= N_PARTITIONS
