@@ -135,7 +135,14 @@ def trade_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.drop(*DATASET_PERIOD)
 
 
-def trade_sink(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Publish the facts of landed observations under ``monthly_facts/``, and read them back."""
-    files = fact_files(spark, f"{output_folder(spark, output_dir)}/monthly_facts")
+def trade_sink(
+    spark: SparkSession, data_dir: str, *, compression: str = "gzip", output_dir: str | None = None
+) -> DataFrame:
+    """Publish the facts of landed observations under ``monthly_facts/``, and read them back.
+
+    Every line repeats its product's labels, so the CSV files are gzipped unless ``compression`` is
+    ``none``.
+    """
+    folder = f"{output_folder(spark, output_dir)}/monthly_facts"
+    files = fact_files(spark, folder, compression=compression)
     return save_landed_facts(Inputs(spark, data_dir), files)

@@ -1,5 +1,6 @@
 """Jobs that store statistics move each row few times, in tasks that do not grow with the input."""
 
+import gzip
 from typing import NamedTuple
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from tariffmill import session
 from tariffmill.operators.repeats import without_copies
 from tariffmill.plans import facts, quality, revisions
+from tariffmill.plans.steps.trade import trade_sink
 from tariffmill.streaming.observations import stream_pair_measures
 from tests.samples import LOOKUPS, trade
 from tests.support import assert_same_rows, data_files, frame, land
@@ -123,3 +125,12 @@ def test_accepted_rows_are_shuffled_only_to_their_months(shuffles_of):
 def test_the_fact_store_is_loaded_in_tasks_of_bounded_size(shuffles_of):
     shuffles = shuffles_of(facts.trade_month_replace, N_CELLS + 1)
     assert moves_per_row(shuffles) < 1.6 and fewest_partitions(shuffles) >= N_PARTITIONS
+
+
+def test_published_facts_are_gzipped_unless_plain_files_are_asked_for(spark, shuffles_of, tmp_path):
+    assert fewest_partitions(shuffles_of(trade_sink, N_CELLS + 1)) >= N_PARTITIONS
+    trade_sink(spark, str(tmp_path), compression="none", output_dir=str(tmp_path / "plain"))
+    packed = [gzip.decompress(path.read_bytes()) for path in tmp_path.glob("out/**/*.csv.gz")]
+    plain = [path.read_bytes() for path in tmp_path.glob("plain/**/*.csv")]
+    lines = set(b"".join(packed).splitlines())
+    assert len(lines) == 1 + N_CELLS and lines == set(b"".join(plain).splitlines())
