@@ -63,3 +63,7 @@ def test_table_rows_are_read_in_small_batches(on_each_page):
 
 def test_outlines_are_read_in_small_batches(on_each_page):
     assert on_each_page(pages.page_outline, "name") == {"Horses"}
+
+
+def test_cells_are_named_in_small_batches(on_each_page):
+    assert on_each_page(steps.outline_columns, "unit2") == {"NO"}
