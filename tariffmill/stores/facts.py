@@ -103,12 +103,13 @@ class FactStore:
         outdated = self.read().join(corrections, PRODUCT_KEY).where(is_outdated)
         if touched := partitions_of(outdated, PERIOD):
             values = {c: F.when(new.isNull(), F.col(c)).otherwise(new[c]) for c in _CORRECTED}
-            self._facts.replace_unshuffled(
-                self._facts.read(touched)
-                .join(corrections, PRODUCT_KEY, "left")
-                .where(new.isNull() | (F.zeroifnull("listing_no") <= 1))
-                .withColumns(values)
-            )
+            stored = self._facts.read(touched)
+            with bounded_tasks(stored.sparkSession, stored):
+                self._facts.replace_unshuffled(
+                    stored.join(corrections, PRODUCT_KEY, "left")
+                    .where(new.isNull() | (F.zeroifnull("listing_no") <= 1))
+                    .withColumns(values)
+                )
 
     def read(self) -> DataFrame:
         """All stored facts."""

@@ -9,9 +9,10 @@ from tariffmill import session
 from tariffmill.operators.repeats import without_copies
 from tariffmill.plans import facts, quality, revisions
 from tariffmill.plans.steps.trade import trade_sink
+from tariffmill.sinks.tables import Table
 from tariffmill.streaming.observations import stream_pair_measures
 from tests.samples import LOOKUPS, trade
-from tests.support import assert_same_rows, data_files, frame, land
+from tests.support import assert_same_rows, at, data_files, frame, land
 
 N_CELLS = 200
 N_ROWS = 2 * N_CELLS
@@ -134,3 +135,18 @@ def test_published_facts_are_gzipped_unless_plain_files_are_asked_for(spark, shu
     plain = [path.read_bytes() for path in tmp_path.glob("plain/**/*.csv")]
     lines = set(b"".join(packed).splitlines())
     assert len(lines) == 1 + N_CELLS and lines == set(b"".join(plain).splitlines())
+
+
+def test_facts_are_stored_and_relabelled_in_small_splits(spark, tmp_path, monkeypatch):
+    draft = {"draft_id": 1, "edition_year": 2022, "saved_at": at(0), "row_no": 0}
+    drafts = [draft | {"hs_code": "010121000", "level0": "Ponies"}]
+    data_dir = land(tmp_path, observations=trade("1"), master_drafts=drafts, **LOOKUPS)
+    splits, replace = [], Table.replace_unshuffled
+
+    def note_the_split(table, *arguments):
+        splits.append(table.spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        replace(table, *arguments)
+
+    monkeypatch.setattr(Table, "replace_unshuffled", note_the_split)
+    assert facts.trade_relabel(spark, data_dir).first()["level0"] == "Ponies"
+    assert splits == [str(8 << 20)] * 2
