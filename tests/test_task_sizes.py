@@ -28,3 +28,7 @@ def tasks_per_core(spark, tmp_path, monkeypatch):
 
 def test_trees_are_built_in_tasks_of_bounded_size(tasks_per_core):
     assert tasks_per_core(outlines.outline_tree) > 3
+
+
+def test_disagreements_are_found_in_tasks_of_bounded_size(tasks_per_core):
+    assert tasks_per_core(outlines.inheritance_disagreements) > 3
