@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tariffmill.functions.codes import CODE_LENGTH, code_prefix, is_ascii_code
 from tariffmill.functions.text import INDENT, WHITE_SPACE, matches, nfkc
 from tariffmill.operators.audit import gap_checks
+from tariffmill.operators.bloom import may_be_among
 from tariffmill.operators.hierarchy import HEADING_LENGTH
 from tariffmill.schemas import LEVELS
 from tariffmill.workspace import stage
@@ -58,7 +59,10 @@ def _indented(label: Column, depth: int) -> Column:
 
 
 def _with_gaps_filled(rows: DataFrame) -> DataFrame:
-    """Give each gap the label that most of the draft's codes with the same prefix have there."""
+    """Give each gap the label that most of the draft's codes with the same prefix have there.
+
+    Labels that no gap asks for and rows that get no label are told in the scan, and not shuffled.
+    """
 
     def by_level(values: list[Column | str], name: str) -> DataFrame:
         cells = F.posexplode(F.array(*values)).alias("level", name)
@@ -66,14 +70,16 @@ def _with_gaps_filled(rows: DataFrame) -> DataFrame:
         coded = rows.where(is_ascii_code(F.col("hs_code")))
         return coded.select(*_ROW, "hs_code", cells).withColumn("prefix", prefix)
 
+    gaps = by_level([check.fails for check in gap_checks()], "is_gap").where("is_gap")
+    gaps = stage(gaps.select(*_BRANCH, "row_no"))
     labels = by_level(list(LEVELS[:-1]), "label").where(F.col("label") != "")
     majorities = (
-        labels.groupBy(*_BRANCH, "label")
+        labels.where(_may_match(gaps, _BRANCH))
+        .groupBy(*_BRANCH, "label")
         .count()
         .groupBy(_BRANCH)
         .agg(F.when(2 * F.max("count") > F.sum("count"), F.max_by("label", "count")).alias("label"))
     )
-    gaps = by_level([check.fails for check in gap_checks()], "is_gap").where("is_gap")
     fills = (
         gaps.join(stage(majorities.dropna()), _BRANCH)
         .groupBy(_ROW)
@@ -83,4 +89,12 @@ def _with_gaps_filled(rows: DataFrame) -> DataFrame:
         level: F.coalesce(level, F.try_element_at("_fills", F.lit(k)))
         for k, level in enumerate(LEVELS[:-1])
     }
-    return rows.join(fills, _ROW, "left").withColumns(filled)
+    may_have_gap = _may_match(gaps, _ROW)
+    mended = rows.where(may_have_gap).join(fills, _ROW, "left").withColumns(filled)
+    return rows.where(~may_have_gap).unionByName(mended.drop("_fills"))
+
+
+def _may_match(gaps: DataFrame, key: list[str]) -> Column:
+    """True for every row that shares its ``key`` with a gap, and for a few others. Never null."""
+    digest = F.xxhash64(*key)
+    return may_be_among(digest, gaps.select(digest))

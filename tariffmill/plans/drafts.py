@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tariffmill.operators import audit, drafts, labels
 from tariffmill.operators.mending import MENDED_COLUMNS, mend_drafts
 from tariffmill.schemas import INPUT_SCHEMAS, MASTER_COLUMNS
+from tariffmill.session import unsorted_writes
 from tariffmill.sinks.logs import DEFAULT_LOG_PREFIX, reporting, write_audit_logs, write_report
 from tariffmill.sinks.tables import Table
 from tariffmill.sources.inputs import Inputs
@@ -46,7 +47,8 @@ def master_repair(
         _log_audit(submitted, f"{folder}/audit_logs", f"{log_prefix}_before")
         _log_audit(mended, f"{folder}/audit_logs", f"{log_prefix}_after")
         table = Table(spark, f"{folder}/repaired_drafts", schema, ("edition_year",))
-        table.replace_keys(mended.select("edition_year", "draft_id").distinct(), mended)
+        with unsorted_writes(spark):
+            table.replace_keys(mended.select("edition_year", "draft_id").distinct(), mended)
     repaired = F.col("repairs")["column_name"].alias("repaired")
     return mended.select("draft_id", "row_no", *MENDED_COLUMNS, repaired)
 

@@ -39,7 +39,11 @@ TASK_BYTES = {
 }
 PARTITION_ROWS = 250_000
 
+# A task that meets more partitions of a table than this sorts the rest of its rows after all.
+MAX_OPEN_FILES = 4
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def build_session(
@@ -80,6 +84,17 @@ def bounded_tasks(spark: SparkSession, *tables: DataFrame) -> Iterator[None]:
                 spark.conf.set(setting, value)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Spare a block's writes the sort by partition, where each task holds only a few partitions."""
+    before = spark.conf.get(_OPEN_FILES)
+    spark.conf.set(_OPEN_FILES, max(MAX_OPEN_FILES, int(before)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, before)
+
+
 @contextmanager
 def meanwhile(spark: SparkSession, action: Callable[[], None]) -> Iterator[None]:
     """Run a Spark action alongside the block, so that a side output leaves no executors idle.

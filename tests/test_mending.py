@@ -9,7 +9,7 @@ from tariffmill.operators.mending import MENDED_COLUMNS, mend_drafts
 from tariffmill.plans.drafts import master_repair
 from tariffmill.schemas import LEVELS, MASTER_COLUMNS
 from tariffmill.sinks.logs import read_audit_logs
-from tests.support import assert_same_rows, at, land, picked, report, stored, tuples
+from tests.support import assert_same_rows, at, frame, land, picked, report, stored, tuples
 
 
 def row_by_row(drafts: list[dict]) -> list[dict]:
@@ -59,6 +59,27 @@ def test_faults_traced_by_hand(spark, tmp_path):
     assert len(repairs) == 7 and ("1", "hs_code", "10129000", "010129000") in repairs
 
 
+def test_gaps_are_filled_by_row_id_and_never_under_a_null_one(spark):
+    # Each is draft_id, row_no, hs_code, level0 and level1, and then the level0 that is due.
+    cases = [
+        (1, 1, "010121000", "Horses", None, "Horses"),
+        (1, 1, "010121000", "Horses", None, "Horses"),
+        (1, 2, "010122000", "Asses", None, "Asses"),
+        (1, 3, "010129000", None, "－Other", "Horses"),
+        (1, 3, None, None, None, "Horses"),
+        (1, 4, "010130000", "", "－Blank", ""),
+        (1, 5, "020110000", None, "－No donor", None),
+        (1, None, "010129000", None, "－Other", None),
+        (None, 1, "010121000", "Horses", None, "Horses"),
+        (None, 3, "010129000", None, "－Other", None),
+    ]
+    columns = ("draft_id", "row_no", "hs_code", "level0", "level1")
+    for some in (cases, cases[:3], []):
+        drafts = frame(spark, "master_drafts", [dict(zip(columns, case)) for case in some])
+        mended = mend_drafts(drafts).select(*columns[:4])
+        assert_same_rows(mended, [(*case[:3], case[-1]) for case in some])
+
+
 def test_stored_drafts_are_mended_once_and_for_all_and_audited_twice(spark, dirty_dir, tmp_path):
     mended = master_repair(spark, dirty_dir, output_dir=str(tmp_path))
     expected = row_by_row(stored(dirty_dir, "master_drafts"))

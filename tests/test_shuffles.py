@@ -8,6 +8,7 @@ import pytest
 from tariffmill import session
 from tariffmill.operators.repeats import without_copies
 from tariffmill.plans import facts, quality, revisions
+from tariffmill.plans.drafts import master_repair
 from tariffmill.plans.steps.trade import trade_sink
 from tariffmill.sinks.tables import Table
 from tariffmill.streaming.observations import stream_pair_measures
@@ -107,6 +108,16 @@ def test_first_versions_are_shuffled_only_to_their_months(shuffles_of):
     assert moves_per_row(shuffles) < 1.1 and fewest_partitions(shuffles) >= N_PARTITIONS
 
 
+def test_drafts_far_from_a_gap_are_shuffled_only_to_their_years(spark, shuffles_of, tmp_path):
+    draft = {"draft_id": 1, "edition_year": 2022, "level0": "Horses", "level1": "－Pure"}
+    rows = [draft | {"row_no": n, "hs_code": f"{n:04d}21000"} for n in range(N_ROWS)]
+    land(tmp_path, master_drafts=[*rows, rows[0] | {"row_no": N_ROWS, "level0": None}])
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    shuffles = shuffles_of(lambda _, *given, **more: master_repair(own, *given, **more), N_ROWS + 1)
+    assert sum(one.n_rows for one in shuffles) < 1.3 * N_ROWS
+
+
 def test_a_replay_moves_accepted_rows_once(shuffles_of):
     shuffles = shuffles_of(quality.quarantine_replay, 0)
     assert moves_per_row(shuffles) < 1.1 and fewest_partitions(shuffles) >= N_PARTITIONS
