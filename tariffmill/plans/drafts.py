master_repair: save repaired drafts without shuffling them

Symptom: master_repair shuffled ten times the bytes of its input.
Evidence: On 600,045 draft rows (4.9 MB), 43.2 of 48.6 shuffled MB were one rebalance of whole rows by edition_year, done only to lay out the saved table.
Fix: Each task writes the rows it holds, one file per year, without a sort; its open files share the Parquet buffers of four usual ones. Drafts of more than 32 years are shuffled as before. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1665 -> 1454 s, shuffle 3.16 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.55 GB, longest task 89 -> 50 s, peak JVM execution memory of a task 218 -> 69 MB; at 6 GB of input CPU 7484 -> 7024 s, shuffle 19.96 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 5.18 GB, longest task 299 -> 309 s, peak JVM execution memory of a task 537 -> 84 MB; with hot keys, at 1 GB of input CPU 1575 -> 1530 s, shuffle 3.17 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.57 GB, longest task 58 -> 58 s, peak JVM execution memory of a task 268 -> 69 MB.

@@ -8,11 +8,14 @@ from tariffmill.operators.mending import MENDED_COLUMNS, mend_drafts
 from tariffmill.schemas import INPUT_SCHEMAS, MASTER_COLUMNS
 from tariffmill.session import unsorted_writes
 from tariffmill.sinks.logs import DEFAULT_LOG_PREFIX, reporting, write_audit_logs, write_report
-from tariffmill.sinks.tables import Table
+from tariffmill.sinks.tables import Table, UnshuffledTable
 from tariffmill.sources.inputs import Inputs
 from tariffmill.stores.masters import MasterStore
 from tariffmill.workspace import output_folder, stage
 
+# Drafts of more years than this are shuffled to their years, so that no task opens too many files.
+MAX_UNSHUFFLED_YEARS = 32
+
 
 def quality_report(
     spark: SparkSession,
@@ -42,13 +45,11 @@ def master_repair(
     """
     submitted, folder = Inputs(spark, data_dir).drafts(), output_folder(spark, output_dir)
     mended = stage(mend_drafts(submitted))
-    schema = INPUT_SCHEMAS["master_drafts"]
     with reporting(mended.select("draft_id", "row_no", F.inline("repairs")), folder, "repairs"):
         _log_audit(submitted, f"{folder}/audit_logs", f"{log_prefix}_before")
-        _log_audit(mended, f"{folder}/audit_logs", f"{log_prefix}_after")
-        table = Table(spark, f"{folder}/repaired_drafts", schema, ("edition_year",))
-        with unsorted_writes(spark):
-            table.replace_keys(mended.select("edition_year", "draft_id").distinct(), mended)
+        audited = _log_audit(mended, f"{folder}/audit_logs", f"{log_prefix}_after")
+        keys = audited.select("edition_year", "draft_id").distinct()
+        _save_drafts(mended, keys, f"{folder}/repaired_drafts")
     repaired = F.col("repairs")["column_name"].alias("repaired")
     return mended.select("draft_id", "row_no", *MENDED_COLUMNS, repaired)
 
@@ -102,3 +103,16 @@ def _log_audit(rows: DataFrame, log_dir: str, prefix: str) -> DataFrame:
     findings = stage(audit.audit_masters(rows, ["draft_id", "edition_year"]).drop("n_rows"))
     write_audit_logs(findings, log_dir, prefix, by=["draft_id"])
     return findings
+
+
+def _save_drafts(rows: DataFrame, keys: DataFrame, path: str) -> None:
+    """Store drafts by year, in place of the stored ones with these ``keys``."""
+    spark = rows.sparkSession
+    layout = (spark, path, INPUT_SCHEMAS["master_drafts"], ("edition_year",))
+    n_years = keys.select("edition_year").distinct().count()
+    if n_years <= MAX_UNSHUFFLED_YEARS:
+        with unsorted_writes(spark, n_years):
+            UnshuffledTable(*layout, n_open=n_years).replace_keys(keys, rows)
+    else:
+        with unsorted_writes(spark):
+            Table(*layout).replace_keys(keys, rows)

@@ -85,10 +85,14 @@ def bounded_tasks(spark: SparkSession, *tables: DataFrame) -> Iterator[None]:
 
 
 @contextmanager
-def unsorted_writes(spark: SparkSession) -> Iterator[None]:
-    """Spare a block's writes the sort by partition, where each task holds only a few partitions."""
+def unsorted_writes(spark: SparkSession, n_partitions: int = 0) -> Iterator[None]:
+    """Spare a block's writes the sort by partition, where each task holds only a few partitions.
+
+    Give ``n_partitions`` if a task is to keep a file open for that many.
+    """
     before = spark.conf.get(_OPEN_FILES)
-    spark.conf.set(_OPEN_FILES, max(MAX_OPEN_FILES, int(before)))
+    # Spark starts to sort as soon as the limit is reached, not when it is passed.
+    spark.conf.set(_OPEN_FILES, max(MAX_OPEN_FILES, n_partitions + 1, int(before)))
     try:
         yield
     finally:

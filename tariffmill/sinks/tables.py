@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tariffmill.joins import join_null_safe
+from tariffmill.session import MAX_OPEN_FILES
 from tariffmill.workspace import any_file, exists
 
 Partition = tuple[int, ...]
@@ -19,6 +20,13 @@ Partition = tuple[int, ...]
 # Partitions, given as such or by rows that lie in them.
 Covering = Collection[Partition] | DataFrame
 
+# What an open Parquet file usually buffers: a row group, and a page and a dictionary per column.
+_BUFFER_BYTES = {
+    "parquet.block.size": 128 << 20,
+    "parquet.page.size": 1 << 20,
+    "parquet.dictionary.page.size": 1 << 20,
+}
+
 
 def partitions_of(rows: DataFrame, columns: Sequence[str]) -> list[Partition]:
     """The distinct values of partition columns, in order: one per folder, such as a month."""
@@ -144,3 +152,22 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")
+
+
+@dataclass(frozen=True)
+class UnshuffledTable(Table):
+    """A table of few partitions, to which each task writes the rows that it already holds.
+
+    That makes a file per task and partition, so a hot partition is written by all tasks that read
+    it. The ``n_open`` files of a task share the buffers of ``MAX_OPEN_FILES`` usual ones.
+    """
+
+    n_open: int = MAX_OPEN_FILES
+
+    def cluster(self, rows: DataFrame, *split_by: str) -> DataFrame:
+        return rows
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        share = MAX_OPEN_FILES / max(self.n_open, MAX_OPEN_FILES)
+        sizes = {option: int(share * n_bytes) for option, n_bytes in _BUFFER_BYTES.items()}
+        return super()._writer(rows).options(**sizes)

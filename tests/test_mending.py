@@ -80,6 +80,22 @@ def test_gaps_are_filled_by_row_id_and_never_under_a_null_one(spark):
         assert_same_rows(mended, [(*case[:3], case[-1]) for case in some])
 
 
+def test_saving_keeps_null_keys_and_copies_and_replaces_only_the_given_drafts(spark, tmp_path):
+    columns = ("draft_id", "edition_year", "row_no", "level0")
+
+    def saved_after(name: str, *rows: tuple) -> list[tuple]:
+        data_dir = land(tmp_path / name, master_drafts=[dict(zip(columns, row)) for row in rows])
+        master_repair(spark, data_dir, output_dir=str(tmp_path))
+        return tuples(spark.read.parquet(str(tmp_path / "repaired_drafts")), *columns)
+
+    others = [(2, 2022, 1, "Asses"), (2, 2022, 1, "Asses"), (3, None, None, None)]
+    first = [(1, 2022, 1, "Horses"), (1, 2022, 2, "Mules"), (None, 2021, 1, "Cattle"), *others]
+    edited = [(1, 2022, 1, "Ponies"), (None, 2021, 1, "Oxen")]
+    assert_same_rows(saved_after("first", *first), first)
+    assert_same_rows(saved_after("edited", *edited), edited + others)
+    assert_same_rows(saved_after("empty"), edited + others)
+
+
 def test_stored_drafts_are_mended_once_and_for_all_and_audited_twice(spark, dirty_dir, tmp_path):
     mended = master_repair(spark, dirty_dir, output_dir=str(tmp_path))
     expected = row_by_row(stored(dirty_dir, "master_drafts"))

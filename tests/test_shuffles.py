@@ -8,7 +8,7 @@ import pytest
 from tariffmill import session
 from tariffmill.operators.repeats import without_copies
 from tariffmill.plans import facts, quality, revisions
-from tariffmill.plans.drafts import master_repair
+from tariffmill.plans.drafts import MAX_UNSHUFFLED_YEARS, master_repair
 from tariffmill.plans.steps.trade import trade_sink
 from tariffmill.sinks.tables import Table
 from tariffmill.streaming.observations import stream_pair_measures
@@ -118,6 +118,16 @@ def test_drafts_far_from_a_gap_are_shuffled_only_to_their_years(spark, shuffles_
     assert sum(one.n_rows for one in shuffles) < 1.3 * N_ROWS
 
 
+@pytest.mark.parametrize(("n_years", "n_moves"), [(10, 0), (MAX_UNSHUFFLED_YEARS + 1, 1)])
+def test_drafts_of_few_years_are_saved_without_a_shuffle(shuffles_of, tmp_path, n_years, n_moves):
+    draft = {"draft_id": 1, "hs_code": "010121000", "level0": "Horses"}
+    rows = [draft | {"row_no": n, "edition_year": 1990 + n % n_years} for n in range(N_ROWS)]
+    land(tmp_path, master_drafts=rows)
+    shuffles = shuffles_of(master_repair, N_ROWS)
+    assert sum(one.n_rows for one in shuffles if "level0" in one.columns) == n_moves * N_ROWS
+    assert len(data_files(tmp_path / "out" / "repaired_drafts")) == n_years
+
+
 def test_a_replay_moves_accepted_rows_once(shuffles_of):
     shuffles = shuffles_of(quality.quarantine_replay, 0)
     assert moves_per_row(shuffles) < 1.1 and fewest_partitions(shuffles) >= N_PARTITIONS
