stream_pair_measures: fold copies once and write first pairs once

Symptom: stream_pair_measures read ten times the rows of its input.
Evidence: On 5,967,202 observations the staged batch was scanned ten times: the crowd sample, the journal and both join sides each folded its copies again. The pairs were then staged and read back only to be sorted.
Fix: The folded copies are staged once and shared. Pairs are kept in the join's order, dataset then period, so a batch with one join and no level to merge writes them straight out, without a sort.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1801 -> 1496 s, shuffle 4.06 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 4.23 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 9966 -> 7634 s, shuffle 26.65 -> 26.19 GB, spill 0.00 -> 0.00 GB, read 44.00 -> 26.85 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1645 -> 1406 s, shuffle 4.06 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 4.05 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffmill.operators.bloom import may_be_among
+from tariffmill.workspace import stage
 
 
 def split_repeats(rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
@@ -22,7 +23,11 @@ def split_repeats(rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
     return rows.where(~may_repeat), rows.where(may_repeat)
 
 
-def without_copies(rows: DataFrame, row_id: str) -> DataFrame:
-    """``rows.distinct()``, for rows of which most have an integer ``row_id`` of their own."""
+def without_copies(rows: DataFrame, row_id: str, *, is_reused: bool = False) -> DataFrame:
+    """``rows.distinct()``, for rows of which most have an integer ``row_id`` of their own.
+
+    If the result ``is_reused``, the folded rows are staged, and each use reads ``rows`` only once.
+    """
     single, others = split_repeats(rows, F.col(row_id))
-    return single.unionByName(others.distinct())
+    folded = others.distinct()
+    return single.unionByName(stage(folded) if is_reused else folded)

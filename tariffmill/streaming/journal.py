@@ -75,6 +75,10 @@ class Journal:
         count = self.spark.range(n_batches, n_batches + 1, numPartitions=1)
         count.write.parquet(self._count(n_batches).path, mode="overwrite")
 
+    def reads_once(self, batch_id: int) -> bool:
+        """Whether :meth:`record` writes this batch as it comes, without sampling it for ranges."""
+        return not self.shuffle_batches and batch_id % 2 == 0
+
     def recording(self, rows: DataFrame, batch_id: int) -> AbstractContextManager[None]:
         """:meth:`record` a batch while a ``with`` block applies it."""
         return meanwhile(self.spark, lambda: self.record(rows, batch_id))

@@ -61,7 +61,8 @@ def stream_pair_measures(
     journal = Journal(
         spark, f"{folder}/measure_journal", measures.schema, key, shuffle_batches=False
     )
-    pairs = Journal(spark, f"{folder}/pairs", _PAIR_SCHEMA, PERIOD, shuffle_batches=False)
+    # Pairs leave a join in this order, so those of a single join are written without a sort.
+    pairs = Journal(spark, f"{folder}/pairs", _PAIR_SCHEMA, DATASET_PERIOD, shuffle_batches=False)
 
     def side(rows: DataFrame, measure: str, name: str) -> DataFrame:
         return rows.where(F.col("measure") == measure).select(
@@ -73,8 +74,9 @@ def stream_pair_measures(
 
     def pair(batch: DataFrame, batch_id: int) -> None:
         earlier = stage(journal.before(batch_id, batch))
-        new = known = without_copies(batch, "obs_id")
-        if has_earlier := not earlier.isEmpty():
+        has_earlier = not earlier.isEmpty()
+        new = known = without_copies(batch, "obs_id", is_reused=not has_earlier)
+        if has_earlier:
             new = stage(new.join(earlier, "obs_id", "left_anti"))
             known = new.unionByName(earlier)
         crowded = crowded_cells(known, are_split=True)
@@ -86,9 +88,10 @@ def stream_pair_measures(
         found = partners(new, known)
         if has_earlier:
             found = found.unionByName(partners(earlier, new))
-        paired_at = F.greatest("amount_landed_at", "quantity_landed_at")
+        found = found.withColumn("paired_at", F.greatest("amount_landed_at", "quantity_landed_at"))
+        goes_straight = not has_earlier and pairs.reads_once(batch_id)
         with journal.recording(new, batch_id):
-            pairs.record(stage(found.withColumn("paired_at", paired_at)), batch_id)
+            pairs.record(found if goes_straight else stage(found), batch_id)
 
     def pair_in_bounded_tasks(batch: DataFrame, batch_id: int) -> None:
         with bounded_tasks(spark, batch):

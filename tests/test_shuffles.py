@@ -98,6 +98,11 @@ def test_a_batch_of_measures_is_shuffled_only_to_be_paired(shuffles_of):
     assert moves_per_row(shuffles) < 1.1 and fewest_partitions(shuffles) >= N_PARTITIONS
 
 
+def test_the_copies_in_a_batch_of_measures_are_folded_once(shuffles_of):
+    shuffles = shuffles_of(stream_pair_measures, N_CELLS)
+    assert sum("obs_id" in one.columns for one in shuffles) == 1
+
+
 def test_the_mart_shuffles_cells_and_not_their_rows(shuffles_of):
     shuffles = shuffles_of(facts.trade_mart, N_CELLS)
     assert moves_per_row(shuffles) < 0.6 and fewest_partitions(shuffles) >= N_PARTITIONS

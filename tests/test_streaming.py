@@ -77,6 +77,28 @@ def test_observations_in_pieces(spark, tmp_path, monkeypatch, job):
     assert_matches_sql(result, str(tmp_path), statement_of(job))
 
 
+def test_first_pairs_are_written_once_whatever_their_ids_and_keys(spark, tmp_path, monkeypatch):
+    amount, quantity = samples.trade("1", customs=None, country=None)
+    odd = [amount, amount, amount | {"value": None}, quantity, *[quantity | {"obs_id": None}] * 2]
+    data_dir = land(tmp_path, observations=odd + samples.trade("2"))
+    frame_type, plans = type(spark.range(0)), []
+    writer_of = frame_type.write.fget
+
+    def note_the_plan(rows: DataFrame):
+        if "paired_at" in rows.columns:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(note_the_plan))
+    job = observations.stream_pair_measures
+    assert_matches_sql(job(spark, data_dir, output_dir=data_dir), data_dir, statement_of(job))
+    (plan,) = plans
+    assert "Sort " not in plan.partition("SortMergeJoin")[0]
+
+    land(tmp_path, observations=[])
+    assert_matches_sql(job(spark, data_dir, output_dir=data_dir), data_dir, statement_of(job))
+
+
 @pytest.mark.parametrize("job", [responses.stream_response_ingest, responses.stream_trade_publish])
 def test_responses_in_pieces(spark, tmp_path, monkeypatch, job):
     fetched = [response(None, pull_no=9), response(body([]) + '"cut', pull_no=8)]
