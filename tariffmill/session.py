@@ -63,13 +63,13 @@ def limit_size(spark: SparkSession, setting: str, n_bytes: int) -> None:
 
 
 @contextmanager
-def bounded_tasks(spark: SparkSession, *tables: DataFrame) -> Iterator[None]:
+def bounded_tasks(spark: SparkSession, *tables: DataFrame, n_rows: int = 0) -> Iterator[None]:
     """Give the actions of a block more tasks, instead of larger ones, as their ``tables`` grow.
 
-    The tables are counted, so they should be plain scans. Settings that are already finer are
-    kept, and all are restored when the block ends.
+    The tables are counted, so they should be plain scans; give ``n_rows`` for those whose size is
+    known. Settings that are already finer are kept, and all are restored when the block ends.
     """
-    n_partitions = math.ceil(sum(table.count() for table in tables) / PARTITION_ROWS)
+    n_partitions = math.ceil((n_rows + sum(table.count() for table in tables)) / PARTITION_ROWS)
     before = {setting: spark.conf.get(setting, None) for setting in (*TASK_BYTES, _PARTITIONS)}
     try:
         for setting, n_bytes in TASK_BYTES.items():

@@ -29,21 +29,23 @@ class HistoryStore:
         The versions of a revised dataset and month are unfolded into its known pulls and folded
         again with the new ones, so a pull that lands late still takes its place in between.
         """
-        with bounded_tasks(rows.sparkSession, rows):
-            self._merge(rows)
+        with bounded_tasks(rows.sparkSession):
+            offered = stage(fingerprints(rows, PULL, counted=True))
+        n_rows = offered.agg(F.sum("n_rows")).first()[0] or 0
+        with bounded_tasks(rows.sparkSession, n_rows=n_rows):
+            self._merge(rows, offered)
 
     def read(self) -> DataFrame:
         """All versions. Those with a null ``to_pull`` are the figures as they stand."""
         return self._history.read()
 
-    def _merge(self, rows: DataFrame) -> None:
-        offered = stage(fingerprints(rows, PULL))
+    def _merge(self, rows: DataFrame, offered: DataFrame) -> None:
         changed = self._pulls.changed(offered)
         if changed.isEmpty():
             return
         new = changed.select(*PULL)
         revised = new.select(*DATASET_PERIOD).distinct()
-        known = self._pulls.keys().subtract(new).join(revised, list(DATASET_PERIOD), "left_semi")
+        known = stage(self._pulls.keys().join(new, list(DATASET_PERIOD), "left_semi").subtract(new))
         pulls = known.unionByName(new)
         figures = vintages.figures(rows_due(rows, new, offered, PULL))
         if pulls.groupBy(*DATASET_PERIOD).count().where(F.col("count") > 1).isEmpty():

@@ -21,11 +21,17 @@ from tariffmill.workspace import stage
 UNFINISHED = 0
 
 
-def fingerprints(rows: DataFrame, keys: Sequence[str] = (), name: str = "fingerprint") -> DataFrame:
-    """A number for each key that changes when any of its rows does, but not with their order."""
+def fingerprints(
+    rows: DataFrame, keys: Sequence[str] = (), name: str = "fingerprint", *, counted: bool = False
+) -> DataFrame:
+    """A number for each key that changes when any of its rows does, but not with their order.
+
+    A key that is ``counted`` also gets its ``n_rows``, from the same scan.
+    """
     row = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
     summary = F.xxhash64(F.count("*"), F.bit_xor("row"), F.sum(F.shiftright("row", 40)))
-    return rows.select(*keys, row.alias("row")).groupBy(*keys).agg(summary.alias(name))
+    size = [F.count("*").alias("n_rows")] if counted else []
+    return rows.select(*keys, row.alias("row")).groupBy(*keys).agg(summary.alias(name), *size)
 
 
 def fact_fingerprints(rows: DataFrame, lookups: Lookups, keys: Sequence[str]) -> DataFrame:

@@ -230,6 +230,35 @@ def test_history_takes_pulls_in_any_order_and_only_once(spark, tmp_path):
     assert data_files(output) == files
 
 
+def test_history_takes_odd_rows_and_makes_no_pass_to_count_them(spark, tmp_path, monkeypatch):
+    first = observation("金額", "1", customs=None)
+    again = [first, first, observation("金額", "2", customs=None), observation("数量2", None)]
+    later = [again[2] | {"pull_no": 2}, first | {"value": None, "pull_no": 3}]
+    unplaced = [first | {"dataset_id": None}, first | {"obs_id": None, "hs_code": None}]
+    data_dir = land(tmp_path, observations=again + unplaced, observation_revisions=later)
+    frame_type, counted = type(spark.range(0)), []
+    count = frame_type.count
+
+    def note_the_count(rows):
+        counted.extend(rows.columns)
+        return count(rows)
+
+    monkeypatch.setattr(frame_type, "count", note_the_count)
+    history = revisions.observation_history(spark, data_dir)
+    assert_same_rows(
+        history.select("hs_code", "customs", "from_pull", "to_pull", "value"),
+        [
+            ("010121000", None, 1, 3, "2"),
+            ("010121000", None, 3, None, None),
+            ("010121000", "1_Port", 1, 2, None),
+            (None, None, 1, 2, None),
+        ],
+    )
+    assert "obs_id" not in counted
+    empty_dir = land(tmp_path / "empty", observations=[], observation_revisions=[])
+    assert revisions.observation_history(spark, empty_dir).isEmpty()
+
+
 def test_unreadable_values_keep_their_rows_and_are_logged(spark, tmp_path):
     data_dir = land(tmp_path, observations=samples.trade(" 12", "003"), **LOOKUPS)
     typed = facts.typed_trade_table(spark, data_dir, output_dir=data_dir)
